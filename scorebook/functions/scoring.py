@@ -9,6 +9,8 @@ from scorebook.functions.sql import one_of, quote
 from scorebook.functions.text import folded
 
 INNINGS = ("match_id", "innings_no")
+OVER = (*INNINGS, "over_no")
+BALL = (*OVER, "ball")
 PLAYING_ORDER = ("over_no", "ball", "delivery_seq")
 
 # Wicket types that are not credited to the bowler, that make no duck, and that leave a batter not out.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def quote(value: str) -> str:
-    """The string literal for ``value``."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """The string literal for ``value``. Spark would expand ``${name}`` even there, so that is escaped too."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 
@@ -42,4 +42,7 @@ def labels_where(**conditions: str) -> str:
 
 def named(**expressions: str) -> list[Column]:
     """One named column per expression, for ``select`` and ``agg``."""
-    return [F.expr(f"{expression} AS {column(name)}") for name, expression in expressions.items()]
+    return [
+        F.expr(f"{expression} AS {column(name)}") if name.isidentifier() else F.expr(expression).alias(name)
+        for name, expression in expressions.items()
+    ]

@@ -35,7 +35,8 @@ def predict_roles(balls: DataFrame, players: DataFrame, links: DataFrame) -> Dat
     """For every player who has played: their ``label`` if known, the ``predicted`` one and its probability."""
     linked = with_player_id(roles.innings_visits(balls), links, "name", keep_unlinked=True)
     # Unlinked names stay until the batting order is known, so that nobody moves up into their place.
-    people = linked.where("name IS NOT NULL").selectExpr("*", "struct(player_id, nvl2(player_id, NULL, name) AS name) AS person")
+    person = "struct(player_id, nvl2(player_id, NULL, name) AS name) AS person"
+    people = linked.where("name IS NOT NULL").selectExpr("*", person)
     innings = roles.lineups(people, "person", balls).selectExpr("*", "person.player_id")
     role = trimmed("role")
     label = f"""CASE WHEN {role} = 'Bowler' THEN 'Bowler' WHEN endswith({role}, 'Allrounder') THEN 'Allrounder'

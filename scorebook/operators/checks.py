@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from scorebook.errors import CheckFailed
 from scorebook.functions.sql import column, named, quote
 from scorebook.functions.text import non_empty
-from scorebook.operators.joins import look_up, stack
+from scorebook.operators.joins import stack
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -16,14 +16,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def repeated_key_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The repeated keys without a null, and how many different ``variants`` their rows come in.
-
-    Whole rows are only compared for the keys that turn out to repeat.
-    """
-    complete = rows.dropna(subset=list(key))
-    repeats = look_up(complete, repeated_keys(complete, key), key, "left_semi")
-    copies = repeats.groupBy(*rows.columns).count()
-    return copies.groupBy(*key).agg(*named(row_count="sum(count)", variants="count(*)"))
+    """The repeated keys without a null, and how many different ``variants`` their rows come in."""
+    copies = rows.dropna(subset=list(key)).groupBy(*rows.columns).count()
+    return copies.groupBy(*key).agg(*named(row_count="sum(count)", variants="count(*)")).where("row_count > 1")
 
 
 def changes(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str], entity: str = "row") -> DataFrame:

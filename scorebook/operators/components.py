@@ -38,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = f"least(struct(xxhash64({seed}, node) AS draw, node), struct(xxhash64({seed}, neighbour) AS draw, neighbour AS node))"
-    ends = edges.selectExpr(f"{first_end} AS first_end", "explode(array(node, neighbour)) AS node")
+    drawn = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in ("node", "neighbour"))
+    ends = edges.selectExpr(f"least({drawn}) AS first_end", "explode(array(node, neighbour)) AS node")
     return ends.groupBy("node").agg(*named(component="min(first_end).node"))
 
 

@@ -8,31 +8,31 @@ from scorebook.operators.joins import look_up, stack
 from scorebook.operators.ordering import Series, accumulate_in_slices
 from scorebook.operators.players import CAREER_COUNTS
 from scorebook.operators.teams import TEAM_SCORE
-from scorebook.sources import documents as match_documents
+from scorebook.session import materialize
 
 # In a document the kinds of extras are keys, so they are compared whole.
 _HAS_NO_ILLEGAL_KEY = "(arrays_overlap(split(extras_type, ','), array('wides', 'noballs')) IS NOT TRUE)"
 
 
-def untouched(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """The rows of the matches that have no document."""
-    return rows.join(documents.selectExpr("match_id"), "match_id", "left_anti").select(rows.columns)
+def untouched(rows: DataFrame, received: DataFrame) -> DataFrame:
+    """The rows of the matches that are not among the ``received`` ones."""
+    return rows.join(received.selectExpr("match_id"), "match_id", "left_anti").select(rows.columns)
 
 
-def logged_deliveries(documents: DataFrame, last_seq: int) -> DataFrame:
-    """The documents' deliveries as rows of the log, numbered by match and playing order after ``last_seq``."""
-    sizes = match_documents.scores(documents).selectExpr("match_id", "deliveries")
-    ends = accumulate_in_slices(sizes, Series([], ["match_id"], totals={"through_match": "deliveries"}))
-    starts = ends.selectExpr("match_id", f"{last_seq:d} + through_match - deliveries AS before_match")
-    numbered = match_documents.deliveries(documents).join(starts, "match_id")
+def continue_log(deliveries: DataFrame, last_seq: int) -> DataFrame:
+    """Deliveries from documents as rows of the log, numbered by match and playing order after ``last_seq``."""
+    sizes = deliveries.groupBy("match_id").count()
+    ends = accumulate_in_slices(sizes, Series([], ["match_id"], totals={"through_match": "count"}))
+    starts = materialize(ends.selectExpr("match_id", f"{last_seq:d} + through_match - count AS before_match"))
+    numbered = deliveries.join(starts, "match_id")
     return numbered.selectExpr("before_match + seq AS delivery_seq", "*").drop("before_match", "seq")
 
 
-def merge_outcome(stored_ids: DataFrame, documents: DataFrame, matches: DataFrame, balls: DataFrame) -> DataFrame:
+def merge_outcome(stored_ids: DataFrame, received: DataFrame, matches: DataFrame, balls: DataFrame) -> DataFrame:
     """Per match of the merged ``matches`` and ``balls``: what the merge did to it, and its totals now."""
     score = {name: TEAM_SCORE[name] for name in ("deliveries", "runs", "wickets")}
     actions = (
-        documents.selectExpr("match_id")
+        received.selectExpr("match_id")
         .join(stored_ids.selectExpr("match_id", "true AS was_stored").distinct(), "match_id", "left")
         .selectExpr("match_id", "nvl2(was_stored, 'replaced', 'inserted') AS action")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.scoring import INNINGS
+from scorebook.functions.scoring import INNINGS, OVER
 from scorebook.functions.sql import named
 from scorebook.operators import records
 from scorebook.operators.joins import stack
@@ -51,8 +51,8 @@ def record_leaders(balls: DataFrame) -> DataFrame:
     milestones = records.fastest_milestones(balls).selectExpr(
         "concat('fastest_', mark) AS board", *INNINGS, "batter AS player", "balls AS value"
     )
-    batter_overs = records.batter_runs_by_over(balls).toDF(*records.OVER, "player", "value")
-    bowler_overs = records.bowler_runs_by_over(records.bowler_overs(balls)).toDF(*records.OVER, "player", "value")
+    batter_overs = records.batter_runs_by_over(balls).toDF(*OVER, "player", "value")
+    bowler_overs = records.bowler_runs_by_over(records.bowler_overs(balls)).toDF(*OVER, "player", "value")
     dots = records.dot_balls(balls.where("bowler IS NOT NULL")).toDF("match_id", "player", "value")
     boards = [
         top_per_group(milestones, ["board"], ["value", *INNINGS, "player"], SHORT_BOARD),
@@ -60,7 +60,7 @@ def record_leaders(balls: DataFrame) -> DataFrame:
         _highest_values("bowler_over", bowler_overs, SHORT_BOARD),
         _highest_values("dot_balls", dots, LONG_BOARD),
     ]
-    return stack(boards).selectExpr("board", "rank", *records.OVER, "player", "value")
+    return stack(boards).selectExpr("board", "rank", *OVER, "player", "value")
 
 
 def _highest_values(board: str, entries: DataFrame, limit: int) -> DataFrame:

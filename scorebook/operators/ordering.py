@@ -77,16 +77,16 @@ class Series:
 
 def accumulate(
     rows: DataFrame,
+    group: Sequence[str],
     *series: Series,
     sized_by: DataFrame | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """``rows`` with the columns of every series. Later series must subdivide the groups of the first.
+    """``rows`` with the columns of every series. The groups of each are those of ``group``, or parts of them.
 
     The groups are counted at once, in ``sized_by`` if that is cheaper and at least as large. Those
     above ``max_group_rows`` are computed in slices; all others share one shuffle.
     """
-    group = series[0].group
     sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
     oversized = sizes.where(f"count > {max_group_rows:d}")
     if oversized.isEmpty():

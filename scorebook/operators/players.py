@@ -127,7 +127,7 @@ def _form(
         totals={f"form_{name}": name for name in measures},
         span=span,
     )
-    return accumulate(with_match(per_match, matches, ["match_date"]), career, sized_by=sized_by)
+    return accumulate(with_match(per_match, matches, ["match_date"]), ["player_id"], career, sized_by=sized_by)
 
 
 def appearances(balls: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from scorebook.functions.sql import named, totals
-from scorebook.operators.joins import look_up, stack
+from scorebook.operators.joins import look_up
 from scorebook.session import materialize
 
 SWEEPS = 10
 # Every player is credited with this many average balls, which keeps short careers near the mean.
 PRIOR_BALLS = 60
+# The sweeps of one plan share two shuffles of the duels; a longer plan takes longer to optimise.
+SWEEPS_PER_PLAN = 5
 
 
 def opponent_adjusted_ratings(
@@ -18,39 +20,48 @@ def opponent_adjusted_ratings(
 
     Runs off a ball are modelled as the format's mean plus a batter's and a bowler's effect, and the
     two kinds of effect are fitted in turns (ridge regression by backfitting). The deliveries are
-    read once; the sweeps only touch one row per batter and bowler who have met.
+    read once; the sweeps only touch four numbers per batter and bowler who have met.
     """
     duels = materialize(_duels(balls, matches))
-    means = duels.groupBy("format").agg(*named(mean="sum(runs) / sum(balls)"))
-    duels = materialize(look_up(duels, means, "format", "inner"))
+    rated = materialize(_rated_players(duels))
+    numbered = materialize(_by_number(duels, rated))
+    estimate = named(effect=f"sum(surplus - balls * effect) / (sum(balls) + {prior_balls:d})")
 
-    def fit(side: str, opposing_side: str, opponents: DataFrame | None) -> DataFrame:
-        if opponents is None:
-            faced = duels.selectExpr("*", "0D AS effect")
-        else:
-            faced = look_up(duels, opponents.selectExpr("format", opposing_side, "effect"), ["format", opposing_side], "inner")
-        return faced.groupBy("format", side, "mean").agg(*estimates)
+    def fit(side: str, opposing_side: str, opponents: DataFrame) -> DataFrame:
+        return look_up(numbered, opponents, opposing_side).groupBy(side).agg(*estimate)
 
-    estimates = named(
-        effect=f"sum(runs - balls * (mean + effect)) / (sum(balls) + {prior_balls:d})", **totals("balls", "runs")
-    )
-    batters = fit("batter", "bowler", None)
-    for _ in range(sweeps - 1):
-        batters = materialize(fit("batter", "bowler", fit("bowler", "batter", batters)))
-    fitted = {"batter": batters, "bowler": fit("bowler", "batter", batters)}
-    return stack(
-        effects.selectExpr(
-            "format",
-            f"'{side}' AS side",
-            f"{side} AS player",
-            "balls",
-            "100 * (runs / balls) AS raw_rate",
-            "100 * (mean + effect) AS adjusted_rate",
-        )
-        for side, effects in fitted.items()
+    batters = numbered.selectExpr("*", "0D AS effect").groupBy("batter").agg(*estimate)
+    for sweep in range(2, sweeps + 1):
+        batters = fit("batter", "bowler", fit("bowler", "batter", batters))
+        if sweep % SWEEPS_PER_PLAN == 0:
+            batters = materialize(batters)
+    effects = batters.union(fit("bowler", "batter", batters)).toDF("number", "effect")
+    return rated.join(effects, "number").selectExpr(
+        "format",
+        "side",
+        "player",
+        "balls",
+        "100 * (runs / balls) AS raw_rate",
+        "100 * (mean + effect) AS adjusted_rate",
     )
 
 
+def _rated_players(duels: DataFrame) -> DataFrame:
+    """A row per format, side and player, with their totals, the format's ``mean`` and a unique ``number``."""
+    means = duels.groupBy("format").agg(*named(mean="sum(runs) / sum(balls)"))
+    sides = duels.selectExpr("*", "stack(2, 'batter', batter, 'bowler', bowler) AS (side, player)")
+    careers = sides.groupBy("format", "side", "player").agg(*named(**totals("balls", "runs")))
+    return look_up(careers, means, "format").selectExpr("*", "monotonically_increasing_id() AS number")
+
+
+def _by_number(duels: DataFrame, rated: DataFrame) -> DataFrame:
+    """The duels with numbers for names, and with the ``surplus`` of runs over the format's mean."""
+    batters = rated.where("side = 'batter'").selectExpr("format", "player AS batter", "number AS batter_no", "mean")
+    bowlers = rated.where("side = 'bowler'").selectExpr("format", "player AS bowler", "number AS bowler_no")
+    both = duels.join(batters, ["format", "batter"]).join(bowlers, ["format", "bowler"])
+    return both.selectExpr("batter_no AS batter", "bowler_no AS bowler", "balls", "runs - balls * mean AS surplus")
+
+
 def _duels(balls: DataFrame, matches: DataFrame) -> DataFrame:
     return (
         balls.dropna(subset=["batter", "bowler", "runs_batter"])

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from scorebook.functions import scoring
 from scorebook.functions.rates import BALLS_PER_OVER, STRIKE_RATE, two_places
-from scorebook.functions.scoring import INNINGS, PLAYING_ORDER
+from scorebook.functions.scoring import INNINGS, OVER, PLAYING_ORDER
 from scorebook.functions.sql import named, total
 from scorebook.operators.joins import stack
 from scorebook.operators.ordering import Series, accumulate
+from scorebook.session import materialize
 
-OVER = (*INNINGS, "over_no")
 MILESTONES = (50, 100)
 
 BATTING = {
@@ -137,7 +137,7 @@ def batter_runs_by_over(balls: DataFrame) -> DataFrame:
 def batting_progress(balls: DataFrame) -> DataFrame:
     """Each delivery's place in its innings, and the striker's runs and balls faced after it."""
     playing_order = Series(INNINGS, PLAYING_ORDER, position="innings_seq")
-    return accumulate(_strikes(balls), playing_order, _BATTERS_SCORE).selectExpr(
+    return accumulate(_strikes(balls), INNINGS, playing_order, _BATTERS_SCORE).selectExpr(
         "delivery_seq",
         *INNINGS,
         "batter",
@@ -148,9 +148,14 @@ def batting_progress(balls: DataFrame) -> DataFrame:
 
 
 def fastest_milestones(balls: DataFrame, marks: Sequence[int] = MILESTONES) -> DataFrame:
-    """Per innings, batter and ``mark`` that was reached, the ``balls`` it took, wides not counted."""
-    strikes = _strikes(balls.where("batter IS NOT NULL"))
-    scores = accumulate(strikes, Series(INNINGS, PLAYING_ORDER), _BATTERS_SCORE, sized_by=balls)
+    """Per innings, batter and ``mark`` that was reached, the ``balls`` it took, wides not counted.
+
+    Only the few innings with enough runs are put in playing order.
+    """
+    key = [*INNINGS, "batter"]
+    runs = balls.where("runs_batter > 0").groupBy(*key).agg(*named(runs=BATTING["runs"]))
+    contenders = materialize(runs.where(f"runs >= {min(marks):d}").drop("runs"))
+    scores = accumulate(_strikes(balls).join(contenders, key, "left_semi"), INNINGS, _BATTERS_SCORE, sized_by=balls)
     reached = (
         scores.where(f"cum_runs >= {min(marks):d}")
         .selectExpr("*", f"explode(array({', '.join(f'{mark:d}' for mark in marks)})) AS mark")

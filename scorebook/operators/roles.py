@@ -87,7 +87,7 @@ def innings_visits(balls: DataFrame) -> DataFrame:
 def lineups(visits: DataFrame, person: str, balls: DataFrame) -> DataFrame:
     """Per innings and ``person`` of :func:`innings_visits`: balls bowled, and batting ``position`` if any."""
     merged = visits.groupBy(*INNINGS, person).agg(*named(arrival="min(arrival)", balls=total("balls")))
-    ordered = accumulate(merged, Series(INNINGS, ["arrival", person], position="place"), sized_by=balls)
+    ordered = accumulate(merged, INNINGS, Series(INNINGS, ["arrival", person], position="place"), sized_by=balls)
     return ordered.selectExpr(*INNINGS, person, "balls", "nvl2(arrival, int(place), NULL) AS position")
 
 

@@ -25,21 +25,27 @@ def similar_names(players: DataFrame, tile_players: int = TILE_PLAYERS) -> DataF
         f"{person_key('short_name')} AS name",
         f"{outside_id('key_profile')} AS profile",
     ).where(f"length(name) >= {MIN_NAME_LENGTH} AND country NOT IN ('', 'not available')")
-    names = materialize(bearers.groupBy("country", "name").agg(*named(tiles=f"ceil(count(*) / {tile_players:d})")))
+    sizes = named(players="count(*)", tiles=f"ceil(count(*) / {tile_players:d})")
+    names = materialize(bearers.groupBy("country", "name").agg(*sizes))
     tiled = look_up(bearers, names, ["country", "name"], "inner").selectExpr(
         "country", "name", "pmod(xxhash64(player_id), tiles) AS tile", "player_id", "profile"
     )
 
-    def side(suffix: str) -> DataFrame:
-        return tiled.toDF("country", *(f"{name}_{suffix}" for name in tiled.columns[1:]))
+    same_name = names.where("players > 1").selectExpr(
+        "country", "name AS name_a", "tiles AS tiles_a", "name AS name_b", "tiles AS tiles_b"
+    )
+    name_pairs = materialize(stack([same_name, _one_edit_apart(names)]))
+
+    def side(own: str, other: str) -> DataFrame:
+        """A pair of names spans a grid of tiles, and each player goes to one whole row or column of it."""
+        renamed = tiled.toDF("country", *(f"{name}_{own}" for name in tiled.columns[1:]))
+        paired = renamed.join(name_pairs, ["country", f"name_{own}"])
+        return paired.selectExpr("*", f"explode(sequence(0, tiles_{other} - 1)) AS tile_{other}")
 
-    same_name = names.selectExpr("country", "name AS name_a", "tiles AS tiles_a", "name AS name_b", "tiles AS tiles_b")
-    name_pairs = stack([same_name, _one_edit_apart(names)])
-    # Each player is sent to one row or one column of the grid of tiles that a pair of names spans.
-    rows = side("a").join(name_pairs, ["country", "name_a"]).selectExpr("*", "explode(sequence(0, tiles_b - 1)) AS tile_b")
-    columns = side("b").join(name_pairs, ["country", "name_b"]).selectExpr("*", "explode(sequence(0, tiles_a - 1)) AS tile_a")
+    # The hint keeps this a shuffle, which is what deals the tiles out over the tasks.
     return (
-        rows.join(columns.hint("shuffle_hash"), ["country", "name_a", "name_b", "tile_a", "tile_b"])
+        side("a", "b")
+        .join(side("b", "a").hint("merge"), ["country", "name_a", "name_b", "tile_a", "tile_b"])
         .where("name_a != name_b OR player_id_a < player_id_b")
         .selectExpr(
             "least(player_id_a, player_id_b) AS player_id_a",
@@ -67,8 +73,9 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
     )
     with_letter = buckets.where("replaced = 1").selectExpr("country", "pattern", "name AS name_a", "tiles AS tiles_a")
     others = buckets.selectExpr("country", "pattern", "name AS name_b", "tiles AS tiles_b")
+    # Spark's size estimate ignores how the patterns multiply the rows, so it is told not to broadcast.
     return (
-        with_letter.join(others.hint("shuffle_hash"), ["country", "pattern"])
+        with_letter.join(others.hint("merge"), ["country", "pattern"])
         .where("(length(name_a) > length(name_b) OR name_a < name_b) AND levenshtein(name_a, name_b, 1) = 1")
         .drop("pattern")
         .distinct()

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame
 
 from scorebook.functions import scoring
 from scorebook.functions.parsing import exact_date
-from scorebook.functions.scoring import INNINGS
+from scorebook.functions.scoring import BALL, OVER
 from scorebook.functions.sql import labels_where, named, one_of, quote, total, totals
 from scorebook.functions.text import MISSING_ANYWHERE, is_blank, outside_id, sorted_list, squeezed, trimmed
 from scorebook.operators.checks import repeated_key_variants
 from scorebook.operators.joins import look_up, stack
 from scorebook.operators.links import with_player_id
-from scorebook.operators.ordering import first_per_key
+from scorebook.operators.ordering import Series, accumulate, first_per_key
 from scorebook.operators.players import appearances
 from scorebook.operators.profiling import as_rows
 from scorebook.operators.roles import ROLES
+from scorebook.session import materialize
 from scorebook.sources.schemas import PROFILE_ATTRIBUTES
 
-BALL = (*INNINGS, "over_no", "ball")
-
 NATURAL_KEYS = {
     "ball_by_ball": BALL,
     "match_people": ("match_id", "short_name"),
@@ -30,27 +29,22 @@ NATURAL_KEYS = {
 
 
 def check_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every delivery with the array of ``reasons`` to distrust it, which is empty for a sound one."""
-    originals = (
-        balls.where("over_no IS NOT NULL AND ball IS NOT NULL")
-        .groupBy(*BALL)
-        .agg(*named(original_seq="min(delivery_seq)", copies="count(*)"))
-        .where("copies > 1")
-    )
-    absent_numbers = [f"{n} IS NULL" for n in ("over_no", "ball", "runs_batter", "runs_extras", "runs_total", "wicket")]
-    absent_names = [is_blank(name) for name in ("batting_team", "batter", "bowler")]
+    """Every delivery with the array of ``reasons`` to distrust it, which is empty for a sound one.
+
+    Looking up the match and numbering the copies of a ball share one shuffle.
+    """
+    numbers = ("over_no", "ball", "runs_batter", "runs_extras", "runs_total", "wicket")
+    absent = [f"{name} IS NULL" for name in numbers] + [is_blank(name) for name in ("batting_team", "batter", "bowler")]
     reasons = labels_where(
-        repeated="delivery_seq > original_seq",
-        missing_value=" OR ".join(absent_numbers + absent_names),
+        repeated="copy_no > 1 AND over_no IS NOT NULL AND ball IS NOT NULL",
+        missing_value=" OR ".join(absent),
         runs_mismatch="runs_total != bigint(runs_batter) + runs_extras",
         incomplete_wicket=f"wicket = 1 AND ({is_blank('wicket_type')} OR {is_blank('player_out')})",
         unknown_match="match_is_known IS NULL",
     )
-    return (
-        look_up(balls, originals, BALL)
-        .join(matches.selectExpr("match_id", "true AS match_is_known"), "match_id", "left")
-        .selectExpr(*balls.columns, f"{reasons} AS reasons")
-    )
+    known = balls.join(matches.selectExpr("match_id", "true AS match_is_known"), "match_id", "left")
+    copies = accumulate(known, ["match_id"], Series(BALL, ["delivery_seq"], position="copy_no"), sized_by=balls)
+    return copies.selectExpr(*balls.columns, f"{reasons} AS reasons")
 
 
 def duplicate_natural_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,13 +52,24 @@ def duplicate_natural_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def duplicates(table: str, rows: DataFrame) -> DataFrame:
         key = NATURAL_KEYS[table]
-        return repeated_key_variants(rows.drop("delivery_seq", "source_order"), key).selectExpr(
+        suspects = _in_overs_with_repeats(rows) if key == BALL else rows
+        return repeated_key_variants(suspects.drop("delivery_seq", "source_order"), key).selectExpr(
             f"{quote(table)} AS table_name", f"concat_ws('|', {', '.join(key)}) AS key_text", "row_count", "variants"
         )
 
     return stack(duplicates(table, rows) for table, rows in tables.items())
 
 
+def _in_overs_with_repeats(balls: DataFrame) -> DataFrame:
+    """The deliveries of the overs that have more rows than ball numbers, which includes every repeat.
+
+    The numbers are gathered as bits, so the search shuffles one row per over instead of one per ball.
+    """
+    surplus = "count(ball) > bit_count(bit_or(shiftleft(1L, ball)))"
+    overs = balls.groupBy(*OVER).agg(*named(surplus=surplus)).where("surplus").drop("surplus")
+    return balls.join(materialize(overs), list(OVER), "left_semi")
+
+
 def shared_values(players: DataFrame) -> DataFrame:
     """The players whose outside id, photo or name at least one other player has too."""
     ids, texts = ("key_profile", "key_alt"), ("photo_url", "short_name", "full_name")

@@ -79,7 +79,8 @@ def apply_profile_enrichment(workspace: Workspace, *, run_id: str | None = None)
     stored = _commit(workspace, "profile", players, enrichment.fill_profile(players, preview), run_id)
 
     def fills() -> DataFrame:
-        before, after = (coverage(rows, enrichment.PROFILE_FIELDS, MISSING_IN_PROFILE) for rows in (players, stored.players))
+        before = coverage(players, enrichment.PROFILE_FIELDS, MISSING_IN_PROFILE)
+        after = coverage(stored.players, enrichment.PROFILE_FIELDS, MISSING_IN_PROFILE)
         both = after.join(before.selectExpr("column_name", "filled AS filled_before"), "column_name")
         return both.selectExpr("column_name", "filled - filled_before AS fills", "filled", "missing", "coverage")
 
@@ -199,7 +200,8 @@ def enrich_dimension_in_passes(
     reports = {}
     for name, run_pass in passes.items():
         if name not in finished:
-            reports |= {f"{name}_{title}": report for title, report in run_pass(workspace, run_id=run_id).reports.items()}
+            result = run_pass(workspace, run_id=run_id)
+            reports |= {f"{name}_{title}": report for title, report in result.reports.items()}
     return JobResult(workspace.store.read(DIMENSION), reports)
 
 

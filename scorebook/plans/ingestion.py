@@ -74,20 +74,21 @@ def upsert_match_corrections(workspace: Workspace) -> JobResult:
     merging it again changes nothing.
     """
     files = read_inbox(workspace.inputs)
-    latest, unreadable, matches, balls = workspace.side_by_side(
-        lambda: materialize(documents.latest_documents(files)),
+    received, received_balls, unreadable, matches, balls = workspace.side_by_side(
+        lambda: materialize(documents.matches(documents.latest_documents(files, "info"))),
+        lambda: materialize(documents.deliveries(documents.latest_documents(files, "innings"))),
         partial(_quarantine, workspace, files),
         partial(workspace.maintained, "dim_match"),
         partial(workspace.maintained, "ball_by_ball"),
     )
 
     def merged_matches() -> DataFrame:
-        return stack([corrections.untouched(matches, latest), documents.matches(latest).drop("file_no")])
+        return stack([corrections.untouched(matches, received), received.drop("file_no")])
 
     def merged_balls() -> DataFrame:
-        kept = corrections.untouched(balls, latest)
+        kept = corrections.untouched(balls, received)
         last_seq = kept.selectExpr("coalesce(max(delivery_seq), 0)").first()[0]
-        return stack([kept, corrections.logged_deliveries(latest, last_seq)])
+        return stack([kept, corrections.continue_log(received_balls, last_seq)])
 
     staged = workspace.side_by_side(
         lambda: workspace.store.stage("dim_match", merged_matches()),
@@ -95,7 +96,7 @@ def upsert_match_corrections(workspace: Workspace) -> JobResult:
     )
     merged = [workspace.store.publish(version).rows for version in staged]
     stored_ids = matches.selectExpr("match_id").union(balls.selectExpr("match_id"))
-    outcome = corrections.merge_outcome(stored_ids, latest, *merged)
+    outcome = corrections.merge_outcome(stored_ids, received, *merged)
     return JobResult(
         outcome,
         reports={

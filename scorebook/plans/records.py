@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from scorebook.functions.scoring import INNINGS, PLAYING_ORDER
+from scorebook.functions.scoring import INNINGS, OVER, PLAYING_ORDER
 from scorebook.operators import records
 from scorebook.operators.checks import failures, repeated_keys
 from scorebook.operators.joins import stack
@@ -55,7 +55,7 @@ def build_bowler_dot_balls(workspace: Workspace) -> JobResult:
 
 def build_bowler_maidens(workspace: Workspace) -> JobResult:
     """Store each bowler's maiden overs per match."""
-    balls = workspace.inputs.read("ball_by_ball", (*records.OVER, "bowler", *_RUNS))
+    balls = workspace.inputs.read("ball_by_ball", (*OVER, "bowler", *_RUNS))
     maidens = records.maidens(records.bowler_overs(balls))
     return JobResult(workspace.publish_unique("bowler_maidens", maidens, _BOWLER_KEY, "csv"))
 
@@ -93,7 +93,7 @@ def build_record_tables(workspace: Workspace) -> JobResult:
     stored = {record: rows for group in groups for record, rows in group.items()}
     stacked = stack(_labelled(record, rows) for record, rows in stored.items())
     return JobResult(
-        stacked.selectExpr("record", *records.OVER, "player", "value"),
+        stacked.selectExpr("record", *OVER, "player", "value"),
         reports={"repeated_keys": partial(_repeated_key_counts, stored)},
     )
 

@@ -1,7 +1,8 @@
 WITH dates AS (
     SELECT player_id, date_of_birth AS stored, date_of_birth_new,
            try_cast(regexp_extract(trim(date_of_birth, $space), '^[0-9]{4}-[0-9]{2}-[0-9]{2}\z') AS DATE) AS old_day,
-           try_cast(regexp_extract(trim(date_of_birth_new, $space), '^[0-9]{4}-[0-9]{2}-[0-9]{2}\z') AS DATE) AS new_day,
+           try_cast(regexp_extract(trim(date_of_birth_new, $space), '^[0-9]{4}-[0-9]{2}-[0-9]{2}\z') AS DATE)
+               AS new_day,
            old_day IS NULL AND new_day IS NOT NULL AND metadata_source <> '' AS filled
     FROM dim_player LEFT JOIN enrichment_preview USING (player_id)
 )

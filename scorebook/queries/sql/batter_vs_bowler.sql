@@ -1,6 +1,7 @@
 WITH links AS ($links)
 SELECT striker.player_id AS batter_id, bowling.player_id AS bowler_id, count(DISTINCT b.match_id) AS matches,
-       count(*) AS balls, sum(bat)::BIGINT AS runs, count(*) FILTER (bat = 4) AS fours, count(*) FILTER (bat = 6) AS sixes,
+       count(*) AS balls, sum(bat)::BIGINT AS runs, count(*) FILTER (bat = 4) AS fours,
+           count(*) FILTER (bat = 6) AS sixes,
        count(*) FILTER (credited AND player_out = batter) AS dismissals,
        100 * runs / balls AS strike_rate, runs / nullif(dismissals, 0) AS average
 FROM ($scored) b

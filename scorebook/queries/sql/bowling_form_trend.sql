@@ -1,4 +1,5 @@
-SELECT player_id, match_id, match_date, (row_number() OVER recent)::INT AS match_no, legal_balls, runs_conceded, wickets,
+SELECT player_id, match_id, match_date, (row_number() OVER recent)::INT AS match_no, legal_balls, runs_conceded,
+       wickets,
        (sum(wickets) OVER recent)::BIGINT AS form_wickets,
        6 * sum(runs_conceded) OVER recent / nullif(sum(legal_balls) OVER recent, 0) AS form_economy,
        sum(runs_conceded) OVER recent / nullif(form_wickets, 0) AS form_average

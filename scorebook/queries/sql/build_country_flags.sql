@@ -1,5 +1,6 @@
 WITH countries AS (
-    SELECT country, code.target AS country_code, custom.term IS NOT NULL AS is_custom, code.term IS NOT NULL AS is_mapped,
+    SELECT country, code.target AS country_code, custom.term IS NOT NULL AS is_custom,
+           code.term IS NOT NULL AS is_mapped,
            NOT is_custom AND country <> 'Not Available' AND coalesce(country_code, '') <> '' AS by_code,
            CASE WHEN is_custom THEN custom.target WHEN by_code THEN country_code || '.png' END AS wanted
     FROM (SELECT DISTINCT trim(country, $space) AS country FROM dim_player)

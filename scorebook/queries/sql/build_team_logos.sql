@@ -1,5 +1,6 @@
 WITH teams AS (
-    SELECT DISTINCT trim(name, $space) AS team FROM (SELECT unnest([team1, team2]) AS name FROM dim_match) WHERE name IS NOT NULL
+    SELECT DISTINCT trim(name, $space) AS team FROM (SELECT unnest([team1, team2]) AS name FROM dim_match)
+    WHERE name IS NOT NULL
 ),
 logos AS ($logo_file_index),
 flags AS (SELECT * FROM ($pictures) WHERE folder = 'flags'),
@@ -21,6 +22,7 @@ options AS (
 )
 SELECT team, CASE WHEN file_name IS NOT NULL OR priority = 5 THEN logo_type END AS logo_type,
        file_name AS source_name, data_uri AS logo_data,
-       CASE WHEN file_name IS NOT NULL THEN 'OK' WHEN priority IN (3, 4) THEN 'ASSET_MISSING' ELSE 'LOGO_PENDING' END AS status
+       CASE WHEN file_name IS NOT NULL THEN 'OK' WHEN priority IN (3, 4) THEN 'ASSET_MISSING'
+           ELSE 'LOGO_PENDING' END AS status
 FROM teams JOIN options USING (team)
 QUALIFY priority = min(priority) OVER (PARTITION BY team)

@@ -5,7 +5,8 @@ WITH keyed AS (
     UNION ALL
     SELECT 'match_people', match_id || '|' || short_name, to_json(content) FROM match_people content
     UNION ALL
-    SELECT 'people_registry', identifier, to_json(content) FROM (SELECT * EXCLUDE (source_order) FROM people_registry) content
+    SELECT 'people_registry', identifier, to_json(content)
+    FROM (SELECT * EXCLUDE (source_order) FROM people_registry) content
     UNION ALL
     SELECT 'identity_decisions', person_uuid, to_json(content)
     FROM (SELECT * EXCLUDE (source_order) FROM identity_decisions) content

@@ -8,7 +8,8 @@ overs AS (
 ),
 balls AS (
     SELECT * EXCLUDE (items), unnest(items) AS item, generate_subscripts(items, 1) AS ball
-    FROM (SELECT * EXCLUDE (item), (item ->> 'over')::INT AS over_no, (item -> 'deliveries')::JSON[] AS items FROM overs)
+    FROM (SELECT * EXCLUDE (item), (item ->> 'over')::INT AS over_no, (item -> 'deliveries')::JSON[] AS items
+          FROM overs)
 )
 SELECT match_id, (row_number() OVER (PARTITION BY match_id ORDER BY innings_no, over_place, ball))::INT AS seq,
        innings_no::INT AS innings_no, over_no, ball::INT AS ball, batting_team,

@@ -1,6 +1,7 @@
 SELECT (SELECT count(*) FROM dim_player) AS players,
        (SELECT count(*) FROM dim_match) AS matches,
-       (SELECT count(DISTINCT nullif(trim(team, $space), '')) FROM (SELECT unnest([team1, team2]) AS team FROM dim_match))
+       (SELECT count(DISTINCT nullif(trim(team, $space), ''))
+           FROM (SELECT unnest([team1, team2]) AS team FROM dim_match))
            AS teams,
        (SELECT count(DISTINCT event_name) FROM dim_match) AS tournaments,
        (SELECT count(DISTINCT venue) FROM dim_match) AS venues,

@@ -4,7 +4,8 @@ WITH states AS (
     SELECT true, match_id, short_name, coalesce(canonical_id, split_id, final_player_id)
     FROM match_people LEFT JOIN ($decided_ids) USING (person_uuid)
 ),
-links AS (SELECT decided, match_id, short_name, min(id) AS player_id FROM states GROUP BY ALL HAVING count(DISTINCT id) = 1),
+links AS (SELECT decided, match_id, short_name, min(id) AS player_id FROM states
+    GROUP BY ALL HAVING count(DISTINCT id) = 1),
 play AS (
     SELECT match_id, batter AS short_name, runs_batter, false AS bowling FROM ball_by_ball
     UNION ALL

@@ -9,7 +9,8 @@ scores AS (
     WHERE batting_team = (SELECT batting_team FROM selected GROUP BY ALL ORDER BY count(*) DESC, batting_team LIMIT 1)
     GROUP BY ALL
 )
-SELECT player_id, team, count(DISTINCT match_id) AS matches, sum(score)::BIGINT AS runs, sum(balls)::BIGINT AS balls_faced,
+SELECT player_id, team, count(DISTINCT match_id) AS matches, sum(score)::BIGINT AS runs,
+       sum(balls)::BIGINT AS balls_faced,
        count(*) FILTER (score BETWEEN 50 AND 99) AS fifties, count(*) FILTER (score >= 100) AS hundreds,
        100 * runs / balls_faced AS strike_rate
 FROM scores JOIN ($links) USING (match_id, short_name)

@@ -3,7 +3,8 @@ WITH sources AS (
     UNION ALL
     SELECT player_id, false, full_name, role, batting_style, bowling_style, date_of_birth
     FROM (SELECT player_id, $profile_id AS own_id FROM dim_player) JOIN provider_profiles ON own_id = $profile_id
-    QUALIFY row_number() OVER (PARTITION BY player_id, provider ORDER BY fetched_at DESC NULLS LAST, source_order DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY player_id, provider ORDER BY fetched_at DESC NULLS LAST,
+        source_order DESC) = 1
 ),
 claims AS (
     SELECT player_id, own, attribute, lower(trim(regexp_replace(text, '[' || $space || ']+', ' ', 'g'))) AS claim

@@ -1,5 +1,6 @@
 WITH balls AS (
-    SELECT *, trim(batting_team, $space) AS batting_side, trim(team1, $space) AS first_side, trim(team2, $space) AS second_side
+    SELECT *, trim(batting_team, $space) AS batting_side, trim(team1, $space) AS first_side,
+           trim(team2, $space) AS second_side
     FROM ($scored) LEFT JOIN dim_match USING (match_id)
 ),
 deeds AS (

@@ -75,7 +75,8 @@ def matches(documents: DataFrame) -> DataFrame:
 def deliveries(documents: DataFrame) -> DataFrame:
     """The delivery table, with ``seq`` counting through each match. Of two wickets on a ball the first is kept."""
     placed = "struct(i + 1 AS innings_no, one.team, o.`over` AS over_no, b + 1 AS ball, delivery)"
-    of_innings = f"flatten(array_compact(transform(one.overs, o -> transform(o.deliveries, (delivery, b) -> {placed}))))"
+    of_over = f"transform(o.deliveries, (delivery, b) -> {placed})"
+    of_innings = f"flatten(array_compact(transform(one.overs, o -> {of_over})))"
     of_match = f"flatten(array_compact(transform(innings, (one, i) -> {of_innings})))"
     return documents.selectExpr("match_id", f"posexplode({of_match}) AS (place, played)").selectExpr(
         "match_id",
@@ -112,7 +113,8 @@ def _registry(documents: DataFrame) -> DataFrame:
 
 def listed_people(documents: DataFrame) -> DataFrame:
     """Who the registry of each match lists: distinct trimmed names and UUIDs, neither of them blank."""
-    return _registry(documents).selectExpr("match_id", f"{non_blank('name')} AS short_name", "person_uuid").dropna().distinct()
+    trimmed = _registry(documents).selectExpr("match_id", f"{non_blank('name')} AS short_name", "person_uuid")
+    return trimmed.dropna().distinct()
 
 
 def uuids_by_exact_name(documents: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ their input. That is why no watermark is needed and any arrival order gives the
 from pyspark.sql import DataFrame
 
 from scorebook.functions import scoring
-from scorebook.functions.scoring import INNINGS
+from scorebook.functions.scoring import BALL, INNINGS
 from scorebook.functions.sql import named, total
 from scorebook.functions.text import MISSING_ANYWHERE, outside_id, trimmed
 from scorebook.operators.ordering import first_per_key
@@ -25,7 +25,10 @@ def match_totals(files: DataFrame) -> DataFrame:
         scored.groupBy("match_id")
         .agg(*named(latest=latest, versions="count(*)"))
         .selectExpr(
-            "match_id", "latest.file_no", "versions", "latest.format", "latest.deliveries", "latest.runs", "latest.wickets"
+            "match_id",
+            "latest.file_no",
+            "versions",
+            *(f"latest.{name}" for name in ("format", "deliveries", "runs", "wickets")),
         )
     )
 
@@ -34,7 +37,8 @@ def best_profiles(fetches: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     """Per outside id, the newest known value of each attribute; a missing value never replaces one."""
 
     def newest(name: str) -> str:
-        known = f"if({MISSING_ANYWHERE.matches(name)}, NULL, struct(fetched_at, source_order, {trimmed(name)} AS value))"
+        dated = f"struct(fetched_at, source_order, {trimmed(name)} AS value)"
+        known = f"if({MISSING_ANYWHERE.matches(name)}, NULL, {dated})"
         return f"max({known}).value"
 
     newest_values = {name: newest(name) for name in attributes}
@@ -48,13 +52,13 @@ def best_profiles(fetches: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
 def scored_balls(balls: DataFrame) -> DataFrame:
     """What the scoreboard has to remember of each delivery that has a place in its innings."""
     return balls.where("over_no IS NOT NULL AND ball IS NOT NULL").selectExpr(
-        *INNINGS, "over_no", "ball", "delivery_seq", "batter", "runs_total", "wicket", f"{scoring.IS_LEGAL} AS legal"
+        *BALL, "delivery_seq", "batter", "runs_total", "wicket", f"{scoring.IS_LEGAL} AS legal"
     )
 
 
 def scoreboard(scored: DataFrame) -> DataFrame:
     """The score of each innings from :func:`scored_balls`. Of a resent ball the first logged copy counts."""
-    counted = first_per_key(scored, (*INNINGS, "over_no", "ball"), ["delivery_seq"])
+    counted = first_per_key(scored, BALL, ["delivery_seq"])
     score = {
         "deliveries": "count(*)",
         "runs": total("runs_total"),
@@ -63,6 +67,6 @@ def scoreboard(scored: DataFrame) -> DataFrame:
     }
     return (
         counted.groupBy(*INNINGS)
-        .agg(*named(**score, last="max(struct(over_no, ball, batter))"))
-        .selectExpr(*INNINGS, *score, "last.over_no AS last_over", "last.ball AS last_ball", "last.batter AS last_batter")
+        .agg(*named(**score, last="max(struct(over_no AS last_over, ball AS last_ball, batter AS last_batter))"))
+        .selectExpr(*INNINGS, *score, "last.*")
     )

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from scorebook.functions.scoring import INNINGS
 from scorebook.functions.sql import named
-from scorebook.operators.joins import look_up
 from scorebook.plans.workspace import JobResult, Workspace
+from scorebook.session import materialize
 from scorebook.sources import documents
 from scorebook.sources.schemas import PROFILE_ATTRIBUTES
 from scorebook.streaming import aggregates
@@ -63,22 +63,28 @@ def stream_innings_scoreboard(
     table = LiveTable(workspace.store, "innings_scoreboard", INNINGS)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        shelved = batch.selectExpr("*", f"pmod(match_id div {MATCHES_PER_RUN}, {SHELVES}) AS shelf")
-        reach = Observation()
-        extent = named(shelves="collect_set(shelf)", first_match="min(match_id)", last_match="max(match_id)")
-        shelved.observe(reach, *extent).write.mode("append").partitionBy("shelf").parquet(f"{table.folder}/balls")
-
-        remembered = batch.sparkSession.read.schema(shelved.schema).parquet(f"{table.folder}/balls")
-        nearby = remembered.where(F.col("shelf").isin(list(reach.get["shelves"]))).where(
-            F.col("match_id").between(reach.get["first_match"], reach.get["last_match"])
-        )
-        touched = look_up(nearby, batch.selectExpr(*INNINGS).distinct(), INNINGS, "left_semi")
-        table.upsert(aggregates.scoreboard(touched), batch_id)
+        table.upsert(aggregates.scoreboard(_whole_innings(batch, batch_id, f"{table.folder}/balls")), batch_id)
 
     _run(every_seconds, _into(table, balls, score_batch))
     return _result(workspace, table, aggregates.scoreboard(balls).schema)
 
 
+def _whole_innings(batch: DataFrame, batch_id: int, memory: str) -> DataFrame:
+    """Add the batch to the balls at ``memory``, and return all balls of the innings that it touches."""
+    shelved = batch.selectExpr(
+        "*", f"{batch_id}L AS batch_id", f"pmod(match_id div {MATCHES_PER_RUN}, {SHELVES}) AS shelf"
+    )
+    reach = Observation()
+    extent = named(shelves="collect_set(shelf)", first_match="min(match_id)", last_match="max(match_id)")
+    shelved.observe(reach, *extent).write.mode("append").partitionBy("shelf").parquet(memory)
+
+    shelves, first_match, last_match = reach.get.values()
+    remembered = batch.sparkSession.read.schema(shelved.schema).parquet(memory)
+    nearby = remembered.where(F.col("shelf").isin(shelves) & F.col("match_id").between(first_match, last_match))
+    touched = nearby.where(f"batch_id = {batch_id}").selectExpr(*INNINGS).distinct()
+    return nearby.join(materialize(touched), list(INNINGS), "left_semi")
+
+
 def _into(table: LiveTable, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     return writer.option("checkpointLocation", f"{table.folder}/checkpoint")
