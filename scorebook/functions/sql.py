@@ -36,8 +36,8 @@ def totals(*columns: str) -> dict[str, str]:
 
 def labels_where(**conditions: str) -> str:
     """The array of the names whose condition holds."""
-    labels = ", ".join(f"if({condition}, {quote(label)}, NULL)" for label, condition in conditions.items())
-    return f"array_compact(array({labels}))"
+    labels = ", ".join(f"if({condition}, {quote(label)}, '')" for label, condition in conditions.items())
+    return f"array_remove(array({labels}), '')"
 
 
 def named(**expressions: str) -> list[Column]:

@@ -40,7 +40,7 @@ def non_blank(text: str) -> str:
 
 def is_blank(text: str) -> str:
     """Whether ``text`` is null or only white space."""
-    return f"(coalesce({trimmed(text)}, '') = '')"
+    return rf"(({text} RLIKE r'(?U)\S') IS NOT TRUE)"
 
 
 def sorted_list(text: str) -> str:

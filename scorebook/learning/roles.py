@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from scorebook.functions.rates import ratio_or_zero
 from scorebook.functions.sql import named
-from scorebook.functions.text import trimmed
 from scorebook.learning import logistic
 from scorebook.operators import roles
 from scorebook.operators.links import with_player_id
@@ -38,13 +37,10 @@ def predict_roles(balls: DataFrame, players: DataFrame, links: DataFrame) -> Dat
     person = "struct(player_id, nvl2(player_id, NULL, name) AS name) AS person"
     people = linked.where("name IS NOT NULL").selectExpr("*", person)
     innings = roles.lineups(people, "person", balls).selectExpr("*", "person.player_id")
-    role = trimmed("role")
-    label = f"""CASE WHEN {role} = 'Bowler' THEN 'Bowler' WHEN endswith({role}, 'Allrounder') THEN 'Allrounder'
-                     WHEN endswith({role}, 'Batter') THEN 'Batter' END"""
     split = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN player_id % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END"
     examples = materialize(
         roles.career_features(innings)
-        .join(players.selectExpr("player_id", f"{label} AS label"), "player_id")
+        .join(players.selectExpr("player_id", f"{roles.role_family('role')} AS label"), "player_id")
         .select("player_id", "matches", "label", *named(split=split, **FEATURES))
     )
     model = logistic.fit(examples.where("split = 'train'"), list(FEATURES), LABELS)

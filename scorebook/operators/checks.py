@@ -21,16 +21,22 @@ def repeated_key_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return copies.groupBy(*key).agg(*named(row_count="sum(count)", variants="count(*)")).where("row_count > 1")
 
 
-def changes(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str], entity: str = "row") -> DataFrame:
+def dangling(rows: DataFrame, foreign_key: str, target: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``foreign_key`` that are no ``key`` of ``target``, with their ``row_count``."""
+    used = rows.dropna(subset=[foreign_key]).groupBy(foreign_key).agg(*named(row_count="count(*)"))
+    return used.join(target.selectExpr(f"{key} AS {foreign_key}").distinct(), foreign_key, "left_anti")
+
+
+def changes(before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str], entity: str) -> DataFrame:
     """How two states of a table differ in ``columns``, compared as text with empty equal to null.
 
     ``change`` is ``filled``, ``erased`` or ``altered``. A key in one state only gives a single row,
-    ``<entity>_lost`` or ``<entity>_added``.
+    ``<entity>_lost`` or ``<entity>_added``, under the name of its last column.
     """
 
     def state(rows: DataFrame, name: str) -> DataFrame:
         texts = ", ".join(non_empty(f"string({column(compared)})") for compared in columns)
-        return rows.selectExpr(key, f"array({texts}) AS {name}")
+        return rows.selectExpr(*key, f"array({texts}) AS {name}")
 
     def change(name: str, old: str, new: str, kind: str) -> str:
         return f"struct({quote(name)} AS column_name, {old} AS old_value, {new} AS new_value, {kind} AS change)"
@@ -40,11 +46,11 @@ def changes(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str
         return f"if({old} <=> {new}, NULL, {change(name, old, new, kind)})"
 
     lost_or_added = f"nvl2(old, {quote(f'{entity}_lost')}, {quote(f'{entity}_added')})"
-    whole_row = change(key, "string(NULL)", "string(NULL)", lost_or_added)
+    whole_row = change(key[-1], "string(NULL)", "string(NULL)", lost_or_added)
     by_value = ", ".join(value_change(name, f"old[{i}]", f"new[{i}]") for i, name in enumerate(columns))
     listed = f"if(old IS NULL OR new IS NULL, array({whole_row}), array_compact(array({by_value})))"
-    both = state(before, "old").join(state(after, "new"), key, "full")
-    return both.where("old IS DISTINCT FROM new").selectExpr(key, f"inline({listed})")
+    both = state(before, "old").join(state(after, "new"), list(key), "full")
+    return both.where("old IS DISTINCT FROM new").selectExpr(*key, f"inline({listed})")
 
 
 def unexpected_count(rows: DataFrame, expected: int) -> DataFrame:

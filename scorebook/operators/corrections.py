@@ -2,18 +2,32 @@
 
 from pyspark.sql import DataFrame
 
+from scorebook.functions.scoring import BALL
 from scorebook.functions.sql import named
 from scorebook.operators import records
+from scorebook.operators.checks import changes
 from scorebook.operators.joins import look_up, stack
-from scorebook.operators.ordering import Series, accumulate_in_slices
+from scorebook.operators.ordering import first_per_key, number_through
 from scorebook.operators.players import CAREER_COUNTS
 from scorebook.operators.teams import TEAM_SCORE
-from scorebook.session import materialize
 
 # In a document the kinds of extras are keys, so they are compared whole.
 _HAS_NO_ILLEGAL_KEY = "(arrays_overlap(split(extras_type, ','), array('wides', 'noballs')) IS NOT TRUE)"
 
 
+def ball_changes(balls: DataFrame, received: DataFrame, received_balls: DataFrame) -> DataFrame:
+    """Ball by ball, how the ``received`` matches differ from what the log holds for them.
+
+    Matches that the log lacks are left out, as are balls without a number. Of a repeated ball the
+    first copy is compared.
+    """
+    stored = balls.join(received.selectExpr("match_id"), "match_id", "left_semi")
+    corrected = received_balls.join(stored.selectExpr("match_id").distinct(), "match_id", "left_semi")
+    before = first_per_key(stored.dropna(subset=list(BALL)), BALL, ["delivery_seq"])
+    after = first_per_key(corrected.dropna(subset=list(BALL)), BALL, ["seq"])
+    return changes(before, after, BALL, [name for name in after.columns if name not in (*BALL, "seq")], "ball")
+
+
 def untouched(rows: DataFrame, received: DataFrame) -> DataFrame:
     """The rows of the matches that are not among the ``received`` ones."""
     return rows.join(received.selectExpr("match_id"), "match_id", "left_anti").select(rows.columns)
@@ -21,11 +35,7 @@ def untouched(rows: DataFrame, received: DataFrame) -> DataFrame:
 
 def continue_log(deliveries: DataFrame, last_seq: int) -> DataFrame:
     """Deliveries from documents as rows of the log, numbered by match and playing order after ``last_seq``."""
-    sizes = deliveries.groupBy("match_id").count()
-    ends = accumulate_in_slices(sizes, Series([], ["match_id"], totals={"through_match": "count"}))
-    starts = materialize(ends.selectExpr("match_id", f"{last_seq:d} + through_match - count AS before_match"))
-    numbered = deliveries.join(starts, "match_id")
-    return numbered.selectExpr("before_match + seq AS delivery_seq", "*").drop("before_match", "seq")
+    return number_through(deliveries, "match_id", "seq", "delivery_seq", after=last_seq).drop("seq")
 
 
 def merge_outcome(stored_ids: DataFrame, received: DataFrame, matches: DataFrame, balls: DataFrame) -> DataFrame:

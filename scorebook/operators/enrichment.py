@@ -1,6 +1,6 @@
 """Filling and cleaning the player dimension. Each pass says what it did and what it is allowed to do."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,11 +43,16 @@ class Enrichment:
     may_change: Mapping[str, str]
 
 
+def player_changes(before: DataFrame, after: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
+    """How two states of the dimension differ in ``columns``, or in any column."""
+    compared = [name for name in columns or before.columns if name != "player_id"]
+    return changes(before, after, ["player_id"], compared, "player")
+
+
 def forbidden_changes(before: DataFrame, after: DataFrame, may_change: Mapping[str, str]) -> DataFrame:
     """Lost players, added players and every changed value that ``may_change`` does not allow."""
-    compared = [name for name in before.columns if name != "player_id"]
     allowed = " OR ".join(f"(column_name = {quote(name)} AND ({when}))" for name, when in may_change.items())
-    return changes(before, after, "player_id", compared, "player").where(f"({allowed or 'false'}) IS NOT TRUE")
+    return player_changes(before, after).where(f"({allowed or 'false'}) IS NOT TRUE")
 
 
 def fill_profile(players: DataFrame, preview: DataFrame) -> Enrichment:
@@ -99,14 +104,14 @@ def overwrite_country_and_career(players: DataFrame, preview: DataFrame) -> Enri
     replaced = players.drop(*REVIEWED_COLUMNS).join(reviewed, "player_id", "left").select(players.columns)
     return Enrichment(
         players=replaced,
-        audit=changes(players, replaced, "player_id", list(REVIEWED_COLUMNS), "player"),
+        audit=player_changes(players, replaced, REVIEWED_COLUMNS),
         may_change=dict.fromkeys(REVIEWED_COLUMNS, "true"),
     )
 
 
 def preview_impact(players: DataFrame, preview: DataFrame) -> DataFrame:
     """What copying the preview over the dimension would do to the protected columns."""
-    return changes(players, _offered(preview, PROTECTED_COLUMNS), "player_id", list(PROTECTED_COLUMNS), "player")
+    return player_changes(players, _offered(preview, PROTECTED_COLUMNS), PROTECTED_COLUMNS)
 
 
 def _offered(preview: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -68,7 +68,7 @@ def flag_orphans(logos: DataFrame, teams: DataFrame, lookups: DataFrame) -> Data
     return logos.join(wanted, "logo_key", "left").fillna({"orphan": True})
 
 
-def team_logos(teams: DataFrame, lookups: DataFrame, images: DataFrame) -> DataFrame:
+def team_logos(teams: DataFrame, lookups: DataFrame, images: DataFrame, flag_url: str = FLAG_URL) -> DataFrame:
     """Each team with its own logo, else its alias's logo, a custom image or its national flag.
 
     The first of these that is configured decides: an alias without a file leaves the logo pending
@@ -88,6 +88,7 @@ def team_logos(teams: DataFrame, lookups: DataFrame, images: DataFrame) -> DataF
         WHEN has_custom_file THEN {choice("CUSTOM", "flags", "custom_file", "ASSET_MISSING")}
         WHEN has_flag_code THEN {choice("INTERNATIONAL_FLAG", "flags", "flag_code || '.png'", "ASSET_MISSING")}
         END"""
+    logo_url = f"if(logo_type = 'INTERNATIONAL_FLAG', format_string({quote(flag_url)}, {stem('file_name')}), NULL)"
     return (
         teams.join(dictionary(lookups, "team_alias", "team", "present_name"), "team", "left")
         .join(dictionary(lookups, "custom_image", "team", "custom_file"), "team", "left")
@@ -103,6 +104,7 @@ def team_logos(teams: DataFrame, lookups: DataFrame, images: DataFrame) -> DataF
             "if(logo_type IS NULL, 'DOMESTIC_OR_FRANCHISE', nvl2(content, logo_type, NULL)) AS logo_type",
             "nvl2(content, file_name, NULL) AS source_name",
             f"{data_uri(media_type('file_name'), 'content')} AS logo_data",
+            f"{logo_url} AS logo_url",
             "nvl2(content, 'OK', coalesce(if_absent, 'LOGO_PENDING')) AS status",
         )
     )

@@ -59,6 +59,11 @@ def earliest(rows: DataFrame, group: Sequence[str], order_bits: Mapping[str, int
     return reduced.selectExpr(*group, *unpacked)
 
 
+def oversized_groups(rows: DataFrame, group: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """The groups that are too large for a window."""
+    return rows.groupBy(*group).count().where(f"count > {max_group_rows:d}")
+
+
 @dataclass(frozen=True)
 class Series:
     """Columns to compute along each ``group`` in ascending ``order``, nulls last.
@@ -87,8 +92,7 @@ def accumulate(
     The groups are counted at once, in ``sized_by`` if that is cheaper and at least as large. Those
     above ``max_group_rows`` are computed in slices; all others share one shuffle.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
-    oversized = sizes.where(f"count > {max_group_rows:d}")
+    oversized = oversized_groups(rows if sized_by is None else sized_by, group, max_group_rows)
     if oversized.isEmpty():
         return reduce(_in_windows, series, rows)
 
@@ -125,6 +129,16 @@ def accumulate_in_slices(rows: DataFrame, series: Series) -> DataFrame:
     return running.drop("_group", "_position")
 
 
+def number_through(rows: DataFrame, group: str, position: str, name: str, after: int = 0) -> DataFrame:
+    """``rows``, whose ``position`` counts from 1 in each ``group``, with column ``name`` counting through them all.
+
+    Only the sizes of the groups are put in order, not the rows.
+    """
+    ends = accumulate_in_slices(rows.groupBy(group).count(), Series([], [group], totals={"_through": "count"}))
+    starts = materialize(ends.selectExpr(group, f"{after:d} + _through - count AS _before"))
+    return rows.join(starts, group).selectExpr(f"_before + {position} AS {name}", *rows.columns)
+
+
 def _last_rows_only(running: DataFrame, position: str, totals: list[str], span: int) -> DataFrame:
     """Turn running totals into trailing ones by subtracting where they stood ``span`` rows before."""
     before = running.selectExpr(

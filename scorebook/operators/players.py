@@ -11,7 +11,7 @@ from scorebook.functions import rates, scoring
 from scorebook.functions.sql import named, totals
 from scorebook.operators import records
 from scorebook.operators.facts import PLAYER_MATCH, with_match
-from scorebook.operators.joins import look_up
+from scorebook.operators.joins import look_up, stack
 from scorebook.operators.links import with_player_id
 from scorebook.operators.ordering import Series, accumulate
 
@@ -139,6 +139,15 @@ def appearances(balls: DataFrame) -> DataFrame:
     return both.groupBy("match_id", "name").agg(*named(**totals("runs", "balls_faced", "balls_bowled")))
 
 
+def participation(balls: DataFrame, links: DataFrame) -> DataFrame:
+    """Every match that a linked player took part in, with their balls as striker, non-striker and bowler."""
+    parts = {"balls_faced": "batter", "balls_backing_up": "non_striker", "balls_bowled": "bowler"}
+    by_name = stack(
+        balls.groupBy("match_id", *named(name=part)).agg(*named(**{count: "count(*)"})) for count, part in parts.items()
+    )
+    return with_player_id(by_name, links, "name").groupBy(*PLAYER_MATCH).agg(*named(**totals(*parts)))
+
+
 def dated_appearances(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Every match in which a ``short_name`` batted or bowled, with its date if that is known."""
     return with_match(appearances(balls).selectExpr("match_id", "name AS short_name"), matches, ["match_date"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.rates import ratio_or_zero
 from scorebook.functions.scoring import INNINGS, PLAYING_ORDER
 from scorebook.functions.sql import named, one_of, quote, total
-from scorebook.functions.text import MISSING_ROLE, NOT_AVAILABLE, person_key
+from scorebook.functions.text import MISSING_ROLE, NOT_AVAILABLE, person_key, trimmed
 from scorebook.operators.enrichment import Enrichment
 from scorebook.operators.joins import look_up, stack, unambiguous
 from scorebook.operators.ordering import Series, accumulate, earliest
@@ -163,6 +163,33 @@ def propose_roles(balls: DataFrame, players: DataFrame, name_columns: Sequence[s
     return lacking.join(classify(role_features(balls, players, name_columns)), "player_id")
 
 
+def role_family(role: str) -> str:
+    """The expression for whether ``role`` is a kind of ``Batter``, ``Bowler`` or ``Allrounder``; else null."""
+    name = trimmed(role)
+    return f"""CASE WHEN {name} = 'Bowler' THEN 'Bowler' WHEN endswith({name}, 'Allrounder') THEN 'Allrounder'
+                    WHEN endswith({name}, 'Batter') THEN 'Batter' END"""
+
+
+def rule_agreement(balls: DataFrame, players: DataFrame) -> DataFrame:
+    """Per inferred role and confidence, how often the rules are right about players whose role is known.
+
+    This is the evidence for choosing a confidence floor. ``agreement`` is the share in the right family.
+    """
+    known = players.selectExpr("player_id", f"{trimmed('role')} AS role").where(one_of("role", ROLES))
+    counts = {
+        "players": "count(*)",
+        "same_role": "count_if(role = inferred_role)",
+        "same_family": f"count_if({role_family('role')} = {role_family('inferred_role')})",
+    }
+    return (
+        classify(role_features(balls, players))
+        .join(known, "player_id")
+        .groupBy("inferred_role", "confidence")
+        .agg(*named(**counts))
+        .selectExpr("*", "same_family / players AS agreement")
+    )
+
+
 def apply_roles(players: DataFrame, proposals: DataFrame, min_confidence: str = "LOW") -> Enrichment:
     """Fill in the proposed roles that have at least ``min_confidence``."""
     trusted = CONFIDENCE_LEVELS[CONFIDENCE_LEVELS.index(min_confidence) :]

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import text
-from scorebook.functions.parsing import padded_date
 from scorebook.functions.sql import named, quote
-from scorebook.functions.text import MISSING_ROLE, MISSING_STYLE, NOT_AVAILABLE
+from scorebook.functions.text import MISSING_STYLE, NOT_AVAILABLE
 from scorebook.operators.enrichment import Enrichment
 from scorebook.operators.lookups import dictionary
 
@@ -90,18 +89,3 @@ def finalize_styles(resolved: DataFrame) -> Enrichment:
         audit=resolved.selectExpr("player_id", "full_name", "inline(log)"),
         may_change={"bowling_style": "new_value IS NOT NULL"},
     )
-
-
-def clean_player_columns(players: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The dimension's raw text as join keys, labelled styles, typed dates and true nulls."""
-    known_style = MISSING_STYLE.to_null(text.squeezed("bowling_style"))
-    return with_tidy_style(players, lookups, known_style, "bowling_style").selectExpr(
-        "player_id",
-        f"{text.outside_id('key_profile')} AS key_profile",
-        f"{text.non_empty(text.person_key('short_name'))} AS name_key",
-        f"{text.non_empty(text.without_namesake_suffix('short_name'))} AS fact_name",
-        f"{text.non_empty(text.team_key('country'))} AS country_key",
-        f"{MISSING_ROLE.to_null('role')} AS role",
-        "bowling_style",
-        f"{padded_date('date_of_birth')} AS date_of_birth",
-    )

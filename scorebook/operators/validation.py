@@ -9,10 +9,10 @@ from scorebook.functions.parsing import exact_date
 from scorebook.functions.scoring import BALL, OVER
 from scorebook.functions.sql import labels_where, named, one_of, quote, total, totals
 from scorebook.functions.text import MISSING_ANYWHERE, is_blank, outside_id, sorted_list, squeezed, trimmed
-from scorebook.operators.checks import repeated_key_variants
+from scorebook.operators.checks import dangling, repeated_key_variants
 from scorebook.operators.joins import look_up, stack
 from scorebook.operators.links import with_player_id
-from scorebook.operators.ordering import Series, accumulate, first_per_key
+from scorebook.operators.ordering import first_per_key, oversized_groups
 from scorebook.operators.players import appearances
 from scorebook.operators.profiling import as_rows
 from scorebook.operators.roles import ROLES
@@ -26,25 +26,44 @@ NATURAL_KEYS = {
     "identity_decisions": ("person_uuid",),
     "style_feeds": ("player_id", "feed"),
 }
+# Each table and column that points to another table, and the table and column that it points to.
+FOREIGN_KEYS = (
+    ("ball_by_ball", "match_id", "dim_match", "match_id"),
+    ("match_people", "match_id", "dim_match", "match_id"),
+    ("match_people", "final_player_id", "dim_player", "player_id"),
+    ("match_people", "person_uuid", "people_registry", "identifier"),
+    ("identity_decisions", "person_uuid", "match_people", "person_uuid"),
+    ("identity_decisions", "new_player_id", "dim_player", "player_id"),
+    ("enrichment_preview", "player_id", "dim_player", "player_id"),
+    ("style_feeds", "player_id", "dim_player", "player_id"),
+)
+LINKED_TABLES = sorted({name for table, _, target, _ in FOREIGN_KEYS for name in (table, target)})
 
 
 def check_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every delivery with the array of ``reasons`` to distrust it, which is empty for a sound one.
-
-    Looking up the match and numbering the copies of a ball share one shuffle.
-    """
+    """Every delivery with the array of ``reasons`` to distrust it, which is empty for a sound one."""
     numbers = ("over_no", "ball", "runs_batter", "runs_extras", "runs_total", "wicket")
     absent = [f"{name} IS NULL" for name in numbers] + [is_blank(name) for name in ("batting_team", "batter", "bowler")]
     reasons = labels_where(
-        repeated="copy_no > 1 AND over_no IS NOT NULL AND ball IS NOT NULL",
+        repeated="delivery_seq > original_seq AND over_no IS NOT NULL AND ball IS NOT NULL",
         missing_value=" OR ".join(absent),
         runs_mismatch="runs_total != bigint(runs_batter) + runs_extras",
         incomplete_wicket=f"wicket = 1 AND ({is_blank('wicket_type')} OR {is_blank('player_out')})",
         unknown_match="match_is_known IS NULL",
     )
     known = balls.join(matches.selectExpr("match_id", "true AS match_is_known"), "match_id", "left")
-    copies = accumulate(known, ["match_id"], Series(BALL, ["delivery_seq"], position="copy_no"), sized_by=balls)
-    return copies.selectExpr(*balls.columns, f"{reasons} AS reasons")
+    return _with_original_seq(known, balls).selectExpr(*balls.columns, f"{reasons} AS reasons")
+
+
+def _with_original_seq(rows: DataFrame, balls: DataFrame) -> DataFrame:
+    """``rows`` with the lowest ``delivery_seq`` of their ball, at least where the ball repeats.
+
+    A window can reuse the shuffle of a join by match, but only if no match is too large for a task.
+    """
+    if oversized_groups(balls, ["match_id"]).isEmpty():
+        return rows.selectExpr("*", f"min(delivery_seq) OVER (PARTITION BY {', '.join(BALL)}) AS original_seq")
+    originals = _in_overs_with_repeats(balls).groupBy(*BALL).agg(*named(original_seq="min(delivery_seq)"))
+    return look_up(rows, materialize(originals), BALL)
 
 
 def duplicate_natural_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,6 +89,20 @@ def _in_overs_with_repeats(balls: DataFrame) -> DataFrame:
     return balls.join(materialize(overs), list(OVER), "left_semi")
 
 
+def dangling_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The values of :data:`FOREIGN_KEYS` that lead nowhere, and how many rows a join would lose for each."""
+    return stack(
+        dangling(tables[table], column, tables[target], key).selectExpr(
+            f"{quote(table)} AS table_name",
+            f"{quote(column)} AS column_name",
+            f"string({column}) AS value",
+            f"{quote(target)} AS missing_from",
+            "row_count",
+        )
+        for table, column, target, key in FOREIGN_KEYS
+    )
+
+
 def shared_values(players: DataFrame) -> DataFrame:
     """The players whose outside id, photo or name at least one other player has too."""
     ids, texts = ("key_profile", "key_alt"), ("photo_url", "short_name", "full_name")

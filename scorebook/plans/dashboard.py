@@ -36,14 +36,15 @@ def build_country_flags(workspace: Workspace, *, flag_url: str = lookups.FLAG_UR
     )
 
 
-def build_team_logos(workspace: Workspace) -> JobResult:
+def build_team_logos(workspace: Workspace, *, flag_url: str = lookups.FLAG_URL) -> JobResult:
     """Store the team dimension with each logo embedded as text, and the list of logos still to find."""
     matches, names, images = workspace.side_by_side(
         partial(workspace.inputs.read, "dim_match", ["team1", "team2"]),
         partial(workspace.inputs.read, "name_lookups"),
         partial(read_images, workspace.inputs),
     )
-    logos = workspace.store.write("team_logos", lookups.team_logos(lookups.team_names(matches), names, images))
+    chosen = lookups.team_logos(lookups.team_names(matches), names, images, flag_url)
+    logos = workspace.store.write("team_logos", chosen)
     pending = logos.where("status = 'LOGO_PENDING'").selectExpr("team", "logo_type")
     workspace.store.write("team_logos_pending", pending, "csv")
 

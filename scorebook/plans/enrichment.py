@@ -7,10 +7,12 @@ A pass becomes the current version only if it changed nothing but what it declar
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from scorebook.errors import MissingInput
 from scorebook.functions.sql import quote
 from scorebook.functions.text import MISSING_IN_PROFILE, MISSING_ROLE, NOT_AVAILABLE
 from scorebook.operators import enrichment, roles, styles
@@ -205,13 +207,28 @@ def enrich_dimension_in_passes(
     return JobResult(workspace.store.read(DIMENSION), reports)
 
 
+def trace_dimension_changes(workspace: Workspace) -> JobResult:
+    """Store every value that changed between consecutive stored versions of the dimension, and the pass that did it."""
+    versions = list(workspace.store.history(DIMENSION))
+    if len(versions) < 2:
+        raise MissingInput(f"{workspace.store.root} holds no two versions of {DIMENSION} to compare")
+    steps = (
+        enrichment.player_changes(earlier.rows, later.rows).selectExpr(
+            f"{number} AS version", f"{quote(later.labels.get('step', 'unknown'))} AS step", "*"
+        )
+        for number, (earlier, later) in enumerate(pairwise(reversed(versions)), start=2)
+    )
+    trace = workspace.store.write("dimension_changes", stack(steps))
+    return JobResult(trace, reports={"changes": lambda: counts_by(trace, "step", "column_name", "change")})
+
+
 def build_player_dimension(workspace: Workspace) -> JobResult:
     """Add every new name in the deliveries to the dimension, leaving existing players as they are."""
     players = workspace.maintained(DIMENSION)
     balls = workspace.inputs.read("ball_by_ball", ("batter", "non_striker", "bowler", "player_out"))
     first_id = players.selectExpr("coalesce(max(player_id), 0) + 1").first()[0]
     extended = stack([players, enrichment.new_players(balls, players, first_id)])
-    stored = workspace.publish_unique(DIMENSION, extended, ["player_id"])
+    stored = workspace.publish_unique(DIMENSION, extended, ["player_id"], step="new_names")
     rows = stored.selectExpr("player_id", "short_name", f"player_id >= {first_id} AS is_new")
     return JobResult(rows, reports={"new_players": lambda: rows.where("is_new").drop("is_new")})
 

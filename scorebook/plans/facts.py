@@ -13,8 +13,8 @@ from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources.inbox import fingerprint
 
-_BOWLING_TABLE = "player_match_bowling"
-_TOTALS_TABLE = "player_totals"
+BOWLING_TABLE = "player_match_bowling"
+TOTALS_TABLE = "player_totals"
 
 
 def build_fact_batting(workspace: Workspace) -> JobResult:
@@ -55,16 +55,16 @@ def add_bowling_extras_breakdown(workspace: Workspace) -> JobResult:
     balls, people, decisions = workspace.inputs.read_all("ball_by_ball", "match_people", "identity_decisions")
 
     def bowling_table() -> DataFrame:
-        if workspace.store.latest(_BOWLING_TABLE) or workspace.inputs.find(_BOWLING_TABLE):
-            return workspace.maintained(_BOWLING_TABLE)
+        if workspace.store.latest(BOWLING_TABLE) or workspace.inputs.find(BOWLING_TABLE):
+            return workspace.maintained(BOWLING_TABLE)
         matches = workspace.inputs.read_optional("dim_match")
-        return workspace.store.write(_BOWLING_TABLE, facts.player_match_bowling(balls, matches, match_links(people)))
+        return workspace.store.write(BOWLING_TABLE, facts.player_match_bowling(balls, matches, match_links(people)))
 
     bowling, breakdown = workspace.side_by_side(
         bowling_table, lambda: materialize(facts.extras_breakdown(balls, safe_crosswalk(people, decisions)))
     )
     enforce_unique(facts.PLAYER_MATCH, player_match_bowling=bowling, extras_breakdown=breakdown)
-    merged = workspace.store.write(_BOWLING_TABLE, facts.with_extras(bowling, breakdown))
+    merged = workspace.store.write(BOWLING_TABLE, facts.with_extras(bowling, breakdown))
     sums = {name: f"sum({name})" for name in (*facts.EXTRAS_BY_KIND, "all_extras")}
     return JobResult(breakdown, reports={"extras": lambda: metrics(merged, rows="count(*)", **sums)})
 
@@ -103,11 +103,11 @@ def rebuild_after_identity_splits(workspace: Workspace) -> JobResult:
         lambda: materialize(players.player_totals(played, match_links(people))),
         lambda: materialize(players.player_totals(played, match_links(apply_all_decisions(people, decisions)))),
     )
-    current = workspace.store.latest(_TOTALS_TABLE)
-    stored = current.rows if current else workspace.store.write(_TOTALS_TABLE, before)
+    current = workspace.store.latest(TOTALS_TABLE)
+    stored = current.rows if current else workspace.store.write(TOTALS_TABLE, before)
     updates = players.changed_totals(stored, after)
     if not updates.isEmpty():
-        workspace.store.write(_TOTALS_TABLE, after)
+        workspace.store.write(TOTALS_TABLE, after)
     kinds = {
         "inserted": "count_if(matches_before = 0)",
         "changed": "count_if(matches_before > 0 AND matches_after > 0)",

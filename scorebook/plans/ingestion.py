@@ -1,5 +1,6 @@
 """Jobs that turn received files into tables. Each reads ``landing_files`` or a folder of such files."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,25 +22,30 @@ def _quarantine(workspace: Workspace, files: DataFrame) -> DataFrame:
     return workspace.store.write(QUARANTINE, documents.unreadable_files(files))
 
 
-def _ingest(workspace: Workspace, files: DataFrame, table: str, rows: DataFrame) -> JobResult:
+def _matches(files: DataFrame) -> DataFrame:
+    return documents.matches(documents.latest_documents(files, "info"))
+
+
+def _deliveries(files: DataFrame) -> DataFrame:
+    return documents.deliveries(documents.latest_documents(files, "innings"))
+
+
+def _ingest(workspace: Workspace, table: str, flatten: Callable[[DataFrame], DataFrame]) -> JobResult:
+    files = read_inbox(workspace.inputs)
     stored, unreadable = workspace.side_by_side(
-        partial(workspace.store.write, table, rows), partial(_quarantine, workspace, files)
+        partial(workspace.store.write, table, flatten(files)), partial(_quarantine, workspace, files)
     )
     return JobResult(stored, reports={"quarantined": lambda: counts_by(unreadable, "reason")})
 
 
 def ingest_matches(workspace: Workspace) -> JobResult:
     """Store the match table from the latest readable document of each match."""
-    files = read_inbox(workspace.inputs)
-    matches = documents.matches(documents.latest_documents(files, "info"))
-    return _ingest(workspace, files, "document_matches", matches)
+    return _ingest(workspace, "document_matches", _matches)
 
 
 def ingest_deliveries(workspace: Workspace) -> JobResult:
     """Store one row per ball, in playing order, from the latest readable document of each match."""
-    files = read_inbox(workspace.inputs)
-    deliveries = documents.deliveries(documents.latest_documents(files, "innings"))
-    return _ingest(workspace, files, "document_deliveries", deliveries)
+    return _ingest(workspace, "document_deliveries", _deliveries)
 
 
 def conform_delivery_exports(workspace: Workspace) -> JobResult:
@@ -67,6 +73,16 @@ def build_match_uuid_map(workspace: Workspace) -> JobResult:
     )
 
 
+def preview_match_corrections(workspace: Workspace) -> JobResult:
+    """Store, ball by ball, what merging the documents would change in the stored matches. Nothing is merged."""
+    files = read_inbox(workspace.inputs)
+    changes = corrections.ball_changes(
+        workspace.maintained("ball_by_ball"), materialize(_matches(files)), _deliveries(files)
+    )
+    stored = workspace.store.write("match_correction_preview", changes)
+    return JobResult(stored, reports={"changes": lambda: counts_by(stored, "column_name", "change")})
+
+
 def upsert_match_corrections(workspace: Workspace) -> JobResult:
     """Merge the documents into the stored ``dim_match`` and ``ball_by_ball``, replacing whole matches.
 
@@ -75,8 +91,8 @@ def upsert_match_corrections(workspace: Workspace) -> JobResult:
     """
     files = read_inbox(workspace.inputs)
     received, received_balls, unreadable, matches, balls = workspace.side_by_side(
-        lambda: materialize(documents.matches(documents.latest_documents(files, "info"))),
-        lambda: materialize(documents.deliveries(documents.latest_documents(files, "innings"))),
+        lambda: materialize(_matches(files)),
+        lambda: materialize(_deliveries(files)),
         partial(_quarantine, workspace, files),
         partial(workspace.maintained, "dim_match"),
         partial(workspace.maintained, "ball_by_ball"),
@@ -115,7 +131,7 @@ def rebuild_from_documents(workspace: Workspace, *, run_id: str | None = None) -
     inbox = raw_folder(workspace.inputs) or workspace.inputs.locate("landing_files").path
     run_id = run_id or fingerprint(workspace.spark, [inbox])
 
-    def stage(table: str, key: tuple[str, ...], build, *inputs: DataFrame):
+    def stage(table: str, key: tuple[str, ...], build: Callable, *inputs: DataFrame) -> Callable[[], DataFrame]:
         return partial(workspace.publish_once, run_id, table, partial(build, *inputs), key)
 
     files = read_inbox(workspace.inputs)

@@ -64,7 +64,7 @@ def build_country_flags(spark: SparkSession, source: str) -> DataFrame:
 
 def build_team_logos(spark: SparkSession, source: str) -> DataFrame:
     """The teams, each with its logo as text."""
-    return jobs.build_team_logos(Workspace.temporary(spark, source)).rows
+    return jobs.build_team_logos(Workspace.temporary(spark, source)).rows.drop("logo_url")
 
 
 def logo_file_index(spark: SparkSession, source: str) -> DataFrame:

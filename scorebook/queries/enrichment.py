@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.learning import jobs as learning
-from scorebook.operators import roles, styles
+from scorebook.operators import cleaning, roles, styles
 from scorebook.plans import enrichment as jobs
+from scorebook.plans.ingestion import conform_delivery_exports
 from scorebook.plans.workspace import Workspace
+from scorebook.sources.exports import in_arrival_order
 from scorebook.sources.tables import Tables
 
 
@@ -51,7 +53,7 @@ def bowling_style_log(spark: SparkSession, source: str) -> DataFrame:
 def clean_player_columns(spark: SparkSession, source: str) -> DataFrame:
     """The dimension's raw text as join keys, labelled styles, typed dates and true nulls."""
     dimension, names = Tables(spark, source).read_all("dim_player", "name_lookups")
-    return styles.clean_player_columns(dimension, names)
+    return cleaning.clean_player_columns(dimension, names)
 
 
 def batting_positions(spark: SparkSession, source: str) -> DataFrame:
@@ -66,6 +68,18 @@ def role_features(spark: SparkSession, source: str) -> DataFrame:
     return roles.role_features(balls, dimension)
 
 
+def export_role_features(spark: SparkSession, source: str) -> DataFrame:
+    """The same evidence from the scorers' exports, which name players by id or by name, for those who appear."""
+    workspace = Workspace.temporary(spark, source)
+    balls = in_arrival_order(conform_delivery_exports(workspace).rows)
+    return roles.role_features(balls, workspace.inputs.read("dim_player")).where("matches > 0")
+
+
+def role_rule_agreement(spark: SparkSession, source: str) -> DataFrame:
+    """How often each inferred role and confidence is right about the players whose role is known."""
+    return roles.rule_agreement(*Tables(spark, source).read_all("ball_by_ball", "dim_player"))
+
+
 def infer_roles(spark: SparkSession, source: str) -> DataFrame:
     """A proposed role and a confidence for each player who lacks a role."""
     return jobs.infer_roles(Workspace.temporary(spark, source)).rows
@@ -81,6 +95,13 @@ def enrich_dimension_in_passes(spark: SparkSession, source: str) -> DataFrame:
     return jobs.enrich_dimension_in_passes(Workspace.temporary(spark, source)).rows
 
 
+def trace_dimension_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Every value that the five enrichment passes change, with the pass that changes it."""
+    workspace = Workspace.temporary(spark, source)
+    jobs.enrich_dimension_in_passes(workspace)
+    return jobs.trace_dimension_changes(workspace).rows
+
+
 def learn_player_roles(spark: SparkSession, source: str) -> DataFrame:
     """A role for everybody who has played, learnt from the players whose role is known."""
     return learning.learn_player_roles(Workspace.temporary(spark, source)).rows

@@ -27,6 +27,11 @@ def build_match_uuid_map(spark: SparkSession, source: str) -> DataFrame:
     return jobs.build_match_uuid_map(Workspace.temporary(spark, source)).rows
 
 
+def preview_match_corrections(spark: SparkSession, source: str) -> DataFrame:
+    """Every ball and value in which a stored match differs from its latest document."""
+    return jobs.preview_match_corrections(Workspace.temporary(spark, source)).rows
+
+
 def upsert_match_corrections(spark: SparkSession, source: str) -> DataFrame:
     """Every match after the documents are merged into the stored tables, and what happened to it."""
     return jobs.upsert_match_corrections(Workspace.temporary(spark, source)).rows

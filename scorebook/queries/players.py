@@ -36,6 +36,19 @@ def add_bowling_extras_breakdown(spark: SparkSession, source: str) -> DataFrame:
     return jobs.add_bowling_extras_breakdown(Workspace.temporary(spark, source)).rows
 
 
+def player_match_bowling_with_extras(spark: SparkSession, source: str) -> DataFrame:
+    """The per-match bowling table as it is stored once the extras breakdown is merged into it."""
+    workspace = Workspace.temporary(spark, source)
+    jobs.add_bowling_extras_breakdown(workspace)
+    return workspace.store.read(jobs.BOWLING_TABLE)
+
+
+def player_participation(spark: SparkSession, source: str) -> DataFrame:
+    """Every match that each player took part in, even if only as non-striker."""
+    balls, people = Tables(spark, source).read_all("ball_by_ball", "match_people")
+    return players.participation(balls, match_links(people))
+
+
 def build_career_span(spark: SparkSession, source: str) -> DataFrame:
     """Each player's first match, last match and number of matches."""
     return jobs.build_career_span(Workspace.temporary(spark, source)).rows

@@ -20,6 +20,12 @@ def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     return validation.duplicate_natural_keys(dict(zip(validation.NATURAL_KEYS, tables)))
 
 
+def dangling_keys(spark: SparkSession, source: str) -> DataFrame:
+    """The match ids, player ids and UUIDs that one table uses and the table they point to lacks."""
+    tables = Tables(spark, source).read_all(*validation.LINKED_TABLES)
+    return validation.dangling_keys(dict(zip(validation.LINKED_TABLES, tables)))
+
+
 def protected_changes(spark: SparkSession, source: str) -> DataFrame:
     """What a blind overwrite from the preview would change; the job ``check_protected_columns`` is its gate."""
     dimension, preview = Tables(spark, source).read_all("dim_player", "enrichment_preview")

@@ -12,5 +12,4 @@ SELECT player_id, 'start_after_end', career_start::VARCHAR FROM players WHERE ca
 UNION ALL
 SELECT player_id, 'unknown_role', plays_as FROM players
 WHERE lower(plays_as) NOT IN $missing_words
-  AND plays_as NOT IN ('Batter', 'Opening Batter', 'Top order Batter', 'Middle order Batter', 'Wicketkeeper Batter',
-                       'Bowler', 'Allrounder', 'Batting Allrounder', 'Bowling Allrounder')
+  AND plays_as NOT IN $known_roles

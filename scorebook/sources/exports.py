@@ -6,6 +6,7 @@ from scorebook.errors import MissingInput
 from scorebook.functions.parsing import whole_number
 from scorebook.functions.sql import column, labels_where, quote
 from scorebook.functions.text import folded, non_blank
+from scorebook.operators.ordering import number_through
 from scorebook.sources.tables import conform
 
 # The headers that stand for each column, in order of preference.
@@ -93,6 +94,11 @@ def export_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def in_arrival_order(exported: DataFrame) -> DataFrame:
+    """:func:`export_deliveries` with a ``delivery_seq`` that counts through the files and their rows."""
+    return number_through(exported, "file_no", "row_no", "delivery_seq")
+
+
 def conform_deliveries(table: DataFrame) -> DataFrame:
     """One delivery table with any of the known headers, as the columns of :data:`LAYOUT` that it has.
 

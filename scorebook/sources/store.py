@@ -52,10 +52,11 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
+        self._highest_seen: dict[str, int] = {}
 
     def next_path(self, table: str) -> str:
         """The folder for the table's next version. Numbers of unfinished attempts are not reused."""
-        return self._path(table, max(self._numbers(table), default=0) + 1)
+        return self._path(table, self._highest(table) + 1)
 
     def stage(
         self, table: str, frame: DataFrame, format: Format = "parquet", partition_by: Sequence[str] = ()
@@ -79,7 +80,7 @@ class TableStore:
 
     def history(self, table: str) -> Iterator[Version]:
         """The published versions of the table, newest first."""
-        for number in sorted(self._numbers(table), reverse=True):
+        for number in range(self._highest(table), 0, -1):
             path = self._path(table, number)
             if self._files.exists(f"{path}/{MARKER}"):
                 marker = json.loads(self._files.read_text(f"{path}/{MARKER}"))
@@ -100,6 +101,13 @@ class TableStore:
     def _path(self, table: str, number: int) -> str:
         return f"{self.root}/{table}/v{number:06d}"
 
-    def _numbers(self, table: str) -> list[int]:
-        folders = map(_VERSION_FOLDER.fullmatch, self._files.names_in(f"{self.root}/{table}"))
-        return [int(folder[1]) for folder in folders if folder]
+    def _highest(self, table: str) -> int:
+        """The highest number in use. A stream asks on every batch, so the folder is listed only once."""
+        highest = self._highest_seen.get(table)
+        if highest is None:
+            folders = map(_VERSION_FOLDER.fullmatch, self._files.names_in(f"{self.root}/{table}"))
+            highest = max((int(folder[1]) for folder in folders if folder), default=0)
+        while self._files.exists(self._path(table, highest + 1)):
+            highest += 1
+        self._highest_seen[table] = highest
+        return highest

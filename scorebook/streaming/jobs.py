@@ -79,8 +79,9 @@ def _whole_innings(batch: DataFrame, batch_id: int, memory: str) -> DataFrame:
     shelved.observe(reach, *extent).write.mode("append").partitionBy("shelf").parquet(memory)
 
     shelves, first_match, last_match = reach.get.values()
-    remembered = batch.sparkSession.read.schema(shelved.schema).parquet(memory)
-    nearby = remembered.where(F.col("shelf").isin(shelves) & F.col("match_id").between(first_match, last_match))
+    reader = batch.sparkSession.read.schema(shelved.drop("shelf").schema)
+    remembered = reader.parquet(*(f"{memory}/shelf={shelf}" for shelf in shelves))
+    nearby = remembered.where(F.col("match_id").between(first_match, last_match))
     touched = nearby.where(f"batch_id = {batch_id}").selectExpr(*INNINGS).distinct()
     return nearby.join(materialize(touched), list(INNINGS), "left_semi")
 

@@ -1,11 +1,17 @@
 """Role inference at the edges of its thresholds."""
 
+import csv
+import io
+
 import pytest
 
 from scorebook.errors import MissingInput
 from scorebook.operators import roles
 from scorebook.plans import enrichment as jobs
-from tests.building import deliveries, rows_of
+from scorebook.queries import enrichment as queries
+from scorebook.queries.definitions import definition
+from tests.building import deliveries, inbox, read_table, rows_of
+from tests.comparison import assert_matches_sql
 
 # Matches, innings batted, median position, innings bowled, matches bowled and balls.
 CAREERS = {
@@ -91,3 +97,39 @@ def test_applying_keeps_a_backup_and_a_second_run_applies_nothing(workspace):
     versions = [rows_of(version.rows.where("player_id = 3"), "role") for version in space.store.history("dim_player")]
     assert versions == [[("Top order Batter",)], [(" nan",)]]
     assert jobs.apply_inferred_roles(space).rows.where("applied").isEmpty()
+
+
+def test_exports_identify_players_by_id_or_else_by_name(spark, workspace):
+    by_id = "match_id,innings,batter_id,non_striker_id,bowler_id\n1,1,3,99,2\n1,1,1,3,\n"
+    by_name = "matchid,inning,over,Striker,Striker_ID,Bowler\n2,1,1,Cy,,Bo\n2,1,0,Cy,1,Bo\n2,1,NA,Nobody,,Bo\n"
+    space = workspace(dim_player=PLAYERS, landing_files=inbox(("a.csv", 0, by_id), ("b.csv", 0, by_name)))
+    features = queries.export_role_features(spark, space.inputs.folder)
+    expected = [(1, 2, 1.5, 0), (2, 2, None, 4), (3, 2, 1.5, 0)]
+    assert rows_of(features, "player_id", "matches", "mean_position", "balls") == expected
+
+
+def test_the_log_written_out_as_exports_gives_the_same_features(spark, workspace, awkward_folder):
+    # Exports hold no negative numbers, so the overs are shifted, which keeps their order.
+    log = sorted(read_table(awkward_folder, "ball_by_ball"), key=lambda ball: ball["delivery_seq"])
+    log = [{**ball, "over": None if ball["over_no"] is None else ball["over_no"] + 1} for ball in log]
+
+    def export(balls: list[dict]) -> tuple[str, int, str]:
+        body = io.StringIO()
+        header = ["match_id", "innings_no", "over", "ball", "batter", "non_striker", "bowler"]
+        csv.writer(body).writerows([header, *([ball[name] for name in header] for ball in balls)])
+        return "export.csv", 0, body.getvalue()
+
+    files = inbox(export(log[:1000]), export(log[1000:]))
+    space = workspace(dim_player=read_table(awkward_folder, "dim_player"), landing_files=files)
+    features = queries.export_role_features(spark, space.inputs.folder)
+    assert_matches_sql(features.toArrow(), awkward_folder, f"FROM ({definition('role_features')}) WHERE matches > 0")
+
+
+def test_proposals_are_what_applying_them_is_defined_by(spark, awkward_folder):
+    statement = f"""
+        SELECT player_id, matches, bat_innings, bowl_innings, if(applied, role, 'Not Available') AS inferred_role,
+               confidence
+        FROM ({definition("apply_inferred_roles")}) JOIN ({definition("role_features")}) USING (player_id)
+        WHERE confidence IS NOT NULL"""
+    proposals = queries.infer_roles(spark, str(awkward_folder))
+    assert_matches_sql(proposals.drop("evidence").toArrow(), awkward_folder, statement)
