@@ -4,5 +4,3 @@
 ``sources`` reading and storing, ``plans`` the batch jobs, ``streaming`` the live tables,
 ``learning`` the fitted models and ``queries`` one call per result over a folder of tables.
 """
-
-__version__ = "0.1.0"

@@ -7,7 +7,7 @@ A pass becomes the current version only if it changed nothing but what it declar
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -146,7 +146,11 @@ def _store_role_proposals(workspace: Workspace, players: DataFrame) -> DataFrame
 def apply_inferred_roles(
     workspace: Workspace, *, min_confidence: Confidence = "LOW", run_id: str | None = None
 ) -> JobResult:
-    """Write the inferred roles that have at least ``min_confidence`` into the dimension."""
+    """Write the inferred roles that have at least ``min_confidence`` into the dimension.
+
+    The only change that passes the check is a missing role becoming a known one, so the number of
+    missing roles cannot grow. The previous dimension stays as a version.
+    """
     players = workspace.backed_up(DIMENSION)
     outcome = roles.apply_roles(players, _store_role_proposals(workspace, players), min_confidence)
     audit = _commit(workspace, "role", players, outcome, run_id).audit
@@ -183,7 +187,8 @@ def enrich_dimension_in_passes(
 
     The order lets better evidence win: the preview comes before inference, and roles come before
     styles because keepers take no style from a feed. Started again under the same ``run_id`` the
-    job skips the finished passes. By default the id is taken from the input files and options.
+    job skips the finished passes, unless another job has changed the dimension since. By default the
+    id is taken from the input files and options.
     """
     passes = {
         "country_career": apply_country_career_enrichment,
@@ -198,7 +203,8 @@ def enrich_dimension_in_passes(
         run_id = f"{fingerprint(workspace.spark, workspace.inputs.paths(*evidence, 'style_feeds'))}-{min_confidence}"
 
     workspace.backed_up(DIMENSION)
-    finished = {v.labels["step"] for v in workspace.store.history(DIMENSION) if v.labels.get("run") == run_id}
+    of_this_run = takewhile(lambda version: version.labels.get("run") == run_id, workspace.store.history(DIMENSION))
+    finished = {version.labels["step"] for version in of_this_run}
     reports = {}
     for name, run_pass in passes.items():
         if name not in finished:

@@ -8,15 +8,16 @@ from scorebook.operators.ordering import Series, accumulate_in_slices
 from scorebook.sources.files import Files
 from scorebook.sources.tables import Tables
 
+RECEIVED_FILES = "*.{json,csv}"
+
 
 def raw_folder(tables: Tables) -> str | None:
     """The folder of received files, or None if they come as the Parquet table ``landing_files``.
 
     It is the folder of that name or, failing that, the input folder itself if such files are in it.
     """
-    if not tables.find("landing_files") and Files(tables.spark, tables.folder).any_match(
-        f"{tables.folder}/*.{{json,csv}}"
-    ):
+    files = Files(tables.spark, tables.folder)
+    if not tables.find("landing_files") and files.any_match(f"{tables.folder}/{RECEIVED_FILES}"):
         return tables.folder
     location = tables.locate("landing_files")
     return None if location.format == "parquet" else location.path
@@ -29,8 +30,8 @@ def read_inbox(tables: Tables) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty UTF-8 files in and below ``folder``, numbered by modification time and then path."""
-    files = _binary_files(spark, folder)
+    """The non-empty JSON and CSV files in and below ``folder``, numbered by modification time and then path."""
+    files = _binary_files(spark, folder, RECEIVED_FILES)
     arrival = Series([], ["modificationTime", "path"], position="file_no")
     numbers = accumulate_in_slices(files.selectExpr("path", "modificationTime"), arrival)
     return files.join(numbers.drop("modificationTime"), "path").selectExpr(
@@ -70,5 +71,5 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return _binary_files(spark, paths).selectExpr(digest).first()[0]
 
 
-def _binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+def _binary_files(spark: SparkSession, paths: str | list[str], names: str = "*") -> DataFrame:
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(paths)

@@ -30,7 +30,8 @@ class Tables:
     """The input tables in ``folder``.
 
     A table is ``<name>.parquet``, ``<name>.csv``, or a folder ``<name>`` holding such files or the
-    versions that a job has published. ``paths`` names tables that lie elsewhere.
+    versions that a job has published. ``paths`` names tables that lie elsewhere, where
+    ``<stored table>/<column>=<value>`` is that partition of the current version.
     """
 
     def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
@@ -42,13 +43,10 @@ class Tables:
     def find(self, table: str) -> Location | None:
         """Where the table is, or None if it is absent."""
         if table in self._paths:
-            candidates = [self._paths[table]]
-            files = Files(self.spark, self._paths[table])
-        else:
-            candidates = [f"{self.folder}/{table}{suffix}" for suffix in (".parquet", ".csv", "")]
-            files = self._files
-        path = next(filter(files.exists, candidates), None)
-        return self._describe(files, path) if path else None
+            return self._at(self._paths[table])
+        candidates = (f"{self.folder}/{table}{suffix}" for suffix in (".parquet", ".csv", ""))
+        path = next(filter(self._files.exists, candidates), None)
+        return self._describe(self._files, path) if path else None
 
     def locate(self, table: str) -> Location:
         """Where the table is; it has to be there."""
@@ -102,6 +100,16 @@ class Tables:
         """Where the files are of those tables that are present."""
         return [location.path for location in map(self.find, tables) if location]
 
+    def _at(self, path: str) -> Location | None:
+        files = Files(self.spark, path)
+        if files.exists(path):
+            return self._describe(files, path)
+        table, _, partition = path.rpartition("/")
+        current = self._at(table) if table and "=" in partition else None
+        if current and files.exists(f"{current.path}/{partition}"):
+            return Location(f"{current.path}/{partition}", current.format)
+        return None
+
     def _describe(self, files: Files, path: str) -> Location | None:
         if path.endswith((".parquet", ".csv")):
             return Location(path, "csv" if path.endswith(".csv") else "parquet")
@@ -109,7 +117,7 @@ class Tables:
             root, _, table = path.rpartition("/")
             current = TableStore(self.spark, root or ".").latest(table)
             return Location(current.path, current.format, current.schema) if current else None
-        holds_parquet = files.any_match(f"{path}/*.parquet") or files.any_match(f"{path}/*=*/*")
+        holds_parquet = any(files.any_match(f"{path}/{'*=*/' * depth}*.parquet") for depth in range(4))
         return Location(path, "parquet" if holds_parquet else "csv")
 
     def _missing(self, tables: Sequence[str]) -> MissingInput:

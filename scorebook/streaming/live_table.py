@@ -16,7 +16,7 @@ class LiveTable:
     """The latest row per ``key`` of everything that has been upserted, kept under ``<root>/live``.
 
     A batch writes only the rows it changed, as one more part, and reading picks each key's row from
-    the latest batch. Beyond ``max_parts`` the parts are rewritten as one.
+    the latest part. Beyond ``max_parts`` the parts are rewritten as one.
     """
 
     def __init__(self, store: TableStore, name: str, key: Sequence[str], max_parts: int = MAX_PARTS):
@@ -29,21 +29,23 @@ class LiveTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch. A batch that is replayed after a stop writes the same rows again, harmlessly."""
         current = self._store.latest(self._name)
-        version = self._store.stage(self._name, changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        parts = [*(current.labels["parts"] if current else ()), _folder_name(version)]
+        earlier = current.labels["parts"] if current else []
+        version = self._store.stage(self._name, changes.withColumn("part_no", F.lit(len(earlier))))
+        parts = [*earlier, _folder_name(version)]
         if len(parts) > self._max_parts:
-            version = self._store.stage(self._name, self._latest_rows(parts, version.schema))
+            whole = self._latest_rows(parts, version.schema).withColumn("part_no", F.lit(0))
+            version = self._store.stage(self._name, whole)
             parts = [_folder_name(version)]
-        self._store.publish(version, parts=parts)
+        self._store.publish(version, parts=parts, batch=batch_id)
 
     def read(self) -> DataFrame | None:
         """The table as of the last finished batch, or None before the first."""
         current = self._store.latest(self._name)
-        return self._latest_rows(current.labels["parts"], current.schema).drop("batch_id") if current else None
+        return self._latest_rows(current.labels["parts"], current.schema).drop("part_no") if current else None
 
     def _latest_rows(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         rows = self._store.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
-        return first_per_key(rows, self._key, ["batch_id DESC"]) if len(parts) > 1 else rows
+        return first_per_key(rows, self._key, ["part_no DESC"]) if len(parts) > 1 else rows
 
 
 def _folder_name(version: Version) -> str:

@@ -1,6 +1,6 @@
 """Random input tables drawn from few, deliberately troublesome values. All of it is made up.
 
-With so few values, repeats, ties, namesakes and dangling references arise everywhere by themselves.
+With so few values, repeats, ties, namesakes and dangling ids arise everywhere by themselves.
 """
 
 import csv

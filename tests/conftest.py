@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Thousands of tiny stages finish sooner with small pages and without the optimising compiler.
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)

@@ -103,6 +103,17 @@ def test_a_stopped_run_resumes_after_its_last_finished_pass(spark, awkward_folde
     assert_matches_sql(result.rows.toArrow(), awkward_folder, definition("enrich_dimension_in_passes"))
 
 
+def test_a_finished_run_is_repeated_only_if_the_dimension_has_changed(workspace, frame):
+    space = workspace(enrichment_preview=PREVIEW, name_lookups=SPELLINGS, ball_by_ball=deliveries({}))
+    for step in ("country_career", "profile", "birth_date", "role", "bowling_style"):
+        space.store.write("dim_player", frame("dim_player", PLAYERS), run="nightly", step=step)
+    assert not jobs.enrich_dimension_in_passes(space, run_id="nightly").reports
+
+    jobs.build_player_dimension(space)
+    enriched = jobs.enrich_dimension_in_passes(space, run_id="nightly").rows
+    assert rows_of(enriched.where("short_name = 'Cy'"), "bowling_style") == [("Not Available",)]
+
+
 def test_new_names_are_added_once_and_ids_never_move(workspace):
     space = workspace(dim_player=PLAYERS, ball_by_ball=deliveries({"player_out": "Zed\xa0"}))
     assert rows_of(jobs.build_player_dimension(space).reports["new_players"]()) == [(3, "Cy"), (4, "Zed")]

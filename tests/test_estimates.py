@@ -121,6 +121,8 @@ def test_held_out_links_are_ranked_first(spark, data_folder):
     result = learning.learn_identity_links(Workspace.temporary(spark, str(data_folder / "sf0.1")))
     report = result.reports["test_accuracy"]().first()
     assert report.test_players >= 500 and report.ranked_first >= 0.9
+    # Among namesakes the name is a coin toss, so anything well above half comes from team-mates and dates.
+    assert report.namesakes >= 50 and report.namesakes_ranked_first >= 0.7
 
 
 def test_suggestions_for_awkward_players_are_well_formed(spark, awkward_folder):

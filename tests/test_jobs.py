@@ -159,7 +159,8 @@ def test_accepted_deliveries_are_a_table_for_the_next_job(spark, workspace):
     checked = space.store.latest("checked_deliveries")
     quarantined = checked.rows.where("verdict = 'quarantined'")
     assert rows_of(quarantined, "delivery_seq", "bowler", "reasons") == [(2, " ", ["repeated", "missing_value"])]
-    accepted = Tables(spark, space.inputs.folder, {"ball_by_ball": f"{checked.path}/verdict=accepted"})
+    paths = {"ball_by_ball": f"{space.store.root}/checked_deliveries/verdict=accepted"}
+    accepted = Tables(spark, space.inputs.folder, paths)
     assert rows_of(accepted.read("ball_by_ball"), "delivery_seq") == [(1,), (3,)]
 
 

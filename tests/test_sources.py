@@ -11,6 +11,7 @@ import pytest
 from scorebook.errors import MissingInput
 from scorebook.queries import ingestion
 from scorebook.sources import documents, exports
+from scorebook.sources.formats import write_files
 from scorebook.sources.inbox import read_images, read_inbox
 from scorebook.sources.store import TableStore
 from scorebook.sources.tables import Tables
@@ -50,6 +51,13 @@ def test_a_csv_table_is_read_by_column_name(spark, tmp_path):
         tables.read("dim_match", ["match_id", "format", "city"])
 
 
+@pytest.mark.parametrize("format", ["parquet", "csv"])
+def test_a_table_may_be_partitioned(spark, frame, tmp_path, format):
+    matches = frame("dim_match", [{"match_id": 1, "format": "T20", "season": "2016/17"}])
+    write_files(matches, str(tmp_path / "dim_match"), format, partition_by=["format", "season"])
+    assert rows_of(Tables(spark, str(tmp_path)).read("dim_match")) == rows_of(matches)
+
+
 def test_a_stored_table_can_be_the_input_of_another_job(spark, frame, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for match_id in (1, 2):
@@ -129,6 +137,7 @@ def test_rejected_exports_say_what_they_lack(frame):
 
 def test_a_folder_of_files_is_an_inbox_in_order_of_writing(spark, tmp_path):
     (tmp_path / "resent").mkdir()
+    (tmp_path / "archive.zip").write_bytes(b"\xff")
     for written, name in enumerate(["9.json", "scorer export é.csv", "resent/9.json"], start=1):
         (tmp_path / name).write_text(f"bödy\n{written}", encoding="utf-8")
         os.utime(tmp_path / name, (written, written))

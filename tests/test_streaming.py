@@ -69,3 +69,10 @@ def test_parts_are_rewritten_as_one_without_changing_the_table(spark, tmp_path):
         table.upsert(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS seen_in"), batch_id)
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+
+
+def test_the_last_upsert_wins_even_if_batch_numbers_start_again(spark, tmp_path):
+    table = LiveTable(TableStore(spark, str(tmp_path)), "numbers", ["id"])
+    for batch_id in (7, 0):
+        table.upsert(spark.range(1).selectExpr("id", f"{batch_id} AS seen_in"), batch_id)
+    assert rows_of(table.read()) == [(0, 0)]
