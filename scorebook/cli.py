@@ -18,6 +18,7 @@ from scorebook.catalog import JOBS, QUERIES
 from scorebook.errors import ScorebookError
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import build_session
+from scorebook.sources.tables import Places
 
 SHOWN_ROWS = 20
 SHOWN_WIDTH = 60
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(message)s")
     logging.getLogger("scorebook").setLevel(logging.INFO)
     spark = spark or build_session(arguments.master)
-    workspace = Workspace(spark, arguments.input, arguments.output, dict(arguments.table))
+    workspace = Workspace(spark, Places((arguments.input,), dict(arguments.table)), arguments.output)
     try:
         result = _run(workspace, arguments)
         _report(workspace, arguments.command, result)
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(workspace: Workspace, arguments: argparse.Namespace) -> JobResult:
     if arguments.command == "query":
-        rows = QUERIES[arguments.name](workspace.spark, arguments.input)
+        rows = QUERIES[arguments.name](workspace.spark, workspace.inputs.places)
         return JobResult(workspace.store.write(arguments.name, rows, arguments.format))
     job = JOBS[arguments.command]
     return job(workspace, **{option.name: getattr(arguments, option.name) for option in _options(job)})
@@ -66,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, metavar="FOLDER", help="where the input tables are")
         command.add_argument("--output", required=True, metavar="FOLDER", help="where to store the results")
+        command.add_argument(
+            "--table", action="append", type=_table_path, metavar="NAME=PATH", help="an input that lies elsewhere"
+        )
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
         command.set_defaults(table=[])
         return command
@@ -75,9 +79,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     for name, job in JOBS.items():
         command = add_command(name, inspect.getdoc(job).replace("``", ""))
-        command.add_argument(
-            "--table", action="append", type=_table_path, metavar="NAME=PATH", help="an input that lies elsewhere"
-        )
         for option in _options(job):
             flag = f"--{option.name.replace('_', '-')}"
             command.add_argument(flag, default=option.default, **_parsing(option.annotation))

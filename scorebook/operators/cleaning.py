@@ -11,7 +11,7 @@ from scorebook.functions.sql import column
 from scorebook.operators.styles import with_tidy_style
 
 
-def clean_columns(rows: DataFrame, **rules: Callable[[str], str]) -> DataFrame:
+def clean_columns(rows: DataFrame, /, **rules: Callable[[str], str]) -> DataFrame:
     """``rows`` with each named column replaced by what its rule makes of it."""
     return rows.withColumns({name: F.expr(rule(column(name))) for name, rule in rules.items()})
 

@@ -71,6 +71,12 @@ def apply_all_decisions(people: DataFrame, decisions: DataFrame) -> DataFrame:
     return apply_decisions(apply_decisions(people, decisions, SPLIT), decisions, CANONICAL)
 
 
+def relinked_players(old_links: DataFrame, new_links: DataFrame) -> DataFrame:
+    """The ids that gain or lose a link between two link tables."""
+    in_one_only = old_links.unionByName(new_links).groupBy(*LINK_KEY, "player_id").count().where("count = 1")
+    return in_one_only.selectExpr("player_id").distinct()
+
+
 def propose_canonical_ids(people: DataFrame) -> DataFrame:
     """For each UUID stored under several players, those players and the lowest of their ids."""
     pairs = (

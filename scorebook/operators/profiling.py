@@ -10,7 +10,7 @@ from scorebook.functions.text import MISSING_ANYWHERE, MissingWords, trimmed
 from scorebook.operators.joins import look_up
 
 
-def metrics(rows: DataFrame, **aggregates: str) -> DataFrame:
+def metrics(rows: DataFrame, /, **aggregates: str) -> DataFrame:
     """Whole-table aggregates of one type, as a row of ``metric`` and ``value`` each."""
     return rows.agg(*named(**aggregates)).selectExpr(as_rows(list(aggregates), "metric"))
 

@@ -1,20 +1,26 @@
 """Jobs that build and update the fact tables."""
 
+import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from scorebook.functions.scoring import INNINGS
 from scorebook.operators import facts, players, records
 from scorebook.operators.checks import enforce, enforce_unique, repeated_keys, unequal_counts
-from scorebook.operators.links import apply_all_decisions, match_links, safe_crosswalk
+from scorebook.operators.links import apply_all_decisions, match_links, relinked_players, safe_crosswalk
 from scorebook.operators.profiling import metrics
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources.inbox import fingerprint
+from scorebook.sources.store import Version
 
 BOWLING_TABLE = "player_match_bowling"
 TOTALS_TABLE = "player_totals"
+# What the stored totals were made from: play by match and name, and the links of names to players.
+PLAY_TABLE = "player_totals_play"
+LINKS_TABLE = "player_totals_links"
 
 
 def build_fact_batting(workspace: Workspace) -> JobResult:
@@ -55,7 +61,7 @@ def add_bowling_extras_breakdown(workspace: Workspace) -> JobResult:
     balls, people, decisions = workspace.inputs.read_all("ball_by_ball", "match_people", "identity_decisions")
 
     def bowling_table() -> DataFrame:
-        if workspace.store.latest(BOWLING_TABLE) or workspace.inputs.find(BOWLING_TABLE):
+        if workspace.inputs.find(BOWLING_TABLE):
             return workspace.maintained(BOWLING_TABLE)
         matches = workspace.inputs.read_optional("dim_match")
         return workspace.store.write(BOWLING_TABLE, facts.player_match_bowling(balls, matches, match_links(people)))
@@ -84,33 +90,52 @@ def build_career_span(workspace: Workspace) -> JobResult:
 
 
 def rebuild_after_identity_splits(workspace: Workspace) -> JobResult:
-    """Bring the stored player totals in line with the identity decisions, and list the changed careers.
+    """Bring the stored player totals in line with the identity decisions, and list the careers that change.
 
-    Play is summed by match and name, which no decision affects, and kept for as long as the
-    deliveries stay the same. New decisions therefore do not read the deliveries again. A new
-    version of the totals is published only if it differs from the current one.
+    Only the players who gain or lose a link are summed again, from play that is already summed by
+    match and name. The deliveries are read only if no totals are stored for them yet, and nothing
+    is published if no link has moved.
     """
+    store = workspace.store
     people, decisions = workspace.inputs.read_all("match_people", "identity_decisions")
     deliveries = fingerprint(workspace.spark, [workspace.inputs.locate("ball_by_ball").path])
-    kept = workspace.store.latest("name_appearances", deliveries=deliveries)
-    if kept:
-        played = kept.rows
-    else:
-        summed = players.appearances(workspace.inputs.read("ball_by_ball"))
-        played = workspace.store.write("name_appearances", summed, deliveries=deliveries)
-
-    before, after = workspace.side_by_side(
-        lambda: materialize(players.player_totals(played, match_links(people))),
-        lambda: materialize(players.player_totals(played, match_links(apply_all_decisions(people, decisions)))),
+    current, new_links = workspace.side_by_side(
+        partial(_totals_of, workspace, deliveries, people),
+        lambda: materialize(match_links(apply_all_decisions(people, decisions))),
     )
-    current = workspace.store.latest(TOTALS_TABLE)
-    stored = current.rows if current else workspace.store.write(TOTALS_TABLE, before)
-    updates = players.changed_totals(stored, after)
-    if not updates.isEmpty():
-        workspace.store.write(TOTALS_TABLE, after)
+    old_links = store.latest(LINKS_TABLE, revision=current.labels["revision"]).rows
+    affected = materialize(relinked_players(old_links, new_links))
+    totals = current.rows
+    if not affected.isEmpty():
+        played = store.latest(PLAY_TABLE, deliveries=deliveries).rows
+        resummed = players.player_totals(played, new_links.join(affected, "player_id", "left_semi"))
+        updated = totals.join(affected, "player_id", "left_anti").unionByName(resummed)
+        totals = _publish_totals(workspace, updated, new_links, deliveries).rows
+
+    changed = players.changed_totals(current.rows, totals)
     kinds = {
         "inserted": "count_if(matches_before = 0)",
         "changed": "count_if(matches_before > 0 AND matches_after > 0)",
         "removed": "count_if(matches_after = 0)",
     }
-    return JobResult(players.changed_totals(before, after), reports={"updates": lambda: metrics(updates, **kinds)})
+    return JobResult(changed, reports={"updates": lambda: metrics(changed, **kinds)})
+
+
+def _totals_of(workspace: Workspace, deliveries: str, people: DataFrame) -> Version:
+    """The stored totals if they are of these deliveries; otherwise new ones under the ids in ``people``."""
+    current = workspace.store.latest(TOTALS_TABLE)
+    if current and current.labels.get("deliveries") == deliveries:
+        return current
+    summed = players.appearances(workspace.inputs.read("ball_by_ball"))
+    played, links = workspace.store.write(PLAY_TABLE, summed, deliveries=deliveries), match_links(people)
+    return _publish_totals(workspace, players.player_totals(played, links), links, deliveries)
+
+
+def _publish_totals(workspace: Workspace, totals: DataFrame, links: DataFrame, deliveries: str) -> Version:
+    """Publish totals and their links under one label, so that a stop in between cannot mismatch them."""
+    labels = {"deliveries": deliveries, "revision": uuid.uuid4().hex}
+    staged_links, staged_totals = workspace.side_by_side(
+        partial(workspace.store.stage, LINKS_TABLE, links), partial(workspace.store.stage, TOTALS_TABLE, totals)
+    )
+    workspace.store.publish(staged_links, **labels)
+    return workspace.store.publish(staged_totals, **labels)

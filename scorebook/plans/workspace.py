@@ -1,5 +1,6 @@
 """Where a job reads and writes, and what it hands back."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self, TypeVar
@@ -10,7 +11,9 @@ from scorebook.operators.checks import enforce, repeated_keys
 from scorebook.session import scratch_folder, side_by_side
 from scorebook.sources.formats import Format
 from scorebook.sources.store import TableStore
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Places, Source, Tables
+
+log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
@@ -28,15 +31,20 @@ class JobResult:
 
 
 class Workspace:
-    """The input tables at ``source`` and the store at ``target``. Input files are never changed."""
+    """The input tables at ``source`` and the store at ``target``. Input files are never changed.
+
+    Once a job has stored its own version of an input, such as the enriched dimension or the
+    corrected deliveries, ``inputs`` reads that one. ``received`` only ever reads the source.
+    """
 
-    def __init__(self, spark: SparkSession, source: str, target: str, paths: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, source: Source, target: str):
         self.spark = spark
-        self.inputs = Tables(spark, source, paths)
         self.store = TableStore(spark, target)
+        self.received = Tables(spark, source)
+        self.inputs = Tables(spark, Places((target, *self.received.places.folders), self.received.places.paths))
 
     @classmethod
-    def temporary(cls, spark: SparkSession, source: str) -> Self:
+    def temporary(cls, spark: SparkSession, source: Source) -> Self:
         """A workspace whose store is new and lasts as long as the application."""
         return cls(spark, source, scratch_folder(spark))
 
@@ -45,7 +53,7 @@ class Workspace:
         return side_by_side(self.spark, *actions)
 
     def maintained(self, table: str) -> DataFrame:
-        """A table that jobs update: the stored one, or the input as long as none is stored."""
+        """A table that jobs update. Its input only seeds it, even if the input was given a path of its own."""
         current = self.store.latest(table)
         return current.rows if current else self.inputs.read_whole(table)
 
@@ -65,4 +73,7 @@ class Workspace:
     def publish_once(self, run_id: str, table: str, build: Callable[[], DataFrame], key: Sequence[str]) -> DataFrame:
         """:meth:`publish_unique`, skipped if an earlier attempt at the same run got that far."""
         finished = self.store.latest(table, run=run_id)
-        return finished.rows if finished else self.publish_unique(table, build(), key, run=run_id)
+        if finished:
+            log.info("%s was already finished by run %s", table, run_id)
+            return finished.rows
+        return self.publish_unique(table, build(), key, run=run_id)

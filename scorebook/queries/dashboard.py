@@ -10,28 +10,28 @@ from scorebook.operators.measures import Selection
 from scorebook.plans import dashboard as jobs
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.inbox import read_images
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Source, Tables
 
 
-def overview_kpis(spark: SparkSession, source: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """One row of headline totals for the whole data set."""
     balls, matches, dimension = Tables(spark, source).read_all("ball_by_ball", "dim_match", "dim_player")
     return competitions.overview(balls, matches, dimension)
 
 
-def batting_measures(spark: SparkSession, source: str) -> DataFrame:
+def batting_measures(spark: SparkSession, source: Source) -> DataFrame:
     """The batting measures for every combination of format, season and tournament."""
     balls, matches = Tables(spark, source).read_all("ball_by_ball", "dim_match")
     return measures.batting_cube(balls, matches)
 
 
-def bowling_measures(spark: SparkSession, source: str) -> DataFrame:
+def bowling_measures(spark: SparkSession, source: Source) -> DataFrame:
     """The bowling measures overall, per bowler, per format and per both."""
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
     return measures.bowling_cube(balls, matches, match_links(people))
 
 
-def sliced_measures(spark: SparkSession, source: str, selection: Selection | None = None) -> DataFrame:
+def sliced_measures(spark: SparkSession, source: Source, selection: Selection | None = None) -> DataFrame:
     """The batting measures per player and team under a selection.
 
     The default is the dashboard's opening view: the team that batted most in the T20 and ODI
@@ -45,35 +45,35 @@ def sliced_measures(spark: SparkSession, source: str, selection: Selection | Non
     return measures.selected_batting(balls, matches, match_links(people), selection)
 
 
-def approx_distinct_matchups(spark: SparkSession, source: str) -> DataFrame:
+def approx_distinct_matchups(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated numbers of batters, bowlers and match-ups per format and season, with roll-ups."""
     balls, matches = Tables(spark, source).read_all("ball_by_ball", "dim_match")
     return measures.estimated_matchups(balls, matches)
 
 
-def approx_score_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_score_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """A typical, a good and an exceptional individual score for each format and innings."""
     balls, matches = Tables(spark, source).read_all("ball_by_ball", "dim_match")
     return measures.score_percentiles(balls, matches)
 
 
-def build_country_flags(spark: SparkSession, source: str) -> DataFrame:
+def build_country_flags(spark: SparkSession, source: Source) -> DataFrame:
     """The players' countries, each with its flag as text."""
     return jobs.build_country_flags(Workspace.temporary(spark, source)).rows
 
 
-def build_team_logos(spark: SparkSession, source: str) -> DataFrame:
+def build_team_logos(spark: SparkSession, source: Source) -> DataFrame:
     """The teams, each with its logo as text."""
     return jobs.build_team_logos(Workspace.temporary(spark, source)).rows.drop("logo_url")
 
 
-def logo_file_index(spark: SparkSession, source: str) -> DataFrame:
+def logo_file_index(spark: SparkSession, source: Source) -> DataFrame:
     """The staged logo files by normalised name, flagged where no team uses them."""
     tables = Tables(spark, source)
     matches, names = tables.read_all("dim_match", "name_lookups")
     return lookups.flag_orphans(lookups.logo_index(read_images(tables)), lookups.team_names(matches), names)
 
 
-def publish_model(spark: SparkSession, source: str) -> DataFrame:
+def publish_model(spark: SparkSession, source: Source) -> DataFrame:
     """The manifest of the nineteen published tables of the model."""
     return jobs.publish_model(Workspace.temporary(spark, source)).rows

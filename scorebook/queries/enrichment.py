@@ -8,40 +8,40 @@ from scorebook.plans import enrichment as jobs
 from scorebook.plans.ingestion import conform_delivery_exports
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.exports import in_arrival_order
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Source, Tables
 
 
-def build_player_dimension(spark: SparkSession, source: str) -> DataFrame:
+def build_player_dimension(spark: SparkSession, source: Source) -> DataFrame:
     """The existing players, and a new id for every other name in the deliveries."""
     return jobs.build_player_dimension(Workspace.temporary(spark, source)).rows
 
 
-def build_metadata_preview(spark: SparkSession, source: str) -> DataFrame:
+def build_metadata_preview(spark: SparkSession, source: Source) -> DataFrame:
     """The latest provider profile fetched under each player's outside id."""
     return jobs.build_metadata_preview(Workspace.temporary(spark, source)).rows
 
 
-def apply_profile_enrichment(spark: SparkSession, source: str) -> DataFrame:
+def apply_profile_enrichment(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's name, role and styles after the gaps are filled from the preview."""
     return jobs.apply_profile_enrichment(Workspace.temporary(spark, source)).rows
 
 
-def apply_birth_date_enrichment(spark: SparkSession, source: str) -> DataFrame:
+def apply_birth_date_enrichment(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's birth date after filling, and how it compares with the one offered."""
     return jobs.apply_birth_date_enrichment(Workspace.temporary(spark, source)).rows
 
 
-def apply_country_career_enrichment(spark: SparkSession, source: str) -> DataFrame:
+def apply_country_career_enrichment(spark: SparkSession, source: Source) -> DataFrame:
     """The dimension with country and career dates taken from the reviewed preview."""
     return jobs.apply_country_career_enrichment(Workspace.temporary(spark, source)).rows
 
 
-def finalize_bowling_style(spark: SparkSession, source: str) -> DataFrame:
+def finalize_bowling_style(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's final bowling style and where it came from."""
     return jobs.finalize_bowling_style(Workspace.temporary(spark, source)).rows
 
 
-def bowling_style_log(spark: SparkSession, source: str) -> DataFrame:
+def bowling_style_log(spark: SparkSession, source: Source) -> DataFrame:
     """Each bowling style rule that fires for each player, with the style before and after."""
     tables = Tables(spark, source)
     dimension, names = tables.read_all("dim_player", "name_lookups")
@@ -50,58 +50,58 @@ def bowling_style_log(spark: SparkSession, source: str) -> DataFrame:
     return log.selectExpr("player_id", "source", "full_name", "old_style", "new_style")
 
 
-def clean_player_columns(spark: SparkSession, source: str) -> DataFrame:
+def clean_player_columns(spark: SparkSession, source: Source) -> DataFrame:
     """The dimension's raw text as join keys, labelled styles, typed dates and true nulls."""
     dimension, names = Tables(spark, source).read_all("dim_player", "name_lookups")
     return cleaning.clean_player_columns(dimension, names)
 
 
-def batting_positions(spark: SparkSession, source: str) -> DataFrame:
+def batting_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Each known player's place in the batting order of every innings."""
     balls, dimension = Tables(spark, source).read_all("ball_by_ball", "dim_player")
     return roles.batting_positions(balls, dimension)
 
 
-def role_features(spark: SparkSession, source: str) -> DataFrame:
+def role_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's batting positions and bowling load, the evidence for a role."""
     balls, dimension = Tables(spark, source).read_all("ball_by_ball", "dim_player")
     return roles.role_features(balls, dimension)
 
 
-def export_role_features(spark: SparkSession, source: str) -> DataFrame:
+def export_role_features(spark: SparkSession, source: Source) -> DataFrame:
     """The same evidence from the scorers' exports, which name players by id or by name, for those who appear."""
     workspace = Workspace.temporary(spark, source)
     balls = in_arrival_order(conform_delivery_exports(workspace).rows)
     return roles.role_features(balls, workspace.inputs.read("dim_player")).where("matches > 0")
 
 
-def role_rule_agreement(spark: SparkSession, source: str) -> DataFrame:
+def role_rule_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How often each inferred role and confidence is right about the players whose role is known."""
     return roles.rule_agreement(*Tables(spark, source).read_all("ball_by_ball", "dim_player"))
 
 
-def infer_roles(spark: SparkSession, source: str) -> DataFrame:
+def infer_roles(spark: SparkSession, source: Source) -> DataFrame:
     """A proposed role and a confidence for each player who lacks a role."""
     return jobs.infer_roles(Workspace.temporary(spark, source)).rows
 
 
-def apply_inferred_roles(spark: SparkSession, source: str) -> DataFrame:
+def apply_inferred_roles(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's role before and after the proposals are applied."""
     return jobs.apply_inferred_roles(Workspace.temporary(spark, source)).rows
 
 
-def enrich_dimension_in_passes(spark: SparkSession, source: str) -> DataFrame:
+def enrich_dimension_in_passes(spark: SparkSession, source: Source) -> DataFrame:
     """The dimension after all five enrichment passes."""
     return jobs.enrich_dimension_in_passes(Workspace.temporary(spark, source)).rows
 
 
-def trace_dimension_changes(spark: SparkSession, source: str) -> DataFrame:
+def trace_dimension_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Every value that the five enrichment passes change, with the pass that changes it."""
     workspace = Workspace.temporary(spark, source)
     jobs.enrich_dimension_in_passes(workspace)
     return jobs.trace_dimension_changes(workspace).rows
 
 
-def learn_player_roles(spark: SparkSession, source: str) -> DataFrame:
+def learn_player_roles(spark: SparkSession, source: Source) -> DataFrame:
     """A role for everybody who has played, learnt from the players whose role is known."""
     return learning.learn_player_roles(Workspace.temporary(spark, source)).rows

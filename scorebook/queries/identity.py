@@ -7,62 +7,62 @@ from scorebook.operators import identity, links
 from scorebook.operators.similar_names import similar_names
 from scorebook.plans import identity as jobs
 from scorebook.plans.workspace import Workspace
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Source, Tables
 
 
-def build_multi_uuid_audit(spark: SparkSession, source: str) -> DataFrame:
+def build_multi_uuid_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Match by match, the uniquely named players who hide several people."""
     return jobs.build_multi_uuid_audit(Workspace.temporary(spark, source)).rows
 
 
-def resolve_identity_candidates(spark: SparkSession, source: str) -> DataFrame:
+def resolve_identity_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Each link of a player to a UUID with its score, its class and the queue it goes to."""
     return jobs.resolve_identity_candidates(Workspace.temporary(spark, source)).rows
 
 
-def identity_rebuild_precheck(spark: SparkSession, source: str) -> DataFrame:
+def identity_rebuild_precheck(spark: SparkSession, source: Source) -> DataFrame:
     """The sizes of a rebuild's inputs, how much is resolved and what the splits touch."""
     return jobs.identity_rebuild_precheck(Workspace.temporary(spark, source)).rows
 
 
-def apply_identity_splits(spark: SparkSession, source: str) -> DataFrame:
+def apply_identity_splits(spark: SparkSession, source: Source) -> DataFrame:
     """The people of each match with their player id before and after the confirmed splits."""
     return jobs.apply_identity_splits(Workspace.temporary(spark, source)).rows
 
 
-def propose_canonical_ids(spark: SparkSession, source: str) -> DataFrame:
+def propose_canonical_ids(spark: SparkSession, source: Source) -> DataFrame:
     """One proposed player id for each person who is stored under several."""
     return jobs.propose_canonical_ids(Workspace.temporary(spark, source)).rows
 
 
-def player_uuid_audit(spark: SparkSession, source: str) -> DataFrame:
+def player_uuid_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The UUIDs behind each player's name, with the fifty largest collisions ranked."""
     people, dimension = Tables(spark, source).read_all("match_people", "dim_player")
     return identity.rank_collisions(identity.uuid_audit(people, dimension))
 
 
-def match_name_conflicts(spark: SparkSession, source: str) -> DataFrame:
+def match_name_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The names that stand for several people within one match."""
     return identity.name_conflicts(Tables(spark, source).read("match_people"))
 
 
-def safe_crosswalk(spark: SparkSession, source: str) -> DataFrame:
+def safe_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """The player id for each match and scorer's name that is not ambiguous."""
     people, decisions = Tables(spark, source).read_all("match_people", "identity_decisions")
     return links.safe_crosswalk(people, decisions)
 
 
-def similar_name_candidates(spark: SparkSession, source: str) -> DataFrame:
+def similar_name_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of players of one country whose names differ by at most one letter."""
     return similar_names(Tables(spark, source).read("dim_player"))
 
 
-def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Every player with the cluster that shared UUIDs and outside ids put them in."""
     dimension, people, registry = Tables(spark, source).read_all("dim_player", "match_people", "people_registry")
     return identity.clusters(dimension, people, registry)
 
 
-def learn_identity_links(spark: SparkSession, source: str) -> DataFrame:
+def learn_identity_links(spark: SparkSession, source: Source) -> DataFrame:
     """The likeliest registry entries for each player whose outside id does not settle who they are."""
     return learning.learn_identity_links(Workspace.temporary(spark, source)).rows

@@ -4,54 +4,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans import ingestion as jobs
 from scorebook.plans.workspace import Workspace
+from scorebook.sources.tables import Source
 from scorebook.streaming import jobs as streams
 
 
-def ingest_matches(spark: SparkSession, source: str) -> DataFrame:
+def ingest_matches(spark: SparkSession, source: Source) -> DataFrame:
     """One row per match, from its latest readable document."""
     return jobs.ingest_matches(Workspace.temporary(spark, source)).rows
 
 
-def ingest_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def ingest_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """One row per ball in playing order, from each match's latest readable document."""
     return jobs.ingest_deliveries(Workspace.temporary(spark, source)).rows
 
 
-def conform_delivery_exports(spark: SparkSession, source: str) -> DataFrame:
+def conform_delivery_exports(spark: SparkSession, source: Source) -> DataFrame:
     """The records of all usable CSV exports in one typed layout."""
     return jobs.conform_delivery_exports(Workspace.temporary(spark, source)).rows
 
 
-def build_match_uuid_map(spark: SparkSession, source: str) -> DataFrame:
+def build_match_uuid_map(spark: SparkSession, source: Source) -> DataFrame:
     """The people that each match document lists, and how many players bear each name."""
     return jobs.build_match_uuid_map(Workspace.temporary(spark, source)).rows
 
 
-def preview_match_corrections(spark: SparkSession, source: str) -> DataFrame:
+def preview_match_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Every ball and value in which a stored match differs from its latest document."""
     return jobs.preview_match_corrections(Workspace.temporary(spark, source)).rows
 
 
-def upsert_match_corrections(spark: SparkSession, source: str) -> DataFrame:
+def upsert_match_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Every match after the documents are merged into the stored tables, and what happened to it."""
     return jobs.upsert_match_corrections(Workspace.temporary(spark, source)).rows
 
 
-def rebuild_from_documents(spark: SparkSession, source: str) -> DataFrame:
+def rebuild_from_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Career totals per registry identity, built from the documents alone."""
     return jobs.rebuild_from_documents(Workspace.temporary(spark, source)).rows
 
 
-def stream_match_documents(spark: SparkSession, source: str) -> DataFrame:
+def stream_match_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Each match's totals once all received files have streamed in."""
     return streams.stream_match_documents(Workspace.temporary(spark, source)).rows
 
 
-def stream_innings_scoreboard(spark: SparkSession, source: str) -> DataFrame:
+def stream_innings_scoreboard(spark: SparkSession, source: Source) -> DataFrame:
     """Each innings' score once all deliveries have streamed in, resent balls counted once."""
     return streams.stream_innings_scoreboard(Workspace.temporary(spark, source)).rows
 
 
-def stream_provider_profiles(spark: SparkSession, source: str) -> DataFrame:
+def stream_provider_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The best known profile per outside id once all fetches have streamed in."""
     return streams.stream_provider_profiles(Workspace.temporary(spark, source)).rows

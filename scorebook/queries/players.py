@@ -6,81 +6,81 @@ from scorebook.operators import facts, players, ratings
 from scorebook.operators.links import match_links
 from scorebook.plans import facts as jobs
 from scorebook.plans.workspace import Workspace
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Source, Tables
 
 
-def fact_batting(spark: SparkSession, source: str) -> DataFrame:
+def fact_batting(spark: SparkSession, source: Source) -> DataFrame:
     """Each batting innings with its dismissal, player id, opponent and match context."""
     return jobs.build_fact_batting(Workspace.temporary(spark, source)).rows
 
 
-def fact_bowling(spark: SparkSession, source: str) -> DataFrame:
+def fact_bowling(spark: SparkSession, source: Source) -> DataFrame:
     """Each bowling innings with its player id, teams and match context."""
     return jobs.build_fact_bowling(Workspace.temporary(spark, source)).rows
 
 
-def player_match_batting(spark: SparkSession, source: str) -> DataFrame:
+def player_match_batting(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's batting per match."""
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
     return facts.player_match_batting(balls, matches, match_links(people))
 
 
-def player_match_bowling(spark: SparkSession, source: str) -> DataFrame:
+def player_match_bowling(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's bowling per match."""
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
     return facts.player_match_bowling(balls, matches, match_links(people))
 
 
-def add_bowling_extras_breakdown(spark: SparkSession, source: str) -> DataFrame:
+def add_bowling_extras_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's extras conceded per match, by kind."""
     return jobs.add_bowling_extras_breakdown(Workspace.temporary(spark, source)).rows
 
 
-def player_match_bowling_with_extras(spark: SparkSession, source: str) -> DataFrame:
+def player_match_bowling_with_extras(spark: SparkSession, source: Source) -> DataFrame:
     """The per-match bowling table as it is stored once the extras breakdown is merged into it."""
     workspace = Workspace.temporary(spark, source)
     jobs.add_bowling_extras_breakdown(workspace)
     return workspace.store.read(jobs.BOWLING_TABLE)
 
 
-def player_participation(spark: SparkSession, source: str) -> DataFrame:
+def player_participation(spark: SparkSession, source: Source) -> DataFrame:
     """Every match that each player took part in, even if only as non-striker."""
     balls, people = Tables(spark, source).read_all("ball_by_ball", "match_people")
     return players.participation(balls, match_links(people))
 
 
-def build_career_span(spark: SparkSession, source: str) -> DataFrame:
+def build_career_span(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's first match, last match and number of matches."""
     return jobs.build_career_span(Workspace.temporary(spark, source)).rows
 
 
-def rebuild_after_identity_splits(spark: SparkSession, source: str) -> DataFrame:
+def rebuild_after_identity_splits(spark: SparkSession, source: Source) -> DataFrame:
     """The players whose totals the identity decisions change, before and after."""
     return jobs.rebuild_after_identity_splits(Workspace.temporary(spark, source)).rows
 
 
-def player_summary(spark: SparkSession, source: str) -> DataFrame:
+def player_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's career batting and bowling figures."""
     balls, people = Tables(spark, source).read_all("ball_by_ball", "match_people")
     return players.career_summary(facts.player_innings(balls, match_links(people)))
 
 
-def player_career_by_format(spark: SparkSession, source: str) -> DataFrame:
+def player_career_by_format(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's figures in each format."""
     return _figures_by(Tables(spark, source), "format")
 
 
-def player_by_season(spark: SparkSession, source: str) -> DataFrame:
+def player_by_season(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's figures in each season."""
     return _figures_by(Tables(spark, source), "season")
 
 
-def player_vs_tournament(spark: SparkSession, source: str) -> DataFrame:
+def player_vs_tournament(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's figures in each tournament."""
     return _figures_by(Tables(spark, source), "event_name")
 
 
-def player_vs_team(spark: SparkSession, source: str) -> DataFrame:
+def player_vs_team(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's figures against each opponent."""
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
     lines = facts.player_innings(balls, match_links(people))
@@ -88,33 +88,33 @@ def player_vs_team(spark: SparkSession, source: str) -> DataFrame:
     return players.figures_by(facts.with_opponent(lines, context), "opponent_team")
 
 
-def batter_vs_bowler(spark: SparkSession, source: str) -> DataFrame:
+def batter_vs_bowler(spark: SparkSession, source: Source) -> DataFrame:
     """The career record of every batter against every bowler they have faced."""
     balls, people = Tables(spark, source).read_all("ball_by_ball", "match_people")
     return players.batter_vs_bowler(balls, match_links(people))
 
 
-def batting_form_trend(spark: SparkSession, source: str) -> DataFrame:
+def batting_form_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's batting over their last five matches, match by match."""
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
     links = match_links(people)
     return players.batting_form(facts.player_innings(balls, links), matches, sized_by=links)
 
 
-def bowling_form_trend(spark: SparkSession, source: str) -> DataFrame:
+def bowling_form_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's bowling over their last five matches, match by match."""
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
     links = match_links(people)
     return players.bowling_form(facts.player_innings(balls, links), matches, sized_by=links)
 
 
-def player_profile(spark: SparkSession, source: str) -> DataFrame:
+def player_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's attributes, career totals, best score and best bowling."""
     dimension, balls, people = Tables(spark, source).read_all("dim_player", "ball_by_ball", "match_people")
     return players.profile_cards(dimension, facts.player_innings(balls, match_links(people)))
 
 
-def opponent_adjusted_ratings(spark: SparkSession, source: str) -> DataFrame:
+def opponent_adjusted_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Runs per 100 balls for every batter and bowler in each format, adjusted for whom they faced."""
     balls, matches = Tables(spark, source).read_all("ball_by_ball", "dim_match")
     return ratings.opponent_adjusted_ratings(balls, matches)

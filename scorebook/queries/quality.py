@@ -6,66 +6,66 @@ from scorebook.operators import enrichment, profiling, validation
 from scorebook.operators.links import match_links
 from scorebook.plans import quality as jobs
 from scorebook.plans.workspace import Workspace
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Source, Tables
 
 
-def validate_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def validate_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Each reason for which a delivery is quarantined."""
     return jobs.validate_deliveries(Workspace.temporary(spark, source)).rows
 
 
-def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The natural keys that occur more than once in a raw table; the job ``check_natural_keys`` is their gate."""
     tables = Tables(spark, source).read_all(*validation.NATURAL_KEYS)
     return validation.duplicate_natural_keys(dict(zip(validation.NATURAL_KEYS, tables)))
 
 
-def dangling_keys(spark: SparkSession, source: str) -> DataFrame:
+def dangling_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The match ids, player ids and UUIDs that one table uses and the table they point to lacks."""
     tables = Tables(spark, source).read_all(*validation.LINKED_TABLES)
     return validation.dangling_keys(dict(zip(validation.LINKED_TABLES, tables)))
 
 
-def protected_changes(spark: SparkSession, source: str) -> DataFrame:
+def protected_changes(spark: SparkSession, source: Source) -> DataFrame:
     """What a blind overwrite from the preview would change; the job ``check_protected_columns`` is its gate."""
     dimension, preview = Tables(spark, source).read_all("dim_player", "enrichment_preview")
     return enrichment.preview_impact(dimension, preview)
 
 
-def coverage_profile(spark: SparkSession, source: str) -> DataFrame:
+def coverage_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How complete each column of the player dimension is."""
     return profiling.coverage(Tables(spark, source).read("dim_player"))
 
 
-def attribute_value_counts(spark: SparkSession, source: str) -> DataFrame:
+def attribute_value_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How often each country, role, style and photo source occurs, spelled exactly as stored."""
     attributes = ("country", "role", "batting_style", "bowling_style", "photo_source")
     return profiling.value_shares(Tables(spark, source).read("dim_player"), attributes, count_as="players")
 
 
-def shared_values(spark: SparkSession, source: str) -> DataFrame:
+def shared_values(spark: SparkSession, source: Source) -> DataFrame:
     """The outside ids, photos and names that belong to more than one player."""
     return validation.shared_values(Tables(spark, source).read("dim_player"))
 
 
-def invalid_metadata(spark: SparkSession, source: str) -> DataFrame:
+def invalid_metadata(spark: SparkSession, source: Source) -> DataFrame:
     """The players whose dates or role cannot be right."""
     return validation.invalid_metadata(Tables(spark, source).read("dim_player"))
 
 
-def source_disagreements(spark: SparkSession, source: str) -> DataFrame:
+def source_disagreements(spark: SparkSession, source: Source) -> DataFrame:
     """The attributes on which the dimension and the providers disagree."""
     dimension, profiles = Tables(spark, source).read_all("dim_player", "provider_profiles")
     return validation.source_disagreements(dimension, profiles)
 
 
-def unresolved_records(spark: SparkSession, source: str) -> DataFrame:
+def unresolved_records(spark: SparkSession, source: Source) -> DataFrame:
     """The names in the deliveries that reach no player, with the reason and the play at stake."""
     balls, people, dimension = Tables(spark, source).read_all("ball_by_ball", "match_people", "dim_player")
     return validation.unresolved_names(balls, people, dimension)
 
 
-def reconcile_match_runs(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_match_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Each match's recorded runs beside what the batting and bowling tables account for."""
     balls, people = Tables(spark, source).read_all("ball_by_ball", "match_people")
     return validation.reconcile_runs(balls, match_links(people))

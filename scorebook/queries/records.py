@@ -5,64 +5,64 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.operators import leaderboards, records
 from scorebook.plans import records as jobs
 from scorebook.plans.workspace import Workspace
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Source, Tables
 
 
-def build_innings_batting(spark: SparkSession, source: str) -> DataFrame:
+def build_innings_batting(spark: SparkSession, source: Source) -> DataFrame:
     """Every batter's runs, balls, boundaries and strike rate in every innings."""
     return jobs.build_innings_batting(Workspace.temporary(spark, source)).rows
 
 
-def build_innings_bowling(spark: SparkSession, source: str) -> DataFrame:
+def build_innings_bowling(spark: SparkSession, source: Source) -> DataFrame:
     """Every bowler's wickets and runs conceded in every innings."""
     return jobs.build_innings_bowling(Workspace.temporary(spark, source)).rows
 
 
-def build_bowler_dot_balls(spark: SparkSession, source: str) -> DataFrame:
+def build_bowler_dot_balls(spark: SparkSession, source: Source) -> DataFrame:
     """Each bowler's balls without a run, per match."""
     return jobs.build_bowler_dot_balls(Workspace.temporary(spark, source)).rows
 
 
-def build_bowler_maidens(spark: SparkSession, source: str) -> DataFrame:
+def build_bowler_maidens(spark: SparkSession, source: Source) -> DataFrame:
     """Each bowler's overs without a run, per match."""
     return jobs.build_bowler_maidens(Workspace.temporary(spark, source)).rows
 
 
-def build_player_ducks(spark: SparkSession, source: str) -> DataFrame:
+def build_player_ducks(spark: SparkSession, source: Source) -> DataFrame:
     """The innings that ended in a dismissal for 0."""
     return jobs.build_player_ducks(Workspace.temporary(spark, source)).rows
 
 
-def build_record_tables(spark: SparkSession, source: str) -> DataFrame:
+def build_record_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Maidens, not-outs, fastest fifties and hundreds and runs per over, stacked and labelled."""
     return jobs.build_record_tables(Workspace.temporary(spark, source)).rows
 
 
-def classify_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def classify_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The flags and charges that the scoring rules give each delivery."""
     return records.classify_deliveries(Tables(spark, source).read("ball_by_ball"))
 
 
-def batting_progress(spark: SparkSession, source: str) -> DataFrame:
+def batting_progress(spark: SparkSession, source: Source) -> DataFrame:
     """The striker's running score and balls faced after every delivery."""
     return records.batting_progress(Tables(spark, source).read("ball_by_ball"))
 
 
-def top_scores(spark: SparkSession, source: str) -> DataFrame:
+def top_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty highest individual innings."""
     return leaderboards.top_scores(Tables(spark, source).read("ball_by_ball"))
 
 
-def best_bowling(spark: SparkSession, source: str) -> DataFrame:
+def best_bowling(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty best bowling figures in an innings."""
     return leaderboards.best_bowling(Tables(spark, source).read("ball_by_ball"))
 
 
-def career_leaders(spark: SparkSession, source: str) -> DataFrame:
+def career_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """The names with the most maidens, ducks and not-outs."""
     return leaderboards.career_leaders(Tables(spark, source).read("ball_by_ball"))
 
 
-def record_leaders(spark: SparkSession, source: str) -> DataFrame:
+def record_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """The single-match records: fastest milestones, best and costliest overs, most dot balls."""
     return leaderboards.record_leaders(Tables(spark, source).read("ball_by_ball"))

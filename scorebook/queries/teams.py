@@ -4,65 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import competitions, teams
 from scorebook.operators.links import match_links
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Source, Tables
 
 
-def match_summary(spark: SparkSession, source: str) -> DataFrame:
+def match_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Every match with its innings, runs, wickets, balls, extras and boundaries."""
     balls, matches = Tables(spark, source).read_all("ball_by_ball", "dim_match")
     return competitions.match_summary(balls, matches)
 
 
-def tournament_summary(spark: SparkSession, source: str) -> DataFrame:
+def tournament_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Matches, teams, dates, runs, wickets and run rate per tournament."""
     return competitions.summary_by(match_summary(spark, source), "event_name")
 
 
-def season_summary(spark: SparkSession, source: str) -> DataFrame:
+def season_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Matches, teams, dates, runs, wickets and run rate per season."""
     return competitions.summary_by(match_summary(spark, source), "season")
 
 
-def venue_summary(spark: SparkSession, source: str) -> DataFrame:
+def venue_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Matches, teams, dates, runs, wickets and run rate per venue."""
     return competitions.summary_by(match_summary(spark, source), "venue")
 
 
-def format_summary(spark: SparkSession, source: str) -> DataFrame:
+def format_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Matches, teams, dates, runs, wickets and run rate per format."""
     return competitions.summary_by(match_summary(spark, source), "format")
 
 
-def team_summary(spark: SparkSession, source: str) -> DataFrame:
+def team_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's matches, runs, wickets, strike rate and economy."""
     return teams.figures_by(_team_matches(spark, source))
 
 
-def team_measures(spark: SparkSession, source: str) -> DataFrame:
+def team_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's figures in each format."""
     return teams.figures_by(_team_matches(spark, source), "format")
 
 
-def team_vs_tournament(spark: SparkSession, source: str) -> DataFrame:
+def team_vs_tournament(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's figures in each tournament."""
     return teams.figures_by(_team_matches(spark, source), "event_name")
 
 
-def head_to_head_summary(spark: SparkSession, source: str) -> DataFrame:
+def head_to_head_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The record of every two teams that have met, from both sides."""
     return teams.head_to_head(_team_matches(spark, source))
 
 
-def recent_matches(spark: SparkSession, source: str) -> DataFrame:
+def recent_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's five latest matches, with runs and wickets for and against."""
     return teams.recent_matches(_team_matches(spark, source))
 
 
-def team_top_players(spark: SparkSession, source: str) -> DataFrame:
+def team_top_players(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's five leading run scorers and wicket takers."""
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
     return teams.top_players(balls, matches, match_links(people))
 
 
-def _team_matches(spark: SparkSession, source: str) -> DataFrame:
+def _team_matches(spark: SparkSession, source: Source) -> DataFrame:
     return teams.team_matches(*Tables(spark, source).read_all("ball_by_ball", "dim_match"))

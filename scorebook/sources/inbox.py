@@ -5,7 +5,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators.ordering import Series, accumulate_in_slices
-from scorebook.sources.files import Files
 from scorebook.sources.tables import Tables
 
 RECEIVED_FILES = "*.{json,csv}"
@@ -16,9 +15,8 @@ def raw_folder(tables: Tables) -> str | None:
 
     It is the folder of that name or, failing that, the input folder itself if such files are in it.
     """
-    files = Files(tables.spark, tables.folder)
-    if not tables.find("landing_files") and files.any_match(f"{tables.folder}/{RECEIVED_FILES}"):
-        return tables.folder
+    if not tables.find("landing_files") and (folder := tables.folder_holding(RECEIVED_FILES)):
+        return folder
     location = tables.locate("landing_files")
     return None if location.format == "parquet" else location.path
 

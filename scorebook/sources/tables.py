@@ -1,8 +1,10 @@
 """Finding input tables and reading them by their declared schemas."""
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +18,8 @@ from scorebook.sources.formats import Format, read_files
 from scorebook.sources.schemas import TABLES, Schema, ddl
 from scorebook.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -26,27 +30,45 @@ class Location:
     schema: StructType | None = None
 
 
+@dataclass(frozen=True)
+class Places:
+    """Where to look for tables: at their own ``paths`` if they have one, or else in ``folders``, in order.
+
+    In a path, ``<stored table>/<column>=<value>`` stands for that partition of the current version.
+    """
+
+    folders: tuple[str, ...]
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+
+Source = str | Places
+
+
 class Tables:
-    """The input tables in ``folder``.
+    """The input tables in one folder or in several :class:`Places`.
 
     A table is ``<name>.parquet``, ``<name>.csv``, or a folder ``<name>`` holding such files or the
-    versions that a job has published. ``paths`` names tables that lie elsewhere, where
-    ``<stored table>/<column>=<value>`` is that partition of the current version.
+    versions that a job has published.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self._paths = {table: path.rstrip("/") for table, path in (paths or {}).items()}
-        self._files = Files(spark, folder)
+        self.places = source if isinstance(source, Places) else Places((str(source),))
+        self._folders = [(folder.rstrip("/"), Files(spark, folder)) for folder in self.places.folders]
 
     def find(self, table: str) -> Location | None:
         """Where the table is, or None if it is absent."""
-        if table in self._paths:
-            return self._at(self._paths[table])
-        candidates = (f"{self.folder}/{table}{suffix}" for suffix in (".parquet", ".csv", ""))
-        path = next(filter(self._files.exists, candidates), None)
-        return self._describe(self._files, path) if path else None
+        if table in self.places.paths:
+            return self._at(self.places.paths[table].rstrip("/"))
+        for (folder, files), suffix in product(self._folders, ("", ".parquet", ".csv")):
+            path = f"{folder}/{table}{suffix}"
+            if files.exists(path) and (location := self._describe(files, path)):
+                return location
+        return None
+
+    def folder_holding(self, pattern: str) -> str | None:
+        """The first of the folders in which a file matches the glob ``pattern``."""
+        return next((folder for folder, files in self._folders if files.any_match(f"{folder}/{pattern}")), None)
 
     def locate(self, table: str) -> Location:
         """Where the table is; it has to be there."""
@@ -63,6 +85,7 @@ class Tables:
     def read_as_stored(self, table: str) -> DataFrame:
         """The table with whatever columns and types its files have."""
         location = self.locate(table)
+        log.info("reading %s from %s", table, location.path)
         return read_files(self.spark, location.path, location.format, location.schema)
 
     def read(self, table: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +110,7 @@ class Tables:
 
     def read_stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream, including those that are added later."""
-        path = self._paths.get(table) or self.locate(table).path
+        path = self.locate(table).path
         if not Files(self.spark, path).is_folder(path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
@@ -121,8 +144,9 @@ class Tables:
         return Location(path, "parquet" if holds_parquet else "csv")
 
     def _missing(self, tables: Sequence[str]) -> MissingInput:
-        places = [f"{table} (looked in {self._paths.get(table, self.folder)})" for table in tables]
-        return MissingInput(f"missing input: {', '.join(places)}")
+        folders = " and ".join(self.places.folders)
+        searches = [f"{table} (looked in {self.places.paths.get(table, folders)})" for table in tables]
+        return MissingInput(f"missing input: {', '.join(searches)}")
 
 
 def conform(frame: DataFrame, schema: Schema, table: str, *, keep_others: bool = False) -> DataFrame:
@@ -131,7 +155,7 @@ def conform(frame: DataFrame, schema: Schema, table: str, *, keep_others: bool =
     Handing the schema to the reader would not do: CSV binds it by position, and Parquet fills an
     absent column with nulls where the job has to stop.
     """
-    stored = {field.name.lower(): field.dataType.simpleString() for field in frame.schema}
+    stored = {name.lower(): data_type for name, data_type in frame.dtypes}
     if missing := [name for name in schema if name not in stored]:
         raise MissingInput(f"{table} lacks the columns {', '.join(missing)}")
     declared = [f"{_converted(name, stored[name], schema[name])} AS {name}" for name in schema]

@@ -29,7 +29,7 @@ def stream_match_documents(
     workspace: Workspace, *, every_seconds: int | None = None, max_files_per_batch: int | None = None
 ) -> JobResult:
     """Keep each match's totals current as documents and corrections land, and quarantine broken files."""
-    files = workspace.inputs.read_stream("landing_files", max_files_per_batch)
+    files = workspace.received.read_stream("landing_files", max_files_per_batch)
     table = LiveTable(workspace.store, "match_totals", ["match_id"])
     totals = aggregates.match_totals(files)
     quarantine = documents.unreadable_files(files).writeStream.format("parquet").options(
@@ -43,7 +43,7 @@ def stream_provider_profiles(
     workspace: Workspace, *, every_seconds: int | None = None, max_files_per_batch: int | None = None
 ) -> JobResult:
     """Keep the best known profile per outside id as fetches arrive."""
-    fetches = workspace.inputs.read_stream("provider_profiles", max_files_per_batch)
+    fetches = workspace.received.read_stream("provider_profiles", max_files_per_batch)
     table = LiveTable(workspace.store, "best_profiles", ["key_profile"])
     profiles = aggregates.best_profiles(fetches, PROFILE_ATTRIBUTES)
     _run(every_seconds, _into(table, profiles, table.upsert))
@@ -59,7 +59,7 @@ def stream_innings_scoreboard(
     partitioned Parquet table rather than into streaming state, and a batch recounts only the
     innings that it touches. Remembering a ball twice, as a replayed batch does, changes no score.
     """
-    balls = aggregates.scored_balls(workspace.inputs.read_stream("ball_by_ball", max_files_per_batch))
+    balls = aggregates.scored_balls(workspace.received.read_stream("ball_by_ball", max_files_per_batch))
     table = LiveTable(workspace.store, "innings_scoreboard", INNINGS)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:

@@ -1,10 +1,13 @@
 """The command line, and the model as SQL views."""
 
+from functools import partial
+
 import pytest
 
 from scorebook.catalog import JOBS
 from scorebook.cli import main
 from scorebook.plans.dashboard import register_model_views
+from scorebook.session import side_by_side
 from scorebook.sources.store import TableStore
 from scorebook.sources.tables import Tables
 from tests.building import deliveries, rows_of, write_tables
@@ -26,19 +29,25 @@ def test_every_job_is_a_command(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
-@pytest.mark.parametrize(
-    ("job", "report"),
-    [
-        ("build_country_flags", "countries_not_ok"),
-        ("build_career_span", "appearances_without_date"),
-        ("build_match_uuid_map", "players_without_link"),
-        ("conform_delivery_exports", "rejected_files"),
-    ],
-)
-def test_a_job_stores_and_shows_its_reports(run, store, capsys, job, report):
-    assert run(job) == 0
-    assert report.replace("_", " ") in capsys.readouterr().out
-    assert not store.read(f"reports/{job}/{report}").isEmpty()
+def test_every_job_runs_and_only_the_gates_refuse_awkward_tables(spark, awkward_folder, tmp_path):
+    commands = ([job, "--input", str(awkward_folder), "--output", str(tmp_path / job)] for job in JOBS)
+    statuses = side_by_side(spark, *(partial(main, command, spark) for command in commands))
+    refused = {job for job, status in zip(JOBS, statuses) if status}
+    gates = {"build_innings_batting", "check_natural_keys", "check_protected_columns"}
+    # A new store has no versions to trace yet.
+    assert refused == gates | {"trace_dimension_changes"}
+    for job, report in {
+        "build_career_span": "appearances_without_date",
+        "build_match_uuid_map": "players_without_link",
+        "conform_delivery_exports": "rejected_files",
+    }.items():
+        assert not TableStore(spark, str(tmp_path / job)).read(f"reports/{job}/{report}").isEmpty()
+
+
+def test_a_job_stores_and_shows_its_reports(run, store, capsys):
+    assert run("build_country_flags") == 0
+    assert "countries not ok" in capsys.readouterr().out
+    assert not store.read("reports/build_country_flags/countries_not_ok").isEmpty()
 
 
 def test_options_reach_the_job(run, store):

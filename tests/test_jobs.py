@@ -12,7 +12,7 @@ from scorebook.plans.workspace import Workspace
 from scorebook.queries.definitions import definition
 from scorebook.sources.releases import publish_release, read_release
 from scorebook.sources.store import TableStore
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Places, Tables
 from tests.building import deliveries, document, inbox, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -97,14 +97,17 @@ def test_totals_follow_the_decisions_without_summing_the_deliveries_again(worksp
     space = workspace(ball_by_ball=deliveries({"runs_batter": 4}), match_people=PEOPLE, identity_decisions=decide(8))
     updates = facts.rebuild_after_identity_splits(space).reports["updates"]()
     assert dict(rows_of(updates)) == {"inserted": 1, "changed": 0, "removed": 1}
-    facts.rebuild_after_identity_splits(space)
+    assert facts.rebuild_after_identity_splits(space).rows.isEmpty()
     facts.rebuild_after_identity_splits(workspace(identity_decisions=decide(2)))
     assert [rows_of(version.rows) for version in space.store.history("player_totals")] == [
         [(2, 1, 4, 1)],
         [(2, 1, 0, 1), (8, 1, 4, 0)],
         [(1, 1, 4, 0), (2, 1, 0, 1)],
     ]
-    assert versions(space.store, "name_appearances") == 1
+    assert versions(space.store, facts.PLAY_TABLE) == 1
+
+    facts.rebuild_after_identity_splits(workspace(ball_by_ball=deliveries({"runs_batter": 4}, {"runs_batter": 6})))
+    assert rows_of(space.store.read("player_totals")) == [(2, 1, 10, 2)]
 
 
 def test_ingesting_a_folder_twice_adds_nothing_and_quarantines_the_broken_file(spark, tmp_path):
@@ -137,6 +140,7 @@ def test_a_correction_withdraws_deliveries_and_merging_again_changes_nothing(wor
         assert venues == [(1, "New"), (2, "Kept"), (3, None), (4, None)]
         log = rows_of(space.store.read("ball_by_ball"), "delivery_seq", "match_id", "runs_total")
         assert log == [(1, 2, 0), (2, 1, 6), (3, 3, 1), (4, 3, 2)]
+    assert rows_of(records.build_bowler_dot_balls(space).rows) == [(1, "Bo", 0), (2, "Bo", 1), (3, "Bo", 0)]
 
 
 def test_a_rebuild_resumes_and_starts_afresh_when_files_change(workspace, monkeypatch):
@@ -160,7 +164,7 @@ def test_accepted_deliveries_are_a_table_for_the_next_job(spark, workspace):
     quarantined = checked.rows.where("verdict = 'quarantined'")
     assert rows_of(quarantined, "delivery_seq", "bowler", "reasons") == [(2, " ", ["repeated", "missing_value"])]
     paths = {"ball_by_ball": f"{space.store.root}/checked_deliveries/verdict=accepted"}
-    accepted = Tables(spark, space.inputs.folder, paths)
+    accepted = Tables(spark, Places((), paths))
     assert rows_of(accepted.read("ball_by_ball"), "delivery_seq") == [(1,), (3,)]
 
 

@@ -103,7 +103,7 @@ def test_exports_identify_players_by_id_or_else_by_name(spark, workspace):
     by_id = "match_id,innings,batter_id,non_striker_id,bowler_id\n1,1,3,99,2\n1,1,1,3,\n"
     by_name = "matchid,inning,over,Striker,Striker_ID,Bowler\n2,1,1,Cy,,Bo\n2,1,0,Cy,1,Bo\n2,1,NA,Nobody,,Bo\n"
     space = workspace(dim_player=PLAYERS, landing_files=inbox(("a.csv", 0, by_id), ("b.csv", 0, by_name)))
-    features = queries.export_role_features(spark, space.inputs.folder)
+    features = queries.export_role_features(spark, space.inputs.places)
     expected = [(1, 2, 1.5, 0), (2, 2, None, 4), (3, 2, 1.5, 0)]
     assert rows_of(features, "player_id", "matches", "mean_position", "balls") == expected
 
@@ -121,7 +121,7 @@ def test_the_log_written_out_as_exports_gives_the_same_features(spark, workspace
 
     files = inbox(export(log[:1000]), export(log[1000:]))
     space = workspace(dim_player=read_table(awkward_folder, "dim_player"), landing_files=files)
-    features = queries.export_role_features(spark, space.inputs.folder)
+    features = queries.export_role_features(spark, space.inputs.places)
     assert_matches_sql(features.toArrow(), awkward_folder, f"FROM ({definition('role_features')}) WHERE matches > 0")
 
 

@@ -14,7 +14,7 @@ from scorebook.sources import documents, exports
 from scorebook.sources.formats import write_files
 from scorebook.sources.inbox import read_images, read_inbox
 from scorebook.sources.store import TableStore
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import Places, Tables
 from tests.building import document, inbox, read_table, rows_of
 from tests.comparison import assert_same_rows
 
@@ -62,7 +62,7 @@ def test_a_stored_table_can_be_the_input_of_another_job(spark, frame, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for match_id in (1, 2):
         store.write("document_matches", frame("dim_match", [{"match_id": match_id}]))
-    tables = Tables(spark, str(tmp_path), {"dim_match": str(tmp_path / "document_matches")})
+    tables = Tables(spark, Places((), {"dim_match": str(tmp_path / "document_matches")}))
     assert rows_of(tables.read("dim_match"), "match_id") == [(2,)]
 
 
