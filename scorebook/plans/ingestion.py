@@ -14,6 +14,7 @@ from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources import documents, exports
 from scorebook.sources.inbox import fingerprint, raw_folder, read_inbox
+from scorebook.sources.store import Version
 
 QUARANTINE = "quarantined_files"
 
@@ -22,6 +23,11 @@ def _quarantine(workspace: Workspace, files: DataFrame) -> DataFrame:
     return workspace.store.write(QUARANTINE, documents.unreadable_files(files))
 
 
+def _inbox_fingerprint(workspace: Workspace) -> str:
+    inbox = raw_folder(workspace.inputs) or workspace.inputs.locate("landing_files").path
+    return fingerprint(workspace.spark, [inbox])
+
+
 def _matches(files: DataFrame) -> DataFrame:
     return documents.matches(documents.latest_documents(files, "info"))
 
@@ -87,8 +93,10 @@ def upsert_match_corrections(workspace: Workspace) -> JobResult:
     """Merge the documents into the stored ``dim_match`` and ``ball_by_ball``, replacing whole matches.
 
     A document stands for all of its match, so deliveries that it no longer has are withdrawn, and
-    merging it again changes nothing.
+    merging it again changes nothing. A table that already has these very files is not rewritten.
     """
+    # The fingerprint comes first, so that a file arriving in between is never taken for merged.
+    inbox = _inbox_fingerprint(workspace)
     files = read_inbox(workspace.inputs)
     received, received_balls, unreadable, matches, balls = workspace.side_by_side(
         lambda: materialize(_matches(files)),
@@ -106,13 +114,16 @@ def upsert_match_corrections(workspace: Workspace) -> JobResult:
         last_seq = kept.selectExpr("coalesce(max(delivery_seq), 0)").first()[0]
         return stack([kept, corrections.continue_log(received_balls, last_seq)])
 
-    staged = workspace.side_by_side(
-        lambda: workspace.store.stage("dim_match", merged_matches()),
-        lambda: workspace.store.stage("ball_by_ball", merged_balls()),
-    )
-    merged = [workspace.store.publish(version).rows for version in staged]
+    def stage(table: str, merge: Callable[[], DataFrame]) -> Version | None:
+        current = workspace.store.latest(table)
+        return None if current and current.labels.get("inbox") == inbox else workspace.store.stage(table, merge())
+
+    merges = {"dim_match": merged_matches, "ball_by_ball": merged_balls}
+    for version in workspace.side_by_side(*(partial(stage, *merge) for merge in merges.items())):
+        if version:
+            workspace.store.publish(version, inbox=inbox)
     stored_ids = matches.selectExpr("match_id").union(balls.selectExpr("match_id"))
-    outcome = corrections.merge_outcome(stored_ids, received, *merged)
+    outcome = corrections.merge_outcome(stored_ids, received, *map(workspace.store.read, merges))
     return JobResult(
         outcome,
         reports={
@@ -128,8 +139,7 @@ def rebuild_from_documents(workspace: Workspace, *, run_id: str | None = None) -
     Started again under the same ``run_id`` it continues after the last finished stage. By default
     the id is taken from the input files, so changed files start a new run.
     """
-    inbox = raw_folder(workspace.inputs) or workspace.inputs.locate("landing_files").path
-    run_id = run_id or fingerprint(workspace.spark, [inbox])
+    run_id = run_id or _inbox_fingerprint(workspace)
 
     def stage(table: str, key: tuple[str, ...], build: Callable, *inputs: DataFrame) -> Callable[[], DataFrame]:
         return partial(workspace.publish_once, run_id, table, partial(build, *inputs), key)

@@ -19,11 +19,15 @@ INNINGS = """array<struct<team: string, overs: array<struct<`over`: int, deliver
     wickets: array<struct<player_out: string, kind: string>>>>>>>>"""
 PARTS = {"info": INFO, "innings": INNINGS}
 
-# Spark's parser accepts a few things that are not JSON and stops reading after the first value. With
-# the options off, and the body as the first of exactly two list elements, every character is checked.
+# Spark's parser accepts a few things that are not JSON and stops reading after the first value. So the
+# options are turned off, and the body is parsed as the first of two list elements. The second holds
+# the body's hash, which the body cannot contain: finding it proves that every character was read.
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_ELEMENTS = f"from_json(concat('[', body, ',null]'), 'array<struct<>>', {_STRICT})"
-IS_JSON_OBJECT = f"(transform({_ELEMENTS}, element -> element IS NULL) <=> array(false, true))"
+_SEAL = "string(xxhash64(body))"
+_SEALED = f"""concat('[', body, ',{{"_seal":"', {_SEAL}, '"}}]')"""
+_ELEMENTS = f"from_json({_SEALED}, 'array<struct<_seal: string>>', {_STRICT})"
+_IS_IN_PLACE = f"(element, place) -> if(place = 0, element IS NOT NULL, element._seal = {_SEAL})"
+IS_JSON_OBJECT = f"(transform({_ELEMENTS}, {_IS_IN_PLACE}) <=> array(true, true))"
 
 
 def match_files(files: DataFrame) -> DataFrame:

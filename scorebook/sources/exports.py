@@ -46,7 +46,8 @@ _QUOTED_PART = quote(f'^"({_IN_QUOTES})"?')
 
 
 def _fields(record: str) -> str:
-    unquoted = f"""if(startswith(field, '"'), replace(regexp_replace(field, {_QUOTED_PART}, '$1'), '""', '"'), field)"""
+    inside = f"""replace(regexp_extract(field, {_QUOTED_PART}), '""', '"')"""
+    unquoted = f"""if(startswith(field, '"'), {inside} || regexp_replace(field, {_QUOTED_PART}, ''), field)"""
     with_quotes = f"transform(regexp_extract_all(',' || {record}, {_NEXT_FIELD}), field -> {unquoted})"
     return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 

@@ -129,8 +129,12 @@ def test_suggestions_for_awkward_players_are_well_formed(spark, awkward_folder):
     by_player = defaultdict(list)
     for row in identity.learn_identity_links(spark, str(awkward_folder)).orderBy("rank").collect():
         by_player[row.player_id].append(row)
-    assert by_player
+    without_outside_id = select(awkward_folder, "SELECT player_id FROM dim_player WHERE key_profile IS NULL")
+    assert without_outside_id and all(player_id in by_player for (player_id,) in without_outside_id)
     for suggested in by_player.values():
+        if suggested[0].person_uuid is None:
+            assert [(row.rank, row.probability) for row in suggested] == [(None, None)]
+            continue
         probabilities = [row.probability for row in suggested]
         assert [row.rank for row in suggested] == list(range(1, len(suggested) + 1))
         assert len({row.person_uuid for row in suggested}) == len(suggested) <= identity_links.SUGGESTIONS

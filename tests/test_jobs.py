@@ -123,23 +123,21 @@ def test_ingesting_a_folder_twice_adds_nothing_and_quarantines_the_broken_file(s
 
 
 def test_a_correction_withdraws_deliveries_and_merging_again_changes_nothing(workspace):
-    space = workspace(
+    workspace(
         dim_match=[{"match_id": 1, "venue": "Old"}, {"match_id": 2, "venue": "Kept"}],
         ball_by_ball=deliveries({"match_id": 2}, {}, {}, {}, {"match_id": 4}),
-        # The document of match 2 is deliberately broken.
-        landing_files=inbox(
-            ("1.json", 0, document(6, venue="New")),
-            ("2.json", 0, "{"),
-            ("3.json", 0, document(1, 2)),
-            ("4.json", 0, "{}"),
-        ),
     )
-    for _ in range(2):
+    # The document of match 2 is deliberately broken.
+    bodies = {"1.json": document(6, venue="New"), "2.json": "{", "3.json": document(1, 2), "4.json": "{}"}
+    for sent_at in range(2):
+        space = workspace(landing_files=inbox(*((name, sent_at, body) for name, body in bodies.items())))
         ingestion.upsert_match_corrections(space)
         venues = rows_of(space.store.read("dim_match"), "match_id", "venue")
         assert venues == [(1, "New"), (2, "Kept"), (3, None), (4, None)]
         log = rows_of(space.store.read("ball_by_ball"), "delivery_seq", "match_id", "runs_total")
         assert log == [(1, 2, 0), (2, 1, 6), (3, 3, 1), (4, 3, 2)]
+    ingestion.upsert_match_corrections(space)
+    assert versions(space.store, "ball_by_ball") == 2
     assert rows_of(records.build_bowler_dot_balls(space).rows) == [(1, "Bo", 0), (2, "Bo", 1), (3, "Bo", 0)]
 
 

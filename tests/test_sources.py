@@ -2,9 +2,11 @@
 
 import csv
 import io
+import json
 import os
 import re
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -76,6 +78,8 @@ def test_only_strict_json_objects_are_documents(frame):
         "{} {}": "malformed_json",
         "{}, {}": "malformed_json",
         "{}]": "malformed_json",
+        "{},null]": "malformed_json",
+        '{},{"_seal":"0"}]': "malformed_json",
         "{'a': 1}": "malformed_json",
         '{"a": NaN}': "malformed_json",
         '{"a": [1,]}': "malformed_json",
@@ -84,6 +88,24 @@ def test_only_strict_json_objects_are_documents(frame):
     assert dict(rows_of(documents.unreadable_files(files), "body", "reason")) == bodies
 
 
+def test_damaged_documents_are_judged_as_the_standard_library_judges_them(frame):
+    dice, sound = Random(1), '{"a":[1,-2.5e3,{"b":null,"c":"x\\n\\u00e9"}],"info":{"teams":["p"],"season":20}}'
+
+    def damaged() -> str:
+        cut = dice.randrange(len(sound) + 1)
+        return sound[:cut] + dice.choice(["", *'{}[],:"\\ 0-.e/\t\n\xa0', "null"]) + sound[cut + dice.randrange(3) :]
+
+    def is_object(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    files = inbox(*(("1.json", 0, damaged()) for _ in range(5000)))
+    readable = documents.parse_versions(frame("landing_files", files))
+    assert rows_of(readable, "file_no") == [(file["file_no"],) for file in files if is_object(file["body"])]
+
+
 def test_a_field_of_the_wrong_type_does_not_cost_the_document(frame):
     files = frame("landing_files", inbox(("1.json", 0, document(4, 6, teams="Reds", event=3, venue="Oval"))))
     latest = documents.latest_documents(files)
@@ -121,6 +143,14 @@ def test_exports_are_read_as_the_standard_library_reads_them(spark, data_folder,
         assert_same_rows(rows_of(ingestion.conform_delivery_exports(spark, str(folder))), expected)
 
 
+def test_random_punctuation_is_split_as_the_standard_library_splits_it(frame):
+    dice, pieces = Random(1), ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "1", " ", ".0"]
+    bodies = ("batter,bowler,match_id,innings\n" + "".join(dice.choices(pieces, k=n % 14)) for n in range(5000))
+    files = inbox(*(("x.csv", 0, body) for body in bodies))
+    conformed = exports.export_deliveries(frame("landing_files", files))
+    assert rows_of(conformed) == [row for file in files for row in conform_by_hand(file)]
+
+
 def test_a_very_long_quoted_field_is_one_value(frame):
     name = 'a, ""b""\n' * 20_000
     files = frame("landing_files", inbox(("x.csv", 0, f'match_id,innings,batter,bowler\n1,1,"{name}",Bo')))
