@@ -58,8 +58,9 @@ def _exports(files: DataFrame) -> DataFrame:
     header = f"transform({_fields('get(records, 0)')}, heading -> {folded('heading')})"
 
     def place(name: str) -> str:
-        found = ", ".join(f"nullif(array_position(header, {quote(heading)}), 0)" for heading in HEADERS[name])
-        return f"int(coalesce({found})) AS {name}_at"
+        headings = f"array({', '.join(map(quote, HEADERS[name]))})"
+        preferred = f"get(filter({headings}, heading -> array_contains(header, heading)), 0)"
+        return f"int(array_position(header, {preferred})) AS {name}_at"
 
     lacking = {what: " AND ".join(f"{name}_at IS NULL" for name in names) for what, names in REQUIRED.items()}
     return (
