@@ -67,7 +67,7 @@ def build_match_uuid_map(workspace: Workspace) -> JobResult:
     enforce_unique(["player_id"], dim_player=players)
     listed = documents.listed_people(documents.latest_documents(read_inbox(workspace.inputs), "info"))
     uuid_map = workspace.store.write("match_player_uuid_map", identity.with_linked_players(listed, players))
-    audit = workspace.store.write("player_uuid_audit", identity.uuid_audit(uuid_map, players))
+    audit = workspace.store.write("match_player_uuid_audit", identity.uuid_audit(uuid_map, players))
     return JobResult(
         uuid_map,
         reports={
@@ -114,16 +114,9 @@ def upsert_match_corrections(workspace: Workspace) -> JobResult:
         last_seq = kept.selectExpr("coalesce(max(delivery_seq), 0)").first()[0]
         return stack([kept, corrections.continue_log(received_balls, last_seq)])
 
-    def stage(table: str, merge: Callable[[], DataFrame]) -> Version | None:
-        current = workspace.store.latest(table)
-        return None if current and current.labels.get("inbox") == inbox else workspace.store.stage(table, merge())
-
-    merges = {"dim_match": merged_matches, "ball_by_ball": merged_balls}
-    for version in workspace.side_by_side(*(partial(stage, *merge) for merge in merges.items())):
-        if version:
-            workspace.store.publish(version, inbox=inbox)
+    merged = _publish_merges(workspace, inbox, dim_match=merged_matches, ball_by_ball=merged_balls)
     stored_ids = matches.selectExpr("match_id").union(balls.selectExpr("match_id"))
-    outcome = corrections.merge_outcome(stored_ids, received, *map(workspace.store.read, merges))
+    outcome = corrections.merge_outcome(stored_ids, received, *merged)
     return JobResult(
         outcome,
         reports={
@@ -133,6 +126,20 @@ def upsert_match_corrections(workspace: Workspace) -> JobResult:
     )
 
 
+def _publish_merges(workspace: Workspace, inbox: str, **merges: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Write the tables that lack this ``inbox``, publish them once all are written, and return every table."""
+    store = workspace.store
+
+    def stage(table: str) -> Version | None:
+        current = store.latest(table)
+        return None if current and current.labels.get("inbox") == inbox else store.stage(table, merges[table]())
+
+    staged = workspace.side_by_side(*(partial(stage, table) for table in merges))
+    for version in filter(None, staged):
+        store.publish(version, inbox=inbox)
+    return [store.read(table) for table in merges]
+
+
 def rebuild_from_documents(workspace: Workspace, *, run_id: str | None = None) -> JobResult:
     """Go from raw documents to career totals per registry identity, checking and storing every stage.
 

@@ -105,12 +105,17 @@ class Tables:
         """The table, or no rows if it is absent."""
         if self.find(table):
             return self.read(table)
+        log.warning("%s is absent and counts as empty", table)
         nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in TABLES[table].items()]
         return self.spark.range(0).selectExpr(*nulls)
 
     def read_stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream, including those that are added later."""
-        path = self.locate(table).path
+        location = self.locate(table)
+        path = location.path
+        if location.format == "parquet":
+            # There are files already, so an absent column can stop the job before it reaches the stream's state.
+            self.read(table)
         if not Files(self.spark, path).is_folder(path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"

@@ -16,10 +16,10 @@ class LiveTable:
     """The latest row per ``key`` of everything that has been upserted, kept under ``<root>/live``.
 
     A batch writes only the rows it changed, as one more part, and reading picks each key's row from
-    the latest part. Beyond ``max_parts`` the parts are rewritten as one.
+    the latest part. Beyond ``max_parts`` the parts are rewritten as one. Readers need no key.
     """
 
-    def __init__(self, store: TableStore, name: str, key: Sequence[str], max_parts: int = MAX_PARTS):
+    def __init__(self, store: TableStore, name: str, key: Sequence[str] = (), max_parts: int = MAX_PARTS):
         self._store = TableStore(store.spark, f"{store.root}/live")
         self._name = name
         self._key = key
@@ -33,19 +33,21 @@ class LiveTable:
         version = self._store.stage(self._name, changes.withColumn("part_no", F.lit(len(earlier))))
         parts = [*earlier, _folder_name(version)]
         if len(parts) > self._max_parts:
-            whole = self._latest_rows(parts, version.schema).withColumn("part_no", F.lit(0))
+            whole = self._latest_rows(parts, self._key, version.schema).withColumn("part_no", F.lit(0))
             version = self._store.stage(self._name, whole)
             parts = [_folder_name(version)]
-        self._store.publish(version, parts=parts, batch=batch_id)
+        self._store.publish(version, parts=parts, key=list(self._key), batch=batch_id)
 
     def read(self) -> DataFrame | None:
         """The table as of the last finished batch, or None before the first."""
         current = self._store.latest(self._name)
-        return self._latest_rows(current.labels["parts"], current.schema).drop("part_no") if current else None
+        if current is None:
+            return None
+        return self._latest_rows(current.labels["parts"], current.labels["key"], current.schema).drop("part_no")
 
-    def _latest_rows(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+    def _latest_rows(self, parts: Sequence[str], key: Sequence[str], schema: StructType) -> DataFrame:
         rows = self._store.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
-        return first_per_key(rows, self._key, ["part_no DESC"]) if len(parts) > 1 else rows
+        return first_per_key(rows, key, ["part_no DESC"]) if len(parts) > 1 else rows
 
 
 def _folder_name(version: Version) -> str:

@@ -1,11 +1,14 @@
 """The live tables end up the same for any order, batching and restart."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scorebook.errors import MissingInput
 from scorebook.plans.workspace import Workspace
 from scorebook.queries.definitions import definition
 from scorebook.sources import documents
@@ -52,6 +55,39 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, awkward_folde
         assert rows_of(quarantined) == rows_of(documents.unreadable_files(space.inputs.read(table)))
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, workspace, tmp_path):
+    space = workspace()
+    source = tmp_path / "in" / "provider_profiles"
+    source.mkdir()
+    live = LiveTable(space.store, "best_profiles")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.stream_provider_profiles, space, every_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for order, role in enumerate(["Bowler", "nan"]):
+                fetch = {"source_order": order, "provider": "almanac", "key_profile": "7.0", "role": role}
+                # Spark ignores hidden files, so it never sees this one half written.
+                pq.write_table(arrow_table("provider_profiles", [fetch]), source / ".arriving")
+                (source / ".arriving").rename(source / f"{order}.parquet")
+                # The first wait may be ended by a look at the folder that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert rows_of(live.read(), "key_profile", "role", "fetches") == [("7", "Bowler", order + 1)]
+        finally:
+            query.stop()
+        assert job.result().rows.count() == 1
+
+
+def test_a_stream_that_lacks_a_column_does_not_start(workspace, tmp_path):
+    space = workspace()
+    without_runs = arrow_table("ball_by_ball", deliveries({})).drop_columns("runs_total")
+    pq.write_table(without_runs, tmp_path / "in" / "ball_by_ball.parquet")
+    with pytest.raises(MissingInput, match="runs_total"):
+        jobs.stream_innings_scoreboard(space)
+
+
 def test_a_batch_without_a_countable_ball_leaves_an_empty_scoreboard(workspace):
     assert jobs.stream_innings_scoreboard(workspace(ball_by_ball=deliveries({"ball": None}))).rows.isEmpty()
 
