@@ -120,7 +120,8 @@ def fit_quality_model(
         return design.T @ np.column_stack([design, batch["label"].to_numpy()])
 
     equations = sum_over_batches(examples, normal_equations, (dimensions + 1, dimensions + 2))
-    inverse = np.linalg.inv(equations[:, :-1] + penalty * np.eye(dimensions + 1))
+    # By eigenvalues: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark's has.
+    inverse = np.linalg.pinv(equations[:, :-1] + penalty * np.eye(dimensions + 1), hermitian=True)
     weights = inverse @ equations[:, -1]
 
     def left_out_score(statistics: pa.Array, label: pa.Array) -> pa.Array:
