@@ -13,12 +13,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.sql import named, one_of, quote
+from scorebook.functions.sql import named, quote
 from scorebook.llm.license_texts import TEMPLATES
 from scorebook.operators.joins import look_up
 from scorebook.session import materialize
 
 UNRECOGNISED = "NOASSERTION"
+# What makes a passage a header. Without it a line of German such as "Mit." would pass for a licence.
+LICENSING_WORDS = r"(?i)licen[cs]|copyright|rights|permission|redistribut|domain"
 
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
@@ -47,22 +49,6 @@ class TemplateVectors:
                 length = math.hypot(*weights.values())
                 self.vectors.append((name, {term: weight / length for term, weight in weights.items()}))
 
-    def cues(self, min_similarity: float) -> list[str]:
-        """Terms of which a passage needs one to reach ``min_similarity`` with any template.
-
-        A cosine is at most the length of that part of the template which the passage shares. Long
-        terms are rare in other text, so they are taken first, until the rest falls short.
-        """
-        cues = set()
-        for _, vector in self.vectors:
-            rest = sum(weight**2 for term, weight in vector.items() if term not in cues)
-            for term in sorted(vector.keys() - cues, key=lambda term: (-len(term) * vector[term], term)):
-                if rest + 1e-9 < min_similarity**2:
-                    break
-                cues.add(term)
-                rest -= vector[term] ** 2
-        return sorted(cues)
-
     def postings(self, spark: SparkSession) -> DataFrame:
         """Each ``term`` with its ``rarity`` and its weights in the ``templates``."""
         entries = {term: {"term": term, "rarity": rarity, "templates": []} for term, rarity in self.rarity.items()}
@@ -75,7 +61,10 @@ class TemplateVectors:
 
 
 def scan_licenses(
-    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_similarity: float = 0.7
+    files: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    min_similarity: float = 0.7,
+    header_pattern: str = LICENSING_WORDS,
 ) -> DataFrame:
     """For each row of ``repo``, ``path`` and ``text``: its ``license``, the ``similarity`` and where it is stated.
 
@@ -91,7 +80,7 @@ def scan_licenses(
     key = {"_repo": F.expr("ifnull(string(repo), '')"), "_path": F.expr("ifnull(path, '')")}
     keyed = files.withColumns(key)
     texts = keyed.selectExpr("_repo AS repo", "_path AS path", "text")
-    notices = match_notices(texts, TemplateVectors(templates), min_similarity)
+    notices = match_notices(headers(texts, header_pattern), TemplateVectors(templates), min_similarity)
     unrecognised = texts.where(F.col("path").rlike(_LICENSE_FILE)).selectExpr(
         "repo", "path", f"struct(0D AS evidence, '{UNRECOGNISED}' AS license, double(NULL) AS similarity) AS notice"
     )
@@ -111,35 +100,34 @@ def scan_licenses(
     return decided.drop(*key, "_directory", "_own", "_inherited")
 
 
-def match_notices(files: DataFrame, templates: TemplateVectors, min_similarity: float) -> DataFrame:
-    """``repo``, ``path`` and the best ``notice`` of each passage that is close enough to a template.
+def headers(files: DataFrame, pattern: str) -> DataFrame:
+    """``repo``, ``path`` and ``text`` of each passage in which ``pattern`` is found; nothing else is ever shuffled.
 
-    A header can stand anywhere, so every line, paragraph and block of comments is a passage, and so
-    is the whole of a licence file. Passages without a cue cannot match and are never shuffled.
+    A header can stand anywhere in a text, so every line, paragraph and block of comments is a
+    passage, and so is the whole of a licence file.
     """
-    is_cue = one_of("term", templates.cues(min_similarity))
-
-    def terms(text: str) -> str:
-        return f"regexp_extract_all(lower({text}), {quote(_TERM)}, 0)"
-
     cuts = (
         r"split(text, '\n')",
         r"split(text, '\n\\s*\n')",
         f"regexp_extract_all(text, {quote(_COMMENT_BLOCK)}, 0)",
         f"if(path RLIKE {quote(_LICENSE_FILE)}, array(text), array())",
     )
+    speaks_of_licensing = F.col("text").rlike(pattern)
+    passages = f"explode(array_distinct(concat({', '.join(cuts)}))) AS text"
+    return files.where(speaks_of_licensing).selectExpr("repo", "path", passages).where(speaks_of_licensing)
+
+
+def match_notices(passages: DataFrame, templates: TemplateVectors, min_similarity: float) -> DataFrame:
+    """``repo``, ``path`` and a ``notice`` for each passage and each template that is close enough to it.
+
+    One shuffle by file serves all the groupings.
+    """
     passage = "repo", "path", "passage"
-    passages = (
-        files.where(f"exists({terms('text')}, term -> {is_cue})")
-        .selectExpr("repo", "path", f"explode(array_distinct(concat({', '.join(cuts)}))) AS text")
-        .selectExpr("repo", "path", f"{terms('text')} AS terms")
-        .where(f"exists(terms, term -> {is_cue})")
-        .repartition("repo", "path")
-        .distinct()
-    )
-    counts = passages.selectExpr("repo", "path", "xxhash64(terms) AS passage", "explode(terms) AS term")
-    counts = counts.groupBy(*passage, "term").count()
-    weighted = counts.join(F.broadcast(templates.postings(files.sparkSession)), "term", "left").selectExpr(
+    terms = f"explode(regexp_extract_all(lower(text), {quote(_TERM)}, 0)) AS term"
+    once = passages.repartition("repo", "path").distinct()
+    occurrences = once.selectExpr("*", "xxhash64(text) AS passage").selectExpr(*passage, terms)
+    counts = occurrences.groupBy(*passage, "term").count()
+    weighted = counts.join(F.broadcast(templates.postings(once.sparkSession)), "term", "left").selectExpr(
         *passage, "templates", f"(1 + ln(count)) * ifnull(rarity, {templates.unknown_rarity}D) AS weight"
     )
     normed = weighted.selectExpr("*", f"sqrt(sum(weight * weight) OVER (PARTITION BY {', '.join(passage)})) AS length")
