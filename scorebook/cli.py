@@ -12,6 +12,7 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from scorebook.catalog import JOBS, QUERIES
@@ -30,13 +31,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(message)s")
     logging.getLogger("scorebook").setLevel(logging.INFO)
     spark = spark or build_session(arguments.master)
-    workspace = Workspace(spark, Places((arguments.input,), dict(arguments.table)), arguments.output)
+    places = Places((arguments.input,), dict(arguments.table), splittable=arguments.splittable)
+    workspace = Workspace(spark, places, arguments.output)
     try:
         result = _run(workspace, arguments)
         _report(workspace, arguments.command, result)
         problems = result.refusals
     except ScorebookError as error:
         problems = [str(error)]
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith(("UNRESOLVED_COLUMN", "UNRESOLVED_USING_COLUMN")):
+            raise
+        problems = [f"an input lacks a column that the job uses: {str(error).splitlines()[0]}"]
     for problem in problems:
         print(f"{arguments.command}: {problem}", file=sys.stderr)
     return 1 if problems else 0
@@ -70,8 +76,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--table", action="append", type=_table_path, metavar="NAME=PATH", help="an input that lies elsewhere"
         )
+        command.add_argument(
+            "--splittable", action="append", metavar="NAME", help="a CSV input that has no line breaks inside values"
+        )
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
-        command.set_defaults(table=[])
+        command.set_defaults(table=[], splittable=[])
         return command
 
     query = add_command("query", "Store the result of one query.")

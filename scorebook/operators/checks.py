@@ -27,16 +27,18 @@ def dangling(rows: DataFrame, foreign_key: str, target: DataFrame, key: str) ->
     return used.join(target.selectExpr(f"{key} AS {foreign_key}").distinct(), foreign_key, "left_anti")
 
 
-def changes(before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str], entity: str) -> DataFrame:
-    """How two states of a table differ in ``columns``, compared as text with empty equal to null.
+def changes(
+    before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str], entity: str, *, exact: bool = False
+) -> DataFrame:
+    """How two states of a table differ in ``columns``, compared as text; unless ``exact``, empty equals null.
 
     ``change`` is ``filled``, ``erased`` or ``altered``. A key in one state only gives a single row,
     ``<entity>_lost`` or ``<entity>_added``, under the name of its last column.
     """
 
     def state(rows: DataFrame, name: str) -> DataFrame:
-        texts = ", ".join(non_empty(f"string({column(compared)})") for compared in columns)
-        return rows.selectExpr(*key, f"array({texts}) AS {name}")
+        texts = [f"string({column(compared)})" for compared in columns]
+        return rows.selectExpr(*key, f"array({', '.join(texts if exact else map(non_empty, texts))}) AS {name}")
 
     def change(name: str, old: str, new: str, kind: str) -> str:
         return f"struct({quote(name)} AS column_name, {old} AS old_value, {new} AS new_value, {kind} AS change)"

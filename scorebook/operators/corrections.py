@@ -10,22 +10,32 @@ from scorebook.operators.joins import look_up, stack
 from scorebook.operators.ordering import first_per_key, number_through
 from scorebook.operators.players import CAREER_COUNTS
 from scorebook.operators.teams import TEAM_SCORE
+from scorebook.session import materialize
 
 # In a document the kinds of extras are keys, so they are compared whole.
 _HAS_NO_ILLEGAL_KEY = "(arrays_overlap(split(extras_type, ','), array('wides', 'noballs')) IS NOT TRUE)"
 
 
-def ball_changes(balls: DataFrame, received: DataFrame, received_balls: DataFrame) -> DataFrame:
-    """Ball by ball, how the ``received`` matches differ from what the log holds for them.
+def ball_changes(balls: DataFrame, replaced: DataFrame, received_balls: DataFrame) -> DataFrame:
+    """Ball by ball, how the documents of the ``replaced`` matches differ from what the log holds for them.
 
-    Matches that the log lacks are left out, as are balls without a number. Of a repeated ball the
-    first copy is compared.
+    The first copy of each numbered ball is compared. Any other stored row is lost, and any other
+    received row is added. ``delivery_seq`` says which stored row a change concerns.
     """
-    stored = balls.join(received.selectExpr("match_id"), "match_id", "left_semi")
-    corrected = received_balls.join(stored.selectExpr("match_id").distinct(), "match_id", "left_semi")
-    before = first_per_key(stored.dropna(subset=list(BALL)), BALL, ["delivery_seq"])
-    after = first_per_key(corrected.dropna(subset=list(BALL)), BALL, ["seq"])
-    return changes(before, after, BALL, [name for name in after.columns if name not in (*BALL, "seq")], "ball")
+
+    def of_replaced(rows: DataFrame) -> DataFrame:
+        return materialize(rows.join(replaced.selectExpr("match_id"), "match_id", "left_semi"))
+
+    def first_and_others(rows: DataFrame, order: str, change: str) -> tuple[DataFrame, DataFrame]:
+        first = first_per_key(rows.dropna(subset=list(BALL)), BALL, [order])
+        others = rows.join(first.selectExpr("match_id", order), ["match_id", order], "left_anti")
+        return first, others.selectExpr(*BALL, order, "'ball' AS column_name", f"'{change}' AS change")
+
+    before, lost = first_and_others(of_replaced(balls), "delivery_seq", "ball_lost")
+    after, added = first_and_others(of_replaced(received_balls), "seq", "ball_added")
+    compared = changes(before, after, BALL, [name for name in after.columns if name not in (*BALL, "seq")], "ball")
+    traced = compared.join(before.selectExpr(*BALL, "delivery_seq"), list(BALL), "left")
+    return stack([traced, lost, added]).select(*BALL, "delivery_seq", *compared.columns[len(BALL) :])
 
 
 def untouched(rows: DataFrame, received: DataFrame) -> DataFrame:
@@ -39,11 +49,14 @@ def continue_log(deliveries: DataFrame, last_seq: int) -> DataFrame:
 
 
 def merge_outcome(stored_ids: DataFrame, received: DataFrame, matches: DataFrame, balls: DataFrame) -> DataFrame:
-    """Per match of the merged ``matches`` and ``balls``: what the merge did to it, and its totals now."""
+    """Per match of the merged ``matches`` and ``balls``: what the merge did to it, and its totals now.
+
+    ``stored_ids`` has one row for each match that was there before.
+    """
     score = {name: TEAM_SCORE[name] for name in ("deliveries", "runs", "wickets")}
     actions = (
         received.selectExpr("match_id")
-        .join(stored_ids.selectExpr("match_id", "true AS was_stored").distinct(), "match_id", "left")
+        .join(stored_ids.selectExpr("match_id", "true AS was_stored"), "match_id", "left")
         .selectExpr("match_id", "nvl2(was_stored, 'replaced', 'inserted') AS action")
     )
     return (

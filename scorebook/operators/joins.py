@@ -15,10 +15,14 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Spark broadcasts the table if its measured size allows, and otherwise splits hot keys over
     several tasks. It only splits them if both sides come straight from the join's own shuffle,
-    which a table that was just grouped by the key does not. The ``coalesce`` merges no partitions;
-    it makes Spark forget that grouping.
+    which a table that was just grouped by the key does not.
     """
-    return rows.join(table.coalesce(_ALL_PARTITIONS), on if isinstance(on, str) else list(on), how)
+    return rows.join(forget_partitioning(table), on if isinstance(on, str) else list(on), how)
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same partitions, of which Spark no longer knows by what key they were made."""
+    return rows.coalesce(_ALL_PARTITIONS)
 
 
 def unambiguous(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:

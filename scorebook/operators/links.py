@@ -6,9 +6,9 @@ A link table has one row per ``match_id`` and ``fact_name``, with its ``player_i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.sql import named, quote
+from scorebook.functions.sql import named, one_of, quote
 from scorebook.functions.text import without_namesake_suffix
-from scorebook.operators.joins import look_up, unambiguous
+from scorebook.operators.joins import forget_partitioning, look_up, stack, unambiguous
 from scorebook.operators.profiling import metrics
 
 # The decisions that carry an id: split a namesake off, or give a person with two ids only one.
@@ -16,6 +16,7 @@ SPLIT = "CREATE_NEW_ID"
 CANONICAL = "USE_CANONICAL_ID"
 
 LINK_KEY = ("match_id", "fact_name")
+MAP_KEY = ("match_id", "short_name", "person_uuid", "final_player_id")
 
 
 def match_links(people: DataFrame) -> DataFrame:
@@ -32,15 +33,37 @@ def with_player_id(
     return look_up(rows, ids, ["match_id", name], "left" if keep_unlinked else "inner")
 
 
-def apply_decisions(people: DataFrame, decisions: DataFrame, action: str) -> DataFrame:
-    """``people`` with ``final_player_id`` set by each UUID's latest ``action`` decision that has an id."""
-    decided = (
-        decisions.where(f"action = {quote(action)} AND new_player_id IS NOT NULL")
-        .groupBy("person_uuid")
-        .agg(*named(decided_id="max_by(new_player_id, source_order)"))
+def apply_decisions(people: DataFrame, decisions: DataFrame, *actions: str) -> DataFrame:
+    """``people`` with ``final_player_id`` set by the decision of one of the ``actions`` on their UUID, if any."""
+    decided = look_up(people, _decided_ids(decisions, *actions), "person_uuid")
+    return decided.withColumn("final_player_id", F.expr("coalesce(decided_id, final_player_id)")).drop("decided_id")
+
+
+def _decided_ids(decisions: DataFrame, *actions: str) -> DataFrame:
+    """Each UUID's latest decision that has an id. A canonical id beats a split, whichever came later."""
+    strongest = f"max_by(new_player_id, struct(action = {quote(CANONICAL)}, source_order))"
+    usable = decisions.where(f"{one_of('action', actions)} AND new_player_id IS NOT NULL")
+    return usable.groupBy("person_uuid").agg(*named(decided_id=strongest))
+
+
+def resolve_people(people: DataFrame, landed: DataFrame, players: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The identity map in which the ``landed`` people replace the stored ones of their match, with each id's ``basis``.
+
+    A landed person takes the only id that ``people`` has for their UUID, or else that of the only
+    player of their name. A decision overrides any id.
+    """
+    by_uuid = unambiguous(people, ["person_uuid"], "final_player_id")
+    by_name = unambiguous(players, ["short_name"], "player_id")
+    linked = look_up(look_up(landed, by_uuid, "person_uuid"), by_name, "short_name").selectExpr(
+        *landed.columns, "coalesce(final_player_id, player_id) AS id", "nvl2(final_player_id, 'uuid', 'name') AS link"
+    )
+    stored = look_up(people, landed.selectExpr("match_id").distinct(), "match_id", "left_anti").selectExpr(
+        *landed.columns, "final_player_id AS id", "'stored' AS link"
     )
-    final_id = F.expr("coalesce(decided_id, final_player_id)")
-    return look_up(people, decided, "person_uuid").withColumn("final_player_id", final_id).drop("decided_id")
+    decided = look_up(stack([stored, linked]), _decided_ids(decisions, SPLIT, CANONICAL), "person_uuid")
+    basis = "CASE WHEN decided_id IS NOT NULL THEN 'decision' WHEN id IS NULL THEN 'unresolved' ELSE link END"
+    resolved = decided.selectExpr(*landed.columns, "coalesce(decided_id, id) AS final_player_id", f"{basis} AS basis")
+    return forget_partitioning(resolved).distinct()
 
 
 def safe_crosswalk(people: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -68,7 +91,7 @@ def apply_splits(people: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def apply_all_decisions(people: DataFrame, decisions: DataFrame) -> DataFrame:
     """``people`` after splits and canonical ids; where a UUID has both, the canonical id wins."""
-    return apply_decisions(apply_decisions(people, decisions, SPLIT), decisions, CANONICAL)
+    return apply_decisions(people, decisions, SPLIT, CANONICAL)
 
 
 def relinked_players(old_links: DataFrame, new_links: DataFrame) -> DataFrame:
@@ -94,10 +117,14 @@ def propose_canonical_ids(people: DataFrame) -> DataFrame:
     )
 
 
+def split_ids(decisions: DataFrame) -> DataFrame:
+    """Each ``player_id`` that a split created."""
+    return decisions.where(f"action = {quote(SPLIT)}").selectExpr("new_player_id AS player_id").distinct()
+
+
 def rows_under_split_ids(people: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``people`` whose player id was created by a split."""
-    split_ids = decisions.where(f"action = {quote(SPLIT)}").selectExpr("new_player_id AS final_player_id")
-    return look_up(people, split_ids.distinct(), "final_player_id", "left_semi")
+    return look_up(people, split_ids(decisions).toDF("final_player_id"), "final_player_id", "left_semi")
 
 
 def resolution_metrics(people: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -1,57 +1,48 @@
 """Jobs that turn received files into tables. Each reads ``landing_files`` or a folder of such files."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from scorebook.functions.scoring import INNINGS
 from scorebook.operators import corrections, identity
 from scorebook.operators.checks import enforce_unique
-from scorebook.operators.joins import stack
 from scorebook.operators.profiling import counts_by
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources import documents, exports
 from scorebook.sources.inbox import fingerprint, raw_folder, read_inbox
-from scorebook.sources.store import Version
 
 QUARANTINE = "quarantined_files"
 
 
-def _quarantine(workspace: Workspace, files: DataFrame) -> DataFrame:
-    return workspace.store.write(QUARANTINE, documents.unreadable_files(files))
+def inbox_fingerprint(workspace: Workspace) -> str:
+    """A value that changes whenever the received files do."""
+    folder = raw_folder(workspace.inputs)
+    return fingerprint(workspace.spark, [folder] if folder else workspace.inputs.paths("landing_files"))
 
 
-def _inbox_fingerprint(workspace: Workspace) -> str:
-    inbox = raw_folder(workspace.inputs) or workspace.inputs.locate("landing_files").path
-    return fingerprint(workspace.spark, [inbox])
-
-
-def _matches(files: DataFrame) -> DataFrame:
-    return documents.matches(documents.latest_documents(files, "info"))
-
-
-def _deliveries(files: DataFrame) -> DataFrame:
-    return documents.deliveries(documents.latest_documents(files, "innings"))
-
-
-def _ingest(workspace: Workspace, table: str, flatten: Callable[[DataFrame], DataFrame]) -> JobResult:
+def _ingest(workspace: Workspace, table: str, part: str, flatten: Callable[[DataFrame], DataFrame]) -> JobResult:
+    """Each file is judged once, and only the winning versions are parsed."""
     files = read_inbox(workspace.inputs)
+    judged = materialize(documents.judge(files))
+    latest = documents.parse(files, documents.latest_versions(judged), part)
     stored, unreadable = workspace.side_by_side(
-        partial(workspace.store.write, table, flatten(files)), partial(_quarantine, workspace, files)
+        partial(workspace.store.write, table, flatten(latest)),
+        partial(workspace.store.write, QUARANTINE, documents.unreadable_files(judged)),
     )
     return JobResult(stored, reports={"quarantined": lambda: counts_by(unreadable, "reason")})
 
 
 def ingest_matches(workspace: Workspace) -> JobResult:
     """Store the match table from the latest readable document of each match."""
-    return _ingest(workspace, "document_matches", _matches)
+    return _ingest(workspace, "document_matches", "info", documents.matches)
 
 
 def ingest_deliveries(workspace: Workspace) -> JobResult:
     """Store one row per ball, in playing order, from the latest readable document of each match."""
-    return _ingest(workspace, "document_deliveries", _deliveries)
+    return _ingest(workspace, "document_deliveries", "innings", documents.deliveries)
 
 
 def conform_delivery_exports(workspace: Workspace) -> JobResult:
@@ -67,7 +58,7 @@ def build_match_uuid_map(workspace: Workspace) -> JobResult:
     enforce_unique(["player_id"], dim_player=players)
     listed = documents.listed_people(documents.latest_documents(read_inbox(workspace.inputs), "info"))
     uuid_map = workspace.store.write("match_player_uuid_map", identity.with_linked_players(listed, players))
-    audit = workspace.store.write("match_player_uuid_audit", identity.uuid_audit(uuid_map, players))
+    audit = workspace.store.write("match_player_uuid_audit", identity.uuid_audit(uuid_map, players, list_uuids=False))
     return JobResult(
         uuid_map,
         reports={
@@ -79,83 +70,23 @@ def build_match_uuid_map(workspace: Workspace) -> JobResult:
     )
 
 
-def preview_match_corrections(workspace: Workspace) -> JobResult:
-    """Store, ball by ball, what merging the documents would change in the stored matches. Nothing is merged."""
-    files = read_inbox(workspace.inputs)
-    changes = corrections.ball_changes(
-        workspace.maintained("ball_by_ball"), materialize(_matches(files)), _deliveries(files)
-    )
-    stored = workspace.store.write("match_correction_preview", changes)
-    return JobResult(stored, reports={"changes": lambda: counts_by(stored, "column_name", "change")})
-
-
-def upsert_match_corrections(workspace: Workspace) -> JobResult:
-    """Merge the documents into the stored ``dim_match`` and ``ball_by_ball``, replacing whole matches.
-
-    A document stands for all of its match, so deliveries that it no longer has are withdrawn, and
-    merging it again changes nothing. A table that already has these very files is not rewritten.
-    """
-    # The fingerprint comes first, so that a file arriving in between is never taken for merged.
-    inbox = _inbox_fingerprint(workspace)
-    files = read_inbox(workspace.inputs)
-    received, received_balls, unreadable, matches, balls = workspace.side_by_side(
-        lambda: materialize(_matches(files)),
-        lambda: materialize(_deliveries(files)),
-        partial(_quarantine, workspace, files),
-        partial(workspace.maintained, "dim_match"),
-        partial(workspace.maintained, "ball_by_ball"),
-    )
-
-    def merged_matches() -> DataFrame:
-        return stack([corrections.untouched(matches, received), received.drop("file_no")])
-
-    def merged_balls() -> DataFrame:
-        kept = corrections.untouched(balls, received)
-        last_seq = kept.selectExpr("coalesce(max(delivery_seq), 0)").first()[0]
-        return stack([kept, corrections.continue_log(received_balls, last_seq)])
-
-    merged = _publish_merges(workspace, inbox, dim_match=merged_matches, ball_by_ball=merged_balls)
-    stored_ids = matches.selectExpr("match_id").union(balls.selectExpr("match_id"))
-    outcome = corrections.merge_outcome(stored_ids, received, *merged)
-    return JobResult(
-        outcome,
-        reports={
-            "actions": lambda: counts_by(outcome, "action"),
-            "quarantined": lambda: counts_by(unreadable, "reason"),
-        },
-    )
-
-
-def _publish_merges(workspace: Workspace, inbox: str, **merges: Callable[[], DataFrame]) -> list[DataFrame]:
-    """Write the tables that lack this ``inbox``, publish them once all are written, and return every table."""
-    store = workspace.store
-
-    def stage(table: str) -> Version | None:
-        current = store.latest(table)
-        return None if current and current.labels.get("inbox") == inbox else store.stage(table, merges[table]())
-
-    staged = workspace.side_by_side(*(partial(stage, table) for table in merges))
-    for version in filter(None, staged):
-        store.publish(version, inbox=inbox)
-    return [store.read(table) for table in merges]
-
-
 def rebuild_from_documents(workspace: Workspace, *, run_id: str | None = None) -> JobResult:
     """Go from raw documents to career totals per registry identity, checking and storing every stage.
 
     Started again under the same ``run_id`` it continues after the last finished stage. By default
     the id is taken from the input files, so changed files start a new run.
     """
-    run_id = run_id or _inbox_fingerprint(workspace)
+    run_id = run_id or inbox_fingerprint(workspace)
 
     def stage(table: str, key: tuple[str, ...], build: Callable, *inputs: DataFrame) -> Callable[[], DataFrame]:
         return partial(workspace.publish_once, run_id, table, partial(build, *inputs), key)
 
     files = read_inbox(workspace.inputs)
-    latest, unreadable = workspace.side_by_side(
-        stage("match_documents", ("match_id",), documents.latest_documents, files),
-        stage(QUARANTINE, ("file_no",), documents.unreadable_files, files),
-    )
+    judged = cache(lambda: materialize(documents.judge(files)))
+    unreadable = stage(QUARANTINE, ("file_no",), lambda: documents.unreadable_files(judged()))()
+    latest = stage(
+        "match_documents", ("match_id",), lambda: documents.parse(files, documents.latest_versions(judged()))
+    )()
     _, deliveries, uuids = workspace.side_by_side(
         stage("document_matches", ("match_id",), documents.matches, latest),
         stage("document_deliveries", ("match_id", "seq"), documents.deliveries, latest),

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,14 @@ from scorebook.operators.checks import enforce, repeated_keys
 from scorebook.session import scratch_folder, side_by_side
 from scorebook.sources.formats import Format
 from scorebook.sources.store import TableStore
-from scorebook.sources.tables import Places, Source, Tables
+from scorebook.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+RESOLVED_MAP = "match_people_resolved"
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -34,14 +36,16 @@ class Workspace:
     """The input tables at ``source`` and the store at ``target``. Input files are never changed.
 
     Once a job has stored its own version of an input, such as the enriched dimension or the
-    corrected deliveries, ``inputs`` reads that one. ``received`` only ever reads the source.
+    corrected deliveries, ``inputs`` reads that one, and the resolved identity map takes the place of
+    ``match_people``. ``received`` only ever reads the source.
     """
 
     def __init__(self, spark: SparkSession, source: Source, target: str):
         self.spark = spark
         self.store = TableStore(spark, target)
         self.received = Tables(spark, source)
-        self.inputs = Tables(spark, Places((target, *self.received.places.folders), self.received.places.paths))
+        folders, successors = (target, *self.received.places.folders), {"match_people": RESOLVED_MAP}
+        self.inputs = Tables(spark, replace(self.received.places, folders=folders, successors=successors))
 
     @classmethod
     def temporary(cls, spark: SparkSession, source: Source) -> Self:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans import ingestion as jobs
+from scorebook.plans import merging
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.tables import Source
 from scorebook.streaming import jobs as streams
@@ -30,12 +31,12 @@ def build_match_uuid_map(spark: SparkSession, source: Source) -> DataFrame:
 
 def preview_match_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Every ball and value in which a stored match differs from its latest document."""
-    return jobs.preview_match_corrections(Workspace.temporary(spark, source)).rows
+    return merging.preview_match_corrections(Workspace.temporary(spark, source)).rows
 
 
 def upsert_match_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Every match after the documents are merged into the stored tables, and what happened to it."""
-    return jobs.upsert_match_corrections(Workspace.temporary(spark, source)).rows
+    return merging.upsert_match_corrections(Workspace.temporary(spark, source)).rows
 
 
 def rebuild_from_documents(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,11 +3,16 @@
 ``files`` is the inbox. ``documents`` has one row per match: ``match_id``, ``file_no``, ``info``, ``innings``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorebook.functions.parsing import exact_date
 from scorebook.functions.sql import named, quote
 from scorebook.functions.text import is_blank, non_blank
+from scorebook.operators.ordering import first_per_key
+from scorebook.session import materialize
 
 INFO = """struct<
     dates: array<string>, match_type: string, gender: string, season: string, venue: string, city: string,
@@ -18,12 +23,13 @@ INNINGS = """array<struct<team: string, overs: array<struct<`over`: int, deliver
     extras: map<string, string>,
     wickets: array<struct<player_out: string, kind: string>>>>>>>>"""
 PARTS = {"info": INFO, "innings": INNINGS}
+DIGEST = "xxhash64(body)"
 
 # Spark's parser accepts a few things that are not JSON and stops reading after the first value. So the
 # options are turned off, and the body is parsed as the first of two list elements. The second holds
 # the body's hash, which the body cannot contain: finding it proves that every character was read.
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_SEAL = "string(xxhash64(body))"
+_SEAL = f"string({DIGEST})"
 _SEALED = f"""concat('[', body, ',{{"_seal":"', {_SEAL}, '"}}]')"""
 _ELEMENTS = f"from_json({_SEALED}, 'array<struct<_seal: string>>', {_STRICT})"
 _IS_IN_PLACE = f"(element, place) -> if(place = 0, element IS NOT NULL, element._seal = {_SEAL})"
@@ -36,27 +42,47 @@ def match_files(files: DataFrame) -> DataFrame:
     return files.selectExpr(f"try_cast({digits} AS BIGINT) AS match_id", "*").where("match_id IS NOT NULL")
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The match files that are no JSON object, whole, with the ``reason``."""
-    reason = rf"""CASE WHEN {is_blank("body")} THEN 'empty'
+def judge(files: DataFrame) -> DataFrame:
+    """Every match file with a ``digest`` of its body and, if it is no JSON object, the ``reason``.
+
+    Only the unreadable files keep their body, so this is small enough to store.
+    """
+    reason = rf"""CASE WHEN {IS_JSON_OBJECT} THEN NULL WHEN {is_blank("body")} THEN 'empty'
                        WHEN body NOT RLIKE r'^\s*\{{' THEN 'not_an_object' ELSE 'malformed_json' END"""
-    return match_files(files).where(f"NOT {IS_JSON_OBJECT}").selectExpr("*", f"{reason} AS reason")
+    judged = match_files(files).selectExpr("*", f"{DIGEST} AS digest", f"{reason} AS reason")
+    return judged.withColumn("body", F.expr("nvl2(reason, body, NULL)"))
 
 
-def parse_versions(files: DataFrame, *parts: str) -> DataFrame:
-    """Every readable version of every match, with the given :data:`PARTS` or all of them.
+def unreadable_files(judged: DataFrame) -> DataFrame:
+    """The files that :func:`judge` found to be no JSON object, whole, with the ``reason``."""
+    return judged.where("reason IS NOT NULL").drop("digest")
+
+
+def latest_versions(judged: DataFrame) -> DataFrame:
+    """The newest readable file of each match, so a broken correction displaces nothing."""
+    return first_per_key(judged.where("reason IS NULL"), ["match_id"], ["modified_at DESC", "file_no DESC"])
 
-    Undeclared fields are skipped, and a field of an unexpected type is null.
-    """
-    schema = ", ".join(f"{part} {PARTS[part]}" for part in parts or PARTS)
-    readable = match_files(files).where(IS_JSON_OBJECT)
-    return readable.selectExpr("match_id", "file_no", "modified_at", f"inline(array(from_json(body, {quote(schema)})))")
+
+def parse(files: DataFrame, versions: DataFrame, *parts: str) -> DataFrame:
+    """The files that ``versions`` lists, with the given :data:`PARTS` or all of them. No other file is parsed."""
+    chosen = match_files(files).join(versions.selectExpr("file_no"), "file_no", "left_semi")
+    return _parsed(chosen, parts).drop("modified_at")
+
+
+def parse_versions(files: DataFrame, *parts: str) -> DataFrame:
+    """Every readable version of every match, with the given :data:`PARTS` or all of them."""
+    return _parsed(match_files(files).where(IS_JSON_OBJECT), parts)
 
 
 def latest_documents(files: DataFrame, *parts: str) -> DataFrame:
-    """The newest readable version of each match, so a broken correction displaces nothing."""
-    newest_first = "row_number() OVER (PARTITION BY match_id ORDER BY modified_at DESC, file_no DESC) AS age"
-    return parse_versions(files, *parts).selectExpr("*", newest_first).where("age = 1").drop("age", "modified_at")
+    """The newest readable version of each match."""
+    return parse(files, latest_versions(materialize(judge(files))), *parts)
+
+
+def _parsed(readable: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Undeclared fields are skipped, and a field of an unexpected type is null."""
+    schema = ", ".join(f"{part} {PARTS[part]}" for part in parts or PARTS)
+    return readable.selectExpr("match_id", "file_no", "modified_at", f"inline(array(from_json(body, {quote(schema)})))")
 
 
 def matches(documents: DataFrame) -> DataFrame:

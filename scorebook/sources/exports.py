@@ -6,7 +6,8 @@ from scorebook.errors import MissingInput
 from scorebook.functions.parsing import whole_number
 from scorebook.functions.sql import column, labels_where, quote
 from scorebook.functions.text import folded, non_blank
-from scorebook.operators.ordering import number_through
+from scorebook.operators.ordering import Series, accumulate_in_slices, number_through
+from scorebook.session import materialize
 from scorebook.sources.tables import conform
 
 # The headers that stand for each column, in order of preference.
@@ -105,7 +106,7 @@ def conform_deliveries(table: DataFrame) -> DataFrame:
     """One delivery table with any of the known headers, as the columns of :data:`LAYOUT` that it has.
 
     Absent names and ball numbers are null, absent id columns stay absent, and without a
-    ``delivery_seq`` the order in the files stands in for it.
+    ``delivery_seq`` the order of the files' paths and of the rows in them stands in for it.
     """
     stored = {name.lower(): name for name in table.columns}
     found = {}
@@ -116,6 +117,19 @@ def conform_deliveries(table: DataFrame) -> DataFrame:
         raise MissingInput(f"the deliveries have no column for {', '.join(lacking)}")
 
     defaults = dict.fromkeys(("over_no", "ball", "batter", "non_striker", "bowler"), "NULL")
-    sources = {"delivery_seq": "monotonically_increasing_id()", **defaults, **found}
+    sources = defaults | found
     renamed = table.selectExpr(*(f"{source} AS {name}" for name, source in sources.items()))
-    return conform(renamed, {name: LAYOUT.get(name, "bigint") for name in sources}, "deliveries")
+    conformed = conform(renamed, {name: LAYOUT.get(name, "bigint") for name in sources}, "deliveries")
+    return conformed if "delivery_seq" in found else _in_file_order(conformed)
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """``rows`` with a rising ``delivery_seq``. Spark deals files to tasks by size, so its own row ids will not do.
+
+    Only the pieces that the files were read in are sorted; within a piece the low 33 bits of the id count the rows.
+    """
+    piece = "struct(input_file_name() AS file, input_file_block_start() AS start, spark_partition_id() AS task)"
+    placed = materialize(rows.selectExpr("*", f"{piece} AS piece", "monotonically_increasing_id() AS row_id"))
+    pieces = accumulate_in_slices(placed.select("piece").distinct(), Series([], ["piece"], position="piece_no"))
+    sequence = f"shiftleft(piece_no, 33) + row_id % {2**33} AS delivery_seq"
+    return placed.join(pieces, "piece").selectExpr(sequence, *rows.columns)

@@ -31,6 +31,11 @@ class Files:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 
+    def describe(self, uri: str) -> tuple[str, int]:
+        """The path that a percent-encoded ``uri`` stands for, and the milliseconds at which it was last written."""
+        status = self._system.getFileStatus(self._path(getattr(self._jvm, "java.net.URI")(uri)))
+        return status.getPath().toString(), status.getModificationTime()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -56,3 +61,6 @@ class Files:
             raise FileExistsError(path)
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
+
+    def remove_folder(self, path: str) -> None:
+        self._system.delete(self._path(path), True)

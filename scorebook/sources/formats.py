@@ -14,15 +14,25 @@ SPREADSHEET_ROWS = 1_048_575
 _CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _CSV_WRITE = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # By default Spark reads "" as null too. Naming a non-character as the null marker keeps the two apart.
-_CSV_READ = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff"}
+CSV_READ = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff", "enforceSchema": False}
 
 
-def read_files(spark: SparkSession, path: str, format: Format, schema: StructType | None = None) -> DataFrame:
-    """The file or folder at ``path``. Without a schema every CSV column is text."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    if format == "csv":
-        return reader.options(**_CSV_READ, enforceSchema=False).csv(path)
-    return reader.parquet(path)
+def read_files(
+    spark: SparkSession, paths: str | Sequence[str], format: Format, schema: StructType | None = None
+) -> DataFrame:
+    """The files or folders at ``paths``. Without a schema every CSV column is text.
+
+    Values in CSV may hold line breaks, so each file is read by one task; see :func:`read_csv_lines`.
+    """
+    options = CSV_READ if format == "csv" else {}
+    return spark.read.load(paths if isinstance(paths, str) else list(paths), format, schema, **options)
+
+
+def read_csv_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """CSV with one record on each line, so that many tasks can share a file. A broken record stops the job."""
+    # Spark only notices that a line has too few fields if it parses them all and filters nothing in the scan.
+    strict = {"multiLine": False, "mode": "FAILFAST", "columnPruning": False}
+    return spark.read.load(path, "csv", schema, **CSV_READ | strict).where("spark_partition_id() >= 0")
 
 
 def write_files(

@@ -5,6 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators.ordering import Series, accumulate_in_slices
+from scorebook.sources.files import Files
 from scorebook.sources.tables import Tables
 
 RECEIVED_FILES = "*.{json,csv}"
@@ -28,8 +29,8 @@ def read_inbox(tables: Tables) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty JSON and CSV files in and below ``folder``, numbered by modification time and then path."""
-    files = _binary_files(spark, folder, RECEIVED_FILES)
+    """The JSON and CSV files in and below ``folder``, empty ones too, numbered by modification time and then path."""
+    files = _with_empty_files(_binary_files(spark, folder, RECEIVED_FILES), folder)
     arrival = Series([], ["modificationTime", "path"], position="file_no")
     numbers = accumulate_in_slices(files.selectExpr("path", "modificationTime"), arrival)
     return files.join(numbers.drop("modificationTime"), "path").selectExpr(
@@ -49,18 +50,9 @@ def read_images(tables: Tables) -> DataFrame:
 
 
 def read_image_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``<root>/<folder>/<file_name>`` in the layout of ``image_files``.
-
-    Spark reads no row from an empty file, so the names come from its file listing.
-    """
-    files = _binary_files(spark, root)
-    listing = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
+    """The files ``<root>/<folder>/<file_name>`` in the layout of ``image_files``."""
     place = ("split_part(path, '/', -1) AS file_name", "split_part(path, '/', -2) AS folder")
-    return (
-        listing.selectExpr(*place)
-        .join(files.selectExpr(*place, "content"), ["file_name", "folder"], "left")
-        .selectExpr("file_name", "folder", "coalesce(content, X'') AS content")
-    )
+    return _with_empty_files(_binary_files(spark, root), root).selectExpr(*place, "content")
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -71,3 +63,20 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 def _binary_files(spark: SparkSession, paths: str | list[str], names: str = "*") -> DataFrame:
     return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(paths)
+
+
+def _with_empty_files(files: DataFrame, folder: str) -> DataFrame:
+    """``path``, ``modificationTime`` and ``content`` of every listed file. Spark reads no row from an empty one.
+
+    The listing that Spark already holds stays in the JVM. Only the empty files are looked at from here.
+    """
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    unread = DataFrame(listing.toDF(), spark).exceptAll(files.selectExpr("input_file_name()"))
+    read = files.selectExpr("path", "modificationTime", "content")
+    system = Files(spark, folder)
+    if not (empty := [system.describe(uri) for (uri,) in unread.collect()]):
+        return read
+    described = spark.createDataFrame(empty, "path string, written long")
+    return read.union(described.selectExpr("path", "timestamp_millis(written)", "X''"))

@@ -40,6 +40,7 @@ TABLES: dict[str, Schema] = {
         "modified_at": "timestamp",
         "body": "string",
     },
+    "match_reports": {"source_order": "bigint", "match_id": "bigint", **_strings("status", "awarded_to")},
     "dim_player": {
         "player_id": "bigint",
         **_strings("display_name", "full_name", "short_name", "country", "role"),
@@ -64,6 +65,10 @@ TABLES: dict[str, Schema] = {
         "career_start": "date",
         "career_end": "date",
     },
+    "metadata_preview": {
+        "player_id": "bigint",
+        **_strings(*(f"{attribute}_new" for attribute in PROFILE_ATTRIBUTES), "metadata_source"),
+    },
     "provider_profiles": {
         "source_order": "bigint",
         **_strings("provider", "key_profile"),

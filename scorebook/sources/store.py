@@ -13,7 +13,7 @@ expected to have one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -40,9 +40,19 @@ class Version:
     schema: StructType = field(repr=False)
     labels: dict = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def folders(self) -> list[str]:
+        """Where the rows are. A table that is kept on shelves leaves the unchanged ones in earlier versions."""
+        table = self.path.rpartition("/")[0]
+        return [f"{table}/{folder}" for folder in self.labels.get("shelves", ())] or [self.path]
+
     @cached_property
     def rows(self) -> DataFrame:
-        return read_files(self.spark, self.path, self.format, self.schema)
+        return read_files(self.spark, self.folders, self.format, self.schema)
 
 
 class TableStore:
@@ -53,6 +63,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
         self._highest_seen: dict[str, int] = {}
+        self._staged: dict[str, set[str]] = {}
 
     def next_path(self, table: str) -> str:
         """The folder for the table's next version. Numbers of unfinished attempts are not reused."""
@@ -64,7 +75,16 @@ class TableStore:
         """Write ``frame`` as a version that readers do not see yet."""
         path = self.next_path(table)
         write_files(frame, path, format, partition_by=partition_by)
-        return Version(self.spark, path, format, frame.schema)
+        version = Version(self.spark, path, format, frame.schema)
+        self._staged.setdefault(table, set()).add(version.name)
+        return version
+
+    def discard_own(self, table: str, keep: Collection[str]) -> None:
+        """Remove the versions that this very object wrote, except those named, so that a stream does not pile them up."""
+        staged = self._staged.get(table, set())
+        for name in staged - set(keep):
+            self._files.remove_folder(f"{self.root}/{table}/{name}")
+            staged.remove(name)
 
     def publish(self, version: Version, **labels) -> Version:
         """Make a staged version the current one."""

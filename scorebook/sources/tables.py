@@ -1,7 +1,7 @@
 """Finding input tables and reading them by their declared schemas."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import product
@@ -14,20 +14,28 @@ from scorebook.functions.parsing import padded_date, real_number, whole_number
 from scorebook.functions.sql import column
 from scorebook.session import side_by_side
 from scorebook.sources.files import Files
-from scorebook.sources.formats import Format, read_files
+from scorebook.sources.formats import CSV_READ, Format, read_csv_lines, read_files
 from scorebook.sources.schemas import TABLES, Schema, ddl
 from scorebook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+# By default a stream ignores files that are a week older than the newest it has seen. Here none is too late.
+_ANY_FILE_AGE = "1000000d"
+
 
 @dataclass(frozen=True)
 class Location:
-    """Where a table's files are. The schema is known for tables that a job has published."""
+    """Where a table's files are. The schema and folders are known for tables that a job has published."""
 
     path: str
     format: Format
     schema: StructType | None = None
+    folders: Sequence[str] = ()
+
+    @property
+    def paths(self) -> Sequence[str]:
+        return self.folders or [self.path]
 
 
 @dataclass(frozen=True)
@@ -35,10 +43,14 @@ class Places:
     """Where to look for tables: at their own ``paths`` if they have one, or else in ``folders``, in order.
 
     In a path, ``<stored table>/<column>=<value>`` stands for that partition of the current version.
+    ``successors`` names the table that is read in place of another once it exists. The CSV files of
+    the ``splittable`` tables have one record on each line, which lets many tasks share a file.
     """
 
     folders: tuple[str, ...]
     paths: Mapping[str, str] = field(default_factory=dict)
+    successors: Mapping[str, str] = field(default_factory=dict)
+    splittable: Collection[str] = ()
 
 
 Source = str | Places
@@ -48,7 +60,8 @@ class Tables:
     """The input tables in one folder or in several :class:`Places`.
 
     A table is ``<name>.parquet``, ``<name>.csv``, or a folder ``<name>`` holding such files or the
-    versions that a job has published.
+    versions that a job has published. It may lack declared columns: a job that uses one of those
+    stops while it is being planned, and any other job runs.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
@@ -58,6 +71,8 @@ class Tables:
 
     def find(self, table: str) -> Location | None:
         """Where the table is, or None if it is absent."""
+        if table in self.places.successors and (successor := self.find(self.places.successors[table])):
+            return successor
         if table in self.places.paths:
             return self._at(self.places.paths[table].rstrip("/"))
         for (folder, files), suffix in product(self._folders, ("", ".parquet", ".csv")):
@@ -86,16 +101,20 @@ class Tables:
         """The table with whatever columns and types its files have."""
         location = self.locate(table)
         log.info("reading %s from %s", table, location.path)
-        return read_files(self.spark, location.path, location.format, location.schema)
+        if location.format == "csv" and table in self.places.splittable:
+            return read_csv_lines(self.spark, location.path, location.schema)
+        return read_files(self.spark, location.paths, location.format, location.schema)
 
     def read(self, table: str, columns: Sequence[str] = ()) -> DataFrame:
-        """The given columns of the table, or all declared ones, in their declared types."""
-        declared = TABLES[table]
-        return conform(self.read_as_stored(table), {name: declared[name] for name in columns or declared}, table)
+        """The given columns of the table, or all the declared ones that it has, in their declared types."""
+        stored = self.read_as_stored(table)
+        wanted = {name: TABLES[table][name] for name in columns}
+        return conform(stored, wanted or _declared_in(stored, table), table)
 
     def read_whole(self, table: str) -> DataFrame:
         """The declared columns followed by any others, for a job that writes the table back."""
-        return conform(self.read_as_stored(table), TABLES[table], table, keep_others=True)
+        stored = self.read_as_stored(table)
+        return conform(stored, _declared_in(stored, table), table, keep_others=True)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several tables, whose files are listed and inspected at the same time."""
@@ -109,24 +128,33 @@ class Tables:
         nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in TABLES[table].items()]
         return self.spark.range(0).selectExpr(*nulls)
 
-    def read_stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table's Parquet files as a stream, including those that are added later."""
+    def read_stream(self, table: str, columns: Sequence[str] = (), max_files_per_batch: int | None = None) -> DataFrame:
+        """The given or all declared columns of the table's files, and of those added later, however old they are.
+
+        The files that are there already say whether it is Parquet or CSV; an empty folder is for Parquet.
+        """
         location = self.locate(table)
-        path = location.path
-        if location.format == "parquet":
-            # There are files already, so an absent column can stop the job before it reaches the stream's state.
-            self.read(table)
-        if not Files(self.spark, path).is_folder(path):
-            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(ddl(TABLES[table]))
+        path, files, wanted = location.path, Files(self.spark, location.path), columns or list(TABLES[table])
+        if location.schema:
+            raise MissingInput(f"{table} at {path} is a stored version, to which no file is ever added")
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(path)
+        is_csv = location.format == "csv" and (path.endswith(".csv") or _holds(files, path, "csv"))
+        if is_csv or location.format == "parquet":
+            # An absent column has to stop the job before it reaches the stream's state.
+            self.read(table, wanted)
+        if is_csv:
+            reader = reader.format("csv").options(**CSV_READ).schema(self.read_as_stored(table).schema)
+        else:
+            reader = reader.format("parquet").schema(ddl(TABLES[table]))
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        stream = reader.load(path if files.is_folder(path) else f"{path[:-1]}[{path[-1]}]")
+        return conform(stream, {name: TABLES[table][name] for name in wanted}, table)
 
     def paths(self, *tables: str) -> list[str]:
         """Where the files are of those tables that are present."""
-        return [location.path for location in map(self.find, tables) if location]
+        return [path for location in map(self.find, tables) if location for path in location.paths]
 
     def _at(self, path: str) -> Location | None:
         files = Files(self.spark, path)
@@ -144,9 +172,8 @@ class Tables:
         if files.any_match(f"{path}/v[0-9][0-9][0-9][0-9][0-9][0-9]"):
             root, _, table = path.rpartition("/")
             current = TableStore(self.spark, root or ".").latest(table)
-            return Location(current.path, current.format, current.schema) if current else None
-        holds_parquet = any(files.any_match(f"{path}/{'*=*/' * depth}*.parquet") for depth in range(4))
-        return Location(path, "parquet" if holds_parquet else "csv")
+            return Location(current.path, current.format, current.schema, current.folders) if current else None
+        return Location(path, "parquet" if _holds(files, path, "parquet") else "csv")
 
     def _missing(self, tables: Sequence[str]) -> MissingInput:
         folders = " and ".join(self.places.folders)
@@ -168,6 +195,16 @@ def conform(frame: DataFrame, schema: Schema, table: str, *, keep_others: bool =
     return frame.selectExpr(*declared, *others)
 
 
+def _declared_in(frame: DataFrame, table: str) -> Schema:
+    """The declared columns that ``frame`` has. With none of them it is not this table, and all are asked for."""
+    present = {name.lower() for name in frame.columns}
+    return {name: data_type for name, data_type in TABLES[table].items() if name in present} or TABLES[table]
+
+
+def _holds(files: Files, folder: str, format: Format) -> bool:
+    return any(files.any_match(f"{folder}/{'*=*/' * depth}*.{format}") for depth in range(4))
+
+
 def _converted(name: str, stored_type: str, declared_type: str) -> str:
     if stored_type == declared_type:
         return name

@@ -6,33 +6,38 @@ Its checkpoint lies beside its table, so the next start continues where this one
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from scorebook.functions.scoring import INNINGS
-from scorebook.functions.sql import named
+from scorebook.errors import MissingInput
+from scorebook.functions.scoring import BALL, INNINGS
 from scorebook.plans.workspace import JobResult, Workspace
-from scorebook.session import materialize
 from scorebook.sources import documents
+from scorebook.sources.files import Files
+from scorebook.sources.inbox import raw_folder
 from scorebook.sources.schemas import PROFILE_ATTRIBUTES
+from scorebook.sources.shelves import SHELF, append_to_shelves, read_shelves
+from scorebook.sources.store import TableStore
 from scorebook.streaming import aggregates
 from scorebook.streaming.live_table import LiveTable
 
-# Remembered balls are filed by runs of match ids, since matches in progress have neighbouring ids.
-MATCHES_PER_RUN = 1024
-SHELVES = 1024
+REMEMBERED_BALLS = "scoreboard_balls"
 
 
 def stream_match_documents(
     workspace: Workspace, *, every_seconds: int | None = None, max_files_per_batch: int | None = None
 ) -> JobResult:
     """Keep each match's totals current as documents and corrections land, and quarantine broken files."""
-    files = workspace.received.read_stream("landing_files", max_files_per_batch)
+    folder = raw_folder(workspace.received)
+    if folder and Files(workspace.spark, folder).any_match(f"{folder}/[^._]*"):
+        raise MissingInput(f"the files in {folder} have no arrival numbers; stream the table landing_files instead")
+    files = workspace.received.read_stream("landing_files", max_files_per_batch=max_files_per_batch)
     table = LiveTable(workspace.store, "match_totals", ["match_id"])
     totals = aggregates.match_totals(files)
-    quarantine = documents.unreadable_files(files).writeStream.format("parquet").options(
+    unreadable = documents.unreadable_files(documents.judge(files))
+    quarantine = unreadable.writeStream.format("parquet").options(
         path=f"{table.folder}/quarantined_files", checkpointLocation=f"{table.folder}/quarantine_checkpoint"
     )
     _run(every_seconds, _into(table, totals, table.upsert), quarantine)
@@ -43,7 +48,7 @@ def stream_provider_profiles(
     workspace: Workspace, *, every_seconds: int | None = None, max_files_per_batch: int | None = None
 ) -> JobResult:
     """Keep the best known profile per outside id as fetches arrive."""
-    fetches = workspace.received.read_stream("provider_profiles", max_files_per_batch)
+    fetches = workspace.received.read_stream("provider_profiles", max_files_per_batch=max_files_per_batch)
     table = LiveTable(workspace.store, "best_profiles", ["key_profile"])
     profiles = aggregates.best_profiles(fetches, PROFILE_ATTRIBUTES)
     _run(every_seconds, _into(table, profiles, table.upsert))
@@ -59,31 +64,23 @@ def stream_innings_scoreboard(
     partitioned Parquet table rather than into streaming state, and a batch recounts only the
     innings that it touches. Remembering a ball twice, as a replayed batch does, changes no score.
     """
-    balls = aggregates.scored_balls(workspace.received.read_stream("ball_by_ball", max_files_per_batch))
+    columns = (*BALL, "delivery_seq", "batter", "runs_total", "wicket", "extras_type")
+    balls = aggregates.scored_balls(workspace.received.read_stream("ball_by_ball", columns, max_files_per_batch))
     table = LiveTable(workspace.store, "innings_scoreboard", INNINGS)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(aggregates.scoreboard(_whole_innings(batch, batch_id, f"{table.folder}/balls")), batch_id)
+        table.upsert(aggregates.scoreboard(_whole_innings(batch, table.store)), batch_id)
 
     _run(every_seconds, _into(table, balls, score_batch))
     return _result(workspace, table, aggregates.scoreboard(balls).schema)
 
 
-def _whole_innings(batch: DataFrame, batch_id: int, memory: str) -> DataFrame:
-    """Add the batch to the balls at ``memory``, and return all balls of the innings that it touches."""
-    shelved = batch.selectExpr(
-        "*", f"{batch_id}L AS batch_id", f"pmod(match_id div {MATCHES_PER_RUN}, {SHELVES}) AS shelf"
-    )
-    reach = Observation()
-    extent = named(shelves="collect_set(shelf)", first_match="min(match_id)", last_match="max(match_id)")
-    shelved.observe(reach, *extent).write.mode("append").partitionBy("shelf").parquet(memory)
-
-    shelves, first_match, last_match = reach.get.values()
-    reader = batch.sparkSession.read.schema(shelved.drop("shelf").schema)
-    remembered = reader.parquet(*(f"{memory}/shelf={shelf}" for shelf in shelves))
-    nearby = remembered.where(F.col("match_id").between(first_match, last_match))
-    touched = nearby.where(f"batch_id = {batch_id}").selectExpr(*INNINGS).distinct()
-    return nearby.join(materialize(touched), list(INNINGS), "left_semi")
+def _whole_innings(batch: DataFrame, store: TableStore) -> DataFrame:
+    """Add the batch to the remembered balls, and return all balls of the innings that it touches."""
+    remembered = append_to_shelves(store, REMEMBERED_BALLS, batch)
+    shelves, *match_range = batch.selectExpr(f"collect_set({SHELF})", "min(match_id)", "max(match_id)").first()
+    nearby = read_shelves(remembered, shelves).where(F.col("match_id").between(*match_range))
+    return nearby.join(batch.selectExpr(*INNINGS).distinct(), list(INNINGS), "left_semi")
 
 
 def _into(table: LiveTable, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:

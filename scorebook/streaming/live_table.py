@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.operators.ordering import first_per_key
-from scorebook.sources.store import TableStore, Version
+from scorebook.sources.store import TableStore
 
 MAX_PARTS = 100
 
@@ -17,38 +17,37 @@ class LiveTable:
 
     A batch writes only the rows it changed, as one more part, and reading picks each key's row from
     the latest part. Beyond ``max_parts`` the parts are rewritten as one. Readers need no key.
+    The parts that a running stream wrote are removed at the rewrite after the one that replaced
+    them, which leaves readers the time in between to finish.
     """
 
-    def __init__(self, store: TableStore, name: str, key: Sequence[str] = (), max_parts: int = MAX_PARTS):
-        self._store = TableStore(store.spark, f"{store.root}/live")
+    def __init__(self, store: TableStore, name: str, key: Sequence[str] = (), max_parts: int | None = None):
+        self.store = TableStore(store.spark, f"{store.root}/live")
         self._name = name
         self._key = key
-        self._max_parts = max_parts
-        self.folder = f"{self._store.root}/{name}"
+        self._max_parts = max_parts or MAX_PARTS
+        self.folder = f"{self.store.root}/{name}"
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch. A batch that is replayed after a stop writes the same rows again, harmlessly."""
-        current = self._store.latest(self._name)
+        current = self.store.latest(self._name)
         earlier = current.labels["parts"] if current else []
-        version = self._store.stage(self._name, changes.withColumn("part_no", F.lit(len(earlier))))
-        parts = [*earlier, _folder_name(version)]
+        version = self.store.stage(self._name, changes.withColumn("part_no", F.lit(len(earlier))))
+        parts = [*earlier, version.name]
         if len(parts) > self._max_parts:
             whole = self._latest_rows(parts, self._key, version.schema).withColumn("part_no", F.lit(0))
-            version = self._store.stage(self._name, whole)
-            parts = [_folder_name(version)]
-        self._store.publish(version, parts=parts, key=list(self._key), batch=batch_id)
+            self.store.discard_own(self._name, keep=parts)
+            version = self.store.stage(self._name, whole)
+            parts = [version.name]
+        self.store.publish(version, parts=parts, key=list(self._key), batch=batch_id)
 
     def read(self) -> DataFrame | None:
         """The table as of the last finished batch, or None before the first."""
-        current = self._store.latest(self._name)
+        current = self.store.latest(self._name)
         if current is None:
             return None
         return self._latest_rows(current.labels["parts"], current.labels["key"], current.schema).drop("part_no")
 
     def _latest_rows(self, parts: Sequence[str], key: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self._store.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+        rows = self.store.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
         return first_per_key(rows, key, ["part_no DESC"]) if len(parts) > 1 else rows
-
-
-def _folder_name(version: Version) -> str:
-    return version.path.rpartition("/")[2]

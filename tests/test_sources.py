@@ -53,6 +53,32 @@ def test_a_csv_table_is_read_by_column_name(spark, tmp_path):
         tables.read("dim_match", ["match_id", "format", "city"])
 
 
+def test_one_csv_file_can_be_shared_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    file = tmp_path / "dim_match.csv"
+    file.write_text("\ufeffmatch_id,venue\r\n" + "".join(f'{n},"The ""Green"", {n}"\r\n' for n in range(999)), "utf-8")
+    whole, split = (Tables(spark, Places((str(tmp_path),), splittable=names)) for names in ((), ["dim_match"]))
+    assert rows_of(split.read("dim_match")) == rows_of(whole.read("dim_match"))
+    assert split.read("dim_match").selectExpr("spark_partition_id()").distinct().count() > 4
+
+    # The second record is deliberately on two lines.
+    file.write_text('match_id,venue\n1,Oval\n2,"two\nlines"\n')
+    assert whole.read("dim_match").count() == 2
+    with pytest.raises(Exception, match="MALFORMED"):
+        split.read("dim_match", ["venue"]).where("venue = 'Oval'").count()
+
+
+def test_deliveries_without_numbers_go_by_path_and_then_by_line(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "ball_by_ball").mkdir()
+    for name, numbers in {"a": range(3), "b": range(3, 400), "c": range(400, 450)}.items():
+        lines = "".join(f"{number},1,Ada,Bo\n" for number in numbers)
+        (tmp_path / "ball_by_ball" / f"{name}.csv").write_text(f"gameid,inning,striker,bowler\n{lines}")
+    stored = Tables(spark, Places((str(tmp_path),), splittable=["ball_by_ball"])).read_as_stored("ball_by_ball")
+    ordered = rows_of(exports.conform_deliveries(stored), "delivery_seq", "match_id")
+    assert [match_id for _, match_id in ordered] == list(range(450))
+
+
 @pytest.mark.parametrize("format", ["parquet", "csv"])
 def test_a_table_may_be_partitioned(spark, frame, tmp_path, format):
     matches = frame("dim_match", [{"match_id": 1, "format": "T20", "season": "2016/17"}])
@@ -85,7 +111,7 @@ def test_only_strict_json_objects_are_documents(frame):
         '{"a": [1,]}': "malformed_json",
     }
     files = frame("landing_files", inbox(*(("1.json", 0, body) for body in [*bodies, ' {"a": 1, "a": 2}\n'])))
-    assert dict(rows_of(documents.unreadable_files(files), "body", "reason")) == bodies
+    assert dict(rows_of(documents.unreadable_files(documents.judge(files)), "body", "reason")) == bodies
 
 
 def test_damaged_documents_are_judged_as_the_standard_library_judges_them(frame):

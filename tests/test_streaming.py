@@ -1,9 +1,12 @@
 """The live tables end up the same for any order, batching and restart."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from random import Random
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +14,9 @@ from pyspark.errors import StreamingQueryException
 from scorebook.errors import MissingInput
 from scorebook.plans.workspace import Workspace
 from scorebook.queries.definitions import definition
-from scorebook.sources import documents
+from scorebook.sources import documents, shelves
 from scorebook.sources.store import TableStore
-from scorebook.streaming import jobs
+from scorebook.streaming import jobs, live_table
 from scorebook.streaming.live_table import LiveTable
 from tests.building import arrow_table, deliveries, read_table, rows_of
 from tests.comparison import assert_matches_sql
@@ -26,33 +29,35 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("table", STREAMS)
-def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, awkward_folder, tmp_path, monkeypatch, table):
+def test_late_files_and_a_crash_give_the_batch_result(spark, awkward_folder, tmp_path, monkeypatch, table):
     job, rows = STREAMS[table], read_table(awkward_folder, table)
     Random(3).shuffle(rows)
     source = tmp_path / "in" / f"{table}.parquet"
     source.mkdir(parents=True)
     space = Workspace(spark, str(source.parent), str(tmp_path / "out"))
 
-    def arrive(name: str, part: list[dict]) -> None:
+    def arrive(name: str, part: list[dict], days_old: int = 0) -> None:
         pq.write_table(arrow_table(table, part), source / f"{name}.parquet")
+        os.utime(source / f"{name}.parquet", (time.time() - 86_400 * days_old,) * 2)
 
     def upsert_and_crash(self, changes, batch_id, upsert=LiveTable.upsert):
         upsert(self, changes, batch_id)
         if batch_id == 1:
             raise ConnectionError("lost after the write and before the checkpoint")
 
-    arrive("first", rows[5::2])
-    arrive("second", rows[6::2])
+    arrive("first", rows[0::4])
+    arrive("second", rows[1::4])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(LiveTable, "upsert", upsert_and_crash)
         job(space, max_files_per_batch=1)
 
-    arrive("stragglers", rows[:5])
+    arrive("stragglers", rows[2::4], days_old=10)
+    arrive("backfill", rows[3::4], days_old=3000)
     result = job(space, max_files_per_batch=1)
     assert_matches_sql(result.rows.toArrow(), awkward_folder, definition(job.__name__))
     if table == "landing_files":
         quarantined = spark.read.parquet(f"{space.store.root}/live/match_totals/quarantined_files")
-        assert rows_of(quarantined) == rows_of(documents.unreadable_files(space.inputs.read(table)))
+        assert rows_of(quarantined) == rows_of(documents.unreadable_files(documents.judge(space.inputs.read(table))))
 
 
 def test_a_running_stream_takes_in_files_as_they_arrive(spark, workspace, tmp_path):
@@ -88,6 +93,35 @@ def test_a_stream_that_lacks_a_column_does_not_start(workspace, tmp_path):
         jobs.stream_innings_scoreboard(space)
 
 
+def test_csv_files_stream_by_their_headers(workspace, tmp_path):
+    space, source = workspace(), tmp_path / "in" / "ball_by_ball"
+    source.mkdir()
+    log = arrow_table("ball_by_ball", deliveries({"runs_batter": 4}, {"runs_batter": 6}))
+    for number, runs in enumerate((4, 10)):
+        pyarrow.csv.write_csv(log.slice(number, 1).select(log.column_names[-3::-1]), source / f"{number}.csv")
+        assert rows_of(jobs.stream_innings_scoreboard(space).rows, "runs") == [(runs,)]
+
+
+def test_a_folder_of_raw_documents_is_refused_as_a_stream(workspace, tmp_path):
+    space = workspace()
+    (tmp_path / "in" / "1.json").write_text("{}")
+    with pytest.raises(MissingInput, match="no arrival numbers"):
+        jobs.stream_match_documents(space)
+
+
+def test_the_scoreboard_keeps_few_files_however_many_batches_it_sees(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(shelves, "MAX_FOLDERS_PER_SHELF", 2)
+    monkeypatch.setattr(live_table, "MAX_PARTS", 2)
+    space, source, scratch = workspace(), tmp_path / "in" / "ball_by_ball", Path(spark.conf.get("spark.checkpoint.dir"))
+    source.mkdir()
+    for ball in deliveries(*[{"runs_batter": 1}] * 9):
+        pq.write_table(arrow_table("ball_by_ball", [ball]), source / f"{ball['delivery_seq']}.parquet")
+    scratch_before = set(scratch.iterdir())
+    assert rows_of(jobs.stream_innings_scoreboard(space, max_files_per_batch=1).rows, "runs") == [(9,)]
+    folders = [list(Path(space.store.root).glob(f"live/{name}/v*")) for name in ("scoreboard_balls", "innings_*")]
+    assert len(folders[0]) <= 2 and len(folders[1]) <= 5 and set(scratch.iterdir()) == scratch_before
+
+
 def test_a_batch_without_a_countable_ball_leaves_an_empty_scoreboard(workspace):
     assert jobs.stream_innings_scoreboard(workspace(ball_by_ball=deliveries({"ball": None}))).rows.isEmpty()
 
