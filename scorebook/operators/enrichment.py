@@ -23,7 +23,8 @@ DATES_CONFLICT = "Conflict - existing preserved"
 NO_NEW_DATE = "No new DOB"
 
 # Dimension columns, and the preview columns that offer a value for them.
-REVIEWED_COLUMNS = {"country": "country_final", "career_start": "career_start", "career_end": "career_end"}
+CAREER_COLUMNS = {"career_start": "career_start", "career_end": "career_end"}
+REVIEWED_COLUMNS = {"country": "country_final", **CAREER_COLUMNS}
 PROTECTED_COLUMNS = {**REVIEWED_COLUMNS, "date_of_birth": "date_of_birth_new"}
 
 _WHO = ("player_id", "display_name", "short_name", "key_profile")
@@ -43,10 +44,12 @@ class Enrichment:
     may_change: Mapping[str, str]
 
 
-def player_changes(before: DataFrame, after: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
-    """How two states of the dimension differ in ``columns``, or in any column."""
+def player_changes(
+    before: DataFrame, after: DataFrame, columns: Iterable[str] = (), *, exact: bool = False
+) -> DataFrame:
+    """How two states of the dimension differ in ``columns``, or in any column; see ``checks.changes``."""
     compared = [name for name in columns or before.columns if name != "player_id"]
-    return changes(before, after, ["player_id"], compared, "player")
+    return changes(before, after, ["player_id"], compared, "player", exact=exact)
 
 
 def forbidden_changes(before: DataFrame, after: DataFrame, may_change: Mapping[str, str]) -> DataFrame:
@@ -72,7 +75,7 @@ def fill_profile(players: DataFrame, preview: DataFrame) -> Enrichment:
     only_tidied_or_filled = f"{MISSING_IN_PROFILE.matches('old_value')} OR {trimmed('old_value')} = new_value"
     return Enrichment(
         players=filled.select(players.columns),
-        audit=filled.selectExpr(*_WHO, *PROFILE_FIELDS, *offers, "metadata_source", "fields_filled", "match_method"),
+        audit=_audit(filled, *PROFILE_FIELDS, *offers, "metadata_source", "fields_filled", "match_method"),
         may_change=dict.fromkeys(PROFILE_FIELDS, only_tidied_or_filled),
     )
 
@@ -93,19 +96,23 @@ def fill_birth_dates(players: DataFrame, preview: DataFrame) -> Enrichment:
     )
     return Enrichment(
         players=filled.select(players.columns),
-        audit=filled.selectExpr(*_WHO, "career_start", "date_of_birth", *offer, "dob_status"),
+        audit=_audit(filled, "career_start", "date_of_birth", *offer, "dob_status"),
         may_change={"date_of_birth": f"{padded_date('old_value')} IS NULL AND {padded_date('new_value')} IS NOT NULL"},
     )
 
 
-def overwrite_country_and_career(players: DataFrame, preview: DataFrame) -> Enrichment:
-    """Take country and career dates from the reviewed preview, even where it has a null or no row."""
-    reviewed = _offered(preview, REVIEWED_COLUMNS)
-    replaced = players.drop(*REVIEWED_COLUMNS).join(reviewed, "player_id", "left").select(players.columns)
+def _audit(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` after whatever the dimension has to say who the player is."""
+    return rows.select([name for name in (*_WHO, *columns) if name in rows.columns])
+
+
+def overwrite_attributes(
+    players: DataFrame, preview: DataFrame, columns: Mapping[str, str] = REVIEWED_COLUMNS
+) -> Enrichment:
+    """Take ``columns`` from the preview, by default country and career dates, even where it has a null or no row."""
+    replaced = players.drop(*columns).join(_offered(preview, columns), "player_id", "left").select(players.columns)
     return Enrichment(
-        players=replaced,
-        audit=player_changes(players, replaced, REVIEWED_COLUMNS),
-        may_change=dict.fromkeys(REVIEWED_COLUMNS, "true"),
+        players=replaced, audit=player_changes(players, replaced, columns), may_change=dict.fromkeys(columns, "true")
     )
 
 

@@ -32,19 +32,25 @@ def with_tidy_style(rows: DataFrame, lookups: DataFrame, style: str, name: str)
 def feed_offers(players: DataFrame, feeds: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per player, the tidied style of the last usable reply of the ``verified`` and the ``fallback`` feed.
 
-    A verified reply is only usable if it was served for the player's own outside id.
+    A verified reply is only usable if it was served for the player's own outside id, where the
+    dimension has such ids. Fallback replies that come without a status column count as successful,
+    and any other column that the replies lack is null.
     """
+    defaults = dict.fromkeys(("styles", "returned_id", "bowling_style"), "string(NULL)")
+    defaults["http_status"] = "if(feed = 'fallback', '200', NULL)"
+    feeds = feeds.select("*", *named(**{name: value for name, value in defaults.items() if name not in feeds.columns}))
     value = "if(feed = 'verified', regexp_extract(styles, '(?i)bowling:([^|]*)', 1), bowling_style)"
     replies = (
         with_tidy_style(feeds.where(f"http_status = '200' AND NOT {text.is_blank(value)}"), lookups, value, "offer")
         .groupBy("player_id", "feed", *named(served_id=text.outside_id("returned_id")))
         .agg(*named(reply="max(struct(source_order, offer))"))
     )
-    own_ids = players.selectExpr("player_id", f"{text.outside_id('key_profile')} AS own_id")
+    is_own = f"served_id <=> {text.outside_id('key_profile')}" if "key_profile" in players.columns else "true"
     offers = {
-        "verified": "max(if(feed = 'verified' AND served_id <=> own_id, reply, NULL)).offer",
+        "verified": f"max(if(feed = 'verified' AND {is_own}, reply, NULL)).offer",
         "fallback": "max(if(feed = 'fallback', reply, NULL)).offer",
     }
+    own_ids = players.select([name for name in ("player_id", "key_profile") if name in players.columns])
     return replies.join(own_ids, "player_id").groupBy("player_id").agg(*named(**offers))
 
 

@@ -4,7 +4,7 @@ Each works on the stored dimension, or on the input if none is stored yet, so th
 A pass becomes the current version only if it changed nothing but what it declared it may change.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import pairwise, takewhile
@@ -20,14 +20,18 @@ from scorebook.operators.checks import enforce, enforce_unique, repeated_keys, u
 from scorebook.operators.enrichment import Enrichment
 from scorebook.operators.joins import stack
 from scorebook.operators.profiling import counts_by, coverage, metrics
+from scorebook.plans.facts import build_career_span
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources.exports import conform_deliveries
 from scorebook.sources.inbox import fingerprint
+from scorebook.sources.store import Version
 
 DIMENSION = "dim_player"
 
 Confidence = Literal["LOW", "MEDIUM", "HIGH"]
+# The reviewed preview that comes as an input, or the one that ``build_metadata_preview`` has stored.
+Preview = Literal["enrichment_preview", "metadata_preview"]
 
 
 def _commit(
@@ -37,6 +41,7 @@ def _commit(
     outcome: Enrichment,
     run_id: str | None,
     further_checks: Callable[[Enrichment], Mapping[str, DataFrame]] | None = None,
+    other_audits: Sequence[Version] = (),
 ) -> Enrichment:
     """Stage a pass's dimension and audit, check what was written, publish both, and return them as stored."""
     dimension, audit = workspace.side_by_side(
@@ -54,45 +59,48 @@ def _commit(
         }
     )
     # The dimension goes last: once it is published the pass counts as finished.
-    for version in (audit, dimension):
+    for version in (*other_audits, audit, dimension):
         workspace.store.publish(version, run=run_id, step=name)
     return staged
 
 
-def _dimension_and_preview(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+def _dimension_and_preview(workspace: Workspace, table: Preview = "enrichment_preview") -> tuple[DataFrame, DataFrame]:
     players, preview = workspace.side_by_side(
-        partial(workspace.maintained, DIMENSION), partial(workspace.inputs.read, "enrichment_preview")
+        partial(workspace.maintained, DIMENSION), partial(workspace.inputs.read, table)
     )
-    enforce_unique(["player_id"], dim_player=players, enrichment_preview=preview)
+    enforce_unique(["player_id"], **{DIMENSION: players, table: preview})
     return players, preview
 
 
+def _fills(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, how many more values are known than before, and its coverage now."""
+    known = coverage(before, columns, MISSING_IN_PROFILE).selectExpr("column_name", "filled AS filled_before")
+    both = coverage(after, columns, MISSING_IN_PROFILE).join(known, "column_name")
+    return both.selectExpr("column_name", "filled - filled_before AS fills", "filled", "missing", "coverage")
+
+
 def apply_country_career_enrichment(workspace: Workspace, *, run_id: str | None = None) -> JobResult:
     """Overwrite country and career dates from the reviewed preview."""
     players, preview = _dimension_and_preview(workspace)
-    outcome = enrichment.overwrite_country_and_career(players, preview)
+    outcome = enrichment.overwrite_attributes(players, preview)
     stored = _commit(workspace, "country_career", players, outcome, run_id).players
     return JobResult(stored, reports={"coverage": lambda: coverage(stored, list(enrichment.REVIEWED_COLUMNS))})
 
 
-def apply_profile_enrichment(workspace: Workspace, *, run_id: str | None = None) -> JobResult:
+def apply_profile_enrichment(
+    workspace: Workspace, *, preview: Preview = "enrichment_preview", run_id: str | None = None
+) -> JobResult:
     """Fill missing full names, roles and styles from the preview, never overwriting a known one."""
-    players, preview = _dimension_and_preview(workspace)
-    stored = _commit(workspace, "profile", players, enrichment.fill_profile(players, preview), run_id)
-
-    def fills() -> DataFrame:
-        before = coverage(players, enrichment.PROFILE_FIELDS, MISSING_IN_PROFILE)
-        after = coverage(stored.players, enrichment.PROFILE_FIELDS, MISSING_IN_PROFILE)
-        both = after.join(before.selectExpr("column_name", "filled AS filled_before"), "column_name")
-        return both.selectExpr("column_name", "filled - filled_before AS fills", "filled", "missing", "coverage")
-
+    players, offers = _dimension_and_preview(workspace, preview)
+    stored = _commit(workspace, "profile", players, enrichment.fill_profile(players, offers), run_id)
     rows = stored.audit.selectExpr("player_id", *enrichment.PROFILE_FIELDS, "fields_filled", "match_method")
-    return JobResult(rows, reports={"fills": fills})
+    return JobResult(rows, reports={"fills": partial(_fills, players, stored.players, enrichment.PROFILE_FIELDS)})
 
 
 def apply_birth_date_enrichment(
     workspace: Workspace,
     *,
+    preview: Preview = "enrichment_preview",
     expected_players: int | None = None,
     expected_fills: int | None = None,
     run_id: str | None = None,
@@ -108,8 +116,8 @@ def apply_birth_date_enrichment(
             if expected is not None
         }
 
-    players, preview = _dimension_and_preview(workspace)
-    outcome = enrichment.fill_birth_dates(players, preview)
+    players, offers = _dimension_and_preview(workspace, preview)
+    outcome = enrichment.fill_birth_dates(players, offers)
     audit = _commit(workspace, "birth_date", players, outcome, run_id, expectations).audit
     return JobResult(
         audit.selectExpr("player_id", "date_of_birth", "date_of_birth_new", "dob_status"),
@@ -213,13 +221,48 @@ def enrich_dimension_in_passes(
     return JobResult(workspace.store.read(DIMENSION), reports)
 
 
+def enrich_from_provider_profiles(workspace: Workspace) -> JobResult:
+    """Enrich the dimension from fetched profiles and match history, through previews that the job stores itself.
+
+    Names, roles, styles and birth dates are filled as in their own passes. Career dates are replaced
+    by those of the matches played. The three changes are checked together and become one version.
+    """
+    players, preview, spans = workspace.side_by_side(
+        partial(workspace.backed_up, DIMENSION),
+        lambda: build_metadata_preview(workspace).rows,
+        lambda: build_career_span(workspace).rows,
+    )
+    profile = enrichment.fill_profile(players, preview)
+    births = enrichment.fill_birth_dates(profile.players, preview)
+    careers = enrichment.overwrite_attributes(births.players, spans, enrichment.CAREER_COLUMNS)
+    profile_audit, birth_audit = audits = workspace.side_by_side(
+        partial(workspace.store.stage, "profile_audit", profile.audit),
+        partial(workspace.store.stage, "birth_date_audit", births.audit),
+    )
+    outcome = replace(careers, may_change={**profile.may_change, **births.may_change, **careers.may_change})
+    stored = _commit(workspace, "provider_profiles", players, outcome, None, other_audits=audits).players
+
+    rows = (
+        stored.selectExpr("player_id", *outcome.may_change)
+        .join(profile_audit.rows.selectExpr("player_id", "metadata_source", "fields_filled"), "player_id")
+        .join(birth_audit.rows.selectExpr("player_id", "dob_status"), "player_id")
+    )
+    return JobResult(
+        rows,
+        reports={
+            "fills": partial(_fills, players, stored, list(outcome.may_change)),
+            "birth_dates": lambda: counts_by(birth_audit.rows, "dob_status"),
+        },
+    )
+
+
 def trace_dimension_changes(workspace: Workspace) -> JobResult:
     """Store every value that changed between consecutive stored versions of the dimension, and the pass that did it."""
     versions = list(workspace.store.history(DIMENSION))
     if len(versions) < 2:
         raise MissingInput(f"{workspace.store.root} holds no two versions of {DIMENSION} to compare")
     steps = (
-        enrichment.player_changes(earlier.rows, later.rows).selectExpr(
+        enrichment.player_changes(earlier.rows, later.rows, exact=True).selectExpr(
             f"{number} AS version", f"{quote(later.labels.get('step', 'unknown'))} AS step", "*"
         )
         for number, (earlier, later) in enumerate(pairwise(reversed(versions)), start=2)

@@ -36,6 +36,11 @@ def apply_country_career_enrichment(spark: SparkSession, source: Source) -> Data
     return jobs.apply_country_career_enrichment(Workspace.temporary(spark, source)).rows
 
 
+def enrich_from_provider_profiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Each player after gaps are filled from their latest fetched profile and career dates are taken from play."""
+    return jobs.enrich_from_provider_profiles(Workspace.temporary(spark, source)).rows
+
+
 def finalize_bowling_style(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's final bowling style and where it came from."""
     return jobs.finalize_bowling_style(Workspace.temporary(spark, source)).rows

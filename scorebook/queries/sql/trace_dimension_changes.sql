@@ -5,7 +5,7 @@ versions AS (
     UNION ALL SELECT 5, * FROM after_role UNION ALL SELECT 6, * FROM after_style
 ),
 cells AS (
-    FROM (SELECT version, player_id, nullif(COLUMNS(* EXCLUDE (version, player_id))::VARCHAR, '') FROM versions)
+    FROM (SELECT version, player_id, COLUMNS(* EXCLUDE (version, player_id))::VARCHAR FROM versions)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (version, player_id))))
 )
 SELECT later.version, ['country_career', 'profile', 'birth_date', 'role', 'bowling_style'][earlier.version] AS step,

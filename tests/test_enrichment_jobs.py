@@ -1,6 +1,7 @@
 """The guards, versions and audits around updates of the player dimension."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +128,47 @@ def test_new_names_are_added_once_and_ids_never_move(workspace):
 def test_an_empty_dimension_starts_at_one(workspace):
     result = jobs.build_player_dimension(workspace(dim_player=[], ball_by_ball=deliveries({})))
     assert rows_of(result.rows) == [(1, "Ada", True), (2, "Bo", True), (3, "Cy", True)]
+
+
+@pytest.fixture
+def with_profiles(workspace):
+    fetch = {"provider": "almanac", "key_profile": "12.0", "role": "Batter", "date_of_birth": "1991-02-03"}
+    return workspace(
+        dim_player=[{**player, "career_end": date(1999, 1, 1), "batting_style": ""} for player in PLAYERS],
+        provider_profiles=[{**fetch, "source_order": 1, "full_name": "Superseded"}, {**fetch, "source_order": 2}],
+        ball_by_ball=deliveries({}),
+        dim_match=[{"match_id": 1, "match_date": date(2020, 1, 1)}],
+    )
+
+
+def test_the_passes_take_the_preview_that_the_library_builds(with_profiles):
+    with_profiles.backed_up(jobs.DIMENSION)
+    jobs.build_metadata_preview(with_profiles)
+    jobs.apply_profile_enrichment(with_profiles, preview="metadata_preview")
+    jobs.apply_birth_date_enrichment(with_profiles, preview="metadata_preview")
+    assert rows_of(jobs.trace_dimension_changes(with_profiles).rows, "player_id", "old_value", "new_value") == [
+        (1, "", None),
+        (2, "", None),
+        (2, "Not Available", "1991-02-03"),
+        (2, "nan", "Batter"),
+    ]
+
+
+def test_enriching_from_profiles_twice_leaves_the_same_dimension(with_profiles):
+    for fills in (1, 0):
+        result = jobs.enrich_from_provider_profiles(with_profiles)
+        stored = with_profiles.store.read(jobs.DIMENSION)
+        assert rows_of(stored, "player_id", "full_name", "role", "date_of_birth", "career_end") == [
+            (1, None, "Bowler", "1990-01-01", date(2020, 1, 1)),
+            (2, None, "Batter", "1991-02-03", None),
+        ]
+        assert rows_of(result.rows, "player_id", "fields_filled") == [(1, 0), (2, fills)]
+        assert dict(rows_of(result.reports["fills"](), "column_name", "fills"))["role"] == fills
+
+
+def test_one_faulty_pass_keeps_all_of_the_profile_enrichment_out(with_profiles, monkeypatch):
+    sabotage(monkeypatch, "fill_birth_dates", FAULTS["touches another column"])
+    with pytest.raises(CheckFailed):
+        jobs.enrich_from_provider_profiles(with_profiles)
+    assert rows_of(with_profiles.store.read(jobs.DIMENSION)) == rows_of(with_profiles.received.read(jobs.DIMENSION))
+    assert with_profiles.store.latest("profile_audit") is None
