@@ -36,7 +36,7 @@ def predict_roles(balls: DataFrame, players: DataFrame, links: DataFrame) -> Dat
     # Unlinked names stay until the batting order is known, so that nobody moves up into their place.
     person = "struct(player_id, nvl2(player_id, NULL, name) AS name) AS person"
     people = linked.where("name IS NOT NULL").selectExpr("*", person)
-    innings = roles.lineups(people, "person", balls).selectExpr("*", "person.player_id")
+    innings = roles.lineups(people, "person").selectExpr("*", "person.player_id")
     split = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN player_id % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END"
     examples = materialize(
         roles.career_features(innings)

@@ -51,7 +51,7 @@ def record_leaders(balls: DataFrame) -> DataFrame:
     milestones = records.fastest_milestones(balls).selectExpr(
         "concat('fastest_', mark) AS board", *INNINGS, "batter AS player", "balls AS value"
     )
-    batter_overs = records.batter_runs_by_over(balls).toDF(*OVER, "player", "value")
+    batter_overs = records.batter_runs_by_over(records.batter_overs(balls)).toDF(*OVER, "player", "value")
     bowler_overs = records.bowler_runs_by_over(records.bowler_overs(balls)).toDF(*OVER, "player", "value")
     dots = records.dot_balls(balls.where("bowler IS NOT NULL")).toDF("match_id", "player", "value")
     boards = [

@@ -60,8 +60,9 @@ def earliest(rows: DataFrame, group: Sequence[str], order_bits: Mapping[str, int
 
 
 def oversized_groups(rows: DataFrame, group: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """The groups that are too large for a window."""
-    return rows.groupBy(*group).count().where(f"count > {max_group_rows:d}")
+    """The groups that are too large for a window. Rows that are summed already say so in ``row_count``."""
+    size = "sum(row_count)" if "row_count" in rows.columns else "count(*)"
+    return rows.groupBy(*group).agg(*named(size=size)).where(f"size > {max_group_rows:d}")
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from scorebook.functions import scoring
 from scorebook.functions.rates import BALLS_PER_OVER, STRIKE_RATE, two_places
 from scorebook.functions.scoring import INNINGS, OVER, PLAYING_ORDER
-from scorebook.functions.sql import named, total
+from scorebook.functions.sql import named, total, totals
 from scorebook.operators.joins import stack
 from scorebook.operators.ordering import Series, accumulate
 from scorebook.session import materialize
@@ -101,9 +101,13 @@ def ducks(balls: DataFrame) -> DataFrame:
     return batter_innings(balls).where("duck").selectExpr(*INNINGS, "batter", "1 AS duck")
 
 
-def not_outs(balls: DataFrame) -> DataFrame:
-    """The innings that a batter finished unbeaten."""
-    return batter_innings(balls).where("NOT dismissed").selectExpr(*INNINGS, "batter", "1 AS not_out")
+def not_outs(balls: DataFrame, overs: DataFrame | None = None) -> DataFrame:
+    """The innings that a batter finished unbeaten. Given :func:`batter_overs`, only the dismissals are read."""
+    key = [*INNINGS, "batter"]
+    batted = (balls if overs is None else overs).where("batter IS NOT NULL").selectExpr(*key, "false AS is_out")
+    out = balls.where(f"player_out IS NOT NULL AND {scoring.ENDS_INNINGS}").selectExpr(*INNINGS, "player_out", "true")
+    innings = batted.union(out).groupBy(*key).agg(*named(is_out="max(is_out)"))
+    return innings.where("NOT is_out").selectExpr(*key, "1 AS not_out")
 
 
 def dot_balls(balls: DataFrame) -> DataFrame:
@@ -128,10 +132,15 @@ def bowler_runs_by_over(overs: DataFrame) -> DataFrame:
     return overs.where("over_no IS NOT NULL AND bowler IS NOT NULL").drop("legal_balls")
 
 
-def batter_runs_by_over(balls: DataFrame) -> DataFrame:
-    """Runs off the bat per numbered over and named batter."""
-    known = balls.where("over_no IS NOT NULL AND batter IS NOT NULL")
-    return known.groupBy(*OVER, "batter").agg(*named(runs_in_over=BATTING["runs"]))
+def batter_overs(balls: DataFrame) -> DataFrame:
+    """Runs off the bat per over and batter, the same without negative entries, and the rows. Nulls form groups too."""
+    measures = named(runs_in_over=BATTING["runs"], gains=total("greatest(runs_batter, 0)"), row_count="count(*)")
+    return balls.groupBy(*OVER, "batter").agg(*measures)
+
+
+def batter_runs_by_over(overs: DataFrame) -> DataFrame:
+    """Runs off the bat per numbered over and named batter, from :func:`batter_overs`."""
+    return overs.where("over_no IS NOT NULL AND batter IS NOT NULL").select(*OVER, "batter", "runs_in_over")
 
 
 def batting_progress(balls: DataFrame) -> DataFrame:
@@ -147,15 +156,19 @@ def batting_progress(balls: DataFrame) -> DataFrame:
     )
 
 
-def fastest_milestones(balls: DataFrame, marks: Sequence[int] = MILESTONES) -> DataFrame:
+def fastest_milestones(
+    balls: DataFrame, marks: Sequence[int] = MILESTONES, overs: DataFrame | None = None
+) -> DataFrame:
     """Per innings, batter and ``mark`` that was reached, the ``balls`` it took, wides not counted.
 
-    Only the few innings with enough runs are put in playing order.
+    Only the few innings with enough runs are put in playing order. They are found in
+    :func:`batter_overs` if that is at hand.
     """
     key = [*INNINGS, "batter"]
-    runs = balls.where("runs_batter > 0").groupBy(*key).agg(*named(runs=BATTING["runs"]))
-    contenders = materialize(runs.where(f"runs >= {min(marks):d}").drop("runs"))
-    scores = accumulate(_strikes(balls).join(contenders, key, "left_semi"), INNINGS, _BATTERS_SCORE, sized_by=balls)
+    steps = balls.selectExpr("*", "greatest(runs_batter, 0) AS gains", "1 AS row_count") if overs is None else overs
+    sums = steps.where("batter IS NOT NULL").groupBy(*key).agg(*named(**totals("gains", "row_count")))
+    contenders = materialize(sums.where(f"gains >= {min(marks):d}"))
+    scores = accumulate(_strikes(balls).join(contenders, key, "left_semi"), key, _BATTERS_SCORE, sized_by=contenders)
     reached = (
         scores.where(f"cum_runs >= {min(marks):d}")
         .selectExpr("*", f"explode(array({', '.join(f'{mark:d}' for mark in marks)})) AS mark")

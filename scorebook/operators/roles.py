@@ -10,8 +10,8 @@ from scorebook.functions.scoring import INNINGS, PLAYING_ORDER
 from scorebook.functions.sql import named, one_of, quote, total
 from scorebook.functions.text import MISSING_ROLE, NOT_AVAILABLE, person_key, trimmed
 from scorebook.operators.enrichment import Enrichment
-from scorebook.operators.joins import look_up, stack, unambiguous
-from scorebook.operators.ordering import Series, accumulate, earliest
+from scorebook.operators.joins import forget_partitioning, look_up, stack, unambiguous
+from scorebook.operators.ordering import earliest
 
 # The roles that a player can have.
 ROLES = (
@@ -84,11 +84,14 @@ def innings_visits(balls: DataFrame) -> DataFrame:
     return stack([batting, bowling])
 
 
-def lineups(visits: DataFrame, person: str, balls: DataFrame) -> DataFrame:
-    """Per innings and ``person`` of :func:`innings_visits`: balls bowled, and batting ``position`` if any."""
+def lineups(visits: DataFrame, person: str) -> DataFrame:
+    """Per innings and ``person`` of :func:`innings_visits`: balls bowled, and batting ``position`` if any.
+
+    The window sees one row per person, however many deliveries the innings has.
+    """
     merged = visits.groupBy(*INNINGS, person).agg(*named(arrival="min(arrival)", balls=total("balls")))
-    ordered = accumulate(merged, INNINGS, Series(INNINGS, ["arrival", person], position="place"), sized_by=balls)
-    return ordered.selectExpr(*INNINGS, person, "balls", "nvl2(arrival, int(place), NULL) AS position")
+    place = f"row_number() OVER (PARTITION BY {', '.join(INNINGS)} ORDER BY arrival NULLS LAST, {person})"
+    return merged.selectExpr(*INNINGS, person, "balls", f"nvl2(arrival, {place}, NULL) AS position")
 
 
 def _visits_of_players(balls: DataFrame, players: DataFrame, name_columns: Sequence[str]) -> DataFrame:
@@ -99,26 +102,32 @@ def _visits_of_players(balls: DataFrame, players: DataFrame, name_columns: Seque
     if {"batter_id", "non_striker_id", "bowler_id"}.isdisjoint(balls.columns):
         return look_up(visits, names, "name_key", "inner")
     identified = look_up(visits, names, "name_key").withColumn("player_id", F.coalesce("given_id", "player_id"))
-    return identified.join(players, "player_id", "left_semi")
+    # Spark would not split a hot player's rows if the grouping that follows could reuse this shuffle.
+    return forget_partitioning(identified.join(players, "player_id", "left_semi"))
 
 
 def batting_positions(balls: DataFrame, players: DataFrame, name_columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """Each known player's place in the order of arrival at the crease. Unknown names take no place."""
     arrivals = _visits_of_players(balls, players, name_columns).where("arrival IS NOT NULL")
-    return lineups(arrivals, "player_id", balls).drop("balls")
-
-
-def role_features(balls: DataFrame, players: DataFrame, name_columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
-    """Every player's batting positions and bowling load. Without any play, counts and shares are 0."""
-    innings = lineups(_visits_of_players(balls, players, name_columns), "player_id", balls)
-    features = players.selectExpr("player_id").join(career_features(innings), "player_id", "left")
+    return lineups(arrivals, "player_id").drop("balls")
+
+
+def role_features(
+    balls: DataFrame, players: DataFrame, name_columns: Sequence[str] = NAME_COLUMNS, only: DataFrame | None = None
+) -> DataFrame:
+    """The batting positions and bowling load of all players, or ``only`` some. Without play, counts and shares are 0."""
+    innings = lineups(_visits_of_players(balls, players, name_columns), "player_id")
+    wanted = (players if only is None else only).selectExpr("player_id")
+    if only is not None:
+        innings = forget_partitioning(innings.join(wanted, "player_id", "left_semi"))
+    features = wanted.join(career_features(innings), "player_id", "left")
     return features.fillna(0, [name for name in features.columns if not name.endswith("_position")])
 
 
 def career_features(innings: DataFrame) -> DataFrame:
     """:func:`lineups` summarised per ``player_id``."""
     counts = {
-        "matches": "count(DISTINCT match_id)",
+        "matches": "count_if(stands_for_match)",
         "bat_innings": "count(position)",
         "mean_position": "avg(position)",
         # The exact median keeps one counter per distinct position, not one entry per innings.
@@ -128,9 +137,11 @@ def career_features(innings: DataFrame) -> DataFrame:
         "middle_share": ratio_or_zero("count_if(position BETWEEN 4 AND 7)", "count(position)"),
         "balls": "sum(balls)",
         "bowl_innings": "count_if(balls > 0)",
-        "bowl_matches": "count(DISTINCT if(balls > 0, match_id, NULL))",
+        "bowl_matches": "count_if(stands_for_match AND balls > 0)",
     }
-    careers = innings.groupBy("player_id").agg(*named(**counts))
+    # Letting one innings stand for each match spares two distinct counts, which would triple the rows.
+    longest_spell = "row_number() OVER (PARTITION BY player_id, match_id ORDER BY balls DESC) = 1 AS stands_for_match"
+    careers = innings.selectExpr("*", longest_spell).groupBy("player_id").agg(*named(**counts))
     return careers.selectExpr(
         "*",
         f"{ratio_or_zero('bowl_matches', 'matches')} AS share",
@@ -160,7 +171,7 @@ def propose_roles(balls: DataFrame, players: DataFrame, name_columns: Sequence[s
     """A classified row of features for each player whose role is missing."""
     described_by = [name for name in ("full_name", "display_name", "country", "key_profile") if name in players.columns]
     lacking = players.where(MISSING_ROLE.matches("role")).selectExpr("player_id", *described_by)
-    return lacking.join(classify(role_features(balls, players, name_columns)), "player_id")
+    return lacking.join(classify(role_features(balls, players, name_columns, only=lacking)), "player_id")
 
 
 def role_family(role: str) -> str:

@@ -1,6 +1,7 @@
 """Jobs that build the record tables from the delivery log and store them as CSV."""
 
 from functools import partial
+from operator import or_
 
 from pyspark.sql import DataFrame
 
@@ -78,19 +79,20 @@ def build_record_tables(workspace: Workspace) -> JobResult:
         writes = (partial(workspace.store.write, RECORD_TABLES[name], rows, "csv") for name, rows in tables.items())
         return dict(zip(tables, workspace.side_by_side(*writes)))
 
-    def from_overs() -> dict[str, DataFrame]:
+    def of_bowlers() -> dict[str, DataFrame]:
         overs = materialize(records.bowler_overs(balls.where("bowler IS NOT NULL")))
         return write(maidens=records.maidens(overs), bowler_over=records.bowler_runs_by_over(overs))
 
-    def from_milestones() -> dict[str, DataFrame]:
-        reached = materialize(records.fastest_milestones(balls))
+    def milestones(overs: DataFrame) -> dict[str, DataFrame]:
+        reached = materialize(records.fastest_milestones(balls, overs=overs))
         return write(**{f"fastest_{mark}": _balls_to(reached, mark) for mark in records.MILESTONES})
 
-    def from_deliveries() -> dict[str, DataFrame]:
-        return write(not_out=records.not_outs(balls), batter_over=records.batter_runs_by_over(balls))
+    def of_batters() -> dict[str, DataFrame]:
+        overs = materialize(records.batter_overs(balls))
+        summed = partial(write, not_out=records.not_outs(balls, overs), batter_over=records.batter_runs_by_over(overs))
+        return or_(*workspace.side_by_side(partial(milestones, overs), summed))
 
-    groups = workspace.side_by_side(from_overs, from_milestones, from_deliveries)
-    stored = {record: rows for group in groups for record, rows in group.items()}
+    stored = or_(*workspace.side_by_side(of_bowlers, of_batters))
     stacked = stack(_labelled(record, rows) for record, rows in stored.items())
     return JobResult(
         stacked.selectExpr("record", *OVER, "player", "value"),
