@@ -2,17 +2,18 @@
 
 import math
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.learning import identity_links, roles
+from scorebook.learning import roles
 from scorebook.learning import jobs as learning
 from scorebook.operators.links import match_links
 from scorebook.plans.workspace import Workspace
 from scorebook.queries import dashboard, enrichment, identity, players
 from scorebook.sources.tables import Tables
-from tests.building import deliveries, rows_of
+from tests.building import deliveries, read_table, rows_of, write_tables
 from tests.comparison import assert_same_rows, database
 
 
@@ -120,11 +121,27 @@ def test_roles_are_predicted_even_without_two_classes_to_learn_from(frame, role,
 def test_held_out_links_are_ranked_first(spark, data_folder):
     result = learning.learn_identity_links(Workspace.temporary(spark, str(data_folder / "sf0.1")))
     report = result.reports["test_accuracy"]().first()
-    assert report.test_players >= 500 and report.ranked_first >= 0.9
+    assert report.test_players >= 500 and report.ranked_first >= 0.9 and report.candidate_recall >= 0.97
     # Among namesakes the name is a coin toss, so anything well above half comes from team-mates and dates.
     assert report.namesakes >= 50 and report.namesakes_ranked_first >= 0.7
 
 
+def test_namesakes_get_all_their_entries_and_dates_put_the_right_one_first(spark, data_folder, tmp_path):
+    folder, years = data_folder / "sf0.01", dict(zip(range(-5, 0), range(1970, 2020, 10)))
+    added = {
+        "dim_player": lambda n, day: {"player_id": n, "short_name": "A Khan", "career_start": day, "career_end": day},
+        "people_registry": lambda n, _: {"source_order": n, "identifier": f"khan{n}", "name": "A Khan"},
+        "match_people": lambda n, _: {"match_id": n, "short_name": "A Khan", "person_uuid": f"khan{n}"},
+        "dim_match": lambda n, day: {"match_id": n, "match_date": day},
+    }
+    for table, row in added.items():
+        rows = read_table(folder, table) + [row(n, date(year, 1, 1)) for n, year in years.items()]
+        write_tables(tmp_path, **{table: rows})
+    khans = identity.learn_identity_links(spark, str(tmp_path)).where("player_id < 0 AND registry_name = 'A Khan'")
+    assert rows_of(khans, "player_id", "rank") == [(n, rank) for n in years for rank in range(1, 6)]
+    assert rows_of(khans.where("rank = 1"), "player_id", "person_uuid") == [(n, f"khan{n}") for n in years]
+
+
 def test_suggestions_for_awkward_players_are_well_formed(spark, awkward_folder):
     by_player = defaultdict(list)
     for row in identity.learn_identity_links(spark, str(awkward_folder)).orderBy("rank").collect():
@@ -137,5 +154,5 @@ def test_suggestions_for_awkward_players_are_well_formed(spark, awkward_folder):
             continue
         probabilities = [row.probability for row in suggested]
         assert [row.rank for row in suggested] == list(range(1, len(suggested) + 1))
-        assert len({row.person_uuid for row in suggested}) == len(suggested) <= identity_links.SUGGESTIONS
+        assert len({row.person_uuid for row in suggested}) == len(suggested)
         assert probabilities == sorted(probabilities, reverse=True) and 0 <= probabilities[-1] <= probabilities[0] <= 1
