@@ -33,6 +33,8 @@ _WICKET_TYPE = folded("wicket_type")
 
 BAT_RUNS = "coalesce(runs_batter, 0L)"
 EXTRA_RUNS = "coalesce(runs_extras, 0L)"
+# What a ball counts towards a result. Recorded totals are sometimes wrong, so the parts come first.
+DECIDING_RUNS = "coalesce(bigint(runs_batter) + runs_extras, runs_total, 0L)"
 
 IS_LEGAL = f"(NOT {_WIDE} AND NOT {_NO_BALL})"
 IS_FACED = f"(NOT {_WIDE})"

@@ -22,6 +22,8 @@ TEAM_SCORE = {
 }
 DATE_SPAN = {"first_date": "min(match_date)", "last_date": "max(match_date)"}
 TRIMMED_TEAMS = (f"{non_blank('team1')} AS team1", f"{non_blank('team2')} AS team2")
+BOTH_SIDES = """inline(array_distinct(array(
+    struct(team1 AS team, team2 AS opponent), struct(team2 AS team, team1 AS opponent))))"""
 
 _CONTEXT = ("match_id", "match_date", "format", "season", "venue", "event_name")
 
@@ -37,7 +39,6 @@ def team_matches(balls: DataFrame, matches: DataFrame) -> DataFrame:
         .agg(*named(**TEAM_SCORE))
         .selectExpr("match_id", f"{non_blank('batting_team')} AS batting_team", *TEAM_SCORE)
     )
-    sides = "array(struct(team1 AS team, team2 AS opponent), struct(team2 AS team, team1 AS opponent))"
     bats, bowls, opponent_bats = "batting_team = team", "batting_team != team", "batting_team = opponent"
     measures = {
         "runs": total(f"if({bats}, runs, 0)"),
@@ -52,7 +53,7 @@ def team_matches(balls: DataFrame, matches: DataFrame) -> DataFrame:
     return (
         matches.selectExpr(*_CONTEXT, *TRIMMED_TEAMS)
         .join(scores, "match_id", "left")
-        .selectExpr("*", f"inline(array_distinct({sides}))")
+        .selectExpr("*", BOTH_SIDES)
         .where("team IS NOT NULL")
         .groupBy(*_CONTEXT, "team", "opponent")
         .agg(*named(**measures))
@@ -67,7 +68,7 @@ def figures_by(played: DataFrame, *dimensions: str) -> DataFrame:
 
 
 def head_to_head(played: DataFrame) -> DataFrame:
-    """The record of every two teams that have met, from both sides. Matches have no result to count."""
+    """The record of every two teams that have met, from both sides. Wins and losses are in ``results``."""
     measures = {
         "meetings": "count(*)",
         **DATE_SPAN,

@@ -1,6 +1,6 @@
 """Checks that know cricket: faulty deliveries, impossible players and runs that do not add up."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -66,6 +66,12 @@ def _with_original_seq(rows: DataFrame, balls: DataFrame) -> DataFrame:
     return look_up(rows, materialize(originals), BALL)
 
 
+def without_repeats(balls: DataFrame) -> DataFrame:
+    """The deliveries that :func:`check_deliveries` does not call ``repeated``: first copies, and unnumbered rows."""
+    unnumbered = "if(over_no IS NULL OR ball IS NULL, delivery_seq, NULL)"
+    return first_per_key(balls, [*BALL, unnumbered], ["delivery_seq"])
+
+
 def duplicate_natural_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The repeated :data:`NATURAL_KEYS` of the given raw tables; one variant means plain copies."""
 
@@ -103,6 +109,50 @@ def dangling_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def id_coverage(
+    names: Sequence[str], tables: Mapping[str, tuple[DataFrame, str]], players: DataFrame, split_ids: DataFrame
+) -> DataFrame:
+    """A row for each name: how the player ids of its table resolve, and the runs and wickets that have one.
+
+    ``tables`` has the rows and the id column of those that are present. A figure is null where the
+    table or its column is absent. Each table is summed per player before it meets the dimension.
+    """
+    scores = ("runs", "wickets")
+
+    def per_player(name: str, rows: DataFrame, key: str) -> DataFrame:
+        player = named(table_name=quote(name), player_id=f"bigint({key if key in rows.columns else 'NULL'})")
+        sums = {score: f"bigint(sum({score if score in rows.columns else 0}))" for score in scores}
+        return rows.groupBy(*player).agg(*named(rows="count(*)", **sums))
+
+    def heading(name: str) -> str:
+        columns, key = (tables[name][0].columns, tables[name][1]) if name in tables else ((), None)
+        has = (key in columns, *({key, score} <= set(columns) for score in scores))
+        return f"({quote(name)}, {name in tables}, {len(columns)}, {', '.join(map(str, has))})"
+
+    figures = {
+        "row_count": ("present", "sum(rows)"),
+        "players": ("has_id", "count(player_id)"),
+        "unlinked_rows": ("has_id", "sum(rows) FILTER (WHERE player_id IS NULL)"),
+        "unknown_rows": ("has_id", "sum(rows) FILTER (WHERE player_id IS NOT NULL AND is_known IS NULL)"),
+        "split_rows": ("has_id", "sum(rows) FILTER (WHERE is_split)"),
+        **{score: (f"has_{score}", f"sum({score}) FILTER (WHERE player_id IS NOT NULL)") for score in scores},
+    }
+    nothing = per_player("", players.limit(0), "player_id")
+    counted = (
+        stack([nothing, *(per_player(name, *table) for name, table in tables.items())])
+        .join(players.selectExpr("player_id", "true AS is_known").distinct(), "player_id", "left")
+        .join(split_ids.selectExpr("player_id", "true AS is_split"), "player_id", "left")
+        .groupBy("table_name")
+        .agg(*named(**{name: figure for name, (_, figure) in figures.items()}))
+    )
+    described = "table_name, present, column_count, has_id, has_runs, has_wickets"
+    headings = players.sparkSession.sql(f"VALUES {', '.join(map(heading, names))} AS headings({described})")
+    row_count, *others = (f"if({applies}, coalesce({name}, 0), NULL) AS {name}" for name, (applies, _) in figures.items())
+    return headings.join(counted, "table_name", "left").selectExpr(
+        "table_name", "present", row_count, "if(present, column_count, NULL) AS column_count", *others
+    )
+
+
 def shared_values(players: DataFrame) -> DataFrame:
     """The players whose outside id, photo or name at least one other player has too."""
     ids, texts = ("key_profile", "key_alt"), ("photo_url", "short_name", "full_name")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import leaderboards, records
+from scorebook.operators.partnerships import partnerships
 from scorebook.plans import records as jobs
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.tables import Source, Tables
@@ -48,6 +49,11 @@ def batting_progress(spark: SparkSession, source: Source) -> DataFrame:
     return records.batting_progress(Tables(spark, source).read("ball_by_ball"))
 
 
+def batting_partnerships(spark: SparkSession, source: Source) -> DataFrame:
+    """Every partnership of every innings, with each batter's share and the score at the fall of the wicket."""
+    return partnerships(Tables(spark, source).read("ball_by_ball"))
+
+
 def top_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty highest individual innings."""
     return leaderboards.top_scores(Tables(spark, source).read("ball_by_ball"))

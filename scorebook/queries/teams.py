@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.learning import jobs as learning
 from scorebook.operators import competitions, teams
 from scorebook.operators.links import match_links
+from scorebook.plans import results
+from scorebook.plans.workspace import Workspace
 from scorebook.sources.tables import Source, Tables
 
 
@@ -53,6 +56,21 @@ def head_to_head_summary(spark: SparkSession, source: Source) -> DataFrame:
     return teams.head_to_head(_team_matches(spark, source))
 
 
+def match_results(spark: SparkSession, source: Source) -> DataFrame:
+    """Each match's result, winner and margin, from its deliveries and the umpires' last report."""
+    return results.build_match_results(Workspace.temporary(spark, source)).rows
+
+
+def team_results(spark: SparkSession, source: Source) -> DataFrame:
+    """Wins, losses, ties, draws and matches without a result, per team and per team and opponent."""
+    return results.build_team_results(Workspace.temporary(spark, source)).rows
+
+
+def learn_win_probability(spark: SparkSession, source: Source) -> DataFrame:
+    """The chasing side's chance of winning after every ball of every limited-overs chase."""
+    return learning.learn_win_probability(Workspace.temporary(spark, source)).rows
+
+
 def recent_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's five latest matches, with runs and wickets for and against."""
     return teams.recent_matches(_team_matches(spark, source))

@@ -65,6 +65,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "style_feeds": [_reply(dice, order, dice.choice(players)) for order in dice.sample(range(900), 250)],
         "name_lookups": _lookups(),
         "image_files": _images(dice),
+        "match_reports": [_report(dice, order) for order in dice.sample(range(200), 30)],
     }
 
 
@@ -107,6 +108,15 @@ def _match(dice: _Dice, match_id: int) -> dict:
     }
 
 
+def _report(dice: _Dice, order: int) -> dict:
+    return {
+        "source_order": order,
+        "match_id": dice.rarely((None, 999), dice.randrange(MATCHES + 2)),
+        "status": dice.spoil(dice.pick("completed", "completed", "drawn", "abandoned", "awarded", "suspended")),
+        "awarded_to": dice.spoil(dice.choice(TEAMS[:3])),
+    }
+
+
 def _people(dice: _Dice, match_id: int) -> list[dict]:
     return [
         {

@@ -1,6 +1,7 @@
 """What keeps the jobs distributed when one key holds a large share of the rows."""
 
 import re
+from collections import Counter
 from itertools import groupby
 from random import Random
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ import pytest
 
 from scorebook import session
 from scorebook.functions.sql import named
+from scorebook.learning.blocking import Clue, candidate_pairs
 from scorebook.operators import measures
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import look_up
@@ -108,6 +110,8 @@ def hot_folder(tmp_path_factory, awkward_folder):
     "query",
     [
         records.batting_progress,
+        records.batting_partnerships,
+        records.build_record_tables,
         records.record_leaders,
         quality.validate_deliveries,
         enrichment.role_features,
@@ -127,6 +131,18 @@ def test_namesakes_are_paired_exactly_across_tiles(spark, tmp_path):
     assert_matches_sql(pairs.toArrow(), folder, definition("similar_name_candidates"))
 
 
+def test_a_crowded_name_is_refined_but_never_dropped_and_is_paired_in_many_tasks(spark, configure):
+    configure(MANY_SMALL_PARTITIONS)
+    countries = ["Norland"] * 30 + ["Isles", "Isles", None]
+    entries = spark.createDataFrame(list(enumerate(countries)), "person_uuid long, country string")
+    asking = spark.createDataFrame(list(enumerate([*countries, "Elsewhere"])), "player_id long, country string")
+    pairs = candidate_pairs(asking, entries, [Clue("'khan'", "'khan'", 5)], [Clue("country", "country")], tile_rows=4)
+    found = rows_of(pairs.selectExpr("*", "spark_partition_id()"))
+    compatriots = [(n, m) for n, own in enumerate(countries) for m, other in enumerate(countries) if own == other]
+    assert [pair[:2] for pair in found] == compatriots + [(len(countries), m) for m in range(len(countries))]
+    assert max(Counter(task for _, _, task in found).values()) < len(found) / 3
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(150)]
     hub = [("h", f"h{n}") for n in range(300)] * 2
