@@ -26,6 +26,9 @@ EXTRAS_BY_KIND = {
     "legbyes": total(scoring.LEG_BYES),
     "penalty": total(scoring.PENALTY),
 }
+EXTRAS = (*EXTRAS_BY_KIND, "all_extras")
+
+_ALL_EXTRAS = f"{' + '.join(EXTRAS_BY_KIND)} AS all_extras"
 
 
 def other_team(team: str) -> str:
@@ -94,6 +97,12 @@ def with_opponent(lines: DataFrame, context: DataFrame) -> DataFrame:
     return look_up(lines, context, INNINGS).selectExpr("*", opponent)
 
 
+def linked_lines(batting: DataFrame, bowling: DataFrame) -> DataFrame:
+    """The same lines as :func:`with_opponent` gives, from the two facts instead of the deliveries."""
+    both = stack([batting.selectExpr("*", "true AS batted"), bowling.selectExpr("*", "false AS batted")])
+    return both.where("player_id IS NOT NULL")
+
+
 def player_match_batting(balls: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:
     """Each linked player's batting per match. ``not_out`` counts the unbeaten innings."""
     dismissals = (
@@ -128,13 +137,17 @@ def player_match_batting(balls: DataFrame, matches: DataFrame, links: DataFrame)
     )
 
 
-def player_match_bowling(balls: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:
-    """Each linked player's bowling per match. ``extras_conceded`` is wides and no-balls."""
-    spells = balls.groupBy("match_id", "bowler", "batting_team").agg(*named(**records.BOWLING))
+def player_match_bowling(balls: DataFrame, matches: DataFrame, links: DataFrame, *, extras: bool = False) -> DataFrame:
+    """Each linked player's bowling per match. ``extras_conceded`` is wides and no-balls.
+
+    With ``extras`` the six columns of :func:`extras_breakdown` follow, from the same pass.
+    """
+    measures = records.BOWLING | (EXTRAS_BY_KIND if extras else {})
+    spells = balls.groupBy("match_id", "bowler", "batting_team").agg(*named(**measures))
     per_match = (
         with_player_id(spells, links, "bowler")
         .groupBy(*PLAYER_MATCH)
-        .agg(*named(player="min(bowler)", opponent_team="min(batting_team)", **totals(*records.BOWLING)))
+        .agg(*named(player="min(bowler)", opponent_team="min(batting_team)", **totals(*measures)))
     )
     return with_match(per_match, matches, ("team1", "team2")).selectExpr(
         "player_id",
@@ -148,6 +161,7 @@ def player_match_bowling(balls: DataFrame, matches: DataFrame, links: DataFrame)
         f"{two_places(ECONOMY)} AS economy",
         f"{two_places(BOWLING_STRIKE_RATE)} AS bowling_strike_rate",
         "extras_conceded",
+        *((*EXTRAS_BY_KIND, _ALL_EXTRAS) if extras else ()),
     )
 
 
@@ -158,12 +172,11 @@ def extras_breakdown(balls: DataFrame, crosswalk: DataFrame) -> DataFrame:
         with_player_id(by_name, crosswalk, "bowler")
         .groupBy(*PLAYER_MATCH)
         .agg(*named(**totals(*EXTRAS_BY_KIND)))
-        .selectExpr("*", f"{' + '.join(EXTRAS_BY_KIND)} AS all_extras")
+        .selectExpr("*", _ALL_EXTRAS)
     )
 
 
 def with_extras(bowling: DataFrame, breakdown: DataFrame) -> DataFrame:
     """A per-match bowling table with its extras columns replaced, 0 where the breakdown has no row."""
-    extras = [*EXTRAS_BY_KIND, "all_extras"]
-    kept = bowling.drop(*extras)
-    return kept.join(breakdown, list(PLAYER_MATCH), "left").select(*kept.columns, *extras).fillna(0, extras)
+    kept = bowling.drop(*EXTRAS)
+    return kept.join(breakdown, list(PLAYER_MATCH), "left").select(*kept.columns, *EXTRAS).fillna(0, EXTRAS)

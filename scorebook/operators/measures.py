@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from scorebook.functions import rates
 from scorebook.functions.scoring import INNINGS
 from scorebook.functions.sql import labels_where, named, totals
-from scorebook.operators import records
-from scorebook.operators.facts import with_match
+from scorebook.operators import records, teams
+from scorebook.operators.facts import innings_context, with_match
+from scorebook.operators.joins import look_up
 from scorebook.operators.links import with_player_id
 from scorebook.operators.players import BIG_SCORES
 
 HAULS = {"four_wickets": "count_if(wickets = 4)", "five_wickets": "count_if(wickets >= 5)"}
+_BOWLING_RATES = (
+    f"{rates.BOWLING_AVERAGE} AS average",
+    f"{rates.ECONOMY} AS economy",
+    f"{rates.BOWLING_STRIKE_RATE} AS strike_rate",
+)
 
 # 2**14 registers give a standard error of 0.8%, in at most 16 kB per sketch.
 SKETCH_BITS = 14
@@ -62,17 +68,7 @@ def bowling_cube(balls: DataFrame, matches: DataFrame, links: DataFrame) -> Data
         **HAULS,
     }
     cube = lines.cube("player_id", "format").agg(*named(**measures))
-    return cube.selectExpr(
-        "grain",
-        "player_id",
-        "format",
-        "matches",
-        "wickets",
-        *HAULS,
-        f"{rates.BOWLING_AVERAGE} AS average",
-        f"{rates.ECONOMY} AS economy",
-        f"{rates.BOWLING_STRIKE_RATE} AS strike_rate",
-    )
+    return cube.selectExpr("grain", "player_id", "format", "matches", "wickets", *HAULS, *_BOWLING_RATES)
 
 
 @dataclass(frozen=True)
@@ -96,15 +92,20 @@ class Selection:
         """The links of the selected players and matches."""
         return _allowed(links, player_id=self.players, match_id=self.matches)
 
+    def of_matches(self, matches: DataFrame) -> DataFrame:
+        """The selected matches that have a selected format, tournament and season."""
+        context = {"format": self.formats, "event_name": self.tournaments, "season": self.seasons}
+        selected = _allowed(matches, match_id=self.matches, **context)
+        if self.season_years:
+            year = F.expr("try_cast(regexp_extract(season, '^[0-9]{4}', 0) AS INT)")
+            selected = selected.where(year.between(*self.season_years))
+        return selected
+
     def by_match_context(self, rows: DataFrame, matches: DataFrame) -> DataFrame:
         """The rows whose match has a selected format, tournament and season."""
         if all(values is None for values in (self.formats, self.tournaments, self.seasons, self.season_years)):
             return rows
-        selected = _allowed(matches, format=self.formats, event_name=self.tournaments, season=self.seasons)
-        if self.season_years:
-            year = F.expr("try_cast(regexp_extract(season, '^[0-9]{4}', 0) AS INT)")
-            selected = selected.where(year.between(*self.season_years))
-        return rows.join(selected.selectExpr("match_id"), "match_id")
+        return rows.join(self.of_matches(matches).selectExpr("match_id"), "match_id")
 
 
 def _allowed(rows: DataFrame, **values_by_column: Sequence | None) -> DataFrame:
@@ -134,6 +135,30 @@ def selected_batting(balls: DataFrame, matches: DataFrame, links: DataFrame, sel
     )
 
 
+def selected_bowling(balls: DataFrame, matches: DataFrame, links: DataFrame, selection: Selection) -> DataFrame:
+    """The bowling measures per linked player and the team they bowled for, under a dashboard selection."""
+    balls = _allowed(balls, match_id=selection.matches)
+    sides = _allowed(innings_context(balls, matches), bowling_team=selection.teams)
+    selected = selection.by_match_context(sides, matches).selectExpr(*INNINGS, "bowling_team AS team")
+    lines = look_up(records.bowler_innings(balls), selected, INNINGS, "inner")
+    counts = {"matches": "count(DISTINCT match_id)", **totals("legal_balls", "runs_conceded", "wickets"), **HAULS}
+    linked = with_player_id(lines, selection.of_links(links), "bowler")
+    return linked.groupBy("player_id", "team").agg(*named(**counts)).selectExpr("*", *_BOWLING_RATES)
+
+
+def selected_teams(balls: DataFrame, matches: DataFrame, links: DataFrame | None, selection: Selection) -> DataFrame:
+    """The team measures over the selected matches.
+
+    The team filter chooses the rows and never removes what their opponents batted. The player filter
+    keeps the matches that list a selected player; without it ``links`` is not needed.
+    """
+    chosen = selection.of_matches(matches)
+    if selection.players is not None:
+        chosen = chosen.join(selection.of_links(links), "match_id", "left_semi")
+    played = teams.team_matches(_allowed(balls, match_id=selection.matches), chosen)
+    return teams.figures_by(_allowed(played, team=selection.teams))
+
+
 def estimated_matchups(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Estimated distinct batters, bowlers and match-ups per format and season, with roll-ups.
 

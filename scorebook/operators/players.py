@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from scorebook.functions import rates, scoring
 from scorebook.functions.sql import named, totals
 from scorebook.operators import records
-from scorebook.operators.facts import PLAYER_MATCH, with_match
+from scorebook.operators.facts import EXTRAS, PLAYER_MATCH, with_match
 from scorebook.operators.joins import look_up, stack
 from scorebook.operators.links import with_player_id
 from scorebook.operators.ordering import Series, accumulate
@@ -45,6 +45,14 @@ def career_summary(lines: DataFrame) -> DataFrame:
     return counts.selectExpr("player_id", *CAREER_COUNTS, *CAREER_RATES, *highlights)
 
 
+def with_last_match_and_extras(careers: DataFrame, lines: DataFrame, bowling: DataFrame) -> DataFrame:
+    """``careers`` with the date of each player's last match, and the extras of their per-match ``bowling`` rows."""
+    latest = lines.groupBy("player_id").agg(*named(last_match_date="max(match_date)"))
+    conceded = totals("extras_conceded", *EXTRAS)
+    extras = bowling.groupBy("player_id").agg(*named(**conceded))
+    return careers.join(latest, "player_id", "left").join(extras, "player_id", "left").fillna(0, list(conceded))
+
+
 def profile_cards(players: DataFrame, lines: DataFrame) -> DataFrame:
     """Every player's attributes beside career totals, best score and best bowling figures."""
     counts = {name: CAREER_COUNTS[name] for name in ("matches", "runs", "wickets")}

@@ -1,22 +1,17 @@
-"""Jobs that serve the dashboard: its lookup dimensions, its model and answers to its selections."""
+"""Jobs that serve the dashboard: its lookup dimensions and answers to its selections."""
 
-from collections.abc import Callable
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from scorebook.operators import competitions, facts, lookups, measures, players, teams
+from scorebook.operators import lookups, measures
 from scorebook.operators.links import match_links
 from scorebook.operators.profiling import counts_by
 from scorebook.plans.workspace import JobResult, Workspace
-from scorebook.session import materialize, side_by_side
-from scorebook.sources.formats import SPREADSHEET_ROWS
 from scorebook.sources.inbox import read_images
-from scorebook.sources.releases import publish_release
-from scorebook.sources.tables import Tables
 
-MODEL = "model"
-MODEL_INPUTS = ("ball_by_ball", "dim_match", "match_people", "dim_player")
+_ANSWERS = {"batting": measures.selected_batting, "bowling": measures.selected_bowling, "teams": measures.selected_teams}
 
 
 def build_country_flags(workspace: Workspace, *, flag_url: str = lookups.FLAG_URL) -> JobResult:
@@ -62,63 +57,10 @@ def build_team_logos(workspace: Workspace, *, flag_url: str = lookups.FLAG_URL)
     )
 
 
-def model_tables(inputs: Tables) -> dict[str, Callable[[], DataFrame]]:
-    """A builder for each of the nineteen tables of the model.
-
-    The summaries that several of them share are computed here, once.
-    """
-    inputs.require(*MODEL_INPUTS)
-    balls, people = inputs.read_all("ball_by_ball", "match_people")
-    matches, dimension = inputs.read_whole("dim_match"), inputs.read_whole("dim_player")
-    links = match_links(people)
-    lines, summary, played = side_by_side(
-        inputs.spark,
-        lambda: materialize(
-            facts.with_opponent(facts.player_innings(balls, links), facts.innings_context(balls, matches))
-        ),
-        lambda: materialize(competitions.match_summary(balls, matches)),
-        lambda: materialize(teams.team_matches(balls, matches)),
-    )
-    undated_lines = lines.drop("match_date")
-    return {
-        "dim_player": lambda: dimension,
-        "dim_match": lambda: matches,
-        "player_match_batting": partial(facts.player_match_batting, balls, matches, links),
-        "player_match_bowling": partial(facts.player_match_bowling, balls, matches, links),
-        "batting_form_trend": partial(players.batting_form, undated_lines, matches),
-        "bowling_form_trend": partial(players.bowling_form, undated_lines, matches),
-        "player_summary": partial(players.career_summary, lines),
-        "player_career_by_format": partial(players.figures_by, lines, "format"),
-        "player_by_season": partial(players.figures_by, lines, "season"),
-        "player_vs_team": partial(players.figures_by, lines, "opponent_team"),
-        "player_vs_tournament": partial(players.figures_by, lines, "event_name"),
-        "team_summary": partial(teams.figures_by, played),
-        "team_vs_tournament": partial(teams.figures_by, played, "event_name"),
-        "head_to_head_summary": partial(teams.head_to_head, played),
-        "match_summary": lambda: summary,
-        "tournament_summary": partial(competitions.summary_by, summary, "event_name"),
-        "season_summary": partial(competitions.summary_by, summary, "season"),
-        "venue_summary": partial(competitions.summary_by, summary, "venue"),
-        "format_summary": partial(competitions.summary_by, summary, "format"),
-    }
-
-
-def register_model_views(inputs: Tables) -> list[str]:
-    """Make the model's tables available to ``spark.sql`` under their names, and return those."""
-    tables = model_tables(inputs)
-    for name, build in tables.items():
-        build().createOrReplaceTempView(name)
-    return list(tables)
-
-
-def publish_model(workspace: Workspace, *, max_rows_per_file: int = SPREADSHEET_ROWS) -> JobResult:
-    """Publish the nineteen tables of the model together as CSV. The rows are the manifest."""
-    return JobResult(publish_release(workspace.store, MODEL, model_tables(workspace.inputs), max_rows_per_file))
-
-
 def answer_selection(
     workspace: Workspace,
     *,
+    about: Literal["batting", "bowling", "teams"] = "batting",
     player_ids: list[int] | None = None,
     team_names: list[str] | None = None,
     formats: list[str] | None = None,
@@ -126,8 +68,8 @@ def answer_selection(
     seasons: list[str] | None = None,
     match_ids: list[int] | None = None,
 ) -> JobResult:
-    """Store the batting measures per player and team under any mix of the dashboard's six filters."""
-    balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
+    """Store the batting, bowling or team measures under any mix of the dashboard's six filters."""
+    balls, matches = workspace.inputs.read_all("ball_by_ball", "dim_match")
+    links = None if about == "teams" and player_ids is None else match_links(workspace.inputs.read("match_people"))
     selection = measures.Selection(player_ids, team_names, formats, tournaments, seasons, match_ids)
-    answer = measures.selected_batting(balls, matches, match_links(people), selection)
-    return JobResult(workspace.store.write("selected_batting", answer))
+    return JobResult(workspace.store.write(f"selected_{about}", _ANSWERS[about](balls, matches, links, selection)))

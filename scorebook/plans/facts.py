@@ -1,7 +1,6 @@
 """Jobs that build and update the fact tables."""
 
 import uuid
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,11 @@ from scorebook.session import materialize
 from scorebook.sources.inbox import fingerprint
 from scorebook.sources.store import Version
 
+# For each fact: whom a line is about, what sums the deliveries to lines, and what links those.
+FACTS = {
+    "fact_batting": ("batter", records.batter_innings, facts.fact_batting),
+    "fact_bowling": ("bowler", records.bowler_innings, facts.fact_bowling),
+}
 BOWLING_TABLE = "player_match_bowling"
 TOTALS_TABLE = "player_totals"
 # What the stored totals were made from: play by match and name, and the links of names to players.
@@ -25,53 +29,51 @@ LINKS_TABLE = "player_totals_links"
 
 def build_fact_batting(workspace: Workspace) -> JobResult:
     """Store each batting innings with its dismissal, player id, opponent and match context."""
-    return _build_fact(workspace, "fact_batting", "batter", records.batter_innings, facts.fact_batting)
+    balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
+    return JobResult(store_fact(workspace, "fact_batting", balls, matches, match_links(people)))
 
 
 def build_fact_bowling(workspace: Workspace) -> JobResult:
     """Store each bowling innings with its player id, teams and match context."""
-    return _build_fact(workspace, "fact_bowling", "bowler", records.bowler_innings, facts.fact_bowling)
+    balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
+    return JobResult(store_fact(workspace, "fact_bowling", balls, matches, match_links(people)))
 
 
-def _build_fact(
-    workspace: Workspace,
-    table: str,
-    name: str,
-    innings_lines: Callable[[DataFrame], DataFrame],
-    link: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
-) -> JobResult:
-    balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
+def store_fact(workspace: Workspace, table: str, balls: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:
+    """Publish one of the :data:`FACTS` under the given links, unless linking adds or loses an innings."""
+    name, innings_lines, link = FACTS[table]
     lines = materialize(innings_lines(balls))
-    staged = workspace.store.stage(table, link(lines, facts.innings_context(balls, matches), match_links(people)))
+    staged = workspace.store.stage(table, link(lines, facts.innings_context(balls, matches), links))
     enforce(
         {
             "innings repeated by linking": repeated_keys(staged.rows, (*INNINGS, name)),
             "innings added or lost by linking": unequal_counts(lines, staged.rows),
         }
     )
-    return JobResult(workspace.store.publish(staged).rows)
+    return workspace.store.publish(staged).rows
 
 
 def add_bowling_extras_breakdown(workspace: Workspace) -> JobResult:
     """Split each bowler's extras by kind and merge them into the per-match bowling table.
 
-    The table is the stored one, else the one among the inputs, else it is built from the
-    deliveries. The rows are the breakdown itself.
+    A table that came as an input is kept in the store and only gets new extras columns. Otherwise
+    it is built anew on every run, from the same deliveries and the same crosswalk as the breakdown,
+    so that the two always agree. The rows are the breakdown itself.
     """
     balls, people, decisions = workspace.inputs.read_all("ball_by_ball", "match_people", "identity_decisions")
-
-    def bowling_table() -> DataFrame:
-        if workspace.inputs.find(BOWLING_TABLE):
-            return workspace.maintained(BOWLING_TABLE)
+    crosswalk, stored = materialize(safe_crosswalk(people, decisions)), workspace.store.latest(BOWLING_TABLE)
+    kept = stored if stored and not stored.labels.get("derived") else None
+    derived = not (kept or workspace.received.find(BOWLING_TABLE))
+    if derived:
         matches = workspace.inputs.read_optional("dim_match")
-        return workspace.store.write(BOWLING_TABLE, facts.player_match_bowling(balls, matches, match_links(people)))
-
-    bowling, breakdown = workspace.side_by_side(
-        bowling_table, lambda: materialize(facts.extras_breakdown(balls, safe_crosswalk(people, decisions)))
-    )
+        bowling = materialize(facts.player_match_bowling(balls, matches, crosswalk, extras=True))
+        breakdown = bowling.select(*facts.PLAYER_MATCH, *facts.EXTRAS)
+    else:
+        bowling = kept.rows if kept else workspace.received.read_whole(BOWLING_TABLE)
+        breakdown = materialize(facts.extras_breakdown(balls, crosswalk))
     enforce_unique(facts.PLAYER_MATCH, player_match_bowling=bowling, extras_breakdown=breakdown)
-    merged = workspace.store.write(BOWLING_TABLE, facts.with_extras(bowling, breakdown))
-    sums = {name: f"sum({name})" for name in (*facts.EXTRAS_BY_KIND, "all_extras")}
+    merged = workspace.store.write(BOWLING_TABLE, facts.with_extras(bowling, breakdown), derived=derived)
+    sums = {name: f"sum({name})" for name in facts.EXTRAS}
     return JobResult(breakdown, reports={"extras": lambda: metrics(merged, rows="count(*)", **sums)})
 
 
@@ -98,7 +100,7 @@ def rebuild_after_identity_splits(workspace: Workspace) -> JobResult:
     """
     store = workspace.store
     people, decisions = workspace.inputs.read_all("match_people", "identity_decisions")
-    deliveries = fingerprint(workspace.spark, [workspace.inputs.locate("ball_by_ball").path])
+    deliveries = fingerprint(workspace.spark, list(workspace.inputs.locate("ball_by_ball").paths))
     current, new_links = workspace.side_by_side(
         partial(_totals_of, workspace, deliveries, people),
         lambda: materialize(match_links(apply_all_decisions(people, decisions))),

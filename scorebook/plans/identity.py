@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators import identity, links
-from scorebook.operators.checks import repeated_keys
+from scorebook.operators import identity, links, validation
+from scorebook.operators.checks import failures, repeated_keys
 from scorebook.operators.joins import stack
 from scorebook.operators.profiling import counts_by, metrics
-from scorebook.plans.workspace import JobResult, Workspace
+from scorebook.plans.workspace import RESOLVED_MAP, JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources.tables import Tables
 
@@ -22,6 +22,14 @@ REBUILD_INPUTS = {
     "match_people": "link_rows",
 }
 
+# What a rebuild replaces or builds on, and the column that holds the player id in each.
+BUILT_TABLES = {
+    RESOLVED_MAP: "final_player_id",
+    **dict.fromkeys(("dim_player", "dim_match", "fact_batting", "fact_bowling"), "player_id"),
+    **dict.fromkeys(("player_match_batting", "player_match_bowling", "player_summary"), "player_id"),
+    **dict.fromkeys(("player_by_season", "player_career_by_format", "player_vs_team", "player_vs_format"), "player_id"),
+}
+
 _IDENTITY_TABLES = ("match_people", "dim_player", "people_registry")
 
 
@@ -55,9 +63,14 @@ def resolve_identity_candidates(workspace: Workspace) -> JobResult:
 
 
 def apply_identity_splits(workspace: Workspace) -> JobResult:
-    """Store the match-level identity map with the confirmed splits applied."""
-    people, decisions = workspace.inputs.read_all("match_people", "identity_decisions")
-    resolved = workspace.store.write("match_people_resolved", links.apply_splits(people, decisions))
+    """Store the match-level identity map with the confirmed splits applied, for later jobs to build on.
+
+    It starts from the map that ``update_identity_map`` made last, or else from ``match_people``.
+    """
+    updated = workspace.store.latest(RESOLVED_MAP, with_documents=True)
+    people = updated.rows if updated else workspace.received.read("match_people")
+    split = links.apply_splits(people, workspace.inputs.read("identity_decisions"))
+    resolved = workspace.store.write(RESOLVED_MAP, split)
     return JobResult(resolved, reports={"changed": lambda: counts_by(resolved, "changed")})
 
 
@@ -87,6 +100,27 @@ def identity_rebuild_precheck(workspace: Workspace) -> JobResult:
     )
 
 
+def precheck_built_tables(workspace: Workspace) -> JobResult:
+    """Report which facts and player marts the store holds, how their ids resolve and what the splits touch.
+
+    Nothing is built or changed. A missing table is named and passed over. Every table counts the
+    same play, so the job refuses to pass if their runs or their wickets differ.
+    """
+    stored = Tables(workspace.spark, workspace.store.root)
+    tables = {name: (stored.read_as_stored(name), key) for name, key in BUILT_TABLES.items() if stored.find(name)}
+    players, decisions = stored.read_optional("dim_player"), workspace.inputs.read_optional("identity_decisions")
+    figures = materialize(validation.id_coverage(list(BUILT_TABLES), tables, players, links.split_ids(decisions)))
+    spreads = {
+        f"tables whose {name} differ": figures.selectExpr(f"min({name}) AS lowest", f"max({name}) AS highest")
+        for name in ("runs", "wickets")
+    }
+    return JobResult(
+        figures,
+        reports={"missing_tables": lambda: figures.where("NOT present").select("table_name")},
+        refusals=failures({check: spread.where("lowest < highest") for check, spread in spreads.items()}),
+    )
+
+
 def _describe(inputs: Tables, table: str) -> DataFrame:
     present = inputs.find(table) is not None
     rows = inputs.read_as_stored(table) if present else inputs.spark.range(0).select()

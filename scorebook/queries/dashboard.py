@@ -8,10 +8,14 @@ from scorebook.operators import competitions, lookups, measures
 from scorebook.operators.links import match_links
 from scorebook.operators.measures import Selection
 from scorebook.plans import dashboard as jobs
+from scorebook.plans import model
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.inbox import read_images
 from scorebook.sources.tables import Source, Tables
 
+# The matches that the dashboard opens on.
+LIMITED_OVERS = Selection(formats=("T20", "ODI"), season_years=(2012, 2023))
+
 
 def overview_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """One row of headline totals for the whole data set."""
@@ -38,11 +42,20 @@ def sliced_measures(spark: SparkSession, source: Source, selection: Selection |
     matches of the seasons from 2012 to 2023.
     """
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
-    if selection is None:
-        limited_overs = Selection(formats=("T20", "ODI"), season_years=(2012, 2023))
-        team = measures.busiest_team(balls, matches, limited_overs)
-        selection = replace(limited_overs, teams=[] if team is None else [team])
-    return measures.selected_batting(balls, matches, match_links(people), selection)
+    return measures.selected_batting(balls, matches, match_links(people), selection or _opening_view(balls, matches))
+
+
+def sliced_bowling_measures(spark: SparkSession, source: Source, selection: Selection | None = None) -> DataFrame:
+    """The bowling measures per player and the team they bowled for, by default under the same opening view."""
+    balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
+    return measures.selected_bowling(balls, matches, match_links(people), selection or _opening_view(balls, matches))
+
+
+def sliced_team_measures(spark: SparkSession, source: Source, selection: Selection = LIMITED_OVERS) -> DataFrame:
+    """The team measures under a selection, by default over the T20 and ODI matches of 2012 to 2023."""
+    tables = Tables(spark, source)
+    links = None if selection.players is None else match_links(tables.read("match_people"))
+    return measures.selected_teams(*tables.read_all("ball_by_ball", "dim_match"), links, selection)
 
 
 def approx_distinct_matchups(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,4 +89,14 @@ def logo_file_index(spark: SparkSession, source: Source) -> DataFrame:
 
 def publish_model(spark: SparkSession, source: Source) -> DataFrame:
     """The manifest of the nineteen published tables of the model."""
-    return jobs.publish_model(Workspace.temporary(spark, source)).rows
+    return model.publish_model(Workspace.temporary(spark, source)).rows
+
+
+def refresh_model(spark: SparkSession, source: Source) -> DataFrame:
+    """The careers in a new release that follows the landed documents and the identity decisions."""
+    return model.refresh_model(Workspace.temporary(spark, source)).rows
+
+
+def _opening_view(balls: DataFrame, matches: DataFrame) -> Selection:
+    team = measures.busiest_team(balls, matches, LIMITED_OVERS)
+    return replace(LIMITED_OVERS, teams=[] if team is None else [team])

@@ -1,11 +1,14 @@
 """Who is who: audits, proposals and the links that the facts are built on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.learning import jobs as learning
 from scorebook.operators import identity, links
 from scorebook.operators.similar_names import similar_names
 from scorebook.plans import identity as jobs
+from scorebook.plans import merging, model
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.tables import Source, Tables
 
@@ -30,6 +33,21 @@ def apply_identity_splits(spark: SparkSession, source: Source) -> DataFrame:
     return jobs.apply_identity_splits(Workspace.temporary(spark, source)).rows
 
 
+def update_identity_map(spark: SparkSession, source: Source) -> DataFrame:
+    """The people of stored and landed matches with their player id after all decisions, and what it rests on."""
+    return merging.update_identity_map(Workspace.temporary(spark, source)).rows
+
+
+def precheck_built_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """For a store built from these tables: which facts and marts it has, how their ids resolve, and their totals."""
+    workspace = Workspace.temporary(spark, source)
+    workspace.side_by_side(*(partial(workspace.backed_up, table) for table in ("dim_player", "dim_match")))
+    # The marts come before the splits, as they do when a rebuild is due.
+    model.build_player_marts(workspace)
+    jobs.apply_identity_splits(workspace)
+    return jobs.precheck_built_tables(workspace).rows
+
+
 def propose_canonical_ids(spark: SparkSession, source: Source) -> DataFrame:
     """One proposed player id for each person who is stored under several."""
     return jobs.propose_canonical_ids(Workspace.temporary(spark, source)).rows
@@ -64,5 +82,5 @@ def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def learn_identity_links(spark: SparkSession, source: Source) -> DataFrame:
-    """The likeliest registry entries for each player whose outside id does not settle who they are."""
+    """The registry candidates, likeliest first, of each player whose outside id does not settle who they are."""
     return learning.learn_identity_links(Workspace.temporary(spark, source)).rows

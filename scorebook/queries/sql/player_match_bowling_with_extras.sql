@@ -1,3 +1,3 @@
-SELECT bowling.*,
-       coalesce(COLUMNS(['wides_conceded', 'noballs_conceded', 'byes', 'legbyes', 'penalty', 'all_extras']), 0)
-FROM ($player_match_bowling) bowling LEFT JOIN ($add_bowling_extras_breakdown) USING (player_id, match_id)
+WITH linked AS MATERIALIZED ($crosswalk_people),
+bowling AS (WITH match_people AS (FROM linked) FROM ($player_match_bowling))
+FROM bowling FULL JOIN ($add_bowling_extras_breakdown) USING (player_id, match_id)

@@ -6,7 +6,7 @@ import pytest
 
 from scorebook.catalog import JOBS
 from scorebook.cli import main
-from scorebook.plans.dashboard import register_model_views
+from scorebook.plans.model import register_model_views
 from scorebook.session import side_by_side
 from scorebook.sources.store import TableStore
 from scorebook.sources.tables import Tables
@@ -61,6 +61,13 @@ def test_a_table_can_lie_elsewhere(run, store, tmp_path):
     assert rows_of(store.read("bowler_dot_balls")) == [(1, "Bo", 1)]
 
 
+def test_a_job_runs_without_the_columns_that_it_does_not_use(run, tmp_path, capsys):
+    (tmp_path / "dates.csv").write_text("match_id,match_date\n1,2020-01-01\n")
+    assert run("build_career_span", "--table", f"dim_match={tmp_path / 'dates.csv'}") == 0
+    assert run("build_fact_batting", "--table", f"dim_match={tmp_path / 'dates.csv'}") == 1
+    assert "`team1`" in capsys.readouterr().err.partition("an input lacks a column")[2]
+
+
 def test_a_query_is_stored_under_its_name(run, store):
     assert run("query", "top_scores", "--format", "csv") == 0
     assert store.read("top_scores").count() == 20

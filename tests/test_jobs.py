@@ -7,7 +7,7 @@ import pytest
 
 from scorebook.errors import CheckFailed, MissingInput
 from scorebook.operators import checks, corrections
-from scorebook.plans import dashboard, facts, identity, ingestion, quality, records
+from scorebook.plans import dashboard, facts, identity, ingestion, merging, model, quality, records
 from scorebook.plans.workspace import Workspace
 from scorebook.queries.definitions import definition
 from scorebook.sources.releases import publish_release, read_release
@@ -131,13 +131,13 @@ def test_a_correction_withdraws_deliveries_and_merging_again_changes_nothing(wor
     bodies = {"1.json": document(6, venue="New"), "2.json": "{", "3.json": document(1, 2), "4.json": "{}"}
     for sent_at in range(2):
         space = workspace(landing_files=inbox(*((name, sent_at, body) for name, body in bodies.items())))
-        ingestion.upsert_match_corrections(space)
+        merging.upsert_match_corrections(space)
         venues = rows_of(space.store.read("dim_match"), "match_id", "venue")
         assert venues == [(1, "New"), (2, "Kept"), (3, None), (4, None)]
         log = rows_of(space.store.read("ball_by_ball"), "delivery_seq", "match_id", "runs_total")
         assert log == [(1, 2, 0), (2, 1, 6), (3, 3, 1), (4, 3, 2)]
-    ingestion.upsert_match_corrections(space)
-    assert versions(space.store, "ball_by_ball") == 2
+    merging.upsert_match_corrections(space)
+    assert versions(space.store, "ball_by_ball") == 1
     assert rows_of(records.build_bowler_dot_balls(space).rows) == [(1, "Bo", 0), (2, "Bo", 1), (3, "Bo", 0)]
 
 
@@ -208,10 +208,10 @@ def test_pending_and_unused_logos_are_listed(awkward):
 
 
 def test_the_published_model_reads_back_as_its_queries(awkward, awkward_folder):
-    manifest = dashboard.publish_model(awkward, max_rows_per_file=50).rows.collect()
+    manifest = model.publish_model(awkward, max_rows_per_file=50).rows.collect()
     assert len(manifest) == 19
     for table, row_count, column_count, file_count in manifest:
-        published = read_release(awkward.store, dashboard.MODEL, table).toArrow()
+        published = read_release(awkward.store, model.MODEL, table).toArrow()
         statement = f"FROM {table}" if table.startswith("dim_") else definition(table)
         assert_matches_sql(published, awkward_folder, statement)
         assert (row_count, column_count) == published.shape and file_count >= row_count / 50
@@ -219,7 +219,7 @@ def test_the_published_model_reads_back_as_its_queries(awkward, awkward_folder):
 
 def test_missing_inputs_of_the_model_are_all_named(workspace):
     with pytest.raises(MissingInput, match="ball_by_ball.*dim_player"):
-        dashboard.publish_model(workspace(dim_match=[], match_people=[]))
+        model.publish_model(workspace(dim_match=[], match_people=[]))
 
 
 def test_a_stopped_release_is_invisible_and_a_rerun_completes_it(spark, tmp_path):
