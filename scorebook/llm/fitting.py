@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CALIBRATION_BINS = 2000
+# The share of a probability that follows the raw score, so that rows of one pool can still be ranked.
+TIE_BREAK = 1e-6
+# The last bits of a matrix product depend on a row's place in its batch. Rounded, equal texts score alike.
+SCORE_DECIMALS = 10
 
 
 class Adam:
@@ -36,7 +40,7 @@ class Calibration:
     probabilities: np.ndarray
 
     def __call__(self, scores: np.ndarray) -> np.ndarray:
-        return np.interp(scores, self.scores, self.probabilities)
+        return np.interp(scores, self.scores, self.probabilities).round(SCORE_DECIMALS)
 
 
 def fit_isotonic(scored: DataFrame, lowest: float, highest: float, default: float) -> Calibration:
@@ -57,7 +61,9 @@ def fit_isotonic(scored: DataFrame, lowest: float, highest: float, default: floa
             positives, rows = positives + more_positives, rows + more_rows
         pools.append((first, last, positives, rows))
     knots = {place * width: positives / rows for *ends, positives, rows in pools for place in ends} or {0: default}
-    return Calibration(np.array(list(knots), float), np.array(list(knots.values()), float))
+    scores, rates = np.array(list(knots), float), np.array(list(knots.values()), float)
+    straight = np.interp(scores, scores[[0, -1]], rates[[0, -1]])
+    return Calibration(scores, rates + TIE_BREAK * (straight - rates))
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.fitting import Adam
+from scorebook.llm.fitting import SCORE_DECIMALS, Adam
 from scorebook.llm.frames import balanced_sample
 from scorebook.llm.texts import SPACE, fold, map_texts, spread, utf8, valid_text
 
@@ -69,7 +69,7 @@ class LanguageModel:
             best[lettered] = votes[lettered].argmax(axis=1)
             score[lettered] = votes[lettered].max(axis=1) / votes[lettered].sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, score.round(SCORE_DECIMALS)], ["lang_pred", "score"])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -114,8 +114,8 @@ def fit_language_model(
     model = LanguageModel(
         tuple(languages),
         [np.float32(random.normal(0, 0.1, (width, 256, filters_per_width))) for width in FILTER_WIDTHS],
-        np.float32(random.normal(0, 0.1, (filters_per_width * len(FILTER_WIDTHS), len(languages)))),
-        np.zeros(len(languages), np.float32),
+        random.normal(0, 0.1, (filters_per_width * len(FILTER_WIDTHS), len(languages))),
+        np.zeros(len(languages)),
     )
     if model.languages:
         windows, example = byte_windows(sample["text"].combine_chunks())

@@ -94,7 +94,7 @@ def keep_high_quality(documents: DataFrame, model: QualityModel, threshold: floa
 
 
 def fit_quality_model(
-    labelled: DataFrame, *, dimensions: int = 256, bandwidth: float = 4.0, penalty: float = 0.1, seed: int = 0
+    labelled: DataFrame, *, dimensions: int = 256, bandwidth: float = 8.0, penalty: float = 0.03, seed: int = 0
 ) -> QualityModel:
     """Fit to all rows of ``text`` and ``label`` whose label is 0 or 1. Without any, every score is 1.
 

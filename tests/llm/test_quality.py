@@ -62,7 +62,7 @@ def test_the_features_approximate_a_gaussian_kernel():
 def test_the_summed_equations_give_the_ridge_solution(model):
     texts, labels = zip(*examples(1, 300))
     design = model.features(quality.document_statistics(pa.array(texts)))
-    assert np.allclose(design.T @ (design @ model.weights - labels) + 0.1 * model.weights, 0, atol=1e-6)
+    assert np.allclose(design.T @ (design @ model.weights - labels) + 0.03 * model.weights, 0, atol=1e-6)
 
 
 def test_unseen_junk_is_told_from_prose(spark, model):
