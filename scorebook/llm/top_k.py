@@ -39,7 +39,7 @@ def top_k_inner_products(
     Both inputs have ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. Ties go
     to the smaller id. With ``skip_own`` a query does not find the candidate of its own id. Rows with
     a null id, vector or component take no part, and a repeated id counts once, with its lowest
-    vector. Short vectors are filled up with zeros. Scores that may not fit in 64 bits are an error.
+    vector. Short vectors are filled up with zeros. A leading score beyond 64 bits is an error.
     """
     spark, wanted = queries.sparkSession, k + skip_own
 
@@ -49,9 +49,10 @@ def top_k_inner_products(
             offered = offered.sort_by("vec_id")
             query_ids, vec_ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
             for query, best, scores in best_in_block(*_matrices(asking["vector"], offered["vector"]), wanted):
-                found["query_id"] += [query_ids[query]] * len(best)
-                found["vec_id"] += vec_ids[best].tolist()
-                found["score"] += scores.tolist()
+                others = (vec_ids[best] != query_ids[query]) | (not skip_own)
+                found["query_id"] += [query_ids[query]] * others.sum()
+                found["vec_id"] += vec_ids[best[others]].tolist()
+                found["score"] += scores[others].tolist()
         return pa.table({name: np.array(values, np.int64) for name, values in found.items()})
 
     (asking, query_blocks), (offered, candidate_blocks) = side_by_side(
@@ -59,17 +60,16 @@ def top_k_inner_products(
     )
     tiles = _tiles(asking, "block", _every(candidate_blocks)).cogroup(_tiles(offered, _every(query_blocks), "block"))
     found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-    found = found.where("query_id != vec_id") if skip_own else found
     return top_per_group(found, ["query_id"], ["score DESC", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
 def best_in_block(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each query's row, the rows of its ``k`` best vectors with ties to the earlier, and their scores."""
     largest = np.abs(queries, dtype=float).sum(axis=1).max() * np.abs(vectors, dtype=float).max()
-    if largest >= 2.0**63:
-        raise OverflowError("inner products may not fit in 64 bits; quantize the vectors more coarsely")
+    if largest >= 2.0**62:
+        queries, vectors = queries.astype(object), vectors.astype(object)
     # Floating point multiplies matrices far faster, and is exact while the sums fit in its mantissa.
-    exact = np.float32 if largest < 2.0**24 else np.float64 if largest < 2.0**53 else np.int64
+    exact = np.float32 if largest < 2.0**24 else np.float64 if largest < 2.0**53 else vectors.dtype
     members = np.argsort(-np.abs(vectors), axis=0)
     values = np.take_along_axis(vectors, members, axis=0).astype(exact)
     for first in range(0, len(queries), QUERIES_AT_ONCE):

@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from scorebook.llm import queries, top_k
 from tests.building import rows_of
@@ -16,7 +17,7 @@ def vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, vector array<long>")
 
 
-@pytest.mark.parametrize("largest", [1, 100, 10**6, 10**9])
+@pytest.mark.parametrize("largest", [1, 100, 10**6, 10**8, 10**12])
 @pytest.mark.parametrize("size", [1, 4, 300])
 def test_a_block_gives_the_best_of_all_products(largest, size):
     random = np.random.default_rng(size)
@@ -37,9 +38,11 @@ def test_reading_stops_once_no_outsider_can_qualify():
     assert winners.tolist() == [7, 70, 700] and depth == 100
 
 
-def test_scores_beyond_64_bits_are_refused():
-    with pytest.raises(OverflowError):
-        list(top_k.best_in_block(np.array([[2**40]]), np.array([[2**40]]), 1))
+def test_a_score_beyond_64_bits_is_an_error_only_if_it_is_asked_for(spark):
+    rows = vectors(spark, [(0, [2**40]), (1, [3])])
+    assert rows_of(top_k.top_k_inner_products(rows, rows), "score") == [(3 * 2**40,)] * 2
+    with pytest.raises(PythonException, match="OverflowError"):
+        top_k.top_k_inner_products(rows, rows, skip_own=False).collect()
 
 
 def test_blocks_do_not_change_the_result(spark):
