@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.texts import edges_of, fold, map_texts, mix, owners, plain_words, spread, valid_text
+from scorebook.operators.joins import stack
+from scorebook.session import materialize
 
 MAX_HASHES = 64
 
@@ -28,15 +30,16 @@ class Search:
     """What counts as contamination, and what the search may cost.
 
     An item is in a document if ``threshold`` of its distinct shingles are. Words are runs of letters
-    and digits in lower case. ``miss_rate`` bounds the chance of overlooking a passage that only just
-    reaches the threshold; for a whole copy it is far lower. The benchmark is indexed in shards of
-    about ``shard_bytes`` of text, and every document is held against every shard.
+    and digits in lower case. ``miss_rate`` bounds the chance of overlooking a passage, no longer than
+    the item, that only just reaches the threshold; for a whole copy it is far lower. The benchmark
+    is indexed in shards of about ``shard_bytes`` of text. Tasks hold one shard at a time, and the
+    documents are read once for each.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-6
-    shard_bytes: int = 8 << 20
+    shard_bytes: int = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -139,27 +142,28 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Searc
     document of just its words. A repeated item counts once, a repeated document is reported each
     time, null ids are reported as null, and other columns are ignored.
     """
-    found = documents.select("doc_id", F.inline(contained_items("text", benchmark, search)))
+    passes = (documents.select("doc_id", F.inline(items)) for items in _contained_items(benchmark, search))
+    found = stack(map(materialize, passes))
     return found.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows, unchanged, for which :func:`find_contamination` finds nothing."""
-    return documents.where(F.size(contained_items("text", benchmark, search)) == 0)
+    for shard, items in enumerate(_contained_items(benchmark, search)):
+        documents = (materialize(documents) if shard else documents).where(F.size(items) == 0)
+    return documents
 
 
-def contained_items(text: Column | str, benchmark: DataFrame, search: Search = Search()) -> Column:
-    """The array of the benchmark's items that the whole ``text`` contains."""
+def _contained_items(benchmark: DataFrame, search: Search) -> Iterator[Column]:
+    """Shard by shard, the array of the items that the whole ``text`` of a row contains."""
     items = benchmark.select("item_id", valid_text("text").alias("text")).distinct()
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / search.shard_bytes)
     id_type = items.schema["item_id"].dataType.simpleString()
     returns = f"array<struct<item_id: {id_type}, shared_shingles: long, item_shingles: long>>"
-    columns = []
     for shard in range(shards):
-        rows = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").toArrow().sort_by("item_id")
+        rows = items.where(f"text != '' AND pmod(xxhash64(item_id, text), {shards}) = {shard}").toArrow()
         index = index_benchmark(rows["item_id"].combine_chunks(), rows["text"].combine_chunks(), search)
-        columns.append(map_texts(text, index.matches, returns))
-    return F.concat(*columns)
+        yield map_texts("text", index.matches, returns)
 
 
 def index_benchmark(item_ids: pa.Array, texts: pa.Array, search: Search) -> BenchmarkIndex:

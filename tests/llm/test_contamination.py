@@ -66,10 +66,10 @@ def test_shards_odd_texts_and_the_end_of_a_very_long_document(spark):
     found = find_contamination(corpus, benchmark.union(benchmark), Search(shard_bytes=4000))
     expected = contained_by_hand(documents, items)
     assert rows_of(found.drop("containment")) == expected and (len(documents) - 1, 9, 10, 10) in expected
-    assert "Exchange" not in plan_of(found)
+    assert "Exchange" not in plan_of(drop_contaminated(corpus, benchmark))
 
     clean = set(range(len(documents))) - {row[0] for row in expected}
-    kept = drop_contaminated(corpus.union(corpus), benchmark)
+    kept = drop_contaminated(corpus.union(corpus), benchmark, Search(shard_bytes=4000))
     assert rows_of(kept, "doc_id", "item_id") == sorted([(doc_id, "x") for doc_id in clean] * 2)
 
 
