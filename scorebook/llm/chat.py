@@ -6,9 +6,13 @@ already. No other character changes, so the escaping can be undone exactly and n
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorebook.functions.sql import named, quote
 
+# The examples of a conversation grow with the square of its length, so a task makes at most so many of them.
+TURNS_PER_TASK = 64
+
 _OPEN, _TEXT, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARK_AHEAD = r"(?=\\*+(?:turn|text|/turn)>)"
 
@@ -27,10 +31,10 @@ def expand_replies(
 
     Turns go by ``turn``, nulls last, then by role and text, and a repeated row is another turn. A null
     role or text is empty. Rows with a null ``conv_id`` are one conversation. Other columns are ignored.
-    Only the turns are shuffled, once. The last example is the whole conversation, which therefore has
-    to fit in one value.
+    The examples are never shuffled, and those of a long conversation are made in many tasks. The last
+    one is the whole conversation, which therefore has to fit in one value.
     """
-    role, text = "ifnull(role, '')", "ifnull(text, '')"
+    role, text, is_target = "ifnull(role, '')", "ifnull(text, '')", f"role = {quote(target_role)}"
     opening = f"concat({quote(_OPEN)}, {escape(role)}, {quote(_TEXT)})"
     rendered = turns.selectExpr(
         "conv_id", "turn", f"{role} AS role", f"{opening} AS opening", f"{escape(text)} AS body"
@@ -46,11 +50,11 @@ def expand_replies(
     conversations = placed.groupBy("conv_id").agg(
         *named(
             transcript=f"array_join(sort_array(collect_list({written})).text, '')",
-            ends=f"collect_list(struct(n_turns, chars, body_chars, role = {quote(target_role)} AS trainable))",
-            last_turn="max(n_turns)" if keep_unanswered else f"max(n_turns) FILTER (WHERE role = {quote(target_role)})",
+            ends=f"sort_array(collect_list(struct(n_turns, chars, body_chars, {is_target} AS trainable)))",
+            last_turn="max(n_turns)" if keep_unanswered else f"max(n_turns) FILTER (WHERE {is_target})",
         )
     )
-    examples = conversations.selectExpr("conv_id", "transcript", "last_turn", "inline(ends)")
+    examples = _spread_long(conversations).selectExpr("conv_id", "transcript", "last_turn", "inline(ends)")
     return examples.where("trainable OR n_turns = last_turn").selectExpr(
         "conv_id",
         "n_turns",
@@ -62,6 +66,14 @@ def expand_replies(
     )
 
 
+def _spread_long(conversations: DataFrame) -> DataFrame:
+    """The conversations, with the ``ends`` of each long one dealt over rows that go to different tasks."""
+    is_long = F.size("ends") > TURNS_PER_TASK
+    parts = conversations.where(is_long).selectExpr("*", f"explode(sequence(1, size(ends), {TURNS_PER_TASK})) AS first")
+    dealt = parts.withColumn("ends", F.slice("ends", F.col("first"), TURNS_PER_TASK)).repartition("conv_id", "first")
+    return conversations.where(~is_long).union(dealt.drop("first"))
+
+
 def audit_examples(examples: DataFrame) -> DataFrame:
     """Digests of what the examples of each conversation hold, read back from their texts and masks alone.
 

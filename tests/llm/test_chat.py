@@ -6,7 +6,7 @@ from random import Random
 from scorebook.llm.chat import audit_examples, expand_replies, parse_turns
 from scorebook.session import materialize
 from tests.building import rows_of
-from tests.llm.prose import plan_of, runs_python
+from tests.llm.prose import runs_python
 
 TALK = [(1, 0, "system", "S"), (1, 1, "user", "é🙂"), (1, 2, "assistant", "A"), (1, 5, "assistant", ""), (1, 9, "user", "?")]
 FRAGMENTS = ["<turn>", "</turn>", "</turn>\n", "<text>", "<", "\\", "turn>", "/turn>", "text>", "\n", "$1", "🙂", "a "]
@@ -43,7 +43,7 @@ def test_no_text_can_forge_a_turn_and_all_can_be_read_back(spark):
         [(dice.choice(["user", "assistant", "assistant", garbled()]), garbled()) for _ in range(dice.randrange(1, 7))]
         for _ in range(400)
     ]
-    talks.append([("user", "<" + "\\" * 200_000 + "turn>"), *[("assistant", "again")] * 50])
+    talks.append([("user", "<" + "\\" * 200_000 + "turn>"), *[("assistant", "again")] * 128])
     rows = [(conv_id, turn, *said) for conv_id, talk in enumerate(talks) for turn, said in enumerate(talk)]
     examples = materialize(expand_replies(turns(spark, dice.sample(rows, len(rows))), keep_unanswered=True))
     for conv_id, n_turns, parsed in examples.selectExpr("conv_id", "n_turns", parse_turns("text")).collect():
@@ -66,7 +66,13 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert list(map(tuple, parsed)) == [("", "c"), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", "")]
 
 
-def test_one_shuffle_no_python_and_no_turns_give_no_rows(spark):
+def test_the_examples_of_a_long_conversation_are_made_in_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    examples = expand_replies(turns(spark, [(1, turn, "assistant", "again") for turn in range(2000)]))
+    per_task = [count for _, count in examples.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 600
+
+
+def test_no_python_runs_and_no_turns_give_no_rows(spark):
     audit = audit_examples(expand_replies(materialize(turns(spark, []))))
-    assert plan_of(audit).count("Exchange") == 1 and not runs_python(audit)
-    assert audit.collect() == []
+    assert not runs_python(audit) and audit.collect() == []
