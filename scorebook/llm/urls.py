@@ -1,7 +1,8 @@
 """Allowing and blocking URLs: explicit rules first, then logistic regression on hashed character n-grams."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
@@ -84,26 +85,28 @@ def fit_url_model(
     """Fit to a sample of at most ``max_examples`` rows of ``url`` and the boolean ``blocked``.
 
     Rows with a null label are ignored and repeats count once. ``penalty`` is the weight of the L2
-    term. Without examples every probability is 0.5.
+    term. The intercept is held at the sample's odds, so a URL without any known n-gram gets the
+    base rate, and without examples every probability is 0.5.
     """
     examples = labelled.select(_marked(F.col("url")).alias("marked"), F.col("blocked").cast("int").alias("label"))
     sample = balanced_sample(examples, max_examples)
-    weights, bias = np.zeros(1 << FEATURE_BITS), np.zeros(1)
+    weights, labels = np.zeros(1 << FEATURE_BITS), sample["label"].to_numpy()
+    bias = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     if sample.num_rows:
-        features, labels = hashed_ngrams(sample["marked"].combine_chunks()), sample["label"].to_numpy()
+        features = hashed_ngrams(sample["marked"].combine_chunks())
         used, columns = np.unique(features.columns, return_inverse=True)
-        features, fitted = SparseRows(features.count, features.rows, columns, features.values), weights[used]
-        optimiser = Adam([fitted, bias])
+        features, fitted = replace(features, columns=columns), weights[used]
+        optimiser = Adam([fitted])
         for _ in range(steps):
             errors = (sigmoid(features.times(fitted) + bias) - labels) / len(labels)
             gradient = np.bincount(columns, features.values * errors[features.rows], len(used))
-            optimiser.descend([gradient + penalty * fitted, errors.sum()], rate=0.1)
+            optimiser.descend([gradient + penalty * fitted], rate=0.1)
         weights[used] = fitted
-    return UrlModel(weights.astype(np.float32), float(bias[0]))
+    return UrlModel(weights.astype(np.float32), bias)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#`` with A to Z lowered, and the rest up to ``?`` or ``#``."""
+    """The host, with A to Z lowered, runs from the first ``://`` to the path. Both end at ``?`` or ``#``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     return F.translate(host, ascii_uppercase, ascii_lowercase), path
 
