@@ -66,12 +66,25 @@ def latest_versions(judged: DataFrame) -> DataFrame:
 def parse(files: DataFrame, versions: DataFrame, *parts: str) -> DataFrame:
     """The files that ``versions`` lists, with the given :data:`PARTS` or all of them. No other file is parsed."""
     chosen = match_files(files).join(versions.selectExpr("file_no"), "file_no", "left_semi")
-    return _parsed(chosen, parts).drop("modified_at")
+    return chosen.selectExpr("match_id", "file_no", f"inline(array(from_json(body, {quote(_fields(parts))})))")
 
 
 def parse_versions(files: DataFrame, *parts: str) -> DataFrame:
-    """Every readable version of every match, with the given :data:`PARTS` or all of them."""
-    return _parsed(match_files(files).where(IS_JSON_OBJECT), parts)
+    """Every readable version of every match, with the given :data:`PARTS` or all of them.
+
+    A body is parsed between two seals, which checks and reads a sound document in one pass. Only
+    one that gives any trouble is checked and then parsed on its own.
+    """
+    document = f"struct<{_fields(parts)}, _seal string>"
+    seal = f"""concat('{{"_seal":"', {_SEAL}, '"}}')"""
+    sealed = f"""concat('{{"three":[', {seal}, ',', body, ',', {seal}, ']}}')"""
+    attempt = f"from_json({sealed}, {quote(f'three array<{document}>, _corrupt_record string')}, {_STRICT})"
+    is_sound = f"_corrupt_record IS NULL AND three._seal = array({_SEAL}, NULL, {_SEAL})"
+    on_its_own = f"from_json(body, {quote(document)})"
+    parsed = f"CASE WHEN {is_sound} THEN get(three, 1) WHEN {IS_JSON_OBJECT} THEN {on_its_own} END"
+    attempted = match_files(files).selectExpr("*", f"inline(array({attempt}))")
+    read = attempted.selectExpr("match_id", "file_no", "modified_at", f"inline(array_compact(array({parsed})))")
+    return read.drop("_seal")
 
 
 def latest_documents(files: DataFrame, *parts: str) -> DataFrame:
@@ -79,10 +92,9 @@ def latest_documents(files: DataFrame, *parts: str) -> DataFrame:
     return parse(files, latest_versions(materialize(judge(files))), *parts)
 
 
-def _parsed(readable: DataFrame, parts: Sequence[str]) -> DataFrame:
-    """Undeclared fields are skipped, and a field of an unexpected type is null."""
-    schema = ", ".join(f"{part} {PARTS[part]}" for part in parts or PARTS)
-    return readable.selectExpr("match_id", "file_no", "modified_at", f"inline(array(from_json(body, {quote(schema)})))")
+def _fields(parts: Sequence[str]) -> str:
+    """The declared fields. Any others are skipped, and a field of an unexpected type is null."""
+    return ", ".join(f"{part} {PARTS[part]}" for part in parts or PARTS)
 
 
 def matches(documents: DataFrame) -> DataFrame:
