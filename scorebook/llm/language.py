@@ -24,6 +24,7 @@ FILTER_WIDTHS = (2, 3, 5)
 # Windows per pass through the network, few enough for their responses to stay in the processor's cache.
 BATCH_WINDOWS = 96
 
+_LETTER = r"\p{L}"
 _LETTERS_ONLY = bytes(byte if chr(byte).isalpha() or byte > 0x7F else SPACE for byte in range(256))
 
 
@@ -65,7 +66,7 @@ class LanguageModel:
             probabilities = np.vstack([self.classify(self.responses(batch))[1] for batch in batches])
             weighted = probabilities * (windows != SPACE).sum(axis=1, keepdims=True)
             votes = np.add.reduceat(weighted, np.searchsorted(text, np.arange(len(texts))))
-            lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & votes.any(axis=1)
+            lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & votes.any(axis=1)
             best[lettered] = votes[lettered].argmax(axis=1)
             score[lettered] = votes[lettered].max(axis=1) / votes[lettered].sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
@@ -84,7 +85,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, whose ``text`` is in one of the model's languages with at least ``min_score``."""
+    """The rows, unchanged, whose ``text`` is in one of the model's languages with at least ``min_score``.
+
+    A model that has learned nothing has no grounds to reject a text, unless it has no letters.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(_LETTER))
     guess = model.predict("text")
     return documents.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
 
@@ -107,7 +113,7 @@ def fit_language_model(
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - example_chars + 1, F.lit(1))) + 1
     passage = F.substring(text, start.cast("int"), example_chars)
     sample = balanced_sample(labelled.select(passage.alias("text"), F.col("lang").alias("label")), max_examples)
-    sample = sample.filter(pc.match_substring_regex(sample["text"], r"\p{L}"))
+    sample = sample.filter(pc.match_substring_regex(sample["text"], _LETTER))
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
 
     random = np.random.default_rng(seed)

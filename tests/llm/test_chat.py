@@ -1,5 +1,6 @@
 """Chat examples by hand and as an exact round trip. All conversations are made up."""
 
+from collections import Counter
 from hashlib import sha256
 from random import Random
 
@@ -8,7 +9,13 @@ from scorebook.session import materialize
 from tests.building import rows_of
 from tests.llm.prose import runs_python
 
-TALK = [(1, 0, "system", "S"), (1, 1, "user", "é🙂"), (1, 2, "assistant", "A"), (1, 5, "assistant", ""), (1, 9, "user", "?")]
+TALK = [
+    (1, 0, "system", "S"),
+    (1, 1, "user", "é🙂"),
+    (1, 2, "assistant", "A"),
+    (1, 5, "assistant", ""),
+    (1, 9, "user", "?"),
+]
 FRAGMENTS = ["<turn>", "</turn>", "</turn>\n", "<text>", "<", "\\", "turn>", "/turn>", "text>", "\n", "$1", "🙂", "a "]
 
 
@@ -59,7 +66,8 @@ def test_no_text_can_forge_a_turn_and_all_can_be_read_back(spark):
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    rows = [(None, None, "assistant", None), (None, 1, "user", "b"), (None, 1, None, "c"), *[(None, 1, "user", "a")] * 2]
+    rows = [(None, None, "assistant", None), (None, 1, "user", "b"), (None, 1, None, "c")]
+    rows += [(None, 1, "user", "a")] * 2
     examples = expand_replies(turns(spark, rows).selectExpr("*", "'x' AS n_turns", "'y' AS body"))
     ((conv_id, parsed),) = examples.selectExpr("conv_id", parse_turns("text")).collect()
     assert conv_id is None
@@ -69,7 +77,7 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
 def test_the_examples_of_a_long_conversation_are_made_in_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     examples = expand_replies(turns(spark, [(1, turn, "assistant", "again") for turn in range(2000)]))
-    per_task = [count for _, count in examples.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    per_task = Counter(examples.selectExpr("spark_partition_id()").collect()).values()
     assert sum(per_task) == 2000 and max(per_task) < 600
 
 

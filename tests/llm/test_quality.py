@@ -79,7 +79,8 @@ def test_junk_after_a_good_beginning_counts(spark, model):
 
 
 def test_odd_and_very_long_texts_have_a_score(spark, model):
-    documents = numbered(spark, [*ODD_TEXTS, Writer(4).prose(250_000)]).selectExpr("*", "'x' AS score", "2 AS predicted")
+    texts = [*ODD_TEXTS, Writer(4).prose(250_000)]
+    documents = numbered(spark, texts).selectExpr("*", "'x' AS score", "2 AS predicted")
     scored = rows_of(score_quality(documents.union(documents), model), "doc_id", "score", "predicted")
     assert scored[::2] == scored[1::2] and scored[0][1:] == scored[2][1:]
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for _, score, predicted in scored)

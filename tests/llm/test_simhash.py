@@ -80,7 +80,8 @@ def test_groups_of_odd_texts_and_chains_of_small_edits(spark):
 
 def test_the_end_of_a_very_long_text_counts(spark):
     text = "first part " * 100_000 + "last " * 300_000
-    assert numbered(spark, [text]).select(simhash.simhash("text")).first()[0] % 2**64 == fingerprint_by_hand("last " * 3)
+    (fingerprint,) = numbered(spark, [text]).select(simhash.simhash("text")).first()
+    assert fingerprint % 2**64 == fingerprint_by_hand("last " * 3)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):

@@ -23,7 +23,8 @@ def test_a_block_gives_the_best_of_all_products(largest, size):
     random = np.random.default_rng(size)
     asking, offered = (random.integers(-largest, largest + 1, (rows, 6)) for rows in (140, size))
     offered[: size // 3], asking[0] = offered[-1], 0
-    found = sorted((query, best.tolist(), scores.tolist()) for query, best, scores in top_k.best_in_block(asking, offered, 5))
+    answers = top_k.best_in_block(asking, offered, 5)
+    found = sorted((query, best.tolist(), scores.tolist()) for query, best, scores in answers)
     products = asking.astype(object) @ offered.T.astype(object)
     best = [sorted(range(size), key=lambda row: (-scores[row], row))[:5] for scores in products]
     assert found == [(query, rows, list(products[query, rows])) for query, rows in enumerate(best)]
@@ -68,7 +69,8 @@ def test_nulls_repeats_uneven_lengths_and_empty_tables(spark):
 
 
 def test_embeddings_are_searched_as_their_sql_says(spark, data_folder, tmp_path):
-    odd = [(0, [0.5, -0.0001]), (-100, [-1.0, 0.3]), (100, [math.nan, 1]), (1, [math.inf, 1]), (2, [None, 1]), (3, None)]
+    odd = [(0, [0.5, -0.0001]), (-100, [-1.0, 0.3]), (100, [math.nan, 1]), (1, [math.inf, 1])]
+    odd += [(2, [None, 1]), (3, None)]
     pq.write_table(corpus_table("embeddings", [*odd, (4, [1, 1]), (5, [1, 1])]), tmp_path / "embeddings.parquet")
     for folder in (tmp_path, data_folder / "sf0.1"):
         with duckdb.connect() as database:
