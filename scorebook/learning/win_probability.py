@@ -50,10 +50,14 @@ def chases(balls: DataFrame, matches: DataFrame, reports: DataFrame) -> DataFram
         .selectExpr("match_id", "format", "balls_allowed", "coalesce(runs, 0) + 1 AS target", "chase_won")
     )
     second = balls.where("innings_no = 2")
-    so_far = {"scored": scoring.DECIDING_RUNS, "bowled": f"int({scoring.IS_LEGAL})", "wickets_lost": "int(wicket <=> 1)"}
+    so_far = {
+        "scored": scoring.DECIDING_RUNS,
+        "bowled": f"int({scoring.IS_LEGAL})",
+        "wickets_lost": "int(wicket <=> 1)",
+    }
     series = Series(["match_id"], PLAYING_ORDER, totals=so_far)
     running = accumulate(without_repeats(second).join(targets, "match_id"), ["match_id"], series, sized_by=second)
-    split = f"CASE WHEN chase_won IS NULL THEN 'unlabelled' WHEN match_id % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END"
+    split = f"nvl2(chase_won, if(match_id % {TEST_EVERY} = 0, 'test', 'train'), 'unlabelled')"
     return running.selectExpr(
         "delivery_seq",
         "match_id",

@@ -18,7 +18,8 @@ def partnerships(balls: DataFrame) -> DataFrame:
     first ball that names both, in code point order.
     """
     so_far = {"fallen": "int(wicket <=> 1)", "score": "coalesce(runs_total, 0L)"}
-    placed = accumulate(without_repeats(balls), INNINGS, Series(INNINGS, PLAYING_ORDER, "place", so_far), sized_by=balls)
+    in_play = Series(INNINGS, PLAYING_ORDER, position="place", totals=so_far)
+    placed = accumulate(without_repeats(balls), INNINGS, in_play, sized_by=balls)
     measures = {
         "runs": total("runs_total"),
         "runs_batter": total("runs_batter"),

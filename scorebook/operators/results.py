@@ -30,7 +30,7 @@ def innings_scores(balls: DataFrame) -> DataFrame:
 
 
 def match_results(matches: DataFrame, scores: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each match's ``result``, ``winner``, ``margin_type`` and ``margin``, from its last report and :func:`innings_scores`.
+    """Each match's result, winner and margin, from its last report and :func:`innings_scores`.
 
     The scores decide only a completed match in which both teams, and nobody else, batted. Whatever
     cannot be told for certain is ``unknown``.

@@ -115,7 +115,7 @@ def batting_positions(balls: DataFrame, players: DataFrame, name_columns: Sequen
 def role_features(
     balls: DataFrame, players: DataFrame, name_columns: Sequence[str] = NAME_COLUMNS, only: DataFrame | None = None
 ) -> DataFrame:
-    """The batting positions and bowling load of all players, or ``only`` some. Without play, counts and shares are 0."""
+    """Batting positions and bowling load of all players, or ``only`` some. Without play, counts and shares are 0."""
     innings = lineups(_visits_of_players(balls, players, name_columns), "player_id")
     wanted = (players if only is None else only).selectExpr("player_id")
     if only is not None:

@@ -147,7 +147,7 @@ def id_coverage(
     )
     described = "table_name, present, column_count, has_id, has_runs, has_wickets"
     headings = players.sparkSession.sql(f"VALUES {', '.join(map(heading, names))} AS headings({described})")
-    row_count, *others = (f"if({applies}, coalesce({name}, 0), NULL) AS {name}" for name, (applies, _) in figures.items())
+    row_count, *others = (f"if({has}, coalesce({name}, 0), NULL) AS {name}" for name, (has, _) in figures.items())
     return headings.join(counted, "table_name", "left").selectExpr(
         "table_name", "present", row_count, "if(present, column_count, NULL) AS column_count", *others
     )

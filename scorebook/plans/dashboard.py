@@ -11,7 +11,11 @@ from scorebook.operators.profiling import counts_by
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.sources.inbox import read_images
 
-_ANSWERS = {"batting": measures.selected_batting, "bowling": measures.selected_bowling, "teams": measures.selected_teams}
+_ANSWERS = {
+    "batting": measures.selected_batting,
+    "bowling": measures.selected_bowling,
+    "teams": measures.selected_teams,
+}
 
 
 def build_country_flags(workspace: Workspace, *, flag_url: str = lookups.FLAG_URL) -> JobResult:

@@ -115,7 +115,8 @@ def update_identity_map(workspace: Workspace) -> JobResult:
 
 def _news(workspace: Workspace, *parts: str) -> _News:
     # The fingerprint comes first, so that a file arriving in between is never taken for merged.
-    inbox, files, seen = inbox_fingerprint(workspace), read_inbox(workspace.inputs), workspace.store.latest(MERGED_FILES)
+    inbox = inbox_fingerprint(workspace)
+    files, seen = read_inbox(workspace.inputs), workspace.store.latest(MERGED_FILES)
     if seen and seen.labels["inbox"] == inbox:
         files = files.limit(0)
     elif seen:

@@ -22,7 +22,9 @@ MODEL_INPUTS = ("ball_by_ball", "dim_match", "match_people", "dim_player")
 Builders = dict[str, Callable[[], DataFrame]]
 
 
-def publish_model(workspace: Workspace, *, extras: bool = False, max_rows_per_file: int = SPREADSHEET_ROWS) -> JobResult:
+def publish_model(
+    workspace: Workspace, *, extras: bool = False, max_rows_per_file: int = SPREADSHEET_ROWS
+) -> JobResult:
     """Publish the nineteen tables of the model together as CSV. The rows are the manifest.
 
     With ``extras`` the per-match bowling table has its extras split by kind.
@@ -54,10 +56,12 @@ def refresh_model(workspace: Workspace, *, max_rows_per_file: int = SPREADSHEET_
     )
     lines = facts.linked_lines(*both_facts)
     of_players = _player_marts(balls, matches, links, lines, extras=True) | _form_trends(lines, matches)
-    publish_release(workspace.store, MODEL, {"dim_player": lambda: dimension} | of_matches | of_players, max_rows_per_file)
+    tables = {"dim_player": lambda: dimension} | of_matches | of_players
+    publish_release(workspace.store, MODEL, tables, max_rows_per_file)
 
-    careers, bowling = (read_release(workspace.store, MODEL, name) for name in ("player_summary", "player_match_bowling"))
-    return JobResult(players.with_last_match_and_extras(careers, lines, bowling), {**merge.reports, **identities.reports})
+    published = partial(read_release, workspace.store, MODEL)
+    careers = players.with_last_match_and_extras(published("player_summary"), lines, published("player_match_bowling"))
+    return JobResult(careers, {**merge.reports, **identities.reports})
 
 
 def build_player_marts(workspace: Workspace) -> JobResult:
@@ -66,7 +70,8 @@ def build_player_marts(workspace: Workspace) -> JobResult:
     links = materialize(match_links(people))
     stages = (partial(store_fact, workspace, table, balls, matches, links) for table in FACTS)
     marts = _player_marts(balls, matches, links, facts.linked_lines(*workspace.side_by_side(*stages)))
-    workspace.side_by_side(*(partial(workspace.store.write, name, build(), derived=True) for name, build in marts.items()))
+    writes = (partial(workspace.store.write, name, build(), derived=True) for name, build in marts.items())
+    workspace.side_by_side(*writes)
     return JobResult(workspace.store.read("player_summary"))
 
 

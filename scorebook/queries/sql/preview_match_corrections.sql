@@ -8,7 +8,8 @@ balls AS (
     -- The first stored and the first received copy of a numbered ball are a pair; any other row is alone.
     SELECT state, match_id, innings_no, over_no, ball, delivery_seq,
            if(over_no IS NOT NULL AND ball IS NOT NULL
-              AND seq = min(seq) OVER (PARTITION BY state, match_id, innings_no, over_no, ball), '', state || seq) AS pair,
+              AND seq = min(seq) OVER (PARTITION BY state, match_id, innings_no, over_no, ball),
+              '', state || seq) AS pair,
            nullif(COLUMNS(* EXCLUDE (state, seq, match_id, innings_no, over_no, ball, delivery_seq))::VARCHAR, '')
     FROM states
 )

@@ -1,7 +1,5 @@
 """Raw text files and pictures, from their table or straight from a folder of files."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators.ordering import Series, accumulate_in_slices

@@ -36,7 +36,8 @@ def read_shelves(version: Version, shelves: Collection[int]) -> DataFrame:
 def stage_shelves(store: TableStore, table: str, rows: DataFrame, emptied: Collection[int] = ()) -> Version:
     """Stage the current version without the ``emptied`` shelves, plus ``rows``. Only those are written."""
     current = store.latest(table)
-    kept = [folder for folder in (current.labels.get("shelves", ()) if current else ()) if _shelf(folder) not in emptied]
+    held = current.labels.get("shelves", ()) if current else ()
+    kept = [folder for folder in held if _shelf(folder) not in emptied]
     shelved = rows.selectExpr("*", f"{SHELF} AS shelf").hint("rebalance", "shelf")
     version = store.stage(table, shelved, partition_by=["shelf"])
     names = Files(store.spark, version.path).names_in(version.path)

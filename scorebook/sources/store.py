@@ -80,7 +80,7 @@ class TableStore:
         return version
 
     def discard_own(self, table: str, keep: Collection[str]) -> None:
-        """Remove the versions that this very object wrote, except those named, so that a stream does not pile them up."""
+        """Remove the versions that this very object wrote, except those named, or a stream would pile them up."""
         staged = self._staged.get(table, set())
         for name in staged - set(keep):
             self._files.remove_folder(f"{self.root}/{table}/{name}")

@@ -117,8 +117,8 @@ def test_the_preview_accounts_for_every_row_that_the_merge_adds_or_removes(spark
     expected = Counter(match_id for _, match_id, _ in log(space))
     for match_id, change in rows_of(merging.preview_match_corrections(space).rows, "match_id", "change"):
         expected[match_id] += (change == "ball_added") - (change == "ball_lost")
-    merged = rows_of(merging.upsert_match_corrections(space).rows.where("action != 'inserted'"), "match_id", "deliveries")
-    assert Counter(dict(merged)) == expected
+    merged = merging.upsert_match_corrections(space).rows.where("action != 'inserted'")
+    assert Counter(dict(rows_of(merged, "match_id", "deliveries"))) == expected
     assert merging.preview_match_corrections(space).rows.isEmpty()
 
 
