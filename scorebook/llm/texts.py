@@ -106,8 +106,9 @@ class Words:
     text_edges: np.ndarray
 
     def encoded(self) -> tuple[pa.Array, np.ndarray]:
-        """The distinct words, and the place of every word among them."""
-        return encode_words([from_bytes(self.data, self.edges)])
+        """The distinct words without their spaces, and the place of every word among them."""
+        encoded = from_bytes(self.data, self.edges).dictionary_encode()
+        return pc.binary_slice(encoded.dictionary, 0, -1).cast(pa.string()), encoded.indices.to_numpy()
 
     def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word of every run of ``length`` words, the word after it, and the texts' edges among the runs.
@@ -153,9 +154,3 @@ def fold(texts: pa.Array) -> pa.Array:
 def plain_words(folded: pa.Array) -> Words:
     """The runs of letters and digits in texts that went through :func:`fold`."""
     return split_words(folded, _ALPHANUMERIC)
-
-
-def encode_words(parts: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words of all parts without their spaces, and the place of every word among them."""
-    encoded = pa.chunked_array(parts, pa.binary()).dictionary_encode().combine_chunks()
-    return pc.binary_slice(encoded.dictionary, 0, -1).cast(pa.string()), encoded.indices.to_numpy()

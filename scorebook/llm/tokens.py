@@ -1,5 +1,6 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Callable
 from itertools import chain
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from scorebook.llm.texts import AS_WRITTEN, edges_of, encode_words, from_bytes, slices, split_words, utf8
+from scorebook.llm.texts import AS_WRITTEN, edges_of, from_bytes, slices, split_words, utf8
 
 # Small letters on which all Unicode versions and normal forms agree.
 _SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -25,6 +26,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -36,7 +39,9 @@ class Encoder:
             self.by_word = self(probe) == self._in_full(probe)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return _word_by_word(texts, self._word_forms) if self.by_word else self._in_full(texts)
+        ids = _word_by_word(texts, self._word_forms) if self.by_word else self._in_full(texts)
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def _in_full(self, texts: pa.Array) -> pa.Array:
         def encode(part: list[str]) -> list[list[int]]:
@@ -72,12 +77,13 @@ class Encoder:
 
 def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """The bytes that ``encode`` gives for the distinct words, joined in the order of each text's words."""
-    parts, sizes = [], [np.empty(0, np.int64)]
-    for part in slices(texts):
-        words = split_words(part, AS_WRITTEN)
-        parts.append(from_bytes(words.data, words.edges))
-        sizes.append(np.diff(words.text_edges))
-    vocabulary, codes = encode_words(parts)
-    parts.clear()
-    data, edges = utf8(encode(vocabulary).take(codes))
-    return from_bytes(data, edges[edges_of(np.concatenate(sizes))])
+    split = (split_words(part, AS_WRITTEN) for part in slices(texts))
+    coded = [(*words.encoded(), words.text_edges) for words in split]
+    vocabularies = [vocabulary for vocabulary, _, _ in coded]
+    merged = pa.chunked_array(vocabularies, pa.string()).dictionary_encode().combine_chunks()
+    pa.default_memory_pool().release_unused()
+    encoded, places, joined = encode(merged.dictionary), merged.indices.to_numpy(), [pa.array([], pa.binary())]
+    for first, (_, codes, text_edges) in zip(edges_of(list(map(len, vocabularies))), coded):
+        data, edges = utf8(encoded.take(places[first + codes]))
+        joined.append(from_bytes(data, edges[text_edges]))
+    return pa.concat_arrays(joined)
