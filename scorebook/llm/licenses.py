@@ -80,7 +80,10 @@ def scan_licenses(
     key = {"_repo": F.expr("ifnull(string(repo), '')"), "_path": F.expr("ifnull(path, '')")}
     keyed = files.withColumns(key)
     texts = keyed.selectExpr("_repo AS repo", "_path AS path", "text")
-    notices = match_notices(headers(texts, header_pattern), TemplateVectors(templates), min_similarity)
+    found = materialize(headers(texts, header_pattern).selectExpr("*", "xxhash64(text) AS passage"))
+    matched = match_notices(found, TemplateVectors(templates), min_similarity)
+    best = matched.groupBy("passage").agg(F.max("notice").alias("notice"))
+    notices = look_up(found, best, "passage", "inner").select("repo", "path", "notice")
     unrecognised = texts.where(F.col("path").rlike(_LICENSE_FILE)).selectExpr(
         "repo", "path", f"struct(0D AS evidence, '{UNRECOGNISED}' AS license, double(NULL) AS similarity) AS notice"
     )
@@ -118,29 +121,31 @@ def headers(files: DataFrame, pattern: str) -> DataFrame:
 
 
 def match_notices(passages: DataFrame, templates: TemplateVectors, min_similarity: float) -> DataFrame:
-    """``repo``, ``path`` and a ``notice`` for each passage and each template that is close enough to it.
+    """A ``notice`` for each ``passage``, which identifies a ``text``, and each template that is close enough to it.
 
-    One shuffle by file serves all the groupings.
+    A header that many files share is compared once, and one shuffle serves all the groupings.
     """
-    passage = "repo", "path", "passage"
+    once = passages.groupBy("passage").agg(F.min("text").alias("text"))
     terms = f"explode(regexp_extract_all(lower(text), {quote(_TERM)}, 0)) AS term"
-    once = passages.repartition("repo", "path").distinct()
-    occurrences = once.selectExpr("*", "xxhash64(text) AS passage").selectExpr(*passage, terms)
-    counts = occurrences.groupBy(*passage, "term").count()
+    counts = once.selectExpr("passage", terms).groupBy("passage", "term").count()
     weighted = counts.join(F.broadcast(templates.postings(once.sparkSession)), "term", "left").selectExpr(
-        *passage, "templates", f"(1 + ln(count)) * ifnull(rarity, {templates.unknown_rarity}D) AS weight"
+        "passage", "templates", f"(1 + ln(count)) * ifnull(rarity, {templates.unknown_rarity}D) AS weight"
     )
-    normed = weighted.selectExpr("*", f"sqrt(sum(weight * weight) OVER (PARTITION BY {', '.join(passage)})) AS length")
-    products = normed.selectExpr(*passage, "weight", "length", "inline(templates)")
-    cosines = products.groupBy(*passage, "template", "license").agg(
-        # Rounding keeps the order of summation from breaking ties.
-        *named(
-            evidence="round(sum(weight * template_weight), 9)",
-            similarity="round(sum(weight * template_weight / length), 9)",
-        )
+    normed = weighted.selectExpr(
+        "*",
+        "sqrt(sum(weight * weight) OVER (PARTITION BY passage)) AS length",
+        "sqrt(sum(nvl2(templates, weight * weight, 0)) OVER (PARTITION BY passage)) AS known_length",
+    )
+    # No cosine exceeds the share of a passage's length that lies in the templates' terms.
+    hopeful = normed.where(f"known_length / length + 1e-9 >= {min_similarity}D")
+    products = hopeful.selectExpr("passage", "weight", "length", "inline(templates)")
+    # Rounding keeps the order of summation from breaking ties.
+    sums = {"evidence": "weight * template_weight", "similarity": "weight * template_weight / length"}
+    cosines = products.groupBy("passage", "template", "license").agg(
+        *named(**{name: f"round(sum({term}), 9)" for name, term in sums.items()})
     )
     close = cosines.where(F.col("similarity") >= min_similarity)
-    return close.selectExpr("repo", "path", "struct(evidence, license, similarity) AS notice")
+    return close.selectExpr("passage", "struct(evidence, license, similarity) AS notice")
 
 
 def nearest_license_files(files: DataFrame, stated: DataFrame) -> DataFrame:

@@ -51,20 +51,20 @@ def test_sparse_cosines_equal_dense_ones(spark):
     dice, vectors = Random(2), TemplateVectors(TEMPLATES)
     passages = [" ".join(dice.choices(f"{text} some unknown words".split(), k=60)) for text in (MIT, APACHE, BSD)]
     expected = []
-    for path, text in enumerate(passages):
+    for number, text in enumerate(passages):
         counts = Counter(regex.findall(r"\p{L}+|\d+(?:\.\d+)?", text.lower()))
         weights = {t: (1 + math.log(n)) * vectors.rarity.get(t, vectors.unknown_rarity) for t, n in counts.items()}
         for name, template in vectors.vectors:
             cosine = sum(w * template.get(t, 0) for t, w in weights.items()) / math.hypot(*weights.values())
-            expected += [(str(path), name, cosine)] * (cosine >= 0.1)
-    found = match_notices(files(spark, [("r", str(n), text) for n, text in enumerate(passages)] * 2), vectors, 0.1)
-    assert rows_of(found, "path", "notice.license", "notice.similarity") == [
-        (path, name, pytest.approx(cosine)) for path, name, cosine in sorted(expected)
+            expected += [(number, name, cosine)] * (cosine >= 0.1)
+    found = match_notices(spark.createDataFrame([*enumerate(passages)] * 2, ["passage", "text"]), vectors, 0.1)
+    assert rows_of(found, "passage", "notice.license", "notice.similarity") == [
+        (number, name, pytest.approx(cosine)) for number, name, cosine in sorted(expected)
     ]
 
 
 def test_files_inherit_from_the_nearest_licence_file_of_their_own_repository(spark):
-    dice, names = Random(3), {MIT: "MIT", APACHE: "Apache-2.0", "Ask us for a licence first, in writing.": "NOASSERTION"}
+    dice, names = Random(3), {MIT: "MIT", APACHE: "Apache-2.0", "Ask us for a licence in writing.": "NOASSERTION"}
 
     def somewhere(name: str) -> tuple[str, str]:
         return dice.choice("pq"), "/".join([*dice.choices(["a", "ab", "b"], k=dice.randrange(4)), name])
