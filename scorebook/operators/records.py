@@ -14,7 +14,6 @@ from scorebook.functions.scoring import INNINGS, OVER, PLAYING_ORDER
 from scorebook.functions.sql import named, total, totals
 from scorebook.operators.joins import stack
 from scorebook.operators.ordering import Series, accumulate
-from scorebook.session import materialize
 
 MILESTONES = (50, 100)
 
@@ -165,10 +164,10 @@ def fastest_milestones(
     :func:`batter_overs` if that is at hand.
     """
     key = [*INNINGS, "batter"]
-    steps = balls.selectExpr("*", "greatest(runs_batter, 0) AS gains", "1 AS row_count") if overs is None else overs
-    sums = steps.where("batter IS NOT NULL").groupBy(*key).agg(*named(**totals("gains", "row_count")))
-    contenders = materialize(sums.where(f"gains >= {min(marks):d}"))
-    scores = accumulate(_strikes(balls).join(contenders, key, "left_semi"), key, _BATTERS_SCORE, sized_by=contenders)
+    steps = balls.selectExpr("*", "runs_batter AS gains") if overs is None else overs
+    sums = steps.where("gains > 0").groupBy(*key).agg(*named(**totals("gains")))
+    contenders = _strikes(balls).join(sums.where(f"gains >= {min(marks):d}"), key, "left_semi")
+    scores = accumulate(contenders, INNINGS, _BATTERS_SCORE, sized_by=steps)
     reached = (
         scores.where(f"cum_runs >= {min(marks):d}")
         .selectExpr("*", f"explode(array({', '.join(f'{mark:d}' for mark in marks)})) AS mark")

@@ -87,11 +87,15 @@ def innings_visits(balls: DataFrame) -> DataFrame:
 def lineups(visits: DataFrame, person: str) -> DataFrame:
     """Per innings and ``person`` of :func:`innings_visits`: balls bowled, and batting ``position`` if any.
 
-    The window sees one row per person, however many deliveries the innings has.
+    ``stands_for_match`` marks one of a person's innings in each match, that in which they bowled
+    most. The windows see one row per innings and person, however many deliveries there are.
     """
     merged = visits.groupBy(*INNINGS, person).agg(*named(arrival="min(arrival)", balls=total("balls")))
     place = f"row_number() OVER (PARTITION BY {', '.join(INNINGS)} ORDER BY arrival NULLS LAST, {person})"
-    return merged.selectExpr(*INNINGS, person, "balls", f"nvl2(arrival, {place}, NULL) AS position")
+    spell = f"row_number() OVER (PARTITION BY match_id, {person} ORDER BY balls DESC)"
+    return merged.repartition("match_id").selectExpr(
+        *INNINGS, person, "balls", f"nvl2(arrival, {place}, NULL) AS position", f"{spell} = 1 AS stands_for_match"
+    )
 
 
 def _visits_of_players(balls: DataFrame, players: DataFrame, name_columns: Sequence[str]) -> DataFrame:
@@ -109,7 +113,7 @@ def _visits_of_players(balls: DataFrame, players: DataFrame, name_columns: Seque
 def batting_positions(balls: DataFrame, players: DataFrame, name_columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """Each known player's place in the order of arrival at the crease. Unknown names take no place."""
     arrivals = _visits_of_players(balls, players, name_columns).where("arrival IS NOT NULL")
-    return lineups(arrivals, "player_id").drop("balls")
+    return lineups(arrivals, "player_id").drop("balls", "stands_for_match")
 
 
 def role_features(
@@ -139,9 +143,7 @@ def career_features(innings: DataFrame) -> DataFrame:
         "bowl_innings": "count_if(balls > 0)",
         "bowl_matches": "count_if(stands_for_match AND balls > 0)",
     }
-    # Letting one innings stand for each match spares two distinct counts, which would triple the rows.
-    longest_spell = "row_number() OVER (PARTITION BY player_id, match_id ORDER BY balls DESC) = 1 AS stands_for_match"
-    careers = innings.selectExpr("*", longest_spell).groupBy("player_id").agg(*named(**counts))
+    careers = innings.groupBy("player_id").agg(*named(**counts))
     return careers.selectExpr(
         "*",
         f"{ratio_or_zero('bowl_matches', 'matches')} AS share",
