@@ -5,12 +5,14 @@ holds one of those three marks, a backslash goes after its ``<``, and one more i
 already. No other character changes, so the escaping can be undone exactly and no text can forge a turn.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.sql import named, quote
 
-# The examples of a conversation grow with the square of its length, so a task makes at most so many of them.
+# The examples of a conversation grow with the square of its length, so they are dealt out in lots of so many.
 TURNS_PER_TASK = 64
 
 _OPEN, _TEXT, _CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -18,7 +20,12 @@ _MARK_AHEAD = r"(?=\\*+(?:turn|text|/turn)>)"
 
 
 def expand_replies(
-    turns: DataFrame, *, target_role: str = "assistant", train_closing_mark: bool = False, keep_unanswered: bool = False
+    turns: DataFrame,
+    *,
+    target_role: str = "assistant",
+    train_closing_mark: bool = False,
+    keep_unanswered: bool = False,
+    per_conversation: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """An example for each turn of ``target_role`` in rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -32,7 +39,8 @@ def expand_replies(
     Turns go by ``turn``, nulls last, then by role and text, and a repeated row is another turn. A null
     role or text is empty. Rows with a null ``conv_id`` are one conversation. Other columns are ignored.
     The examples are never shuffled, and those of a long conversation are made in many tasks. The last
-    one is the whole conversation, which therefore has to fit in one value.
+    one is the whole conversation, which therefore has to fit in one value. A step that groups the examples
+    by conversation, such as :func:`audit_examples`, saves a shuffle if it is given as ``per_conversation``.
     """
     role, text, is_target = "ifnull(role, '')", "ifnull(text, '')", f"role = {quote(target_role)}"
     opening = f"concat({quote(_OPEN)}, {escape(role)}, {quote(_TEXT)})"
@@ -54,24 +62,30 @@ def expand_replies(
             last_turn="max(n_turns)" if keep_unanswered else f"max(n_turns) FILTER (WHERE {is_target})",
         )
     )
-    examples = _spread_long(conversations).selectExpr("conv_id", "transcript", "last_turn", "inline(ends)")
-    return examples.where("trainable OR n_turns = last_turn").selectExpr(
-        "conv_id",
-        "n_turns",
-        "left(transcript, int(chars)) AS text",
-        f"if(trainable, chars - {len(_CLOSE)} - body_chars, chars) AS loss_start",
-        f"if(trainable, chars - {0 if train_closing_mark else len(_CLOSE)}, chars) AS loss_end",
-        "trainable",
-        "n_turns = last_turn AS is_last",
-    )
 
+    def examples(some: DataFrame) -> DataFrame:
+        ends = some.selectExpr("conv_id", "transcript", "last_turn", "inline(ends)")
+        made = ends.where("trainable OR n_turns = last_turn").selectExpr(
+            "conv_id",
+            "n_turns",
+            "left(transcript, int(chars)) AS text",
+            f"if(trainable, chars - {len(_CLOSE)} - body_chars, chars) AS loss_start",
+            f"if(trainable, chars - {0 if train_closing_mark else len(_CLOSE)}, chars) AS loss_end",
+            "trainable",
+            "n_turns = last_turn AS is_last",
+        )
+        return per_conversation(made) if per_conversation else made
 
-def _spread_long(conversations: DataFrame) -> DataFrame:
-    """The conversations, with the ``ends`` of each long one dealt over rows that go to different tasks."""
     is_long = F.size("ends") > TURNS_PER_TASK
-    parts = conversations.where(is_long).selectExpr("*", f"explode(sequence(1, size(ends), {TURNS_PER_TASK})) AS first")
-    dealt = parts.withColumn("ends", F.slice("ends", F.col("first"), TURNS_PER_TASK)).repartition("conv_id", "first")
-    return conversations.where(~is_long).union(dealt.drop("first"))
+    return examples(conversations.where(~is_long)).union(examples(_dealt_out(conversations.where(is_long))))
+
+
+def _dealt_out(conversations: DataFrame) -> DataFrame:
+    """Rows for different tasks, each with some of a conversation's ``ends`` and the transcript up to them."""
+    parts = conversations.selectExpr("*", f"explode(sequence(1, size(ends), {TURNS_PER_TASK})) AS first")
+    parts = parts.withColumn("ends", F.slice("ends", F.col("first"), TURNS_PER_TASK))
+    needed = F.expr("left(transcript, int(element_at(ends, -1).chars))")
+    return parts.withColumn("transcript", needed).repartition("conv_id", "first")
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:

@@ -63,6 +63,8 @@ def test_no_text_can_forge_a_turn_and_all_can_be_read_back(spark):
         digests = [sha256(text.encode()).hexdigest() for text in (said, replies)]
         expected.append((conv_id, len(talk), digests[0], len(replies), digests[1]))
     assert rows_of(audit_examples(examples).drop("formatted_chars", "n_examples")) == expected
+    in_place = expand_replies(turns(spark, rows), keep_unanswered=True, per_conversation=audit_examples)
+    assert rows_of(in_place) == rows_of(audit_examples(examples))
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
