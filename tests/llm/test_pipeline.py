@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from scorebook.llm.__main__ import main
 from scorebook.llm.corpus import read_table, training_texts
+from scorebook.llm.frames import broadcast_if_few
 from scorebook.session import materialize, side_by_side
 from tests.building import rows_of
 from tests.llm.prose import SYLLABLES, Writer, corpus_table
@@ -59,6 +61,17 @@ def test_every_stage_takes_an_empty_table(spark, folder):
     assert side_by_side(spark, *runs) == [[]] * 5
 
 
+def test_the_same_documents_are_packed_where_no_table_may_be_broadcast(spark, configure, folder, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(broadcast_if_few, "__defaults__", (0,))
+    assert rows_of(corpus_pipeline.run(spark, folder).where("start = 0"), "doc_id") == [(doc_id,) for doc_id in GOOD]
+
+
+def test_the_command_line_stores_a_result(spark, folder, tmp_path):
+    main(["contaminated_documents", folder, str(tmp_path / "leaks")], spark)
+    assert rows_of(spark.read.parquet(str(tmp_path / "leaks")), "item_id", "doc_id") == list(enumerate(LEAKS))
+
+
 def test_held_out_labels_never_reach_a_model(spark):
     rows = spark.range(-20, 20).selectExpr("id AS doc_id", "string(id) AS text", "1 AS toxic")
     learnt = {text for text, _ in training_texts(rows, rows, "toxic").collect()}
