@@ -46,23 +46,32 @@ def _decided_ids(decisions: DataFrame, *actions: str) -> DataFrame:
     return usable.groupBy("person_uuid").agg(*named(decided_id=strongest))
 
 
-def resolve_people(people: DataFrame, landed: DataFrame, players: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The identity map in which the ``landed`` people replace the stored ones of their match, with each id's ``basis``.
+def with_landed_people(people: DataFrame, landed: DataFrame, players: DataFrame) -> DataFrame:
+    """``people`` with the ``landed`` ones in place of those of the same match, and the ``basis`` of each id.
 
     A landed person takes the only id that ``people`` has for their UUID, or else that of the only
-    player of their name. A decision overrides any id.
+    player of their name.
     """
     by_uuid = unambiguous(people, ["person_uuid"], "final_player_id")
     by_name = unambiguous(players, ["short_name"], "player_id")
     linked = look_up(look_up(landed, by_uuid, "person_uuid"), by_name, "short_name").selectExpr(
-        *landed.columns, "coalesce(final_player_id, player_id) AS id", "nvl2(final_player_id, 'uuid', 'name') AS link"
+        *landed.columns,
+        "coalesce(final_player_id, player_id) AS final_player_id",
+        "nvl2(final_player_id, 'uuid', nvl2(player_id, 'name', 'unresolved')) AS basis",
     )
-    stored = look_up(people, landed.selectExpr("match_id").distinct(), "match_id", "left_anti").selectExpr(
-        *landed.columns, "final_player_id AS id", "'stored' AS link"
+    stored = look_up(people, landed.selectExpr("match_id").distinct(), "match_id", "left_anti")
+    return stack([stored.selectExpr(*MAP_KEY, "nvl2(final_player_id, 'stored', 'unresolved') AS basis"), linked])
+
+
+def resolve_people(people: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The distinct rows of :func:`with_landed_people` after splits and canonical ids, which override any other id."""
+    resolved = look_up(people, _decided_ids(decisions, SPLIT, CANONICAL), "person_uuid").selectExpr(
+        "match_id",
+        "short_name",
+        "person_uuid",
+        "coalesce(decided_id, final_player_id) AS final_player_id",
+        "nvl2(decided_id, 'decision', basis) AS basis",
     )
-    decided = look_up(stack([stored, linked]), _decided_ids(decisions, SPLIT, CANONICAL), "person_uuid")
-    basis = "CASE WHEN decided_id IS NOT NULL THEN 'decision' WHEN id IS NULL THEN 'unresolved' ELSE link END"
-    resolved = decided.selectExpr(*landed.columns, "coalesce(decided_id, id) AS final_player_id", f"{basis} AS basis")
     return forget_partitioning(resolved).distinct()
 
 

@@ -65,10 +65,10 @@ def resolve_identity_candidates(workspace: Workspace) -> JobResult:
 def apply_identity_splits(workspace: Workspace) -> JobResult:
     """Store the match-level identity map with the confirmed splits applied, for later jobs to build on.
 
-    It starts from the map that ``update_identity_map`` made last, or else from ``match_people``.
+    It always starts from the unresolved ``match_people``, with those of merged documents if any.
     """
-    updated = workspace.store.latest(RESOLVED_MAP, with_documents=True)
-    people = updated.rows if updated else workspace.received.read("match_people")
+    merged = workspace.store.latest("match_people")
+    people = merged.rows if merged else workspace.received.read("match_people")
     split = links.apply_splits(people, workspace.inputs.read("identity_decisions"))
     resolved = workspace.store.write(RESOLVED_MAP, split)
     return JobResult(resolved, reports={"changed": lambda: counts_by(resolved, "changed")})

@@ -47,12 +47,13 @@ def preview_match_corrections(workspace: Workspace) -> JobResult:
     return JobResult(stored, reports={"changes": lambda: counts_by(stored, "column_name", "change")})
 
 
-def upsert_match_corrections(workspace: Workspace) -> JobResult:
+def upsert_match_corrections(workspace: Workspace, *, skip_linking: bool = False) -> JobResult:
     """Merge the documents into the stored ``dim_match`` and ``ball_by_ball``, replacing whole matches.
 
     A document stands for all of its match, so deliveries that it no longer has are withdrawn. After
-    the first merge only the shelves of the changed matches are rewritten. Run ``update_identity_map``
-    afterwards to link the people of the new matches to players.
+    the first merge only the shelves of the changed matches are rewritten. Where ``match_people`` and
+    ``dim_player`` are at hand the documents' people are linked to players too, unless ``skip_linking``.
+    A resolved identity map is not touched; ``update_identity_map`` brings that up to date.
     """
     store = workspace.store
     news, matches, balls = workspace.side_by_side(
@@ -67,15 +68,18 @@ def upsert_match_corrections(workspace: Workspace) -> JobResult:
     if not (seen and received.isEmpty()):
         added = materialize(corrections.continue_log(documents.deliveries(received), last_seq))
         new_matches = documents.matches(received).drop("file_no")
+        people = _document_people(workspace, received)
         *staged, count = workspace.side_by_side(
             partial(_stage_deliveries, workspace, balls, received, added),
             partial(store.stage, "dim_match", stack([corrections.untouched(matches, received), new_matches])),
-            partial(store.stage, MERGED_PEOPLE, _document_people(workspace, received)),
+            partial(store.stage, MERGED_PEOPLE, people),
             added.count,
         )
         last_seq += count
         for version in staged:
             store.publish(version)
+        if not skip_linking and workspace.received.find("match_people") and workspace.inputs.find("dim_player"):
+            _store_linked_people(workspace, store.read(MERGED_PEOPLE))
     # The record of the files goes last, so a merge that stops earlier is done again, with the same numbers.
     if not (seen and seen.labels["inbox"] == news.inbox):
         _add_to_quarantine(workspace, documents.unreadable_files(news.judged))
@@ -99,11 +103,10 @@ def update_identity_map(workspace: Workspace) -> JobResult:
     Later jobs in the same store build on this map in place of ``match_people``. It is always made
     anew from that input, so a decision that is withdrawn is undone. The dimension is not changed.
     """
-    people = workspace.received.read("match_people")
     players, decisions = workspace.inputs.read_all("dim_player", "identity_decisions")
     landed = materialize(_document_people(workspace, _news(workspace, "info").documents))
-    resolved = links.resolve_people(people, landed, players, decisions)
-    stored = workspace.publish_unique(RESOLVED_MAP, resolved, links.MAP_KEY, with_documents=True)
+    resolved = links.resolve_people(_store_linked_people(workspace, landed), decisions)
+    stored = workspace.publish_unique(RESOLVED_MAP, resolved, links.MAP_KEY)
     return JobResult(
         stored,
         reports={
@@ -152,6 +155,11 @@ def _document_people(workspace: Workspace, received: DataFrame) -> DataFrame:
     return stack([corrections.untouched(merged.rows, received), listed]) if merged else listed
 
 
+def _store_linked_people(workspace: Workspace, landed: DataFrame) -> DataFrame:
+    people, players = workspace.received.read("match_people"), workspace.inputs.read("dim_player")
+    return workspace.store.write("match_people", links.with_landed_people(people, landed, players))
+
+
 def _add_to_quarantine(workspace: Workspace, unreadable: DataFrame) -> None:
     earlier = workspace.store.latest(QUARANTINE)
     others = [earlier.rows.join(unreadable, ["file_name", "modified_at", "body"], "left_anti")] if earlier else []

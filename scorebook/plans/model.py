@@ -42,7 +42,7 @@ def refresh_model(workspace: Workspace, *, max_rows_per_file: int = SPREADSHEET_
     careers, with each player's last match and extras.
     """
     workspace.inputs.require(*MODEL_INPUTS, "identity_decisions")
-    merge = upsert_match_corrections(workspace)
+    merge = upsert_match_corrections(workspace, skip_linking=True)
     balls, matches = workspace.maintained("ball_by_ball"), workspace.maintained("dim_match")
     dimension, decisions = workspace.inputs.read_whole("dim_player"), workspace.inputs.read("identity_decisions")
     keyed = {"delivery_seq": balls, "match_id": matches, "player_id": dimension}

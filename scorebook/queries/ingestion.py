@@ -36,7 +36,7 @@ def preview_match_corrections(spark: SparkSession, source: Source) -> DataFrame:
 
 def upsert_match_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Every match after the documents are merged into the stored tables, and what happened to it."""
-    return merging.upsert_match_corrections(Workspace.temporary(spark, source)).rows
+    return merging.upsert_match_corrections(Workspace.temporary(spark, source), skip_linking=True).rows
 
 
 def rebuild_from_documents(spark: SparkSession, source: Source) -> DataFrame:

@@ -69,7 +69,11 @@ def stream_innings_scoreboard(
     table = LiveTable(workspace.store, "innings_scoreboard", INNINGS)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(aggregates.scoreboard(_whole_innings(batch, table.store)), batch_id)
+        batch.persist()
+        try:
+            table.upsert(aggregates.scoreboard(_whole_innings(batch, table.store)), batch_id)
+        finally:
+            batch.unpersist()
 
     _run(every_seconds, _into(table, balls, score_batch))
     return _result(workspace, table, aggregates.scoreboard(balls).schema)

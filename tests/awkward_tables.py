@@ -7,6 +7,7 @@ import csv
 import io
 import json
 from datetime import date
+from itertools import permutations
 from random import Random
 
 from tests.building import hour
@@ -52,7 +53,7 @@ class _Dice(Random):
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     players = [_player(dice, player_id) for player_id in range(-2, PLAYERS)]
-    return {
+    tables = {
         "ball_by_ball": [_delivery(dice, seq) for seq in dice.sample(range(-50, 2**36), 3000)],
         "dim_match": [_match(dice, match_id) for match_id in range(1, MATCHES + 2)],
         "match_people": [row for match_id in range(MATCHES) for row in _people(dice, match_id)],
@@ -67,6 +68,21 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "image_files": _images(dice),
         "match_reports": [_report(dice, order) for order in dice.sample(range(200), 30)],
     }
+    for match_id, sides in enumerate(permutations(TEAMS[:3], 2), start=3 * MATCHES):
+        _add_completed_match(dice, tables, match_id, sides)
+    return tables
+
+
+def _add_completed_match(dice: _Dice, tables: dict[str, list[dict]], match_id: int, sides: tuple[str, str]) -> None:
+    """A match that is as dirty as any, except that it is clear who batted; that hardly ever happens by chance."""
+    fixture = {"format": "T20", "season": "2012", "team1": sides[0], "team2": sides[1]}
+    tables["dim_match"].append(_match(dice, match_id) | fixture)
+    tables["match_people"] += _people(dice, match_id)
+    tables["match_reports"].append({"source_order": 200 + match_id, "match_id": match_id, "status": "completed"})
+    for number in range(30):
+        innings_no = dice.randrange(2 + match_id % 3) + 1
+        place = {"match_id": match_id, "innings_no": innings_no, "batting_team": sides[innings_no % 2]}
+        tables["ball_by_ball"].append(_delivery(dice, 2**36 + 100 * match_id + number) | place)
 
 
 def _delivery(dice: _Dice, seq: int) -> dict:

@@ -44,7 +44,6 @@ def log(space: Workspace) -> list[tuple]:
 
 def test_a_split_and_an_inserted_match_reach_the_facts_and_the_model(space):
     merging.upsert_match_corrections(space)
-    merging.update_identity_map(space)
     identity.apply_identity_splits(space)
     assert rows_of(facts.build_fact_batting(space).rows, "match_id", "player_id") == [(1, 8), (FAR, 8)]
     model.publish_model(space, extras=True)
