@@ -17,15 +17,13 @@ from scorebook.plans.ingestion import QUARANTINE, inbox_fingerprint
 from scorebook.plans.workspace import RESOLVED_MAP, JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources import documents
-from scorebook.sources.inbox import read_inbox
+from scorebook.sources.inbox import raw_folder, read_inbox
 from scorebook.sources.shelves import read_shelves, shelves_of, stage_shelves
 from scorebook.sources.store import Version
 
 MERGED_FILES = "merged_files"
 MERGED_PEOPLE = "merged_people"
 
-_SAME_FILE = ["match_id", "modified_at", "digest"]
-
 
 @dataclass(frozen=True)
 class _News:
@@ -124,7 +122,9 @@ def _news(workspace: Workspace, *parts: str) -> _News:
         files = files.limit(0)
     elif seen:
         listed = documents.match_files(files).selectExpr("*", f"{documents.DIGEST} AS digest")
-        unseen = materialize(listed.join(seen.rows, _SAME_FILE, "left_anti").select("file_no"))
+        # The files of a folder are numbered anew on every run.
+        same_file = ["match_id", "modified_at", "digest", *([] if raw_folder(workspace.inputs) else ["file_no"])]
+        unseen = materialize(listed.join(seen.rows, same_file, "left_anti").select("file_no"))
         files = files.join(unseen, "file_no", "left_semi")
 
     judged = materialize(documents.judge(files))
@@ -133,7 +133,7 @@ def _news(workspace: Workspace, *parts: str) -> _News:
         version = "struct(modified_at, file_no)"
         merged = documents.latest_versions(seen.rows).selectExpr("match_id", f"{version} AS merged", "digest AS held")
         winners = winners.join(merged, "match_id", "left")
-        winners = winners.where(f"merged IS NULL OR {version} > merged AND digest != held")
+        winners = winners.where(f"merged IS NULL OR {version} >= merged AND digest != held")
     return _News(inbox, judged, documents.parse(files, winners, *parts))
 
 

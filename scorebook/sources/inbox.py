@@ -56,21 +56,25 @@ def read_image_files(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A value that changes when a file under ``paths`` is added, removed or rewritten. No content is read."""
     digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
-    return _binary_files(spark, paths).selectExpr(digest).first()[0]
+    files = _binary_files(spark, paths)
+    return f"{files.selectExpr(digest).first()[0]}{_listing(files).toSet().hashCode() % 2**32:08X}"
 
 
 def _binary_files(spark: SparkSession, paths: str | list[str], names: str = "*") -> DataFrame:
     return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(paths)
 
 
-def _with_empty_files(files: DataFrame, folder: str) -> DataFrame:
-    """``path``, ``modificationTime`` and ``content`` of every listed file. Spark reads no row from an empty one.
+def _listing(files: DataFrame):
+    """The URIs that Spark has listed, those of empty files too. They stay in the JVM, where it holds them anyway."""
+    sequences = getattr(files.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    return sequences.unsafeWrapArray(files._jdf.inputFiles())
 
-    The listing that Spark already holds stays in the JVM. Only the empty files are looked at from here.
-    """
-    spark, jvm = files.sparkSession, files.sparkSession._jvm
-    uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(files._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+
+def _with_empty_files(files: DataFrame, folder: str) -> DataFrame:
+    """``path``, ``modificationTime`` and ``content`` of every listed file. Spark reads no row from an empty one."""
+    spark = files.sparkSession
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = spark._jsparkSession.createDataset(_listing(files), as_text)
     unread = DataFrame(listing.toDF(), spark).exceptAll(files.selectExpr("input_file_name()"))
     read = files.selectExpr("path", "modificationTime", "content")
     system = Files(spark, folder)

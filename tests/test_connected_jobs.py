@@ -136,6 +136,15 @@ def test_every_document_job_quarantines_an_empty_file(spark, space, tmp_path):
     jobs = ingestion.ingest_matches, ingestion.ingest_deliveries, ingestion.rebuild_from_documents
     runs = (lambda job=job: quarantined_by(job) for job in (*jobs, merging.upsert_match_corrections))
     assert side_by_side(spark, *runs) == [[("2.json", "empty")]] * 4
+    (folder / "3.json").touch()
+    assert quarantined_by(merging.upsert_match_corrections) == [("2.json", "empty"), ("3.json", "empty")]
+
+
+def test_of_files_written_at_the_same_time_the_last_to_arrive_wins_in_a_later_merge_too(space, workspace):
+    files = [("1.json", 0, document(runs)) for runs in (1, 2, 1)]
+    for arrived, runs in ((2, 2), (3, 1)):
+        merged = merging.upsert_match_corrections(workspace(landing_files=inbox(*files[:arrived])), skip_linking=True)
+        assert rows_of(merged.rows, "runs") == [(runs,)]
 
 
 def test_the_bowling_table_agrees_with_its_breakdown(spark, awkward_folder, tmp_path):
