@@ -126,7 +126,8 @@ def test_held_out_links_are_ranked_first(spark, data_folder):
     assert report.namesakes >= 50 and report.namesakes_ranked_first >= 0.7
 
 
-def test_namesakes_get_all_their_entries_and_dates_put_the_right_one_first(spark, data_folder, tmp_path):
+@pytest.mark.parametrize("with_examples", [True, False])
+def test_namesakes_get_all_their_entries_and_dates_put_the_right_one_first(spark, data_folder, tmp_path, with_examples):
     folder, years = data_folder / "sf0.01", dict(zip(range(-5, 0), range(1970, 2020, 10)))
     added = {
         "dim_player": lambda n, day: {"player_id": n, "short_name": "A Khan", "career_start": day, "career_end": day},
@@ -135,7 +136,7 @@ def test_namesakes_get_all_their_entries_and_dates_put_the_right_one_first(spark
         "dim_match": lambda n, day: {"match_id": n, "match_date": day},
     }
     for table, row in added.items():
-        rows = read_table(folder, table) + [row(n, date(year, 1, 1)) for n, year in years.items()]
+        rows = read_table(folder, table) * with_examples + [row(n, date(year, 1, 1)) for n, year in years.items()]
         write_tables(tmp_path, **{table: rows})
     khans = identity.learn_identity_links(spark, str(tmp_path)).where("player_id < 0 AND registry_name = 'A Khan'")
     assert rows_of(khans, "player_id", "rank") == [(n, rank) for n in years for rank in range(1, 6)]
