@@ -1,9 +1,10 @@
 """Packing documents into training sequences so that similar documents share a sequence.
 
-Each document's tokens are hashed into a vector, which is projected to a few dimensions. The
-documents are laid end to end in the order in which a Hilbert curve visits those points, and the
-row is cut at every multiple of the sequence length. Only keys and lengths are sorted; the tokens
-are computed once and shuffled once.
+Each document's tokens are hashed into a vector. That is shrunk to a short sketch by a random
+projection, and then to the few directions in which the corpus varies most. The documents are laid
+end to end in the order in which a Hilbert curve visits those points, and the row is cut at every
+multiple of the sequence length. Only keys and lengths are sorted; the tokens are computed once and
+shuffled at most once.
 """
 
 import os
@@ -12,11 +13,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.fitting import sigmoid
-from scorebook.llm.frames import broadcast_if_few
+from scorebook.llm.frames import broadcast_if_few, sum_over_batches
 from scorebook.llm.texts import edges_of, from_bytes, slices, spread, tally, utf8, valid_text
 from scorebook.llm.tokens import Encoder
 from scorebook.operators.ordering import Series, accumulate_in_slices
@@ -24,6 +25,7 @@ from scorebook.session import materialize
 
 SEQUENCE_TOKENS = 2048
 BUCKET_BITS = 10
+SKETCH_BYTES = 32
 CURVE_DIMENSIONS = 6
 CURVE_BITS = 10
 
@@ -42,26 +44,22 @@ def pack_documents(
 
     A document is its token ids followed by ``end_id``, ``doc_tokens`` in all. A piece holds
     ``length`` of them from ``start`` on, as little-endian 32-bit ``ids``, and lies at ``offset`` in
-    sequence ``sequence_id``. A null text is empty and so has one token. Ties on ``curve_key`` go by
+    sequence ``sequence_id``. A null text is empty and so has one token. Ties on the curve go by
     id, nulls last. Every row is packed, repeats too, and other columns are ignored. The tokenizer
     file is read here and sent along with the tasks.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    projection = np.random.default_rng(seed).normal(size=(1 << BUCKET_BITS, CURVE_DIMENSIONS))
+    projection = np.random.default_rng(seed).normal(size=(1 << BUCKET_BITS, SKETCH_BYTES))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition)
             ids, width = encoder(batch["text"]), encoder.id_type.itemsize
-            keys = [
-                curve_keys(data.view(encoder.id_type), edges // width, projection)
-                for data, edges in map(utf8, slices(ids))
-            ]
+            parts = ((data.view(encoder.id_type), edges // width) for data, edges in map(utf8, slices(ids)))
+            sketched = pa.concat_arrays([sketches(*part, projection) for part in parts])
             sizes = np.diff(utf8(ids)[1]) // width + 1
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "curve_key": np.concatenate(keys), "doc_tokens": sizes, "ids": ids}
-            )
+            yield pa.record_batch({"doc_id": batch["doc_id"], "sketch": sketched, "doc_tokens": sizes, "ids": ids})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,14 +68,15 @@ def pack_documents(
                 yield _pieces(batch.slice(first, len(part)), end_id, sequence_tokens)
                 first += len(part)
 
-    described = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, curve_key long"
+    doc_id = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
     texts = documents.select("doc_id", valid_text("text").alias("text"))
-    encoded = texts.mapInArrow(encode, f"{described}, doc_tokens long, ids binary")
+    encoded = texts.mapInArrow(encode, f"{doc_id}, sketch binary, doc_tokens long, ids binary")
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+    placed = encoded.select(curve_key(encoded).alias("curve_key"), "doc_id", "row", "doc_tokens")
     along_curve = Series([], ["curve_key", "doc_id", "row"], totals={"end": "doc_tokens"})
-    ends = materialize(accumulate_in_slices(encoded.drop("ids"), along_curve).select("row", "end"))
-    numbers = ", ".join(f"{name} long" for name in _PIECE_NUMBERS)
-    return encoded.join(broadcast_if_few(ends), "row").mapInArrow(cut, f"{described}, {numbers}, ids binary")
+    ends = materialize(accumulate_in_slices(placed, along_curve).select("row", "end"))
+    piece = ", ".join([doc_id, *(f"{name} long" for name in _PIECE_NUMBERS), "ids binary"])
+    return encoded.drop("sketch").join(broadcast_if_few(ends), "row").mapInArrow(cut, piece)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -99,14 +98,40 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0, sequence_tokens: int
     )
 
 
-def curve_keys(ids: np.ndarray, edges: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """The place on the curve of each document whose token ids lie between consecutive ``edges``."""
+def sketches(ids: np.ndarray, edges: np.ndarray, projection: np.ndarray) -> pa.Array:
+    """The projected vector, in signed bytes, of each document whose token ids lie between consecutive ``edges``."""
     buckets = (ids.astype(np.uint32) * 0x9E3779B1) >> (32 - BUCKET_BITS)
     # Square roots of shares have length 1, and keep the commonest tokens from deciding alone.
     vectors = np.sqrt(tally(buckets, edges, 1 << BUCKET_BITS) / np.maximum(np.diff(edges), 1)[:, None])
-    # Each coordinate is normally distributed, and this sigmoid spreads it almost evenly over the grid.
-    cells = sigmoid(1.7 * (vectors @ projection)) * ((1 << CURVE_BITS) - 1)
-    return hilbert_keys(np.rint(cells).astype(np.int64), CURVE_BITS)
+    # Each coordinate is a standard normal, so a byte has room for four deviations.
+    coordinates = np.clip(np.rint(32 * (vectors @ projection)), -127, 127).astype(np.int8)
+    return from_bytes(coordinates.ravel(), np.arange(len(edges)) * SKETCH_BYTES)
+
+
+def curve_key(sketched: DataFrame) -> Column:
+    """The place of a row's ``sketch`` on a Hilbert curve through the principal components of all rows.
+
+    Their moments are sums of whole numbers, so the order does not depend on the partitioning.
+    """
+
+    def matrix(values: pa.Array) -> np.ndarray:
+        return utf8(values)[0].view(np.int8).reshape(-1, SKETCH_BYTES).astype(float)
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        with_ones = np.column_stack([np.ones(len(batch)), matrix(batch["sketch"])])
+        return with_ones.T @ with_ones
+
+    moments = sum_over_batches(sketched.select("sketch"), products, (SKETCH_BYTES + 1,) * 2)
+    moments /= max(moments[0, 0], 1)
+    mean = moments[0, 1:]
+    variances, directions = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean))
+    axes = directions[:, ::-1][:, :CURVE_DIMENSIONS] / max(variances[-1], 1) ** 0.5
+
+    def keys(values: pa.Array) -> pa.Array:
+        cells = sigmoid((matrix(values) - mean) @ axes) * ((1 << CURVE_BITS) - 1)
+        return pa.array(hilbert_keys(np.rint(cells).astype(np.int64), CURVE_BITS))
+
+    return F.arrow_udf(keys, "long")("sketch")
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -131,6 +156,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 def _pieces(documents: pa.RecordBatch, end_id: int, sequence_tokens: int) -> pa.RecordBatch:
     sizes, ends = documents["doc_tokens"].to_numpy(), documents["end"].to_numpy()
     data, edges = utf8(documents["ids"])
+    # The ids were stored in as few bytes as the vocabulary allows.
     width = len(data) // (sizes - 1).sum() if len(data) else 4
     ids = np.insert(data.view(f"<u{width}").astype("<u4"), edges[1:] // width, end_id)
 
@@ -142,7 +168,6 @@ def _pieces(documents: pa.RecordBatch, end_id: int, sequence_tokens: int) -> pa.
     return pa.record_batch(
         {
             "doc_id": documents["doc_id"].take(document),
-            "curve_key": documents["curve_key"].take(document),
             "start": first - begins[document],
             "length": length,
             "doc_tokens": sizes[document],

@@ -69,13 +69,13 @@ def test_every_id_lies_in_exactly_one_piece(spark, configure, name):
 
 def test_similar_documents_are_neighbours_whatever_the_partitioning(spark, vocabulary):
     writer, languages = Writer(2), [*SYLLABLES] * 60
-    documents = numbered(spark, [writer.prose(300, language) for language in languages])
+    documents = numbered(spark, [writer.prose(100, language) for language in languages])
     layouts = [
         rows_of(packing.pack_documents(rows, vocabulary, 1), "sequence_id", "offset", "doc_id")
         for rows in (documents, documents.repartition(3))
     ]
     assert layouts[0] == layouts[1]
-    assert np.mean([languages[one[2]] == languages[other[2]] for one, other in pairwise(layouts[0])]) > 0.9
+    assert np.mean([languages[one[2]] == languages[other[2]] for one, other in pairwise(layouts[0])]) > 0.95
 
 
 @pytest.mark.parametrize(("copies", "last"), [(12, [1] * 4), (11, [1, 1, 1, 9, 9, 9, 9, 9])])
