@@ -20,10 +20,11 @@ from scorebook.session import materialize
 
 UNRECOGNISED = "NOASSERTION"
 # What makes a passage a header. Without it a line of German such as "Mit." would pass for a licence.
-LICENSING_WORDS = r"(?i)licen[cs]|copyright|rights|permission|redistribut|domain"
+LICENSING_WORDS = r"(?i)licen[cs]|copyright|rights|permission|redistribut|domain|cc0"
 
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
+_QUALIFIER = r"[-_][a-z0-9]++|\.([0-9]++|txt|md|rst|mit|bsd|apache|lesser)"
+_LICENSE_FILE = rf"(?i)(^|/)((un)?licen[cs]e|copying)({_QUALIFIER})*+$"
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\n?)++"
 
 

@@ -71,7 +71,7 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_own_repository(spa
 
     licences = {somewhere("LICENSE.md"): dice.choice(list(names)) for _ in range(14)}
     licences.pop(("q", "LICENSE.md"), None)
-    sources = {somewhere("license.py") for _ in range(150)}
+    sources = {somewhere("license_checker.py") for _ in range(150)}
     expected = []
     for repo, path in sources:
         folder = dirname(path)
