@@ -95,13 +95,22 @@ def accumulate(
     """
     oversized = oversized_groups(rows if sized_by is None else sized_by, group, max_group_rows)
     if oversized.isEmpty():
-        return reduce(_in_windows, series, rows)
+        return reduce(accumulate_in_windows, series, rows)
 
     hot_groups = materialize(oversized.selectExpr(_group_key(group)))
     keyed = rows.selectExpr("*", _group_key(group))
     ordinary = look_up(keyed, hot_groups, "_group", "left_anti").drop("_group")
     hot = look_up(keyed, hot_groups, "_group", "left_semi").drop("_group")
-    return reduce(_in_windows, series, ordinary).unionByName(reduce(accumulate_in_slices, series, hot))
+    return reduce(accumulate_in_windows, series, ordinary).unionByName(reduce(accumulate_in_slices, series, hot))
+
+
+def accumulate_in_windows(rows: DataFrame, series: Series) -> DataFrame:
+    """``rows`` with the columns of a series whose groups are known to be small enough for one task each."""
+    window = _window(series.group, series.order)
+    frame = f"ROWS {series.span - 1 if series.span else 'UNBOUNDED'} PRECEDING"
+    position = [f"bigint(row_number() OVER ({window})) AS {series.position}"] if series.position else []
+    sums = [f"sum({step}) OVER ({window} {frame}) AS {name}" for name, step in series.totals.items()]
+    return rows.selectExpr("*", *position, *sums)
 
 
 def accumulate_in_slices(rows: DataFrame, series: Series) -> DataFrame:
@@ -149,14 +158,6 @@ def _last_rows_only(running: DataFrame, position: str, totals: list[str], span:
     return running.join(before, ["_group", position], "left").withColumns(trailing).select(running.columns)
 
 
-def _in_windows(rows: DataFrame, series: Series) -> DataFrame:
-    window = _window(series.group, series.order)
-    frame = f"ROWS {series.span - 1 if series.span else 'UNBOUNDED'} PRECEDING"
-    position = [f"bigint(row_number() OVER ({window})) AS {series.position}"] if series.position else []
-    sums = [f"sum({step}) OVER ({window} {frame}) AS {name}" for name, step in series.totals.items()]
-    return rows.selectExpr("*", *position, *sums)
-
-
 def _window(group: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(f'{name} NULLS LAST' for name in order)}"
 
