@@ -7,16 +7,20 @@ already. No other character changes, so the escaping can be undone exactly and n
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from scorebook.functions.sql import named, quote
+from scorebook.operators.joins import look_up
+from scorebook.operators.ordering import Series, accumulate_in_slices, accumulate_in_windows, oversized_groups
+from scorebook.session import materialize
 
 # The examples of a conversation grow with the square of its length, so they are dealt out in lots of so many.
 TURNS_PER_TASK = 64
 
 _OPEN, _TEXT, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARK_AHEAD = r"(?=\\*+(?:turn|text|/turn)>)"
+# Unlike a null id, a struct of one equals itself in a join.
+_CONVERSATION = "struct(conv_id) AS conversation"
 
 
 def expand_replies(
@@ -38,9 +42,11 @@ def expand_replies(
 
     Turns go by ``turn``, nulls last, then by role and text, and a repeated row is another turn. A null
     role or text is empty. Rows with a null ``conv_id`` are one conversation. Other columns are ignored.
-    The examples are never shuffled, and those of a long conversation are made in many tasks. The last
-    one is the whole conversation, which therefore has to fit in one value. A step that groups the examples
-    by conversation, such as :func:`audit_examples`, saves a shuffle if it is given as ``per_conversation``.
+
+    Conversations are counted first. A long one is put in order by many tasks, and its examples are made by
+    many, none of which gathers more than the text of its own longest example. The last example is the whole
+    conversation, which therefore has to fit in one value. The examples are never shuffled, and a step that
+    groups them by conversation, such as :func:`audit_examples`, saves a shuffle if given as ``per_conversation``.
     """
     role, text, is_target = "ifnull(role, '')", "ifnull(text, '')", f"role = {quote(target_role)}"
     opening = f"concat({quote(_OPEN)}, {escape(role)}, {quote(_TEXT)})"
@@ -48,20 +54,18 @@ def expand_replies(
         "conv_id", "turn", f"{role} AS role", f"{opening} AS opening", f"{escape(text)} AS body"
     ).selectExpr("*", "length(body) AS body_chars")
 
-    in_order = "PARTITION BY conv_id ORDER BY turn NULLS LAST, role, body"
-    placed = rendered.selectExpr(
-        "*",
-        f"bigint(row_number() OVER ({in_order})) AS n_turns",
-        f"sum(length(opening) + body_chars + {len(_CLOSE)}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS chars",
-    )
-    written = f"struct(n_turns, concat(opening, body, {quote(_CLOSE)}) AS text)"
-    conversations = placed.groupBy("conv_id").agg(
-        *named(
-            transcript=f"array_join(sort_array(collect_list({written})).text, '')",
-            ends=f"sort_array(collect_list(struct(n_turns, chars, body_chars, {is_target} AS trainable)))",
-            last_turn="max(n_turns)" if keep_unanswered else f"max(n_turns) FILTER (WHERE {is_target})",
+    chars = f"length(opening) + body_chars + {len(_CLOSE)}"
+    in_order = Series(["conv_id"], ["turn", "role", "body"], position="n_turns", totals={"chars": chars})
+
+    def gathered(placed: GroupedData) -> DataFrame:
+        written = f"struct(n_turns, concat(opening, body, {quote(_CLOSE)}) AS text)"
+        return placed.agg(
+            *named(
+                transcript=f"array_join(sort_array(collect_list({written})).text, '')",
+                ends=f"sort_array(collect_list(struct(n_turns, chars, body_chars, {is_target} AS trainable)))",
+                last_turn="max(n_turns)" if keep_unanswered else f"max(n_turns) FILTER (WHERE {is_target})",
+            )
         )
-    )
 
     def examples(some: DataFrame) -> DataFrame:
         ends = some.selectExpr("conv_id", "transcript", "last_turn", "inline(ends)")
@@ -76,16 +80,31 @@ def expand_replies(
         )
         return per_conversation(made) if per_conversation else made
 
-    is_long = F.size("ends") > TURNS_PER_TASK
-    return examples(conversations.where(~is_long)).union(examples(_dealt_out(conversations.where(is_long))))
-
-
-def _dealt_out(conversations: DataFrame) -> DataFrame:
-    """Rows for different tasks, each with some of a conversation's ``ends`` and the transcript up to them."""
-    parts = conversations.selectExpr("*", f"explode(sequence(1, size(ends), {TURNS_PER_TASK})) AS first")
-    parts = parts.withColumn("ends", F.slice("ends", F.col("first"), TURNS_PER_TASK))
-    needed = F.expr("left(transcript, int(element_at(ends, -1).chars))")
-    return parts.withColumn("transcript", needed).repartition("conv_id", "first")
+    oversized = oversized_groups(turns.select("conv_id"), ["conv_id"], TURNS_PER_TASK)
+    long_ones = materialize(oversized.selectExpr(_CONVERSATION))
+    if long_ones.isEmpty():
+        return examples(gathered(accumulate_in_windows(rendered, in_order).groupBy("conv_id")))
+
+    keyed = rendered.selectExpr("*", _CONVERSATION)
+    short, long = (look_up(keyed, long_ones, "conversation", how).drop("conversation") for how in ("anti", "semi"))
+    whole = gathered(accumulate_in_windows(short, in_order).groupBy("conv_id"))
+    lot = named(lot=f"(n_turns - 1) DIV {TURNS_PER_TASK}")
+    lots = materialize(gathered(accumulate_in_slices(long, in_order).groupBy("conv_id", *lot)))
+    return examples(whole).union(examples(_with_earlier_lots(lots)))
+
+
+def _with_earlier_lots(lots: DataFrame) -> DataFrame:
+    """Each lot with the ``transcript`` from the start of its conversation, and the ``last_turn`` of all of it."""
+    keyed = lots.selectExpr("*", _CONVERSATION)
+    extents = keyed.groupBy("conversation").agg(*named(last_lot="max(lot)", last_turn="max(last_turn)"))
+    # Both shuffles feed steps that multiply their rows. Left to itself, Spark would merge the small partitions.
+    tasks = int(lots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = look_up(keyed.drop("last_turn"), extents, "conversation").repartition(tasks, "conv_id", "lot")
+    sent = spread.selectExpr("*", "explode(sequence(lot, last_lot)) AS reader").selectExpr(
+        "conv_id", "reader", "last_turn", "struct(lot, transcript) AS part", "if(lot = reader, ends, NULL) AS ends"
+    )
+    joined = named(transcript="array_join(sort_array(collect_list(part)).transcript, '')", ends="max(ends)")
+    return sent.repartition(tasks, "conv_id", "reader").groupBy("conv_id", "reader", "last_turn").agg(*joined)
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:

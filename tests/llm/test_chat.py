@@ -76,13 +76,24 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert list(map(tuple, parsed)) == [("", "c"), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", "")]
 
 
-def test_the_examples_of_a_long_conversation_are_made_in_many_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_the_examples_of_a_long_conversation_are_made_in_many_tasks(spark):
     examples = expand_replies(turns(spark, [(1, turn, "assistant", "again") for turn in range(2000)]))
     per_task = Counter(examples.selectExpr("spark_partition_id()").collect()).values()
     assert sum(per_task) == 2000 and max(per_task) < 600
 
 
+def test_a_long_conversation_without_an_id_keeps_its_ties_and_repeats_in_order(spark):
+    talk = [(number // 3, ("assistant", "user")[number % 2], f"<turn>{number % 5}") for number in range(200)] * 2
+    talk += [(None, "user", "unanswered")] * 150
+    rows = [(None, *said) for said in talk] + TALK
+    examples = expand_replies(materialize(turns(spark, Random(2).sample(rows, len(rows)))))
+    ordered = [said[1:] for said in sorted(talk, key=lambda said: (said[0] is None, *said))]
+    replies = [number for number, (role, _) in enumerate(ordered, start=1) if role == "assistant"]
+    made = examples.where("conv_id IS NULL").selectExpr("n_turns", "is_last", parse_turns("text"))
+    assert rows_of(made) == [(number, number == replies[-1], ordered[:number]) for number in replies]
+    assert masks(examples.where("conv_id = 1")) == [(3, "A", False), (4, "", True)] and not runs_python(examples)
+
+
 def test_no_python_runs_and_no_turns_give_no_rows(spark):
     audit = audit_examples(expand_replies(materialize(turns(spark, []))))
     assert not runs_python(audit) and audit.collect() == []
