@@ -1,13 +1,10 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
-As in LSH Ensemble (Zhu et al., 2016), the items are partitioned by size, and each partition turns
-the containment threshold into a Jaccard threshold and chooses its own bands. A short item has next
-to no Jaccard similarity with a long document, so a partition meets every document as overlapping
-windows only a little longer than its items. Each candidate is then checked against all the
-document's shingles.
+Band keys (see ``minhash``) propose candidates, and each is checked against all the document's
+shingles. A benchmark that has been measured as small is indexed and sent to the tasks, so that the
+documents are read once and stay where they are. Any other is left to ``containment_join``.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,76 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.texts import edges_of, fold, map_texts, mix, owners, plain_words, spread, valid_text
-from scorebook.operators.joins import stack
+from scorebook.llm.containment_join import join_contained_items, text_digest
+from scorebook.llm.frames import broadcast_if_few
+from scorebook.llm.minhash import Banding, Search, choose_banding, size_partitions
+from scorebook.llm.texts import edges_of, fold, map_texts, plain_words, spread, valid_text
 from scorebook.session import materialize
 
-MAX_HASHES = 64
-
-_FACTORS = (mix(np.arange(1, MAX_HASHES + 1, dtype=np.uint64)) | 1).astype(np.uint32)
-
-
-@dataclass(frozen=True)
-class Search:
-    """What counts as contamination, and what the search may cost.
-
-    An item is in a document if ``threshold`` of its distinct shingles are. Words are runs of letters
-    and digits in lower case. ``miss_rate`` bounds the chance of overlooking a passage, no longer than
-    the item, that only just reaches the threshold; for a whole copy it is far lower. The benchmark
-    is indexed in shards of about ``shard_bytes`` of text. Tasks hold one shard at a time, and the
-    documents are read once for each.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_rate: float = 1e-6
-    shard_bytes: int = 16 << 20
-
-
-@dataclass(frozen=True)
-class Banding:
-    """Windows of three ``stride`` shingles, one starting every ``stride``, hashed in ``bands`` of ``rows`` minima.
-
-    With stride 0 every shingle is a key of its own, which misses nothing.
-    """
-
-    stride: int
-    bands: int = 1
-    rows: int = 1
-
-    def item_keys(self, hashes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The band keys of whole items, and the item of each key."""
-        short = hashes.astype(np.uint32)
-        if not self.stride:
-            return short, owners(edges)
-        keys = list(self._keys(lambda factor: np.minimum.reduceat(short * factor, edges[:-1])))
-        return np.concatenate(keys), np.tile(np.arange(len(edges) - 1), self.bands)
-
-    def window_keys(self, hashes: np.ndarray, edges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Band by band, the keys of all windows and the document of each."""
-        short = hashes.astype(np.uint32)
-        if not self.stride:
-            yield short, owners(edges)
-            return
-        counts = -(-np.diff(edges) // self.stride)
-        document, number = spread(counts)
-        # Past its document's end a stretch repeats the last shingle, and a window the last stretch.
-        places = edges[document] + number * self.stride + np.arange(self.stride)[:, None]
-        stretches = short[np.minimum(places, edges[document + 1] - 1)]
-        last = edges_of(counts)[document + 1] - 1
-        second, third = (np.minimum(np.arange(len(document)) + step, last) for step in (1, 2))
-
-        def minima(factor: np.uint32) -> np.ndarray:
-            lowest = (stretches * factor).min(axis=0)
-            return np.minimum(lowest, np.minimum(lowest[second], lowest[third]))
-
-        for keys in self._keys(minima):
-            yield keys, document
-
-    def _keys(self, minima) -> Iterator[np.ndarray]:
-        for factors in _FACTORS[: self.bands * self.rows].reshape(self.bands, self.rows):
-            yield sum(minima(factor) * factor for factor in factors)
-
 
 @dataclass(frozen=True)
 class SizePartition:
@@ -98,7 +31,7 @@ class SizePartition:
 
     def candidates(self, hashes: np.ndarray, edges: np.ndarray) -> Iterator[np.ndarray]:
         """``document << 32 | item`` wherever a window and an item share a band."""
-        for keys, document in self.banding.window_keys(hashes, edges):
+        for keys, document in self.banding.window_keys(hashes.astype(np.uint32), edges):
             likely = np.flatnonzero(self.present[keys & (len(self.present) - 1)])
             probes = np.unique(document[likely] << 32 | keys[likely])
             first, stop = (np.searchsorted(self.keys, probes.astype(np.uint32), side) for side in ("left", "right"))
@@ -108,7 +41,7 @@ class SizePartition:
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """One shard of a benchmark. Item ``i`` has the distinct ``shingles`` from ``edges[i]`` to ``edges[i + 1]``."""
+    """A small benchmark. Item ``i`` has the distinct ``shingles`` from ``edges[i]`` to ``edges[i + 1]``."""
 
     search: Search
     item_ids: pa.Array
@@ -135,70 +68,59 @@ class BenchmarkIndex:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """A row for each ``doc_id`` and each ``item_id`` whose ``text`` it contains; the documents are not shuffled.
+    """A row for each ``doc_id`` and each ``item_id`` whose ``text`` it contains.
 
     ``containment`` is ``shared_shingles`` over ``item_shingles``, compared by 64-bit hashes. Null
     texts and texts without words match nothing. An item shorter than a shingle matches only a
     document of just its words. A repeated item counts once, a repeated document is reported each
     time, null ids are reported as null, and other columns are ignored.
     """
-    passes = (documents.select("doc_id", F.inline(items)) for items in _contained_items(benchmark, search))
-    found = stack(map(materialize, passes))
+    items = _distinct_items(benchmark)
+    if _is_small(items, search):
+        found = materialize(documents.select("doc_id", F.inline(_contained_items(items, search))))
+    else:
+        digests = documents.select("doc_id", text_digest("text").alias("digest"))
+        found = digests.join(join_contained_items(documents, items, search), "digest").drop("digest")
     return found.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows, unchanged, for which :func:`find_contamination` finds nothing."""
-    for shard, items in enumerate(_contained_items(benchmark, search)):
-        documents = (materialize(documents) if shard else documents).where(F.size(items) == 0)
-    return documents
+    items = _distinct_items(benchmark)
+    if _is_small(items, search):
+        return documents.where(F.size(_contained_items(items, search)) == 0)
+    leaking = broadcast_if_few(materialize(join_contained_items(documents, items, search).select("digest").distinct()))
+    return documents.join(leaking, text_digest(documents["text"]) == leaking["digest"], "left_anti")
 
 
-def _contained_items(benchmark: DataFrame, search: Search) -> Iterator[Column]:
-    """Shard by shard, the array of the items that the whole ``text`` of a row contains."""
-    items = benchmark.select("item_id", valid_text("text").alias("text")).distinct()
-    shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / search.shard_bytes)
-    id_type = items.schema["item_id"].dataType.simpleString()
-    returns = f"array<struct<item_id: {id_type}, shared_shingles: long, item_shingles: long>>"
-    for shard in range(shards):
-        rows = items.where(f"text != '' AND pmod(xxhash64(item_id, text), {shards}) = {shard}").toArrow()
-        index = index_benchmark(rows["item_id"].combine_chunks(), rows["text"].combine_chunks(), search)
-        yield map_texts("text", index.matches, returns)
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select("item_id", valid_text("text").alias("text")).where("text != ''").distinct()
 
 
-def index_benchmark(item_ids: pa.Array, texts: pa.Array, search: Search) -> BenchmarkIndex:
-    """Partition the items by their number of shingles, rounded up to a power of two.
+def _is_small(items: DataFrame, search: Search) -> bool:
+    return (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= search.broadcast_bytes
 
-    An item that repeats itself so much that it has too few distinct shingles for its partition is
-    indexed shingle by shingle, as are all items of a size for which no banding is sure enough.
-    """
-    hashes, edges = plain_words(fold(texts)).shingle_hashes(search.shingle_words)
-    distinct = [np.unique(hashes[start:stop]) for start, stop in zip(edges, edges[1:])]
-    by_size: dict[int, list[int]] = {}
-    for item in np.flatnonzero(np.diff(edges)):
-        upper = 1 << int(edges[item + 1] - edges[item] - 1).bit_length()
-        by_size.setdefault(upper if len(distinct[item]) > upper // 2 else 0, []).append(item)
 
+def _contained_items(items: DataFrame, search: Search) -> Column:
+    """The array of the items of a small benchmark that the whole ``text`` of a row contains."""
+    id_type, rows = items.schema["item_id"].dataType.simpleString(), items.toArrow()
+    returns = f"array<struct<item_id: {id_type}, shared_shingles: long, item_shingles: long>>"
+    index = index_benchmark(rows["item_id"].combine_chunks(), rows["text"].combine_chunks(), search)
+    return map_texts("text", index.matches, returns)
+
+
+def index_benchmark(item_ids: pa.Array, texts: pa.Array, search: Search) -> BenchmarkIndex:
+    """Index each size partition by its band keys, or shingle by shingle where no banding is sure enough."""
+    distinct, by_size = size_partitions(*plain_words(fold(texts)).shingle_hashes(search.shingle_words))
     partitions = []
     for upper, items in by_size.items():
         sizes = [len(distinct[item]) for item in items]
         banding = choose_banding(min(sizes), upper, search)
-        keys, owner = banding.item_keys(np.concatenate([distinct[item] for item in items]), edges_of(sizes))
+        hashes = np.concatenate([distinct[item] for item in items])
+        keys, owner = banding.item_keys(hashes.astype(np.uint32), edges_of(sizes))
         present = np.zeros(1 << min(len(keys).bit_length() + 5, 23), bool)
         present[keys & (len(present) - 1)] = True
         order = np.argsort(keys)
         partitions.append(SizePartition(banding, keys[order], np.int32(items)[owner[order]], present))
     shingles = np.concatenate([np.empty(0, np.uint64), *distinct])
     return BenchmarkIndex(search, item_ids, shingles, edges_of(list(map(len, distinct))), partitions)
-
-
-def choose_banding(smallest: int, upper: int, search: Search) -> Banding:
-    """The most selective banding that keeps to the miss rate for items of ``smallest`` to ``upper`` shingles."""
-    stride, shared = upper // 2, search.threshold * smallest
-    if stride > 1:
-        similarity = shared / (smallest + 3 * stride - shared)
-        for rows in range(4, 0, -1):
-            bands = math.ceil(math.log(search.miss_rate) / math.log1p(-(similarity**rows)))
-            if bands * rows <= MAX_HASHES:
-                return Banding(stride, bands, rows)
-    return Banding(stride=0)

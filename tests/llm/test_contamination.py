@@ -1,14 +1,18 @@
 """Containment search against intersecting every document with every item."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
 
 from scorebook.llm import contamination, queries
+from scorebook.llm.containment_join import KeyFilter
 from scorebook.llm.contamination import Search, drop_contaminated, find_contamination
 from tests.building import read_table, rows_of
 from tests.llm.prose import ODD_TEXTS, Writer, numbered, plan_of
 
+both_ways = pytest.mark.parametrize("search", [Search(), Search(broadcast_bytes=0)], ids=["sent", "joined"])
+
 
 def shingles(text: str | None) -> set[tuple]:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
@@ -58,26 +62,44 @@ def test_each_size_has_its_own_windows_and_unrelated_text_is_no_candidate():
     assert sum(len(pairs) for partition in index.partitions for pairs in partition.candidates(*hashes)) <= 5
 
 
-def test_shards_odd_texts_and_the_end_of_a_very_long_document(spark):
+@both_ways
+def test_odd_texts_and_the_end_of_a_very_long_document(spark, search):
     documents, items = leaky_corpus(4, 60)
     documents, items = [*documents, *ODD_TEXTS, f"{Writer(5).prose(200_000)} {items[9]}"], [*items, *ODD_TEXTS]
     benchmark = numbered(spark, items).selectExpr("doc_id AS item_id", "text", "0 AS doc_id")
-    corpus = numbered(spark, documents).selectExpr("*", "'x' AS item_id", "'y' AS containment")
-    found = find_contamination(corpus, benchmark.union(benchmark), Search(shard_bytes=4000))
+    corpus = numbered(spark, documents).selectExpr("*", "'x' AS item_id", "'y' AS containment", "'z' AS digest")
+    found = find_contamination(corpus, benchmark.union(benchmark), search)
     expected = contained_by_hand(documents, items)
     assert rows_of(found.drop("containment")) == expected and (len(documents) - 1, 9, 10, 10) in expected
     assert "Exchange" not in plan_of(drop_contaminated(corpus, benchmark))
 
     clean = set(range(len(documents))) - {row[0] for row in expected}
-    kept = drop_contaminated(corpus.union(corpus), benchmark, Search(shard_bytes=4000))
+    kept = drop_contaminated(corpus.union(corpus), benchmark, search)
     assert rows_of(kept, "doc_id", "item_id") == sorted([(doc_id, "x") for doc_id in clean] * 2)
 
 
-def test_null_ids_and_empty_tables(spark):
+@both_ways
+def test_null_ids_and_empty_tables(spark, search):
     rows = spark.createDataFrame([(None, None, "one two three four five")], "doc_id long, item_id long, text string")
-    assert rows_of(find_contamination(rows, rows)) == [(None, None, 1, 1, 1.0)]
-    assert find_contamination(rows.limit(0), rows).collect() == []
-    assert drop_contaminated(rows, rows.limit(0)).count() == 1
+    assert rows_of(find_contamination(rows, rows, search)) == [(None, None, 1, 1, 1.0)]
+    assert find_contamination(rows.limit(0), rows, search).collect() == []
+    assert drop_contaminated(rows, rows.limit(0), search).count() == 1
+    assert drop_contaminated(rows, rows.selectExpr("item_id", "'...' AS text"), search).count() == 1
+
+
+def test_the_join_finds_what_all_pairs_would_where_a_third_of_the_documents_are_copies(spark):
+    documents, items = leaky_corpus(6, 1000)
+    documents += [f"Quoted: {items[12]}"] * 500
+    benchmark = numbered(spark, items).withColumnRenamed("doc_id", "item_id")
+    found = find_contamination(numbered(spark, documents), benchmark, Search(broadcast_bytes=0))
+    assert rows_of(found.drop("containment")) == contained_by_hand(documents, items)
+
+
+@pytest.mark.parametrize(("max_words", "most_strays"), [(1 << 22, 0.002), (1024, 0.02), (1, 1)])
+def test_the_key_filter_loses_no_key_however_full_it_is(spark, max_words, most_strays):
+    keys, strays = np.random.default_rng(0).integers(0, 1 << 64, (2, 5000), np.uint64)
+    known = KeyFilter.of(spark.createDataFrame(pa.table({"key": keys.view(np.int64)})), max_words)
+    assert len(known.words) <= max_words and known.may_hold(keys).all() and known.may_hold(strays).mean() <= most_strays
 
 
 def test_the_leaks_of_the_corpus(spark, data_folder):
