@@ -2,10 +2,11 @@
 
 Filters of several widths slide over a window of UTF-8 bytes. The highest response of each filter
 goes into a softmax layer. A text is covered by overlapping windows, which vote with their
-probabilities in proportion to the letters they hold.
+probabilities in proportion to the letters they hold. Letters of a script that the network was never
+shown count against every language.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,26 @@ WINDOW_BYTES = 64
 FILTER_WIDTHS = (2, 3, 5)
 # Windows per pass through the network, few enough for their responses to stay in the processor's cache.
 BATCH_WINDOWS = 96
+# A script is known if it has this share of the letters of some language's examples.
+MIN_SCRIPT_SHARE = 1e-3
 
 _LETTER = r"\p{L}"
+_FIRST_LEAD_BYTE = 0xC0
 _LETTERS_ONLY = bytes(byte if chr(byte).isalpha() or byte > 0x7F else SPACE for byte in range(256))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``filters`` has an array [place in the filter, byte, filter] for each width."""
+    """``filters`` has an array [place in the filter, byte, filter] for each width.
+
+    The first byte of a letter tells its script. Those of the scripts that no language uses are ``foreign``.
+    """
 
     languages: tuple[str, ...]
     filters: list[np.ndarray]
     output: np.ndarray
     bias: np.ndarray
+    foreign: tuple[int, ...] = ()
 
     def predict(self, text: Column | str) -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its probability, ``score``."""
@@ -69,16 +77,24 @@ class LanguageModel:
             lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & votes.any(axis=1)
             best[lettered] = votes[lettered].argmax(axis=1)
             score[lettered] = votes[lettered].max(axis=1) / votes[lettered].sum(axis=1)
+            score *= self._share_in_known_scripts(windows, text)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, score.round(SCORE_DECIMALS)], ["lang_pred", "score"])
 
+    def _share_in_known_scripts(self, windows: np.ndarray, text: np.ndarray) -> np.ndarray:
+        letters = np.count_nonzero((windows != SPACE) & (windows & 0xC0 != 0x80), axis=1)
+        window, place = np.nonzero(windows >= _FIRST_LEAD_BYTE)
+        foreign = np.bincount(window[np.isin(windows[window, place], self.foreign)], minlength=len(windows))
+        return 1 - np.bincount(text, foreign) / np.maximum(np.bincount(text, letters), 1)
+
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``documents`` with the ``lang_pred`` and ``score`` of each whole text, without a shuffle.
 
     A null text or one without letters is ``und`` with score 0, as is every text under a model that
-    has learned nothing. A tie goes to the language that sorts first. Repeated rows stay, and
-    columns that have one of the two names already are replaced.
+    has learned nothing. A tie goes to the language that sorts first. The score falls with the share
+    of letters outside ASCII in scripts that no learned language uses, down to 0. Repeated rows stay,
+    and columns that have one of the two names already are replaced.
     """
     guess = model.predict(text)
     return documents.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
@@ -123,10 +139,11 @@ def fit_language_model(
         random.normal(0, 0.1, (filters_per_width * len(FILTER_WIDTHS), len(languages))),
         np.zeros(len(languages)),
     )
-    if model.languages:
-        windows, example = byte_windows(sample["text"].combine_chunks())
-        _train(model, windows, labels[example], steps, random)
-    return model
+    if not model.languages:
+        return model
+    windows, example = byte_windows(sample["text"].combine_chunks())
+    _train(model, windows, labels[example], steps, random)
+    return replace(model, foreign=_foreign_lead_bytes(windows, labels[example]))
 
 
 def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -173,5 +190,12 @@ def _train(
         optimiser.descend(gradients(model, shown, labels[batch]), rate=0.03 * (1 - step / steps))
 
 
+def _foreign_lead_bytes(windows: np.ndarray, labels: np.ndarray) -> tuple[int, ...]:
+    counts = np.array([np.bincount(windows[labels == label].ravel(), minlength=256) for label in np.unique(labels)])
+    counts[:, SPACE] = counts[:, 0x80:_FIRST_LEAD_BYTE] = 0
+    used = (counts > MIN_SCRIPT_SHARE * counts.sum(axis=1, keepdims=True)).any(axis=0)
+    return tuple(byte for byte in range(_FIRST_LEAD_BYTE, 256) if not used[byte])
+
+
 def _cut(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.where(np.arange(WINDOW_BYTES) < lengths[:, None], windows, np.uint8(SPACE))
