@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from scorebook.functions import scoring
 from scorebook.functions.scoring import PLAYING_ORDER
-from scorebook.functions.sql import named, quote
+from scorebook.functions.sql import named, quote, totals
 from scorebook.learning import logistic
 from scorebook.operators import results
+from scorebook.operators.links import with_player_id
 from scorebook.operators.ordering import Series, accumulate
 from scorebook.operators.validation import without_repeats
 from scorebook.session import materialize
@@ -14,6 +15,8 @@ from scorebook.session import materialize
 BALLS_PER_INNINGS = {"T20": 120, "ODI": 300, "ODM": 300}
 # Every fifth match id is held out for testing.
 TEST_EVERY = 5
+# Chances are added up as whole numbers of so many parts, so that the order of the rows cannot change a sum.
+_PARTS = 10**9
 
 _NEEDED = "greatest(runs_needed, 0)"
 _BALLS = "(greatest(balls_left, 0) + 1)"
@@ -78,6 +81,26 @@ def predict_wins(balls: DataFrame, matches: DataFrame, reports: DataFrame) -> Da
     return examples.selectExpr(*situations.drop("format").columns, f"{model.probability('won')} AS probability")
 
 
+def wins_added(predictions: DataFrame, balls: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``player_id`` and ``discipline``: by how much their balls in chases raised their own side's chance.
+
+    The change over a ball goes to its batter, and the opposite to its bowler. The first ball of a
+    chase has no chance before it and changes nothing. Names without a player in ``links`` are left out.
+    """
+    chances = predictions.selectExpr("delivery_seq", f"bigint(rint(probability * {_PARTS})) AS chance")
+    second = balls.where("innings_no = 2")
+    played = second.select("match_id", *PLAYING_ORDER, "batter", "bowler").join(chances, "delivery_seq")
+    last_two = Series(["match_id"], PLAYING_ORDER, position="place", totals={"with_previous": "chance"}, span=2)
+    swings = accumulate(played, ["match_id"], last_two, sized_by=second).selectExpr(
+        "*", "if(place = 1, 0, 2 * chance - with_previous) AS swing"
+    )
+    both = "stack(2, 'batting', batter, swing, 'bowling', bowler, -swing) AS (discipline, name, added)"
+    by_name = swings.selectExpr("match_id", both).groupBy("match_id", "discipline", "name")
+    linked = with_player_id(by_name.agg(*named(balls="count(*)", **totals("added"))), links, "name")
+    career = named(chases="count(DISTINCT match_id)", **totals("balls"), wins_added=f"sum(added) / {_PARTS}")
+    return linked.groupBy("player_id", "discipline").agg(*career)
+
+
 def held_out_error(predictions: DataFrame) -> DataFrame:
     """One row: the mean squared error on the test balls, beside that of always predicting the training mean."""
 

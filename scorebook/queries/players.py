@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.learning import win_probability
 from scorebook.operators import facts, players, ratings
 from scorebook.operators.links import match_links
 from scorebook.plans import facts as jobs
@@ -120,6 +121,13 @@ def opponent_adjusted_ratings(spark: SparkSession, source: Source) -> DataFrame:
     return ratings.opponent_adjusted_ratings(balls, matches)
 
 
+def win_probability_added(spark: SparkSession, source: Source) -> DataFrame:
+    """Each batter's and bowler's impact on chases: the summed change in their side's chance of winning."""
+    tables = Tables(spark, source)
+    balls, matches, reports, people = tables.read_all("ball_by_ball", "dim_match", "match_reports", "match_people")
+    return win_probability.wins_added(win_probability.predict_wins(balls, matches, reports), balls, match_links(people))
+
+
 def _figures_by(tables: Tables, match_column: str) -> DataFrame:
     balls, matches, people = tables.read_all("ball_by_ball", "dim_match", "match_people")
     lines = facts.player_innings(balls, match_links(people))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.learning import jobs as learning
-from scorebook.operators import competitions, teams
+from scorebook.operators import competitions, phases, teams
 from scorebook.operators.links import match_links
 from scorebook.plans import results
 from scorebook.plans.workspace import Workspace
@@ -51,6 +51,11 @@ def team_vs_tournament(spark: SparkSession, source: Source) -> DataFrame:
     return teams.figures_by(_team_matches(spark, source), "event_name")
 
 
+def phase_scoring(spark: SparkSession, source: Source) -> DataFrame:
+    """Each team's runs, wickets and run rate in the opening, middle and closing overs of each limited-overs format."""
+    return phases.phase_scoring(*Tables(spark, source).read_all("ball_by_ball", "dim_match"))
+
+
 def head_to_head_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The record of every two teams that have met, from both sides."""
     return teams.head_to_head(_team_matches(spark, source))
