@@ -23,13 +23,20 @@ ASCII_LOWER_CASE = AS_WRITTEN.lower()
 _ALPHANUMERIC = b"".join(byte if byte.isalnum() or not byte.isascii() else b" " for byte in _BYTES)
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """The column that ``compute`` gives for slices of ``text``, in which null has become the empty text."""
+def map_texts(text: Column | str, compute: Callable[..., pa.Array], returns: str, *beside: Column) -> Column:
+    """The column that ``compute`` gives for slices of ``text``, in which null has become the empty text.
 
-    def compute_batch(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts) for texts in slices(batch)])
+    The same rows of any columns ``beside`` the text are its further arguments.
+    """
+
+    def compute_batch(batch: pa.Array, *others: pa.Array) -> pa.Array:
+        results, first = [], 0
+        for texts in slices(batch):
+            results.append(compute(texts, *(other.slice(first, len(texts)) for other in others)))
+            first += len(texts)
+        return pa.concat_arrays(results)
 
-    return F.arrow_udf(compute_batch, returns)(valid_text(text))
+    return F.arrow_udf(compute_batch, returns)(valid_text(text), *beside)
 
 
 def valid_text(text: Column | str) -> Column:
@@ -37,6 +44,11 @@ def valid_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def text_digest(text: Column | str) -> Column:
+    """128 bits that stand for a text in joins, whatever ids its copies have."""
+    return F.unhex(F.substring(F.sha2(valid_text(text), 256), 1, 32))
+
+
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive parts of an array of texts or bytes. A value longer than a slice stays whole, on its own."""
     edges, start = utf8(values)[1], 0

@@ -1,54 +1,27 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-Each token scores the log of how much likelier it is in toxic than in clean documents. Dirichlet
-priors pull the estimate for a word towards that of its stem, and a stem's towards the whole corpus,
-so that unseen forms of a known insult count too. The scan of Ruzzo and Tompa (1999) finds all
-maximal segments in linear time. In clean text the highest of them follows an extreme-value
-distribution (Karlin and Altschul, 1990), which says which are significant in a text of that length.
-Their normalised scores are added up and calibrated on the labels.
+Each token scores the log of how much likelier it is in toxic than in clean documents (see ``lexicon``).
+The scan of Ruzzo and Tompa (1999) finds all maximal segments in linear time. In clean text the highest
+of them follows an extreme-value distribution (Karlin and Altschul, 1990), which says which are
+significant in a text of that length. Their normalised scores are added up and calibrated on the labels.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.fitting import Calibration, fit_isotonic
-from scorebook.llm.texts import fold, map_texts, owners, plain_words, slices, utf8, valid_text
+from scorebook.llm.lexicon import Lexicon, StoredLexicon, fit_lexicon
+from scorebook.llm.texts import fold, owners, plain_words, utf8, valid_text
 from scorebook.session import materialize
 
-STEM_LENGTHS = range(3, 9)
-
 _PASSAGE_FIELDS = {"start": "long", "end": "long", "log_odds": "double", "p_value": "double"}
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The log-odds of ``words`` and of ``stems``, each a table of ``term`` and ``log_odds``.
-
-    A word that is not listed scores as its longest listed stem, or else as the ``background``.
-    """
-
-    words: pa.Table
-    stems: pa.Table
-    background: float
-
-    def log_odds(self, vocabulary: pa.Array) -> np.ndarray:
-        scores, lengths = np.full(len(vocabulary), self.background), pc.utf8_length(vocabulary).to_numpy()
-        sizes = sorted(pc.utf8_length(self.stems["term"]).unique().to_pylist())
-        by_stem = [(self.stems, pc.utf8_slice_codeunits(vocabulary, 0, size), lengths > size) for size in sizes]
-        for table, terms, applies in (*by_stem, (self.words, vocabulary, True)):
-            places = pc.index_in(terms, table["term"].combine_chunks()).fill_null(-1).to_numpy()
-            listed = (places >= 0) & applies
-            scores[listed] = table["log_odds"].to_numpy()[places[listed]]
-        return scores
-
-
 @dataclass(frozen=True)
 class Segments:
     """The maximal segments of some texts that have so many ``tokens``, with their places in characters."""
@@ -81,33 +54,30 @@ class ExtremeValues:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    lexicon: Lexicon
+    lexicon: Lexicon | StoredLexicon
     extremes: ExtremeValues
     calibration: Calibration
 
-    def assess(self, text: Column | str) -> Column:
-        """A struct of the whole text's ``score`` and its significant ``passages``."""
-        fields = ", ".join(f"{name}: {kind}" for name, kind in _PASSAGE_FIELDS.items())
-        return map_texts(text, self._assess, f"score double, passages array<struct<{fields}>>")
-
-    def _assess(self, texts: pa.Array) -> pa.Array:
-        found = find_segments(texts, self.lexicon)
-        p_values, totals = self.extremes.judge(found.tokens, found.text, found.log_odds)
-        chosen = p_values <= self.extremes.significance
-        columns = [column[chosen] for column in (found.start, found.end, found.log_odds, p_values)]
-        passages = found.per_text(pa.StructArray.from_arrays(columns, list(_PASSAGE_FIELDS)), chosen)
-        return pa.StructArray.from_arrays([self.calibration(totals), passages], ["score", "passages"])
-
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:
     """``documents`` with ``score``, ``passages`` and ``predicted``, which is 1 from ``threshold`` up.
 
     A passage is ``text[start:end]`` in code points, with its ``log_odds`` and ``p_value``. A null or
-    empty text has no passage, and the score of all texts without one. Repeated rows stay, columns
-    that have one of the three names already are replaced, and nothing is shuffled.
+    empty text has no passage, and the score of all texts without one. Repeated rows stay, and columns
+    that have one of the three names already are replaced. Only a stored lexicon needs a shuffle.
     """
-    verdict = model.assess(text)
-    scored = documents.withColumns({"score": verdict["score"], "passages": verdict["passages"]})
+    extremes, calibration = model.extremes, model.calibration
+
+    def assess(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
+        found = find_segments(texts, lexicon)
+        p_values, totals = extremes.judge(found.tokens, found.text, found.log_odds)
+        chosen = p_values <= extremes.significance
+        columns = [column[chosen] for column in (found.start, found.end, found.log_odds, p_values)]
+        passages = found.per_text(pa.StructArray.from_arrays(columns, list(_PASSAGE_FIELDS)), chosen)
+        return pa.StructArray.from_arrays([calibration(totals), passages], ["score", "passages"])
+
+    passage = ", ".join(f"{name}: {kind}" for name, kind in _PASSAGE_FIELDS.items())
+    scored = model.lexicon.apply(documents, text, assess, {"score": "double", "passages": f"array<struct<{passage}>>"})
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -116,25 +86,25 @@ def fit_toxicity_model(
     *,
     prior: float = 1.0,
     min_log_odds: float = 2.0,
-    max_terms: int = 100_000,
     significance: float = 0.05,
+    broadcast_bytes: int = 4 << 20,
 ) -> ToxicityModel:
     """Fit to all rows of ``text`` and ``label`` whose label is 0 or 1. Without any, every score is 0.
 
-    Copies of a text count once. ``prior`` is the mass of the Dirichlet priors. The lexicon takes the
-    words and stems that are significantly toxic with at least ``min_log_odds``, and has room for
-    the ``max_terms`` best attested of each. All other tokens are pooled as the background.
+    Copies of a text count once. ``prior`` is the mass of the Dirichlet priors. The lexicon takes all
+    words and stems that are significantly toxic with at least ``min_log_odds``. Up to ``broadcast_bytes``
+    it is sent to the tasks, and beyond that it is joined to the texts; the scores are the same.
     """
     examples = labelled.where("label IN (0, 1)").select(valid_text("text").alias("text"), "label")
     examples = materialize(examples.distinct())
-    lexicon = _fit_lexicon(_word_counts(examples), prior, min_log_odds, max_terms)
+    lexicon = fit_lexicon(examples, prior, min_log_odds, broadcast_bytes)
 
-    def scan(texts: pa.Array) -> pa.Array:
-        found = find_segments(texts, lexicon)
+    def scan(texts: pa.Array, terms: Lexicon) -> pa.StructArray:
+        found = find_segments(texts, terms)
         return pa.StructArray.from_arrays([found.tokens, found.per_text(found.log_odds)], ["tokens", "segments"])
 
-    scans = map_texts("text", scan, "tokens long, segments array<double>")
-    scanned = materialize(examples.select(scans.alias("scan"), "label").select("scan.*", "label"))
+    scanned = lexicon.apply(examples, "text", scan, {"tokens": "long", "segments": "array<double>"})
+    scanned = materialize(scanned.drop("text"))
     # One imagined segment of score 1 gives the decay of exact log-odds where clean texts have none.
     sums = ("tokens", "size(segments)", "aggregate(segments, 0D, (total, score) -> total + score)")
     tokens, segments, mass = scanned.where("label = 0").selectExpr(*(f"1 + ifnull(sum({x}), 0)" for x in sums)).first()
@@ -186,71 +156,3 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
             earlier = before
         stack.append((first, last, low, high, earlier))
     return [(first, last, high - low) for first, last, low, high, _ in stack]
-
-
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` texts each ``term`` occurs, and how often in all."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in (0, 1):
-                for texts in slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                    words = plain_words(fold(texts))
-                    vocabulary, codes = words.encoded()
-                    pairs = pc.unique(pa.array(owners(words.text_edges) << 32 | codes)).to_numpy()
-                    counts = {"texts": np.bincount(pairs & 0xFFFFFFFF), "tokens": np.bincount(codes)}
-                    yield pa.record_batch({"term": vocabulary, "label": np.full(len(vocabulary), label), **counts})
-
-    counts = examples.mapInArrow(count, "term string, label long, texts long, tokens long")
-    sums = (
-        "sum(texts * label) AS toxic",
-        "sum(texts * (1 - label)) AS clean",
-        "sum(tokens * label) AS toxic_tokens",
-        "sum(tokens * (1 - label)) AS clean_tokens",
-    )
-    return materialize(counts.groupBy("term").agg(*map(F.expr, sums)))
-
-
-def _fit_lexicon(counts: DataFrame, prior: float, min_log_odds: float, max_terms: int) -> Lexicon:
-    sums = ("1", "toxic", "clean", "toxic_tokens", "clean_tokens")
-    terms, toxic, clean, toxic_tokens, clean_tokens = counts.selectExpr(
-        *(f"1 + ifnull(sum({name}), 0)" for name in sums)
-    ).first()
-    base = toxic / (toxic + clean)
-
-    def estimated(rows: DataFrame, expected: str) -> DataFrame:
-        """With the posterior toxic ``share``, its ``log_odds``, and the log-likelihood ratio against the corpus."""
-        ratios = [
-            f"if({name} > 0, {name} * ln({name} / (toxic + clean) / {share}D), 0)"
-            for name, share in (("toxic", base), ("clean", 1 - base))
-        ]
-        return rows.selectExpr(
-            "*",
-            f"(toxic + {prior}D * {expected}) / (toxic + clean + {prior}D) AS share",
-            f"ln(share / (1 - share)) - {math.log(toxic / clean)}D AS log_odds",
-            f"{' + '.join(ratios)} AS evidence",
-        )
-
-    def best(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(F.expr("toxic + clean").desc(), "term").limit(max_terms)
-
-    # Chance gives a log-likelihood ratio above ln(n) to fewer than one of n terms.
-    significant = f"evidence >= {math.log(terms)}D AND log_odds >= {min_log_odds}D"
-    prefixes = ", ".join(f"if(length(term) > {size}, left(term, {size}), NULL)" for size in STEM_LENGTHS)
-    by_stem = counts.selectExpr("*", f"explode(array({prefixes})) AS stem").where("stem IS NOT NULL")
-    # Every word has one vote on its stem, since a stem is to predict words that have not been seen.
-    votes = by_stem.groupBy(F.col("stem").alias("term")).agg(
-        *(F.expr(f"sum({name} / (toxic + clean)) AS {name}") for name in ("toxic", "clean"))
-    )
-    stems = materialize(best(estimated(votes, f"{base}D").where(significant)))
-
-    stemmed = by_stem.join(F.broadcast(stems.selectExpr("term AS stem", "share AS stem_share")), "stem")
-    expected = stemmed.groupBy("term").agg(F.expr("max_by(stem_share, length(stem)) AS stem_share"))
-    words = estimated(counts.join(expected, "term", "left"), f"ifnull(stem_share, {base}D)")
-    words = best(words.where(f"stem_share IS NOT NULL OR {significant}")).toArrow()
-
-    other_toxic = 1 - words["toxic_tokens"].to_numpy().sum() / toxic_tokens
-    other_clean = 1 - words["clean_tokens"].to_numpy().sum() / clean_tokens
-    # The scan needs ordinary text to lose ground, however little the labels set it apart.
-    background = min(math.log(other_toxic / other_clean), -1e-3)
-    return Lexicon(words.select(["term", "log_odds"]), stems.select("term", "log_odds").toArrow(), background)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from scorebook.llm import queries
 from scorebook.llm.corpus import read_table
+from scorebook.llm.lexicon import StoredLexicon
 from scorebook.llm.toxicity import fit_toxicity_model, maximal_segments, score_toxicity
 from tests.building import rows_of
 from tests.llm.prose import INSULTS, ODD_TEXTS, Writer, numbered
@@ -34,9 +35,14 @@ def labelled(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def training(spark):
     copies = [("grubnik grubwad harmless bystander grubpot", 1)] * 200
-    return fit_toxicity_model(labelled(spark, [*examples(1, 400), *copies, (None, 0), ("grubnik", None)]))
+    return labelled(spark, [*examples(1, 400), *copies, (None, 0), ("grubnik", None)])
+
+
+@pytest.fixture(scope="module")
+def model(training):
+    return fit_toxicity_model(training)
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -73,6 +79,20 @@ def test_odd_texts_are_clean(spark, model):
     assert rows_of(score_toxicity(documents, model), "score", "predicted", "passages") == [(0, 0, [])] * 22
 
 
+def test_a_lexicon_too_large_to_send_gives_the_same_scores_and_passages(spark, configure, training, model):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, writer = fit_toxicity_model(training, broadcast_bytes=0), Writer(5)
+    assert isinstance(stored.lexicon, StoredLexicon)
+    long_ones = [f"{writer.prose(150_000)} {writer.abuse(4)}" for _ in range(3)]
+    texts = [*ODD_TEXTS, *long_ones, *(text for text, _ in examples(6, 200)), *[writer.abuse(50, ["grubzilla"])] * 100]
+    documents = numbered(spark, texts).selectExpr("*", "'x' AS digest", "'y' AS entries", "'z' AS score")
+    sent, joined = (score_toxicity(documents, each) for each in (model, stored))
+    figures = "doc_id", "digest", "entries", "predicted", "round(score, 8)", "passages.start", "passages.end"
+    assert joined.columns == sent.columns and rows_of(joined.selectExpr(*figures)) == rows_of(sent.selectExpr(*figures))
+    assert sent.where("predicted = 1").count() > 120
+    assert score_toxicity(numbered(spark, []), stored).collect() == []
+
+
 @pytest.mark.parametrize(("rows", "score"), [([], 0.0), ([("grubnik", 1)], 1.0)])
 def test_without_two_labels_all_texts_score_alike(spark, rows, score):
     model = fit_toxicity_model(labelled(spark, rows))
