@@ -6,51 +6,20 @@ Copies of a text are searched as one, and a filter of bounded size keeps most ke
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.frames import broadcast_if_few
+from scorebook.llm.frames import join_listed
+from scorebook.llm.key_filter import KeyFilter
 from scorebook.llm.minhash import Banding, Search, choose_banding, size_partitions
-from scorebook.llm.texts import edges_of, fold, map_texts, mix, owners, plain_words, slices, valid_text
+from scorebook.llm.texts import edges_of, fold, map_texts, mix, owners, plain_words, slices, text_digest, valid_text
 from scorebook.operators.joins import forget_partitioning
 from scorebook.session import materialize
 
-# 32 MB, which lets about one stray key in a hundred through while it holds 20 million.
-MAX_FILTER_WORDS = 1 << 22
-
-_BIT_SHIFTS = (46, 52, 58)
-
-
-@dataclass(frozen=True)
-class KeyFilter:
-    """A Bloom filter in which the low bits of a key choose a word, and its high bits three bits of that."""
-
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, keys: DataFrame, max_words: int = MAX_FILTER_WORDS) -> "KeyFilter":
-        """The filter of a column ``key``. Spark sets the bits, and only the finished words are collected."""
-        words = np.zeros(min(1 << keys.count().bit_length(), max_words), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BIT_SHIFTS)
-        by_word = keys.groupBy(F.expr(f"int(key & {len(words) - 1})").alias("word"))
-        filled = by_word.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(words.view(np.uint64))
-
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        words = self.words[keys & (len(self.words) - 1)]
-        return np.all([words >> (keys >> shift & 63) & 1 for shift in _BIT_SHIFTS], axis=0)
-
-
-def text_digest(text: Column | str) -> Column:
-    """128 bits that stand for a text in joins, whatever ids its copies have."""
-    return F.unhex(F.substring(F.sha2(valid_text(text), 256), 1, 32))
-
 
 def join_contained_items(documents: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """``digest``, ``item_id``, ``shared_shingles`` and ``item_shingles`` for each distinct text and item in it."""
@@ -71,8 +40,9 @@ def join_contained_items(documents: DataFrame, items: DataFrame, search: Search)
     probes = _hash_rows(texts, likely_keys, "key", search).distinct()
     candidates = materialize(probes.join(item_keys, "key").select("digest", "item").distinct())
 
-    suspected = broadcast_if_few(materialize(candidates.select("digest").distinct()))
-    suspects = forget_partitioning(texts.join(suspected, "digest", "left_semi")).dropDuplicates(["digest"])
+    suspected = materialize(candidates.selectExpr("digest AS listed").distinct())
+    suspects = join_listed(texts, F.col("digest"), suspected, "left_semi")
+    suspects = forget_partitioning(suspects).dropDuplicates(["digest"])
     present = _hash_rows(suspects, lambda hashes, edges: [(hashes, owners(edges))], "shingle", search)
     wanted = candidates.join(items, "item").selectExpr(
         "digest", "item", "item_id", "bigint(size(shingles)) AS item_shingles", "explode(shingles) AS shingle"

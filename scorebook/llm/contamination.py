@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.containment_join import join_contained_items, text_digest
-from scorebook.llm.frames import broadcast_if_few
+from scorebook.llm.containment_join import join_contained_items
+from scorebook.llm.frames import join_listed
 from scorebook.llm.minhash import Banding, Search, choose_banding, size_partitions
-from scorebook.llm.texts import edges_of, fold, map_texts, plain_words, spread, valid_text
+from scorebook.llm.texts import edges_of, fold, map_texts, plain_words, spread, text_digest, valid_text
 from scorebook.session import materialize
 
 
@@ -89,8 +89,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search
     items = _distinct_items(benchmark)
     if _is_small(items, search):
         return documents.where(F.size(_contained_items(items, search)) == 0)
-    leaking = broadcast_if_few(materialize(join_contained_items(documents, items, search).select("digest").distinct()))
-    return documents.join(leaking, text_digest(documents["text"]) == leaking["digest"], "left_anti")
+    leaking = materialize(join_contained_items(documents, items, search).selectExpr("digest AS listed").distinct())
+    return join_listed(documents, text_digest("text"), leaking, "left_anti")
 
 
 def _distinct_items(benchmark: DataFrame) -> DataFrame:

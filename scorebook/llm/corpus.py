@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.frames import broadcast_if_few
+from scorebook.llm.frames import join_listed
 from scorebook.sources.tables import Tables, conform
 
 SCHEMAS = {
@@ -29,5 +29,5 @@ def held_out() -> Column:
 
 def training_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """``text`` and ``label`` of the documents that have a value in that column of ``labels`` and are not held out."""
-    known = labels.where(~held_out() & F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
-    return documents.select("doc_id", "text").join(broadcast_if_few(known), "doc_id").select("text", "label")
+    known = labels.where(~held_out() & F.col(label).isNotNull()).select("doc_id", label).toDF("listed", "label")
+    return join_listed(documents.select("doc_id", "text"), F.col("doc_id"), known).select("text", "label")

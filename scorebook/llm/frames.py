@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Callable, Iterator
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.errors import CheckFailed
+from scorebook.llm.key_filter import KeyFilter
 
 # A million rows of a few numbers make a hash table of well under 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -17,12 +19,33 @@ MAX_CLASSES = 1000
 ADDERS = 16
 
 
-def broadcast_if_few(numbers: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A stored table of a few numeric columns, counted and marked for broadcast if it is small.
+def broadcast_if_few(numbers: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """A stored table of a few short columns, counted and marked for broadcast if it is small."""
+    return F.broadcast(numbers) if _is_few(numbers, max_rows) else numbers
 
-    That spares the texts on the other side of a join their shuffle. A larger table is joined as usual.
+
+def join_listed(
+    rows: DataFrame, key: Column, listing: DataFrame, how: Literal["inner", "left_semi", "left_anti"] = "inner"
+) -> DataFrame:
+    """Join ``rows`` with texts by ``key`` to the column ``listed`` of a stored table of a few short columns.
+
+    A null key matches a null. The listing is counted, and broadcast if it is small. Of a larger one
+    the tasks get a :class:`KeyFilter`, and only the rows that it cannot rule out are shuffled.
     """
-    return F.broadcast(numbers) if numbers.count() <= max_rows else numbers
+
+    def hashed(value: Column) -> Column:
+        return F.xxhash64(value.try_cast(listing.schema["listed"].dataType))
+
+    matches = key.eqNullSafe(listing["listed"])
+    if _is_few(listing):
+        return rows.join(F.broadcast(listing), matches, how)
+    likely = KeyFilter.of(listing.select(hashed(listing["listed"]).alias("key"))).passes(hashed(key))
+    joined = rows.where(likely).join(listing, matches, how)
+    return joined.union(rows.where(~likely)) if how == "left_anti" else joined
+
+
+def _is_few(numbers: DataFrame, max_rows: int | None = None) -> bool:
+    return numbers.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
 
 
 def balanced_sample(examples: DataFrame, max_rows: int) -> pa.Table:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.bit_slices import close_pairs
-from scorebook.llm.frames import broadcast_if_few
+from scorebook.llm.frames import join_listed
 from scorebook.llm.texts import ASCII_LOWER_CASE, map_texts, split_words, tally
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import look_up, stack
@@ -88,15 +88,14 @@ def drop_near_duplicates(
     by_id = marked.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("leads").alias("leads"))
     doubtful = materialize(by_id.where("rows > 1 OR NOT leads"))
 
-    def matching(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-        ids = broadcast_if_few(ids.selectExpr("doc_id AS listed"))
-        return rows.join(ids, rows["doc_id"].eqNullSafe(ids["listed"]), how)
+    def matching(ids: DataFrame, how: str) -> DataFrame:
+        return join_listed(documents, F.col("doc_id"), ids.selectExpr("doc_id AS listed"), how)
 
-    kept, shared = matching(documents, doubtful, "left_anti"), doubtful.where("leads")
+    kept, shared = matching(doubtful, "left_anti"), doubtful.where("leads")
     if shared.isEmpty():
         return kept
     key = F.struct("doc_id", simhash("text", shingle_words).alias("fingerprint"))
-    rivals = matching(documents, shared, "left_semi").select(key.alias("key"), F.struct("*").alias("row"))
+    rivals = matching(shared, "left_semi").select(key.alias("key"), F.struct("*").alias("row"))
     leaders = marked.where("leads").selectExpr("struct(doc_id, fingerprint) AS key")
     first = rivals.groupBy("key").agg(F.expr("min_by(row, to_json(row)) AS row"))
     return kept.union(first.join(leaders, "key", "left_semi").select("row.*"))

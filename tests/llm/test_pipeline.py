@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from scorebook.llm import frames
 from scorebook.llm.__main__ import main
 from scorebook.llm.corpus import read_table, training_texts
-from scorebook.llm.frames import broadcast_if_few
 from scorebook.session import materialize, side_by_side
 from tests.building import rows_of
 from tests.llm.prose import SYLLABLES, Writer, corpus_table
@@ -63,7 +63,7 @@ def test_every_stage_takes_an_empty_table(spark, folder):
 
 def test_the_same_documents_are_packed_where_no_table_may_be_broadcast(spark, configure, folder, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(broadcast_if_few, "__defaults__", (0,))
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     assert rows_of(corpus_pipeline.run(spark, folder).where("start = 0"), "doc_id") == [(doc_id,) for doc_id in GOOD]
 
 
