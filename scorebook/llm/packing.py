@@ -54,12 +54,14 @@ def pack_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition)
-            ids, width = encoder(batch["text"]), encoder.id_type.itemsize
-            parts = ((data.view(encoder.id_type), edges // width) for data, edges in map(utf8, slices(ids)))
-            sketched = pa.concat_arrays([sketches(*part, projection) for part in parts])
-            sizes = np.diff(utf8(ids)[1]) // width + 1
-            yield pa.record_batch({"doc_id": batch["doc_id"], "sketch": sketched, "doc_tokens": sizes, "ids": ids})
+            encoder, first = encoder or Encoder(definition), 0
+            for ids in encoder.in_slices(batch["text"]):
+                data, edges = utf8(ids)
+                edges //= encoder.id_type.itemsize
+                sketched = sketches(data.view(encoder.id_type), edges, projection)
+                doc_ids, sizes = batch["doc_id"].slice(first, len(ids)), np.diff(edges) + 1
+                yield pa.record_batch({"doc_id": doc_ids, "sketch": sketched, "doc_tokens": sizes, "ids": ids})
+                first += len(ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -39,9 +39,11 @@ class Encoder:
             self.by_word = self(probe) == self._in_full(probe)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        ids = _word_by_word(texts, self._word_forms) if self.by_word else self._in_full(texts)
-        pa.default_memory_pool().release_unused()
-        return ids
+        return _joined(self.in_slices(texts))
+
+    def in_slices(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The ids of consecutive parts of ``texts``, so that those of a whole batch are never held at once."""
+        return _word_by_word(texts, self._word_forms) if self.by_word else map(self._in_full, slices(texts))
 
     def _in_full(self, texts: pa.Array) -> pa.Array:
         def encode(part: list[str]) -> list[list[int]]:
@@ -52,7 +54,8 @@ class Encoder:
     def _word_forms(self, words: pa.Array) -> pa.Array:
         """``Cat,`` is encoded as ``cat`` and ``,``, so that the forms of a word share the work."""
         apart = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")
-        return _word_by_word(pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words), self._words)
+        apart = pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
+        return _joined(_word_by_word(apart, self._words))
 
     def _words(self, words: pa.Array) -> pa.Array:
         """Words of small letters need neither normalising nor splitting, and go straight to the model."""
@@ -67,23 +70,38 @@ class Encoder:
         return both.take(np.where(bare, np.count_nonzero(~bare) + np.cumsum(bare), np.cumsum(~bare)) - 1)
 
     def _packed(self, texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
+        parts = []
         for part in slices(texts):
             encoded = encode(part.to_numpy(zero_copy_only=False).tolist())
             ids = np.fromiter(chain.from_iterable(encoded), self.id_type)
             parts.append(from_bytes(ids, edges_of(list(map(len, encoded))) * ids.itemsize))
-        return pa.concat_arrays(parts)
+        return _joined(parts)
 
 
-def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """The bytes that ``encode`` gives for the distinct words, joined in the order of each text's words."""
-    split = (split_words(part, AS_WRITTEN) for part in slices(texts))
-    coded = [(*words.encoded(), words.text_edges) for words in split]
-    vocabularies = [vocabulary for vocabulary, _, _ in coded]
-    merged = pa.chunked_array(vocabularies, pa.string()).dictionary_encode().combine_chunks()
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """Slice by slice, the bytes that ``encode`` gives for the distinct words, joined as each text has the words."""
+    vocabulary, coded = _distinct_words(texts)
+    pa.default_memory_pool().release_unused()
+    encoded = encode(vocabulary)
+    pa.default_memory_pool().release_unused()
+    for places, codes, text_edges in coded:
+        data, edges = utf8(encoded.take(places[codes]))
+        yield from_bytes(data, edges[text_edges])
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The distinct words, and per slice the places of its own among them, its words' codes and its texts' edges."""
+    vocabularies, coded = [], []
+    for part in slices(texts):
+        words = split_words(part, AS_WRITTEN)
+        vocabulary, codes = words.encoded()
+        vocabularies.append(vocabulary)
+        coded.append((codes.astype(np.min_scalar_type(len(vocabulary))), words.text_edges))
     pa.default_memory_pool().release_unused()
-    encoded, places, joined = encode(merged.dictionary), merged.indices.to_numpy(), [pa.array([], pa.binary())]
-    for first, (_, codes, text_edges) in zip(edges_of(list(map(len, vocabularies))), coded):
-        data, edges = utf8(encoded.take(places[first + codes]))
-        joined.append(from_bytes(data, edges[text_edges]))
-    return pa.concat_arrays(joined)
+    merged = pa.chunked_array(vocabularies, pa.string()).dictionary_encode().combine_chunks()
+    places = np.split(merged.indices.to_numpy(), edges_of(list(map(len, vocabularies)))[1:-1])
+    return merged.dictionary, [(own, *rest) for own, rest in zip(places, coded)]
+
+
+def _joined(parts: Iterable[pa.Array]) -> pa.Array:
+    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
