@@ -143,6 +143,25 @@ def test_namesakes_get_all_their_entries_and_dates_put_the_right_one_first(spark
     assert rows_of(khans.where("rank = 1"), "player_id", "person_uuid") == [(n, f"khan{n}") for n in years]
 
 
+def test_a_common_name_keeps_the_entries_whose_debut_is_off_or_unknown(spark, tmp_path):
+    # Made-up people: 104 namesakes who played beside a Norlander, one in each year, and one who never played.
+    years, names = range(1900, 2004), {1950: "A Khan", 1951: "A Khan", 1952: "A Khan", 1953: "B Khan", 1954: "A Kahn"}
+    doubtful = [
+        {"player_id": year, "short_name": name, "country": "Norland", "career_start": date(year + 1 + year % 3, 1, 1)}
+        for year, name in names.items()
+    ]
+    sides = [{"match_id": year, "person_uuid": "cole", "final_player_id": 1} for year in years]
+    folder = write_tables(
+        tmp_path,
+        dim_player=[*doubtful, {"player_id": 1, "short_name": "B Cole", "country": "Norland"}],
+        people_registry=[{"source_order": n, "identifier": f"khan{n}", "name": "A Khan"} for n in (0, *years)],
+        match_people=sides + [{"match_id": year, "person_uuid": f"khan{year}"} for year in years],
+        dim_match=[{"match_id": year, "match_date": date(year, 1, 1)} for year in years],
+    )
+    suggested = identity.learn_identity_links(spark, str(folder)).where("player_id > 1")
+    assert rows_of(suggested, "player_id", "person_uuid") == [(p, f"khan{n}") for p in names for n in (0, *years)]
+
+
 def test_suggestions_for_awkward_players_are_well_formed(spark, awkward_folder):
     by_player = defaultdict(list)
     for row in identity.learn_identity_links(spark, str(awkward_folder)).orderBy("rank").collect():

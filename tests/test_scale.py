@@ -131,15 +131,14 @@ def test_namesakes_are_paired_exactly_across_tiles(spark, tmp_path):
     assert_matches_sql(pairs.toArrow(), folder, definition("similar_name_candidates"))
 
 
-def test_a_crowded_name_is_refined_but_never_dropped_and_is_paired_in_many_tasks(spark, configure):
+def test_a_crowded_name_is_paired_in_full_and_in_many_tasks(spark, configure):
     configure(MANY_SMALL_PARTITIONS)
     countries = ["Norland"] * 30 + ["Isles", "Isles", None]
     entries = spark.createDataFrame(list(enumerate(countries)), "person_uuid long, country string")
     asking = spark.createDataFrame(list(enumerate([*countries, "Elsewhere"])), "player_id long, country string")
-    pairs = candidate_pairs(asking, entries, [Clue("'khan'", "'khan'", 5)], [Clue("country", "country")], tile_rows=4)
+    pairs = candidate_pairs(asking, entries, [Clue("'khan'", "'khan'")], tile_rows=4)
     found = rows_of(pairs.selectExpr("*", "spark_partition_id()"))
-    compatriots = [(n, m) for n, own in enumerate(countries) for m, other in enumerate(countries) if own == other]
-    assert [pair[:2] for pair in found] == compatriots + [(len(countries), m) for m in range(len(countries))]
+    assert [pair[:2] for pair in found] == [(n, m) for n in range(len(countries) + 1) for m in range(len(countries))]
     assert max(Counter(task for _, _, task in found).values()) < len(found) / 3
 
 
