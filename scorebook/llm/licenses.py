@@ -6,7 +6,7 @@ that states no licence takes that of the licence file in the nearest directory a
 
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 import regex
@@ -19,7 +19,7 @@ from scorebook.operators.joins import look_up
 from scorebook.session import materialize
 
 UNRECOGNISED = "NOASSERTION"
-# What makes a passage a header. Without it a line of German such as "Mit." would pass for a licence.
+# What lets a match on a single term count. Otherwise the German "Mit." or a heading "2.1" would pass for a licence.
 LICENSING_WORDS = r"(?i)licen[cs]|copyright|rights|permission|redistribut|domain|cc0"
 
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
@@ -60,6 +60,24 @@ class TemplateVectors:
         schema = f"array<struct<term: string, rarity: double, templates: {weights}>>"
         return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(list(entries.values()))), schema)))
 
+    def may_reach(self, text: str, similarity: float) -> str:
+        """A condition on ``text`` alone that holds whenever its cosine with any template is ``similarity`` or more.
+
+        No cosine exceeds the share of a text's length that lies in the templates' terms. That share is
+        overrated here: ``(1 + ln(count))²`` is at least 1 for the other terms, and at most ``count * 4 / e`` for these.
+        """
+        levels = defaultdict(list)
+        for term, rarity in self.rarity.items():
+            levels[rarity].append(quote(term))
+        cases = (f"WHEN term IN ({', '.join(levels[r])}) THEN {r * r * 4 / math.e}D" for r in sorted(levels))
+        inside = f"aggregate(known, 0D, (total, term) -> total + CASE {' '.join(cases)} END)"
+        outside = f"size(array_except(terms, known)) * {self.unknown_rarity**2}D"
+        share = max(similarity, 0) ** 2
+        is_enough = f"{inside} * {1 - share + 1e-6}D > {outside} * {share}D"
+        known = f"filter(terms, term -> term IN ({', '.join(map(quote, self.rarity))}))"
+        # An array of one gives a value a name, so that it is computed only once.
+        return f"exists(array({_terms(f'lower({text})')}), terms -> exists(array({known}), known -> {is_enough}))"
+
 
 def scan_licenses(
     files: DataFrame,
@@ -74,6 +92,9 @@ def scan_licenses(
     is ``NOASSERTION``, which its directory inherits. Of several notices in a file, or licence files
     in a directory, that with the most matching text wins, and then the name that sorts last.
 
+    A passage that shares only one term with a template states that licence only if it spells out an
+    identifier exactly, such as ``MIT``, or if ``header_pattern`` is found in it.
+
     A null repository, path or text counts as empty. Rows with the same repository and path are one
     file, and each gets its result. Other columns are passed on, except the text and any that has
     one of the four new names.
@@ -81,10 +102,18 @@ def scan_licenses(
     key = {"_repo": F.expr("ifnull(string(repo), '')"), "_path": F.expr("ifnull(path, '')")}
     keyed = files.withColumns(key)
     texts = keyed.selectExpr("_repo AS repo", "_path AS path", "text")
-    found = materialize(headers(texts, header_pattern).selectExpr("*", "xxhash64(text) AS passage"))
-    matched = match_notices(found, TemplateVectors(templates), min_similarity)
-    best = matched.groupBy("passage").agg(F.max("notice").alias("notice"))
-    notices = look_up(found, best, "passage", "inner").select("repo", "path", "notice")
+    vectors = TemplateVectors(templates)
+    identifiers = f"array({', '.join(map(quote, templates))})"
+    is_explicit = F.col("text").rlike(header_pattern) | F.expr(f"arrays_overlap({_terms('text')}, {identifiers})")
+    marks = {"passage": F.xxhash64("text"), "is_explicit": is_explicit}
+    found = materialize(headers(texts, vectors, min_similarity).withColumns(marks))
+    strongest = named(on_any_terms="max(notice)", on_several_terms="max(notice) FILTER (WHERE shared_terms > 1)")
+    best = match_notices(found, vectors, min_similarity).groupBy("passage").agg(*strongest)
+    notices = (
+        look_up(found, best, "passage", "inner")
+        .selectExpr("repo", "path", "if(is_explicit, on_any_terms, on_several_terms) AS notice")
+        .where("notice IS NOT NULL")
+    )
     unrecognised = texts.where(F.col("path").rlike(_LICENSE_FILE)).selectExpr(
         "repo", "path", f"struct(0D AS evidence, '{UNRECOGNISED}' AS license, double(NULL) AS similarity) AS notice"
     )
@@ -104,8 +133,8 @@ def scan_licenses(
     return decided.drop(*key, "_directory", "_own", "_inherited")
 
 
-def headers(files: DataFrame, pattern: str) -> DataFrame:
-    """``repo``, ``path`` and ``text`` of each passage in which ``pattern`` is found; nothing else is ever shuffled.
+def headers(files: DataFrame, templates: TemplateVectors, min_similarity: float) -> DataFrame:
+    """``repo``, ``path`` and ``text`` of each passage that may be close enough to a template; no other is shuffled.
 
     A header can stand anywhere in a text, so every line, paragraph and block of comments is a
     passage, and so is the whole of a licence file.
@@ -116,18 +145,18 @@ def headers(files: DataFrame, pattern: str) -> DataFrame:
         f"regexp_extract_all(text, {quote(_COMMENT_BLOCK)}, 0)",
         f"if(path RLIKE {quote(_LICENSE_FILE)}, array(text), array())",
     )
-    speaks_of_licensing = F.col("text").rlike(pattern)
     passages = f"explode(array_distinct(concat({', '.join(cuts)}))) AS text"
-    return files.where(speaks_of_licensing).selectExpr("repo", "path", passages).where(speaks_of_licensing)
+    return files.selectExpr("repo", "path", passages).where(templates.may_reach("text", min_similarity))
 
 
 def match_notices(passages: DataFrame, templates: TemplateVectors, min_similarity: float) -> DataFrame:
     """A ``notice`` for each ``passage``, which identifies a ``text``, and each template that is close enough to it.
 
-    A header that many files share is compared once, and one shuffle serves all the groupings.
+    ``shared_terms`` counts the terms that the two have in common. A header that many files share is
+    compared once, and one shuffle serves all the groupings.
     """
     once = passages.groupBy("passage").agg(F.min("text").alias("text"))
-    terms = f"explode(regexp_extract_all(lower(text), {quote(_TERM)}, 0)) AS term"
+    terms = f"explode({_terms('lower(text)')}) AS term"
     counts = once.selectExpr("passage", terms).groupBy("passage", "term").count()
     weighted = counts.join(F.broadcast(templates.postings(once.sparkSession)), "term", "left").selectExpr(
         "passage", "templates", f"(1 + ln(count)) * ifnull(rarity, {templates.unknown_rarity}D) AS weight"
@@ -143,10 +172,10 @@ def match_notices(passages: DataFrame, templates: TemplateVectors, min_similarit
     # Rounding keeps the order of summation from breaking ties.
     sums = {"evidence": "weight * template_weight", "similarity": "weight * template_weight / length"}
     cosines = products.groupBy("passage", "template", "license").agg(
-        *named(**{name: f"round(sum({term}), 9)" for name, term in sums.items()})
+        *named(shared_terms="count(*)", **{name: f"round(sum({term}), 9)" for name, term in sums.items()})
     )
     close = cosines.where(F.col("similarity") >= min_similarity)
-    return close.selectExpr("passage", "struct(evidence, license, similarity) AS notice")
+    return close.selectExpr("passage", "shared_terms", "struct(evidence, license, similarity) AS notice")
 
 
 def nearest_license_files(files: DataFrame, stated: DataFrame) -> DataFrame:
@@ -165,6 +194,10 @@ def nearest_license_files(files: DataFrame, stated: DataFrame) -> DataFrame:
     return above.groupBy("repo", "directory").agg(*named(nearest="max_by(license_file, depth)"))
 
 
+def _terms(text: str) -> str:
+    return f"regexp_extract_all({text}, {quote(_TERM)}, 0)"
+
+
 def _directory(path: str) -> str:
     """The path up to and including its last slash."""
     return f"left({path}, length({path}) - length(substring_index({path}, '/', -1)))"

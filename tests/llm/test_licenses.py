@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import DataFrameWriter
 
 from scorebook.llm.license_texts import TEMPLATES
-from scorebook.llm.licenses import TemplateVectors, match_notices, scan_licenses
+from scorebook.llm.licenses import TemplateVectors, headers, match_notices, scan_licenses
 from scorebook.session import materialize
 from tests.building import rows_of
 from tests.llm.prose import ODD_TEXTS, Writer, runs_python
@@ -47,6 +47,38 @@ def test_headers_are_found_wherever_and_however_they_are_written(spark):
     assert [found for _, found in rows_of(scan_licenses(files(spark, rows)), "path", "license")] == [*expected.values()]
 
 
+def test_a_notice_needs_no_licensing_word_but_a_stray_term_is_no_notice(spark):
+    notices = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Released under MIT": "MIT",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "// gpl-3.0": "GPL-3.0",
+        "# MIT": "MIT",
+        "unlicense": "Unlicense",
+    }
+    strays = ["Mit.", "mit mit mit", "2.1"]
+    rows = [("r", "LICENSE", BSD)] + [("r", f"{n}.c", f"int x;\n{line}") for n, line in enumerate([*notices, *strays])]
+    scanned = rows_of(scan_licenses(files(spark, rows)).where("path != 'LICENSE'"), "path", "basis", "license")
+    inherited = [("inherited", "BSD-3-Clause")] * len(strays)
+    assert [row[1:] for row in scanned] == [("own", name) for name in notices.values()] + inherited
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.7, 1.0])
+def test_no_passage_that_is_close_enough_is_left_out_before_the_shuffle(spark, min_similarity):
+    dice, vectors, lines = Random(4), TemplateVectors(TEMPLATES), {"nothing known here"}
+    for words in (text.split() for texts in TEMPLATES.values() for text in texts):
+        for noise in range(12):
+            unknown = ["q" * dice.randint(1, 30) for _ in range(noise)]
+            lines |= {" ".join(some + unknown) for some in (words, words * 3, dice.choices(words, k=5))}
+    everything = files(spark, [("r", "a.txt", line) for line in lines])
+    kept = headers(everything, vectors, min_similarity)
+    from_kept, from_all = (
+        rows_of(match_notices(some.selectExpr("text AS passage", "text"), vectors, min_similarity))
+        for some in (kept, everything)
+    )
+    assert from_all and from_kept == from_all and kept.count() < len(lines)
+
+
 def test_sparse_cosines_equal_dense_ones(spark):
     dice, vectors = Random(2), TemplateVectors(TEMPLATES)
     passages = [" ".join(dice.choices(f"{text} some unknown words".split(), k=60)) for text in (MIT, APACHE, BSD)]
