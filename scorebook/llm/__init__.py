@@ -1,8 +1,9 @@
 """Preparing a text corpus for training language models.
 
 Filters: ``urls``, ``language``, ``quality``, ``toxicity`` and ``licenses``. Overlap: ``simhash`` and
-``contamination``. Search: ``top_k``. Training input: ``packing`` and ``chat``. ``queries`` applies
-them to a folder of tables. Nothing else in the library depends on this package.
+``contamination``. Search and audit: ``top_k`` and ``divergence``. Training input: ``infilling``,
+``packing``, ``chat`` and ``sharding``. ``queries`` applies them to a folder of tables. Nothing else
+in the library depends on this package.
 """
 
 import sys

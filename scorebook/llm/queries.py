@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.contamination import find_contamination
 from scorebook.llm.corpus import held_out, read_table, training_texts
+from scorebook.llm.divergence import audit_sources
+from scorebook.llm.infilling import fill_in_middle, restore
 from scorebook.llm.language import fit_language_model, identify_languages
 from scorebook.llm.packing import pack_documents, tokenizer_file
 from scorebook.llm.quality import fit_quality_model, score_quality
+from scorebook.llm.sharding import shuffle_into_shards, write_shards
 from scorebook.llm.simhash import near_duplicate_groups
 from scorebook.llm.top_k import quantize, top_k_inner_products
 from scorebook.llm.toxicity import fit_toxicity_model, score_toxicity
+from scorebook.session import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+SHARDS = 40
 
 # What nearest_embeddings returns, as DuckDB states it.
 NEAREST_EMBEDDINGS_SQL = """
@@ -83,3 +88,33 @@ def training_pieces(documents: DataFrame) -> DataFrame:
     pieces = pack_documents(documents, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in 40 shuffled shards of equal row counts, read back from the written shards.
+
+    ``size`` is what a record takes: the bytes of its text, of which a null has none, and a header of 16.
+    """
+    sharded = shuffle_into_shards(read_table(spark, folder, "documents"), SHARDS)
+    return write_shards(sharded, f"{scratch_folder(spark)}/shards").selectExpr(
+        "doc_id",
+        "octet_length(ifnull(text, '')) + 16L AS size",
+        "crc32(ifnull(text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """In each language, every source's distance to the others and the ten terms that it overuses most."""
+    return audit_sources(read_table(spark, folder, "documents", "lang", "source", "text"))
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle example, as its cuts, its digest and that of the text restored from it."""
+    examples = fill_in_middle(read_table(spark, folder, "documents", "doc_id", "text"))
+    texts = {"output_sha256": F.col("output"), "restored_sha256": restore(F.col("output"), F.col("form"))}
+    digests = (F.sha2(text, 256).alias(name) for name, text in texts.items())
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
