@@ -5,7 +5,7 @@ counted. However large the benchmark is, the documents are read twice and no tas
 Copies of a text are searched as one, and a filter of bounded size keeps most keys out of the shuffle.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,35 +15,28 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.frames import join_listed
 from scorebook.llm.key_filter import KeyFilter
-from scorebook.llm.minhash import Banding, Search, choose_banding, size_partitions
-from scorebook.llm.texts import edges_of, fold, map_texts, mix, owners, plain_words, slices, text_digest, valid_text
+from scorebook.llm.minhash import Banding, Search, Shingled, choose_banding, shingle, size_partitions
+from scorebook.llm.texts import edges_of, map_texts, mix, owners, slices, text_digest, valid_text
 from scorebook.operators.joins import forget_partitioning
 from scorebook.session import materialize
 
+# The banding of each size partition, by the length of its shingles and the bound on their number.
+Bandings = dict[tuple[int, int], Banding]
+
 
 def join_contained_items(documents: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """``digest``, ``item_id``, ``shared_shingles`` and ``item_shingles`` for each distinct text and item in it."""
-    items = materialize(_shingled(items, search).withColumn("item", F.monotonically_increasing_id()))
-    smallest = items.groupBy("upper").agg(F.min(F.size("shingles"))).collect()
-    bandings = {upper: choose_banding(size, upper, search) for upper, size in smallest}
-    item_keys = materialize(_item_keys(items, bandings))
-    known = KeyFilter.of(item_keys)
-
-    def likely_keys(hashes: np.ndarray, edges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for banding in set(bandings.values()):
-            for keys, text in banding.window_keys(hashes, edges):
-                keys = _join_keys(banding, keys)
-                likely = known.may_hold(keys)
-                yield keys[likely], text[likely]
-
     texts = documents.select(text_digest("text").alias("digest"), valid_text("text").alias("text"))
-    probes = _hash_rows(texts, likely_keys, "key", search).distinct()
-    candidates = materialize(probes.join(item_keys, "key").select("digest", "item").distinct())
+    items, bandings = partition_items(items, search)
+    candidates = materialize(propose_candidates(texts, items, bandings))
+
+    def all_shingles(shingled: Shingled) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((hashes, owners(edges)) for hashes, edges in shingled.values())
 
     suspected = materialize(candidates.selectExpr("digest AS listed").distinct())
     suspects = join_listed(texts, F.col("digest"), suspected, "left_semi")
     suspects = forget_partitioning(suspects).dropDuplicates(["digest"])
-    present = _hash_rows(suspects, lambda hashes, edges: [(hashes, owners(edges))], "shingle", search)
+    present = _hash_rows(suspects, all_shingles, "shingle", bandings.values())
     wanted = candidates.join(items, "item").selectExpr(
         "digest", "item", "item_id", "bigint(size(shingles)) AS item_shingles", "explode(shingles) AS shingle"
     )
@@ -53,42 +46,63 @@ def join_contained_items(documents: DataFrame, items: DataFrame, search: Search)
     return materialize(contained.select("digest", "item_id", "shared_shingles", "item_shingles"))
 
 
-def _shingled(items: DataFrame, search: Search) -> DataFrame:
-    """The ``item_id``, size partition (``upper``) and distinct ``shingles`` of each item that has words."""
+def partition_items(items: DataFrame, search: Search) -> tuple[DataFrame, Bandings]:
+    """Each ``item`` with words, stored with its ``item_id``, ``shingles`` and partition, and their bandings."""
 
-    def shingle(texts: pa.Array) -> pa.Array:
-        distinct, by_size = size_partitions(*plain_words(fold(texts)).shingle_hashes(search.shingle_words))
-        uppers = np.zeros(len(texts), np.int64)
-        for upper, members in by_size.items():
-            uppers[members] = upper
+    def describe(texts: pa.Array) -> pa.Array:
+        distinct, by_size = size_partitions(texts, search)
+        partitions = np.zeros((len(texts), 2), np.int64)
+        for partition, members in by_size.items():
+            partitions[members] = partition
         lists = pa.ListArray.from_arrays(edges_of(list(map(len, distinct))), np.concatenate(distinct).view(np.int64))
-        return pa.StructArray.from_arrays([uppers, lists], ["upper", "shingles"])
+        return pa.StructArray.from_arrays([*partitions.T, lists], ["words", "upper", "shingles"])
+
+    described = map_texts("text", describe, "words long, upper long, shingles array<long>")
+    shingled = items.select("item_id", described.alias("item")).select("item_id", "item.*").where("size(shingles) > 0")
+    stored = materialize(shingled.withColumn("item", F.monotonically_increasing_id()))
+    smallest = stored.groupBy("words", "upper").agg(F.min(F.size("shingles"))).collect()
+    return stored, {(words, upper): choose_banding(words, size, upper, search) for words, upper, size in smallest}
+
+
+def propose_candidates(texts: DataFrame, items: DataFrame, bandings: Bandings) -> DataFrame:
+    """The ``digest`` of a ``text`` and the ``item`` wherever a window of the one shares a band key with the other."""
+    item_keys = materialize(_item_keys(items, bandings))
+    known = KeyFilter.of(item_keys)
+
+    def likely_keys(shingled: Shingled) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for banding in set(bandings.values()):
+            for keys, text in banding.window_keys(shingled):
+                keys = _join_keys(banding, keys)
+                likely = known.may_hold(keys)
+                yield keys[likely], text[likely]
 
-    shingled = items.select("item_id", map_texts("text", shingle, "upper long, shingles array<long>").alias("item"))
-    return shingled.select("item_id", "item.*").where("size(shingles) > 0")
+    probes = _hash_rows(texts, likely_keys, "key", bandings.values()).distinct()
+    return probes.join(item_keys, "key").select("digest", "item").distinct()
 
 
-def _item_keys(items: DataFrame, bandings: dict[int, Banding]) -> DataFrame:
+def _item_keys(items: DataFrame, bandings: Bandings) -> DataFrame:
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for upper in batch["upper"].unique().to_pylist():
-                members = batch.filter(pc.equal(batch["upper"], upper))
-                hashes, sizes = members["shingles"].flatten(), members["shingles"].value_lengths()
-                keys, owner = bandings[upper].item_keys(hashes.to_numpy().view(np.uint64), edges_of(sizes.to_numpy()))
-                keys = _join_keys(bandings[upper], keys).view(np.int64)
-                yield pa.record_batch({"item": members["item"].take(owner), "key": keys})
+            for (words, upper), banding in bandings.items():
+                members = batch.filter(pc.and_(pc.equal(batch["words"], words), pc.equal(batch["upper"], upper)))
+                if members.num_rows:
+                    hashes, sizes = members["shingles"].flatten(), members["shingles"].value_lengths()
+                    keys, owner = banding.item_keys(hashes.to_numpy().view(np.uint64), edges_of(sizes.to_numpy()))
+                    keys = _join_keys(banding, keys).view(np.int64)
+                    yield pa.record_batch({"item": members["item"].take(owner), "key": keys})
 
-    return items.select("item", "upper", "shingles").mapInArrow(band, "item long, key long")
+    return items.select("item", "words", "upper", "shingles").mapInArrow(band, "item long, key long")
 
 
-def _hash_rows(texts: DataFrame, derive: Callable, name: str, search: Search) -> DataFrame:
+def _hash_rows(texts: DataFrame, derive: Callable, name: str, bandings: Collection[Banding]) -> DataFrame:
     """A row of ``digest`` and ``name`` for each hash that ``derive`` gives, with its text, from texts' shingles."""
+    lengths = {banding.words for banding in bandings}
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for part in slices(batch["text"]):
-                for hashes, text in derive(*plain_words(fold(part)).shingle_hashes(search.shingle_words)):
+                for hashes, text in derive(shingle(part, lengths)):
                     if len(hashes):
                         digests = batch["digest"].take(first + text)
                         yield pa.record_batch({"digest": digests, name: hashes.view(np.int64)})

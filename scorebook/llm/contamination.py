@@ -5,7 +5,6 @@ shingles. A benchmark that has been measured as small is indexed and sent to the
 documents are read once and stay where they are. Any other is left to ``containment_join``.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.containment_join import join_contained_items
 from scorebook.llm.frames import join_listed
-from scorebook.llm.minhash import Banding, Search, choose_banding, size_partitions
-from scorebook.llm.texts import edges_of, fold, map_texts, plain_words, spread, text_digest, valid_text
+from scorebook.llm.minhash import Banding, Search, Shingled, choose_banding, shingle, size_partitions
+from scorebook.llm.texts import edges_of, map_texts, spread, text_digest, valid_text
 from scorebook.session import materialize
 
 
@@ -29,14 +28,16 @@ class SizePartition:
     items: np.ndarray
     present: np.ndarray
 
-    def candidates(self, hashes: np.ndarray, edges: np.ndarray) -> Iterator[np.ndarray]:
-        """``document << 32 | item`` wherever a window and an item share a band."""
-        for keys, document in self.banding.window_keys(hashes.astype(np.uint32), edges):
+    def candidates(self, shingled: Shingled) -> np.ndarray:
+        """``document << 32 | item`` wherever a window and an item share a band key."""
+        hits = []
+        for keys, document in self.banding.window_keys(shingled):
             likely = np.flatnonzero(self.present[keys & (len(self.present) - 1)])
-            probes = np.unique(document[likely] << 32 | keys[likely])
-            first, stop = (np.searchsorted(self.keys, probes.astype(np.uint32), side) for side in ("left", "right"))
-            probe, step = spread(stop - first)
-            yield probes[probe] >> 32 << 32 | self.items[first[probe] + step]
+            first = np.searchsorted(self.keys, keys[likely])
+            hits.append((document[likely] << 32 | first)[self.keys.take(first, mode="clip") == keys[likely]])
+        document, first = np.divmod(np.unique(np.concatenate(hits)), 1 << 32)
+        hit, step = spread(np.searchsorted(self.keys, self.keys[first], "right") - first)
+        return document[hit] << 32 | self.items[first[hit] + step]
 
 
 @dataclass(frozen=True)
@@ -49,14 +50,19 @@ class BenchmarkIndex:
     edges: np.ndarray
     partitions: list[SizePartition]
 
+    def candidates(self, shingled: Shingled) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of document and item that any partition proposes, in order."""
+        proposed = [partition.candidates(shingled) for partition in self.partitions]
+        return np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *proposed])), 1 << 32)
+
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text the list of the items that it contains."""
-        hashes, edges = plain_words(fold(texts)).shingle_hashes(self.search.shingle_words)
-        proposed = [pairs for partition in self.partitions for pairs in partition.candidates(hashes, edges)]
-        documents, items = np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *proposed])), 1 << 32)
+        shingled = shingle(texts, (partition.banding.words for partition in self.partitions))
+        documents, items = self.candidates(shingled)
         sizes, shared = np.diff(self.edges)[items], np.zeros(len(items), np.int64)
         for document, first, count in zip(*np.unique(documents, return_index=True, return_counts=True)):
-            own = np.sort(hashes[edges[document] : edges[document + 1]])
+            by_length = [hashes[edges[document] : edges[document + 1]] for hashes, edges in shingled.values()]
+            own = np.sort(np.concatenate(by_length))
             pair, place = spread(sizes[first : first + count])
             wanted = self.shingles[self.edges[items[first + pair]] + place]
             found = own.take(np.searchsorted(own, wanted), mode="clip") == wanted
@@ -70,10 +76,11 @@ class BenchmarkIndex:
 def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """A row for each ``doc_id`` and each ``item_id`` whose ``text`` it contains.
 
-    ``containment`` is ``shared_shingles`` over ``item_shingles``, compared by 64-bit hashes. Null
-    texts and texts without words match nothing. An item shorter than a shingle matches only a
-    document of just its words. A repeated item counts once, a repeated document is reported each
-    time, null ids are reported as null, and other columns are ignored.
+    ``containment`` is ``shared_shingles`` over ``item_shingles``, compared by 64-bit hashes. Texts of
+    any length are searched whole, and an item shorter than a shingle is found wherever its words
+    stand in a row. Null texts and texts without words match nothing, and an empty table gives no rows.
+    A repeated item counts once, a repeated document is reported each time, null ids are reported as
+    null, and other columns are ignored.
     """
     items = _distinct_items(benchmark)
     if _is_small(items, search):
@@ -111,13 +118,13 @@ def _contained_items(items: DataFrame, search: Search) -> Column:
 
 def index_benchmark(item_ids: pa.Array, texts: pa.Array, search: Search) -> BenchmarkIndex:
     """Index each size partition by its band keys, or shingle by shingle where no banding is sure enough."""
-    distinct, by_size = size_partitions(*plain_words(fold(texts)).shingle_hashes(search.shingle_words))
+    distinct, by_size = size_partitions(texts, search)
     partitions = []
-    for upper, items in by_size.items():
+    for (words, upper), items in by_size.items():
         sizes = [len(distinct[item]) for item in items]
-        banding = choose_banding(min(sizes), upper, search)
+        banding = choose_banding(words, min(sizes), upper, search)
         hashes = np.concatenate([distinct[item] for item in items])
-        keys, owner = banding.item_keys(hashes.astype(np.uint32), edges_of(sizes))
+        keys, owner = banding.item_keys(hashes, edges_of(sizes))
         present = np.zeros(1 << min(len(keys).bit_length() + 5, 23), bool)
         present[keys & (len(present) - 1)] = True
         order = np.argsort(keys)

@@ -3,19 +3,27 @@
 As in LSH Ensemble (Zhu et al., 2016), the items are partitioned by size, and each partition turns
 the containment threshold into a Jaccard threshold and chooses its own bands. A short item has next
 to no Jaccard similarity with a long document, so a partition meets every document as overlapping
-windows only a little longer than its items.
+windows only a little longer than its items. Items that are shorter than a shingle have partitions
+of their own, which shingle the documents by just as many words.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from scorebook.llm.texts import edges_of, mix, owners, spread
+from scorebook.llm.texts import Words, edges_of, fold, mix, owners, plain_words, spread
 
 MAX_HASHES = 64
 
+# For each shingle length: the hashes of some texts' shingles, and the texts' edges among them.
+Shingled = dict[int, tuple[np.ndarray, np.ndarray]]
+
+# A character of a script that puts no spaces between its words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _FACTORS = mix(np.arange(1, MAX_HASHES + 1, dtype=np.uint64)) | 1
 
 
@@ -23,10 +31,13 @@ _FACTORS = mix(np.arange(1, MAX_HASHES + 1, dtype=np.uint64)) | 1
 class Search:
     """What counts as contamination, and what the search may cost.
 
-    An item is in a document if ``threshold`` of its distinct shingles are. Words are runs of letters
-    and digits in lower case. ``miss_rate`` bounds the chance of overlooking a passage, no longer than
-    the item, that only just reaches the threshold; for a whole copy it is far lower. A benchmark
-    with at most ``broadcast_bytes`` of text is sent to every task. A larger one is joined by its band keys.
+    An item is in a document if ``threshold`` of its distinct shingles are. An item of fewer than
+    ``shingle_words`` is one shingle. Words are runs of letters and digits in lower case, or single
+    characters of scripts without spaces. ``miss_rate`` bounds the chance of overlooking a passage, no
+    longer than the item, that only just reaches the threshold; for a whole copy it is far lower.
+
+    A benchmark with at most ``broadcast_bytes`` of text is sent to every task, and a larger one is
+    joined. Both ways use the same band keys, and so find the same items.
     """
 
     shingle_words: int = 5
@@ -39,9 +50,10 @@ class Search:
 class Banding:
     """Windows of three ``stride`` shingles, one starting every ``stride``, hashed in ``bands`` of ``rows`` minima.
 
-    With stride 0 every shingle is a key of its own, which misses nothing. Keys are as wide as the hashes given.
+    A shingle has so many ``words``. With stride 0 every shingle is a key of its own, which misses nothing.
     """
 
+    words: int
     stride: int
     bands: int = 1
     rows: int = 1
@@ -50,11 +62,12 @@ class Banding:
         """The band keys of whole items, and the item of each key."""
         if not self.stride:
             return hashes, owners(edges)
-        keys = list(self._keys(hashes.dtype, lambda factor: np.minimum.reduceat(hashes * factor, edges[:-1])))
+        keys = list(self._keys(lambda factor: np.minimum.reduceat(hashes * factor, edges[:-1])))
         return np.concatenate(keys), np.tile(np.arange(len(edges) - 1), self.bands)
 
-    def window_keys(self, hashes: np.ndarray, edges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def window_keys(self, shingled: Shingled) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Band by band, the keys of all windows and the document of each."""
+        hashes, edges = shingled[self.words]
         if not self.stride:
             yield hashes, owners(edges)
             return
@@ -70,28 +83,39 @@ class Banding:
             lowest = (stretches * factor).min(axis=0)
             return np.minimum(lowest, np.minimum(lowest[second], lowest[third]))
 
-        for keys in self._keys(hashes.dtype, minima):
+        for keys in self._keys(minima):
             yield keys, document
 
-    def _keys(self, width: np.dtype, minima: Callable) -> Iterator[np.ndarray]:
-        for factors in _FACTORS[: self.bands * self.rows].astype(width).reshape(self.bands, self.rows):
+    def _keys(self, minima: Callable) -> Iterator[np.ndarray]:
+        for factors in _FACTORS[: self.bands * self.rows].reshape(self.bands, self.rows):
             yield sum(minima(factor) * factor for factor in factors)
 
 
-def size_partitions(hashes: np.ndarray, edges: np.ndarray) -> tuple[list[np.ndarray], dict[int, list[int]]]:
-    """Each item's distinct shingles, and the items that have any by their number of shingles, up to a power of two.
+def shingle(texts: pa.Array, lengths: Iterable[int]) -> Shingled:
+    """The shingles of whole ``texts`` in each of the ``lengths``."""
+    words = _words(texts)
+    word_hashes = words.hashes()
+    return {length: words.shingle_hashes(length, word_hashes) for length in set(lengths)}
+
 
-    An item that repeats itself so much that it has too few distinct shingles for its size gets size 0.
+def size_partitions(items: pa.Array, search: Search) -> tuple[list[np.ndarray], dict[tuple[int, int], list[int]]]:
+    """Each item's distinct shingles, and the items that have any by the length and the number of their shingles.
+
+    The number is rounded up to a power of two. It is 0 for an item that repeats itself so much that
+    it has too few distinct shingles for its size.
     """
+    words = _words(items)
+    hashes, edges = words.shingle_hashes(search.shingle_words, words.hashes())
+    lengths = np.minimum(np.diff(words.text_edges), search.shingle_words).tolist()
     distinct = [np.unique(hashes[start:stop]) for start, stop in zip(edges, edges[1:])]
-    by_size: dict[int, list[int]] = {}
+    by_size: dict[tuple[int, int], list[int]] = {}
     for item in np.flatnonzero(np.diff(edges)):
         upper = 1 << int(edges[item + 1] - edges[item] - 1).bit_length()
-        by_size.setdefault(upper if len(distinct[item]) > upper // 2 else 0, []).append(item)
+        by_size.setdefault((lengths[item], upper if len(distinct[item]) > upper // 2 else 0), []).append(item)
     return distinct, by_size
 
 
-def choose_banding(smallest: int, upper: int, search: Search) -> Banding:
+def choose_banding(words: int, smallest: int, upper: int, search: Search) -> Banding:
     """The most selective banding that keeps to the miss rate for items of ``smallest`` to ``upper`` shingles."""
     stride, shared = upper // 2, search.threshold * smallest
     if stride > 1:
@@ -99,5 +123,9 @@ def choose_banding(smallest: int, upper: int, search: Search) -> Banding:
         for rows in range(4, 0, -1):
             bands = math.ceil(math.log(search.miss_rate) / math.log1p(-(similarity**rows)))
             if bands * rows <= MAX_HASHES:
-                return Banding(stride, bands, rows)
-    return Banding(stride=0)
+                return Banding(words, stride, bands, rows)
+    return Banding(words, stride=0)
+
+
+def _words(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(fold(texts), _UNSPACED, r" \0 "))

@@ -133,11 +133,14 @@ class Words:
         first = self.text_edges[text] + place
         return first, np.minimum(first + length, self.text_edges[text + 1]), edges_of(counts)
 
-    def shingle_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """A 64-bit hash of each of the :meth:`shingles`, and the texts' edges among them."""
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
         vocabulary, codes = self.encoded()
         distinct = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes]
+
+    def shingle_hashes(self, length: int, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of each of the :meth:`shingles` from the words' :meth:`hashes`, and the texts' edges."""
         first, stop, edges = self.shingles(length)
         hashes = np.zeros(len(first), np.uint64)
         for place, factor in enumerate(mix(np.arange(1, length + 1, dtype=np.uint64)) | 1):

@@ -6,24 +6,31 @@ import pytest
 import regex
 
 from scorebook.llm import contamination, queries
+from scorebook.llm.containment_join import partition_items, propose_candidates
 from scorebook.llm.contamination import Search, drop_contaminated, find_contamination
 from scorebook.llm.key_filter import KeyFilter
+from scorebook.llm.minhash import shingle
 from tests.building import read_table, rows_of
 from tests.llm.prose import ODD_TEXTS, Writer, numbered, plan_of
 
 both_ways = pytest.mark.parametrize("search", [Search(), Search(broadcast_bytes=0)], ids=["sent", "joined"])
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+def words_of(text: str | None) -> list[str]:
+    return regex.findall(r"(?V1)\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+", (text or "").lower())
+
+
+def shingles(words: list[str], length: int) -> set[tuple]:
+    return set(zip(*(words[start:] for start in range(length))))
 
 
 def contained_by_hand(documents: list, items: list, threshold: float = 0.8) -> list[tuple]:
-    wanted = list(enumerate(map(shingles, items)))
+    wanted = [(item_id, shingles(words, min(len(words), 5))) for item_id, words in enumerate(map(words_of, items))]
+    lengths = {len(run) for _, item in wanted for run in item}
+    present = (set().union(*(shingles(words, length) for length in lengths)) for words in map(words_of, documents))
     return [
         (doc_id, item_id, len(own & item), len(item))
-        for doc_id, own in enumerate(map(shingles, documents))
+        for doc_id, own in enumerate(present)
         for item_id, item in wanted
         if item and len(own & item) / len(item) >= threshold
     ]
@@ -58,8 +65,34 @@ def test_each_size_has_its_own_windows_and_unrelated_text_is_no_candidate():
     items = leaky_corpus(2, 0)[1]
     index = contamination.index_benchmark(pa.array(range(len(items))), pa.array(items), Search())
     assert {partition.banding.stride for partition in index.partitions} == {0, 2, 4, 8, 16, 32, 64, 256}
-    hashes = contamination.plain_words(pa.array([Writer(3).prose(5000, "south")])).shingle_hashes(5)
-    assert sum(len(pairs) for partition in index.partitions for pairs in partition.candidates(*hashes)) <= 5
+    assert len(index.candidates(shingle(pa.array([Writer(3).prose(5000, "south")]), [5]))[0]) == 0
+
+
+@both_ways
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark, search):
+    # Made-up test questions.
+    items = ["Quixotry?", "capital Peru", "seven times eight", "Who wrote Moby-Dick?"]
+    items += ["长江的全长是多少公里", "日本でいちばん高い山は何ですか", "เมืองหลวงของไทยคืออะไร", "北京"]
+    prose = Writer(7).prose(3000)
+    quoting = [f"{prose} 请问{item.upper()}谢谢 {prose}" for item in items]
+    near_misses = [f"{prose} quixotryish, capital of Peru, eight times seven, who wrote Moby? 长江的全长 京北"]
+    benchmark = numbered(spark, items).withColumnRenamed("doc_id", "item_id")
+    found = find_contamination(numbered(spark, quoting + near_misses), benchmark, search)
+    assert rows_of(found, "doc_id", "item_id", "containment") == [(n, n, 1.0) for n in range(len(items))]
+
+
+def test_both_ways_propose_the_same_candidates(spark):
+    documents, items = leaky_corpus(8, 300)
+    items, search = [*items, "vor", "dag fe"], Search(miss_rate=0.3)
+    index = contamination.index_benchmark(pa.array(range(len(items))), pa.array(items), search)
+    sent = list(zip(*index.candidates(shingle(pa.array(documents), [1, 2, 5]))))
+
+    stored, bandings = partition_items(numbered(spark, items).toDF("item_id", "text"), search)
+    texts = numbered(spark, documents).selectExpr("binary(string(doc_id)) AS digest", "text")
+    joined = propose_candidates(texts, stored, bandings)
+    assert rows_of(joined.join(stored, "item").selectExpr("int(string(digest))", "item_id")) == sent
+    contained = {row[:2] for row in contained_by_hand(documents, items)}
+    assert contained - set(sent) and set(sent) - contained
 
 
 @both_ways

@@ -23,7 +23,7 @@ def test_shingles_are_those_of_a_plain_split(batch, length):
         split = re.findall(r"[^ \n\t]+", text)
         count = max(len(split) - length + 1, bool(split))
         assert found[start:end] == [" ".join(split[place : place + length]) for place in range(count)]
-    hashes = words.shingle_hashes(length)[0]
+    hashes = words.shingle_hashes(length, words.hashes())[0]
     assert len(set(hashes)) == len(set(found)) == len(set(zip(hashes, found)))
 
 
