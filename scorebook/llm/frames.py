@@ -1,7 +1,7 @@
 """Joins, samples and sums whose cost to any one machine has a stated bound."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Literal
 
 import numpy as np
@@ -14,7 +14,7 @@ from scorebook.llm.key_filter import KeyFilter
 
 # A million rows of a few numbers make a hash table of well under 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_CLASSES = 1000
+MAX_LABELS = 1000
 # The number of tasks that add up the sums of all others.
 ADDERS = 16
 
@@ -48,20 +48,23 @@ def _is_few(numbers: DataFrame, max_rows: int | None = None) -> bool:
     return numbers.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
 
 
-def balanced_sample(examples: DataFrame, max_rows: int) -> pa.Table:
+def balanced_sample(
+    examples: DataFrame, max_rows: int, *, drawn_by: Sequence[str] = (), max_labels: int = MAX_LABELS
+) -> pa.Table:
     """At most ``max_rows`` distinct rows of ``examples``, with an equal share for each non-null ``label``.
 
-    Rows are drawn by a hash of their values, so the sample does not depend on partitioning, and only
-    drawn rows are shuffled.
+    Rows are drawn by a hash of the columns ``drawn_by``, or of all, so the sample does not depend on
+    partitioning. Only drawn rows are shuffled, and only theirs of the other columns are computed.
+    More than ``max_labels`` different labels stop the job; none is ever left out.
     """
     examples = examples.where("label IS NOT NULL")
-    sizes = examples.groupBy("label").count().orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise CheckFailed(f"more than {MAX_CLASSES} different labels")
+    sizes = examples.groupBy("label").count().orderBy("label").limit(max_labels + 1).collect()
+    if len(sizes) > max_labels:
+        raise CheckFailed(f"more than {max_labels} different labels")
     if not sizes:
         return examples.limit(0).toArrow()
     shares = F.create_map(*(F.lit(value) for label, size in sizes for value in (label, max_rows / len(sizes) / size)))
-    draw = F.pmod(F.xxhash64(*examples.columns), F.lit(1 << 40)) / (1 << 40) / shares[F.col("label")]
+    draw = F.pmod(F.xxhash64(*drawn_by or examples.columns), F.lit(1 << 40)) / (1 << 40) / shares[F.col("label")]
     return examples.where(draw < 1).distinct().orderBy(draw, *examples.columns).limit(max_rows).toArrow()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.fitting import SCORE_DECIMALS, Adam
-from scorebook.llm.frames import balanced_sample
+from scorebook.llm.frames import MAX_LABELS, balanced_sample
 from scorebook.llm.texts import SPACE, fold, map_texts, spread, utf8, valid_text
 
 UNDETERMINED = "und"
@@ -94,7 +94,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     A null text or one without letters is ``und`` with score 0, as is every text under a model that
     has learned nothing. A tie goes to the language that sorts first. The score falls with the share
     of letters outside ASCII in scripts that no learned language uses, down to 0. Repeated rows stay,
-    and columns that have one of the two names already are replaced.
+    an empty table gives no rows, and columns that have one of the two names already are replaced.
     """
     guess = model.predict(text)
     return documents.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
@@ -116,19 +116,19 @@ def fit_language_model(
     *,
     max_examples: int = 8000,
     example_chars: int = 1024,
+    max_languages: int = MAX_LABELS,
     filters_per_width: int = 16,
     steps: int = 600,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on rows of ``text`` and ``lang``; those where either is null, or without letters, are ignored.
 
-    The network sees at most ``max_examples`` texts, the same number for each language, and of each
-    a passage of ``example_chars`` from a place that its hash chooses. Copies count once.
+    Whole texts are cut into passages of ``example_chars``, and the network sees a sample of at most
+    ``max_examples`` of them, the same number for each language. Copies count once. A column with
+    more than ``max_languages`` values is taken for the wrong one, and stops the job.
     """
-    text = valid_text("text")
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - example_chars + 1, F.lit(1))) + 1
-    passage = F.substring(text, start.cast("int"), example_chars)
-    sample = balanced_sample(labelled.select(passage.alias("text"), F.col("lang").alias("label")), max_examples)
+    examples = labelled_passages(labelled, example_chars)
+    sample = balanced_sample(examples, max_examples, drawn_by=["text_hash", "start"], max_labels=max_languages)
     sample = sample.filter(pc.match_substring_regex(sample["text"], _LETTER))
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
 
@@ -146,6 +146,14 @@ def fit_language_model(
     return replace(model, foreign=_foreign_lead_bytes(windows, labels[example]))
 
 
+def labelled_passages(labelled: DataFrame, chars: int) -> DataFrame:
+    """All of each text as passages (``text``) with their ``label``. ``text_hash`` and ``start`` tell them apart."""
+    whole = labelled.select(valid_text("text").alias("whole"), F.col("lang").alias("label"))
+    hashed = whole.withColumn("text_hash", F.xxhash64("whole"))
+    cut = hashed.selectExpr("*", f"explode(sequence(1, greatest(length(whole), 1), {chars:d})) AS start")
+    return cut.selectExpr("text_hash", "start", f"substr(whole, start, {chars:d}) AS text", "label")
+
+
 def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Windows that show every filter all of each text, and the text of each window.
 
