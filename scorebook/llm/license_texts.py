@@ -1,20 +1,54 @@
-"""Templates of common licences by SPDX identifier: short notices, and the standard header or text."""
+"""Templates of common licences by SPDX identifier: titles, short notices, and the standard header or text.
 
+The texts that run to many pages are files in ``full_licenses``, as their publishers issue them.
+"""
 
-def _gnu(name: str, version: str) -> tuple[str, ...]:
+from importlib.resources import files
+from itertools import product
+
+# Two notices that grant nothing themselves.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+SEE_LICENSE_FILE = "LicenseRef-See-License-File"
+
+# The conditions of the Creative Commons licences, in the spellings that their versions use.
+_CONDITIONS = {
+    "BY": ("Attribution", "Attribution", "Attribution"),
+    "NC": ("NonCommercial", "NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivative Works"),
+    "SA": ("ShareAlike", "ShareAlike", "Share Alike"),
+}
+_COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def full_texts() -> dict[str, tuple[str, ...]]:
+    """The long licences, with which only whole licence files are compared."""
+    texts = sorted((files(__package__) / "full_licenses").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".txt"): (file.read_text(encoding="utf-8"),) for file in texts}
+
+
+def _gnu(short_name: str, name: str, version: str, date: str) -> tuple[str, ...]:
     return (
+        f"Licensed under the {short_name}v{version}.",
+        f"Licensed under the GNU {short_name} v{version}.",
         f"Licensed under the GNU {name} License, version {version}.",
+        f"GNU {name} License v{float(version)}",
         f"GNU {name} License Version {version}",
+        f"GNU {name} License Version {version}, {date}",
         f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
         License as published by the Free Software Foundation, either version {version} of the License, or (at your
         option) any later version.""",
     )
 
 
-def _creative_commons(code: str, name: str) -> tuple[str, ...]:
+def _creative_commons(code: str, version: str) -> tuple[str, ...]:
+    names = dict.fromkeys(map("-".join, zip(*(_CONDITIONS[condition] for condition in code.split("-")))))
+    titles = [f"{name} {version} {_VERSIONS[version]}" for name in names]
     return (
-        f"Licensed under CC {code} 4.0.",
-        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"Licensed under CC {code} {version}.",
+        f"https://creativecommons.org/licenses/{code.lower()}/{version}/",
+        *titles,
+        *(f"This work is licensed under a Creative Commons {title} License." for title in titles),
     )
 
 
@@ -39,6 +73,8 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Licensed under the MIT License.",
         "Released under the MIT License.",
+        """This source code is licensed under the MIT license found in the LICENSE file in the root directory of this
+        source tree.""",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation
         the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
@@ -69,21 +105,53 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
+    "Zlib": (
+        """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+        held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
+        software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject
+        to the following restrictions:""",
+    ),
+    "PSF-2.0": (
+        "Python Software Foundation License Version 2",
+        """This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and the Individual or Organization
+        ("Licensee") accessing and otherwise using this software ("Python") in source or binary form and its associated
+        documentation.""",
+    ),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ),
+    "EPL-1.0": ("Eclipse Public License - v 1.0",),
+    "EPL-2.0": ("Eclipse Public License - v 2.0",),
+    "CDDL-1.0": ("Common Development and Distribution License (CDDL) Version 1.0",),
+    "CDDL-1.1": ("Common Development and Distribution License (CDDL) Version 1.1",),
+    "MPL-1.1": (
+        "Mozilla Public License Version 1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not
+        use this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.mozilla.org/MPL/""",
+    ),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ),
-    "GPL-2.0": _gnu("General Public", "2"),
-    "GPL-3.0": _gnu("General Public", "3"),
-    "LGPL-2.1": _gnu("Lesser General Public", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General Public", "3"),
-    "AGPL-3.0": _gnu("Affero General Public", "3"),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "GPL-1.0": _gnu("GPL", "General Public", "1", "February 1989"),
+    "GPL-2.0": _gnu("GPL", "General Public", "2", "June 1991"),
+    "GPL-3.0": _gnu("GPL", "General Public", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("LGPL", "Library General Public", "2", "June 1991"),
+    "LGPL-2.1": _gnu("LGPL", "Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("LGPL", "Lesser General Public", "3", "29 June 2007"),
+    "AGPL-3.0": _gnu("AGPL", "Affero General Public", "3", "19 November 2007"),
+    **{f"CC-{code}-{version}": _creative_commons(code, version) for code, version in product(_COMBINATIONS, _VERSIONS)},
     "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright (c). All rights reserved."),
+    SEE_LICENSE_FILE: (
+        "See the LICENSE file for details.",
+        "See License.txt in the project root for license information.",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        """This source code is licensed under the license found in the LICENSE file in the root directory of this source
+        tree.""",
+    ),
+    RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.sql import named, quote
-from scorebook.llm.license_texts import TEMPLATES
+from scorebook.llm.license_texts import RESERVED, SEE_LICENSE_FILE, TEMPLATES, full_texts
 from scorebook.operators.joins import look_up
 from scorebook.session import materialize
 
@@ -26,11 +26,19 @@ _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 _QUALIFIER = r"[-_][a-z0-9]++|\.([0-9]++|txt|md|rst|mit|bsd|apache|lesser)"
 _LICENSE_FILE = rf"(?i)(^|/)((un)?licen[cs]e|copying)({_QUALIFIER})*+$"
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\n?)++"
+_LINE_BREAK = r"\n"
+# Lines that are blank but for the marks of a comment.
+_PARAGRAPH_BREAK = r"\n(?:[ \t\r\f#/*;-]*+\n)++"
+_SENTENCE_BREAK = r"[.!?]\s++"
+
+# Which of several notices counts: a higher rank, then more matching text, then the name that sorts last.
+_UNRECOGNISED_RANK, _RESERVED_RANK, _POINTER_RANK, _GRANT_RANK, _LICENSE_FILE_RANK = range(5)
 
 
 class TemplateVectors:
     """The templates as unit vectors. A term weighs ``1 + ln(count)`` times its rarity among the licences.
 
+    The versions and variants of a licence, whose identifiers agree up to the first dash, count as one.
     Rarity is not taken from the scanned files: there the wording of a popular licence would count
     for least, and a file's licence would depend on what it is scanned with.
     """
@@ -40,9 +48,12 @@ class TemplateVectors:
             name: [Counter(regex.findall(_TERM, text.lower())) for text in (*texts, f"SPDX-License-Identifier: {name}")]
             for name, texts in templates.items()
         }
-        holders = Counter(term for wordings in counts.values() for term in set().union(*wordings))
-        self.rarity = {term: 1 + math.log(len(counts) / number) for term, number in holders.items()}
-        self.unknown_rarity = 1 + math.log(len(counts))
+        families = defaultdict(set)
+        for name, wordings in counts.items():
+            families[name.partition("-")[0]].update(*wordings)
+        holders = Counter(term for terms in families.values() for term in sorted(terms))
+        self.rarity = {term: 1 + math.log(len(families) / number) for term, number in holders.items()}
+        self.unknown_rarity = 1 + math.log(len(families))
         self.vectors: list[tuple[str, dict[str, float]]] = []
         for name, wordings in counts.items():
             for wording in wordings:
@@ -84,69 +95,93 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     min_similarity: float = 0.7,
     header_pattern: str = LICENSING_WORDS,
+    long_texts: Mapping[str, Sequence[str]] | None = None,
+    min_long_similarity: float = 0.85,
 ) -> DataFrame:
     """For each row of ``repo``, ``path`` and ``text``: its ``license``, the ``similarity`` and where it is stated.
 
     ``basis`` is ``own`` if the file states the licence, ``inherited`` if the licence file at
     ``license_path`` does, and otherwise ``none``, with nulls. A licence file that fits no template
-    is ``NOASSERTION``, which its directory inherits. Of several notices in a file, or licence files
-    in a directory, that with the most matching text wins, and then the name that sorts last.
+    is ``NOASSERTION``, which its directory inherits.
 
-    A passage that shares only one term with a template states that licence only if it spells out an
-    identifier exactly, such as ``MIT``, or if ``header_pattern`` is found in it.
+    A licence file is judged by its whole text or its title, whichever fits better, before any other
+    part of it. Its whole text is also compared with the ``long_texts``, which have so many legal
+    terms in common that they need ``min_long_similarity``. Of other notices the grant with the most
+    matching text wins. Without a grant, a reference to the licence file is followed, and only then
+    does "all rights reserved" count. Ties, also between licence files, go to the name that sorts last.
 
-    A null repository, path or text counts as empty. Rows with the same repository and path are one
-    file, and each gets its result. Other columns are passed on, except the text and any that has
-    one of the four new names.
+    A passage that shares only one term with a template states that licence only if ``header_pattern``
+    is found in it, or if it is a whole line or more and spells out an identifier exactly, such as ``MIT``.
+
+    Texts of any length are read whole. A null repository, path or text counts as empty, and an empty
+    table gives no rows. Rows with the same repository and path are one file, and each gets its
+    result. Other columns are passed on, except the text and any that has one of the four new names.
     """
     key = {"_repo": F.expr("ifnull(string(repo), '')"), "_path": F.expr("ifnull(path, '')")}
     keyed = files.withColumns(key)
     texts = keyed.selectExpr("_repo AS repo", "_path AS path", "text")
-    vectors = TemplateVectors(templates)
     identifiers = f"array({', '.join(map(quote, templates))})"
-    is_explicit = F.col("text").rlike(header_pattern) | F.expr(f"arrays_overlap({_terms('text')}, {identifiers})")
+    names_identifier = F.expr(f"part != 'sentence' AND arrays_overlap({_terms('text')}, {identifiers})")
+    is_explicit = F.col("text").rlike(header_pattern) | names_identifier
+    vectors = TemplateVectors(templates)
     marks = {"passage": F.xxhash64("text"), "is_explicit": is_explicit}
     found = materialize(headers(texts, vectors, min_similarity).withColumns(marks))
-    strongest = named(on_any_terms="max(notice)", on_several_terms="max(notice) FILTER (WHERE shared_terms > 1)")
-    best = match_notices(found, vectors, min_similarity).groupBy("passage").agg(*strongest)
-    notices = (
-        look_up(found, best, "passage", "inner")
-        .selectExpr("repo", "path", "if(is_explicit, on_any_terms, on_several_terms) AS notice")
-        .where("notice IS NOT NULL")
-    )
-    unrecognised = texts.where(F.col("path").rlike(_LICENSE_FILE)).selectExpr(
-        "repo", "path", f"struct(0D AS evidence, '{UNRECOGNISED}' AS license, double(NULL) AS similarity) AS notice"
-    )
-    stated = materialize(notices.union(unrecognised).groupBy("repo", "path").agg(F.max("notice").alias("notice")))
+
+    matched = match_notices(found, vectors, min_similarity)
+    if long_texts := full_texts() if long_texts is None else long_texts:
+        whole_files = found.where("part = 'whole'")
+        matched = matched.union(match_notices(whole_files, TemplateVectors(long_texts), min_long_similarity))
+    stated = materialize(_stated_notices(found, matched))
 
     own = stated.selectExpr("repo AS _repo", "path AS _path", "struct(notice, path) AS _own")
     inherited = nearest_license_files(texts, stated).toDF("_repo", "_directory", "_inherited")
     placed = keyed.drop("text", "_own", "_inherited").withColumn("_directory", F.expr(_directory("_path")))
     joined = look_up(look_up(placed, own, list(key)), inherited, ["_repo", "_directory"])
+    inherits = f"_inherited IS NOT NULL AND (_own IS NULL OR _own.notice.rank = {_POINTER_RANK})"
+    source = f"if({inherits}, _inherited, _own)"
     results = {
-        "license": "coalesce(_own, _inherited).notice.license",
-        "similarity": "coalesce(_own, _inherited).notice.similarity",
-        "basis": "CASE WHEN _own IS NOT NULL THEN 'own' WHEN _inherited IS NOT NULL THEN 'inherited' ELSE 'none' END",
-        "license_path": "coalesce(_own, _inherited).path",
+        "license": f"{source}.notice.license",
+        "similarity": f"{source}.notice.similarity",
+        "basis": f"CASE WHEN {inherits} THEN 'inherited' WHEN _own IS NOT NULL THEN 'own' ELSE 'none' END",
+        "license_path": f"{source}.path",
     }
     decided = joined.withColumns({name: F.expr(value) for name, value in results.items()})
     return decided.drop(*key, "_directory", "_own", "_inherited")
 
 
 def headers(files: DataFrame, templates: TemplateVectors, min_similarity: float) -> DataFrame:
-    """``repo``, ``path`` and ``text`` of each passage that may be close enough to a template; no other is shuffled.
+    """Whole licence files, and the other passages that may be close enough to a template. No more is shuffled."""
+    return all_passages(files).where(f"part = 'whole' OR {templates.may_reach('text', min_similarity)}")
 
-    A header can stand anywhere in a text, so every line, paragraph and block of comments is a
-    passage, and so is the whole of a licence file.
+
+def all_passages(files: DataFrame) -> DataFrame:
+    """``repo``, ``path`` and ``text`` of each passage of the files.
+
+    A header can stand anywhere in a text, so every line, paragraph and run of comments is a passage
+    (the ``part`` is ``block``), and so is every ``sentence`` within those. A licence file also gives
+    its ``whole`` text and its ``title``.
     """
-    cuts = (
-        r"split(text, '\n')",
-        r"split(text, '\n\\s*\n')",
-        f"regexp_extract_all(text, {quote(_COMMENT_BLOCK)}, 0)",
-        f"if(path RLIKE {quote(_LICENSE_FILE)}, array(text), array())",
+
+    def cut_at(*breaks: str) -> str:
+        """Without its final stop, a sentence that fills a line is the same passage as that line."""
+        cuts = ", ".join(f"split(text, {quote(pattern)})" for pattern in breaks)
+        return f"transform(concat({cuts}), cut -> btrim(cut, '.!?'))"
+
+    comments = f"regexp_extract_all(text, {quote(_COMMENT_BLOCK)}, 0)"
+    blocks = f"array_union({cut_at(_LINE_BREAK, _PARAGRAPH_BREAK)}, {comments}) AS blocks"
+    sentences = cut_at(f"{_SENTENCE_BREAK}|{_LINE_BREAK}", f"{_SENTENCE_BREAK}|{_PARAGRAPH_BREAK}")
+    title = rf"split(regexp_replace(text, '^\\s+', ''), {quote(_PARAGRAPH_BREAK)}, 2)[0]"
+    of_license_file = f"if(path RLIKE {quote(_LICENSE_FILE)}, array(text, {title}), array(NULL, NULL))"
+    every_passage = f"posexplode(concat({of_license_file}, blocks, array_except({sentences}, blocks))) AS (place, text)"
+    part = "decode(place, 0, 'whole', 1, 'title', if(place < first_sentence, 'block', 'sentence')) AS part"
+    return (
+        files.selectExpr("repo", "path", "ifnull(text, '') AS text")
+        .selectExpr("*", blocks)
+        .selectExpr("*", "2 + size(blocks) AS first_sentence")
+        .selectExpr("repo", "path", "first_sentence", every_passage)
+        .where("text IS NOT NULL")
+        .selectExpr("repo", "path", "text", part)
     )
-    passages = f"explode(array_distinct(concat({', '.join(cuts)}))) AS text"
-    return files.selectExpr("repo", "path", passages).where(templates.may_reach("text", min_similarity))
 
 
 def match_notices(passages: DataFrame, templates: TemplateVectors, min_similarity: float) -> DataFrame:
@@ -178,6 +213,25 @@ def match_notices(passages: DataFrame, templates: TemplateVectors, min_similarit
     return close.selectExpr("passage", "shared_terms", "struct(evidence, license, similarity) AS notice")
 
 
+def _stated_notices(passages: DataFrame, matched: DataFrame) -> DataFrame:
+    """``repo``, ``path`` and the ``notice`` that counts, for every file that has any and every licence file."""
+    closest = "max_by(notice, struct(notice.similarity, notice.license))"
+    best = matched.groupBy("passage").agg(
+        *named(on_any_terms=closest, on_several_terms=f"{closest} FILTER (WHERE shared_terms > 1)")
+    )
+    judged = look_up(passages, best, "passage").selectExpr(
+        "repo", "path", "part", "inline(array(if(is_explicit, on_any_terms, on_several_terms)))"
+    )
+    rank = f"""CASE WHEN license IS NULL THEN {_UNRECOGNISED_RANK}
+                    WHEN license = {quote(RESERVED)} THEN {_RESERVED_RANK}
+                    WHEN license = {quote(SEE_LICENSE_FILE)} THEN {_POINTER_RANK}
+                    WHEN part = 'inner' THEN {_GRANT_RANK} ELSE {_LICENSE_FILE_RANK} END AS rank"""
+    strength = f"if(rank = {_LICENSE_FILE_RANK}, similarity, evidence) AS strength"
+    notice = f"max(struct(rank, {strength}, ifnull(license, '{UNRECOGNISED}') AS license, similarity))"
+    ranked = judged.where("license IS NOT NULL OR part = 'whole'").selectExpr("*", rank)
+    return ranked.groupBy("repo", "path").agg(*named(notice=notice))
+
+
 def nearest_license_files(files: DataFrame, stated: DataFrame) -> DataFrame:
     """``repo``, ``directory`` and the ``nearest`` licence file's notice and path, where there is one.
 

@@ -1,7 +1,9 @@
 """Licence matching against a dense cosine, and inheritance against walking up each path. The files are made up."""
 
 import math
+import textwrap
 from collections import Counter
+from functools import cache
 from posixpath import dirname, join
 from random import Random
 
@@ -9,8 +11,8 @@ import pytest
 import regex
 from pyspark.sql import DataFrameWriter
 
-from scorebook.llm.license_texts import TEMPLATES
-from scorebook.llm.licenses import TemplateVectors, headers, match_notices, scan_licenses
+from scorebook.llm.license_texts import RESERVED, SEE_LICENSE_FILE, TEMPLATES, full_texts
+from scorebook.llm.licenses import TemplateVectors, all_passages, headers, match_notices, scan_licenses
 from scorebook.session import materialize
 from tests.building import rows_of
 from tests.llm.prose import ODD_TEXTS, Writer, runs_python
@@ -22,6 +24,11 @@ def files(spark, rows):
     return spark.createDataFrame(rows, "repo string, path string, text string")
 
 
+@cache
+def terms_of(text: str) -> Counter:
+    return Counter(regex.findall(r"\p{L}+|\d+(?:\.\d+)?", text.lower()))
+
+
 def commented(text: str, mark: str) -> str:
     return "".join(f"{mark} {line.strip()}\n" for line in text.splitlines())
 
@@ -47,6 +54,90 @@ def test_headers_are_found_wherever_and_however_they_are_written(spark):
     assert [found for _, found in rows_of(scan_licenses(files(spark, rows)), "path", "license")] == [*expected.values()]
 
 
+def test_notices_as_authors_write_them(spark):
+    reserved = "// Copyright (c) 2020 Acme. All rights reserved.\n"
+    expected = {
+        reserved: RESERVED,
+        f"{reserved}// SPDX-License-Identifier: MIT": "MIT",
+        f"{reserved}// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        f"{reserved}// Licensed under the MIT License.": "MIT",
+        "Copyright 2019 Ann Arden, Bo Cole and Cy Dunmore of Norland. All rights reserved.": RESERVED,
+        "Licensed under the MIT License. See License.txt in the project root for license information.": "MIT",
+        "Frobnicate widgets quickly! Licensed under\nthe MIT License. Patches are very welcome.": "MIT",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "This dataset is licensed under CC BY-NC-ND 3.0": "CC-BY-NC-ND-3.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International Public License": "CC-BY-NC-ND-4.0",
+        "Creative Commons Attribution Non-Commercial Share Alike 4.0 licence": "CC-BY-NC-SA-4.0",
+        "<http://creativecommons.org/licenses/by-nc/2.0>": "CC-BY-NC-2.0",
+        "# License: GPLv3": "GPL-3.0",
+        "# SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL-3.0",
+    }
+    rows = [("r", f"{number:02}", text) for number, text in enumerate(expected)]
+    assert [found for _, found in rows_of(scan_licenses(files(spark, rows)), "path", "license")] == [*expected.values()]
+
+
+def test_a_long_licence_file_is_judged_whole_and_not_by_the_licences_that_it_mentions(spark):
+    def reworked(text: str) -> str:
+        """Without its title, under a project's heading, and wrapped anew."""
+        paragraphs = [textwrap.fill(" ".join(part.split()), 60) for part in regex.split(r"\n\s*\n", text.strip())[1:]]
+        return "\n\n".join(["# Frobnicator", "Copyright 2021 Acme. All rights reserved.", *paragraphs])
+
+    texts = {name: text for name, (text,) in full_texts().items()}
+    rows = [(name, "LICENSE", text) for name, text in texts.items()]
+    rows += [(name, "a/COPYING", reworked(text)) for name, text in texts.items()]
+    # Only its title tells this licence from the one that it is derived from.
+    affero = texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("29 June", "19 November")
+    rows.append(("AGPL-3.0", "LICENSE", affero))
+    assert rows_of(scan_licenses(files(spark, rows)), "repo", "license") == sorted((name, name) for name, _, _ in rows)
+
+
+def test_a_reference_to_the_licence_file_is_followed(spark):
+    header = """// Copyright 2015 The Acme Authors. All rights reserved.
+        // Use of this source code is governed by an Apache-style
+        // license that can be found in the LICENSE file."""
+    rows = [("p", "LICENSE", APACHE), ("p", "a/b.go", header), ("q", "a/b.go", header)]
+    scanned = scan_licenses(files(spark, rows)).where("path != 'LICENSE'")
+    assert rows_of(scanned, "license", "basis") == [("Apache-2.0", "inherited"), (SEE_LICENSE_FILE, "own")]
+
+
+def license_by_hand(text: str) -> tuple[str | None, float | None]:
+    """Compare every passage of a text without comments with every template, as dense vectors."""
+    wordings = [(name, t) for name, texts in TEMPLATES.items() for t in (*texts, f"SPDX-License-Identifier: {name}")]
+    families = {name.split("-")[0] for name in TEMPLATES}
+    holders = Counter(term for _, term in {(name.split("-")[0], term) for name, t in wordings for term in terms_of(t)})
+
+    def vector(passage: str) -> dict[str, float]:
+        rarity = {term: 1 + math.log(len(families) / max(holders[term], 1)) for term in terms_of(passage)}
+        return {term: (1 + math.log(count)) * rarity[term] for term, count in terms_of(passage).items()}
+
+    templates, notices = [(name, vector(t)) for name, t in wordings], [(-1, 0, None, None)]
+    blocks = text.split("\n") + text.split("\n\n")
+    for own in map(vector, {*blocks, *(sentence for block in blocks for sentence in regex.split(r"\.\s", block))}):
+        length, fitting = math.hypot(*own.values()), []
+        for name, template in templates:
+            if len(shared := own.keys() & template.keys()) > 1:
+                product = sum(own[term] * template[term] for term in shared) / math.hypot(*template.values())
+                fitting += [(round(product, 9), name, product / length)] * (product / length >= 0.7)
+        if fitting:
+            notices.append(({RESERVED: 0, SEE_LICENSE_FILE: 1}.get(max(fitting)[1], 2), *max(fitting)))
+    return max(notices)[2:]
+
+
+def test_the_notice_that_counts_is_the_one_found_by_hand(spark):
+    writer, notices = Writer(5), [" ".join(text.split()) for texts in TEMPLATES.values() for text in texts]
+
+    def piece() -> str:
+        words = writer.choice([writer.choice(notices), writer.choice(notices[-6:]), writer.prose(12)]).split()
+        worn = [word if writer.random() < 0.9 else writer.words(1)[0] for word in words]
+        return " ".join(worn) + writer.choice((" ", ". ", "\n", "\n\n"))
+
+    texts = ["".join(piece() for _ in range(writer.randint(1, 4))) for _ in range(80)]
+    scanned = scan_licenses(files(spark, [("r", f"{n:02}", text) for n, text in enumerate(texts)]))
+    expected = list(map(license_by_hand, texts))
+    assert [row[1:] for row in rows_of(scanned, "path", "license", "similarity")] == list(map(pytest.approx, expected))
+    assert {None, RESERVED, SEE_LICENSE_FILE} < {name for name, _ in expected}
+
+
 def test_a_notice_needs_no_licensing_word_but_a_stray_term_is_no_notice(spark):
     notices = {
         "CC BY-NC 4.0": "CC-BY-NC-4.0",
@@ -56,7 +147,7 @@ def test_a_notice_needs_no_licensing_word_but_a_stray_term_is_no_notice(spark):
         "# MIT": "MIT",
         "unlicense": "Unlicense",
     }
-    strays = ["Mit.", "mit mit mit", "2.1"]
+    strays = ["Mit.", "mit mit mit", "2.1", "KOMM DOCH! MIT! UNS!"]
     rows = [("r", "LICENSE", BSD)] + [("r", f"{n}.c", f"int x;\n{line}") for n, line in enumerate([*notices, *strays])]
     scanned = rows_of(scan_licenses(files(spark, rows)).where("path != 'LICENSE'"), "path", "basis", "license")
     inherited = [("inherited", "BSD-3-Clause")] * len(strays)
@@ -71,12 +162,13 @@ def test_no_passage_that_is_close_enough_is_left_out_before_the_shuffle(spark, m
             unknown = ["q" * dice.randint(1, 30) for _ in range(noise)]
             lines |= {" ".join(some + unknown) for some in (words, words * 3, dice.choices(words, k=5))}
     everything = files(spark, [("r", "a.txt", line) for line in lines])
-    kept = headers(everything, vectors, min_similarity)
+    kept, cut = materialize(headers(everything, vectors, min_similarity)), all_passages(everything)
+    # The kept passages are among all, so as many notices are the same notices.
     from_kept, from_all = (
-        rows_of(match_notices(some.selectExpr("text AS passage", "text"), vectors, min_similarity))
-        for some in (kept, everything)
+        match_notices(some.selectExpr("xxhash64(text) AS passage", "text"), vectors, min_similarity).count()
+        for some in (kept, cut)
     )
-    assert from_all and from_kept == from_all and kept.count() < len(lines)
+    assert from_all and from_kept == from_all and kept.count() < cut.count()
 
 
 def test_sparse_cosines_equal_dense_ones(spark):
@@ -84,7 +176,7 @@ def test_sparse_cosines_equal_dense_ones(spark):
     passages = [" ".join(dice.choices(f"{text} some unknown words".split(), k=60)) for text in (MIT, APACHE, BSD)]
     expected = []
     for number, text in enumerate(passages):
-        counts = Counter(regex.findall(r"\p{L}+|\d+(?:\.\d+)?", text.lower()))
+        counts = terms_of(text)
         weights = {t: (1 + math.log(n)) * vectors.rarity.get(t, vectors.unknown_rarity) for t, n in counts.items()}
         for name, template in vectors.vectors:
             cosine = sum(w * template.get(t, 0) for t, w in weights.items()) / math.hypot(*weights.values())
