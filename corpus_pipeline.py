@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. The four filters return rows unchanged, with whatever columns they came with, and an
 empty input gives an empty result. Null and empty texts go in the first stage, and repeated rows in
-the third; a later stage that is run on its own treats them as its operator describes.
+the third; a later stage that is run on its own treats them as its operator describes. Every stage
+reads a very long text whole, for which its task needs up to fifteen times the text's size in memory.
 """
 
 import argparse

@@ -41,7 +41,8 @@ def expand_replies(
     more example, which is not ``trainable`` and has an empty mask, so that no turn is lost.
 
     Turns go by ``turn``, nulls last, then by role and text, and a repeated row is another turn. A null
-    role or text is empty. Rows with a null ``conv_id`` are one conversation. Other columns are ignored.
+    role or text is empty. Rows with a null ``conv_id`` are one conversation. Other columns are ignored,
+    and an empty table gives no examples.
 
     Conversations are counted first. A long one is put in order by many tasks, and its examples are made by
     many, none of which gathers more than the text of its own longest example. The last example is the whole

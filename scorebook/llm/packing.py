@@ -45,8 +45,8 @@ def pack_documents(
     A document is its token ids followed by ``end_id``, ``doc_tokens`` in all. A piece holds
     ``length`` of them from ``start`` on, as little-endian 32-bit ``ids``, and lies at ``offset`` in
     sequence ``sequence_id``. A null text is empty and so has one token. Ties on the curve go by
-    id, nulls last. Every row is packed, repeats too, and other columns are ignored. The tokenizer
-    file is read here and sent along with the tasks.
+    id, nulls last. Every row is packed, repeats too, and other columns are ignored. An empty table
+    gives no pieces. The tokenizer file is read here and sent along with the tasks.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
     projection = np.random.default_rng(seed).normal(size=(1 << BUCKET_BITS, SKETCH_BYTES))

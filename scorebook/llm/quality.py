@@ -81,8 +81,8 @@ class QualityModel:
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.7, text: str = "text") -> DataFrame:
     """``documents`` with ``score`` and ``predicted``, which is 1 from ``threshold`` up, without a shuffle.
 
-    A null text is scored as an empty one. Repeated rows stay, and columns that have one of the two
-    names already are replaced.
+    Texts of any length are scored whole, and a null one as if it were empty. Repeated rows stay, an
+    empty table gives no rows, and columns that have one of the two names already are replaced.
     """
     scored = documents.withColumn("score", model.score(text))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -58,7 +58,7 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most ``max_distance`` bits. ``component_id`` is the
     smallest id that links reach, and ``component_fingerprint`` is that document's. Texts without
     words share fingerprint 0 and so one group. Repeated rows stay, other columns are ignored, and a
-    null id leads a group only if it has no other.
+    null id leads a group only if it has no other. An empty table gives no rows.
     """
     prints = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))

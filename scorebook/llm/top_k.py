@@ -39,7 +39,8 @@ def top_k_inner_products(
     Both inputs have ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. Ties go
     to the smaller id. With ``skip_own`` a query does not find the candidate of its own id. Rows with
     a null id, vector or component take no part, and a repeated id counts once, with its lowest
-    vector. Short vectors are filled up with zeros. A leading score beyond 64 bits is an error.
+    vector. Short vectors are filled up with zeros. A leading score beyond 64 bits is an error. If
+    either table is empty there are no rows.
     """
     spark, wanted = queries.sparkSession, k + skip_own
 

@@ -63,8 +63,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """``documents`` with ``score``, ``passages`` and ``predicted``, which is 1 from ``threshold`` up.
 
     A passage is ``text[start:end]`` in code points, with its ``log_odds`` and ``p_value``. A null or
-    empty text has no passage, and the score of all texts without one. Repeated rows stay, and columns
-    that have one of the three names already are replaced. Only a stored lexicon needs a shuffle.
+    empty text has no passage, and the score of all texts without one. Texts of any length are scanned
+    whole. Repeated rows stay, an empty table gives no rows, and columns that have one of the three
+    names already are replaced. Only a stored lexicon needs a shuffle.
     """
     extremes, calibration = model.extremes, model.calibration
 

@@ -59,8 +59,8 @@ def filter_urls(
 
     The longest rule that fits gives the verdict, and of two equal rules the blocking one. Without a
     rule the URL is blocked if its probability exceeds ``threshold``. A null URL, or one without
-    ``://``, has an empty host and path. Every row is judged on its own, repeats too, and columns
-    that have one of the five names already are replaced.
+    ``://``, has an empty host and path. Every row is judged on its own, repeats too, an empty table
+    gives no rows, and columns that have one of the five names already are replaced.
     """
     host, path = host_and_path(F.col(url))
     ranked = sorted(rules, key=lambda rule: (len(rule.name), rule.verdict == "block"), reverse=True)
