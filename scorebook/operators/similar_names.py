@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from scorebook.functions.sql import named
 from scorebook.functions.text import folded, outside_id, person_key
 from scorebook.operators.joins import look_up, stack
+from scorebook.operators.tiles import spread_join
 from scorebook.session import materialize
 
 # Shorter names differ by one letter too often to say anything.
@@ -42,10 +43,8 @@ def similar_names(players: DataFrame, tile_players: int = TILE_PLAYERS) -> DataF
         paired = renamed.join(name_pairs, ["country", f"name_{own}"])
         return paired.selectExpr("*", f"explode(sequence(0, tiles_{other} - 1)) AS tile_{other}")
 
-    # The hint keeps this a shuffle, which is what deals the tiles out over the tasks.
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["country", "name_a", "name_b", "tile_a", "tile_b"])
+        spread_join(side("a", "b"), side("b", "a"), ["country", "name_a", "name_b", "tile_a", "tile_b"])
         .where("name_a != name_b OR player_id_a < player_id_b")
         .selectExpr(
             "least(player_id_a, player_id_b) AS player_id_a",
