@@ -80,7 +80,14 @@ def fact_bowling(lines: DataFrame, context: DataFrame, links: DataFrame) -> Data
     )
 
 
-def player_innings(balls: DataFrame, links: DataFrame) -> DataFrame:
+def team_sheets(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """The distinct ``match_id``, ``team`` and ``name`` of all who batted or bowled for a known team."""
+    names = balls.selectExpr(*INNINGS, "stack(2, batter, true, bowler, false) AS (name, batted)")
+    placed = look_up(names.distinct(), innings_context(balls, matches), INNINGS)
+    return placed.selectExpr("match_id", "if(batted, batting_team, bowling_team) AS team", "name").dropna().distinct()
+
+
+def player_innings(balls: DataFrame, links: DataFrame, *, keep_unlinked: bool = False) -> DataFrame:
     """The batting and bowling lines of linked players in one table; ``batted`` tells them apart."""
     batting = records.batter_innings(balls).selectExpr(
         *INNINGS, "batter AS name", "true AS batted", *records.BATTING, "dismissed"
@@ -88,7 +95,7 @@ def player_innings(balls: DataFrame, links: DataFrame) -> DataFrame:
     bowling = records.bowler_innings(balls).selectExpr(
         *INNINGS, "bowler AS name", "false AS batted", *records.BOWLING
     )
-    return with_player_id(stack([batting, bowling]), links, "name")
+    return with_player_id(stack([batting, bowling]), links, "name", keep_unlinked=keep_unlinked)
 
 
 def with_opponent(lines: DataFrame, context: DataFrame) -> DataFrame:

@@ -35,11 +35,11 @@ def with_player_id(
 
 def apply_decisions(people: DataFrame, decisions: DataFrame, *actions: str) -> DataFrame:
     """``people`` with ``final_player_id`` set by the decision of one of the ``actions`` on their UUID, if any."""
-    decided = look_up(people, _decided_ids(decisions, *actions), "person_uuid")
+    decided = look_up(people, decided_ids(decisions, *actions), "person_uuid")
     return decided.withColumn("final_player_id", F.expr("coalesce(decided_id, final_player_id)")).drop("decided_id")
 
 
-def _decided_ids(decisions: DataFrame, *actions: str) -> DataFrame:
+def decided_ids(decisions: DataFrame, *actions: str) -> DataFrame:
     """Each UUID's latest decision that has an id. A canonical id beats a split, whichever came later."""
     strongest = f"max_by(new_player_id, struct(action = {quote(CANONICAL)}, source_order))"
     usable = decisions.where(f"{one_of('action', actions)} AND new_player_id IS NOT NULL")
@@ -65,7 +65,7 @@ def with_landed_people(people: DataFrame, landed: DataFrame, players: DataFrame)
 
 def resolve_people(people: DataFrame, decisions: DataFrame) -> DataFrame:
     """The distinct rows of :func:`with_landed_people` after splits and canonical ids, which override any other id."""
-    resolved = look_up(people, _decided_ids(decisions, SPLIT, CANONICAL), "person_uuid").selectExpr(
+    resolved = look_up(people, decided_ids(decisions, SPLIT, CANONICAL), "person_uuid").selectExpr(
         "match_id",
         "short_name",
         "person_uuid",
@@ -81,8 +81,18 @@ def safe_crosswalk(people: DataFrame, decisions: DataFrame) -> DataFrame:
     ``X`` and ``X (2)`` in one match become the same name, so both are left out unless they come to
     the same player.
     """
+    return unambiguous(_crosswalk_rows(people, decisions), LINK_KEY, "player_id")
+
+
+def crosswalk_candidates(people: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Every id that :func:`safe_crosswalk` finds for a match and name, before it refuses the ambiguous ones."""
+    return _crosswalk_rows(people, decisions).distinct()
+
+
+def _crosswalk_rows(people: DataFrame, decisions: DataFrame) -> DataFrame:
     resolved = apply_decisions(people.where("final_player_id IS NOT NULL"), decisions, CANONICAL)
-    return match_links(resolved.withColumn("short_name", F.expr(without_namesake_suffix("short_name"))))
+    fact_name = f"{without_namesake_suffix('short_name')} AS fact_name"
+    return resolved.selectExpr("match_id", fact_name, "final_player_id AS player_id")
 
 
 def apply_splits(people: DataFrame, decisions: DataFrame) -> DataFrame:

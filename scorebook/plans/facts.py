@@ -96,10 +96,10 @@ def rebuild_after_identity_splits(workspace: Workspace) -> JobResult:
 
     Only the players who gain or lose a link are summed again, from play that is already summed by
     match and name. The deliveries are read only if no totals are stored for them yet, and nothing
-    is published if no link has moved.
+    is published if no link has moved. The first totals are those of the people before any decision.
     """
     store = workspace.store
-    people, decisions = workspace.inputs.read_all("match_people", "identity_decisions")
+    people, decisions = workspace.identities.unresolved(), workspace.inputs.read("identity_decisions")
     deliveries = fingerprint(workspace.spark, list(workspace.inputs.locate("ball_by_ball").paths))
     current, new_links = workspace.side_by_side(
         partial(_totals_of, workspace, deliveries, people),

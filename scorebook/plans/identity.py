@@ -1,15 +1,16 @@
-"""Jobs that prepare and apply identity decisions. None of them changes the player dimension."""
+"""Jobs that prepare and apply identity decisions. Only ``apply_decisions_to_dimension`` changes the dimension."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators import identity, links, validation
-from scorebook.operators.checks import failures, repeated_keys
+from scorebook.operators import facts, identity, links, namesakes, survivorship, validation
+from scorebook.operators.checks import enforce, failures, repeated_keys
 from scorebook.operators.joins import stack
 from scorebook.operators.profiling import counts_by, metrics
-from scorebook.plans.workspace import RESOLVED_MAP, JobResult, Workspace
+from scorebook.plans.identity_map import RESOLVED_MAP
+from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources.tables import Tables
 
@@ -65,13 +66,39 @@ def resolve_identity_candidates(workspace: Workspace) -> JobResult:
 def apply_identity_splits(workspace: Workspace) -> JobResult:
     """Store the match-level identity map with the confirmed splits applied, for later jobs to build on.
 
-    It always starts from the unresolved ``match_people``, with those of merged documents if any.
+    The rows are the unresolved people, those of landed documents too, before and after the splits.
+    A stored map that already applies the canonical ids as well keeps them.
     """
-    merged = workspace.store.latest("match_people")
-    people = merged.rows if merged else workspace.received.read("match_people")
-    split = links.apply_splits(people, workspace.inputs.read("identity_decisions"))
-    resolved = workspace.store.write(RESOLVED_MAP, split)
-    return JobResult(resolved, reports={"changed": lambda: counts_by(resolved, "changed")})
+    identities = workspace.identities
+    split = identities.publish("splits")
+    if identities.scope != "splits":
+        split = materialize(links.apply_splits(identities.unresolved(), workspace.inputs.read("identity_decisions")))
+    return JobResult(split, reports={"changed": lambda: counts_by(split, "changed")})
+
+
+def apply_decisions_to_dimension(workspace: Workspace) -> JobResult:
+    """Add the split-off players to the dimension, retire the duplicate ids and fill each survivor's gaps.
+
+    No id is removed and no usable value is overwritten. The dimension is replaced only if checks
+    confirm that, and the one before stays as a version. The audit lists what was done.
+    """
+    decisions, registry = workspace.inputs.read_all("identity_decisions", "people_registry")
+    people, before = workspace.identities.unresolved(), workspace.backed_up("dim_player")
+    staged = workspace.store.stage("dim_player", survivorship.apply_to_dimension(before, people, decisions, registry))
+    enforce(survivorship.dimension_faults(before, staged.rows))
+    audit = workspace.store.write("dimension_decision_audit", survivorship.decision_audit(before, staged.rows), "csv")
+    after = workspace.store.publish(staged).rows
+    return JobResult(after, reports={"changes": lambda: counts_by(audit, "change", "column_name")})
+
+
+def assign_match_namesakes(workspace: Workspace) -> JobResult:
+    """Store, for review, which namesake probably played under each ambiguous name. No identity is changed."""
+    tables = "ball_by_ball", "dim_match", "match_people", "identity_decisions"
+    balls, matches, people, decisions = workspace.inputs.read_all(*tables)
+    candidates = materialize(links.crosswalk_candidates(people, decisions))
+    proposals = namesakes.assign_namesakes(facts.team_sheets(balls, matches), candidates)
+    stored = workspace.store.write("namesake_proposals", proposals, "csv")
+    return JobResult(stored, reports={"statuses": lambda: counts_by(stored, "status")})
 
 
 def propose_canonical_ids(workspace: Workspace) -> JobResult:

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorebook.operators import corrections, links
+from scorebook.operators import corrections
 from scorebook.operators.checks import dangling
 from scorebook.operators.joins import stack
 from scorebook.operators.profiling import counts_by
+from scorebook.plans.identity_map import MERGED_PEOPLE
 from scorebook.plans.ingestion import QUARANTINE, inbox_fingerprint
-from scorebook.plans.workspace import RESOLVED_MAP, JobResult, Workspace
+from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources import documents
 from scorebook.sources.inbox import raw_folder, read_inbox
@@ -22,7 +24,6 @@ from scorebook.sources.shelves import read_shelves, shelves_of, stage_shelves
 from scorebook.sources.store import Version
 
 MERGED_FILES = "merged_files"
-MERGED_PEOPLE = "merged_people"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class _News:
 
 def preview_match_corrections(workspace: Workspace) -> JobResult:
     """Store, ball by ball, what merging the documents would change in the stored matches. Nothing is merged."""
-    received = materialize(_news(workspace, "innings").documents)
+    received = unmerged_documents(workspace, "innings")
     balls = workspace.maintained("ball_by_ball")
     stored_ids = _stored_ids(workspace.inputs.read_optional("dim_match"), balls)
     replaced = received.join(stored_ids, "match_id", "left_semi")
@@ -49,9 +50,11 @@ def upsert_match_corrections(workspace: Workspace, *, skip_linking: bool = False
     """Merge the documents into the stored ``dim_match`` and ``ball_by_ball``, replacing whole matches.
 
     A document stands for all of its match, so deliveries that it no longer has are withdrawn. After
-    the first merge only the shelves of the changed matches are rewritten. Where ``match_people`` and
-    ``dim_player`` are at hand the documents' people are linked to players too, unless ``skip_linking``.
-    A resolved identity map is not touched; ``update_identity_map`` brings that up to date.
+    the first merge only the shelves of the changed matches are rewritten. Where ``match_people`` is at
+    hand the identity map is stored anew with the documents' people, unless ``skip_linking``.
+
+    A match with a document, whether of this merge or an earlier one, counts as ``replaced`` if the
+    tables had it when the job began, and else as ``inserted``.
     """
     store = workspace.store
     news, matches, balls = workspace.side_by_side(
@@ -66,7 +69,7 @@ def upsert_match_corrections(workspace: Workspace, *, skip_linking: bool = False
     if not (seen and received.isEmpty()):
         added = materialize(corrections.continue_log(documents.deliveries(received), last_seq))
         new_matches = documents.matches(received).drop("file_no")
-        people = _document_people(workspace, received)
+        people = document_people(workspace, received)
         *staged, count = workspace.side_by_side(
             partial(_stage_deliveries, workspace, balls, received, added),
             partial(store.stage, "dim_match", stack([corrections.untouched(matches, received), new_matches])),
@@ -76,8 +79,8 @@ def upsert_match_corrections(workspace: Workspace, *, skip_linking: bool = False
         last_seq += count
         for version in staged:
             store.publish(version)
-        if not skip_linking and workspace.received.find("match_people") and workspace.inputs.find("dim_player"):
-            _store_linked_people(workspace, store.read(MERGED_PEOPLE))
+        if not skip_linking and workspace.received.find("match_people"):
+            workspace.identities.publish()
     # The record of the files goes last, so a merge that stops earlier is done again, with the same numbers.
     if not (seen and seen.labels["inbox"] == news.inbox):
         _add_to_quarantine(workspace, documents.unreadable_files(news.judged))
@@ -85,7 +88,7 @@ def upsert_match_corrections(workspace: Workspace, *, skip_linking: bool = False
         store.write(MERGED_FILES, files, inbox=news.inbox, last_seq=last_seq)
 
     merged = store.read("dim_match"), store.read("ball_by_ball")
-    outcome = corrections.merge_outcome(_stored_ids(matches, balls), received, *merged)
+    outcome = corrections.merge_outcome(_stored_ids(matches, balls), merged_documents(workspace), *merged)
     return JobResult(
         outcome,
         reports={
@@ -102,9 +105,8 @@ def update_identity_map(workspace: Workspace) -> JobResult:
     anew from that input, so a decision that is withdrawn is undone. The dimension is not changed.
     """
     players, decisions = workspace.inputs.read_all("dim_player", "identity_decisions")
-    landed = materialize(_document_people(workspace, _news(workspace, "info").documents))
-    resolved = links.resolve_people(_store_linked_people(workspace, landed), decisions)
-    stored = workspace.publish_unique(RESOLVED_MAP, resolved, links.MAP_KEY)
+    workspace.identities.land(document_people(workspace, _news(workspace, "info").documents))
+    stored = workspace.identities.publish("all")
     return JobResult(
         stored,
         reports={
@@ -114,6 +116,32 @@ def update_identity_map(workspace: Workspace) -> JobResult:
     )
 
 
+def shelved_deliveries(workspace: Workspace) -> Version:
+    """The stored deliveries, which are put on shelves first if they are not there yet."""
+    current = workspace.store.latest("ball_by_ball")
+    if current and "shelves" in current.labels:
+        return current
+    balls = workspace.maintained("ball_by_ball")
+    return workspace.store.publish(stage_shelves(workspace.store, "ball_by_ball", None, balls, emptied=()))
+
+
+def merged_documents(workspace: Workspace) -> DataFrame | None:
+    """The file and ``digest`` of the document that each merged match comes from; None before the first merge."""
+    seen = workspace.store.latest(MERGED_FILES)
+    return seen and documents.latest_versions(seen.rows)
+
+
+def unmerged_documents(workspace: Workspace, *parts: str) -> DataFrame:
+    """The given parts of the documents that the next merge would apply."""
+    return materialize(_news(workspace, *parts).documents)
+
+
+def document_people(workspace: Workspace, received: DataFrame) -> DataFrame:
+    """Who the latest document of each match lists, whether it is merged already or just ``received``."""
+    listed, merged = documents.listed_people(received), workspace.store.latest(MERGED_PEOPLE)
+    return stack([corrections.untouched(merged.rows, received), listed]) if merged else listed
+
+
 def _news(workspace: Workspace, *parts: str) -> _News:
     # The fingerprint comes first, so that a file arriving in between is never taken for merged.
     inbox = inbox_fingerprint(workspace)
@@ -121,9 +149,12 @@ def _news(workspace: Workspace, *parts: str) -> _News:
     if seen and seen.labels["inbox"] == inbox:
         files = files.limit(0)
     elif seen:
+        same_file = ["match_id", "modified_at", "digest", "file_no"]
+        if raw_folder(workspace.inputs):
+            # The files of a folder are numbered anew on every run, yet the new ones came after all that were seen.
+            last_file_no = seen.rows.selectExpr("coalesce(max(file_no), 0)").first()[0]
+            files, same_file = files.withColumn("file_no", F.col("file_no") + last_file_no), same_file[:-1]
         listed = documents.match_files(files).selectExpr("*", f"{documents.DIGEST} AS digest")
-        # The files of a folder are numbered anew on every run.
-        same_file = ["match_id", "modified_at", "digest", *([] if raw_folder(workspace.inputs) else ["file_no"])]
         unseen = materialize(listed.join(seen.rows, same_file, "left_anti").select("file_no"))
         files = files.join(unseen, "file_no", "left_semi")
 
@@ -146,18 +177,7 @@ def _stage_deliveries(workspace: Workspace, balls: DataFrame, received: DataFram
     if current and "shelves" in current.labels:
         balls = read_shelves(current, touched)
     merged = stack([corrections.untouched(balls, received), added])
-    return stage_shelves(workspace.store, "ball_by_ball", merged, emptied=touched)
-
-
-def _document_people(workspace: Workspace, received: DataFrame) -> DataFrame:
-    """Who the latest document of each match lists, whether it is merged already or just ``received``."""
-    listed, merged = documents.listed_people(received), workspace.store.latest(MERGED_PEOPLE)
-    return stack([corrections.untouched(merged.rows, received), listed]) if merged else listed
-
-
-def _store_linked_people(workspace: Workspace, landed: DataFrame) -> DataFrame:
-    people, players = workspace.received.read("match_people"), workspace.inputs.read("dim_player")
-    return workspace.store.write("match_people", links.with_landed_people(people, landed, players))
+    return stage_shelves(workspace.store, "ball_by_ball", current, merged, emptied=touched)
 
 
 def _add_to_quarantine(workspace: Workspace, unreadable: DataFrame) -> None:

@@ -8,6 +8,7 @@ from typing import Self, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators.checks import enforce, repeated_keys
+from scorebook.plans.identity_map import IdentityMap
 from scorebook.session import scratch_folder, side_by_side
 from scorebook.sources.formats import Format
 from scorebook.sources.store import TableStore
@@ -17,8 +18,6 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
-RESOLVED_MAP = "match_people_resolved"
-
 
 @dataclass(frozen=True)
 class JobResult:
@@ -36,7 +35,7 @@ class Workspace:
     """The input tables at ``source`` and the store at ``target``. Input files are never changed.
 
     Once a job has stored its own version of an input, such as the enriched dimension or the
-    corrected deliveries, ``inputs`` reads that one, and the resolved identity map takes the place of
+    corrected deliveries, ``inputs`` reads that one, and the current identity map takes the place of
     ``match_people``. ``received`` only ever reads the source.
     """
 
@@ -44,8 +43,9 @@ class Workspace:
         self.spark = spark
         self.store = TableStore(spark, target)
         self.received = Tables(spark, source)
-        folders, successors = (target, *self.received.places.folders), {"match_people": RESOLVED_MAP}
-        self.inputs = Tables(spark, replace(self.received.places, folders=folders, successors=successors))
+        places = replace(self.received.places, folders=(target, *self.received.places.folders))
+        self.identities = IdentityMap(self.store, self.received, Tables(spark, places))
+        self.inputs = Tables(spark, replace(places, successors={"match_people": self.identities.locate}))
 
     @classmethod
     def temporary(cls, spark: SparkSession, source: Source) -> Self:

@@ -48,6 +48,16 @@ def precheck_built_tables(spark: SparkSession, source: Source) -> DataFrame:
     return jobs.precheck_built_tables(workspace).rows
 
 
+def apply_decisions_to_dimension(spark: SparkSession, source: Source) -> DataFrame:
+    """The player dimension with split-off players added, duplicate ids retired and the survivors' gaps filled."""
+    return jobs.apply_decisions_to_dimension(Workspace.temporary(spark, source)).rows
+
+
+def assign_match_namesakes(spark: SparkSession, source: Source) -> DataFrame:
+    """For each ambiguous name of a team in a match, the namesake who best fits that team, if just one does."""
+    return jobs.assign_match_namesakes(Workspace.temporary(spark, source)).rows
+
+
 def propose_canonical_ids(spark: SparkSession, source: Source) -> DataFrame:
     """One proposed player id for each person who is stored under several."""
     return jobs.propose_canonical_ids(Workspace.temporary(spark, source)).rows

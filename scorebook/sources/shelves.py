@@ -1,4 +1,4 @@
-"""Large tables of balls, partitioned by match so that a change to a few matches rewrites little.
+"""Large tables, partitioned by match or by player so that a change to a few of them rewrites little.
 
     <root>/<table>/v000001/shelf=7/part-*.parquet
                           /shelf=8/part-*.parquet
@@ -18,13 +18,20 @@ from scorebook.sources.store import TableStore, Version
 # Matches that are played or corrected together have neighbouring ids, so a run of ids shares a shelf.
 MATCHES_PER_RUN = 1024
 SHELVES = 1024
-SHELF = f"pmod(coalesce(match_id, 0) div {MATCHES_PER_RUN}, {SHELVES})"
 MAX_FOLDERS_PER_SHELF = 16
 
 
-def shelves_of(rows: DataFrame) -> list[int]:
-    """The shelves that the matches of ``rows`` belong on; there are at most :data:`SHELVES`."""
-    return rows.selectExpr(f"collect_set({SHELF})").first()[0]
+def shelf_by(id_column: str) -> str:
+    """The expression that gives a row its shelf by a numeric id."""
+    return f"pmod(coalesce({id_column}, 0) div {MATCHES_PER_RUN}, {SHELVES})"
+
+
+SHELF = shelf_by("match_id")
+
+
+def shelves_of(rows: DataFrame, shelf: str = SHELF) -> list[int]:
+    """The shelves that ``rows`` belong on; there are at most :data:`SHELVES`."""
+    return rows.selectExpr(f"collect_set({shelf})").first()[0]
 
 
 def read_shelves(version: Version, shelves: Collection[int]) -> DataFrame:
@@ -33,12 +40,13 @@ def read_shelves(version: Version, shelves: Collection[int]) -> DataFrame:
     return replace(version, labels={"shelves": folders}).rows if folders else version.rows.limit(0)
 
 
-def stage_shelves(store: TableStore, table: str, rows: DataFrame, emptied: Collection[int] = ()) -> Version:
-    """Stage the current version without the ``emptied`` shelves, plus ``rows``. Only those are written."""
-    current = store.latest(table)
-    held = current.labels.get("shelves", ()) if current else ()
+def stage_shelves(
+    store: TableStore, table: str, base: Version | None, rows: DataFrame, emptied: Collection[int], shelf: str = SHELF
+) -> Version:
+    """Stage the ``base`` version without the ``emptied`` shelves, plus ``rows``. Only those are written."""
+    held = base.labels.get("shelves", ()) if base else ()
     kept = [folder for folder in held if _shelf(folder) not in emptied]
-    shelved = rows.selectExpr("*", f"{SHELF} AS shelf").hint("rebalance", "shelf")
+    shelved = rows.selectExpr("*", f"{shelf} AS shelf").hint("rebalance", "shelf")
     version = store.stage(table, shelved, partition_by=["shelf"])
     names = Files(store.spark, version.path).names_in(version.path)
     written = [f"{version.name}/{name}" for name in sorted(names) if name.startswith("shelf=")]
@@ -52,7 +60,7 @@ def append_to_shelves(store: TableStore, table: str, rows: DataFrame) -> Version
     crowded = [shelf for shelf, count in folders.items() if count >= MAX_FOLDERS_PER_SHELF]
     if crowded:
         rows = rows.unionByName(read_shelves(current, crowded))
-    version = store.publish(stage_shelves(store, table, rows, emptied=crowded))
+    version = store.publish(stage_shelves(store, table, current, rows, emptied=crowded))
     store.discard_own(table, keep={version.name, *(folder.partition("/")[0] for folder in version.labels["shelves"])})
     return version
 

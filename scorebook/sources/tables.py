@@ -1,7 +1,7 @@
 """Finding input tables and reading them by their declared schemas."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import product
@@ -43,13 +43,13 @@ class Places:
     """Where to look for tables: at their own ``paths`` if they have one, or else in ``folders``, in order.
 
     In a path, ``<stored table>/<column>=<value>`` stands for that partition of the current version.
-    ``successors`` names the table that is read in place of another once it exists. The CSV files of
+    Each of the ``successors`` finds what is read in place of a table, if anything. The CSV files of
     the ``splittable`` tables have one record on each line, which lets many tasks share a file.
     """
 
     folders: tuple[str, ...]
     paths: Mapping[str, str] = field(default_factory=dict)
-    successors: Mapping[str, str] = field(default_factory=dict)
+    successors: Mapping[str, Callable[[], Location | None]] = field(default_factory=dict)
     splittable: Collection[str] = ()
 
 
@@ -71,7 +71,7 @@ class Tables:
 
     def find(self, table: str) -> Location | None:
         """Where the table is, or None if it is absent."""
-        if table in self.places.successors and (successor := self.find(self.places.successors[table])):
+        if table in self.places.successors and (successor := self.places.successors[table]()):
             return successor
         if table in self.places.paths:
             return self._at(self.places.paths[table].rstrip("/"))

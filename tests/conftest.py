@@ -42,6 +42,12 @@ def awkward_folder(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(params=["ordinary", "awkward"])
+def any_folder(request, data_folder, awkward_folder) -> Path:
+    """Each of the two sets of input tables in turn."""
+    return awkward_folder if request.param == "awkward" else data_folder / "sf0.01"
+
+
 @pytest.fixture
 def frame(spark):
     """Makes an input table from dictionaries; columns that they leave out are null."""

@@ -1,6 +1,9 @@
 """Jobs that follow one another in one store, and merges that follow earlier merges."""
 
+import os
 from collections import Counter
+from functools import partial
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -8,7 +11,8 @@ import pytest
 from scorebook.errors import CheckFailed
 from scorebook.operators import players
 from scorebook.plans import facts, identity, ingestion, merging, model
-from scorebook.plans.workspace import RESOLVED_MAP, Workspace
+from scorebook.plans.identity_map import RESOLVED_MAP
+from scorebook.plans.workspace import Workspace
 from scorebook.session import side_by_side
 from scorebook.sources import documents
 from scorebook.sources.releases import read_release
@@ -19,6 +23,7 @@ from tests.test_jobs import PEOPLE, fail, versions
 
 FAR = 5 * MATCHES_PER_RUN
 SPLIT = [{"source_order": 1, "person_uuid": "u-ada", "action": "CREATE_NEW_ID", "new_player_id": 8}]
+JOIN = [{"source_order": 2, "person_uuid": "u-bo", "action": "USE_CANONICAL_ID", "new_player_id": 9}]
 
 
 @pytest.fixture
@@ -57,6 +62,56 @@ def test_splits_alone_reach_the_facts_and_can_be_withdrawn(space, workspace):
         assert rows_of(facts.build_fact_batting(space).rows, "player_id") == [(player_id,)]
 
 
+def linked(space: Workspace) -> list[tuple]:
+    """The match and player of each batting line, and then of each bowling line."""
+    built = facts.build_fact_batting(space), facts.build_fact_bowling(space)
+    return [line for fact in built for line in rows_of(fact.rows, "match_id", "player_id")]
+
+
+def test_any_order_of_split_merge_and_update_gives_the_same_facts(spark, space, workspace, tmp_path):
+    source = workspace(identity_decisions=SPLIT + JOIN).received.places
+    steps = identity.apply_identity_splits, merging.upsert_match_corrections, merging.update_identity_map
+
+    def facts_after(number: int, order: tuple) -> list[tuple]:
+        own = Workspace(spark, source, str(tmp_path / str(number)))
+        for step in order:
+            step(own)
+        return linked(own)
+
+    runs = (partial(facts_after, *case) for case in enumerate(permutations(steps)))
+    assert side_by_side(spark, *runs) == [[(1, 8), (FAR, 8), (1, 9), (FAR, 9)]] * 6
+
+
+def test_a_stored_map_hides_neither_a_later_match_nor_a_later_decision(space, workspace):
+    identity.apply_identity_splits(space)
+    merging.upsert_match_corrections(space, skip_linking=True)
+    assert linked(space) == [(1, 8), (FAR, 8), (1, 2), (FAR, 2)]
+    withdrawn = workspace(identity_decisions=JOIN)
+    assert {player_id for _, player_id in linked(withdrawn)} == {1, 2} and versions(space.store, RESOLVED_MAP) == 1
+
+
+def test_splits_and_a_rebuild_report_their_own_changes_after_an_update_of_the_map(space, workspace):
+    merging.update_identity_map(workspace(identity_decisions=SPLIT + JOIN))
+    split = identity.apply_identity_splits(space).rows.where("match_id = 1")
+    assert rows_of(split, "old_player_id", "final_player_id") == [(1, 8), (2, 2)]
+    assert rows_of(facts.rebuild_after_identity_splits(space).rows, "player_id") == [(1,), (2,), (8,), (9,)]
+
+
+def test_a_tied_correction_in_a_new_folder_wins_and_a_rerun_still_names_it(spark, space, tmp_path):
+    def merge(folder: str, **bodies: str) -> list[tuple]:
+        for name, body in bodies.items():
+            path = tmp_path / folder / name / "1.json"
+            path.parent.mkdir(parents=True)
+            path.write_text(body)
+            os.utime(path, (1000, 1000))
+        places = Places(space.received.places.folders, {"landing_files": str(tmp_path / folder)})
+        merged = merging.upsert_match_corrections(Workspace(spark, places, space.store.root), skip_linking=True)
+        return rows_of(merged.rows, "action", "runs")
+
+    assert merge("first", a=document(2), b=document(1)) == [("replaced", 1)]
+    assert merge("second", c=document(6)) == merge("second") == [("replaced", 6)]
+
+
 def test_a_refresh_survives_a_stop_and_follows_new_documents_and_decisions(space, workspace, monkeypatch):
     result = model.refresh_model(space)
     figures = result.rows.selectExpr("player_id", "string(last_match_date)", "extras_conceded", "wides_conceded")
@@ -96,7 +151,7 @@ def test_a_correction_rewrites_only_its_shelf_and_an_older_document_nothing(spac
 
     # The second file is deliberately broken.
     stale = workspace(landing_files=inbox((f"{FAR}.json", 6, document(2)), ("1.json", 9, "{")))
-    assert rows_of(merging.upsert_match_corrections(stale).rows, "action") == [("kept",)] * 2
+    assert rows_of(merging.upsert_match_corrections(stale).rows, "action") == [("kept",), ("replaced",)]
     assert log(stale) == [(1, 1, 4), (2, 1, 2), (4, FAR, 6), (5, FAR, 6)] and versions(stale.store, "ball_by_ball") == 2
 
     merging.upsert_match_corrections(workspace(landing_files=inbox(("1.json", 9, "{}"), (f"{FAR}.json", 9, "{}"))))
