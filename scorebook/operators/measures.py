@@ -1,6 +1,6 @@
 """The dashboard's measures: precomputed for every grain, answered for one selection, or estimated."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from scorebook.functions.sql import labels_where, named, totals
 from scorebook.operators import records, teams
 from scorebook.operators.facts import innings_context, with_match
 from scorebook.operators.joins import look_up
-from scorebook.operators.links import with_player_id
+from scorebook.operators.links import match_links, with_player_id
 from scorebook.operators.players import BIG_SCORES
 
 HAULS = {"four_wickets": "count_if(wickets = 4)", "five_wickets": "count_if(wickets >= 5)"}
@@ -26,6 +26,10 @@ _BOWLING_RATES = (
 SKETCH_BITS = 14
 # An estimated quantile is off by at most this fraction of the rows, inverted.
 QUANTILE_ACCURACY = 2_000
+# So many match ids make a hash table of about 100 MB.
+MAX_BROADCAST_MATCHES = 2_000_000
+
+Filter = Callable[[DataFrame], DataFrame]
 
 
 def _grain(**dimensions: str) -> str:
@@ -88,9 +92,9 @@ class Selection:
         """The deliveries of the selected teams and matches; both filters reach the scan."""
         return _allowed(balls, batting_team=self.teams, match_id=self.matches)
 
-    def of_links(self, links: DataFrame) -> DataFrame:
+    def links_of(self, people: DataFrame) -> DataFrame:
         """The links of the selected players and matches."""
-        return _allowed(links, player_id=self.players, match_id=self.matches)
+        return _allowed(match_links(people), player_id=self.players, match_id=self.matches)
 
     def of_matches(self, matches: DataFrame) -> DataFrame:
         """The selected matches that have a selected format, tournament and season."""
@@ -101,11 +105,30 @@ class Selection:
             selected = selected.where(year.between(*self.season_years))
         return selected
 
-    def by_match_context(self, rows: DataFrame, matches: DataFrame) -> DataFrame:
-        """The rows whose match has a selected format, tournament and season."""
-        if all(values is None for values in (self.formats, self.tournaments, self.seasons, self.season_years)):
-            return rows
-        return rows.join(self.of_matches(matches).selectExpr("match_id"), "match_id")
+    @property
+    def has_context(self) -> bool:
+        """Whether a format, tournament or season is selected."""
+        return any(values is not None for values in (self.formats, self.tournaments, self.seasons, self.season_years))
+
+    def match_filters(self, matches: DataFrame) -> tuple[Filter, Filter]:
+        """The filter on format, tournament and season as two steps, for before and after the rows are summed."""
+        return _early_or_late(self.of_matches(matches)) if self.has_context else (_unfiltered, _unfiltered)
+
+
+def _early_or_late(chosen: DataFrame) -> tuple[Filter, Filter]:
+    """Only one of the two steps keeps to the ``chosen`` matches, which are counted to decide it.
+
+    Few enough ids are sent to the scans, so that no other match is summed or shuffled. More are
+    joined to the sums, since a join before that would shuffle the deliveries themselves.
+    """
+    ids = chosen.selectExpr("match_id")
+    if ids.count() <= MAX_BROADCAST_MATCHES:
+        return lambda rows: rows.join(F.broadcast(ids), "match_id", "left_semi"), _unfiltered
+    return _unfiltered, lambda rows: rows.join(ids, "match_id")
+
+
+def _unfiltered(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def _allowed(rows: DataFrame, **values_by_column: Sequence | None) -> DataFrame:
@@ -117,45 +140,49 @@ def _allowed(rows: DataFrame, **values_by_column: Sequence | None) -> DataFrame:
 
 def busiest_team(balls: DataFrame, matches: DataFrame, selection: Selection) -> str | None:
     """The team that batted most deliveries in the selected matches, or None if no team did."""
-    batted = selection.of_deliveries(balls).where("batting_team IS NOT NULL")
-    per_match = selection.by_match_context(batted.groupBy("match_id", "batting_team").count(), matches)
+    early, late = selection.match_filters(matches)
+    batted = early(selection.of_deliveries(balls).where("batting_team IS NOT NULL"))
+    per_match = late(batted.groupBy("match_id", "batting_team").count())
     per_team = per_match.groupBy("batting_team").agg(*named(deliveries="sum(count)"))
     busiest = per_team.orderBy(F.desc("deliveries"), "batting_team").first()
     return busiest.batting_team if busiest else None
 
 
-def selected_batting(balls: DataFrame, matches: DataFrame, links: DataFrame, selection: Selection) -> DataFrame:
+def selected_batting(balls: DataFrame, matches: DataFrame, people: DataFrame, selection: Selection) -> DataFrame:
     """The batting measures per linked player and team under a dashboard selection."""
-    lines = selection.by_match_context(records.innings_batting(selection.of_deliveries(balls)), matches)
+    early, late = selection.match_filters(matches)
+    lines = late(records.innings_batting(early(selection.of_deliveries(balls))))
     return (
-        with_player_id(lines, selection.of_links(links), "batter")
+        with_player_id(lines, selection.links_of(early(people)), "batter")
         .groupBy("player_id", *named(team="batting_team"))
         .agg(*named(matches="count(DISTINCT match_id)", **totals("runs", "balls_faced"), **BIG_SCORES))
         .selectExpr("*", f"{rates.STRIKE_RATE} AS strike_rate")
     )
 
 
-def selected_bowling(balls: DataFrame, matches: DataFrame, links: DataFrame, selection: Selection) -> DataFrame:
+def selected_bowling(balls: DataFrame, matches: DataFrame, people: DataFrame, selection: Selection) -> DataFrame:
     """The bowling measures per linked player and the team they bowled for, under a dashboard selection."""
-    balls = _allowed(balls, match_id=selection.matches)
+    early, late = selection.match_filters(matches)
+    balls = early(_allowed(balls, match_id=selection.matches))
     sides = _allowed(innings_context(balls, matches), bowling_team=selection.teams)
-    selected = selection.by_match_context(sides, matches).selectExpr(*INNINGS, "bowling_team AS team")
+    selected = late(sides).selectExpr(*INNINGS, "bowling_team AS team")
     lines = look_up(records.bowler_innings(balls), selected, INNINGS, "inner")
     counts = {"matches": "count(DISTINCT match_id)", **totals("legal_balls", "runs_conceded", "wickets"), **HAULS}
-    linked = with_player_id(lines, selection.of_links(links), "bowler")
+    linked = with_player_id(lines, selection.links_of(early(people)), "bowler")
     return linked.groupBy("player_id", "team").agg(*named(**counts)).selectExpr("*", *_BOWLING_RATES)
 
 
-def selected_teams(balls: DataFrame, matches: DataFrame, links: DataFrame | None, selection: Selection) -> DataFrame:
+def selected_teams(balls: DataFrame, matches: DataFrame, people: DataFrame | None, selection: Selection) -> DataFrame:
     """The team measures over the selected matches.
 
     The team filter chooses the rows and never removes what their opponents batted. The player filter
-    keeps the matches that list a selected player; without it ``links`` is not needed.
+    keeps the matches that list a selected player; without it ``people`` is not needed.
     """
     chosen = selection.of_matches(matches)
     if selection.players is not None:
-        chosen = chosen.join(selection.of_links(links), "match_id", "left_semi")
-    played = teams.team_matches(_allowed(balls, match_id=selection.matches), chosen)
+        chosen = chosen.join(selection.links_of(people), "match_id", "left_semi")
+    early = _early_or_late(chosen)[0] if selection.has_context or selection.players is not None else _unfiltered
+    played = teams.team_matches(early(_allowed(balls, match_id=selection.matches)), chosen)
     return teams.figures_by(_allowed(played, team=selection.teams))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from scorebook.functions import rates, scoring
-from scorebook.functions.sql import named, totals
+from scorebook.functions.sql import named, total, totals
 from scorebook.operators import records
 from scorebook.operators.facts import EXTRAS, PLAYER_MATCH, with_match
 from scorebook.operators.joins import look_up, stack
@@ -30,6 +30,8 @@ CAREER_RATES = (
     f"{rates.ECONOMY} AS economy",
 )
 BIG_SCORES = {"fifties": "count_if(runs BETWEEN 50 AND 99)", "hundreds": "count_if(runs >= 100)"}
+DUEL = ("batter_id", "bowler_id")
+DUEL_RATES = (f"{rates.ratio('runs', 'balls', per=100)} AS strike_rate", f"{rates.BATTING_AVERAGE} AS average")
 
 
 def figures_by(lines: DataFrame, *dimensions: str) -> DataFrame:
@@ -71,28 +73,25 @@ def profile_cards(players: DataFrame, lines: DataFrame) -> DataFrame:
 
 def batter_vs_bowler(balls: DataFrame, links: DataFrame) -> DataFrame:
     """The career record of each linked batter against each linked bowler."""
+    return duel_careers(match_duels(balls, links))
+
+
+def match_duels(balls: DataFrame, links: DataFrame) -> DataFrame:
+    """What a linked batter did against a linked bowler in a match, for each pair of names that they go by."""
     measures = {**records.BATTING, "dismissals": f"count_if({scoring.IS_BOWLERS_WICKET} AND player_out = batter)"}
     duels = balls.groupBy("match_id", "batter", "bowler").agg(*named(**measures))
     linked = with_player_id(with_player_id(duels, links, "batter", "batter_id"), links, "bowler", "bowler_id")
-    careers = linked.groupBy("batter_id", "bowler_id").agg(
-        *named(matches=CAREER_COUNTS["matches"], **totals(*measures))
-    )
-    return careers.selectExpr(
-        "batter_id",
-        "bowler_id",
-        "matches",
-        "balls_faced AS balls",
-        "runs",
-        "fours",
-        "sixes",
-        "dismissals",
-        f"{rates.STRIKE_RATE} AS strike_rate",
-        f"{rates.BATTING_AVERAGE} AS average",
-    )
+    return linked.selectExpr("match_id", *DUEL, *measures)
+
+
+def duel_careers(duels: DataFrame) -> DataFrame:
+    """The :func:`match_duels` summed for each batter and bowler."""
+    sums = {"balls": total("balls_faced"), **totals("runs", "fours", "sixes", "dismissals")}
+    return duels.groupBy(*DUEL).agg(*named(matches=CAREER_COUNTS["matches"], **sums)).selectExpr("*", *DUEL_RATES)
 
 
 def batting_form(
-    lines: DataFrame, matches: DataFrame, span: int = FORM_MATCHES, *, sized_by: DataFrame | None = None
+    lines: DataFrame, matches: DataFrame | None = None, span: int = FORM_MATCHES, *, sized_by: DataFrame | None = None
 ) -> DataFrame:
     """Per player and match batted in: runs, average and strike rate over the last ``span`` matches."""
     form = _form(lines.where("batted"), matches, ("runs", "balls_faced", "dismissals"), span, sized_by)
@@ -108,7 +107,7 @@ def batting_form(
 
 
 def bowling_form(
-    lines: DataFrame, matches: DataFrame, span: int = FORM_MATCHES, *, sized_by: DataFrame | None = None
+    lines: DataFrame, matches: DataFrame | None = None, span: int = FORM_MATCHES, *, sized_by: DataFrame | None = None
 ) -> DataFrame:
     """Per player and match bowled in: wickets, economy and average over the last ``span`` matches."""
     measures = ("legal_balls", "runs_conceded", "wickets")
@@ -124,10 +123,17 @@ def bowling_form(
 
 
 def _form(
-    lines: DataFrame, matches: DataFrame, measures: Sequence[str], span: int, sized_by: DataFrame | None
+    lines: DataFrame, matches: DataFrame | None, measures: Sequence[str], span: int, sized_by: DataFrame | None
 ) -> DataFrame:
-    """Passing the link table as ``sized_by`` finds overlong careers without reading the deliveries twice."""
-    per_match = lines.groupBy(*PLAYER_MATCH).agg(*named(**{name: CAREER_COUNTS[name] for name in measures}))
+    """Lines that have their ``match_date`` need no ``matches``.
+
+    Passing the link table as ``sized_by`` finds overlong careers without reading the deliveries twice.
+    """
+    sums = named(**{name: CAREER_COUNTS[name] for name in measures})
+    if matches is None:
+        per_match = lines.groupBy(*PLAYER_MATCH, "match_date").agg(*sums)
+    else:
+        per_match = with_match(lines.groupBy(*PLAYER_MATCH).agg(*sums), matches, ["match_date"])
     career = Series(
         ["player_id"],
         ["match_date", "match_id"],
@@ -135,7 +141,7 @@ def _form(
         totals={f"form_{name}": name for name in measures},
         span=span,
     )
-    return accumulate(with_match(per_match, matches, ["match_date"]), ["player_id"], career, sized_by=sized_by)
+    return accumulate(per_match, ["player_id"], career, sized_by=sized_by)
 
 
 def appearances(balls: DataFrame) -> DataFrame:

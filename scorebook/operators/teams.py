@@ -20,6 +20,7 @@ TEAM_SCORE = {
     "runs": total("runs_total"),
     "wickets": "count_if(wicket = 1)",
 }
+TEAM_RATES = (f"{rates.STRIKE_RATE} AS strike_rate", f"{rates.ECONOMY} AS economy")
 DATE_SPAN = {"first_date": "min(match_date)", "last_date": "max(match_date)"}
 TRIMMED_TEAMS = (f"{non_blank('team1')} AS team1", f"{non_blank('team2')} AS team2")
 BOTH_SIDES = """inline(array_distinct(array(
@@ -64,10 +65,10 @@ def figures_by(played: DataFrame, *dimensions: str) -> DataFrame:
     """Each team's figures from :func:`team_matches`, overall or per value of ``dimensions``."""
     sums = totals("runs", "balls_faced", "wickets_taken", "runs_conceded", "legal_balls")
     counts = played.groupBy("team", *dimensions).agg(*named(matches="count(*)", **sums))
-    return counts.selectExpr("*", f"{rates.STRIKE_RATE} AS strike_rate", f"{rates.ECONOMY} AS economy")
+    return counts.selectExpr("*", *TEAM_RATES)
 
 
-def head_to_head(played: DataFrame) -> DataFrame:
+def head_to_head(played: DataFrame, *dimensions: str) -> DataFrame:
     """The record of every two teams that have met, from both sides. Wins and losses are in ``results``."""
     measures = {
         "meetings": "count(*)",
@@ -77,7 +78,7 @@ def head_to_head(played: DataFrame) -> DataFrame:
         "wickets_lost": total("wickets_lost"),
         "wickets_taken": total("opponent_wickets"),
     }
-    return played.where("team != opponent").groupBy("team", "opponent").agg(*named(**measures))
+    return played.where("team != opponent").groupBy("team", "opponent", *dimensions).agg(*named(**measures))
 
 
 def recent_matches(played: DataFrame, limit: int = SHORTLIST) -> DataFrame:

@@ -5,12 +5,15 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from scorebook.operators import lookups, measures
+from scorebook.operators import facts, lookups, measures, records, selections
 from scorebook.operators.links import match_links
 from scorebook.operators.profiling import counts_by
 from scorebook.plans.workspace import JobResult, Workspace
+from scorebook.session import materialize
 from scorebook.sources.inbox import read_images
 
+SELECTION_CELLS = "selection_cells"
+
 _ANSWERS = {
     "batting": measures.selected_batting,
     "bowling": measures.selected_bowling,
@@ -74,6 +77,31 @@ def answer_selection(
 ) -> JobResult:
     """Store the batting, bowling or team measures under any mix of the dashboard's six filters."""
     balls, matches = workspace.inputs.read_all("ball_by_ball", "dim_match")
-    links = None if about == "teams" and player_ids is None else match_links(workspace.inputs.read("match_people"))
+    people = None if about == "teams" and player_ids is None else workspace.inputs.read("match_people")
     selection = measures.Selection(player_ids, team_names, formats, tournaments, seasons, match_ids)
-    return JobResult(workspace.store.write(f"selected_{about}", _ANSWERS[about](balls, matches, links, selection)))
+    return JobResult(workspace.store.write(f"selected_{about}", _ANSWERS[about](balls, matches, people, selection)))
+
+
+def build_selection_cells(workspace: Workspace) -> JobResult:
+    """Store the sums from which ``serve_dashboard_selections`` answers. Run it again when the matches change."""
+    balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
+    context, links = workspace.side_by_side(
+        lambda: materialize(facts.innings_context(balls, matches)), lambda: materialize(match_links(people))
+    )
+    batting = facts.fact_batting(records.batter_innings(balls), context, links)
+    bowling = facts.fact_bowling(records.bowler_innings(balls), context, links)
+    summed = selections.selection_cells(batting, bowling)
+    staged = workspace.store.stage(SELECTION_CELLS, summed, partition_by=["level"])
+    cells = workspace.store.publish(staged).rows
+    return JobResult(cells, reports={"levels": lambda: counts_by(cells, "level")})
+
+
+def serve_dashboard_selections(workspace: Workspace) -> JobResult:
+    """Answer every row of the Parquet table ``selections`` from the stored cells, without reading any delivery.
+
+    Its filters are the optional list columns ``player_ids``, ``teams``, ``formats``, ``tournaments``,
+    ``seasons`` and ``match_ids``; its other columns are passed on. No table of the store is changed.
+    """
+    asked = workspace.inputs.read_as_stored("selections")
+    answers = materialize(selections.answer_selections(workspace.store.read(SELECTION_CELLS), asked))
+    return JobResult(answers, reports={"answers": lambda: answers})

@@ -55,7 +55,7 @@ def refresh_model(workspace: Workspace, *, max_rows_per_file: int = SPREADSHEET_
         partial(_match_marts, balls, matches),
     )
     lines = facts.linked_lines(*both_facts)
-    of_players = _player_marts(balls, matches, links, lines, extras=True) | _form_trends(lines, matches)
+    of_players = _player_marts(balls, matches, links, lines, extras=True) | _form_trends(lines)
     tables = {"dim_player": lambda: dimension} | of_matches | of_players
     publish_release(workspace.store, MODEL, tables, max_rows_per_file)
 
@@ -86,7 +86,7 @@ def model_tables(inputs: Tables, *, extras: bool = False) -> Builders:
     links = match_links(people)
     lines = facts.with_opponent(facts.player_innings(balls, links), facts.innings_context(balls, matches))
     lines, of_matches = side_by_side(inputs.spark, partial(materialize, lines), partial(_match_marts, balls, matches))
-    of_players = _player_marts(balls, matches, links, lines, extras=extras) | _form_trends(lines, matches)
+    of_players = _player_marts(balls, matches, links, lines, extras=extras) | _form_trends(lines)
     return {"dim_player": lambda: dimension} | of_matches | of_players
 
 
@@ -112,11 +112,10 @@ def _player_marts(
     }
 
 
-def _form_trends(lines: DataFrame, matches: DataFrame) -> Builders:
-    undated = lines.drop("match_date")
+def _form_trends(lines: DataFrame) -> Builders:
     return {
-        "batting_form_trend": partial(players.batting_form, undated, matches, sized_by=lines),
-        "bowling_form_trend": partial(players.bowling_form, undated, matches, sized_by=lines),
+        "batting_form_trend": partial(players.batting_form, lines, sized_by=lines),
+        "bowling_form_trend": partial(players.bowling_form, lines, sized_by=lines),
     }
 
 

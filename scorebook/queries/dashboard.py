@@ -4,11 +4,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.operators import competitions, lookups, measures
+from scorebook.operators import competitions, lookups, measures, selections
 from scorebook.operators.links import match_links
 from scorebook.operators.measures import Selection
 from scorebook.plans import dashboard as jobs
-from scorebook.plans import model
+from scorebook.plans import marts, model
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.inbox import read_images
 from scorebook.sources.tables import Source, Tables
@@ -42,20 +42,27 @@ def sliced_measures(spark: SparkSession, source: Source, selection: Selection |
     matches of the seasons from 2012 to 2023.
     """
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
-    return measures.selected_batting(balls, matches, match_links(people), selection or _opening_view(balls, matches))
+    return measures.selected_batting(balls, matches, people, selection or _opening_view(balls, matches))
 
 
 def sliced_bowling_measures(spark: SparkSession, source: Source, selection: Selection | None = None) -> DataFrame:
     """The bowling measures per player and the team they bowled for, by default under the same opening view."""
     balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
-    return measures.selected_bowling(balls, matches, match_links(people), selection or _opening_view(balls, matches))
+    return measures.selected_bowling(balls, matches, people, selection or _opening_view(balls, matches))
 
 
 def sliced_team_measures(spark: SparkSession, source: Source, selection: Selection = LIMITED_OVERS) -> DataFrame:
     """The team measures under a selection, by default over the T20 and ODI matches of 2012 to 2023."""
     tables = Tables(spark, source)
-    links = None if selection.players is None else match_links(tables.read("match_people"))
-    return measures.selected_teams(*tables.read_all("ball_by_ball", "dim_match"), links, selection)
+    people = None if selection.players is None else tables.read("match_people")
+    return measures.selected_teams(*tables.read_all("ball_by_ball", "dim_match"), people, selection)
+
+
+def serve_dashboard_selections(spark: SparkSession, source: Source) -> DataFrame:
+    """For every match the measures of itself, its tournament, its teams and its players, from cells summed once."""
+    workspace = Workspace.temporary(spark, source)
+    asked = selections.match_page_selections(*workspace.inputs.read_all("dim_match", "match_people"))
+    return selections.answer_selections(jobs.build_selection_cells(workspace).rows, asked)
 
 
 def approx_distinct_matchups(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,6 +104,11 @@ def refresh_model(spark: SparkSession, source: Source) -> DataFrame:
     return model.refresh_model(Workspace.temporary(spark, source)).rows
 
 
+def update_marts_incrementally(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows that the landed documents and the identity decisions change in marts built from the stored tables."""
+    return marts.update_marts_incrementally(Workspace.temporary(spark, source)).rows
+
+
 def _opening_view(balls: DataFrame, matches: DataFrame) -> Selection:
     team = measures.busiest_team(balls, matches, LIMITED_OVERS)
     return replace(LIMITED_OVERS, teams=[] if team is None else [team])

@@ -131,8 +131,16 @@ def test_namesakes_are_paired_exactly_across_tiles(spark, tmp_path):
     assert_matches_sql(pairs.toArrow(), folder, definition("similar_name_candidates"))
 
 
-def test_a_crowded_name_is_paired_in_full_and_in_many_tasks(spark, configure):
-    configure(MANY_SMALL_PARTITIONS)
+def test_no_task_makes_a_third_of_the_pairs_of_three_thousand_namesakes(spark):
+    columns = "id AS player_id", "'A Arden' AS short_name", "'Norland' AS country", "'' AS key_profile"
+    namesakes = session.materialize(spark.range(3000).selectExpr(*columns))
+    blocked = candidate_pairs(namesakes, spark.range(3000).toDF("person_uuid"), [Clue("'arden'", "'arden'")])
+    for pairs, expected in ((blocked, 3000 * 3000), (similar_names(namesakes), 3000 * 2999 // 2)):
+        shares = [count for _, count in pairs.groupBy(*named(task="spark_partition_id()")).count().collect()]
+        assert sum(shares) == expected and max(shares) < expected / 3
+
+
+def test_a_crowded_name_is_paired_in_full_and_in_many_tasks(spark):
     countries = ["Norland"] * 30 + ["Isles", "Isles", None]
     entries = spark.createDataFrame(list(enumerate(countries)), "person_uuid long, country string")
     asking = spark.createDataFrame(list(enumerate([*countries, "Elsewhere"])), "player_id long, country string")
@@ -169,6 +177,24 @@ def test_a_selection_reaches_the_scans(spark, configure, awkward_folder):
     assert "EqualTo(batting_team,Reds)" in plan and "EqualTo(format,T20)" in plan
 
 
+@pytest.mark.parametrize(
+    "query", [dashboard.sliced_measures, dashboard.sliced_bowling_measures, dashboard.sliced_team_measures]
+)
+def test_the_chosen_matches_filter_every_scan_before_its_shuffle(spark, monkeypatch, awkward_folder, query):
+    def unfiltered_scans(step, is_filtered: bool = False) -> int:
+        name, children = step.simpleString(100), step.children()
+        if name.startswith("FileScan"):
+            return int(not is_filtered and "dim_match" not in step.relation().inputFiles()[0])
+        is_filtered = is_filtered and not name.startswith("Exchange") or bool(re.match("Broadcast.*LeftSemi", name))
+        return sum(unfiltered_scans(children.apply(number), is_filtered) for number in range(children.size()))
+
+    assert unfiltered_scans(query(spark, str(awkward_folder))._jdf.queryExecution().executedPlan().initialPlan()) == 0
+    monkeypatch.setattr(measures, "MAX_BROADCAST_MATCHES", 0)
+    too_many = query(spark, str(awkward_folder))
+    assert unfiltered_scans(too_many._jdf.queryExecution().executedPlan().initialPlan()) > 0
+    assert_matches_sql(too_many.toArrow(), awkward_folder, definition(query.__name__))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = session.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
