@@ -71,7 +71,8 @@ class Series:
 
     The order must leave no ties. ``position`` names a column that numbers the rows from 1.
     ``totals`` maps new columns to never-null whole-number expressions, summed from the group's
-    first row, or over the last ``span`` rows only.
+    first row, or over the last ``span`` rows only. ``highest`` maps new columns to expressions whose
+    greatest non-null value from the group's first row on is wanted.
     """
 
     group: Sequence[str]
@@ -79,6 +80,7 @@ class Series:
     position: str | None = None
     totals: Mapping[str, str] = field(default_factory=dict)
     span: int | None = None
+    highest: Mapping[str, str] = field(default_factory=dict)
 
 
 def accumulate(
@@ -110,7 +112,8 @@ def accumulate_in_windows(rows: DataFrame, series: Series) -> DataFrame:
     frame = f"ROWS {series.span - 1 if series.span else 'UNBOUNDED'} PRECEDING"
     position = [f"bigint(row_number() OVER ({window})) AS {series.position}"] if series.position else []
     sums = [f"sum({step}) OVER ({window} {frame}) AS {name}" for name, step in series.totals.items()]
-    return rows.selectExpr("*", *position, *sums)
+    peaks = [f"max({of}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}" for name, of in series.highest.items()]
+    return rows.selectExpr("*", *position, *sums, *peaks)
 
 
 def accumulate_in_slices(rows: DataFrame, series: Series) -> DataFrame:
@@ -126,14 +129,15 @@ def accumulate_in_slices(rows: DataFrame, series: Series) -> DataFrame:
     sliced = materialize(ranges.selectExpr("*", _group_key(series.group), "spark_partition_id() AS _slice"))
 
     earlier = "PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    slice_sums = sliced.groupBy("_group", "_slice").agg(*named(**{n: f"sum({s})" for n, s in steps.items()}))
-    starts = slice_sums.selectExpr(
-        "_group", "_slice", *(f"coalesce(sum({name}) OVER ({earlier}), 0) AS {name}_start" for name in steps)
-    )
+    summaries = {n: f"sum({s})" for n, s in steps.items()} | {n: f"max({of})" for n, of in series.highest.items()}
+    carried = [f"coalesce(sum({name}) OVER ({earlier}), 0) AS {name}_start" for name in steps]
+    carried += [f"max({name}) OVER ({earlier}) AS {name}_start" for name in series.highest]
+    starts = sliced.groupBy("_group", "_slice").agg(*named(**summaries)).selectExpr("_group", "_slice", *carried)
+
     so_far = f"{_window(('_group', '_slice'), series.order)} ROWS UNBOUNDED PRECEDING"
-    running = sliced.join(starts, ["_group", "_slice"]).selectExpr(
-        "_group", *rows.columns, *(f"{n}_start + sum({s}) OVER ({so_far}) AS {n}" for n, s in steps.items())
-    )
+    results = [f"{n}_start + sum({s}) OVER ({so_far}) AS {n}" for n, s in steps.items()]
+    results += [f"greatest({n}_start, max({of}) OVER ({so_far})) AS {n}" for n, of in series.highest.items()]
+    running = sliced.join(starts, ["_group", "_slice"]).selectExpr("_group", *rows.columns, *results)
     if series.span:
         running = _last_rows_only(running, position, list(series.totals), series.span)
     return running.drop("_group", "_position")

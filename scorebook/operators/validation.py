@@ -191,33 +191,39 @@ def invalid_metadata(players: DataFrame) -> DataFrame:
     return judged.selectExpr("player_id", as_rows(list(offences), "rule")).where("value IS NOT NULL")
 
 
-def source_disagreements(players: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The attributes on which a player's own row and each provider's latest profile do not all agree."""
+def source_claims(players: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each cleaned ``value`` that a ``source`` gives for a player's ``attribute``.
+
+    The sources are each provider's latest profile and, with a null name, the player's own row.
+    """
     key = f"{outside_id('key_profile')} AS profile_id"
     fetches = profiles.selectExpr("*", key).where("profile_id IS NOT NULL")
     latest = first_per_key(fetches, ["profile_id", "provider"], ["fetched_at DESC NULLS LAST", "source_order DESC"])
     offered = players.selectExpr("player_id", key).join(latest, "profile_id")
     claims = stack(
         [
-            players.selectExpr("player_id", "true AS own", *PROFILE_ATTRIBUTES),
-            offered.selectExpr("player_id", "false AS own", *PROFILE_ATTRIBUTES),
+            players.selectExpr("player_id", *PROFILE_ATTRIBUTES),
+            offered.selectExpr("player_id", "coalesce(provider, '') AS source", *PROFILE_ATTRIBUTES),
         ]
     )
+    return (
+        claims.selectExpr("player_id", "source", as_rows(PROFILE_ATTRIBUTES, "attribute"))
+        .selectExpr("player_id", "attribute", "source", f"lower({squeezed('value')}) AS value")
+        .where(f"NOT {MISSING_ANYWHERE.matches('value')}")
+    )
+
+
+def source_disagreements(players: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The attributes on which a player's own row and each provider's latest profile do not all agree."""
     # A group holds one value per provider, however often they were fetched.
     comparison = {
         "sources": "count(*)",
         "distinct_values": "bigint(size(collect_set(value)))",
         "value_list": sorted_list("value"),
-        "own_value": "max(if(own, value, NULL))",
+        "own_value": "max(if(source IS NULL, value, NULL))",
     }
-    return (
-        claims.selectExpr("player_id", "own", as_rows(PROFILE_ATTRIBUTES, "attribute"))
-        .selectExpr("player_id", "own", "attribute", f"lower({squeezed('value')}) AS value")
-        .where(f"NOT {MISSING_ANYWHERE.matches('value')}")
-        .groupBy("player_id", "attribute")
-        .agg(*named(**comparison))
-        .where("distinct_values > 1")
-    )
+    compared = source_claims(players, profiles).groupBy("player_id", "attribute").agg(*named(**comparison))
+    return compared.where("distinct_values > 1")
 
 
 def unresolved_names(balls: DataFrame, people: DataFrame, players: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.learning import jobs as learning
 from scorebook.operators import cleaning, roles, styles
 from scorebook.plans import enrichment as jobs
+from scorebook.plans import profiles
 from scorebook.plans.ingestion import conform_delivery_exports
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.exports import in_arrival_order
@@ -110,3 +111,13 @@ def trace_dimension_changes(spark: SparkSession, source: Source) -> DataFrame:
 def learn_player_roles(spark: SparkSession, source: Source) -> DataFrame:
     """A role for everybody who has played, learnt from the players whose role is known."""
     return learning.learn_player_roles(Workspace.temporary(spark, source)).rows
+
+
+def build_profile_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Each linked player of each match with the version of their fetched profile that was known on that day."""
+    return profiles.build_profile_history(Workspace.temporary(spark, source)).rows
+
+
+def estimate_source_reliability(spark: SparkSession, source: Source) -> DataFrame:
+    """Every value that a provider or the dimension claims, with its source's reliability and the belief in it."""
+    return profiles.estimate_source_reliability(Workspace.temporary(spark, source)).rows

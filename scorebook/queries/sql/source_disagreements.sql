@@ -1,18 +1,5 @@
-WITH sources AS (
-    SELECT player_id, true AS own, full_name, role, batting_style, bowling_style, date_of_birth FROM dim_player
-    UNION ALL
-    SELECT player_id, false, full_name, role, batting_style, bowling_style, date_of_birth
-    FROM (SELECT player_id, $profile_id AS own_id FROM dim_player) JOIN provider_profiles ON own_id = $profile_id
-    QUALIFY row_number() OVER (PARTITION BY player_id, provider ORDER BY fetched_at DESC NULLS LAST,
-        source_order DESC) = 1
-),
-claims AS (
-    SELECT player_id, own, attribute, lower(trim(regexp_replace(text, '[' || $space || ']+', ' ', 'g'))) AS claim
-    FROM sources UNPIVOT (text FOR attribute IN (full_name, role, batting_style, bowling_style, date_of_birth))
-)
 SELECT player_id, attribute, count(*) AS sources, count(DISTINCT claim) AS distinct_values,
-       string_agg(DISTINCT claim, ' | ' ORDER BY claim) AS value_list, min(claim) FILTER (own) AS own_value
-FROM claims
-WHERE claim NOT IN $missing_words
+       string_agg(DISTINCT claim, ' | ' ORDER BY claim) AS value_list, min(claim) FILTER (source IS NULL) AS own_value
+FROM ($source_claims)
 GROUP BY ALL
 HAVING distinct_values > 1
