@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.learning import jobs as learning
-from scorebook.operators import competitions, phases, teams
+from scorebook.operators import competitions, facts, phases, renames, teams
 from scorebook.operators.links import match_links
 from scorebook.plans import results
 from scorebook.plans.workspace import Workspace
@@ -87,5 +87,12 @@ def team_top_players(spark: SparkSession, source: Source) -> DataFrame:
     return teams.top_players(balls, matches, match_links(people))
 
 
+def find_renamed_teams(spark: SparkSession, source: Source) -> DataFrame:
+    """Candidates for the list of team aliases: teams whose squad carries on under a name that starts later."""
+    tables = Tables(spark, source)
+    balls, matches, people, lookups = tables.read_all("ball_by_ball", "dim_match", "match_people", "name_lookups")
+    return renames.renamed_teams(matches, facts.team_sheets(balls, matches), match_links(people), lookups)
+
+
 def _team_matches(spark: SparkSession, source: Source) -> DataFrame:
     return teams.team_matches(*Tables(spark, source).read_all("ball_by_ball", "dim_match"))

@@ -70,6 +70,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     for match_id, sides in enumerate(permutations(TEAMS[:3], 2), start=3 * MATCHES):
         _add_completed_match(dice, tables, match_id, sides)
+    # The same people play on under two new names, after all other teams have stopped.
+    _add_completed_match(dice, tables, 4 * MATCHES, ("REDS", " Golds"))
+    tables["dim_match"][-1]["match_date"] = date(2025, 1, 1)
     return tables
 
 
