@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.learning import win_probability
-from scorebook.operators import facts, players, ratings
+from scorebook.operators import change_points, facts, intervals, players, ratings, skyline
 from scorebook.operators.links import match_links
 from scorebook.plans import facts as jobs
 from scorebook.plans.workspace import Workspace
@@ -109,6 +109,25 @@ def bowling_form_trend(spark: SparkSession, source: Source) -> DataFrame:
     return players.bowling_form(facts.player_innings(balls, links), matches, sized_by=links)
 
 
+def career_phases(spark: SparkSession, source: Source) -> DataFrame:
+    """The phases of steady form between the turning points of every batting and bowling career."""
+    balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
+    return change_points.career_phases(facts.player_innings(balls, match_links(people)), matches)
+
+
+def measure_intervals(spark: SparkSession, source: Source) -> DataFrame:
+    """Each player's career averages and rates, with the 95% interval that resampling their matches gives."""
+    balls, people = Tables(spark, source).read_all("ball_by_ball", "match_people")
+    return intervals.measure_intervals(facts.player_innings(balls, match_links(people)))
+
+
+def unbeaten_records(spark: SparkSession, source: Source) -> DataFrame:
+    """The innings and careers of each format that no other beats on all three measures at once."""
+    balls, matches, people = Tables(spark, source).read_all("ball_by_ball", "dim_match", "match_people")
+    lines = facts.player_innings(balls, match_links(people), keep_unlinked=True)
+    return skyline.unbeaten_records(facts.with_match(lines, matches, ["format"]))
+
+
 def player_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's attributes, career totals, best score and best bowling."""
     dimension, balls, people = Tables(spark, source).read_all("dim_player", "ball_by_ball", "match_people")
