@@ -83,7 +83,8 @@ def person_bowling(deliveries: DataFrame, uuids: DataFrame) -> DataFrame:
     return look_up(lines, uuids.withColumnRenamed("name", "bowler"), ["match_id", "bowler"])
 
 
-def person_careers(batting: DataFrame, bowling: DataFrame) -> DataFrame:
-    """Career totals per UUID, so namesakes stay apart and a renamed person stays whole."""
+def person_careers(batting: DataFrame, bowling: DataFrame, *dimensions: str) -> DataFrame:
+    """Totals per UUID and value of ``dimensions``, so namesakes stay apart and a renamed person stays whole."""
     counts = {name: CAREER_COUNTS[name] for name in ("matches", "runs", "balls_faced", "legal_balls", "wickets")}
-    return stack([batting, bowling]).where("person_uuid IS NOT NULL").groupBy("person_uuid").agg(*named(**counts))
+    identified = stack([batting, bowling]).where("person_uuid IS NOT NULL")
+    return identified.groupBy("person_uuid", *dimensions).agg(*named(**counts))

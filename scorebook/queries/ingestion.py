@@ -57,3 +57,8 @@ def stream_innings_scoreboard(spark: SparkSession, source: Source) -> DataFrame:
 def stream_provider_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The best known profile per outside id once all fetches have streamed in."""
     return streams.stream_provider_profiles(Workspace.temporary(spark, source)).rows
+
+
+def stream_tournament_leaders(spark: SparkSession, source: Source) -> DataFrame:
+    """Every tournament's run and wicket standings once all received files have streamed in."""
+    return streams.stream_tournament_leaders(Workspace.temporary(spark, source)).rows

@@ -2,11 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.functions.sql import one_of
 from scorebook.operators.ordering import Series, accumulate_in_slices
 from scorebook.sources.files import Files
 from scorebook.sources.tables import Tables
 
 RECEIVED_FILES = "*.{json,csv}"
+# What tells one state of a file from another without opening it.
+FILE_STATE = ["path", "modificationTime", "length"]
+
+_AS_LANDING_FILES = (
+    "file_no",
+    "substring_index(path, '/', -1) AS file_name",
+    "modificationTime AS modified_at",
+    "make_valid_utf8(string(content)) AS body",
+)
 
 
 def raw_folder(tables: Tables) -> str | None:
@@ -31,12 +41,24 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     files = _with_empty_files(_binary_files(spark, folder, RECEIVED_FILES), folder)
     arrival = Series([], ["modificationTime", "path"], position="file_no")
     numbers = accumulate_in_slices(files.selectExpr("path", "modificationTime"), arrival)
-    return files.join(numbers.drop("modificationTime"), "path").selectExpr(
-        "file_no",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS modified_at",
-        "make_valid_utf8(string(content)) AS body",
-    )
+    return files.join(numbers.drop("modificationTime"), "path").selectExpr(*_AS_LANDING_FILES)
+
+
+def list_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The :data:`FILE_STATE` of the files of :func:`read_text_files`, and the ``uri`` of those with content."""
+    return _with_empty_files(_binary_files(spark, folder, RECEIVED_FILES), folder).select(*FILE_STATE, "uri")
+
+
+def read_listed_files(folder: str, listed: DataFrame) -> DataFrame:
+    """A batch of :func:`list_text_files`, each with a ``file_no``, in the layout of ``landing_files``.
+
+    Their addresses go into the scan, so the batch has to be of bounded size. A file that has been
+    changed or removed since it was listed is left out.
+    """
+    wanted = one_of("_metadata.file_path", listed.selectExpr("collect_list(uri)").first()[0])
+    filled = _binary_files(listed.sparkSession, folder, RECEIVED_FILES).where(wanted).join(listed, FILE_STATE)
+    empty = listed.where("length = 0").selectExpr("*", "X'' AS content")
+    return filled.unionByName(empty).selectExpr(*_AS_LANDING_FILES)
 
 
 def read_images(tables: Tables) -> DataFrame:
@@ -71,14 +93,14 @@ def _listing(files: DataFrame):
 
 
 def _with_empty_files(files: DataFrame, folder: str) -> DataFrame:
-    """``path``, ``modificationTime`` and ``content`` of every listed file. Spark reads no row from an empty one."""
+    """The state, ``content`` and ``uri`` of every listed file. Spark reads no row from an empty one."""
     spark = files.sparkSession
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listing = spark._jsparkSession.createDataset(_listing(files), as_text)
     unread = DataFrame(listing.toDF(), spark).exceptAll(files.selectExpr("input_file_name()"))
-    read = files.selectExpr("path", "modificationTime", "content")
+    read = files.selectExpr(*FILE_STATE, "content", "_metadata.file_path AS uri")
     system = Files(spark, folder)
     if not (empty := [system.describe(uri) for (uri,) in unread.collect()]):
         return read
     described = spark.createDataFrame(empty, "path string, written long")
-    return read.union(described.selectExpr("path", "timestamp_millis(written)", "X''"))
+    return read.union(described.selectExpr("path", "timestamp_millis(written)", "0L", "X''", "NULL"))

@@ -5,6 +5,7 @@ Its checkpoint lies beside its table, so the next start continues where this one
 """
 
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,15 @@ from pyspark.sql.types import StructType
 from scorebook.errors import MissingInput
 from scorebook.functions.scoring import BALL, INNINGS
 from scorebook.plans.workspace import JobResult, Workspace
+from scorebook.session import materialize
 from scorebook.sources import documents
 from scorebook.sources.files import Files
 from scorebook.sources.inbox import raw_folder
-from scorebook.sources.schemas import PROFILE_ATTRIBUTES
+from scorebook.sources.schemas import PROFILE_ATTRIBUTES, TABLES, ddl
 from scorebook.sources.shelves import SHELF, append_to_shelves, read_shelves
 from scorebook.sources.store import TableStore
-from scorebook.streaming import aggregates
+from scorebook.streaming import aggregates, standings
+from scorebook.streaming.folder_watch import take_new_files
 from scorebook.streaming.live_table import LiveTable
 
 REMEMBERED_BALLS = "scoreboard_balls"
@@ -79,6 +82,39 @@ def stream_innings_scoreboard(
     return _result(workspace, table, aggregates.scoreboard(balls).schema)
 
 
+def stream_tournament_leaders(
+    workspace: Workspace, *, every_seconds: int | None = None, max_files_per_batch: int | None = None
+) -> JobResult:
+    """Keep every tournament's run and wicket standings current, withdrawing what a corrected document replaces.
+
+    The documents are the table ``landing_files``, or raw files in a folder, where a correction may
+    be saved over the file that it corrects. Unreadable match files are quarantined.
+    """
+    quarantine = LiveTable(workspace.store, "tournament_quarantine", ["file_name", "modified_at", "body"])
+    taken, store = LiveTable(workspace.store, "tournament_files", ["path"]), quarantine.store
+
+    def take_in(files: DataFrame, batch_id: int) -> None:
+        judged = materialize(documents.judge(files))
+        unreadable = documents.unreadable_files(judged)
+        if not unreadable.isEmpty():
+            quarantine.upsert(unreadable, batch_id)
+        standings.update_standings(store, files, judged)
+
+    # An empty folder is watched for raw files until it turns out to hold the table.
+    while folder := raw_folder(workspace.received):
+        take_new_files(folder, taken, take_in, max_files_per_batch)
+        if not every_seconds:
+            break
+        sleep(every_seconds)
+    else:
+        files = workspace.received.read_stream("landing_files", max_files_per_batch=max_files_per_batch)
+        _run(every_seconds, _into(taken, files, take_in))
+
+    if store.latest(standings.LEADERS) is None:
+        take_in(workspace.spark.createDataFrame([], ddl(TABLES["landing_files"])), 0)
+    return JobResult(store.read(standings.LEADERS))
+
+
 def _whole_innings(batch: DataFrame, store: TableStore) -> DataFrame:
     """Add the batch to the remembered balls, and return all balls of the innings that it touches."""
     remembered = append_to_shelves(store, REMEMBERED_BALLS, batch)
