@@ -1,8 +1,12 @@
 """Made-up languages, documents and insults for the tests, and helpers to look at results."""
 
 import re
+from collections import defaultdict
+from collections.abc import Callable
 from random import Random
+from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +73,14 @@ def plan_of(frame: DataFrame) -> str:
 
 def runs_python(frame: DataFrame) -> bool:
     return bool(_PYTHON.search(plan_of(frame)))
+
+
+def calibrate_by_hand(scored: list[tuple[float, int]], lowest: float, highest: float) -> Callable[[float], float]:
+    """Isotonic regression on a grid of 2,000 steps, as the greatest of the least means over all stretches."""
+    step, labels = (highest - lowest) / 2000, defaultdict(list)
+    for score, label in scored:
+        labels[round(min(max(score, lowest), highest) / step) * step].append(label)
+    grid = sorted(labels)
+    means = {(a, b): fmean(x for at in grid if a <= at <= b for x in labels[at]) for a in grid for b in grid if a <= b}
+    fitted = [max(min(means[a, b] for b in grid if b >= at) for a in grid if a <= at) for at in grid]
+    return lambda score: np.interp(score, grid, fitted)

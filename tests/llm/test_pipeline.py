@@ -21,6 +21,7 @@ def folder(tmp_path_factory) -> str:
     writer, languages = Writer(1), [*SYLLABLES] * 74
     items = [writer.prose(25, language) for language in SYLLABLES]
     texts = [writer.prose(writer.randrange(60, 300), languages[doc_id]) for doc_id in GOOD]
+    texts[-1] = writer.prose(250_000, languages[len(texts) - 1])
     texts += [writer.junk(writer.randrange(60, 300), languages[doc_id]) for doc_id in JUNK]
     texts += [None, "", "1234 5678"]
     texts += [*texts[:3], *(text.replace(" ", "  ", 5) for text in texts[:3])]

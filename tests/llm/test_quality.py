@@ -1,6 +1,7 @@
 """Document statistics by hand, the fit against plain linear algebra, and accuracy on held-out texts."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from scorebook.llm import quality, queries
 from scorebook.llm.corpus import read_table
 from scorebook.llm.quality import fit_quality_model, keep_high_quality, score_quality
 from tests.building import rows_of
-from tests.llm.prose import ODD_TEXTS, Writer, numbered
+from tests.llm.prose import ODD_TEXTS, Writer, calibrate_by_hand, numbered
 
 
 def examples(seed: int, count: int) -> list[tuple[str, int]]:
@@ -98,3 +99,53 @@ def test_held_out_documents_of_the_corpus(spark, data_folder):
     scored = queries.document_quality(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     tested, right = scored.where("held_out").selectExpr("count(*)", "avg(int(predicted = quality))").first()
     assert tested > 80 and right >= 0.96
+
+
+def statistics_by_hand(text: str) -> list[float]:
+    words, lines = text.encode().lower().split(), [line for line in text.split("\n") if line]
+    visible = [character for character in text if character not in " \t\n\v\f\r\x1c\x1d\x1e\x1f"]
+    letters = [character for character in visible if character.isalpha() or not character.isascii()]
+    digits, stops = (sum(character in kind for character in visible) for kind in ("0123456789", ".,;:?'\"()-"))
+    trigrams = list(zip(words, words[1:], words[2:]))
+    per_word = (
+        len(lines),
+        sum(len(word) <= 3 for word in words),
+        len(words) - len(set(words)),
+        max(Counter(words).values(), default=1) - 1,
+        sum(map(bytes.__eq__, words, words[1:])),
+        len(trigrams) - len(set(trigrams)),
+    )
+    return [
+        math.log1p(len(words)),
+        math.log1p(len(visible) / max(len(words), 1)),
+        len(letters) / max(len(visible), 1),
+        sum("A" <= letter <= "Z" for letter in letters) / max(len(letters), 1),
+        *(count / max(len(visible), 1) for count in (digits, stops, len(visible) - len(letters) - digits - stops)),
+        *(count / max(len(words), 1) for count in per_word),
+        (len(lines) - len(set(lines))) / max(len(lines), 1),
+    ]
+
+
+def test_scores_equal_a_ridge_regression_that_is_fitted_anew_without_each_example(spark):
+    # Every seventh label is wrong, so that the calibration has something to pool.
+    rows = [(text, label ^ (number % 7 == 0)) for number, (text, label) in enumerate(examples(7, 60))]
+    known, labels = np.array([statistics_by_hand(text) for text, _ in rows]), np.array([label for _, label in rows])
+    random = np.random.default_rng(0)
+    frequencies = random.normal(size=(14, 24)) / (8 * np.maximum(known.std(axis=0), 0.05))[:, None]
+    phases = random.uniform(0, 2 * math.pi, 24)
+
+    def features(statistics) -> list[float]:
+        return [1, *(math.sqrt(2 / 24) * np.cos(statistics @ frequencies + phases))]
+
+    def ridge(used: np.ndarray) -> np.ndarray:
+        design = np.vstack([*map(features, known[used]), math.sqrt(0.03) * np.eye(25)])
+        return np.linalg.lstsq(design, np.append(labels[used], np.zeros(25)))[0]
+
+    left_out = [features(known[number]) @ ridge(np.arange(60) != number) for number in range(60)]
+    calibrate, weights = calibrate_by_hand(list(zip(left_out, labels)), -0.5, 1.5), ridge(np.arange(60))
+    texts = [*ODD_TEXTS, *(text for text, _ in examples(8, 40))]
+    expected = [calibrate(features(statistics_by_hand(text or "")) @ weights) for text in texts]
+    scored = score_quality(numbered(spark, texts), fit_quality_model(labelled(spark, rows), dimensions=24))
+    assert [row[1:] for row in rows_of(scored, "doc_id", "score", "predicted")] == [
+        (pytest.approx(score, abs=1e-5), int(score >= 0.7)) for score in expected
+    ]

@@ -1,9 +1,12 @@
 """The segment scan against trying all segments, and the model on held-out texts. The insults are made up."""
 
+import math
+from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,7 +15,7 @@ from scorebook.llm.corpus import read_table
 from scorebook.llm.lexicon import StoredLexicon
 from scorebook.llm.toxicity import fit_toxicity_model, maximal_segments, score_toxicity
 from tests.building import rows_of
-from tests.llm.prose import INSULTS, ODD_TEXTS, Writer, numbered
+from tests.llm.prose import INSULTS, ODD_TEXTS, Writer, calibrate_by_hand, numbered
 
 
 def segments_by_hand(scores: list[int], start: int, stop: int) -> list[tuple]:
@@ -106,3 +109,70 @@ def test_held_out_documents_of_the_corpus(spark, data_folder):
     rates = "avg(predicted) FILTER (WHERE toxic = 1)", "avg(toxic) FILTER (WHERE predicted = 1)"
     recall, precision = scored.where("held_out").selectExpr(*rates).first()
     assert recall >= 0.9 and precision >= 0.9
+
+
+def tokens_of(text: str) -> list[regex.Match]:
+    return list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", text.lower()))
+
+
+def lexicon_by_hand(rows: set[tuple[str, int]]):
+    """The function from a word to its log-odds. Counts are pairs of a clean and a toxic one."""
+    texts, uses, votes = (defaultdict(lambda: np.zeros(2)) for _ in range(3))
+    for text, label in rows:
+        for word, count in Counter(token[0] for token in tokens_of(text)).items():
+            texts[word][label] += 1
+            uses[word][label] += count
+    for word, counts in texts.items():
+        for length in range(3, min(len(word), 9)):
+            votes[word[:length]] += counts / counts.sum()
+    base = (1 + sum(texts.values())) / (2 + sum(texts.values()).sum())
+
+    def log_odds(share: float) -> float:
+        return math.log(share / (1 - share) * base[0] / base[1])
+
+    def estimate(counts: np.ndarray, expected: float) -> tuple[float, bool]:
+        share = (counts[1] + expected) / (counts.sum() + 1)
+        evidence = sum(count * math.log(count / counts.sum() / usual) for count, usual in zip(counts, base) if count)
+        return share, evidence >= math.log(1 + len(texts)) and log_odds(share) >= 2
+
+    def by_stem(word: str) -> float | None:
+        return next((stems[word[:cut]] for cut in reversed(range(len(word))) if word[:cut] in stems), None)
+
+    stems = {stem: estimate(counts, base[1])[0] for stem, counts in votes.items() if estimate(counts, base[1])[1]}
+    estimates = {word: estimate(counts, by_stem(word) or base[1]) for word, counts in texts.items()}
+    words = {word: share for word, (share, is_significant) in estimates.items() if is_significant or by_stem(word)}
+    clean_rest, toxic_rest = 1 - sum(uses[word] for word in words) / (1 + sum(uses.values()))
+    background = min(math.log(toxic_rest / clean_rest), -1e-3)
+    return lambda word: log_odds(share) if (share := words.get(word) or by_stem(word)) else background
+
+
+def test_scores_and_passages_equal_a_model_fitted_in_plain_python(spark):
+    writer = Writer(9)
+    texts = [(writer.prose if number % 4 else writer.abuse)(writer.randrange(10, 40)) for number in range(240)]
+    # A few labels are wrong, so that clean texts have segments too.
+    rows = {(text, int(number % 4 == 0) ^ (number % 23 == 0)) for number, text in enumerate(texts[:200])}
+    log_odds = lexicon_by_hand(rows)
+
+    def segments(text: str) -> list[tuple]:
+        return segments_by_hand([log_odds(token[0]) for token in tokens_of(text)], 0, len(tokens_of(text)))
+
+    clean = [text for text, label in rows if not label]
+    by_chance = [1, *(total for text in clean for _, _, total in segments(text))]
+    rate = len(by_chance) / (1 + sum(len(tokens_of(text)) for text in clean))
+
+    def judged(text: str) -> tuple[float, list[tuple]]:
+        tokens, evidence, passages = tokens_of(text), 0, []
+        for first, last, total in segments(text):
+            expected = rate * len(tokens) * math.exp(-total / np.mean(by_chance))
+            if (p_value := 1 - math.exp(-expected)) <= 0.2:
+                evidence -= math.log(expected)
+                passages.append(pytest.approx((tokens[first].start(), tokens[last].end(), total, p_value)))
+        return evidence, passages
+
+    calibrate = calibrate_by_hand([(judged(text)[0], label) for text, label in rows], 0, 100)
+    model = fit_toxicity_model(spark.createDataFrame(sorted(rows), "text string, label int"), significance=0.2)
+    scored = score_toxicity(numbered(spark, texts[200:]), model).collect()
+    for row in scored:
+        evidence, passages = judged(row.text)
+        assert row.score == pytest.approx(calibrate(evidence), abs=1e-5) and list(map(tuple, row.passages)) == passages
+    assert {row.predicted for row in scored} == {0, 1}

@@ -1,6 +1,8 @@
 """URL rules by hand, and the model on held-out hosts. All URLs are made up."""
 
-from collections import Counter
+import math
+import re
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -76,3 +78,41 @@ def test_without_examples_everything_is_allowed(spark):
     model = fit_url_model(pages.limit(0))
     assert rows_of(filter_urls(pages, model), "verdict", "block_probability") == [("allow", 0.5)] * 4
     assert filter_urls(pages.limit(0), model).collect() == []
+
+
+def features_by_hand(url: str | None) -> Counter:
+    """Each n-gram's bucket, from SplitMix64 steps over its characters in plain integers."""
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    features = Counter()
+    for kind, part in enumerate((f"#{host.encode().lower().decode()}#", f"#{slash}{path.lower()}#")):
+        ngrams = [part[at : at + length] for length in (3, 4, 5) for at in range(len(part) - length + 1)]
+        for ngram in ngrams:
+            state = kind << 32
+            for character in ngram:
+                state = (state + ord(character)) % 2**64
+                for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                    state = (state ^ state >> shift) * factor % 2**64
+            features[state >> 46] += len(ngrams) ** -0.5
+    return features
+
+
+def test_probabilities_equal_a_regression_fitted_by_plain_gradient_descent(spark):
+    examples, weights = labelled(spark, 7, 24), defaultdict(float)
+    rows = [(features_by_hand(url), blocked) for url, blocked in set(rows_of(examples))]
+    bias = math.log((1 + sum(blocked for _, blocked in rows)) / (1 + sum(not blocked for _, blocked in rows)))
+
+    def probability(features: Counter) -> float:
+        return 1 / (1 + math.exp(-bias - sum(weights[bucket] * value for bucket, value in features.items())))
+
+    for _ in range(300):
+        errors = [probability(features) - blocked for features, blocked in rows]
+        weights.update({bucket: weight * (1 - 4 * 0.01) for bucket, weight in weights.items()})
+        for (features, _), error in zip(rows, errors):
+            for bucket, value in features.items():
+                weights[bucket] -= 4 * error * value / len(rows)
+
+    pages = labelled(spark, 8, 30).union(spark.createDataFrame([(None, None), ("no url", None)], examples.schema))
+    judged = filter_urls(pages, fit_url_model(examples, penalty=0.01, steps=300))
+    for url, found, verdict in rows_of(judged, "url", "block_probability", "verdict"):
+        expected = probability(features_by_hand(url))
+        assert found == pytest.approx(expected, abs=2e-3) and verdict == ("block" if expected > 0.5 else "allow")
