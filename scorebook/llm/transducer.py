@@ -6,7 +6,7 @@ space, which sorts before all its other bytes. An arc puts out the number of ter
 the lower arcs of its state, so the outputs along a term's path add up to its ordinal.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from os.path import commonprefix
 from typing import Self
@@ -59,19 +59,31 @@ class Transducer:
         firsts = edges_of(np.bitwise_count(masks))[:-1] + np.arange(len(masks)) // WORDS
         return cls(masks, *map(np.int32, (firsts, targets, outputs)))
 
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> tuple[Self, np.ndarray]:
+        """The states of several transducers in one set of arrays, and where each one starts."""
+        states, arcs = edges_of([part.states for part in parts]), edges_of([len(part.targets) for part in parts])
+        moved = [
+            (part.masks, part.firsts + arc, np.where(part.targets == FINAL, FINAL, part.targets + state), part.outputs)
+            for part, state, arc in zip(parts, states.tolist(), arcs.tolist())
+        ]
+        return cls(*map(np.concatenate, zip(*moved))), states[1:] - 1
+
     @property
     def states(self) -> int:
         return len(self.masks) // WORDS
 
-    def walk(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def walk(
+        self, data: np.ndarray, starts: np.ndarray, start_states: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For the word at each of the ``starts`` of ``data``: how many terms sort before it, and whether it is one.
 
         All words go through the transducer in step, a byte at a time, and leave it at their final
-        space or at the first byte without an arc.
+        space or at the first byte without an arc. Those of a :meth:`joined` one need ``start_states``.
         """
         ranks, known = np.zeros(len(starts), np.int32), np.zeros(len(starts), bool)
-        word, position = np.arange(len(starts)), starts
-        state, rank = np.full(len(starts), self.states - 1), np.zeros(len(starts), np.int32)
+        word, position, rank = np.arange(len(starts)), starts, np.zeros(len(starts), np.int32)
+        state = np.full(len(starts), self.states - 1) if start_states is None else start_states
         while len(word):
             byte = data.take(position)
             cell, bit = state * WORDS + (byte >> 6), _BIT.take(byte)

@@ -19,10 +19,14 @@ from scorebook.functions.sql import named
 from scorebook.llm.texts import SPACE, Words, owners, slices, split_words, utf8
 from scorebook.llm.transducer import Transducer
 from scorebook.operators.ordering import Series, accumulate_in_slices
+from scorebook.operators.tiles import spread_by
 from scorebook.session import materialize
 
+# The terms of a segment take at most about so many bytes. A small vocabulary is cut finer, to share the building.
 SEGMENT_BYTES = 2 << 20
+MIN_SEGMENT_BYTES = 16 << 10
 MAX_BROADCAST_BYTES = 64 << 20
+LOT_WORDS = 2_000_000
 
 _TERM_BYTES = bytes(byte if chr(byte).isalpha() or byte > 0x7F else SPACE for byte in range(256)).lower()
 _COUNTS = "lang string, source string, ordinal long, count long"
@@ -36,11 +40,9 @@ class Directory:
     first_ordinals: np.ndarray
 
     def segments_of(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The first ordinal of the segment of the word at each of the ``starts``."""
-        if len(self.first_ordinals) == 1:
-            return np.zeros(len(starts), np.int64)
+        """The number of the segment for the word at each of the ``starts``."""
         before, known = self.first_terms.walk(data, starts)
-        return self.first_ordinals[np.maximum(before + known - 1, 0)]
+        return np.maximum(before + known - 1, 0)
 
 
 @dataclass(frozen=True)
@@ -74,36 +76,37 @@ class Vocabulary:
         return directories
 
     def _count_in_place(self, documents: DataFrame) -> DataFrame:
-        stored = self.segments.select("lang", "first_ordinal", "transducer").collect()
-        transducers = {(lang, first): bytes(transducer) for lang, first, transducer in stored}
-        sent = documents.sparkSession.sparkContext.broadcast((self._directories(), transducers))
-
-        def ordinals(lang: str, words: Words) -> Iterator[np.ndarray]:
-            directories, transducers = sent.value
-            segments = directories[lang].segments_of(words.data, words.edges[:-1])
-            for first in directories[lang].first_ordinals.tolist():
-                own = words.edges[:-1][segments == first]
-                ranks, known = Transducer.from_bytes(transducers[lang, first]).walk(words.data, own)
-                yield np.int64(ranks[known]) + first
+        directories = self._directories()
+        stored = sorted(self.segments.select("lang", "first_ordinal", "transducer").collect())
+        transducers = {
+            lang: Transducer.joined([Transducer.from_bytes(segment.transducer) for segment in own])
+            for lang, own in groupby(stored, lambda segment: segment.lang)
+        }
+
+        def ordinals(lang: str, words: Words) -> np.ndarray:
+            (transducer, start_states), starts = transducers[lang], words.edges[:-1]
+            segments = directories[lang].segments_of(words.data, starts)
+            ranks, known = transducer.walk(words.data, starts, start_states[segments])
+            return (directories[lang].first_ordinals[segments] + ranks)[known]
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group, texts in _texts_by(batches, "lang", "source"):
-                if group["lang"] in sent.value[0]:
-                    found = [some for part in slices(texts) for some in ordinals(group["lang"], _terms(part))]
+                if group["lang"] in directories:
+                    found = [ordinals(group["lang"], _terms(part)) for part in slices(texts)]
                     distinct, counts = np.unique(np.concatenate(found), return_counts=True)
                     yield _rows(group, ordinal=distinct, count=counts)
 
         return documents.select("lang", "source", "text").mapInArrow(count, _COUNTS)
 
     def _count_at_segments(self, documents: DataFrame) -> DataFrame:
-        sent = documents.sparkSession.sparkContext.broadcast(self._directories())
+        directories = self._directories()
 
         def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group, texts in _texts_by(batches, "lang", "source"):
-                for part in slices(texts) if group["lang"] in sent.value else ():
-                    terms, codes = _terms(part).encoded()
-                    segments = sent.value[group["lang"]].segments_of(*_spaced(terms))
-                    yield _rows(group, first_ordinal=segments, term=terms, count=np.bincount(codes))
+                for part in slices(texts) if group["lang"] in directories else ():
+                    directory, (terms, codes) = directories[group["lang"]], _terms(part).encoded()
+                    firsts = directory.first_ordinals[directory.segments_of(*_spaced(terms))]
+                    yield _rows(group, first_ordinal=firsts, term=terms, count=np.bincount(codes))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Each transducer comes just before the words that were sent to it."""
@@ -122,7 +125,7 @@ class Vocabulary:
         schema = "lang string, source string, first_ordinal long, term string, count long"
         words = documents.select("lang", "source", "text").mapInArrow(address, schema)
         words = materialize(words.groupBy(*segment, "source", "term").agg(*named(count="sum(count)")))
-        lots = materialize(words.groupBy(*segment).agg(*named(lots=f"ceil(count(*) / {SEGMENT_BYTES})")))
+        lots = materialize(words.groupBy(*segment).agg(*named(lots=f"ceil(count(*) / {LOT_WORDS})")))
         dealt = words.join(lots, segment).withColumn("lot", F.expr("pmod(xxhash64(source, term), lots)"))
         copies = self.segments.join(lots, segment).selectExpr(
             *segment, "transducer", "explode(sequence(0, lots - 1)) AS lot"
@@ -150,15 +153,14 @@ def build_vocabulary(documents: DataFrame, min_documents: int, segment_bytes: in
 
     seen = documents.select("lang", "text").mapInArrow(spread, "lang string, term string, documents long")
     kept = seen.groupBy("lang", "term").agg(*named(documents="sum(documents)")).where(f"documents >= {min_documents:d}")
-    in_order = Series(["lang"], ["term"], position="place", totals={"bytes_so_far": "octet_length(term) + 1L"})
-    numbered = accumulate_in_slices(materialize(kept), in_order).selectExpr(
-        "lang", "term", "place - 1 AS ordinal", f"bytes_so_far DIV {segment_bytes:d} AS segment"
-    )
-    terms = materialize(numbered)
-    # Building takes far longer than the size of its input suggests, so the segments are not left to be merged.
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = materialize(kept)
+    size, tasks = "octet_length(term) + 1L", int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = kept.selectExpr(f"coalesce(sum({size}), 0) DIV {tasks}").first()[0]
+    segment = f"bytes_so_far DIV {min(max(even_share, MIN_SEGMENT_BYTES), segment_bytes):d} AS segment"
+    numbered = accumulate_in_slices(kept, Series(["lang"], ["term"], position="place", totals={"bytes_so_far": size}))
+    terms = materialize(numbered.selectExpr("lang", "term", "place - 1 AS ordinal", segment))
     schema = "lang string, first_ordinal long, first_term string, size long, transducer binary"
-    segments = terms.repartition(tasks, "lang", "segment").groupBy("lang", "segment").applyInArrow(build, schema)
+    segments = spread_by(terms, ["lang", "segment"]).groupBy("lang", "segment").applyInArrow(build, schema)
     return Vocabulary(terms.drop("segment"), materialize(segments))
 
 
