@@ -28,6 +28,7 @@ MART_SOURCES = "mart_sources"
 # The linked lines once more, shelved by player, since a form trend needs a whole career.
 PLAYER_LINES = "player_lines"
 
+_PLAY = ("ball_by_ball", "dim_match")
 _FORM_COLUMNS = ("match_date", "batted", "runs", "balls_faced", "dismissed", "legal_balls", "runs_conceded", "wickets")
 # Teams and competitions are few, so their marts have one shelf.
 _ONE_SHELF = Touched(key="true", shelf="0")
@@ -39,12 +40,11 @@ def build_marts(workspace: Workspace) -> JobResult:
     The matches and deliveries are stored too, as the tables that later documents are merged into.
     """
     balls, matches, sources = workspace.side_by_side(
-        lambda: merging.shelved_deliveries(workspace).rows,
-        partial(workspace.backed_up, "dim_match"),
+        *(partial(merging.on_shelves, workspace, table) for table in _PLAY),
         lambda: materialize(_sources(workspace, workspace.inputs.read("match_people"))),
     )
     edition = Edition(workspace.store, MART_CHANGES, afresh=True)
-    nothing, _ = _rework(workspace, edition, Touched("match_id", SHELF), balls, matches, sources)
+    nothing, _ = _rework(workspace, edition, Touched("match_id", SHELF), balls.rows, matches.rows, sources)
     edition.publish(marts.changed_rows(nothing, nothing), derived=True)
     return JobResult(workspace.store.read("player_summary"))
 
@@ -58,7 +58,7 @@ def update_marts_incrementally(workspace: Workspace) -> JobResult:
     is simply started again, and a repeated one changes nothing.
     """
     store = workspace.store
-    workspace.inputs.require("ball_by_ball", "dim_match", "dim_player", "identity_decisions")
+    workspace.inputs.require(*_PLAY, "dim_player", "identity_decisions")
     if store.latest(MART_CHANGES) is None:
         build_marts(workspace)
     merge = merging.upsert_match_corrections(workspace, skip_linking=True)
@@ -68,7 +68,7 @@ def update_marts_incrementally(workspace: Workspace) -> JobResult:
     in_one_only = sources.union(edition.held(MART_SOURCES, sources)).groupBy(sources.columns).count().where("count = 1")
     changed = Touched.by(in_one_only, "match_id", SHELF)
     if changed.shelves or not edition.previous_is_shown:
-        shelved = read_shelves(store.latest("ball_by_ball"), changed.shelves), store.read("dim_match"), sources
+        shelved = *(read_shelves(merging.on_shelves(workspace, table), changed.shelves) for table in _PLAY), sources
         reworked = workspace.side_by_side(*(partial(materialize, changed.inside(rows)) for rows in shelved))
         changes = edition.publish(marts.changed_rows(*_rework(workspace, edition, changed, *reworked)), derived=True)
     else:

@@ -21,7 +21,7 @@ from scorebook.session import materialize
 from scorebook.sources import documents
 from scorebook.sources.inbox import raw_folder, read_inbox
 from scorebook.sources.shelves import read_shelves, shelves_of, stage_shelves
-from scorebook.sources.store import Version
+from scorebook.sources.store import TableStore, Version
 
 MERGED_FILES = "merged_files"
 
@@ -68,12 +68,12 @@ def upsert_match_corrections(workspace: Workspace, *, skip_linking: bool = False
 
     if not (seen and received.isEmpty()):
         added = materialize(corrections.continue_log(documents.deliveries(received), last_seq))
-        new_matches = documents.matches(received).drop("file_no")
-        people = document_people(workspace, received)
+        new_matches, new_people = documents.matches(received).drop("file_no"), documents.listed_people(received)
+        stage = partial(_stage_replacing, store, received, shelves_of(received))
         *staged, count = workspace.side_by_side(
-            partial(_stage_deliveries, workspace, balls, received, added),
-            partial(store.stage, "dim_match", stack([corrections.untouched(matches, received), new_matches])),
-            partial(store.stage, MERGED_PEOPLE, people),
+            partial(stage, "ball_by_ball", balls, added),
+            partial(stage, "dim_match", matches, new_matches),
+            partial(stage, MERGED_PEOPLE, document_people(workspace, received.limit(0)), new_people),
             added.count,
         )
         last_seq += count
@@ -116,13 +116,12 @@ def update_identity_map(workspace: Workspace) -> JobResult:
     )
 
 
-def shelved_deliveries(workspace: Workspace) -> Version:
-    """The stored deliveries, which are put on shelves first if they are not there yet."""
-    current = workspace.store.latest("ball_by_ball")
+def on_shelves(workspace: Workspace, table: str) -> Version:
+    """The stored matches or deliveries, which are put on shelves first if they are not there yet."""
+    current = workspace.store.latest(table)
     if current and "shelves" in current.labels:
         return current
-    balls = workspace.maintained("ball_by_ball")
-    return workspace.store.publish(stage_shelves(workspace.store, "ball_by_ball", None, balls, emptied=()))
+    return workspace.store.publish(stage_shelves(workspace.store, table, None, workspace.maintained(table), emptied=()))
 
 
 def merged_documents(workspace: Workspace) -> DataFrame | None:
@@ -172,12 +171,14 @@ def _stored_ids(matches: DataFrame, balls: DataFrame) -> DataFrame:
     return matches.select("match_id").union(balls.select("match_id")).distinct()
 
 
-def _stage_deliveries(workspace: Workspace, balls: DataFrame, received: DataFrame, added: DataFrame) -> Version:
-    current, touched = workspace.store.latest("ball_by_ball"), shelves_of(received)
+def _stage_replacing(
+    store: TableStore, received: DataFrame, touched: list[int], table: str, held: DataFrame, added: DataFrame
+) -> Version:
+    """Stage ``held`` with ``added`` in place of the ``received`` matches. Of a shelved table only theirs are read."""
+    current = store.latest(table)
     if current and "shelves" in current.labels:
-        balls = read_shelves(current, touched)
-    merged = stack([corrections.untouched(balls, received), added])
-    return stage_shelves(workspace.store, "ball_by_ball", current, merged, emptied=touched)
+        held = read_shelves(current, touched)
+    return stage_shelves(store, table, current, stack([corrections.untouched(held, received), added]), touched)
 
 
 def _add_to_quarantine(workspace: Workspace, unreadable: DataFrame) -> None:
