@@ -29,21 +29,30 @@ LINKS_TABLE = "player_totals_links"
 
 def build_fact_batting(workspace: Workspace) -> JobResult:
     """Store each batting innings with its dismissal, player id, opponent and match context."""
-    balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
-    return JobResult(store_fact(workspace, "fact_batting", balls, matches, match_links(people)))
+    return _build_fact(workspace, "fact_batting")
 
 
 def build_fact_bowling(workspace: Workspace) -> JobResult:
     """Store each bowling innings with its player id, teams and match context."""
+    return _build_fact(workspace, "fact_bowling")
+
+
+def store_facts(workspace: Workspace, balls: DataFrame, matches: DataFrame, links: DataFrame) -> list[DataFrame]:
+    """Publish both :data:`FACTS` under the given links. The context of the innings is worked out once."""
+    context = materialize(facts.innings_context(balls, matches))
+    return workspace.side_by_side(*(partial(_store_fact, workspace, table, balls, context, links) for table in FACTS))
+
+
+def _build_fact(workspace: Workspace, table: str) -> JobResult:
     balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
-    return JobResult(store_fact(workspace, "fact_bowling", balls, matches, match_links(people)))
+    return JobResult(_store_fact(workspace, table, balls, facts.innings_context(balls, matches), match_links(people)))
 
 
-def store_fact(workspace: Workspace, table: str, balls: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:
-    """Publish one of the :data:`FACTS` under the given links, unless linking adds or loses an innings."""
+def _store_fact(workspace: Workspace, table: str, balls: DataFrame, context: DataFrame, links: DataFrame) -> DataFrame:
+    """Publish one of the :data:`FACTS`, unless linking adds or loses an innings."""
     name, innings_lines, link = FACTS[table]
     lines = materialize(innings_lines(balls))
-    staged = workspace.store.stage(table, link(lines, facts.innings_context(balls, matches), links))
+    staged = workspace.store.stage(table, link(lines, context, links))
     enforce(
         {
             "innings repeated by linking": repeated_keys(staged.rows, (*INNINGS, name)),

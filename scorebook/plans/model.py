@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from scorebook.operators import competitions, facts, players, teams
 from scorebook.operators.checks import enforce, repeated_keys
 from scorebook.operators.links import match_links, safe_crosswalk
-from scorebook.plans.facts import FACTS, store_fact
+from scorebook.plans.facts import store_facts
 from scorebook.plans.merging import update_identity_map, upsert_match_corrections
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize, side_by_side
@@ -50,9 +50,8 @@ def refresh_model(workspace: Workspace, *, max_rows_per_file: int = SPREADSHEET_
 
     identities = update_identity_map(workspace)
     links = materialize(safe_crosswalk(identities.rows, decisions))
-    *both_facts, of_matches = workspace.side_by_side(
-        *(partial(store_fact, workspace, table, balls, matches, links) for table in FACTS),
-        partial(_match_marts, balls, matches),
+    both_facts, of_matches = workspace.side_by_side(
+        partial(store_facts, workspace, balls, matches, links), partial(_match_marts, balls, matches)
     )
     lines = facts.linked_lines(*both_facts)
     of_players = _player_marts(balls, matches, links, lines, extras=True) | _form_trends(lines)
@@ -68,8 +67,7 @@ def build_player_marts(workspace: Workspace) -> JobResult:
     """Store both facts, each player's figures per match, and their careers overall and by each dimension."""
     balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
     links = materialize(match_links(people))
-    stages = (partial(store_fact, workspace, table, balls, matches, links) for table in FACTS)
-    marts = _player_marts(balls, matches, links, facts.linked_lines(*workspace.side_by_side(*stages)))
+    marts = _player_marts(balls, matches, links, facts.linked_lines(*store_facts(workspace, balls, matches, links)))
     writes = (partial(workspace.store.write, name, build(), derived=True) for name, build in marts.items())
     workspace.side_by_side(*writes)
     return JobResult(workspace.store.read("player_summary"))
