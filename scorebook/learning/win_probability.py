@@ -7,6 +7,7 @@ from scorebook.functions.scoring import PLAYING_ORDER
 from scorebook.functions.sql import named, quote, totals
 from scorebook.learning import logistic
 from scorebook.operators import results
+from scorebook.operators.joins import early_or_late
 from scorebook.operators.links import with_player_id
 from scorebook.operators.ordering import Series, accumulate
 from scorebook.operators.validation import without_repeats
@@ -18,6 +19,7 @@ TEST_EVERY = 5
 # Chances are added up as whole numbers of so many parts, so that the order of the rows cannot change a sum.
 _PARTS = 10**9
 
+_PEOPLE = ("batter", "non_striker", "bowler", "player_out")
 _NEEDED = "greatest(runs_needed, 0)"
 _BALLS = "(greatest(balls_left, 0) + 1)"
 _WICKETS = f"(greatest({results.WICKETS_PER_INNINGS} - wickets_lost, 0) + 0.5D)"
@@ -43,7 +45,10 @@ def chases(balls: DataFrame, matches: DataFrame, reports: DataFrame) -> DataFram
     """Where the chase stands after each ball of a second innings, and whether it was won if that is known."""
     allowed = " ".join(f"WHEN {quote(format)} THEN {count}" for format, count in BALLS_PER_INNINGS.items())
     limited = matches.selectExpr("*", f"CASE format {allowed} END AS balls_allowed").where("balls_allowed IS NOT NULL")
-    scores = materialize(results.innings_scores(balls))
+    balls = early_or_late(limited)[0](balls)
+    second = materialize(without_repeats(balls.where("innings_no = 2")).drop(*_PEOPLE))
+    others = without_repeats(balls.where("innings_no IS DISTINCT FROM 2")).drop(*_PEOPLE)
+    scores = materialize(results.scores_of_counted(others.union(second)))
     outcomes = results.match_results(limited, scores, reports).selectExpr(
         "match_id", "CASE margin_type WHEN 'wickets' THEN true WHEN 'runs' THEN false END AS chase_won"
     )
@@ -52,14 +57,13 @@ def chases(balls: DataFrame, matches: DataFrame, reports: DataFrame) -> DataFram
         .join(scores.where("innings_no = 1"), "match_id", "left")
         .selectExpr("match_id", "format", "balls_allowed", "coalesce(runs, 0) + 1 AS target", "chase_won")
     )
-    second = balls.where("innings_no = 2")
     so_far = {
         "scored": scoring.DECIDING_RUNS,
         "bowled": f"int({scoring.IS_LEGAL})",
         "wickets_lost": "int(wicket <=> 1)",
     }
     series = Series(["match_id"], PLAYING_ORDER, totals=so_far)
-    running = accumulate(without_repeats(second).join(targets, "match_id"), ["match_id"], series, sized_by=second)
+    running = accumulate(second.join(targets, "match_id"), ["match_id"], series, sized_by=second)
     split = f"nvl2(chase_won, if(match_id % {TEST_EVERY} = 0, 'test', 'train'), 'unlabelled')"
     return running.selectExpr(
         "delivery_seq",

@@ -1,12 +1,18 @@
 """Joins and unions that the other operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorebook.functions.sql import named
 
+# So many match ids make a hash table of about 100 MB.
+MAX_BROADCAST_MATCHES = 2_000_000
+
+Filter = Callable[[DataFrame], DataFrame]
+
 _ALL_PARTITIONS = 2**31 - 1
 
 
@@ -25,6 +31,22 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ALL_PARTITIONS)
 
 
+def early_or_late(matches: DataFrame) -> tuple[Filter, Filter]:
+    """Two steps, for before and after rows are summed, of which one keeps to the given ``matches``.
+
+    Those are counted. Few enough are sent to the scans, so that no other match is summed or shuffled.
+    More are joined to the sums, since a join before that would shuffle the deliveries themselves.
+    """
+    ids = matches.selectExpr("match_id")
+    if ids.count() <= MAX_BROADCAST_MATCHES:
+        return lambda rows: rows.join(F.broadcast(ids), "match_id", "left_semi"), unfiltered
+    return unfiltered, lambda rows: rows.join(ids, "match_id")
+
+
+def unfiltered(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def unambiguous(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each key that has exactly one distinct non-null ``value``, with that value."""
     ranges = rows.groupBy(*key).agg(*named(lowest=f"min({value})", highest=f"max({value})"))

@@ -1,6 +1,6 @@
 """The dashboard's measures: precomputed for every grain, answered for one selection, or estimated."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from scorebook.functions.scoring import INNINGS
 from scorebook.functions.sql import labels_where, named, totals
 from scorebook.operators import records, teams
 from scorebook.operators.facts import innings_context, with_match
-from scorebook.operators.joins import look_up
+from scorebook.operators.joins import Filter, early_or_late, look_up, unfiltered
 from scorebook.operators.links import match_links, with_player_id
 from scorebook.operators.players import BIG_SCORES
 
@@ -26,10 +26,6 @@ _BOWLING_RATES = (
 SKETCH_BITS = 14
 # An estimated quantile is off by at most this fraction of the rows, inverted.
 QUANTILE_ACCURACY = 2_000
-# So many match ids make a hash table of about 100 MB.
-MAX_BROADCAST_MATCHES = 2_000_000
-
-Filter = Callable[[DataFrame], DataFrame]
 
 
 def _grain(**dimensions: str) -> str:
@@ -112,23 +108,7 @@ class Selection:
 
     def match_filters(self, matches: DataFrame) -> tuple[Filter, Filter]:
         """The filter on format, tournament and season as two steps, for before and after the rows are summed."""
-        return _early_or_late(self.of_matches(matches)) if self.has_context else (_unfiltered, _unfiltered)
-
-
-def _early_or_late(chosen: DataFrame) -> tuple[Filter, Filter]:
-    """Only one of the two steps keeps to the ``chosen`` matches, which are counted to decide it.
-
-    Few enough ids are sent to the scans, so that no other match is summed or shuffled. More are
-    joined to the sums, since a join before that would shuffle the deliveries themselves.
-    """
-    ids = chosen.selectExpr("match_id")
-    if ids.count() <= MAX_BROADCAST_MATCHES:
-        return lambda rows: rows.join(F.broadcast(ids), "match_id", "left_semi"), _unfiltered
-    return _unfiltered, lambda rows: rows.join(ids, "match_id")
-
-
-def _unfiltered(rows: DataFrame) -> DataFrame:
-    return rows
+        return early_or_late(self.of_matches(matches)) if self.has_context else (unfiltered, unfiltered)
 
 
 def _allowed(rows: DataFrame, **values_by_column: Sequence | None) -> DataFrame:
@@ -181,7 +161,7 @@ def selected_teams(balls: DataFrame, matches: DataFrame, people: DataFrame | Non
     chosen = selection.of_matches(matches)
     if selection.players is not None:
         chosen = chosen.join(selection.links_of(people), "match_id", "left_semi")
-    early = _early_or_late(chosen)[0] if selection.has_context or selection.players is not None else _unfiltered
+    early = early_or_late(chosen)[0] if selection.has_context or selection.players is not None else unfiltered
     played = teams.team_matches(early(_allowed(balls, match_id=selection.matches)), chosen)
     return teams.figures_by(_allowed(played, team=selection.teams))
 

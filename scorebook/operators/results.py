@@ -23,8 +23,13 @@ OUTCOMES = {
 
 def innings_scores(balls: DataFrame) -> DataFrame:
     """The ``team``, ``runs`` and ``wickets`` of each innings. A ball that was loaded twice counts once."""
+    return scores_of_counted(without_repeats(balls))
+
+
+def scores_of_counted(counted: DataFrame) -> DataFrame:
+    """:func:`innings_scores` of deliveries from which the repeats are gone already."""
     score = named(runs=f"sum({DECIDING_RUNS})", wickets=TEAM_SCORE["wickets"])
-    as_written = without_repeats(balls).groupBy(*INNINGS, "batting_team").agg(*score)
+    as_written = counted.groupBy(*INNINGS, "batting_team").agg(*score)
     lowest_name = f"min({non_blank('batting_team')})"
     return as_written.groupBy(*INNINGS).agg(*named(team=lowest_name, **totals("runs", "wickets")))
 

@@ -11,7 +11,7 @@ import pytest
 from scorebook import session
 from scorebook.functions.sql import named
 from scorebook.learning.blocking import Clue, candidate_pairs
-from scorebook.operators import measures
+from scorebook.operators import joins, measures
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import look_up
 from scorebook.operators.ordering import MAX_GROUP_ROWS, Series, accumulate, accumulate_in_slices, earliest
@@ -189,7 +189,7 @@ def test_the_chosen_matches_filter_every_scan_before_its_shuffle(spark, monkeypa
         return sum(unfiltered_scans(children.apply(number), is_filtered) for number in range(children.size()))
 
     assert unfiltered_scans(query(spark, str(awkward_folder))._jdf.queryExecution().executedPlan().initialPlan()) == 0
-    monkeypatch.setattr(measures, "MAX_BROADCAST_MATCHES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_MATCHES", 0)
     too_many = query(spark, str(awkward_folder))
     assert unfiltered_scans(too_many._jdf.queryExecution().executedPlan().initialPlan()) > 0
     assert_matches_sql(too_many.toArrow(), awkward_folder, definition(query.__name__))
