@@ -95,7 +95,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     ``size`` is what a record takes: the bytes of its text, of which a null has none, and a header of 16.
     """
-    sharded = shuffle_into_shards(read_table(spark, folder, "documents"), SHARDS)
+    sharded = shuffle_into_shards(read_table(spark, folder, "documents"), SHARDS, is_stored=True)
     return write_shards(sharded, f"{scratch_folder(spark)}/shards").selectExpr(
         "doc_id",
         "octet_length(ifnull(text, '')) + 16L AS size",

@@ -87,20 +87,23 @@ def draw_hypergeometric(counts: np.ndarray, size: int, random: np.random.Generat
     return drawn + np.sign(missing) * np.bincount(kinds, minlength=len(counts))
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def shuffle_into_shards(
+    rows: DataFrame, shards: int, *, seed: int = 0, is_stored: bool = False, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, both from 0, in a uniformly random order.
 
     The shards' row counts are at most one apart, the larger ones first. No value of a row is looked
     at, so nulls, empty and very long texts and repeated rows all get a slot like any other, and an
     empty table gives no rows. Columns that have one of the two new names are replaced.
 
-    The same files and ``seed`` give the same order on any cluster. A whole Parquet table is read
-    where it lies; any other input is first written to shared storage.
+    The rows are first written to shared storage, which fixes their partitions. Say ``is_stored`` if
+    they come straight from a table: if that is Parquet and no row is left out, it is read where it
+    lies. The same files and ``seed`` give the same order on any cluster.
     """
     if shards < 1 or block_rows < 1:
         raise ValueError("there has to be at least one shard, and room for a row in each block")
     rows = rows.drop("shard", "slot")
-    placed, partitions = _as_stored(rows) or _as_stored(materialize(rows))
+    placed, partitions = is_stored and _as_stored(rows) or _as_stored(materialize(rows))
     keys, sizes = (partitions[name].to_numpy() for name in ("partition", "size"))
     layout = Layout(int(sizes.sum()), shards, block_rows)
     deal = _Dealer(CommunicationMatrix(sizes, layout.block_sizes(), seed), keys).deal
@@ -135,7 +138,7 @@ class _Dealer:
         partition, place = partition.to_numpy(), place.to_numpy()
         sources, blocks = np.empty((2, len(place)), np.int32)
         for key in np.unique(partition):
-            source, own = int(np.argmax(self._keys == key)), partition == key
+            source, own = np.flatnonzero(self._keys == key).item(), partition == key
             if self._last[0] != source:
                 self._last = source, self._matrix.destinations(source)
             sources[own], blocks[own] = source, self._last[1][place[own]]

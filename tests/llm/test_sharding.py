@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -54,7 +55,8 @@ def test_a_stored_table_is_exchanged_once_and_mixed_alike_however_it_is_split(sp
     size = 2 * sharding.PARTITION_ROWS + 4465
     table = materialize(spark.range(size, numPartitions=2))
     monkeypatch.setattr(sharding, "materialize", None)
-    sharded = shuffle_into_shards(table, 3, block_rows=5000)
+    shuffle = partial(shuffle_into_shards, table, 3, is_stored=True, block_rows=5000)
+    sharded = shuffle()
     assert plan_of(sharded).count("Exchange") == 1
     placed = rows_of(sharded, "shard", "slot", "id")
     assert [row[:2] for row in placed] == every_slot(size, 3)
@@ -65,8 +67,8 @@ def test_a_stored_table_is_exchanged_once_and_mixed_alike_however_it_is_split(sp
     assert (np.diff(order) > 0).mean() == pytest.approx(0.5, abs=0.005)
 
     configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.execution.arrow.maxRecordsPerBatch": "777"})
-    assert rows_of(shuffle_into_shards(table, 3, block_rows=5000), "shard", "slot", "id") == placed
-    assert rows_of(shuffle_into_shards(table, 3, block_rows=5000, seed=-1), "shard", "slot", "id") != placed
+    assert rows_of(shuffle(), "shard", "slot", "id") == placed
+    assert rows_of(shuffle(seed=-1), "shard", "slot", "id") != placed
 
 
 def test_rows_that_are_filtered_or_multiplied_still_fill_every_slot(spark):
@@ -74,7 +76,7 @@ def test_rows_that_are_filtered_or_multiplied_still_fill_every_slot(spark):
     # As many rows as the file has, and its last one among them, but each of the odd ones twice.
     doubled = table.where("id % 2 = 1").join(spark.range(2).selectExpr("1 AS odd"), table["id"] % 2 == 1)
     for rows in (table.where("id % 3 = 0"), doubled):
-        sharded = shuffle_into_shards(rows, 7)
+        sharded = shuffle_into_shards(rows, 7, is_stored=True)
         assert rows_of(sharded, "shard", "slot") == every_slot(rows.count(), 7)
         assert rows_of(sharded, "id") == rows_of(rows, "id")
 
