@@ -84,8 +84,7 @@ def upsert_match_corrections(workspace: Workspace, *, skip_linking: bool = False
     # The record of the files goes last, so a merge that stops earlier is done again, with the same numbers.
     if not (seen and seen.labels["inbox"] == news.inbox):
         _add_to_quarantine(workspace, documents.unreadable_files(news.judged))
-        files = stack([news.judged.drop("body"), *([seen.rows] if seen else [])])
-        store.write(MERGED_FILES, files, inbox=news.inbox, last_seq=last_seq)
+        store.write(MERGED_FILES, _files_seen(news.judged, seen), inbox=news.inbox, last_seq=last_seq)
 
     merged = store.read("dim_match"), store.read("ball_by_ball")
     outcome = corrections.merge_outcome(_stored_ids(matches, balls), merged_documents(workspace), *merged)
@@ -167,6 +166,13 @@ def _news(workspace: Workspace, *parts: str) -> _News:
     return _News(inbox, judged, documents.parse(files, winners, *parts))
 
 
+def _files_seen(judged: DataFrame, seen: Version | None) -> DataFrame:
+    """A document with the very time and number of an earlier one has replaced that, and so replaces its record."""
+    version = ["match_id", "modified_at", "file_no"]
+    earlier = [seen.rows.join(judged.where("reason IS NULL"), version, "left_anti")] if seen else []
+    return stack([judged.drop("body"), *earlier])
+
+
 def _stored_ids(matches: DataFrame, balls: DataFrame) -> DataFrame:
     return matches.select("match_id").union(balls.select("match_id")).distinct()
 

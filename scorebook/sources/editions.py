@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.errors import MissingInput
 from scorebook.session import materialize, side_by_side
 from scorebook.sources.shelves import SHELVES, read_shelves, shelves_of, stage_shelves
 from scorebook.sources.store import TableStore, Version
@@ -61,8 +62,8 @@ class Edition:
     @property
     def previous_is_shown(self) -> bool:
         """Whether readers see the previous edition of every table."""
-        labels = self._previous.labels
-        return all(self._store.latest(table).labels.get("edition") == labels["edition"] for table in labels["tables"])
+        tables = self._previous.labels["tables"]
+        return all(self._version(table).path == self._store.latest(table).path for table in tables)
 
     def held(self, table: str, like: DataFrame, shelves: Collection[int] = ALL_SHELVES) -> DataFrame:
         """The rows on some shelves of the previous edition; without one, no rows of the columns of ``like``."""
@@ -94,4 +95,7 @@ class Edition:
         return self._store.publish(staged_record, edition=edition, tables=list(self._staged)).rows
 
     def _version(self, table: str) -> Version:
-        return self._store.latest(table, edition=self._previous.labels["edition"])
+        version = self._store.latest(table, edition=self._previous.labels["edition"])
+        if version is None:
+            raise MissingInput(f"the version of {table} that {self._previous.path} belongs to is gone")
+        return version

@@ -202,6 +202,16 @@ def test_of_files_written_at_the_same_time_the_last_to_arrive_wins_in_a_later_me
         assert rows_of(merged.rows, "runs") == [(runs,)]
 
 
+def test_the_record_of_merged_files_names_the_document_that_was_applied(space, workspace):
+    digests = set()
+    for runs in (1, 2):
+        sent_anew = workspace(landing_files=inbox(("1.json", 0, document(runs))))
+        merging.upsert_match_corrections(sent_anew, skip_linking=True)
+        ((digest,),) = rows_of(space.store.read(merging.MERGED_FILES), "digest")
+        digests.add(digest)
+    assert len(digests) == 2 and [runs for _, _, runs in log(space)] == [2]
+
+
 def test_the_bowling_table_agrees_with_its_breakdown(spark, awkward_folder, tmp_path):
     space = Workspace(spark, str(awkward_folder), str(tmp_path))
     breakdown = facts.add_bowling_extras_breakdown(space).rows
