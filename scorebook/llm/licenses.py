@@ -225,7 +225,7 @@ def _stated_notices(passages: DataFrame, matched: DataFrame) -> DataFrame:
     rank = f"""CASE WHEN license IS NULL THEN {_UNRECOGNISED_RANK}
                     WHEN license = {quote(RESERVED)} THEN {_RESERVED_RANK}
                     WHEN license = {quote(SEE_LICENSE_FILE)} THEN {_POINTER_RANK}
-                    WHEN part = 'inner' THEN {_GRANT_RANK} ELSE {_LICENSE_FILE_RANK} END AS rank"""
+                    WHEN part IN ('whole', 'title') THEN {_LICENSE_FILE_RANK} ELSE {_GRANT_RANK} END AS rank"""
     strength = f"if(rank = {_LICENSE_FILE_RANK}, similarity, evidence) AS strength"
     notice = f"max(struct(rank, {strength}, ifnull(license, '{UNRECOGNISED}') AS license, similarity))"
     ranked = judged.where("license IS NOT NULL OR part = 'whole'").selectExpr("*", rank)

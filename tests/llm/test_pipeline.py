@@ -21,7 +21,6 @@ def folder(tmp_path_factory) -> str:
     writer, languages = Writer(1), [*SYLLABLES] * 74
     items = [writer.prose(25, language) for language in SYLLABLES]
     texts = [writer.prose(writer.randrange(60, 300), languages[doc_id]) for doc_id in GOOD]
-    texts[-1] = writer.prose(250_000, languages[len(texts) - 1])
     texts += [writer.junk(writer.randrange(60, 300), languages[doc_id]) for doc_id in JUNK]
     texts += [None, "", "1234 5678"]
     texts += [*texts[:3], *(text.replace(" ", "  ", 5) for text in texts[:3])]
@@ -56,6 +55,21 @@ def test_a_whole_run_packs_the_good_documents(spark, folder):
     assert rows_of(pieces.where("start + length = doc_tokens"), "doc_id") == [(doc_id,) for doc_id in GOOD]
 
 
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, folder):
+    prose, item = Writer(2).prose(200_000), read_table(spark, folder, "benchmark").first().text
+    texts = {1000: "0 " * 600_000 + Writer(3).prose(50), 1001: prose, 1002: f"{prose} {item}"}
+    very_long = spark.createDataFrame(corpus_table("documents", list(texts.items())))
+    docs = materialize(read_table(spark, folder, "documents").union(very_long))
+    stages = (lambda stage=stage: stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    *kept, pieces = (result.where("doc_id >= 1000") for result in side_by_side(spark, *stages))
+
+    by_language, by_quality, distinct, clean = (dict(rows_of(result, "doc_id", "text")) for result in kept)
+    assert by_language == texts and by_quality.items() <= texts.items()
+    assert distinct == clean == {doc_id: texts[doc_id] for doc_id in (1000, 1001)}
+    packed = rows_of(pieces.groupBy("doc_id", "doc_tokens").sum("length"))
+    assert len(packed) == 3 and all(tokens == total > 200_000 for _, tokens, total in packed)
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     empty = materialize(read_table(spark, folder, "documents").limit(0))
     runs = (lambda stage=stage: stage(spark, empty, folder).collect() for _, stage in corpus_pipeline.STAGES)
