@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan anew after every stage, and the long form of that is only for its web page.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
