@@ -3,6 +3,9 @@
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the normal
 equations have a fixed size and are summed over the partitions of all labelled rows. Isotonic
 regression turns the ridge scores into probabilities.
+
+A Gaussian kernel knows nothing far from its examples, and the longer a clean text is, the more of
+its words repeat. So a text that is longer than every example is measured in passages of their length.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.fitting import Calibration, fit_isotonic
 from scorebook.llm.frames import sum_over_batches
-from scorebook.llm.texts import ASCII_LOWER_CASE, map_texts, mix, owners, split_words, tally, utf8
+from scorebook.llm.texts import ASCII_LOWER_CASE, edges_of, map_texts, mix, owners, split_words, spread, tally, utf8
 from scorebook.session import materialize
 
 STATISTICS = (
@@ -34,6 +37,10 @@ STATISTICS = (
     "repeated_trigram_share",
     "repeated_line_share",
 )
+# However short the examples are, a passage has room for words to repeat.
+MIN_PASSAGE_WORDS = 100
+# So many words in a row do not recur by chance, at any distance.
+COPIED_RUN_WORDS = 16
 
 _LOWER, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _BLANK, _CONTINUATION = range(7)
 
@@ -65,15 +72,19 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
+    """``passage_words`` is the length of the longest example."""
+
     features: FourierFeatures
     weights: np.ndarray
     calibration: Calibration
+    passage_words: int
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text would be labelled 1."""
 
         def predict(texts: pa.Array) -> pa.Array:
-            return pa.array(self.calibration(self.features(document_statistics(texts)) @ self.weights))
+            statistics = document_statistics(texts, self.passage_words)
+            return pa.array(self.calibration(self.features(statistics) @ self.weights))
 
         return map_texts(text, predict, "double")
 
@@ -107,7 +118,8 @@ def fit_quality_model(
 
     measured = map_texts("text", measure, ", ".join(f"{name} double" for name in STATISTICS))
     examples = materialize(labelled.where("label IN (0, 1)").select(measured.alias("statistics"), "label"))
-    deviations = examples.select(*(F.stddev_pop(f"statistics.{name}") for name in STATISTICS)).first()
+    spreads = (F.stddev_pop(f"statistics.{name}") for name in STATISTICS)
+    longest, *deviations = examples.select(F.expr("bigint(round(expm1(max(statistics.log_words))))"), *spreads).first()
     # A floor keeps a statistic that hardly varies among the examples from outweighing all the others.
     widths = bandwidth * np.array([max(deviation or 0, 0.05) for deviation in deviations])
     random = np.random.default_rng(seed)
@@ -130,13 +142,15 @@ def fit_quality_model(
         return pa.array((design @ weights - leverage * label.to_numpy()) / (1 - leverage))
 
     scored = examples.select(F.arrow_udf(left_out_score, "double")("statistics", "label").alias("score"), "label")
-    return QualityModel(features, weights, fit_isotonic(scored, -0.5, 1.5, default=1.0))
+    calibration = fit_isotonic(scored, -0.5, 1.5, default=1.0)
+    return QualityModel(features, weights, calibration, max(longest or 0, MIN_PASSAGE_WORDS))
 
 
-def document_statistics(texts: pa.Array) -> np.ndarray:
+def document_statistics(texts: pa.Array, passage_words: int = 2**31) -> np.ndarray:
     """A row of :data:`STATISTICS` for each whole text; all 0 for an empty one.
 
-    Any character outside ASCII counts as a small letter.
+    Any character outside ASCII counts as a small letter. A text is cut into the fewest even passages
+    of at most ``passage_words``. ``log_words`` is of their mean length, and see :func:`_word_repeats`.
     """
     data, edges = utf8(texts)
     kinds = tally(np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8), edges, _CONTINUATION + 1).T
@@ -145,9 +159,8 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     split = split_words(texts, ASCII_LOWER_CASE)
     words, text, codes = np.diff(split.text_edges), owners(split.text_edges), split.encoded()[1].astype(np.uint64)
     doubled = (codes[1:] == codes[:-1]) & (text[1:] == text[:-1])
-    within_text = text[2:] == text[:-2]
-    trigrams = mix(mix(codes[:-2] << 32 | codes[1:-1]) + codes[2:]) >> 24
-    repeated_words, commonest = _repeats(text, codes, len(texts))
+    passages = np.maximum(-(-words // passage_words), 1)
+    repeated_words, commonest, repeated_trigrams = _word_repeats(codes, words, passages)
 
     lines = pc.split_pattern(texts, "\n")
     filled = pc.binary_length(lines.flatten()).to_numpy() > 0
@@ -161,7 +174,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
         return part / np.maximum(whole, 1)
 
     statistics = {
-        "log_words": np.log1p(words),
+        "log_words": np.log1p(words / passages),
         "log_word_length": np.log1p(share(visible, words)),
         "letter_share": share(letters, visible),
         "capital_share": share(kinds[_CAPITAL], letters),
@@ -173,12 +186,38 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
         "repeated_word_share": share(repeated_words, words),
         "commonest_word_share": share(commonest, words),
         "doubled_word_share": share(count(text[1:][doubled]), words),
-        "repeated_trigram_share": share(_repeats(text[2:][within_text], trigrams[within_text], len(texts))[0], words),
+        "repeated_trigram_share": share(repeated_trigrams, words),
         "repeated_line_share": share(_repeats(line_text, line_codes, len(texts))[0], count(line_text)),
     }
     return np.column_stack([statistics[name] for name in STATISTICS])
 
 
+def _word_repeats(codes: np.ndarray, words: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The repeats of all words, of the commonest word and of trigrams, summed over the ``passages`` of each text.
+
+    The first and the last are at least the repeats of long runs in the whole text, so a text that
+    goes round in a loop longer than a passage does not pass for a varied one.
+    """
+    text, place = spread(passages)
+    sizes = (words[text] + place) // passages[text]
+    local = *_repeats(owners(edges_of(sizes)), codes, len(sizes)), _repeated_runs(codes, sizes, 3)
+    repeated, commonest, trigrams = (np.bincount(text, counts, len(words)) for counts in local)
+    # Within one passage a repeated run is a repeated trigram anyway.
+    is_cut = passages > 1
+    copied = _repeated_runs(codes[np.repeat(is_cut, words)], words * is_cut, COPIED_RUN_WORDS)
+    return np.maximum(repeated, copied), commonest, np.maximum(trigrams, copied)
+
+
+def _repeated_runs(codes: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """For consecutive groups of ``codes`` of these sizes, how many runs of ``length`` repeat an earlier one."""
+    group, starts = owners(edges_of(sizes)), max(len(codes) - length + 1, 0)
+    runs = np.zeros(starts, np.uint64)
+    for place, factor in enumerate(mix(np.arange(1, length + 1, dtype=np.uint64)) | 1):
+        runs += codes[place : place + starts] * factor
+    inside = group[:starts] == group[length - 1 :]
+    return _repeats(group[:starts][inside], mix(runs[inside]) >> 24, len(sizes))[0]
+
+
 def _repeats(text: np.ndarray, codes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """For each text, how many of its 40-bit codes repeat an earlier one, and the most repeats of any one code."""
     keys, counts = np.unique(text << 40 | codes.astype(np.int64), return_counts=True)

@@ -64,7 +64,7 @@ def test_every_stage_reads_a_very_long_text_to_its_end(spark, folder):
     *kept, pieces = (result.where("doc_id >= 1000") for result in side_by_side(spark, *stages))
 
     by_language, by_quality, distinct, clean = (dict(rows_of(result, "doc_id", "text")) for result in kept)
-    assert by_language == texts and by_quality.items() <= texts.items()
+    assert by_language == texts and by_quality == {doc_id: texts[doc_id] for doc_id in (1001, 1002)}
     assert distinct == clean == {doc_id: texts[doc_id] for doc_id in (1000, 1001)}
     packed = rows_of(pieces.groupBy("doc_id", "doc_tokens").sum("length"))
     assert len(packed) == 3 and all(tokens == total > 200_000 for _, tokens, total in packed)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,37 @@ def test_junk_after_a_good_beginning_counts(spark, model):
     assert rows_of(scored, "doc_id", "predicted") == [(0, 1), (1, 0)]
 
 
+def test_texts_far_longer_than_the_examples_are_judged_by_their_content(spark, model):
+    writer = Writer(5)
+    clean = [writer.prose(words) for words in (301, 2000, 30_000, 250_000)]
+    looping = " ".join([writer.prose(1000)] * 100)
+    spoiled = f"{writer.prose(5000)} {' | '.join(writer.words(50_000))}"
+    junk = [looping, looping.replace("\n", " "), spoiled, *(writer.junk(100_000) for _ in range(4))]
+    scored = score_quality(numbered(spark, clean + junk), model)
+    assert rows_of(scored, "doc_id", "predicted") == list(enumerate([1] * len(clean) + [0] * len(junk)))
+
+
+@pytest.mark.parametrize("passage_words", [1, 7, 40, 500])
+def test_repeats_are_counted_passage_by_passage(passage_words):
+    def repeats(words: list, length: int) -> int:
+        runs = list(zip(*(words[place:] for place in range(length))))
+        return len(runs) - len(set(runs))
+
+    writer = Writer(6)
+    texts = [*(text or "" for text in ODD_TEXTS), writer.prose(333), " ".join(writer.words(50) * 4), writer.junk(90)]
+    for text, row in zip(texts, quality.document_statistics(pa.array(texts), passage_words)):
+        words = text.encode().lower().split()
+        count, whole, rest = max(math.ceil(len(words) / passage_words), 1), max(len(words), 1), iter(words)
+        passages = [list(islice(rest, (len(words) + place) // count)) for place in range(count)]
+        expected = dict(zip(quality.STATISTICS, statistics_by_hand(text))) | {
+            "log_words": math.log1p(len(words) / count),
+            "repeated_word_share": max(sum(repeats(part, 1) for part in passages), repeats(words, 16)) / whole,
+            "commonest_word_share": sum(max(Counter(part).values(), default=1) - 1 for part in passages) / whole,
+            "repeated_trigram_share": max(sum(repeats(part, 3) for part in passages), repeats(words, 16)) / whole,
+        }
+        assert dict(zip(quality.STATISTICS, row)) == pytest.approx(expected)
+
+
 def test_odd_and_very_long_texts_have_a_score(spark, model):
     texts = [*ODD_TEXTS, Writer(4).prose(250_000)]
     documents = numbered(spark, texts).selectExpr("*", "'x' AS score", "2 AS predicted")
