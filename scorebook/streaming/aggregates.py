@@ -13,23 +13,22 @@ from scorebook.functions.text import MISSING_ANYWHERE, outside_id, trimmed
 from scorebook.operators.ordering import first_per_key
 from scorebook.sources import documents
 
+_SCORE = ("deliveries", "runs", "wickets")
 
-def match_totals(files: DataFrame) -> DataFrame:
-    """Per match, the score of its latest readable document and how many ``versions`` there have been.
 
-    A document is reduced to its score before it is grouped, so the state is a few numbers per match.
-    """
+def scored_documents(files: DataFrame) -> DataFrame:
+    """What the match totals have to know of each readable document: a few numbers in place of its body."""
     scored = documents.scores(documents.parse_versions(files))
-    latest = "max(struct(modified_at, file_no, info.match_type AS format, deliveries, runs, wickets))"
+    return scored.selectExpr("match_id", "modified_at", "file_no", "info.match_type AS format", *_SCORE)
+
+
+def match_totals(scored: DataFrame) -> DataFrame:
+    """Per match, the latest of its :func:`scored_documents` and how many ``versions`` there have been."""
+    latest = f"max(struct(modified_at, file_no, format, {', '.join(_SCORE)}))"
     return (
         scored.groupBy("match_id")
         .agg(*named(latest=latest, versions="count(*)"))
-        .selectExpr(
-            "match_id",
-            "latest.file_no",
-            "versions",
-            *(f"latest.{name}" for name in ("format", "deliveries", "runs", "wickets")),
-        )
+        .selectExpr("match_id", "latest.file_no", "versions", *(f"latest.{name}" for name in ("format", *_SCORE)))
     )
 
 

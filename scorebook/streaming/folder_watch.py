@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.ordering import Series, accumulate_in_slices
 from scorebook.session import materialize
 from scorebook.sources.inbox import FILE_STATE, list_text_files, read_listed_files
+from scorebook.sources.store import Version
 from scorebook.streaming.live_table import LiveTable
 
 MAX_FILES_PER_BATCH = 10_000
@@ -23,21 +24,27 @@ def take_new_files(
     """Give ``apply_batch`` the files that are not yet among the ``taken``, in the layout of ``landing_files``.
 
     They are numbered on from the earlier ones, by time and then path. A batch is noted as taken only
-    after it has been applied, so it may be given again after a stop. No other file is opened.
+    after it has been applied, so it may be given again after a stop. The numbers are stored before
+    that, so a file keeps its own whatever arrives in between. No other file is opened.
     """
-    listed, earlier, last_taken = list_text_files(taken.store.spark, folder), taken.read(), 0
-    if earlier is not None:
-        listed = listed.join(earlier, FILE_STATE, "left_anti")
-        last_taken = earlier.selectExpr("max(file_no)").first()[0]
-    unseen = materialize(listed)
-    if not (waiting := unseen.count()):
-        return
-    numbered = accumulate_in_slices(unseen, Series([], ["modificationTime", "path"], position="place"))
-    numbered = materialize(numbered.selectExpr(*unseen.columns, f"{last_taken} + place AS file_no"))
-
-    max_files = max_files or MAX_FILES_PER_BATCH
-    for first in range(last_taken + 1, last_taken + waiting + 1, max_files):
-        batch = numbered.where(F.col("file_no").between(first, first + max_files - 1))
-        files = materialize(read_listed_files(folder, batch))
-        apply_batch(files, first)
-        taken.upsert(batch, first)
+    store, queue, max_files = taken.store, f"{taken.name}_queue", max_files or MAX_FILES_PER_BATCH
+
+    def take(queued: Version, last_taken: int) -> int:
+        for first in range(last_taken + 1, queued.labels["last_file_no"] + 1, max_files):
+            batch = queued.rows.where(F.col("file_no").between(first, first + max_files - 1))
+            apply_batch(materialize(read_listed_files(folder, batch)), first)
+            taken.upsert(batch, first)
+        return max(last_taken, queued.labels["last_file_no"])
+
+    earlier = taken.read()
+    last_taken = 0 if earlier is None else earlier.selectExpr("max(file_no)").first()[0]
+    if left_over := store.latest(queue):
+        last_taken, earlier = take(left_over, last_taken), taken.read()
+
+    listed = list_text_files(store.spark, folder)
+    unseen = materialize(listed if earlier is None else listed.join(earlier, FILE_STATE, "left_anti"))
+    if waiting := unseen.count():
+        placed = accumulate_in_slices(unseen, Series([], ["modificationTime", "path"], position="place"))
+        numbered = store.stage(queue, placed.selectExpr(*unseen.columns, f"{last_taken} + place AS file_no"))
+        take(store.publish(numbered, last_file_no=last_taken + waiting), last_taken)
+        store.discard_own(queue, keep=[numbered.name])

@@ -4,7 +4,7 @@ Each works through the files that have arrived and stops, or with ``every_second
 Its checkpoint lies beside its table, so the next start continues where this one ended.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from time import sleep
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from scorebook.errors import MissingInput
 from scorebook.functions.scoring import BALL, INNINGS
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources import documents
-from scorebook.sources.files import Files
 from scorebook.sources.inbox import raw_folder
 from scorebook.sources.schemas import PROFILE_ATTRIBUTES, TABLES, ddl
 from scorebook.sources.shelves import SHELF, append_to_shelves, read_shelves
@@ -27,18 +25,36 @@ from scorebook.streaming.folder_watch import take_new_files
 from scorebook.streaming.live_table import LiveTable
 
 REMEMBERED_BALLS = "scoreboard_balls"
+REMEMBERED_DOCUMENTS = "match_document_scores"
+
+_QUARANTINE_KEY = ("file_name", "modified_at", "body")
 
 
 def stream_match_documents(
     workspace: Workspace, *, every_seconds: int | None = None, max_files_per_batch: int | None = None
 ) -> JobResult:
-    """Keep each match's totals current as documents and corrections land, and quarantine broken files."""
-    folder = raw_folder(workspace.received)
-    if folder and Files(workspace.spark, folder).any_match(f"{folder}/[^._]*"):
-        raise MissingInput(f"the files in {folder} have no arrival numbers; stream the table landing_files instead")
-    files = workspace.received.read_stream("landing_files", max_files_per_batch=max_files_per_batch)
+    """Keep each match's totals current as documents and corrections land, and quarantine broken files.
+
+    The documents are the table ``landing_files``, or raw files in a folder, where a correction may
+    be saved over the file that it corrects. Those are numbered in the order in which they are found.
+    """
     table = LiveTable(workspace.store, "match_totals", ["match_id"])
-    totals = aggregates.match_totals(files)
+    set_aside = LiveTable(workspace.store, "match_quarantine", _QUARANTINE_KEY)
+
+    def take_in(files: DataFrame, batch_id: int) -> None:
+        _quarantine(documents.judge(files), set_aside, batch_id)
+        scored = materialize(aggregates.scored_documents(files))
+        versions = _with_earlier_rows(scored, table.store, REMEMBERED_DOCUMENTS, ["match_id"])
+        # A replayed batch is remembered twice.
+        table.upsert(aggregates.match_totals(versions.distinct()), batch_id)
+
+    taken = LiveTable(workspace.store, "match_files", ["path"])
+    if _watch_raw_files(workspace, taken, take_in, every_seconds, max_files_per_batch):
+        nothing = aggregates.match_totals(aggregates.scored_documents(_no_files(workspace)))
+        return _result(workspace, table, nothing.schema)
+
+    files = workspace.received.read_stream("landing_files", max_files_per_batch=max_files_per_batch)
+    totals = aggregates.match_totals(aggregates.scored_documents(files))
     unreadable = documents.unreadable_files(documents.judge(files))
     quarantine = unreadable.writeStream.format("parquet").options(
         path=f"{table.folder}/quarantined_files", checkpointLocation=f"{table.folder}/quarantine_checkpoint"
@@ -74,7 +90,8 @@ def stream_innings_scoreboard(
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            table.upsert(aggregates.scoreboard(_whole_innings(batch, table.store)), batch_id)
+            whole_innings = _with_earlier_rows(batch, table.store, REMEMBERED_BALLS, INNINGS)
+            table.upsert(aggregates.scoreboard(whole_innings), batch_id)
         finally:
             batch.unpersist()
 
@@ -90,37 +107,55 @@ def stream_tournament_leaders(
     The documents are the table ``landing_files``, or raw files in a folder, where a correction may
     be saved over the file that it corrects. Unreadable match files are quarantined.
     """
-    quarantine = LiveTable(workspace.store, "tournament_quarantine", ["file_name", "modified_at", "body"])
+    quarantine = LiveTable(workspace.store, "tournament_quarantine", _QUARANTINE_KEY)
     taken, store = LiveTable(workspace.store, "tournament_files", ["path"]), quarantine.store
 
     def take_in(files: DataFrame, batch_id: int) -> None:
         judged = materialize(documents.judge(files))
-        unreadable = documents.unreadable_files(judged)
-        if not unreadable.isEmpty():
-            quarantine.upsert(unreadable, batch_id)
+        _quarantine(judged, quarantine, batch_id)
         standings.update_standings(store, files, judged)
 
-    # An empty folder is watched for raw files until it turns out to hold the table.
-    while folder := raw_folder(workspace.received):
-        take_new_files(folder, taken, take_in, max_files_per_batch)
-        if not every_seconds:
-            break
-        sleep(every_seconds)
-    else:
+    if not _watch_raw_files(workspace, taken, take_in, every_seconds, max_files_per_batch):
         files = workspace.received.read_stream("landing_files", max_files_per_batch=max_files_per_batch)
         _run(every_seconds, _into(taken, files, take_in))
 
     if store.latest(standings.LEADERS) is None:
-        take_in(workspace.spark.createDataFrame([], ddl(TABLES["landing_files"])), 0)
+        take_in(_no_files(workspace), 0)
     return JobResult(store.read(standings.LEADERS))
 
 
-def _whole_innings(batch: DataFrame, store: TableStore) -> DataFrame:
-    """Add the batch to the remembered balls, and return all balls of the innings that it touches."""
-    remembered = append_to_shelves(store, REMEMBERED_BALLS, batch)
+def _watch_raw_files(
+    workspace: Workspace,
+    taken: LiveTable,
+    take_in: Callable[[DataFrame, int], None],
+    every_seconds: int | None,
+    max_files_per_batch: int | None,
+) -> bool:
+    """Take in the raw files of the inbox. False if it is the table, as an empty folder may yet turn out to be."""
+    while folder := raw_folder(workspace.received):
+        take_new_files(folder, taken, take_in, max_files_per_batch)
+        if not every_seconds:
+            return True
+        sleep(every_seconds)
+    return False
+
+
+def _quarantine(judged: DataFrame, table: LiveTable, batch_id: int) -> None:
+    unreadable = documents.unreadable_files(judged)
+    if not unreadable.isEmpty():
+        table.upsert(unreadable, batch_id)
+
+
+def _no_files(workspace: Workspace) -> DataFrame:
+    return workspace.spark.createDataFrame([], ddl(TABLES["landing_files"]))
+
+
+def _with_earlier_rows(batch: DataFrame, store: TableStore, table: str, key: Sequence[str]) -> DataFrame:
+    """Add the batch to the rows remembered in ``table``, and return all rows of the keys that it touches."""
+    remembered = append_to_shelves(store, table, batch)
     shelves, *match_range = batch.selectExpr(f"collect_set({SHELF})", "min(match_id)", "max(match_id)").first()
     nearby = read_shelves(remembered, shelves).where(F.col("match_id").between(*match_range))
-    return nearby.join(batch.selectExpr(*INNINGS).distinct(), list(INNINGS), "left_semi")
+    return nearby.join(batch.selectExpr(*key).distinct(), list(key), "left_semi")
 
 
 def _into(table: LiveTable, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -23,27 +23,27 @@ class LiveTable:
 
     def __init__(self, store: TableStore, name: str, key: Sequence[str] = (), max_parts: int | None = None):
         self.store = TableStore(store.spark, f"{store.root}/live")
-        self._name = name
+        self.name = name
         self._key = key
         self._max_parts = max_parts or MAX_PARTS
         self.folder = f"{self.store.root}/{name}"
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch. A batch that is replayed after a stop writes the same rows again, harmlessly."""
-        current = self.store.latest(self._name)
+        current = self.store.latest(self.name)
         earlier = current.labels["parts"] if current else []
-        version = self.store.stage(self._name, changes.withColumn("part_no", F.lit(len(earlier))))
+        version = self.store.stage(self.name, changes.withColumn("part_no", F.lit(len(earlier))))
         parts = [*earlier, version.name]
         if len(parts) > self._max_parts:
             whole = self._latest_rows(parts, self._key, version.schema).withColumn("part_no", F.lit(0))
-            self.store.discard_own(self._name, keep=parts)
-            version = self.store.stage(self._name, whole)
+            self.store.discard_own(self.name, keep=parts)
+            version = self.store.stage(self.name, whole)
             parts = [version.name]
         self.store.publish(version, parts=parts, key=list(self._key), batch=batch_id)
 
     def read(self) -> DataFrame | None:
         """The table as of the last finished batch, or None before the first."""
-        current = self.store.latest(self._name)
+        current = self.store.latest(self.name)
         if current is None:
             return None
         return self._latest_rows(current.labels["parts"], current.labels["key"], current.schema).drop("part_no")

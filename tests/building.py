@@ -1,6 +1,7 @@
 """Building small input tables. All people, teams and matches in the tests are made up."""
 
 import json
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from scorebook.plans.workspace import Workspace
 from scorebook.sources.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -83,3 +85,11 @@ def inbox(*files: tuple[str, int, str]) -> list[dict]:
         {"file_no": number, "file_name": name, "modified_at": hour(written), "body": body}
         for number, (name, written, body) in enumerate(files, start=1)
     ]
+
+
+def save(space: Workspace, name: str, written: int, body: str) -> None:
+    """Put a raw file into the inbox, as if it had been written in the given second."""
+    path = Path(space.received.places.folders[0], "landing_files", name)
+    path.parent.mkdir(exist_ok=True)
+    path.write_text(body)
+    os.utime(path, (written, written))

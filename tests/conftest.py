@@ -60,6 +60,13 @@ def workspace(spark, tmp_path):
     return lambda **tables: Workspace(spark, str(write_tables(tmp_path / "in", **tables)), str(tmp_path / "out"))
 
 
+@pytest.fixture
+def watching(spark, tmp_path) -> Workspace:
+    """A workspace whose inbox is an empty folder."""
+    (tmp_path / "in" / "landing_files").mkdir(parents=True)
+    return Workspace(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

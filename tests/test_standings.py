@@ -1,8 +1,5 @@
 """Tournament standings that follow raw files and a table, however those arrive."""
 
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,23 +10,10 @@ from scorebook.sources.store import TableStore
 from scorebook.streaming import jobs, standings
 from scorebook.streaming.jobs import stream_tournament_leaders
 from scorebook.streaming.live_table import LiveTable
-from tests.building import arrow_table, document, read_table, rows_of
+from tests.building import arrow_table, document, read_table, rows_of, save
 from tests.comparison import assert_matches_sql
 
 
-@pytest.fixture
-def watching(spark, tmp_path) -> Workspace:
-    (tmp_path / "in" / "landing_files").mkdir(parents=True)
-    return Workspace(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-
-
-def save(space: Workspace, name: str, written: int, body: str) -> None:
-    path = Path(space.received.places.folders[0], "landing_files", name)
-    path.parent.mkdir(exist_ok=True)
-    path.write_text(body)
-    os.utime(path, (written, written))
-
-
 def table(space: Workspace, **options) -> list[tuple]:
     return rows_of(stream_tournament_leaders(space, **options).rows, "event_name", "person_uuid", "runs", "run_rank")
 

@@ -102,13 +102,6 @@ def test_csv_files_stream_by_their_headers(workspace, tmp_path):
         assert rows_of(jobs.stream_innings_scoreboard(space).rows, "runs") == [(runs,)]
 
 
-def test_a_folder_of_raw_documents_is_refused_as_a_stream(workspace, tmp_path):
-    space = workspace()
-    (tmp_path / "in" / "1.json").write_text("{}")
-    with pytest.raises(MissingInput, match="no arrival numbers"):
-        jobs.stream_match_documents(space)
-
-
 def test_the_scoreboard_keeps_few_files_however_many_batches_it_sees(spark, workspace, tmp_path, monkeypatch):
     monkeypatch.setattr(shelves, "MAX_FOLDERS_PER_SHELF", 2)
     monkeypatch.setattr(live_table, "MAX_PARTS", 2)
