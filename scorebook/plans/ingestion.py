@@ -27,9 +27,8 @@ def _ingest(workspace: Workspace, table: str, part: str, flatten: Callable[[Data
     """Each file is judged once, and only the winning versions are parsed."""
     files = read_inbox(workspace.inputs)
     judged = materialize(documents.judge(files))
-    latest = documents.parse(files, documents.latest_versions(judged), part)
     stored, unreadable = workspace.side_by_side(
-        partial(workspace.store.write, table, flatten(latest)),
+        lambda: workspace.store.write(table, flatten(documents.parse_latest(files, judged, part))),
         partial(workspace.store.write, QUARANTINE, documents.unreadable_files(judged)),
     )
     return JobResult(stored, reports={"quarantined": lambda: counts_by(unreadable, "reason")})
@@ -84,9 +83,7 @@ def rebuild_from_documents(workspace: Workspace, *, run_id: str | None = None) -
     files = read_inbox(workspace.inputs)
     judged = cache(lambda: materialize(documents.judge(files)))
     unreadable = stage(QUARANTINE, ("file_no",), lambda: documents.unreadable_files(judged()))()
-    latest = stage(
-        "match_documents", ("match_id",), lambda: documents.parse(files, documents.latest_versions(judged()))
-    )()
+    latest = stage("match_documents", ("match_id",), lambda: documents.parse_latest(files, judged()))()
     _, deliveries, uuids = workspace.side_by_side(
         stage("document_matches", ("match_id",), documents.matches, latest),
         stage("document_deliveries", ("match_id", "seq"), documents.deliveries, latest),

@@ -65,8 +65,17 @@ def latest_versions(judged: DataFrame) -> DataFrame:
 
 def parse(files: DataFrame, versions: DataFrame, *parts: str) -> DataFrame:
     """The files that ``versions`` lists, with the given :data:`PARTS` or all of them. No other file is parsed."""
-    chosen = match_files(files).join(versions.selectExpr("file_no"), "file_no", "left_semi")
-    return chosen.selectExpr("match_id", "file_no", f"inline(array(from_json(body, {quote(_fields(parts))})))")
+    return _parsed(match_files(files).join(versions.selectExpr("file_no"), "file_no", "left_semi"), parts)
+
+
+def parse_latest(files: DataFrame, judged: DataFrame, *parts: str) -> DataFrame:
+    """:func:`parse` of the :func:`latest_versions`, where all of the ``files`` are among the ``judged``.
+
+    Most files are the only version of their match, so the others are listed and ruled out. That list
+    is stored for Spark to see its size, and while it can be broadcast no body is shuffled.
+    """
+    passed_over = materialize(judged.select("file_no").join(latest_versions(judged), "file_no", "left_anti"))
+    return _parsed(match_files(files).join(passed_over, "file_no", "left_anti"), parts)
 
 
 def parse_versions(files: DataFrame, *parts: str) -> DataFrame:
@@ -89,7 +98,11 @@ def parse_versions(files: DataFrame, *parts: str) -> DataFrame:
 
 def latest_documents(files: DataFrame, *parts: str) -> DataFrame:
     """The newest readable version of each match."""
-    return parse(files, latest_versions(materialize(judge(files))), *parts)
+    return parse_latest(files, materialize(judge(files)), *parts)
+
+
+def _parsed(chosen: DataFrame, parts: Sequence[str]) -> DataFrame:
+    return chosen.selectExpr("match_id", "file_no", f"inline(array(from_json(body, {quote(_fields(parts))})))")
 
 
 def _fields(parts: Sequence[str]) -> str:

@@ -1,15 +1,19 @@
 """Raw text files and pictures, from their table or straight from a folder of files."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.functions.sql import one_of
 from scorebook.operators.ordering import Series, accumulate_in_slices
+from scorebook.session import scratch_folder
 from scorebook.sources.files import Files
 from scorebook.sources.tables import Tables
 
 RECEIVED_FILES = "*.{json,csv}"
 # What tells one state of a file from another without opening it.
 FILE_STATE = ["path", "modificationTime", "length"]
+DESCRIBED_AT_ONCE = 10_000
 
 _AS_LANDING_FILES = (
     "file_no",
@@ -99,8 +103,14 @@ def _with_empty_files(files: DataFrame, folder: str) -> DataFrame:
     listing = spark._jsparkSession.createDataset(_listing(files), as_text)
     unread = DataFrame(listing.toDF(), spark).exceptAll(files.selectExpr("input_file_name()"))
     read = files.selectExpr(*FILE_STATE, "content", "_metadata.file_path AS uri")
-    system = Files(spark, folder)
-    if not (empty := [system.describe(uri) for (uri,) in unread.collect()]):
-        return read
-    described = spark.createDataFrame(empty, "path string, written long")
-    return read.union(described.selectExpr("path", "timestamp_millis(written)", "0L", "X''", "NULL"))
+    empty = _times_of_writing(unread, Files(spark, folder))
+    return read.union(empty.selectExpr("path", "timestamp_millis(written)", "0L", "X''", "NULL")) if empty else read
+
+
+def _times_of_writing(uris: DataFrame, system: Files) -> DataFrame | None:
+    """The ``path`` of each file and when it was ``written``, looked up and stored a few at a time. None for no file."""
+    spark, waiting, stored, schema = uris.sparkSession, uris.toLocalIterator(), None, "path string, written long"
+    while described := [system.describe(uri) for (uri,) in islice(waiting, DESCRIBED_AT_ONCE)]:
+        stored = stored or f"{scratch_folder(spark)}/files"
+        spark.createDataFrame(described, schema).coalesce(1).write.parquet(stored, mode="append")
+    return stored and spark.read.schema(schema).parquet(stored)

@@ -17,7 +17,7 @@ from scorebook.sources.formats import write_files
 from scorebook.sources.inbox import read_images, read_inbox
 from scorebook.sources.store import TableStore
 from scorebook.sources.tables import Places, Tables
-from tests.building import document, inbox, read_table, rows_of
+from tests.building import document, inbox, read_table, rows_of, save
 from tests.comparison import assert_same_rows
 
 DIFFICULT_TEXTS = [None, "", " ", " a\xa0", 'a,"b"', '"', '""', "\\", 'a\\"', "a\nb", "a\r\nb", "#é", "NA", "\ufeffx"]
@@ -139,6 +139,24 @@ def test_a_field_of_the_wrong_type_does_not_cost_the_document(frame):
     assert rows_of(documents.deliveries(latest), "seq", "runs_batter") == [(1, 4), (2, 6)]
 
 
+def test_only_the_files_that_are_passed_over_are_sent_to_the_bodies(workspace, configure):
+    # The last two files are an old version and a deliberately broken one.
+    sound = [(f"{match_id}.json", 5, "{}") for match_id in range(3000)]
+    files = read_inbox(workspace(landing_files=inbox(*sound, ("7.json", 1, "{}"), ("8.json", 9, "{"))).inputs)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    latest = documents.latest_documents(files, "info")
+    assert rows_of(latest, "match_id", "file_no") == [(match_id, match_id + 1) for match_id in range(3000)]
+    assert "hashpartitioning" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_empty_files_are_looked_up_a_few_at_a_time(watching, monkeypatch):
+    monkeypatch.setattr("scorebook.sources.inbox.DESCRIBED_AT_ONCE", 2)
+    for number in range(1, 7):
+        save(watching, f"{number}.json", 100 - number, "{}" if number == 3 else "")
+    expected = [(7 - number, f"{number}.json", "{}" if number == 3 else "") for number in range(6, 0, -1)]
+    assert rows_of(read_inbox(watching.inputs), "file_no", "file_name", "body") == expected
+
+
 def conform_by_hand(file: dict) -> list[tuple]:
     lines = csv.reader(io.StringIO(file["body"].removeprefix("\ufeff"), newline=""))
     header, *records = [record for record in lines if record] or [[]]
