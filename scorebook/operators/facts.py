@@ -4,6 +4,7 @@ Deliveries are summed by name first, so the joins see about one row for every tw
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,17 @@ EXTRAS_BY_KIND = {
 EXTRAS = (*EXTRAS_BY_KIND, "all_extras")
 
 _ALL_EXTRAS = f"{' + '.join(EXTRAS_BY_KIND)} AS all_extras"
+# The batting team as a player's own deliveries name it, which need not be that of the whole innings.
+_LOGGED_TEAM = "min(batting_team)"
+
+
+@dataclass(frozen=True)
+class SummedInnings:
+    """:func:`batting_lines`, :func:`bowling_lines` and :func:`innings_context` of the same deliveries."""
+
+    batting: DataFrame
+    bowling: DataFrame
+    context: DataFrame
 
 
 def other_team(team: str) -> str:
@@ -53,6 +65,16 @@ def innings_context(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def batting_lines(balls: DataFrame) -> DataFrame:
+    """``records.batter_innings`` with all that :func:`fact_batting` and :func:`batting_per_match` need."""
+    return records.batter_innings(balls, logged_team=_LOGGED_TEAM)
+
+
+def bowling_lines(balls: DataFrame) -> DataFrame:
+    """``records.bowler_innings`` with all that :func:`fact_bowling` and :func:`bowling_per_match` need."""
+    return records.bowler_innings(balls, logged_team=_LOGGED_TEAM, **EXTRAS_BY_KIND)
+
+
 def fact_batting(lines: DataFrame, context: DataFrame, links: DataFrame) -> DataFrame:
     """Every line of ``records.batter_innings`` with its player id, if known, and its innings context."""
     return look_up(with_player_id(lines, links, "batter", keep_unlinked=True), context, INNINGS).selectExpr(
@@ -112,18 +134,12 @@ def linked_lines(batting: DataFrame, bowling: DataFrame) -> DataFrame:
 
 def player_match_batting(balls: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:
     """Each linked player's batting per match. ``not_out`` counts the unbeaten innings."""
-    dismissals = (
-        balls.where(f"player_out IS NOT NULL AND {scoring.ENDS_INNINGS}")
-        .selectExpr(*INNINGS, "player_out AS batter", "true AS is_out")
-        .distinct()
-    )
-    shared = {"batting_team": "min(batting_team)", **totals(*records.BATTING)}
-    lines = (
-        stack([records.innings_batting(balls), dismissals])
-        .groupBy(*INNINGS, "batter")
-        .agg(*named(**shared, dismissed="count(is_out) > 0"))
-        .where("balls_faced > 0")
-    )
+    return batting_per_match(batting_lines(balls), matches, links)
+
+
+def batting_per_match(lines: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:
+    """:func:`player_match_batting` from :func:`batting_lines` instead of the deliveries."""
+    shared = {"batting_team": "min(logged_team)", **totals(*records.BATTING)}
     outcomes = {"dismissals": "count_if(dismissed)", "not_out": "count_if(NOT dismissed)"}
     per_match = (
         with_player_id(lines, links, "batter")
@@ -149,12 +165,17 @@ def player_match_bowling(balls: DataFrame, matches: DataFrame, links: DataFrame,
 
     With ``extras`` the six columns of :func:`extras_breakdown` follow, from the same pass.
     """
-    measures = records.BOWLING | (EXTRAS_BY_KIND if extras else {})
-    spells = balls.groupBy("match_id", "bowler", "batting_team").agg(*named(**measures))
+    measures = named(logged_team=_LOGGED_TEAM, **records.BOWLING, **EXTRAS_BY_KIND)
+    return bowling_per_match(balls.groupBy("match_id", "bowler").agg(*measures), matches, links, extras=extras)
+
+
+def bowling_per_match(lines: DataFrame, matches: DataFrame, links: DataFrame, *, extras: bool = False) -> DataFrame:
+    """:func:`player_match_bowling` from :func:`bowling_lines` instead of the deliveries."""
+    sums = totals(*records.BOWLING, *EXTRAS_BY_KIND)
     per_match = (
-        with_player_id(spells, links, "bowler")
+        with_player_id(lines, links, "bowler")
         .groupBy(*PLAYER_MATCH)
-        .agg(*named(player="min(bowler)", opponent_team="min(batting_team)", **totals(*measures)))
+        .agg(*named(player="min(bowler)", opponent_team="min(logged_team)", **sums))
     )
     return with_match(per_match, matches, ("team1", "team2")).selectExpr(
         "player_id",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from scorebook.functions.rates import RUN_RATE
 from scorebook.functions.sql import named, quote, totals
-from scorebook.operators import competitions, facts, players, records, teams
+from scorebook.operators import competitions, facts, players, teams
 from scorebook.operators.joins import stack
 from scorebook.operators.profiling import as_rows
 
@@ -35,13 +35,13 @@ _HEADLINES = {
 }
 
 
-def match_tables(balls: DataFrame, matches: DataFrame, links: DataFrame, context: DataFrame) -> dict[str, DataFrame]:
-    """The tables in which every row belongs to one match. ``context`` is ``facts.innings_context``."""
+def match_tables(balls: DataFrame, matches: DataFrame, links: DataFrame, innings: facts.SummedInnings) -> Frames:
+    """The tables in which every row belongs to one match."""
     return {
-        "fact_batting": facts.fact_batting(records.batter_innings(balls), context, links),
-        "fact_bowling": facts.fact_bowling(records.bowler_innings(balls), context, links),
-        "player_match_batting": facts.player_match_batting(balls, matches, links),
-        "player_match_bowling": facts.player_match_bowling(balls, matches, links),
+        "fact_batting": facts.fact_batting(innings.batting, innings.context, links),
+        "fact_bowling": facts.fact_bowling(innings.bowling, innings.context, links),
+        "player_match_batting": facts.batting_per_match(innings.batting, matches, links),
+        "player_match_bowling": facts.bowling_per_match(innings.bowling, matches, links),
         "match_summary": competitions.match_summary(balls, matches),
         "team_matches": teams.team_matches(balls, matches),
         "match_duels": players.match_duels(balls, links),

@@ -66,13 +66,14 @@ def innings_bowling(balls: DataFrame, *, charge: str = scoring.INNINGS_CHARGE) -
     return balls.groupBy(*INNINGS, "bowler").agg(*measures)
 
 
-def batter_innings(balls: DataFrame) -> DataFrame:
+def batter_innings(balls: DataFrame, **more: str) -> DataFrame:
     """One line per innings and named batter: the batting measures, ``dismissed`` and ``duck``.
 
     A batter can be out at the other end, so dismissals are filed under ``player_out`` and meet the
     batter's own deliveries in one aggregation. Someone who was never on strike has no line.
+    ``more`` are further aggregates of the batter's own deliveries, which have to ignore nulls.
     """
-    on_strike = balls.where("batter IS NOT NULL").selectExpr(*INNINGS, "batter", "runs_batter", "1 AS on_strike")
+    on_strike = balls.where("batter IS NOT NULL").selectExpr("*", "1 AS on_strike")
     dismissals = balls.where("player_out IS NOT NULL").selectExpr(
         *INNINGS,
         "player_out AS batter",
@@ -85,13 +86,13 @@ def batter_innings(balls: DataFrame) -> DataFrame:
         "dismissed": "count_if(ends_innings) > 0",
         "duck": f"count_if(can_make_duck) > 0 AND {BATTING['runs']} = 0",
     }
-    lines = stack([on_strike, dismissals]).groupBy(*INNINGS, "batter").agg(*named(**measures))
+    lines = stack([on_strike, dismissals]).groupBy(*INNINGS, "batter").agg(*named(**measures, **more))
     return lines.where("balls_faced > 0")
 
 
-def bowler_innings(balls: DataFrame, *, is_legal: str = scoring.IS_LEGAL) -> DataFrame:
-    """One line per innings and named bowler, with the bowling measures."""
-    measures = {**BOWLING, "legal_balls": f"count_if({is_legal})"}
+def bowler_innings(balls: DataFrame, *, is_legal: str = scoring.IS_LEGAL, **more: str) -> DataFrame:
+    """One line per innings and named bowler, with the bowling measures and any ``more`` aggregates."""
+    measures = {**BOWLING, "legal_balls": f"count_if({is_legal})", **more}
     return balls.where("bowler IS NOT NULL").groupBy(*INNINGS, "bowler").agg(*named(**measures))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from scorebook.functions.scoring import INNINGS
 from scorebook.operators import facts, players, records
 from scorebook.operators.checks import enforce, enforce_unique, repeated_keys, unequal_counts
+from scorebook.operators.facts import SummedInnings
 from scorebook.operators.links import apply_all_decisions, match_links, relinked_players, safe_crosswalk
 from scorebook.operators.profiling import metrics
 from scorebook.plans.workspace import JobResult, Workspace
@@ -27,6 +28,12 @@ PLAY_TABLE = "player_totals_play"
 LINKS_TABLE = "player_totals_links"
 
 
+def sum_innings(workspace: Workspace, balls: DataFrame, matches: DataFrame) -> SummedInnings:
+    """Compute the lines of all batters and bowlers, and the context of their innings, into shared storage."""
+    sums = facts.batting_lines(balls), facts.bowling_lines(balls), facts.innings_context(balls, matches)
+    return SummedInnings(*workspace.side_by_side(*(partial(materialize, rows) for rows in sums)))
+
+
 def build_fact_batting(workspace: Workspace) -> JobResult:
     """Store each batting innings with its dismissal, player id, opponent and match context."""
     return _build_fact(workspace, "fact_batting")
@@ -37,21 +44,24 @@ def build_fact_bowling(workspace: Workspace) -> JobResult:
     return _build_fact(workspace, "fact_bowling")
 
 
-def store_facts(workspace: Workspace, balls: DataFrame, matches: DataFrame, links: DataFrame) -> list[DataFrame]:
-    """Publish both :data:`FACTS` under the given links. The context of the innings is worked out once."""
-    context = materialize(facts.innings_context(balls, matches))
-    return workspace.side_by_side(*(partial(_store_fact, workspace, table, balls, context, links) for table in FACTS))
+def store_facts(workspace: Workspace, innings: SummedInnings, links: DataFrame) -> list[DataFrame]:
+    """Publish both :data:`FACTS` under the given links."""
+    return workspace.side_by_side(
+        partial(_store_fact, workspace, "fact_batting", innings.batting, innings.context, links),
+        partial(_store_fact, workspace, "fact_bowling", innings.bowling, innings.context, links),
+    )
 
 
 def _build_fact(workspace: Workspace, table: str) -> JobResult:
     balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
-    return JobResult(_store_fact(workspace, table, balls, facts.innings_context(balls, matches), match_links(people)))
+    _, innings_lines, _ = FACTS[table]
+    lines = materialize(innings_lines(balls))
+    return JobResult(_store_fact(workspace, table, lines, facts.innings_context(balls, matches), match_links(people)))
 
 
-def _store_fact(workspace: Workspace, table: str, balls: DataFrame, context: DataFrame, links: DataFrame) -> DataFrame:
-    """Publish one of the :data:`FACTS`, unless linking adds or loses an innings."""
-    name, innings_lines, link = FACTS[table]
-    lines = materialize(innings_lines(balls))
+def _store_fact(workspace: Workspace, table: str, lines: DataFrame, context: DataFrame, links: DataFrame) -> DataFrame:
+    """Publish one of the :data:`FACTS` from its stored ``lines``, unless linking adds or loses an innings."""
+    name, _, link = FACTS[table]
     staged = workspace.store.stage(table, link(lines, context, links))
     enforce(
         {

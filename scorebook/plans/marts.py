@@ -17,6 +17,7 @@ from scorebook.operators.links import match_links
 from scorebook.operators.marts import Frames, Mart
 from scorebook.operators.profiling import counts_by
 from scorebook.plans import merging
+from scorebook.plans.facts import sum_innings
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources.editions import Edition, Touched
@@ -87,11 +88,10 @@ def _rework(
     workspace: Workspace, edition: Edition, changed: Touched, balls: DataFrame, matches: DataFrame, sources: DataFrame
 ) -> tuple[Frames, Frames]:
     """Stage every table for the new state of the ``changed`` matches. Returns the marts' shelves before and after."""
-    context, _ = workspace.side_by_side(
-        lambda: materialize(facts.innings_context(balls, matches)),
-        partial(enforce_unique, ["match_id"], dim_match=matches),
+    innings, _ = workspace.side_by_side(
+        partial(sum_innings, workspace, balls, matches), partial(enforce_unique, ["match_id"], dim_match=matches)
     )
-    fresh = marts.match_tables(balls, matches, sources.where("digest IS NULL").drop("digest"), context)
+    fresh = marts.match_tables(balls, matches, sources.where("digest IS NULL").drop("digest"), innings)
     gained, lost = edition.replace({MART_SOURCES: sources, **fresh}, changed)
 
     affected = Touched("player_id", shelf_by("player_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from scorebook.operators import competitions, facts, players, teams
 from scorebook.operators.checks import enforce, repeated_keys
 from scorebook.operators.links import match_links, safe_crosswalk
-from scorebook.plans.facts import store_facts
+from scorebook.plans.facts import store_facts, sum_innings
 from scorebook.plans.merging import update_identity_map, upsert_match_corrections
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize, side_by_side
@@ -50,11 +50,10 @@ def refresh_model(workspace: Workspace, *, max_rows_per_file: int = SPREADSHEET_
 
     identities = update_identity_map(workspace)
     links = materialize(safe_crosswalk(identities.rows, decisions))
-    both_facts, of_matches = workspace.side_by_side(
-        partial(store_facts, workspace, balls, matches, links), partial(_match_marts, balls, matches)
+    (lines, per_match), of_matches = workspace.side_by_side(
+        partial(_through_facts, workspace, balls, matches, links, extras=True), partial(_match_marts, balls, matches)
     )
-    lines = facts.linked_lines(*both_facts)
-    of_players = _player_marts(balls, matches, links, lines, extras=True) | _form_trends(lines)
+    of_players = per_match | _career_marts(lines) | _form_trends(lines)
     tables = {"dim_player": lambda: dimension} | of_matches | of_players
     publish_release(workspace.store, MODEL, tables, max_rows_per_file)
 
@@ -66,8 +65,8 @@ def refresh_model(workspace: Workspace, *, max_rows_per_file: int = SPREADSHEET_
 def build_player_marts(workspace: Workspace) -> JobResult:
     """Store both facts, each player's figures per match, and their careers overall and by each dimension."""
     balls, matches, people = workspace.inputs.read_all("ball_by_ball", "dim_match", "match_people")
-    links = materialize(match_links(people))
-    marts = _player_marts(balls, matches, links, facts.linked_lines(*store_facts(workspace, balls, matches, links)))
+    lines, per_match = _through_facts(workspace, balls, matches, materialize(match_links(people)))
+    marts = per_match | _career_marts(lines)
     writes = (partial(workspace.store.write, name, build(), derived=True) for name, build in marts.items())
     workspace.side_by_side(*writes)
     return JobResult(workspace.store.read("player_summary"))
@@ -84,8 +83,11 @@ def model_tables(inputs: Tables, *, extras: bool = False) -> Builders:
     links = match_links(people)
     lines = facts.with_opponent(facts.player_innings(balls, links), facts.innings_context(balls, matches))
     lines, of_matches = side_by_side(inputs.spark, partial(materialize, lines), partial(_match_marts, balls, matches))
-    of_players = _player_marts(balls, matches, links, lines, extras=extras) | _form_trends(lines)
-    return {"dim_player": lambda: dimension} | of_matches | of_players
+    per_match = {
+        "player_match_batting": partial(facts.player_match_batting, balls, matches, links),
+        "player_match_bowling": partial(facts.player_match_bowling, balls, matches, links, extras=extras),
+    }
+    return {"dim_player": lambda: dimension} | of_matches | per_match | _career_marts(lines) | _form_trends(lines)
 
 
 def register_model_views(inputs: Tables) -> list[str]:
@@ -96,12 +98,19 @@ def register_model_views(inputs: Tables) -> list[str]:
     return list(tables)
 
 
-def _player_marts(
-    balls: DataFrame, matches: DataFrame, links: DataFrame, lines: DataFrame, *, extras: bool = False
-) -> Builders:
+def _through_facts(
+    workspace: Workspace, balls: DataFrame, matches: DataFrame, links: DataFrame, *, extras: bool = False
+) -> tuple[DataFrame, Builders]:
+    """Store both facts. Returns their linked lines, and per-match tables that do not read the deliveries again."""
+    innings = sum_innings(workspace, balls, matches)
+    return facts.linked_lines(*store_facts(workspace, innings, links)), {
+        "player_match_batting": partial(facts.batting_per_match, innings.batting, matches, links),
+        "player_match_bowling": partial(facts.bowling_per_match, innings.bowling, matches, links, extras=extras),
+    }
+
+
+def _career_marts(lines: DataFrame) -> Builders:
     return {
-        "player_match_batting": partial(facts.player_match_batting, balls, matches, links),
-        "player_match_bowling": partial(facts.player_match_bowling, balls, matches, links, extras=extras),
         "player_summary": partial(players.career_summary, lines),
         "player_career_by_format": partial(players.figures_by, lines, "format"),
         "player_by_season": partial(players.figures_by, lines, "season"),

@@ -13,12 +13,14 @@ from scorebook.operators import players
 from scorebook.plans import facts, identity, ingestion, merging, model
 from scorebook.plans.identity_map import RESOLVED_MAP
 from scorebook.plans.workspace import Workspace
+from scorebook.queries.definitions import definition
 from scorebook.session import side_by_side
 from scorebook.sources import documents
 from scorebook.sources.releases import read_release
 from scorebook.sources.shelves import MATCHES_PER_RUN
 from scorebook.sources.tables import Places
 from tests.building import deliveries, document, inbox, rows_of
+from tests.comparison import assert_matches_sql
 from tests.test_jobs import PEOPLE, fail, versions
 
 FAR = 5 * MATCHES_PER_RUN
@@ -56,6 +58,13 @@ def test_a_split_and_an_inserted_match_reach_the_facts_and_the_model(space):
     assert len(read_release(space.store, model.MODEL, "player_match_bowling").columns) == 17
 
 
+def test_per_match_tables_from_the_summed_innings_equal_their_sql(spark, awkward_folder, tmp_path):
+    space = Workspace(spark, str(awkward_folder), str(tmp_path))
+    model.build_player_marts(space)
+    for table in ("fact_batting", "fact_bowling", "player_match_batting", "player_match_bowling"):
+        assert_matches_sql(space.store.read(table).toArrow(), awkward_folder, definition(table))
+
+
 def test_splits_alone_reach_the_facts_and_can_be_withdrawn(space, workspace):
     for decisions, player_id in ((SPLIT, 8), ([], 1)):
         identity.apply_identity_splits(workspace(identity_decisions=decisions))
