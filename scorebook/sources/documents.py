@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.parsing import exact_date
 from scorebook.functions.sql import named, quote
 from scorebook.functions.text import is_blank, non_blank
+from scorebook.operators.joins import MAX_BROADCAST_MATCHES
 from scorebook.operators.ordering import first_per_key
 from scorebook.session import materialize
 
@@ -71,10 +72,13 @@ def parse(files: DataFrame, versions: DataFrame, *parts: str) -> DataFrame:
 def parse_latest(files: DataFrame, judged: DataFrame, *parts: str) -> DataFrame:
     """:func:`parse` of the :func:`latest_versions`, where all of the ``files`` are among the ``judged``.
 
-    Most files are the only version of their match, so the others are listed and ruled out. That list
-    is stored for Spark to see its size, and while it can be broadcast no body is shuffled.
+    No body should be shuffled, so the list of those versions is broadcast if the files are few enough.
+    Of more files the far shorter list of all others is stored, for Spark to broadcast if its size allows.
     """
-    passed_over = materialize(judged.select("file_no").join(latest_versions(judged), "file_no", "left_anti"))
+    latest = latest_versions(judged).select("file_no")
+    if judged.count() <= MAX_BROADCAST_MATCHES:
+        return parse(files, F.broadcast(latest), *parts)
+    passed_over = materialize(judged.select("file_no").join(latest, "file_no", "left_anti"))
     return _parsed(match_files(files).join(passed_over, "file_no", "left_anti"), parts)
 
 

@@ -139,14 +139,16 @@ def test_a_field_of_the_wrong_type_does_not_cost_the_document(frame):
     assert rows_of(documents.deliveries(latest), "seq", "runs_batter") == [(1, 4), (2, 6)]
 
 
-def test_only_the_files_that_are_passed_over_are_sent_to_the_bodies(workspace, configure):
+@pytest.mark.parametrize("max_broadcast", [10, 10_000])
+def test_choosing_the_latest_documents_shuffles_no_body(workspace, configure, monkeypatch, max_broadcast):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_MATCHES", max_broadcast)
     # The last two files are an old version and a deliberately broken one.
     sound = [(f"{match_id}.json", 5, "{}") for match_id in range(3000)]
     files = read_inbox(workspace(landing_files=inbox(*sound, ("7.json", 1, "{}"), ("8.json", 9, "{"))).inputs)
     configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
     latest = documents.latest_documents(files, "info")
     assert rows_of(latest, "match_id", "file_no") == [(match_id, match_id + 1) for match_id in range(3000)]
-    assert "hashpartitioning" not in latest._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(file_no" not in latest._jdf.queryExecution().executedPlan().toString()
 
 
 def test_empty_files_are_looked_up_a_few_at_a_time(watching, monkeypatch):
