@@ -8,7 +8,7 @@ from scorebook.learning import jobs as learning
 from scorebook.operators import identity, links
 from scorebook.operators.similar_names import similar_names
 from scorebook.plans import identity as jobs
-from scorebook.plans import merging, model
+from scorebook.plans import merging, model, settlements
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.tables import Source, Tables
 
@@ -58,6 +58,11 @@ def assign_match_namesakes(spark: SparkSession, source: Source) -> DataFrame:
     return jobs.assign_match_namesakes(Workspace.temporary(spark, source)).rows
 
 
+def settle_namesakes(spark: SparkSession, source: Source) -> DataFrame:
+    """The careers that change once namesakes within a match are told apart by their teams, before and after."""
+    return settlements.settle_namesakes(Workspace.temporary(spark, source)).rows
+
+
 def propose_canonical_ids(spark: SparkSession, source: Source) -> DataFrame:
     """One proposed player id for each person who is stored under several."""
     return jobs.propose_canonical_ids(Workspace.temporary(spark, source)).rows

@@ -58,6 +58,12 @@ TABLES: dict[str, Schema] = {
         **_strings("person_uuid", "action"),
         "new_player_id": "bigint",
     },
+    "namesake_rulings": {
+        "source_order": "bigint",
+        "match_id": "bigint",
+        **_strings("team", "name"),
+        "player_id": "bigint",
+    },
     "enrichment_preview": {
         "player_id": "bigint",
         **_strings(*(f"{attribute}_new" for attribute in PROFILE_ATTRIBUTES)),
