@@ -140,6 +140,27 @@ MART_KEYS = {
 }
 
 
+def drifted_rows(stored: DataFrame, expected: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys at which a ``stored`` mart is not as ``expected``, with the ``fault`` and the ``columns`` at fault.
+
+    The fault is ``missing``, ``surplus``, ``repeated`` or ``different``, and only the last has columns.
+    """
+    compared = [name for name in expected.columns if name not in key]
+    figures = f"struct({', '.join(compared)})"
+    both = stack([stored.selectExpr(*key, f"{figures} AS held"), expected.selectExpr(*key, f"{figures} AS due")])
+    paired = both.groupBy(*key).agg(*named(copies="count(held)", held="max(held)", due="max(due)"))
+    fault = """CASE WHEN held IS NULL THEN 'missing' WHEN due IS NULL THEN 'surplus' WHEN copies > 1 THEN 'repeated'
+                    WHEN held IS DISTINCT FROM due THEN 'different' END AS fault"""
+    differing = ", ".join(f"if(held.{name} <=> due.{name}, NULL, '{name}')" for name in compared)
+    faulty = paired.selectExpr("*", fault).where("fault IS NOT NULL")
+    return faulty.selectExpr(*key, "fault", f"if(fault = 'different', concat_ws(',', {differing}), NULL) AS columns")
+
+
+def keys_as_text(key: Sequence[str]) -> str:
+    """The expression for a JSON object of the ``key``, so that rows of different marts fit one table."""
+    return f"to_json(struct({', '.join(key)}), map('ignoreNullFields', 'false'))"
+
+
 def changed_rows(before: Frames, after: Frames) -> DataFrame:
     """Every row of the marts that was inserted, deleted or updated, with its headline figures and their change."""
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from scorebook.operators import facts, marts, players
-from scorebook.operators.checks import enforce_unique
+from scorebook.operators.checks import enforce_unique, failures
 from scorebook.operators.joins import stack
 from scorebook.operators.links import match_links
 from scorebook.operators.marts import Frames, Mart
@@ -78,6 +78,41 @@ def update_marts_incrementally(workspace: Workspace) -> JobResult:
     return JobResult(changes, reports | identities.reports)
 
 
+def reconcile_marts(workspace: Workspace, *, repair: bool = False) -> JobResult:
+    """Check the marts that updates maintain against the stored facts, and list the rows that have drifted.
+
+    An update only adds differences, so a row that is once wrong, as after a lost file, stays wrong.
+    Here every mart is summed again from the facts and the other tables of matches; no delivery is read.
+    Drift is a refusal. With ``repair`` the shelves that have any are written anew instead, and no others.
+    """
+    edition = Edition(workspace.store, MART_CHANGES)
+    stored = edition.previous()
+    shelved_on = {name: column for column, group in marts.SUMMED_MARTS.items() for name in group}
+
+    def reconcile(name: str, mart: Mart, sources: Frames) -> tuple[DataFrame, DataFrame]:
+        expected = materialize(mart.summarise(sources))
+        drift = materialize(marts.drifted_rows(stored[name], expected, mart.key))
+        if repair and not drift.isEmpty():
+            column = shelved_on.get(name)
+            touched = Touched.by(drift, column, shelf_by(column)) if column else _ONE_SHELF
+            edition.stage({name: touched.on_shelves(expected)}, touched)
+        key = f"{marts.keys_as_text(mart.key)} AS key"
+        return expected, drift.selectExpr(f"'{name}' AS mart", key, "fault", "columns")
+
+    def reconcile_all(group: Mapping[str, Mart], sources: Frames) -> tuple[Frames, tuple[DataFrame, ...]]:
+        expected, drifts = zip(*workspace.side_by_side(*(partial(reconcile, *mart, sources) for mart in group.items())))
+        return dict(zip(group, expected)), drifts
+
+    sums, drifts = reconcile_all({name: marts.SUMMED_MARTS[on][name] for name, on in shelved_on.items()}, stored)
+    roll_ups, further_drifts = reconcile_all(marts.ROLLED_UP_MARTS, sums)
+    drift = stack(drifts + further_drifts)
+    refusals = failures({"mart rows that disagree with the facts": drift})
+    if refusals and repair:
+        edition.keep_the_rest()
+        edition.publish(marts.changed_rows(stored, sums | roll_ups), derived=True)
+    return JobResult(drift, {"faults": lambda: counts_by(drift, "mart", "fault")}, () if repair else refusals)
+
+
 def _sources(workspace: Workspace, people: DataFrame) -> DataFrame:
     links = match_links(people).selectExpr("*", "bigint(NULL) AS digest")
     documented = merging.merged_documents(workspace)

@@ -46,6 +46,10 @@ class Touched:
     def outside(self, rows: DataFrame) -> DataFrame:
         return rows.limit(0) if self.values is None else self._join(rows, "left_anti")
 
+    def on_shelves(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong on the touched shelves, whatever their key."""
+        return rows.where(f"{self.shelf} IN ({', '.join(map(str, self.shelves)) or 'NULL'})")
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self.values, F.expr(f"{self.key} = _touched"), how)
 
@@ -65,6 +69,14 @@ class Edition:
         tables = self._previous.labels["tables"]
         return all(self._version(table).path == self._store.latest(table).path for table in tables)
 
+    def previous(self) -> dict[str, DataFrame]:
+        """Every table of the previous edition."""
+        if self._previous is None:
+            raise MissingInput(f"no published version of {self._record} in {self._store.root}")
+        tables = self._previous.labels["tables"]
+        reads = (lambda table=table: self._version(table).rows for table in tables)
+        return dict(zip(tables, side_by_side(self._store.spark, *reads)))
+
     def held(self, table: str, like: DataFrame, shelves: Collection[int] = ALL_SHELVES) -> DataFrame:
         """The rows on some shelves of the previous edition; without one, no rows of the columns of ``like``."""
         if self._previous is None:
@@ -87,6 +99,11 @@ class Edition:
         staged = self.stage({name: touched.outside(held[name]).unionByName(tables[name]) for name in tables}, touched)
         return tuple({table: touched.inside(rows) for table, rows in state.items()} for state in (staged, held))
 
+    def keep_the_rest(self) -> None:
+        """Stage every table that is not staged yet as it was. The new version only lists the old one's shelves."""
+        unchanged = {table: rows.limit(0) for table, rows in self.previous().items() if table not in self._staged}
+        self.stage(unchanged, Touched(key="true", shelf="0", shelves=()))
+
     def publish(self, record: DataFrame, **labels) -> DataFrame:
         """Publish all staged tables and then the ``record``, which is returned as stored."""
         edition, staged_record = uuid.uuid4().hex, self._store.stage(self._record, record)

@@ -34,8 +34,8 @@ def test_every_job_runs_and_only_the_gates_refuse_awkward_tables(spark, awkward_
     statuses = side_by_side(spark, *(partial(main, command, spark) for command in commands))
     refused = {job for job, status in zip(JOBS, statuses) if status}
     gates = {"build_innings_batting", "check_natural_keys", "check_protected_columns"}
-    # A new store has no versions to trace and no cells to answer from yet.
-    assert refused == gates | {"trace_dimension_changes", "serve_dashboard_selections"}
+    # A new store has no versions to trace, no cells to answer from and no marts to reconcile yet.
+    assert refused == gates | {"trace_dimension_changes", "serve_dashboard_selections", "reconcile_marts"}
     for job, report in {
         "build_career_span": "appearances_without_date",
         "build_match_uuid_map": "players_without_link",

@@ -3,12 +3,14 @@
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from scorebook.errors import CheckFailed
-from scorebook.operators.marts import MART_KEYS
+from scorebook.operators.marts import MART_KEYS, drifted_rows
 from scorebook.plans import facts, merging
-from scorebook.plans.marts import MART_CHANGES, MART_SOURCES, build_marts, update_marts_incrementally
+from scorebook.plans.marts import MART_CHANGES, MART_SOURCES, build_marts, reconcile_marts, update_marts_incrementally
 from scorebook.queries.definitions import definition
 from scorebook.session import side_by_side
 from scorebook.sources.shelves import MATCHES_PER_RUN
@@ -114,6 +116,46 @@ def test_an_update_opens_only_the_shelves_of_its_matches_and_players(two_shelves
     assert len(bowling.columns) == 11 and rows_of(bowling, "player_id", "runs_conceded") == [(2, 7), (FAR + 1, 0)]
 
 
+def test_every_kind_of_drift_is_named_and_nulls_are_values(spark):
+    schema = "venue string, matches long, run_rate double"
+    stored = [("same", 1, None), (None, 1, None), ("extra", 1, 1.0), ("twice", 1, 1.0), ("twice", 1, 1.0)]
+    expected = [("same", 1, None), (None, 2, 6.0), ("lost", 1, 1.0), ("twice", 1, 1.0)]
+    drift = drifted_rows(spark.createDataFrame(stored, schema), spark.createDataFrame(expected, schema), ["venue"])
+    assert rows_of(drift) == [
+        (None, "different", "matches,run_rate"),
+        ("extra", "surplus", None),
+        ("lost", "missing", None),
+        ("twice", "repeated", None),
+    ]
+
+
+def test_drift_is_refused_and_then_repaired_on_its_own_shelves(two_shelves, workspace):
+    space = two_shelves()
+    build_marts(space)
+
+    def add_copy(table: str, shelf: int, runs: int) -> None:
+        """The table is deliberately corrupted by a file that repeats a shelf's rows with other runs."""
+        (file,) = Path(space.store.root, table).glob(f"*/shelf={shelf}/*.parquet")
+        rows = pq.ParquetFile(file).read()
+        wrong = rows.set_column(rows.column_names.index("runs"), "runs", pa.array([runs] * rows.num_rows))
+        pq.write_table(wrong, file.with_name("copy.parquet"))
+
+    add_copy("player_summary", 5, 99)
+    add_copy("format_summary", 0, 99)
+    drift = [("format_summary", '{"format":null}'), *(("player_summary", f'{{"player_id":{FAR + n}}}') for n in (0, 1))]
+    found = reconcile_marts(space)
+    assert rows_of(found.rows, "mart", "key") == drift and found.refusals and versions(space.store, MART_CHANGES) == 1
+
+    assert not reconcile_marts(space, repair=True).refusals
+    assert space.store.latest("player_summary").labels["shelves"] == ["v000001/shelf=0", "v000002/shelf=5"]
+    assert space.store.latest("fact_batting").labels["shelves"] == ["v000001/shelf=0", "v000001/shelf=5"]
+
+    # The next update builds on the repaired rows.
+    update_marts_incrementally(workspace(landing_files=inbox(("1.json", 0, document(6, 1)))))
+    careers = rows_of(space.store.read("player_summary"), "player_id", "runs")
+    assert careers == [(1, 7), (2, 0), (FAR, 0), (FAR + 1, 0)] and not reconcile_marts(space).refusals
+
+
 def test_a_repeated_match_publishes_no_mart(two_shelves):
     space = two_shelves(dim_match=[{"match_id": 1}] * 2)
     with pytest.raises(CheckFailed, match="repeated keys in dim_match"):
