@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.learning import jobs as learning
 from scorebook.operators import competitions, facts, phases, renames, teams
 from scorebook.operators.links import match_links
-from scorebook.plans import results
+from scorebook.plans import clubs, results
 from scorebook.plans.workspace import Workspace
 from scorebook.sources.tables import Source, Tables
 
@@ -94,5 +94,10 @@ def find_renamed_teams(spark: SparkSession, source: Source) -> DataFrame:
     return renames.renamed_teams(matches, facts.team_sheets(balls, matches), match_links(people), lookups)
 
 
+def build_club_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Each club's figures under all the names that it has had, by the aliases and by squads that carry on."""
+    return clubs.build_club_summary(Workspace.temporary(spark, source)).rows
+
+
 def _team_matches(spark: SparkSession, source: Source) -> DataFrame:
     return teams.team_matches(*Tables(spark, source).read_all("ball_by_ball", "dim_match"))
