@@ -11,18 +11,22 @@ from scorebook.operators.joins import look_up
 from scorebook.operators.teams import DATE_SPAN, TEAM_RATES
 from scorebook.session import materialize
 
-# A fifth of all who played under either name have played under both.
-TRUSTED_SIMILARITY = 0.2
 
-
-def successions(renamed: DataFrame, lookups: DataFrame, min_similarity: float = TRUSTED_SIMILARITY) -> DataFrame:
+def successions(lookups: DataFrame, inferred: DataFrame | None = None) -> DataFrame:
     """At most one ``successor`` for each ``team``, and the ``basis`` for it.
 
     A team's ``alias`` among the ``lookups`` decides, and one that is null or the team itself says that
-    there is no successor. Other teams follow their ``squad``: a pair of ``renames.renamed_teams``
-    counts if it reaches ``min_similarity`` and neither name has another partner that is as similar.
+    there is no successor. Other teams follow their ``squad`` if :func:`likely_successors` are given.
     """
     aliases = lookups.where("kind = 'team_alias'").groupBy(*named(team="term")).agg(*named(successor="min(target)"))
+    listed = aliases.where("successor != team").selectExpr("*", "'alias' AS basis")
+    if inferred is None:
+        return listed
+    return listed.unionByName(inferred.join(aliases, "team", "left_anti").selectExpr("*", "'squad' AS basis"))
+
+
+def likely_successors(renamed: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``renames.renamed_teams`` from ``min_similarity`` on where neither name has another partner as similar."""
     close = renamed.where(f"similarity >= {float(min_similarity)}D")
     pairs = close.selectExpr("old_team AS team", "new_team AS successor", "similarity")
 
@@ -31,9 +35,7 @@ def successions(renamed: DataFrame, lookups: DataFrame, min_similarity: float =
         untied = pairs.groupBy(side).agg(*extremes).where(f"first.{partner} = last.{partner}")
         return untied.select(side, f"first.{partner}")
 
-    mutual = sole_best("team", "successor").join(sole_best("successor", "team"), ["team", "successor"])
-    inferred = mutual.join(aliases, "team", "left_anti").selectExpr("*", "'squad' AS basis")
-    return aliases.where("successor != team").selectExpr("*", "'alias' AS basis").unionByName(inferred)
+    return sole_best("team", "successor").join(sole_best("successor", "team"), ["team", "successor"])
 
 
 def follow_successions(steps: DataFrame) -> DataFrame:
@@ -76,7 +78,6 @@ def lineages(played: DataFrame, steps: DataFrame) -> DataFrame:
 def club_figures(played: DataFrame, lineage: DataFrame) -> DataFrame:
     """Each club's figures over all its ``names``. A match between two of those counts once, with both sides' play."""
     sums = totals("runs", "balls_faced", "wickets_taken", "runs_conceded", "legal_balls")
-    counts = named(names="count(*)", inferred_names="count_if(basis = 'squad')")
     of_clubs = look_up(played, lineage.select("team", "club"), "team", "inner")
     figures = of_clubs.groupBy("club").agg(*named(matches="count(DISTINCT match_id)", **DATE_SPAN, **sums))
-    return lineage.groupBy("club").agg(*counts).join(figures, "club").selectExpr("*", *TEAM_RATES)
+    return lineage.groupBy("club").agg(*named(names="count(*)")).join(figures, "club").selectExpr("*", *TEAM_RATES)

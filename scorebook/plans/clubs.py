@@ -1,27 +1,37 @@
 """The job that brings the names of renamed clubs together."""
 
+from fractions import Fraction
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from scorebook.operators import clubs, facts, renames, teams
 from scorebook.operators.links import match_links
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 
 
-def build_club_summary(workspace: Workspace, *, min_similarity: float = clubs.TRUSTED_SIMILARITY) -> JobResult:
+def build_club_summary(workspace: Workspace, *, min_similarity: float | None = None) -> JobResult:
     """Store which club each team name belongs to, and each club's figures under all its names.
 
-    Names are joined by the team aliases, and by squads that carry on with at least ``min_similarity``;
-    above 1 only the aliases count. The reports list the inferred renames and any that run in a circle.
+    Names are joined by the team aliases. With ``min_similarity`` so are those whose squad carries on
+    with that overlap. Players also move together when a club folds, so read the report of these
+    inferred renames. Another report lists the teams whose renames run in a circle.
     """
-    tables = "ball_by_ball", "dim_match", "match_people", "name_lookups"
-    balls, matches, people, lookups = workspace.inputs.read_all(*tables)
-    sheets, links = facts.team_sheets(balls, matches), match_links(people)
-    played, renamed = workspace.side_by_side(
+    balls, matches, lookups = workspace.inputs.read_all("ball_by_ball", "dim_match", "name_lookups")
+
+    def inferred() -> DataFrame | None:
+        if min_similarity is None:
+            return None
+        links = match_links(workspace.inputs.read("match_people"))
+        sheets, overlap = facts.team_sheets(balls, matches), Fraction(str(min_similarity))
+        renamed = renames.renamed_teams(matches, sheets, links, lookups, overlap.limit_denominator())
+        return clubs.likely_successors(materialize(renamed), min_similarity)
+
+    played, steps = workspace.side_by_side(
         partial(materialize, teams.team_matches(balls, matches)),
-        lambda: materialize(renames.renamed_teams(matches, sheets, links, lookups)),
+        lambda: materialize(clubs.successions(lookups, inferred())),
     )
-    steps = materialize(clubs.successions(renamed, lookups, min_similarity))
     lineage = workspace.publish_unique("team_lineage", clubs.lineages(played, steps), ["team"])
     return JobResult(
         workspace.store.write("club_summary", clubs.club_figures(played, lineage)),

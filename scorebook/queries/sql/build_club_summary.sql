@@ -1,24 +1,14 @@
-WITH RECURSIVE pairs AS MATERIALIZED (FROM ($find_renamed_teams) WHERE similarity >= 0.2),
-aliases AS (SELECT term AS team, min(target) AS successor FROM name_lookups WHERE kind = 'team_alias' GROUP BY term),
-steps AS MATERIALIZED (
-    SELECT team, successor, false AS inferred FROM aliases WHERE successor <> team
-    UNION ALL
-    SELECT old_team, new_team, true FROM pairs p
-    WHERE NOT EXISTS (FROM aliases WHERE team = p.old_team)
-      AND NOT EXISTS (FROM pairs r WHERE (r.old_team = p.old_team) <> (r.new_team = p.new_team)
-                                     AND r.similarity >= p.similarity)
-),
+WITH RECURSIVE steps AS (SELECT term AS team, target FROM name_lookups WHERE kind = 'team_alias' AND target <> term),
 walks AS (
-    SELECT team, successor AS club, inferred, [team] AS seen FROM steps
+    SELECT team, target AS club, [team] AS seen FROM steps
     UNION ALL
-    SELECT w.team, successor, w.inferred, list_append(seen, club)
+    SELECT w.team, target, list_append(seen, club)
     FROM walks w JOIN steps s ON s.team = club WHERE NOT list_contains(seen, club)
 ),
-ends AS (SELECT team, club AS present_name, inferred FROM walks WHERE club NOT IN (SELECT team FROM steps)),
+ends AS (SELECT team, club AS present_name FROM walks WHERE club NOT IN (SELECT team FROM steps)),
 figures AS (
     SELECT coalesce(present_name, team) AS club, count(DISTINCT team) AS "names",
-           count(DISTINCT team) FILTER (inferred) AS inferred_names,
            min(match_date) AS first_date, max(match_date) AS last_date, $team_figures
     FROM ($team_balls) LEFT JOIN ends USING (team) GROUP BY 1
 )
-SELECT club, "names", inferred_names, matches, * EXCLUDE (club, "names", inferred_names, matches) FROM figures
+SELECT club, "names", matches, * EXCLUDE (club, "names", matches) FROM figures

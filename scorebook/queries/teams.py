@@ -95,7 +95,7 @@ def find_renamed_teams(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def build_club_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Each club's figures under all the names that it has had, by the aliases and by squads that carry on."""
+    """Each club's figures under all the names that it has had, following the team aliases to their end."""
     return clubs.build_club_summary(Workspace.temporary(spark, source)).rows
 
 

@@ -1,10 +1,12 @@
 """Chains of renames against walking them, and which renames are trusted."""
 
+from datetime import date
 from random import Random
 
 import pytest
 
 from scorebook.operators import clubs, teams
+from scorebook.plans.clubs import build_club_summary
 from tests.building import deliveries, rows_of
 
 
@@ -37,9 +39,10 @@ def test_an_alias_decides_and_a_squad_counts_only_without_an_equal_rival(spark,
     tied = [("Oak", "Ivy", 0.3), ("Oak", "Rue", 0.3), ("Fig", "Gum", 0.6), ("Nut", "Gum", 0.6)]
     aliases = {"Reds": "Crimsons", "Blues": None, "Golds": "Golds"}
     overruled = [(team, f"New {team}", 0.9) for team in aliases]
+    renamed = spark.createDataFrame(plain + tied + overruled, "old_team string, new_team string, similarity double")
     steps = clubs.successions(
-        spark.createDataFrame(plain + tied + overruled, "old_team string, new_team string, similarity double"),
         frame("name_lookups", [{"kind": "team_alias", "term": old, "target": new} for old, new in aliases.items()]),
+        clubs.likely_successors(renamed, 0.2),
     )
     assert rows_of(steps) == [("Ash", "Elm", "squad"), ("Reds", "Crimsons", "alias")]
 
@@ -60,5 +63,21 @@ def test_a_club_has_the_play_of_all_its_names_and_a_circle_joins_none(spark, fra
         ("Pinks", "Roses", 1, "alias"),
         ("Reds", "Roses", 2, "squad"),
     ]
-    figures = rows_of(clubs.club_figures(played, lineage), "club", "names", "inferred_names", "matches", "runs")
-    assert figures == [("Blues", 1, 0, 1, 0), ("Greens", 1, 0, 1, 0), ("Roses", 2, 1, 3, 7)]
+    figures = rows_of(clubs.club_figures(played, lineage), "club", "names", "matches", "runs")
+    assert figures == [("Blues", 1, 1, 0), ("Greens", 1, 1, 0), ("Roses", 2, 3, 7)]
+
+
+def test_a_squad_that_carries_on_joins_two_names_only_on_request(workspace):
+    space = workspace(
+        ball_by_ball=deliveries({"runs_batter": 4}, {"match_id": 2, "batting_team": "Pinks", "runs_batter": 2}),
+        dim_match=[
+            {"match_id": 1, "team1": "Reds", "match_date": date(2010, 5, 1)},
+            {"match_id": 2, "team1": "Pinks", "match_date": date(2011, 5, 1)},
+        ],
+        match_people=[{"match_id": n, "short_name": "Ada", "person_uuid": "u", "final_player_id": 1} for n in (1, 2)],
+        name_lookups=[],
+    )
+    assert rows_of(build_club_summary(space).rows, "club", "runs") == [("Pinks", 2), ("Reds", 4)]
+    joined = build_club_summary(space, min_similarity=0.5)
+    assert rows_of(joined.rows, "club", "runs") == [("Pinks", 6)]
+    assert rows_of(joined.reports["inferred_renames"]()) == [("Reds", "Pinks")]
