@@ -67,6 +67,7 @@ def test_batches_in_any_order_a_stop_and_other_jobs_end_in_a_full_rebuild(spark,
     stored = side_by_side(spark, *(last.store.read(table).toArrow for table in KEPT_CURRENT))
     for table, rows in zip(KEPT_CURRENT, stored):
         assert_matches_sql(rows, rebuilt, definition(table))
+    assert not reconcile_marts(last).refusals
 
 
 @pytest.fixture
