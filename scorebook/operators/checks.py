@@ -28,17 +28,25 @@ def dangling(rows: DataFrame, foreign_key: str, target: DataFrame, key: str) ->
 
 
 def changes(
-    before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str], entity: str, *, exact: bool = False
+    before: DataFrame,
+    after: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    entity: str,
+    *,
+    exact: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """How two states of a table differ in ``columns``, compared as text; unless ``exact``, empty equals null.
 
     ``change`` is ``filled``, ``erased`` or ``altered``. A key in one state only gives a single row,
-    ``<entity>_lost`` or ``<entity>_added``, under the name of its last column.
+    ``<entity>_lost`` or ``<entity>_added``, under the name of its last column. The ``carried``
+    columns of ``before`` follow the key.
     """
 
-    def state(rows: DataFrame, name: str) -> DataFrame:
+    def state(rows: DataFrame, name: str, *kept: str) -> DataFrame:
         texts = [f"string({column(compared)})" for compared in columns]
-        return rows.selectExpr(*key, f"array({', '.join(texts if exact else map(non_empty, texts))}) AS {name}")
+        return rows.selectExpr(*key, *kept, f"array({', '.join(texts if exact else map(non_empty, texts))}) AS {name}")
 
     def change(name: str, old: str, new: str, kind: str) -> str:
         return f"struct({quote(name)} AS column_name, {old} AS old_value, {new} AS new_value, {kind} AS change)"
@@ -51,8 +59,8 @@ def changes(
     whole_row = change(key[-1], "string(NULL)", "string(NULL)", lost_or_added)
     by_value = ", ".join(value_change(name, f"old[{i}]", f"new[{i}]") for i, name in enumerate(columns))
     listed = f"if(old IS NULL OR new IS NULL, array({whole_row}), array_compact(array({by_value})))"
-    both = state(before, "old").join(state(after, "new"), list(key), "full")
-    return both.where("old IS DISTINCT FROM new").selectExpr(*key, f"inline({listed})")
+    both = state(before, "old", *carried).join(state(after, "new"), list(key), "full")
+    return both.where("old IS DISTINCT FROM new").selectExpr(*key, *carried, f"inline({listed})")
 
 
 def unexpected_count(rows: DataFrame, expected: int) -> DataFrame:

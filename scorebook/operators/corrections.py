@@ -6,9 +6,10 @@ from scorebook.functions.scoring import BALL
 from scorebook.functions.sql import named
 from scorebook.operators import records
 from scorebook.operators.checks import changes
-from scorebook.operators.joins import look_up, stack
+from scorebook.operators.joins import broadcast_if_few, look_up, stack
 from scorebook.operators.ordering import first_per_key, number_through
 from scorebook.operators.players import CAREER_COUNTS
+from scorebook.operators.repeats import suspects_and_singles
 from scorebook.operators.teams import TEAM_SCORE
 from scorebook.session import materialize
 
@@ -22,20 +23,23 @@ def ball_changes(balls: DataFrame, replaced: DataFrame, received_balls: DataFram
     The first copy of each numbered ball is compared. Any other stored row is lost, and any other
     received row is added. ``delivery_seq`` says which stored row a change concerns.
     """
-
-    def of_replaced(rows: DataFrame) -> DataFrame:
-        return materialize(rows.join(replaced.selectExpr("match_id"), "match_id", "left_semi"))
+    ids, is_numbered = broadcast_if_few(replaced.select("match_id")), " AND ".join(f"{n} IS NOT NULL" for n in BALL)
 
     def first_and_others(rows: DataFrame, order: str, change: str) -> tuple[DataFrame, DataFrame]:
-        first = first_per_key(rows.dropna(subset=list(BALL)), BALL, [order])
-        others = rows.join(first.selectExpr("match_id", order), ["match_id", order], "left_anti")
-        return first, others.selectExpr(*BALL, order, "'ball' AS column_name", f"'{change}' AS change")
-
-    before, lost = first_and_others(of_replaced(balls), "delivery_seq", "ball_lost")
-    after, added = first_and_others(of_replaced(received_balls), "seq", "ball_added")
-    compared = changes(before, after, BALL, [name for name in after.columns if name not in (*BALL, "seq")], "ball")
-    traced = compared.join(before.selectExpr(*BALL, "delivery_seq"), list(BALL), "left")
-    return stack([traced, lost, added]).select(*BALL, "delivery_seq", *compared.columns[len(BALL) :])
+        rows = materialize(rows.join(ids, "match_id", "left_semi"))
+        suspects, singles = suspects_and_singles(rows.where(is_numbered))
+        first = first_per_key(suspects, BALL, [order])
+        # Deliveries take so little room in Parquet that Spark would broadcast millions of them.
+        later = suspects.join(first.select("match_id", order).hint("merge"), ["match_id", order], "left_anti")
+        others = stack([later, rows.where(f"NOT ({is_numbered})")])
+        labelled = others.selectExpr(*BALL, order, "'ball' AS column_name", f"'{change}' AS change")
+        return stack([singles, first]), labelled
+
+    before, lost = first_and_others(balls, "delivery_seq", "ball_lost")
+    after, added = first_and_others(received_balls, "seq", "ball_added")
+    values = [name for name in after.columns if name not in (*BALL, "seq")]
+    compared = changes(before, after, BALL, values, "ball", carried=["delivery_seq"])
+    return stack([compared, lost, added]).select(compared.columns)
 
 
 def untouched(rows: DataFrame, received: DataFrame) -> DataFrame:

@@ -31,6 +31,14 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ALL_PARTITIONS)
 
 
+def broadcast_if_few(per_match: DataFrame) -> DataFrame:
+    """A narrow table with a row for each match, which is counted and, if small enough, marked for broadcast.
+
+    Spark would judge it by the files that it comes from, and shuffle the far larger side of the join.
+    """
+    return F.broadcast(per_match) if per_match.count() <= MAX_BROADCAST_MATCHES else per_match
+
+
 def early_or_late(matches: DataFrame) -> tuple[Filter, Filter]:
     """Two steps, for before and after rows are summed, of which one keeps to the given ``matches``.
 
