@@ -19,7 +19,6 @@ TEST_EVERY = 5
 # Chances are added up as whole numbers of so many parts, so that the order of the rows cannot change a sum.
 _PARTS = 10**9
 
-_PEOPLE = ("batter", "non_striker", "bowler", "player_out")
 _NEEDED = "greatest(runs_needed, 0)"
 _BALLS = "(greatest(balls_left, 0) + 1)"
 _WICKETS = f"(greatest({results.WICKETS_PER_INNINGS} - wickets_lost, 0) + 0.5D)"
@@ -46,9 +45,8 @@ def chases(balls: DataFrame, matches: DataFrame, reports: DataFrame) -> DataFram
     allowed = " ".join(f"WHEN {quote(format)} THEN {count}" for format, count in BALLS_PER_INNINGS.items())
     limited = matches.selectExpr("*", f"CASE format {allowed} END AS balls_allowed").where("balls_allowed IS NOT NULL")
     balls = early_or_late(limited)[0](balls)
-    second = materialize(without_repeats(balls.where("innings_no = 2")).drop(*_PEOPLE))
-    others = without_repeats(balls.where("innings_no IS DISTINCT FROM 2")).drop(*_PEOPLE)
-    scores = materialize(results.scores_of_counted(others.union(second)))
+    counted = without_repeats(balls)
+    scores = materialize(results.scores_of_counted(counted))
     outcomes = results.match_results(limited, scores, reports).selectExpr(
         "match_id", "CASE margin_type WHEN 'wickets' THEN true WHEN 'runs' THEN false END AS chase_won"
     )
@@ -62,8 +60,11 @@ def chases(balls: DataFrame, matches: DataFrame, reports: DataFrame) -> DataFram
         "bowled": f"int({scoring.IS_LEGAL})",
         "wickets_lost": "int(wicket <=> 1)",
     }
-    series = Series(["match_id"], PLAYING_ORDER, totals=so_far)
-    running = accumulate(second.join(targets, "match_id"), ["match_id"], series, sized_by=second)
+    steps = named(**{f"{name}_step": step for name, step in so_far.items()})
+    second = counted.where("innings_no = 2").select("match_id", *PLAYING_ORDER, *steps)
+    series = Series(["match_id"], PLAYING_ORDER, totals={name: f"{name}_step" for name in so_far})
+    # The targets are joined afterwards, so that the balls are sorted once, and while they are narrow.
+    running = accumulate(second, ["match_id"], series, sized_by=balls.where("innings_no = 2")).join(targets, "match_id")
     split = f"nvl2(chase_won, if(match_id % {TEST_EVERY} = 0, 'test', 'train'), 'unlabelled')"
     return running.selectExpr(
         "delivery_seq",

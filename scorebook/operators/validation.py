@@ -15,6 +15,7 @@ from scorebook.operators.links import with_player_id
 from scorebook.operators.ordering import first_per_key, oversized_groups
 from scorebook.operators.players import appearances
 from scorebook.operators.profiling import as_rows
+from scorebook.operators.repeats import suspects_and_singles
 from scorebook.operators.roles import ROLES
 from scorebook.session import materialize
 from scorebook.sources.schemas import PROFILE_ATTRIBUTES
@@ -69,7 +70,8 @@ def _with_original_seq(rows: DataFrame, balls: DataFrame) -> DataFrame:
 def without_repeats(balls: DataFrame) -> DataFrame:
     """The deliveries that :func:`check_deliveries` does not call ``repeated``: first copies, and unnumbered rows."""
     unnumbered = "if(over_no IS NULL OR ball IS NULL, delivery_seq, NULL)"
-    return first_per_key(balls, [*BALL, unnumbered], ["delivery_seq"])
+    suspects, singles = suspects_and_singles(balls)
+    return singles.union(first_per_key(suspects, [*BALL, unnumbered], ["delivery_seq"]))
 
 
 def duplicate_natural_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
