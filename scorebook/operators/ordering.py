@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.sql import named
-from scorebook.operators.joins import look_up
+from scorebook.operators.joins import broadcast_if_few, look_up
 from scorebook.session import materialize
 
 # The largest group that is ordered within one task. The longest real innings has about 2,000 balls.
@@ -150,7 +150,7 @@ def number_through(rows: DataFrame, group: str, position: str, name: str, after:
     """
     ends = accumulate_in_slices(rows.groupBy(group).count(), Series([], [group], totals={"_through": "count"}))
     starts = materialize(ends.selectExpr(group, f"{after:d} + _through - count AS _before"))
-    return rows.join(starts, group).selectExpr(f"_before + {position} AS {name}", *rows.columns)
+    return rows.join(broadcast_if_few(starts), group).selectExpr(f"_before + {position} AS {name}", *rows.columns)
 
 
 def _last_rows_only(running: DataFrame, position: str, totals: list[str], span: int) -> DataFrame:

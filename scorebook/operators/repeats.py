@@ -40,6 +40,17 @@ def suspects_and_singles(balls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sift(balls, materialize(doubtful_overs(balls)), OVER)
 
 
+def possibly_repeated(rows: DataFrame, number: str) -> DataFrame:
+    """A part of ``rows`` that has all those whose whole ``number`` is null or occurs again.
+
+    The numbers are gathered as bits, so the search shuffles one row for up to 64 neighbouring ones.
+    """
+    lots = rows.selectExpr("*", f"shiftright({number}, 6) AS _lot")
+    surplus = f"count(*) > coalesce(bit_count(bit_or(shiftleft(1L, int({number} & 63)))), 0)"
+    crowded = lots.groupBy("_lot").agg(*named(surplus=surplus)).where("surplus")
+    return sift(lots, sieve_of(crowded, ["_lot"]), ["_lot"])[0].drop("_lot")
+
+
 def _place_in_sieve(key: Sequence[str]) -> tuple[str, str]:
     hashed = f"xxhash64({', '.join(key)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (52, 58))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import corrections
 from scorebook.operators.checks import dangling
-from scorebook.operators.joins import stack
+from scorebook.operators.joins import broadcast_if_few, stack
 from scorebook.operators.profiling import counts_by
 from scorebook.plans.identity_map import MERGED_PEOPLE
 from scorebook.plans.ingestion import QUARANTINE, inbox_fingerprint
@@ -63,13 +63,14 @@ def upsert_match_corrections(workspace: Workspace, *, skip_linking: bool = False
         partial(workspace.maintained, "ball_by_ball"),
     )
     received, seen = materialize(news.documents), store.latest(MERGED_FILES)
-    kept_seq = corrections.untouched(balls, received).selectExpr("coalesce(max(delivery_seq), 0)")
+    replaced = broadcast_if_few(received.select("match_id"))
+    kept_seq = corrections.untouched(balls, replaced).selectExpr("coalesce(max(delivery_seq), 0)")
     last_seq = seen.labels["last_seq"] if seen else kept_seq.first()[0]
 
     if not (seen and received.isEmpty()):
         added = materialize(corrections.continue_log(documents.deliveries(received), last_seq))
         new_matches, new_people = documents.matches(received).drop("file_no"), documents.listed_people(received)
-        stage = partial(_stage_replacing, store, received, shelves_of(received))
+        stage = partial(_stage_replacing, store, replaced, shelves_of(received))
         *staged, count = workspace.side_by_side(
             partial(stage, "ball_by_ball", balls, added),
             partial(stage, "dim_match", matches, new_matches),
@@ -163,7 +164,7 @@ def _news(workspace: Workspace, *parts: str) -> _News:
         merged = documents.latest_versions(seen.rows).selectExpr("match_id", f"{version} AS merged", "digest AS held")
         winners = winners.join(merged, "match_id", "left")
         winners = winners.where(f"merged IS NULL OR {version} >= merged AND digest != held")
-    return _News(inbox, judged, documents.parse(files, winners, *parts))
+    return _News(inbox, judged, documents.parse(files, broadcast_if_few(winners.select("file_no")), *parts))
 
 
 def _files_seen(judged: DataFrame, seen: Version | None) -> DataFrame:

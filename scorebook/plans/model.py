@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from scorebook.operators import competitions, facts, players, teams
 from scorebook.operators.checks import enforce, repeated_keys
 from scorebook.operators.links import match_links, safe_crosswalk
+from scorebook.operators.repeats import possibly_repeated
 from scorebook.plans.facts import store_facts, sum_innings
 from scorebook.plans.merging import update_identity_map, upsert_match_corrections
 from scorebook.plans.workspace import JobResult, Workspace
@@ -45,7 +46,7 @@ def refresh_model(workspace: Workspace, *, max_rows_per_file: int = SPREADSHEET_
     merge = upsert_match_corrections(workspace, skip_linking=True)
     balls, matches = workspace.maintained("ball_by_ball"), workspace.maintained("dim_match")
     dimension, decisions = workspace.inputs.read_whole("dim_player"), workspace.inputs.read("identity_decisions")
-    keyed = {"delivery_seq": balls, "match_id": matches, "player_id": dimension}
+    keyed = {"delivery_seq": possibly_repeated(balls, "delivery_seq"), "match_id": matches, "player_id": dimension}
     enforce({f"repeated values of {key}": repeated_keys(rows, [key]) for key, rows in keyed.items()})
 
     identities = update_identity_map(workspace)
