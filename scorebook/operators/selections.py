@@ -16,6 +16,7 @@ from scorebook.functions.sql import named, totals
 from scorebook.operators.joins import look_up, stack
 from scorebook.operators.measures import HAULS
 from scorebook.operators.players import BIG_SCORES, CAREER_COUNTS, CAREER_RATES
+from scorebook.operators.tiles import spread_by
 from scorebook.session import materialize
 
 # Each filter with the column that it tests and the type of that, from the narrowest to the widest.
@@ -30,11 +31,15 @@ FILTERS = {
 
 _CONTEXT = ("format", "event_name", "season")
 _MEMBER = ("team", "player_id")
+_PLAY = ("line_up", "match_id", "matches")
 _SHOWN = {**totals("runs", "fours", "sixes"), **BIG_SCORES, **totals("wickets"), **HAULS}
 _COUNTS = _SHOWN | {name: total for name, total in CAREER_COUNTS.items() if name != "matches"}
 _SUMS = totals(*_COUNTS)
 # A selection's shape has one bit for each filter that it sets.
 _BITS = {name: 1 << place for place, name in enumerate(FILTERS)}
+# The matches of a selection are counted in one lot for every so many values of its narrowest filter.
+PROBES_PER_LOT = 200
+MAX_LOTS = 64
 
 
 def selection_cells(batting: DataFrame, bowling: DataFrame, regular_matches: int | None = None) -> DataFrame:
@@ -56,7 +61,10 @@ def selection_cells(batting: DataFrame, bowling: DataFrame, regular_matches: int
     regulars = materialize(members.groupBy("member").count().where(f"count > {regular_matches:d}"))
     marked = look_up(members, regulars, "member").selectExpr("*", "count IS NOT NULL AS is_regular")
     line_up = "unhex(sha2(to_json(sort_array(collect_list(member))), 256))"
-    line_ups = marked.where("is_regular").groupBy("level", "match_id").agg(*named(line_up=line_up))
+    line_ups = materialize(marked.where("is_regular").groupBy("level", "match_id").agg(*named(digest=line_up)))
+    # A line-up goes by the first match that has it, which is far shorter than its digest.
+    names = line_ups.groupBy("level", "digest").agg(*named(line_up="min(match_id)"))
+    line_ups = look_up(line_ups, names, ["level", "digest"]).drop("digest")
     pooled = (
         look_up(marked, line_ups, ["level", "match_id"])
         .groupBy("level", *_CONTEXT, *_MEMBER, "line_up", *named(match_id="if(is_regular, NULL, match_id)"))
@@ -82,11 +90,12 @@ def answer_selections(cells: DataFrame, selections: DataFrame) -> DataFrame:
     questions = asked.selectExpr("_question", "_filters.*", f"{shape} AS shape")
     shapes = questions.selectExpr("collect_set(shape)").first()[0]
 
-    passes = " AND ".join(f"({name} IS NULL OR array_contains({name}, {of}))" for name, (of, _) in FILTERS.items())
+    # The filter on matches is the narrowest of all, so the join has always tested it.
+    tested = {name: of for name, (of, _) in FILTERS.items() if of != "match_id"}
+    passes = " AND ".join(f"({name} IS NULL OR array_contains({name}, {of}))" for name, of in tested.items())
     selected = _probes(questions.distinct()).join(_cells_by_shape(cells, shapes), ["shape", "probe"]).where(passes)
-    matches = "coalesce(max(matches) FILTER (WHERE match_id IS NULL), count(DISTINCT match_id))"
-    pools = selected.groupBy("_question", *_CONTEXT, "line_up").agg(*named(matches=matches, **_SUMS))
-    answers = pools.groupBy("_question").agg(*named(**totals("matches"), **_SUMS))
+    sums = selected.groupBy("_question").agg(*named(**_SUMS))
+    answers = sums.join(_count_matches(selected), "_question")
 
     ratios = *CAREER_RATES, f"{rates.BOWLING_STRIKE_RATE} AS bowling_strike_rate"
     measures = answers.selectExpr("_question", "matches", *_SHOWN, *ratios)
@@ -113,11 +122,34 @@ def _probes(questions: DataFrame) -> DataFrame:
     """A row for each value of a question's narrowest filter, which is the join key. The others are tested after."""
     narrowest = f"coalesce({', '.join(f'CAST({name} AS array<string>)' for name in FILTERS)}, array(''))"
     others = (f"if(shape & {bit - 1} = 0, NULL, {name}) AS {name}" for name, bit in _BITS.items())
-    return questions.selectExpr("_question", "shape", *others, f"explode({narrowest}) AS probe")
+    lots = f"int(least(ceil(size({narrowest}) / {PROBES_PER_LOT}), {MAX_LOTS})) AS lots"
+    lists = questions.selectExpr("_question", "shape", *others, lots, f"{narrowest} AS probes")
+    return lists.selectExpr("*", "explode(probes) AS probe").drop("probes")
+
+
+def _count_matches(selected: DataFrame) -> DataFrame:
+    """The distinct matches of each question. Its cells' lists are shuffled whole, and only then taken apart.
+
+    A line-up, or a match without one, falls into the same lot in every list, so lots are counted on their own.
+    """
+    own = "filter(play, one -> pmod(xxhash64(one.line_up, nvl2(one.line_up, NULL, one.match_id)), lots) = lot)"
+    dealt = selected.selectExpr("*", "explode(sequence(0, lots - 1)) AS lot")
+    dealt = dealt.selectExpr("_question", "lot", *_CONTEXT, f"if(lots = 1, play, {own}) AS play")
+    # Three lists of numbers take less room than one of structs.
+    packed = dealt.selectExpr("_question", "lot", *_CONTEXT, *(f"play.{name} AS {name}" for name in _PLAY))
+    met = spread_by(packed, ["_question", "lot"]).selectExpr(
+        "_question", "lot", *_CONTEXT, f"inline(arrays_zip({', '.join(_PLAY)}))"
+    )
+    matches = "coalesce(max(matches) FILTER (WHERE match_id IS NULL), count(DISTINCT match_id))"
+    pools = met.groupBy("_question", "lot", *_CONTEXT, "line_up").agg(*named(matches=matches))
+    return pools.groupBy("_question").agg(*named(**totals("matches")))
 
 
 def _cells_by_shape(cells: DataFrame, shapes: list[int]) -> DataFrame:
-    """For each shape the cells of its level, summed over the formats, tournaments and seasons that it ignores."""
+    """For each shape the cells of its level, summed over the formats, tournaments and seasons that it ignores.
+
+    Cells that no filter can tell apart become one row, with their matches and line-ups in the list ``play``.
+    """
     by_level: dict[str, list[int]] = {"all": []}
     for shape in shapes:
         levels = {"match": "match_ids", "player": "player_ids", "team": "teams"}
@@ -129,5 +161,9 @@ def _cells_by_shape(cells: DataFrame, shapes: list[int]) -> DataFrame:
     is_set = {of: f"shape & {_BITS[name]} != 0" for name, (of, _) in FILTERS.items()}
     probe = f"CASE {' '.join(f'WHEN {is_set[of]} THEN string({of})' for of in is_set)} ELSE '' END"
     context = {of: f"if({is_set[of]}, {of}, NULL)" for of in _CONTEXT}
-    grouped = copies.groupBy("shape", "line_up", "match_id", *_MEMBER, *named(probe=probe, **context))
-    return grouped.agg(*named(**totals("matches"), **_SUMS))
+    # A cell of the match level always names its match, so its team and player matter only to a filter on them.
+    members = {of: f"if({is_set[of]} OR level != 'match', {of}, NULL)" for of in _MEMBER}
+    key = "shape", "probe", *_MEMBER, *_CONTEXT
+    alike = copies.select("shape", *named(probe=probe, **members, **context), *_PLAY, *_SUMS)
+    summed = alike.groupBy(*key, "line_up", "match_id").agg(*named(**totals("matches"), **_SUMS))
+    return summed.repartition(*key).groupBy(*key).agg(*named(play=f"collect_list(struct({', '.join(_PLAY)}))", **_SUMS))
