@@ -19,11 +19,13 @@ def partnerships(balls: DataFrame) -> DataFrame:
     """
     so_far = {"fallen": "int(wicket <=> 1)", "score": "coalesce(runs_total, 0L)"}
     in_play = Series(INNINGS, PLAYING_ORDER, position="place", totals=so_far)
-    placed = accumulate(without_repeats(balls), INNINGS, in_play, sized_by=balls)
+    needed = "batter", "non_striker", "runs_batter", "runs_total", "wicket", "player_out"
+    counted = without_repeats(balls.selectExpr(*INNINGS, *PLAYING_ORDER, *needed, f"{scoring.IS_LEGAL} AS legal"))
+    placed = accumulate(counted, INNINGS, in_play, sized_by=balls)
     measures = {
         "runs": total("runs_total"),
         "runs_batter": total("runs_batter"),
-        "legal_balls": f"count_if({scoring.IS_LEGAL})",
+        "legal_balls": "count_if(legal)",
         "first_place": "min(place)",
         "last_place": "max(place)",
         "score": "max_by(score, place)",
