@@ -7,10 +7,11 @@ their input. That is why no watermark is needed and any arrival order gives the
 from pyspark.sql import DataFrame
 
 from scorebook.functions import scoring
-from scorebook.functions.scoring import BALL, INNINGS
-from scorebook.functions.sql import named, total
+from scorebook.functions.scoring import BALL, INNINGS, OVER
+from scorebook.functions.sql import named, total, totals
 from scorebook.functions.text import MISSING_ANYWHERE, outside_id, trimmed
 from scorebook.operators.ordering import first_per_key
+from scorebook.operators.repeats import doubtful_overs, sift
 from scorebook.sources import documents
 
 _SCORE = ("deliveries", "runs", "wickets")
@@ -57,15 +58,22 @@ def scored_balls(balls: DataFrame) -> DataFrame:
 
 def scoreboard(scored: DataFrame) -> DataFrame:
     """The score of each innings from :func:`scored_balls`. Of a resent ball the first logged copy counts."""
-    counted = first_per_key(scored, BALL, ["delivery_seq"])
+    suspects, singles = sift(scored, doubtful_overs(scored), OVER)
+    counted = singles.union(first_per_key(suspects, BALL, ["delivery_seq"]))
     score = {
         "deliveries": "count(*)",
         "runs": total("runs_total"),
         "wickets": "count_if(wicket = 1)",
         "legal_balls": "count_if(legal)",
     }
+    # The maximum of a struct would sort every ball, so over and ball are one number until few rows are left.
+    place = f"shiftleft(bigint(over_no), 32) + (ball + {2**31}L)"
+    over_no, ball = "int(shiftright(place, 32))", f"int((place & {2**32 - 1}L) - {2**31}L)"
+    last = f"max(struct({over_no} AS last_over, {ball} AS last_ball, batter AS last_batter))"
     return (
-        counted.groupBy(*INNINGS)
-        .agg(*named(**score, last="max(struct(over_no AS last_over, ball AS last_ball, batter AS last_batter))"))
+        counted.groupBy(*INNINGS, "batter")
+        .agg(*named(**score, place=f"max({place})"))
+        .groupBy(*INNINGS)
+        .agg(*named(**totals(*score), last=last))
         .selectExpr(*INNINGS, *score, "last.*")
     )

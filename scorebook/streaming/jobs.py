@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from scorebook.functions.scoring import BALL, INNINGS
+from scorebook.operators.repeats import sieve_of, sift
 from scorebook.plans.workspace import JobResult, Workspace
 from scorebook.session import materialize
 from scorebook.sources import documents
@@ -151,11 +152,14 @@ def _no_files(workspace: Workspace) -> DataFrame:
 
 
 def _with_earlier_rows(batch: DataFrame, store: TableStore, table: str, key: Sequence[str]) -> DataFrame:
-    """Add the batch to the rows remembered in ``table``, and return all rows of the keys that it touches."""
+    """Add the batch to the rows remembered in ``table``, and return all rows of the keys that it touches.
+
+    They are found without a shuffle, so all rows of a few other keys may come too, whose totals stay as they are.
+    """
     remembered = append_to_shelves(store, table, batch)
     shelves, *match_range = batch.selectExpr(f"collect_set({SHELF})", "min(match_id)", "max(match_id)").first()
     nearby = read_shelves(remembered, shelves).where(F.col("match_id").between(*match_range))
-    return nearby.join(batch.selectExpr(*key).distinct(), list(key), "left_semi")
+    return sift(nearby, sieve_of(batch, key), key)[0]
 
 
 def _into(table: LiveTable, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
