@@ -10,7 +10,7 @@ from scorebook.functions.scoring import BALL, OVER
 from scorebook.functions.sql import labels_where, named, one_of, quote, total, totals
 from scorebook.functions.text import MISSING_ANYWHERE, is_blank, outside_id, sorted_list, squeezed, trimmed
 from scorebook.operators.checks import dangling, repeated_key_variants
-from scorebook.operators.joins import look_up, stack
+from scorebook.operators.joins import broadcast_if_few, look_up, stack
 from scorebook.operators.links import with_player_id
 from scorebook.operators.ordering import first_per_key, oversized_groups
 from scorebook.operators.players import appearances
@@ -52,19 +52,17 @@ def check_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
         incomplete_wicket=f"wicket = 1 AND ({is_blank('wicket_type')} OR {is_blank('player_out')})",
         unknown_match="match_is_known IS NULL",
     )
-    known = balls.join(matches.selectExpr("match_id", "true AS match_is_known"), "match_id", "left")
-    return _with_original_seq(known, balls).selectExpr(*balls.columns, f"{reasons} AS reasons")
-
+    suspects, singles = suspects_and_singles(balls)
+    traced = stack([singles, _with_original_seq(materialize(suspects))])
+    known = broadcast_if_few(matches.selectExpr("match_id", "true AS match_is_known"))
+    return traced.join(known, "match_id", "left").selectExpr(*balls.columns, f"{reasons} AS reasons")
 
-def _with_original_seq(rows: DataFrame, balls: DataFrame) -> DataFrame:
-    """``rows`` with the lowest ``delivery_seq`` of their ball, at least where the ball repeats.
 
-    A window can reuse the shuffle of a join by match, but only if no match is too large for a task.
-    """
-    if oversized_groups(balls, ["match_id"]).isEmpty():
-        return rows.selectExpr("*", f"min(delivery_seq) OVER (PARTITION BY {', '.join(BALL)}) AS original_seq")
-    originals = _in_overs_with_repeats(balls).groupBy(*BALL).agg(*named(original_seq="min(delivery_seq)"))
-    return look_up(rows, materialize(originals), BALL)
+def _with_original_seq(balls: DataFrame) -> DataFrame:
+    """``balls`` with the lowest ``delivery_seq`` of their ball, by a window unless an over is too large for a task."""
+    if oversized_groups(balls, OVER).isEmpty():
+        return balls.selectExpr("*", f"min(delivery_seq) OVER (PARTITION BY {', '.join(BALL)}) AS original_seq")
+    return look_up(balls, balls.groupBy(*BALL).agg(*named(original_seq="min(delivery_seq)")).hint("merge"), BALL)
 
 
 def without_repeats(balls: DataFrame) -> DataFrame:

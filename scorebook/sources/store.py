@@ -13,7 +13,7 @@ expected to have one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -79,6 +79,15 @@ class TableStore:
         self._staged.setdefault(table, set()).add(version.name)
         return version
 
+    def stage_partitions(self, table: str, by: str, partitions: Mapping[str, DataFrame]) -> Version:
+        """:meth:`stage` for rows that come split by the values of a new column ``by``, so that no task sorts them."""
+        path = self.next_path(table)
+        for value, rows in partitions.items():
+            write_files(rows, f"{path}/{by}={value}", "parquet")
+        version = Version(self.spark, path, "parquet", StructType([*rows.schema]).add(by, "string"))
+        self._staged.setdefault(table, set()).add(version.name)
+        return version
+
     def discard_own(self, table: str, keep: Collection[str]) -> None:
         """Remove the versions that this very object wrote, except those named, or a stream would pile them up."""
         staged = self._staged.get(table, set())
