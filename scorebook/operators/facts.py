@@ -165,8 +165,9 @@ def player_match_bowling(balls: DataFrame, matches: DataFrame, links: DataFrame,
 
     With ``extras`` the six columns of :func:`extras_breakdown` follow, from the same pass.
     """
-    measures = named(logged_team=_LOGGED_TEAM, **records.BOWLING, **EXTRAS_BY_KIND)
-    return bowling_per_match(balls.groupBy("match_id", "bowler").agg(*measures), matches, links, extras=extras)
+    # The team is a key here, since Spark would sort all deliveries to find the lowest text.
+    by_name = balls.groupBy("match_id", "bowler", *named(logged_team="batting_team"))
+    return bowling_per_match(by_name.agg(*named(**records.BOWLING, **EXTRAS_BY_KIND)), matches, links, extras=extras)
 
 
 def bowling_per_match(lines: DataFrame, matches: DataFrame, links: DataFrame, *, extras: bool = False) -> DataFrame:
