@@ -30,8 +30,6 @@ EXTRAS_BY_KIND = {
 EXTRAS = (*EXTRAS_BY_KIND, "all_extras")
 
 _ALL_EXTRAS = f"{' + '.join(EXTRAS_BY_KIND)} AS all_extras"
-# The batting team as a player's own deliveries name it, which need not be that of the whole innings.
-_LOGGED_TEAM = "min(batting_team)"
 
 
 @dataclass(frozen=True)
@@ -67,12 +65,12 @@ def innings_context(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 def batting_lines(balls: DataFrame) -> DataFrame:
     """``records.batter_innings`` with all that :func:`fact_batting` and :func:`batting_per_match` need."""
-    return records.batter_innings(balls, logged_team=_LOGGED_TEAM)
+    return records.batter_innings(balls, with_team=True)
 
 
 def bowling_lines(balls: DataFrame) -> DataFrame:
     """``records.bowler_innings`` with all that :func:`fact_bowling` and :func:`bowling_per_match` need."""
-    return records.bowler_innings(balls, logged_team=_LOGGED_TEAM, **EXTRAS_BY_KIND)
+    return records.bowler_innings(balls, with_team=True, **EXTRAS_BY_KIND)
 
 
 def fact_batting(lines: DataFrame, context: DataFrame, links: DataFrame) -> DataFrame:

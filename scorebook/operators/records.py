@@ -4,7 +4,7 @@ Names are compared exactly and every row counts, repeated deliveries too; see
 :func:`scorebook.operators.validation.check_deliveries` for setting those aside first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -66,16 +66,18 @@ def innings_bowling(balls: DataFrame, *, charge: str = scoring.INNINGS_CHARGE) -
     return balls.groupBy(*INNINGS, "bowler").agg(*measures)
 
 
-def batter_innings(balls: DataFrame, **more: str) -> DataFrame:
+def batter_innings(balls: DataFrame, *, with_team: bool = False) -> DataFrame:
     """One line per innings and named batter: the batting measures, ``dismissed`` and ``duck``.
 
     A batter can be out at the other end, so dismissals are filed under ``player_out`` and meet the
     batter's own deliveries in one aggregation. Someone who was never on strike has no line.
-    ``more`` are further aggregates of the batter's own deliveries, which have to ignore nulls.
+    ``with_team`` adds ``logged_team``, the lowest batting team that the batter's own deliveries name.
     """
+    team = ["batting_team"] if with_team else []
     on_strike = balls.where("batter IS NOT NULL").selectExpr("*", "1 AS on_strike")
     dismissals = balls.where("player_out IS NOT NULL").selectExpr(
         *INNINGS,
+        *team,
         "player_out AS batter",
         f"{scoring.ENDS_INNINGS} AS ends_innings",
         f"{scoring.CAN_MAKE_DUCK} AS can_make_duck",
@@ -83,17 +85,32 @@ def batter_innings(balls: DataFrame, **more: str) -> DataFrame:
     measures = {
         **BATTING,
         "balls_faced": "count(on_strike)",
-        "dismissed": "count_if(ends_innings) > 0",
-        "duck": f"count_if(can_make_duck) > 0 AND {BATTING['runs']} = 0",
+        "endings": "count_if(ends_innings)",
+        "duck_endings": "count_if(can_make_duck)",
     }
-    lines = stack([on_strike, dismissals]).groupBy(*INNINGS, "batter").agg(*named(**measures, **more))
-    return lines.where("balls_faced > 0")
+    lowest_team = "min(if(balls_faced > 0, batting_team, NULL))" if with_team else None
+    lines = _lines(stack([on_strike, dismissals]), "batter", measures, lowest_team).where("balls_faced > 0")
+    outcomes = "endings > 0 AS dismissed", "duck_endings > 0 AND runs = 0 AS duck"
+    return lines.selectExpr("*", *outcomes).drop("endings", "duck_endings")
 
 
-def bowler_innings(balls: DataFrame, *, is_legal: str = scoring.IS_LEGAL, **more: str) -> DataFrame:
-    """One line per innings and named bowler, with the bowling measures and any ``more`` aggregates."""
+def bowler_innings(
+    balls: DataFrame, *, is_legal: str = scoring.IS_LEGAL, with_team: bool = False, **more: str
+) -> DataFrame:
+    """One line per innings and named bowler, with the bowling measures and any ``more`` sums.
+
+    ``with_team`` adds ``logged_team``, the lowest batting team that the bowler's deliveries name.
+    """
     measures = {**BOWLING, "legal_balls": f"count_if({is_legal})", **more}
-    return balls.where("bowler IS NOT NULL").groupBy(*INNINGS, "bowler").agg(*named(**measures))
+    return _lines(balls.where("bowler IS NOT NULL"), "bowler", measures, "min(batting_team)" if with_team else None)
+
+
+def _lines(rows: DataFrame, name: str, sums: Mapping[str, str], logged_team: str | None) -> DataFrame:
+    """The ``sums`` per innings and ``name``. Spark sorts all input to aggregate a text, so that is done afterwards."""
+    if logged_team is None:
+        return rows.groupBy(*INNINGS, name).agg(*named(**sums))
+    by_team = rows.groupBy(*INNINGS, name, "batting_team").agg(*named(**sums))
+    return by_team.groupBy(*INNINGS, name).agg(*named(**totals(*sums), logged_team=logged_team))
 
 
 def ducks(balls: DataFrame) -> DataFrame:
