@@ -164,21 +164,25 @@ def keys_as_text(key: Sequence[str]) -> str:
 def changed_rows(before: Frames, after: Frames) -> DataFrame:
     """Every row of the marts that was inserted, deleted or updated, with its headline figures and their change."""
 
-    def state(mart: str, rows: DataFrame, name: str) -> DataFrame:
-        first, second, *_ = *MART_KEYS[mart], "NULL"
-        exact = ", ".join(f"string({column})" for column, kind in rows.dtypes if kind != "double")
-        shown = (f"{next(filter(rows.columns.__contains__, names))} AS {label}" for label, names in _HEADLINES.items())
-        figures = f"struct({', '.join(shown)}, array({exact}) AS exact) AS {name}"
-        return rows.selectExpr(f"'{mart}' AS mart", f"string({first}) AS key_1", f"string({second}) AS key_2", figures)
-
-    states = {"before": before, "after": after}
-    both = stack(state(mart, tables[mart], name) for mart in MART_KEYS for name, tables in states.items())
-    compared = both.groupBy("mart", "key_1", "key_2").agg(*named(before="max(before)", after="max(after)"))
-    return compared.where("before IS DISTINCT FROM after").selectExpr(
-        "mart",
-        "key_1",
-        "key_2",
-        "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END AS action",
-        *(f"coalesce(after.{name}, 0) AS {name}" for name in _HEADLINES),
-        *(f"coalesce(after.{name}, 0) - coalesce(before.{name}, 0) AS {name}_change" for name in _HEADLINES),
-    )
+    def differing(mart: str, key: Sequence[str]) -> DataFrame:
+        exact = [column for column, kind in after[mart].dtypes if kind != "double" and column not in key]
+        shown = {label: next(filter(exact.__contains__, names)) for label, names in _HEADLINES.items()}
+        fields = [f"{column} AS {label}" for label, column in shown.items()]
+        fields += [f"{column} AS other_{column}" for column in exact if column not in shown.values()]
+        figures = f"struct({', '.join(fields)})"
+        states = named(before=f"max(if(is_old, {figures}, NULL))", after=f"max(if(is_old, NULL, {figures}))")
+        old = before[mart].selectExpr(*key, *exact, "true AS is_old")
+        new = after[mart].selectExpr(*key, *exact, "false AS is_old")
+        # A key has one row in each state, so grouping before the shuffle would only sort the rows and widen them.
+        compared = old.union(new).repartition(*key).groupBy(*key).agg(*states)
+        first, second, *_ = *key, "NULL"
+        return compared.where("before IS DISTINCT FROM after").selectExpr(
+            f"'{mart}' AS mart",
+            f"string({first}) AS key_1",
+            f"string({second}) AS key_2",
+            "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END AS action",
+            *(f"coalesce(after.{name}, 0) AS {name}" for name in _HEADLINES),
+            *(f"coalesce(after.{name}, 0) - coalesce(before.{name}, 0) AS {name}_change" for name in _HEADLINES),
+        )
+
+    return stack(differing(mart, key) for mart, key in MART_KEYS.items())

@@ -40,13 +40,7 @@ def build_marts(workspace: Workspace) -> JobResult:
 
     The matches and deliveries are stored too, as the tables that later documents are merged into.
     """
-    balls, matches, sources = workspace.side_by_side(
-        *(partial(merging.on_shelves, workspace, table) for table in _PLAY),
-        lambda: materialize(_sources(workspace, workspace.inputs.read("match_people"))),
-    )
-    edition = Edition(workspace.store, MART_CHANGES, afresh=True)
-    nothing, _ = _rework(workspace, edition, Touched("match_id", SHELF), balls.rows, matches.rows, sources)
-    edition.publish(marts.changed_rows(nothing, nothing), derived=True)
+    _build_from(workspace, merging.on_shelves(workspace, "ball_by_ball").rows)
     return JobResult(workspace.store.read("player_summary"))
 
 
@@ -60,8 +54,9 @@ def update_marts_incrementally(workspace: Workspace) -> JobResult:
     """
     store = workspace.store
     workspace.inputs.require(*_PLAY, "dim_player", "identity_decisions")
-    if store.latest(MART_CHANGES) is None:
-        build_marts(workspace)
+    # The merge stores the deliveries. Until it has, their input may change, so marts made from it do not count.
+    if store.latest(MART_CHANGES) is None or store.latest("ball_by_ball") is None:
+        _build_from(workspace, workspace.maintained("ball_by_ball"))
     merge = merging.upsert_match_corrections(workspace, skip_linking=True)
     identities = merging.update_identity_map(workspace)
 
@@ -113,6 +108,16 @@ def reconcile_marts(workspace: Workspace, *, repair: bool = False) -> JobResult:
     return JobResult(drift, {"faults": lambda: counts_by(drift, "mart", "fault")}, () if repair else refusals)
 
 
+def _build_from(workspace: Workspace, balls: DataFrame) -> None:
+    matches, sources = workspace.side_by_side(
+        partial(merging.on_shelves, workspace, "dim_match"),
+        lambda: materialize(_sources(workspace, workspace.inputs.read("match_people"))),
+    )
+    edition = Edition(workspace.store, MART_CHANGES, afresh=True)
+    nothing, _ = _rework(workspace, edition, Touched("match_id", SHELF), balls, matches.rows, sources)
+    edition.publish(marts.changed_rows(nothing, nothing), derived=True)
+
+
 def _sources(workspace: Workspace, people: DataFrame) -> DataFrame:
     links = match_links(people).selectExpr("*", "bigint(NULL) AS digest")
     documented = merging.merged_documents(workspace)

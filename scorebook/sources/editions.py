@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.errors import MissingInput
+from scorebook.operators.joins import broadcast_if_few
 from scorebook.session import materialize, side_by_side
 from scorebook.sources.shelves import SHELVES, read_shelves, shelves_of, stage_shelves
 from scorebook.sources.store import TableStore, Version
@@ -38,7 +39,8 @@ class Touched:
     def by(cls, rows: DataFrame, key: str, shelf: str) -> Self:
         """The keys that occur in ``rows``."""
         values = materialize(rows.selectExpr(f"{key} AS _touched", f"{shelf} AS shelf").distinct())
-        return cls(key, shelf, values.drop("shelf"), shelves_of(values, "shelf"))
+        keys = broadcast_if_few(values.drop("shelf")) if key == "match_id" else values.drop("shelf")
+        return cls(key, shelf, keys, shelves_of(values, "shelf"))
 
     def inside(self, rows: DataFrame) -> DataFrame:
         return rows if self.values is None else self._join(rows, "left_semi")
