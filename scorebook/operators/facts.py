@@ -13,7 +13,7 @@ from scorebook.functions.rates import BOWLING_STRIKE_RATE, ECONOMY, STRIKE_RATE,
 from scorebook.functions.scoring import INNINGS
 from scorebook.functions.sql import named, total, totals
 from scorebook.operators import records
-from scorebook.operators.joins import look_up, stack
+from scorebook.operators.joins import look_up, never_broadcast, stack
 from scorebook.operators.links import with_player_id
 from scorebook.operators.ordering import first_per_key
 
@@ -206,4 +206,5 @@ def extras_breakdown(balls: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def with_extras(bowling: DataFrame, breakdown: DataFrame) -> DataFrame:
     """A per-match bowling table with its extras columns replaced, 0 where the breakdown has no row."""
     kept = bowling.drop(*EXTRAS)
-    return kept.join(breakdown, list(PLAYER_MATCH), "left").select(*kept.columns, *EXTRAS).fillna(0, EXTRAS)
+    merged = kept.join(never_broadcast(breakdown), list(PLAYER_MATCH), "left")
+    return merged.select(*kept.columns, *EXTRAS).fillna(0, EXTRAS)

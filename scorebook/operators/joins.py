@@ -31,6 +31,14 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ALL_PARTITIONS)
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """A ``table`` with several rows for each match, marked so that a join gives a task only its share, which can spill.
+
+    Spark would judge it by its Parquet files, and have every task hold a hash table of over ten times their size.
+    """
+    return table.hint("merge")
+
+
 def broadcast_if_few(per_match: DataFrame) -> DataFrame:
     """A narrow table with a row for each match, which is counted and, if small enough, marked for broadcast.
 

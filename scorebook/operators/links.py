@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.sql import named, one_of, quote
 from scorebook.functions.text import without_namesake_suffix
-from scorebook.operators.joins import forget_partitioning, look_up, stack, unambiguous
+from scorebook.operators.joins import forget_partitioning, look_up, never_broadcast, stack, unambiguous
 from scorebook.operators.profiling import metrics
 
 # The decisions that carry an id: split a namesake off, or give a person with two ids only one.
@@ -28,9 +28,9 @@ def match_links(people: DataFrame) -> DataFrame:
 def with_player_id(
     rows: DataFrame, links: DataFrame, name: str, id_column: str = "player_id", *, keep_unlinked: bool = False
 ) -> DataFrame:
-    """``rows`` with the id of the player in column ``name``."""
+    """``rows`` with the id of the player in column ``name``. They are shuffled, so sum deliveries first."""
     ids = links.selectExpr("match_id", f"fact_name AS {name}", f"player_id AS {id_column}")
-    return look_up(rows, ids, ["match_id", name], "left" if keep_unlinked else "inner")
+    return look_up(rows, never_broadcast(ids), ["match_id", name], "left" if keep_unlinked else "inner")
 
 
 def apply_decisions(people: DataFrame, decisions: DataFrame, *actions: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading from Spark's plans what happens to single deliveries before they are summed."""
+"""Reading from Spark's plans what happens to single deliveries before they are summed, and what is broadcast."""
 
 import re
 
@@ -33,3 +33,16 @@ def paths_of(frames: list[DataFrame], column: str) -> list[list[str]]:
 
 def steps_on_deliveries(frames: list[DataFrame]) -> set[str]:
     return {step for path in paths_of(frames, "over_no") for step in path}
+
+
+def broadcast_columns(frames: list[DataFrame]) -> set[str]:
+    """The columns of the tables that Spark plans to send whole to every task before it has measured them."""
+
+    def columns(step) -> set[str]:
+        if step.nodeName() == "BroadcastExchange":
+            return set(step.schema().fieldNames())
+        children = step.children()
+        return {name for number in range(children.size()) for name in columns(children.apply(number))}
+
+    assert frames
+    return {name for frame in frames for name in columns(plan_of(frame))}

@@ -2,7 +2,7 @@
 
 from scorebook.queries.players import player_match_bowling_with_extras
 from tests.building import deliveries, rows_of
-from tests.growth.plans import steps_on_deliveries
+from tests.growth.plans import broadcast_columns, steps_on_deliveries
 
 
 def test_a_bowler_gets_the_lowest_opponent_without_sorting_deliveries(spark, one_match, workspace, written):
@@ -11,3 +11,9 @@ def test_a_bowler_gets_the_lowest_opponent_without_sorting_deliveries(spark, one
     found = player_match_bowling_with_extras(spark, space.received.places)
     assert rows_of(found, "opponent_team", "wides_conceded") == [("Blues", 3)]
     assert "Sort" not in steps_on_deliveries(written)
+
+
+def test_no_task_holds_all_links_or_the_whole_breakdown(spark, one_match, written):
+    found = player_match_bowling_with_extras(spark, one_match.received.places)
+    assert rows_of(found, "player_id", "runs_conceded", "all_extras") == [(2, 9, 0)]
+    assert not broadcast_columns(written) & {"bowler", "player_id", "all_extras"}
