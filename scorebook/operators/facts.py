@@ -63,6 +63,11 @@ def innings_context(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def with_context(lines: DataFrame, context: DataFrame) -> DataFrame:
+    """``lines`` with the :func:`innings_context` of their innings, null where that is unknown."""
+    return look_up(lines, never_broadcast(context), INNINGS)
+
+
 def batting_lines(balls: DataFrame) -> DataFrame:
     """``records.batter_innings`` with all that :func:`fact_batting` and :func:`batting_per_match` need."""
     return records.batter_innings(balls, with_team=True)
@@ -103,7 +108,7 @@ def fact_bowling(lines: DataFrame, context: DataFrame, links: DataFrame) -> Data
 def team_sheets(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """The distinct ``match_id``, ``team`` and ``name`` of all who batted or bowled for a known team."""
     names = balls.selectExpr(*INNINGS, "stack(2, batter, true, bowler, false) AS (name, batted)")
-    placed = look_up(names.distinct(), innings_context(balls, matches), INNINGS)
+    placed = with_context(names.distinct(), innings_context(balls, matches))
     return placed.selectExpr("match_id", "if(batted, batting_team, bowling_team) AS team", "name").dropna().distinct()
 
 
@@ -121,7 +126,7 @@ def player_innings(balls: DataFrame, links: DataFrame, *, keep_unlinked: bool =
 def with_opponent(lines: DataFrame, context: DataFrame) -> DataFrame:
     """:func:`player_innings` with :func:`innings_context` and the ``opponent_team`` of each line."""
     opponent = "if(batted, bowling_team, batting_team) AS opponent_team"
-    return look_up(lines, context, INNINGS).selectExpr("*", opponent)
+    return with_context(lines, context).selectExpr("*", opponent)
 
 
 def linked_lines(batting: DataFrame, bowling: DataFrame) -> DataFrame:

@@ -1,9 +1,20 @@
 """Building the tables of the model."""
 
 from scorebook.plans.model import model_tables
-from tests.growth.plans import steps_on_deliveries
+from tests.growth.plans import broadcast_columns, paths_of, steps_on_deliveries
 
 
 def test_no_table_of_the_model_sorts_the_deliveries(one_match, written):
     tables = [build() for build in model_tables(one_match.inputs).values()]
     assert len(tables) == 19 and "Sort" not in steps_on_deliveries([*written, *tables])
+
+
+def test_no_task_of_the_model_holds_all_links_or_all_innings(one_match, written, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64m"})
+    tables = [build() for build in model_tables(one_match.inputs).values()]
+    assert not broadcast_columns([*written, *tables]) & {"player_id", "innings_no"}
+
+
+def test_the_tables_of_the_model_share_one_link_table(one_match, written):
+    tables = [build() for build in model_tables(one_match.inputs).values()]
+    assert len(paths_of([*written, *tables], "person_uuid")) == 1
