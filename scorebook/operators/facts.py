@@ -80,7 +80,7 @@ def bowling_lines(balls: DataFrame) -> DataFrame:
 
 def fact_batting(lines: DataFrame, context: DataFrame, links: DataFrame) -> DataFrame:
     """Every line of ``records.batter_innings`` with its player id, if known, and its innings context."""
-    return look_up(with_player_id(lines, links, "batter", keep_unlinked=True), context, INNINGS).selectExpr(
+    return with_context(with_player_id(lines, links, "batter", keep_unlinked=True), context).selectExpr(
         *INNINGS,
         "batter",
         "player_id",
@@ -94,7 +94,7 @@ def fact_batting(lines: DataFrame, context: DataFrame, links: DataFrame) -> Data
 
 def fact_bowling(lines: DataFrame, context: DataFrame, links: DataFrame) -> DataFrame:
     """Every line of ``records.bowler_innings`` with its player id, if known, and its innings context."""
-    return look_up(with_player_id(lines, links, "bowler", keep_unlinked=True), context, INNINGS).selectExpr(
+    return with_context(with_player_id(lines, links, "bowler", keep_unlinked=True), context).selectExpr(
         *INNINGS,
         "bowler",
         "player_id",

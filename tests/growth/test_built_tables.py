@@ -1,10 +1,17 @@
 """Building the stored facts and player marts."""
 
 from scorebook.plans.model import build_player_marts
+from scorebook.queries.identity import precheck_built_tables
 from tests.building import rows_of
-from tests.growth.plans import steps_on_deliveries
+from tests.growth.plans import broadcast_columns, steps_on_deliveries
 
 
 def test_the_facts_and_marts_are_stored_without_sorting_the_deliveries(one_match, written):
     assert rows_of(build_player_marts(one_match).rows, "player_id", "runs", "runs_conceded") == [(1, 9, 0), (2, 0, 9)]
     assert "Sort" not in steps_on_deliveries(written)
+
+
+def test_no_task_of_the_facts_holds_all_links_or_all_innings(spark, one_match, written):
+    checked = precheck_built_tables(spark, one_match.received.places).where("startswith(table_name, 'fact_')")
+    assert rows_of(checked, "table_name", "players", "runs") == [("fact_batting", 1, 9), ("fact_bowling", 1, None)]
+    assert not broadcast_columns(written) & {"batter", "bowler", "innings_no"}
